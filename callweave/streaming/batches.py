@@ -1,0 +1,98 @@
+"""Micro-batches whose results do not depend on arrival order, copies, batch boundaries or restarts.
+
+Events and webhooks can be arbitrarily late, so no watermark could ever drop state, and Spark's state
+store would grow for ever on the executors. State is kept in tables instead, and each micro-batch
+updates only the keys that it touches. Spark repeats a batch that was cut short; each of the three
+ways to update state here gives the same tables when it is repeated.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from callweave.sources.folders import materialize
+from callweave.sources.tables import Table
+from callweave.sources.warehouse import Warehouse
+
+
+def _within_range_of(rows: DataFrame, wanted: DataFrame, name: str) -> DataFrame:
+    """``rows`` narrowed to the range that ``wanted`` spans in one column.
+
+    Times and ids grow as a stream goes on, so Parquet's statistics rule out most older files.
+    """
+    low, high = wanted.agg(F.min(name).cast("string"), F.max(name).cast("string")).first()
+    data_type = wanted.schema[name].dataType
+    return rows.where(F.col(name).between(F.lit(low).cast(data_type), F.lit(high).cast(data_type)))
+
+
+@dataclass(frozen=True)
+class MicroBatch:
+    """The ``rows`` of one micro-batch, and the ways to fold them into state tables."""
+
+    warehouse: Warehouse
+    rows: DataFrame
+    batch_id: int
+
+    def record(self, journal: Table, rows: DataFrame) -> DataFrame:
+        """Append to ``journal`` those ``rows`` that it lacks, and return all that this batch added.
+
+        A journal has a ``batch_id`` and the event time ``ts``, which a copy shares with its original.
+        """
+        arrived = rows.distinct().withColumn("batch_id", F.lit(self.batch_id))
+        if not self.warehouse.exists(journal):
+            return self.warehouse.upsert(journal, arrived)
+        arrived = materialize(arrived)
+        seen = _within_range_of(self.warehouse.read(journal), arrived, "ts")
+        self.warehouse.upsert(journal, arrived.join(seen, list(journal.key), "left_anti"))
+        return self.warehouse.read(journal).where(F.col("batch_id") == self.batch_id)
+
+    def history(self, journal: Table, added: DataFrame, key: str) -> DataFrame:
+        """Everything in ``journal`` for those values of ``key`` that were just ``added`` to."""
+        if self.batch_id == 0:
+            return self.warehouse.read(journal)
+        return _within_range_of(self.warehouse.read(journal), added, key).join(added.select(key).distinct(), key, "left_semi")
+
+    def keep_earliest(self, table: Table, candidates: DataFrame) -> DataFrame:
+        """Store for each key of ``candidates`` the smaller of that row and the stored one, and return these.
+
+        Rows compare by the table's other columns, in their order.
+        """
+        if not self.warehouse.exists(table):
+            return self.warehouse.upsert(table, candidates)
+        candidates = materialize(candidates)
+        stored = self._stored_for(table, candidates)
+        earliest = F.min(F.struct(*stored.drop(*table.key).columns)).alias("earliest")
+        both = stored.unionByName(candidates.select(stored.columns))
+        return self.warehouse.upsert(table, both.groupBy(*table.key).agg(earliest).select(*table.key, "earliest.*"))
+
+    def accumulate(self, table: Table, subtotals: DataFrame, **merge: Callable[[str], Column]) -> None:
+        """Merge this batch's ``subtotals`` into ``table``, each column by its aggregate function.
+
+        Rows carry the ``batch_id`` that last changed them, by which a repeated batch is recognized.
+        """
+        if self.warehouse.exists(table):
+            stored = self._stored_for(table, subtotals)
+            if not stored.where(F.col("batch_id") == self.batch_id).isEmpty():
+                return
+            both = stored.drop("batch_id").unionByName(subtotals)
+            subtotals = both.groupBy(*table.key).agg(*(function(name).alias(name) for name, function in merge.items()))
+        self.warehouse.upsert(table, subtotals.withColumn("batch_id", F.lit(self.batch_id)))
+
+    def _stored_for(self, table: Table, rows: DataFrame) -> DataFrame:
+        return _within_range_of(self.warehouse.read(table), rows, table.key[0]).join(rows, list(table.key), "left_semi")
+
+
+def run(warehouse: Warehouse, name: str, stream: DataFrame, handle: Callable[[MicroBatch], None], every: str | None) -> None:
+    """Pass each micro-batch of ``stream`` to ``handle``, resuming from the checkpoint called ``name``."""
+    query = (
+        stream.writeStream.foreachBatch(lambda rows, batch_id: handle(MicroBatch(warehouse, rows, batch_id)))
+        .option("checkpointLocation", warehouse.path(f"checkpoints/{name}"))
+        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+        .start()
+    )
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
