@@ -18,6 +18,11 @@ def or_default(value: ColumnOrName, default) -> Column:
     return F.coalesce(value, F.lit(default))
 
 
+def or_no_elements(array: ColumnOrName) -> Column:
+    """``array``, or an empty one where it is null."""
+    return F.coalesce(array, F.array())
+
+
 def zero_filled(*names: str) -> list[Column]:
     """The named columns with 0 for null, as counts and sums read after an outer join."""
     return [or_default(name, 0).alias(name) for name in names]

@@ -14,25 +14,36 @@ from pyspark.sql import functions as F
 from callweave.functions import times
 from callweave.functions.columns import ColumnOrName, column, or_default
 
-# A JSON string literal, quotes included.
+# A string, quotes included, and a number as JSON spells them.
 STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
+NUMBER_LITERAL = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+
+# The shape of an object with any keys.
+MEMBERS = "map<string,variant>"
 
 _NUMERAL = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 # A verbatim variant holds each number as a string behind this mark, which keeps its spelling.
 _MARK = "\x7fnumber\x7f"
-_NEXT_NUMBER = (
-    rf'\G((?:{STRING_LITERAL}|[^"\d-]++)*+)'
-    r"(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,\]}])"
-)
+_NEXT_NUMBER = rf'\G((?:{STRING_LITERAL}|[^"\d-]++)*+)({NUMBER_LITERAL})(?=\s*[,\]}}])'
 _MARKED_NUMBER = rf'"{_MARK}([^"]*)"|\A{_MARK}'
 
 
-def parse(text: ColumnOrName) -> Column:
-    """``text`` as a variant; null unless it is one JSON value with nothing after it."""
+def parse(text: ColumnOrName, shape: str = "variant") -> Column:
+    """``text`` as a variant; null unless it is one JSON value with nothing after it.
+
+    A ``shape`` declares the structs, arrays and maps around the values, with variants as its leaves.
+    Only those values are then copied out, and a part that has another form is null.
+    """
     # Spark stops reading after the first value. Inside a wrapper, anything more is an error.
     wrapped = F.concat(F.lit('[{"v":'), text, F.lit("}]"))
-    return F.try_variant_get(F.try_parse_json(wrapped), "$[0].v", "variant")
+    return F.try_variant_get(F.try_parse_json(wrapped), "$[0].v", shape)
+
+
+def object_shape(*value_keys: str, **nested_shapes: str) -> str:
+    """The shape of an object that has values of any type under ``value_keys``."""
+    fields = {**dict.fromkeys(value_keys, "variant"), **nested_shapes}
+    return f"struct<{', '.join(f'`{key}`: {shape}' for key, shape in fields.items())}>"
 
 
 def _typed(doc: ColumnOrName, path: str, data_type: str) -> Column:
@@ -113,7 +124,7 @@ def strings(doc: ColumnOrName, path: str = "") -> Column:
 
 def members(doc: ColumnOrName, path: str = "") -> Column:
     """The object at ``path`` as a map of variants; empty if absent."""
-    return F.coalesce(_typed(doc, path, "map<string,variant>"), F.create_map())
+    return F.coalesce(_typed(doc, path, MEMBERS), F.create_map())
 
 
 def keys(doc: ColumnOrName, path: str = "") -> Column:
@@ -126,23 +137,23 @@ def mark_numbers(text: ColumnOrName) -> Column:
     return F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_MARK}$2"')
 
 
-def parse_verbatim(text: ColumnOrName) -> Column:
+def parse_verbatim(text: ColumnOrName, shape: str = "variant") -> Column:
     """``text`` as a variant whose numbers ``dump`` and ``as_text`` give back as they were written.
 
     Read it with ``get``, ``members`` and ``elements``; for typed values use ``parse``.
     """
-    return parse(mark_numbers(text))
+    return parse(mark_numbers(text), shape)
 
 
 def verbatim_members(text: ColumnOrName) -> Column:
     """The top-level members of JSON ``text``, ready to be changed and dumped."""
-    return members(parse_verbatim(text))
+    return F.coalesce(parse_verbatim(text, MEMBERS), F.create_map())
 
 
 def members_of(**values: ColumnOrName) -> Column:
     """Ordinary columns of any type as object members; a null becomes a JSON null."""
     record = F.struct(*(column(value).alias(key) for key, value in values.items()))
-    return _typed(F.to_variant_object(record), "", "map<string,variant>")
+    return _typed(F.to_variant_object(record), "", MEMBERS)
 
 
 def overlay(base: ColumnOrName, top: ColumnOrName) -> Column:

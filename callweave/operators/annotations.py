@@ -4,22 +4,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callweave.functions import jsons, replies
-from callweave.functions.columns import ColumnOrName
+from callweave.functions.columns import ColumnOrName, or_no_elements
 from callweave.operators.scaling import with_computed
 
 REVIEW_PREFIX = "qa_"
 
+_SHAPE = f"map<string, {jsons.object_shape(node_results=jsons.MEMBERS)}>"
+
 
 def node_results(annotations: ColumnOrName) -> Column:
     """Every ``result`` in the annotations text, with its ``qa_key`` and the ``node_id`` it grades."""
 
     def results(review: Column) -> Column:
         return F.transform(
-            F.map_entries(jsons.members(review["value"], "node_results")),
-            lambda node: F.struct(review["key"].alias("qa_key"), node["key"].alias("node_id"), node["value"].alias("result")),
+            or_no_elements(F.map_entries(review["value"]["node_results"])),
+            lambda node: F.struct(
+                review["key"].alias("qa_key"), node["key"].alias("node_id"), node["value"].alias("result")
+            ),
         )
 
-    entries = F.map_entries(jsons.members(jsons.parse(annotations)))
+    entries = or_no_elements(F.map_entries(jsons.parse(annotations, _SHAPE)))
     return F.flatten(F.transform(F.filter(entries, lambda entry: entry["key"].startswith(REVIEW_PREFIX)), results))
 
 
@@ -35,7 +39,11 @@ def _annotated(runs: DataFrame) -> DataFrame:
 
 def tag_rollup(runs: DataFrame) -> DataFrame:
     """The review ``tags`` of each run that has any."""
-    return with_computed(_annotated(runs), tags=review_tags("annotations")).where("size(tags) > 0").select("run_id", "tags")
+    return (
+        with_computed(_annotated(runs), tags=review_tags("annotations"))
+        .where("size(tags) > 0")
+        .select("run_id", "tags")
+    )
 
 
 def parsed_replies(runs: DataFrame) -> DataFrame:

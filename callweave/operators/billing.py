@@ -18,7 +18,9 @@ def billing_calendars(organizations: DataFrame) -> DataFrame:
     anniversary = F.coalesce("quota_start_date", times.instant("2000-01-01"))
 
     def calendar(months: int, month: Column, day: Column, time_of_day: Column) -> Column:
-        return F.struct(F.lit(months).alias("months"), month.alias("month"), day.alias("day"), time_of_day.alias("micros"))
+        return F.struct(
+            F.lit(months).alias("months"), month.alias("month"), day.alias("day"), time_of_day.alias("micros")
+        )
 
     annual = calendar(12, F.month(anniversary), F.day(anniversary), F.pmod(F.unix_micros(anniversary), _MICROS_PER_DAY))
     monthly = calendar(1, F.lit(None), F.greatest("quota_reset_day", F.lit(1)), F.lit(0))
@@ -42,7 +44,9 @@ def with_billing_period(rows: DataFrame, at: ColumnOrName) -> DataFrame:
     next_start = _period_start_in(F.add_months(month, months))
     return (
         rows.withColumn("_month", nearest)
-        .withColumn("_month", F.when(_period_start_in(month) <= column(at), month).otherwise(F.add_months(month, -months)))
+        .withColumn(
+            "_month", F.when(_period_start_in(month) <= column(at), month).otherwise(F.add_months(month, -months))
+        )
         .withColumns({"period_start": _period_start_in(month), "period_end": next_start - F.expr("interval 1 second")})
         .drop("_month", "calendar")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callweave.functions import jsons, times
-from callweave.functions.columns import or_default
+from callweave.functions.columns import or_default, or_no_elements
 from callweave.operators.campaigns import with_metadata
 from callweave.operators.carriers import is_closing
 from callweave.operators.scaling import lookup, running_totals, top_per_group
@@ -68,7 +68,9 @@ def _with_window_counts(outcomes: DataFrame, keys: list[str], tiebreak: Column)
         return F.struct(at.alias("at"), place.alias("tiebreak"), *counts)
 
     # Nulls sort first, so an outcome that is exactly one span old has left when the next enters.
-    enter_and_leave = F.array(change(F.col("at"), F.col("tiebreak"), 1), change(F.try_add("at", "span"), F.lit(None), -1))
+    enter_and_leave = F.array(
+        change(F.col("at"), F.col("tiebreak"), 1), change(F.try_add("at", "span"), F.lit(None), -1)
+    )
     changes = placed.select(*keys, F.inline(enter_and_leave)).where("at is not null")
     totals = running_totals(changes, keys, ["at", "tiebreak"], ["outcome_count", "failure_count"])
     return (
@@ -108,7 +110,7 @@ def _with_recent_failures(breaches: DataFrame, outcomes: DataFrame) -> DataFrame
     )
     latest = top_per_group(earlier, STINT, [F.desc("ts"), F.desc("webhook_id")], RECENT_FAILURES, "age")
     lists = latest.groupBy(*STINT).agg(F.sort_array(F.collect_list(F.struct("age", "run_id")))["run_id"].alias("runs"))
-    return breaches.join(lists, STINT, "left").withColumn("recent_failures", F.coalesce("runs", F.array()))
+    return breaches.join(lists, STINT, "left").withColumn("recent_failures", or_no_elements("runs"))
 
 
 def revised_alerts(outcomes: DataFrame, campaigns: DataFrame, alerts: DataFrame, changes: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Campaign settings, and reports with one row per campaign."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callweave.functions import jsons, times
@@ -42,7 +42,9 @@ def with_hours_check(rows: DataFrame, at: ColumnOrName) -> DataFrame:
     """Rows that have ``calling_hours``, with the local time of ``at`` and whether it is ``within_hours``."""
     local = F.from_utc_timestamp(at, F.col("zone"))
     weekday, time = F.col("local_weekday"), F.col("local_time")
-    in_slot = F.exists("slots", lambda slot: (slot["weekday"] == weekday) & (slot["start"] <= time) & (time < slot["end"]))
+    in_slot = F.exists(
+        "slots", lambda slot: (slot["weekday"] == weekday) & (slot["start"] <= time) & (time < slot["end"])
+    )
     return (
         with_computed(rows, local_weekday=F.weekday(local), local_time=F.date_format(local, "HH:mm"))
         .withColumn("within_hours", F.isnull("zone") | or_default(in_slot, False))
@@ -53,7 +55,9 @@ def with_hours_check(rows: DataFrame, at: ColumnOrName) -> DataFrame:
 def calling_hours_audit(runs: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Whether each campaign call started within its campaign's calling hours."""
     calls = runs.select("run_id", "campaign_id", "created_at").join(calling_hours(campaigns), "campaign_id")
-    return with_hours_check(calls, "created_at").select("run_id", "campaign_id", "local_weekday", "local_time", "within_hours")
+    return with_hours_check(calls, "created_at").select(
+        "run_id", "campaign_id", "local_weekday", "local_time", "within_hours"
+    )
 
 
 def queue_stats(campaigns: DataFrame, queue: DataFrame, as_of: times.Instant) -> DataFrame:
@@ -83,14 +87,19 @@ def progress(campaigns: DataFrame, queue: DataFrame, runs: DataFrame, statuses:
     A call's last callback decides. Runs from before the callback stream keep theirs in their logs.
     """
     streamed = statuses.groupBy("run_id").agg(F.max_by("status", F.struct("ts", "webhook_id")).alias("last_status"))
-    logged = F.filter(jsons.elements(jsons.parse("logs"), "telephony_status_callbacks"), lambda e: jsons.is_object(e))
-    last_logged = F.get(F.transform(F.slice(logged, -1, 1), lambda entry: jsons.string(entry, "status")), 0)
+    log = jsons.parse("logs", jsons.object_shape(telephony_status_callbacks=f"array<{jsons.object_shape('status')}>"))
+    last_logged = F.try_element_at(F.array_compact(log["telephony_status_callbacks"]), F.lit(-1))["status"]
     failures = (
         runs.where("campaign_id is not null")
-        .select("run_id", "campaign_id", last_logged.alias("last_logged"))
+        .select("run_id", "campaign_id", F.when(F.col("logs") != "{}", last_logged).alias("last_logged"))
+        .withColumn("last_logged", jsons.string("last_logged"))
         .join(streamed, "run_id", "left")
         .groupBy("campaign_id")
-        .agg(F.count_if(F.lower(F.coalesce("last_status", "last_logged")).isin(*UNCONNECTED_STATUSES)).alias("failed_calls"))
+        .agg(
+            F.count_if(
+                F.lower(F.coalesce("last_status", "last_logged")).isin(*UNCONNECTED_STATUSES)
+            ).alias("failed_calls")
+        )
     )
     return (
         campaigns.select("campaign_id", "state")
@@ -143,7 +152,10 @@ def stuck_batches(campaigns: DataFrame, as_of: times.Instant, after_seconds: flo
 
     A batch ends at the next batch entry of any kind or, without one, is still open at ``as_of``.
     """
-    placed = F.transform("logs", lambda entry, index: F.struct(entry["ts"].alias("ts"), index.alias("position"), entry["event"].alias("event")))
+    placed = F.transform(
+        "logs",
+        lambda entry, index: F.struct(entry["ts"].alias("ts"), index.alias("position"), entry["event"].alias("event")),
+    )
     entries = F.filter(placed, lambda entry: F.isnotnull(entry["ts"]) & entry["event"].isin(*BATCH_EVENTS))
     with_next = F.zip_with(
         "entries",

@@ -24,7 +24,10 @@ def _kept_turns(runs: DataFrame) -> DataFrame:
     return (
         with_computed(runs.where("session_data is not null"), session=jsons.parse("session_data"))
         .withColumn("turns", jsons.elements("session", "turns"))
-        .select("run_id", F.posexplode(F.slice("turns", 1, F.coalesce(through_cursor, F.size("turns")))).alias("turn", "body"))
+        .select(
+            "run_id",
+            F.posexplode(F.slice("turns", 1, F.coalesce(through_cursor, F.size("turns")))).alias("turn", "body"),
+        )
     )
 
 

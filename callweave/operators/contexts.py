@@ -15,9 +15,9 @@ WEBHOOK_CONTEXT = ("initial_context", "gathered_context", "usage_info", "cost_in
 
 def greetings(runs: DataFrame, definitions: DataFrame) -> DataFrame:
     """Each call's greeting, filled from its initial context and the time at which it started."""
-    start = F.get(F.filter("nodes", lambda node: node["node_type"] == graphs.START), 0)
+    start = F.get(graphs.nodes_of_type(graphs.START), 0)
     prepared = (
-        graphs.with_nodes(graphs.with_graph(definitions))
+        graphs.with_nodes(definitions)
         .transform(with_computed, template=jsons.string(start["data"], "greeting"))
         .where("template != ''")
         .transform(with_computed, parts=templates.parts("template"))
@@ -25,7 +25,9 @@ def greetings(runs: DataFrame, definitions: DataFrame) -> DataFrame:
     )
     return (
         runs.join(prepared, "definition_id")
-        .transform(with_computed, context=jsons.parse_verbatim("initial_context"), now=templates.clock("created_at", "zones"))
+        .transform(
+            with_computed, context=jsons.parse_verbatim("initial_context"), now=templates.clock("created_at", "zones")
+        )
         .select("run_id", templates.fill("parts", "context", "now").alias("greeting"))
     )
 
@@ -50,8 +52,7 @@ def _webhook_nodes(definitions: DataFrame) -> DataFrame:
     template = F.when(jsons.is_object("data", "payload_template"), stored_template).otherwise("{}")
     string_parts = F.flatten(F.array_compact("parts.parts"))
     return (
-        graphs.with_nodes(graphs.with_graph(definitions))
-        .select("definition_id", "workflow_json", F.inline(F.filter("nodes", lambda node: node["node_type"] == "webhook")))
+        graphs.nodes(definitions, "webhook")
         .transform(
             with_computed,
             url=jsons.string("data", "endpoint_url"),
@@ -94,7 +95,14 @@ def webhook_requests(runs: DataFrame, workflows: DataFrame, definitions: DataFra
         .join(owned, "workflow_id")
         .join(_webhook_nodes(definitions), "definition_id")
         .transform(with_computed, context=F.to_variant_object(context), now=templates.clock("created_at", "zones"))
-        .select("run_id", "node_id", "url", "method", "headers", templates.fill_json("parts", "context", "now").alias("body"))
+        .select(
+            "run_id",
+            "node_id",
+            "url",
+            "method",
+            "headers",
+            templates.fill_json("parts", "context", "now").alias("body"),
+        )
     )
 
 
@@ -103,11 +111,17 @@ def enriched_inbound(runs: DataFrame, events: DataFrame) -> DataFrame:
     last_replies = (
         events.where("event_type = 'pre-call-fetch'").groupBy("run_id").agg(F.max_by("body", "seq").alias("body"))
     )
-    holder = F.when(jsons.is_object("reply", "call_inbound"), jsons.get("reply", "call_inbound")).otherwise(F.col("reply"))
+    holder = F.when(
+        jsons.is_object("reply", "call_inbound"), jsons.get("reply", "call_inbound")
+    ).otherwise(F.col("reply"))
     return (
         runs.where("call_type = 'inbound'")
         .join(last_replies, "run_id", "left")
         .withColumn("reply", jsons.parse_verbatim("body"))
         .withColumn("fetched", jsons.members(holder, "dynamic_variables"))
-        .select("run_id", F.size("fetched").alias("fetched_count"), jsons.updated("initial_context", "fetched").alias("context"))
+        .select(
+            "run_id",
+            F.size("fetched").alias("fetched_count"),
+            jsons.updated("initial_context", "fetched").alias("context"),
+        )
     )

@@ -114,7 +114,14 @@ def tool_calls(events: DataFrame) -> DataFrame:
             F.max(F.when(is_a(TOOL_END), F.struct(*SPOKEN_ORDER, "result"))).alias("end"),
         )
         .selectExpr(
-            "run_id", "call_seq as seq", "tool_call_id", "function_name", "status", "arguments", "end.seq as end_seq", "end.result"
+            "run_id",
+            "call_seq as seq",
+            "tool_call_id",
+            "function_name",
+            "status",
+            "arguments",
+            "end.seq as end_seq",
+            "end.result",
         )
     )
 
@@ -133,7 +140,7 @@ def timeline(events: DataFrame) -> DataFrame:
     # A first-byte metric is the one event that may stand between two fragments.
     previous = F.last(F.when(~is_a(FIRST_BYTE), F.struct("event_type", "turn")), ignorenulls=True).over(earlier)
     continues = is_a(BOT_TEXT) & or_default(previous == F.struct("event_type", "turn"), False)
-    stretch_seq = F.last(F.when(~F.col("continues"), seq), ignorenulls=True).over(so_far)
+    stretch_seq = F.last(F.when(~is_a(FIRST_BYTE) & ~F.col("continues"), seq), ignorenulls=True).over(so_far)
 
     # A measurement is carried forward until an item uses it up by leaving an empty one behind.
     uses_measurement = opens_item & kind.isin("assistant", "tool_call")
@@ -171,7 +178,9 @@ def _cleaned_result() -> Column:
     """A tool's result, given as text and ``parsed``, without its transport envelope."""
     data = jsons.get("parsed", "data")
     content = F.map_filter(jsons.members("parsed"), lambda key, _: ~key.isin("status", "status_code"))
-    return F.when(jsons.is_object("parsed"), F.coalesce(jsons.dump(data), jsons.dump_members(content))).otherwise(F.col("result"))
+    return F.when(jsons.is_object("parsed"), F.coalesce(jsons.dump(data), jsons.dump_members(content))).otherwise(
+        F.col("result")
+    )
 
 
 def histories(events: DataFrame) -> DataFrame:
@@ -184,7 +193,8 @@ def histories(events: DataFrame) -> DataFrame:
     result = F.col("result")
     informative = F.when(is_a(TOOL_END) & (strings.trim(result) != TRANSITION_RESULT), result)
     shortened = F.when(
-        F.length(result) > MAX_RESULT_CHARACTERS, F.concat(F.left(result, F.lit(MAX_RESULT_CHARACTERS)), F.lit("...(truncated)"))
+        F.length(result) > MAX_RESULT_CHARACTERS,
+        F.concat(F.left(result, F.lit(MAX_RESULT_CHARACTERS)), F.lit("...(truncated)")),
     ).otherwise(result)
     entry = F.when(is_a(TOOL_END), F.concat(F.lit("[Tool Response: "), "tool", F.lit("]\n"), shortened)).when(
         ~is_a(TOOL_START) & (F.col("text") != ""), F.concat(speaker(), F.lit(": "), "text")

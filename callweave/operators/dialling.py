@@ -35,7 +35,11 @@ def next_batch(
     open_now = with_hours_check(calling_hours(campaigns.where("state = 'running'")), times.instant(as_of))
     unscheduled = F.isnull("scheduled_for")
     ready = queue.where("state = 'queued'").where(unscheduled | (F.col("scheduled_for") <= times.instant(as_of)))
-    order = [F.asc_nulls_last("scheduled_for"), F.when(unscheduled, numbers.draw(seed, "queued_run_id")), "queued_run_id"]
+    order = [
+        F.asc_nulls_last("scheduled_for"),
+        F.when(unscheduled, numbers.draw(seed, "queued_run_id")),
+        "queued_run_id",
+    ]
     counts = ready.groupBy("campaign_id").agg(F.count("*").alias("candidate_count"))
     return (
         top_per_group(ready, ["campaign_id"], order, size, "position")
@@ -64,12 +68,19 @@ def call_contexts(queue: DataFrame, campaigns: DataFrame, phone_numbers: DataFra
     waiting = with_computed(
         queue.where("state = 'queued'").withColumn("contact", jsons.parse("context_variables")),
         phone_number=jsons.string("contact", "phone_number"),
-        call_tags=F.when(jsons.boolean("contact", "is_retry"), F.array(F.lit("retry"), reason_tag)).otherwise(F.array()),
+        call_tags=F.when(
+            jsons.boolean("contact", "is_retry"), F.array(F.lit("retry"), reason_tag)
+        ).otherwise(F.array()),
     )
     return (
         waiting.where("phone_number != ''")
         .join(lines, "campaign_id")
-        .select("queued_run_id", "campaign_id", jsons.updated("context_variables", call).alias("initial_context"), "call_tags")
+        .select(
+            "queued_run_id",
+            "campaign_id",
+            jsons.updated("context_variables", call).alias("initial_context"),
+            "call_tags",
+        )
     )
 
 

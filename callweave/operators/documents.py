@@ -24,7 +24,14 @@ MIME_TYPES = {
 UNKNOWN_MIME_TYPE = "application/octet-stream"
 
 # What a search needs to know about the document that a chunk is from.
-DOCUMENT_COLUMNS = ("document_id", "document_uuid", "organization_id", "filename", "retrieval_mode", "processing_status")
+DOCUMENT_COLUMNS = (
+    "document_id",
+    "document_uuid",
+    "organization_id",
+    "filename",
+    "retrieval_mode",
+    "processing_status",
+)
 
 
 def _bytes() -> Column:
@@ -60,7 +67,9 @@ def cut_chunks(documents: DataFrame, max_tokens: int = CHUNK_TOKENS, overlap: in
     return (
         cut.select("document_id", F.posexplode("stretches").alias("chunk_index", "chunk_text"))
         .withColumn("chunk_text", strings.squeeze("chunk_text"))
-        .withColumn("token_count", F.octet_length("chunk_text") - F.octet_length(F.replace("chunk_text", F.lit(" "))) + 1)
+        .withColumn(
+            "token_count", F.octet_length("chunk_text") - F.octet_length(F.replace("chunk_text", F.lit(" "))) + 1
+        )
     )
 
 
@@ -78,7 +87,12 @@ def with_uploaded_content(documents: DataFrame, uploads: DataFrame) -> DataFrame
     has_upload = F.isnotnull("upload")
     return (
         documents.join(newest, "document_uuid", "left")
-        .withColumns({name: F.when(has_upload, F.col(f"upload.{name}")).otherwise(F.col(name)) for name in ("size_bytes", "content")})
+        .withColumns(
+            {
+                name: F.when(has_upload, F.col(f"upload.{name}")).otherwise(F.col(name))
+                for name in ("size_bytes", "content")
+            }
+        )
         .select(documents.columns)
     )
 
@@ -96,7 +110,10 @@ def checked_uploads(documents: DataFrame, max_tokens: int = CHUNK_TOKENS) -> Dat
     originals = (
         with_computed(active, **measured)
         .groupBy(*same_bytes)
-        .agg(F.min(F.struct("created_at", "document_id", "document_uuid"))["document_uuid"].alias("original"), F.count("*").alias("copies"))
+        .agg(
+            F.min(F.struct("created_at", "document_id", "document_uuid"))["document_uuid"].alias("original"),
+            F.count("*").alias("copies"),
+        )
         .where("copies > 1")
     )
     waiting = with_computed(active.where(F.col("processing_status").isin(*WAITING_STATUSES)), **measured)
@@ -112,7 +129,9 @@ def checked_uploads(documents: DataFrame, max_tokens: int = CHUNK_TOKENS) -> Dat
                 "mime_type": F.when(~too_large, or_default(literal_map(MIME_TYPES)[extension], UNKNOWN_MIME_TYPE)),
                 "duplicate_of": F.when(is_duplicate, F.col("original")),
                 "processing_status": F.when(passed, "completed").otherwise("failed"),
-                "full_text": F.when(passed & (F.col("retrieval_mode") == "full_document"), _text()).otherwise(F.col("full_text")),
+                "full_text": F.when(passed & (F.col("retrieval_mode") == "full_document"), _text()).otherwise(
+                    F.col("full_text")
+                ),
                 "total_chunks": or_default(F.when(passed, F.array_size(_stretches(max_tokens))), 0),
                 # Whatever a stopped attempt left here gives way to the chunk table.
                 "chunks": F.slice("chunks", 1, 0),
@@ -136,7 +155,9 @@ def stored_chunks(documents: DataFrame, chunk_table: DataFrame | None = None) ->
     if chunk_table is None:
         return exported
     rewritten = chunk_table.join(active.select(*DOCUMENT_COLUMNS), "document_id").select(exported.columns)
-    return exported.join(chunk_table.select("document_id").distinct(), "document_id", "left_anti").unionByName(rewritten)
+    return exported.join(
+        chunk_table.select("document_id").distinct(), "document_id", "left_anti"
+    ).unionByName(rewritten)
 
 
 def passage_text(default: str | None = None) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callweave.functions import csv, jsons, strings, times
-from callweave.functions.columns import joined_in_order
+from callweave.functions.columns import joined_in_order, or_no_elements
 from callweave.operators.runs import newest_first, tenants, with_fields
 from callweave.operators.scaling import lookup, numbered, with_computed
 
@@ -32,11 +32,15 @@ DOWNLOAD_PATH = "/api/v1/public/download/workflow/"
 _REPORT = ["scope", "scope_id"]
 
 
-def _csv_files(rows: DataFrame, export: list[str], folder: Column, header: Column, cells: Column, size: int) -> DataFrame:
+def _csv_files(
+    rows: DataFrame, export: list[str], folder: Column, header: Column, cells: Column, size: int
+) -> DataFrame:
     """Numbered ``rows`` as files of ``size`` records per ``export``, each with the ``header``."""
     file_key = F.format_string("%s/part-%05d.csv", folder, F.expr(f"(position - 1) div {size:d}"))
     return (
-        rows.select(*export, file_key.alias("file_key"), header.alias("header"), "position", csv.line(cells).alias("line"))
+        rows.select(
+            *export, file_key.alias("file_key"), header.alias("header"), "position", csv.line(cells).alias("line")
+        )
         .groupBy(*export, "file_key", "header")
         .agg(joined_in_order("line", ["position"], "").alias("lines"), F.count("*").alias("row_count"))
         .select(*export, "file_key", "row_count", F.concat(csv.line("header"), "lines").alias("content"))
@@ -55,7 +59,9 @@ def numbered_detail(detail: DataFrame) -> DataFrame:
 def detail_files(detail: DataFrame, site_url: str = "", rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """The CSV files of ``numbered_detail`` rows, in a folder per tenant and day."""
     link = F.format_string("%s/workflow/%d/run/%d", F.lit(site_url), "workflow_id", "run_id")
-    folder = F.format_string("organization_id=%d/report_date=%s", "organization_id", F.col("report_date").cast("string"))
+    folder = F.format_string(
+        "organization_id=%d/report_date=%s", "organization_id", F.col("report_date").cast("string")
+    )
     cells = F.array("phone_number", "disposition", _seconds_text("duration_seconds"), link)
     return _csv_files(detail, ["organization_id", "report_date"], folder, F.lit(DETAIL_HEADER), cells, rows_per_file)
 
@@ -114,7 +120,7 @@ def run_reports(runs: DataFrame, workflows: DataFrame, scopes: Sequence[str] = S
         .groupBy(*_REPORT)
         .agg(F.sort_array(F.collect_list(F.struct("first_seen", "name")))["name"].alias("variable_names"))
     )
-    named = lookup(rows, names, _REPORT, "left").withColumn("variable_names", F.coalesce("variable_names", F.array()))
+    named = lookup(rows, names, _REPORT, "left").withColumn("variable_names", or_no_elements("variable_names"))
     values = F.transform("variable_names", lambda name: strings.or_empty(jsons.as_text(F.col("variables")[name])))
     return (
         with_computed(named, variables=jsons.members(F.parse_json("variables")))

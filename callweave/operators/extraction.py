@@ -22,13 +22,18 @@ def wanted_variables(definitions: DataFrame) -> DataFrame:
         return F.struct(*(jsons.string(variable, key).alias(key) for key in ("name", "type", "prompt")))
 
     extracting = F.filter(
-        "nodes", lambda node: node["node_type"].isin(*graphs.STEP_TYPES) & jsons.boolean(node["data"], "extraction_enabled")
+        graphs.nodes_of_type(*graphs.STEP_TYPES), lambda node: jsons.boolean(node["data"], "extraction_enabled")
     )
     listed = F.flatten(F.transform(extracting, lambda node: jsons.elements(node["data"], "extraction_variables")))
-    valid = F.filter(F.transform(listed, declared), lambda variable: (variable["name"] != "") & variable["type"].isin(*VARIABLE_TYPES))
-    last_of_name = F.filter("backwards", lambda variable, index: F.array_position("backwards.name", variable["name"]) == index + 1)
+    valid = F.filter(
+        F.transform(listed, declared),
+        lambda variable: (variable["name"] != "") & variable["type"].isin(*VARIABLE_TYPES),
+    )
+    last_of_name = F.filter(
+        "backwards", lambda variable, index: F.array_position("backwards.name", variable["name"]) == index + 1
+    )
     return (
-        with_computed(graphs.with_nodes(graphs.with_graph(definitions)), backwards=F.reverse(valid))
+        with_computed(graphs.with_nodes(definitions), backwards=F.reverse(valid))
         .where(F.size("backwards") > 0)
         .select("definition_id", F.sort_array(last_of_name).alias("wanted"))
     )
@@ -39,7 +44,9 @@ def extraction_prompts(runs: DataFrame, definitions: DataFrame, histories: DataF
     missing = F.filter("wanted", lambda variable: ~F.array_contains("held", variable["name"]))
     lines = F.transform(
         "missing",
-        lambda variable: F.concat_ws(": ", F.format_string("- %s (%s)", variable["name"], variable["type"]), variable["prompt"]),
+        lambda variable: F.concat_ws(
+            ": ", F.format_string("- %s (%s)", variable["name"], variable["type"]), variable["prompt"]
+        ),
     )
     instructions = F.concat(F.lit(INSTRUCTIONS), F.array_join(lines, "\n"))
     return (
@@ -68,7 +75,9 @@ def extracted_values(answered: DataFrame) -> DataFrame:
         with_computed(answered, found=jsons.members(replies.recover_json("answer.reply")["value"]))
         .select("run_id", "found", "answer.error", F.inline("missing"))
         .withColumn("given", F.col("found")[F.col("name")])
-        .select("run_id", F.col("name").alias("variable"), value_type.alias("value_type"), value.alias("value"), "error")
+        .select(
+            "run_id", F.col("name").alias("variable"), value_type.alias("value_type"), value.alias("value"), "error"
+        )
     )
 
 
@@ -79,12 +88,19 @@ def with_extracted(runs: DataFrame, values: DataFrame) -> DataFrame:
     values also go to the top level, where templates and tags read them.
     """
     entry = F.struct("variable", F.parse_json(F.coalesce("value", F.lit("null"))))
-    per_run = values.where("error is null").groupBy("run_id").agg(F.map_from_entries(F.collect_list(entry)).alias("values"))
+    per_run = (
+        values.where("error is null").groupBy("run_id").agg(F.map_from_entries(F.collect_list(entry)).alias("values"))
+    )
     found = F.map_filter("values", lambda _, value: ~F.is_variant_null(value))
-    variables = jsons.members_of(extracted_variables=jsons.overlay(jsons.members("context", "extracted_variables"), "values"))
+    variables = jsons.members_of(
+        extracted_variables=jsons.overlay(jsons.members("context", "extracted_variables"), "values")
+    )
     return (
         runs.join(per_run, "run_id")
         .withColumn("context", jsons.parse_verbatim("gathered_context"))
-        .withColumn("gathered_context", jsons.dump_members(jsons.overlay(jsons.overlay(jsons.members("context"), found), variables)))
+        .withColumn(
+            "gathered_context",
+            jsons.dump_members(jsons.overlay(jsons.overlay(jsons.members("context"), found), variables)),
+        )
         .select(runs.columns)
     )

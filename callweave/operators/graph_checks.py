@@ -30,7 +30,12 @@ def edge_violations(definitions: DataFrame) -> DataFrame:
     """One row per dangling or forbidden end of an edge, and per graph without exactly one start."""
 
     def violation(position: Column, reason: Column, source: Column, target: Column) -> Column:
-        return F.struct(position.alias("edge_position"), reason.alias("reason"), source.alias("source_id"), target.alias("target_id"))
+        return F.struct(
+            position.alias("edge_position"),
+            reason.alias("reason"),
+            source.alias("source_id"),
+            target.alias("target_id"),
+        )
 
     def at_end(edge: Column, end: str, direction: str, forbidding: tuple[str, ...]) -> Column:
         node_type = F.col("types")[edge[f"{end}_id"]]
@@ -41,15 +46,18 @@ def edge_violations(definitions: DataFrame) -> DataFrame:
 
     of_edges = F.transform(
         graphs.edges(),
-        lambda edge: F.array(at_end(edge, "source", "outgoing", FORBIDS_OUTGOING), at_end(edge, "target", "incoming", FORBIDS_INCOMING)),
+        lambda edge: F.array(
+            at_end(edge, "source", "outgoing", FORBIDS_OUTGOING), at_end(edge, "target", "incoming", FORBIDS_INCOMING)
+        ),
     )
     starts = _occurrences("nodes.node_type", START)
-    start_fault = F.when(starts == 0, "no_start_node").when(starts > 1, F.format_string("multiple_start_nodes:%d", starts))
+    start_fault = F.when(starts == 0, "no_start_node").when(
+        starts > 1, F.format_string("multiple_start_nodes:%d", starts)
+    )
     of_graph = F.array(violation(F.lit(-1), start_fault, F.lit(None), F.lit(None)))
     return (
-        graphs.with_graph(definitions)
-        .where(jsons.is_list("graph", "nodes") & jsons.is_list("graph", "edges"))
-        .transform(graphs.with_nodes)
+        graphs.with_nodes(definitions, "edges")
+        .where("graph.nodes is not null and graph.edges is not null")
         .transform(with_computed, types=F.map_from_arrays("nodes.node_id", "nodes.node_type"))
         .select("definition_id", F.inline(F.concat(F.flatten(of_edges), of_graph)))
         .where("reason is not null")
@@ -60,14 +68,17 @@ def rule_violations(definitions: DataFrame) -> DataFrame:
     """One row per node, or whole graph, and rule that it breaks. Edges with an unknown end are ignored."""
 
     def sources_with_mode(mode: str) -> Column:
-        return F.filter("edges", lambda edge: or_default(edge["mode"], graphs.DEFAULT_TRANSITION_MODE) == mode)["source_id"]
+        return F.filter(
+            "edges", lambda edge: or_default(edge["mode"], graphs.DEFAULT_TRANSITION_MODE) == mode
+        )["source_id"]
 
     def broken_by(node: Column) -> Column:
         node_id, node_type = node["node_id"], node["node_type"]
         entered, autos = F.array_contains("targets", node_id), _occurrences("auto_sources", node_id)
         rules = {
             "unknown_type": ~node_type.isin(*KNOWN_TYPES),
-            "missing_prompt": node_type.isin(*graphs.PROMPTED_TYPES) & strings.is_blank(jsons.string(node["data"], "prompt")),
+            "missing_prompt": node_type.isin(*graphs.PROMPTED_TYPES)
+            & strings.is_blank(jsons.string(node["data"], "prompt")),
             "needs_incoming": node_type.isin(*NEEDS_INCOMING) & ~entered,
             "forbids_incoming": node_type.isin(*FORBIDS_INCOMING) & entered,
             "forbids_outgoing": node_type.isin(*FORBIDS_OUTGOING) & F.array_contains("sources", node_id),
@@ -89,7 +100,7 @@ def rule_violations(definitions: DataFrame) -> DataFrame:
         lambda edge: F.array_contains("ids", edge["source_id"]) & F.array_contains("ids", edge["target_id"]),
     )
     return (
-        graphs.with_nodes(graphs.with_graph(definitions))
+        graphs.with_nodes(definitions, "edges")
         .withColumn("ids", F.col("nodes.node_id"))
         .transform(with_computed, edges=attached)
         .transform(
@@ -158,7 +169,9 @@ _TRACED = "array<struct<node_id: string, hops_from_start: int, reaches_end: bool
 
 
 def _trace_graphs(node_ids: pa.Array, node_types: pa.Array, links: pa.Array) -> pa.Array:
-    step = pa.struct({"node_id": pa.string(), "hops_from_start": pa.int32(), "reaches_end": pa.bool_(), "on_cycle": pa.bool_()})
+    step = pa.struct(
+        {"node_id": pa.string(), "hops_from_start": pa.int32(), "reaches_end": pa.bool_(), "on_cycle": pa.bool_()}
+    )
     return pa.array(map(_trace, node_ids.to_pylist(), node_types.to_pylist(), links.to_pylist()), pa.list_(step))
 
 
@@ -168,10 +181,10 @@ def reachability(definitions: DataFrame) -> DataFrame:
     Paths have no bound, so joins would need one shuffle of all graphs per hop. Walking each graph
     in its own row takes linear time and none.
     """
-    steps = F.filter("nodes", lambda node: node["node_type"].isin(*graphs.STEP_TYPES))
+    steps = graphs.nodes_of_type(*graphs.STEP_TYPES)
     traced = F.arrow_udf(_trace_graphs, _TRACED)("node_ids", "node_types", "links")
     return (
-        graphs.with_nodes(graphs.with_graph(definitions))
+        graphs.with_nodes(definitions, "edges")
         .transform(with_computed, node_ids=steps["node_id"], node_types=steps["node_type"], links=graphs.edges())
         .select("definition_id", F.inline(traced))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callweave.functions import jsons, templates
+from callweave.functions.columns import or_no_elements
 from callweave.operators.scaling import with_computed
 
 START, AGENT, END, GLOBAL = "startCall", "agentNode", "endCall", "globalNode"
@@ -17,77 +18,95 @@ DEFAULT_TRANSITION_MODE = "llm"
 # Variables that the platform fills itself, so a contact list need not.
 SYSTEM_VARIABLES = ["campaign_id", "provider", "source_uuid"]
 
+_PART_SHAPES = {
+    "nodes": f"array<{jsons.object_shape('id', 'type', 'data')}>",
+    "edges": f"array<{jsons.object_shape('id', 'source', 'target', 'data')}>",
+    "node_summaries": jsons.MEMBERS,
+}
 
-def with_graph(definitions: DataFrame) -> DataFrame:
-    """``definitions`` with their parsed ``graph``."""
-    return with_computed(definitions, graph=jsons.parse("workflow_json"))
 
+def _with_graph(definitions: DataFrame, *parts: str) -> DataFrame:
+    shape = jsons.object_shape(**{part: _PART_SHAPES[part] for part in parts})
+    return with_computed(definitions, graph=jsons.parse("workflow_json", shape))
 
-def with_nodes(parsed: DataFrame) -> DataFrame:
-    """Parsed graphs with the array of ``nodes`` that count: those with an id, and per id the last."""
+
+def with_nodes(definitions: DataFrame, *other_parts: str) -> DataFrame:
+    """``definitions`` with the array of ``nodes`` that count: those with an id, and per id the last.
+
+    The ``other_parts`` named, ``edges`` or ``node_summaries``, are parsed into ``graph`` on the way.
+    """
     listed = F.transform(
-        jsons.elements("graph", "nodes"),
+        or_no_elements("graph.nodes"),
         lambda node, position: F.struct(
             position.alias("position"),
-            jsons.string(node, "id").alias("node_id"),
-            jsons.string(node, "type", "").alias("node_type"),
-            jsons.get(node, "data").alias("data"),
+            jsons.string(node["id"]).alias("node_id"),
+            jsons.string(node["type"], default="").alias("node_type"),
+            node["data"].alias("data"),
         ),
     )
-    counted = F.filter("nodes", lambda node: node["position"] == F.size("ids") - F.array_position("ids", node["node_id"]))
-    with_ids = with_computed(parsed, nodes=listed).withColumn("ids", F.reverse("nodes.node_id"))
-    return with_computed(with_ids, nodes=counted).drop("ids")
+    counted = F.filter(
+        "nodes", lambda node: node["position"] == F.size("ids") - F.array_position("ids", node["node_id"])
+    )
+    return (
+        with_computed(_with_graph(definitions, "nodes", *other_parts), nodes=listed)
+        .withColumn("ids", F.reverse("nodes.node_id"))
+        .transform(with_computed, nodes=counted)
+        .drop("ids")
+    )
+
+
+def nodes_of_type(*node_types: str) -> Column:
+    """Those of a graph's ``nodes`` that have one of the given types."""
+    return F.filter("nodes", lambda node: node["node_type"].isin(*node_types))
 
 
 def edges(**data_keys: str) -> Column:
     """The array of a parsed graph's edges: their position, ends, and the named strings of their data."""
 
     def typed(edge: Column, position: Column) -> Column:
-        ends = (jsons.string(edge, end).alias(f"{end}_id") for end in ("source", "target"))
-        data = (jsons.string(edge, f"data.{key}").alias(name) for name, key in data_keys.items())
-        return F.when(jsons.is_object(edge), F.struct(position.alias("position"), *ends, *data))
+        ends = (jsons.string(edge[end]).alias(f"{end}_id") for end in ("source", "target"))
+        data = (jsons.string(edge["data"], key).alias(name) for name, key in data_keys.items())
+        return F.when(F.isnotnull(edge), F.struct(position.alias("position"), *ends, *data))
 
-    return F.array_compact(F.transform(jsons.elements("graph", "edges"), typed))
+    return F.array_compact(F.transform(or_no_elements("graph.edges"), typed))
 
 
 def nodes(definitions: DataFrame, *node_types: str) -> DataFrame:
     """One row per definition and node of the given types, with the node's settings in ``data``."""
-    return (
-        with_nodes(with_graph(definitions))
-        .select("definition_id", "workflow_id", F.inline("nodes"))
-        .where(F.col("node_type").isin(*node_types))
+    return with_nodes(definitions).select(
+        "definition_id", "workflow_id", "workflow_json", F.inline(nodes_of_type(*node_types))
     )
 
 
 def elements(definitions: DataFrame) -> DataFrame:
     """Every stored node and edge as a row, including those with missing or repeated ids."""
-
-    def listed(kind: str) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), jsons.elements("graph", f"{kind}s").alias("elements"))
-
-    def by_kind(of_node: str | None, of_edge: str | None, edge_default: str | None = None) -> Column:
-        return F.when(F.col("kind") == "node", of_node and jsons.string("element", of_node)).otherwise(
-            of_edge and jsons.string("element", of_edge, edge_default)
+    names = ("element_id", "node_type", "source_id", "target_id", "label", "text", "transition_mode")
+
+    def row(kind: str, element: Column, position: Column, **values: Column) -> Column:
+        values["element_id"] = jsons.string(element["id"])
+        texts = (values.get(name, F.lit(None).cast("string")).alias(name) for name in names)
+        return F.when(F.isnotnull(element), F.struct(F.lit(kind).alias("kind"), position.alias("position"), *texts))
+
+    def node_row(node: Column, position: Column) -> Column:
+        label, text = (jsons.string(node["data"], key) for key in ("name", "prompt"))
+        return row("node", node, position, node_type=jsons.string(node["type"]), label=label, text=text)
+
+    def edge_row(edge: Column, position: Column) -> Column:
+        return row(
+            "edge",
+            edge,
+            position,
+            source_id=jsons.string(edge["source"]),
+            target_id=jsons.string(edge["target"]),
+            label=jsons.string(edge["data"], "label"),
+            text=jsons.string(edge["data"], "condition"),
+            transition_mode=jsons.string(edge["data"], "transition_mode", DEFAULT_TRANSITION_MODE),
         )
 
-    return (
-        with_graph(definitions)
-        .select("definition_id", F.inline(F.array(listed("node"), listed("edge"))))
-        .select("definition_id", "kind", F.posexplode("elements").alias("position", "element"))
-        .where(jsons.is_object("element"))
-        .select(
-            "definition_id",
-            "kind",
-            "position",
-            jsons.string("element", "id").alias("element_id"),
-            by_kind("type", None).alias("node_type"),
-            by_kind(None, "source").alias("source_id"),
-            by_kind(None, "target").alias("target_id"),
-            by_kind("data.name", "data.label").alias("label"),
-            by_kind("data.prompt", "data.condition").alias("text"),
-            by_kind(None, "data.transition_mode", DEFAULT_TRANSITION_MODE).alias("transition_mode"),
-        )
+    rows = F.concat(
+        F.transform(or_no_elements("graph.nodes"), node_row), F.transform(or_no_elements("graph.edges"), edge_row)
     )
+    return _with_graph(definitions, "nodes", "edges").select("definition_id", F.inline(F.array_compact(rows)))
 
 
 def required_variables(definitions: DataFrame) -> DataFrame:
@@ -99,8 +118,8 @@ def required_variables(definitions: DataFrame) -> DataFrame:
             F.when(node["node_type"] == START, jsons.string(node["data"], "greeting")),
         )
 
-    speeches = F.transform(jsons.elements("graph", "edges"), lambda edge: jsons.string(edge, "data.transition_speech"))
+    speeches = F.transform(or_no_elements("graph.edges"), lambda edge: jsons.string(edge["data"], "transition_speech"))
     texts = F.array_compact(F.concat(F.flatten(F.transform("nodes", texts_of)), speeches))
     names = F.flatten(F.transform(texts, lambda text: templates.names_without_default(text)))
     variables = F.array_except(F.filter(names, lambda name: ~name.contains(".")), F.lit(SYSTEM_VARIABLES))
-    return with_computed(with_nodes(with_graph(definitions)), variables=variables).select("definition_id", "variables")
+    return with_computed(with_nodes(definitions, "edges"), variables=variables).select("definition_id", "variables")

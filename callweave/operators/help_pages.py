@@ -12,7 +12,9 @@ TREE_DEPTH = 3
 
 def _section(text: Column) -> Column:
     level = markdown.heading_level(text)
-    title = F.when(level == 0, "Overview").otherwise(strings.first_filled(markdown.heading_title(text), default="Section"))
+    title = F.when(level == 0, "Overview").otherwise(
+        strings.first_filled(markdown.heading_title(text), default="Section")
+    )
     return let(
         title,
         lambda name: F.struct(
@@ -38,9 +40,15 @@ def sections(pages: DataFrame) -> DataFrame:
 def _navigation_entries(navigation: DataFrame) -> DataFrame:
     """The first navigation entry for each page file."""
     path = jsons.string("entry", "path")
-    entry = F.struct("page_order", "organization_id", path.alias("path"), jsons.strings("entry", "breadcrumb").alias("breadcrumb"))
+    entry = F.struct(
+        "page_order", "organization_id", path.alias("path"), jsons.strings("entry", "breadcrumb").alias("breadcrumb")
+    )
     return (
-        navigation.select("file_key", "organization_id", F.posexplode(jsons.elements(jsons.parse("content"), "pages")).alias("page_order", "entry"))
+        navigation.select(
+            "file_key",
+            "organization_id",
+            F.posexplode(jsons.elements(jsons.parse("content"), "pages")).alias("page_order", "entry"),
+        )
         .groupBy(F.concat(F.regexp_replace("file_key", r"[^/]+\z", ""), path, F.lit(".md")).alias("file_key"))
         .agg(F.min(entry).alias("entry"))
         .select("file_key", "entry.*")

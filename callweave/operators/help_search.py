@@ -24,7 +24,8 @@ PAGES_PER_TILE = 4096
 QUERIES_PER_TILE = 4096
 
 # English words too common to search for.
-STOP_WORDS = "a an and are at be by can do for from how i if in is it me my of on or the to what when where with you your".split()
+STOP_WORDS = """a an and are at be by can do for from how i if in is it me my of on or the to what when where with
+    you your""".split()
 
 # Per field: the points for one occurrence of a term, and the most occurrences that count.
 PAGE_FIELDS = {"path": (6, 3), "title": (10, 2), "breadcrumb": (4, 2), "hint": (7, 3), "aliases": (7, 3)}

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from callweave.functions import vectors
 from callweave.functions.columns import ColumnOrName, column
 from callweave.models import EmbeddingModel, LanguageModel
+from callweave.operators.scaling import lookup
 
 REPLY_SCHEMA = "prompt_hash string, reply string, error string, prompt_tokens bigint, completion_tokens bigint"
 VECTOR_SCHEMA = "text_hash string, embedding array<float>"
@@ -24,7 +25,9 @@ VECTOR_SCHEMA = "text_hash string, embedding array<float>"
 
 def prompt(task: str, instructions: Column | str, request: ColumnOrName) -> Column:
     """What a language model is asked; null, and so never asked, where ``request`` is."""
-    parts = F.struct(F.lit(task).alias("task"), F.lit(instructions).alias("instructions"), column(request).alias("request"))
+    parts = F.struct(
+        F.lit(task).alias("task"), F.lit(instructions).alias("instructions"), column(request).alias("request")
+    )
     return F.when(F.isnotnull(request), parts)
 
 
@@ -40,22 +43,26 @@ def text_hash(model: EmbeddingModel, text: ColumnOrName) -> Column:
 
 def _unanswered(work: DataFrame, key: str, saved: DataFrame) -> DataFrame:
     missing = work.distinct().join(saved, key, "left_anti")
-    spark = work.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, 1)
-    return missing.repartition(tasks, key)
+    return missing.repartition(work.sparkSession.sparkContext.defaultParallelism, key)
 
 
 def _reply_to(model: LanguageModel, row: dict) -> dict:
     try:
         reply = model(row["task"], row["instructions"], row["request"])
-        return {"reply": reply.text or "", "prompt_tokens": reply.prompt_tokens, "completion_tokens": reply.completion_tokens}
+        return {
+            "reply": reply.text or "",
+            "prompt_tokens": reply.prompt_tokens,
+            "completion_tokens": reply.completion_tokens,
+        }
     except Exception as error:
         # Whatever a model's client raises concerns this one request and must not fail the job.
         return {"error": f"{type(error).__name__}: {error}"}
 
 
 def _ask_batches(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    outcome = pa.schema({"reply": pa.string(), "error": pa.string(), "prompt_tokens": pa.int64(), "completion_tokens": pa.int64()})
+    outcome = pa.schema(
+        {"reply": pa.string(), "error": pa.string(), "prompt_tokens": pa.int64(), "completion_tokens": pa.int64()}
+    )
     with ThreadPoolExecutor(model.concurrency) as pool:
         for_each = pool.map if model.concurrency > 1 else map
         for batch in batches:
@@ -66,13 +73,17 @@ def _ask_batches(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Ite
 def ask(prompts: DataFrame, model: LanguageModel, saved: DataFrame) -> DataFrame:
     """The model's reply, or ``error``, for each distinct ``prompt`` that has no ``saved`` reply."""
     keyed = prompts.where("prompt is not null").select(prompt_hash(model, "prompt").alias("prompt_hash"), "prompt.*")
-    return _unanswered(keyed, "prompt_hash", saved.where("error is null")).mapInArrow(partial(_ask_batches, model), REPLY_SCHEMA)
+    return _unanswered(keyed, "prompt_hash", saved.where("error is null")).mapInArrow(
+        partial(_ask_batches, model), REPLY_SCHEMA
+    )
 
 
 def with_answer(rows: DataFrame, asked: Column, model: LanguageModel, saved: DataFrame, name: str) -> DataFrame:
     """``rows`` with the ``saved`` answer to their prompt, as a struct of reply, error and tokens."""
     answers = saved.select("prompt_hash", F.struct(*saved.drop("prompt_hash").columns).alias(name))
-    return rows.withColumn("prompt_hash", prompt_hash(model, asked)).join(answers, "prompt_hash", "left").drop("prompt_hash")
+    return lookup(
+        rows.withColumn("prompt_hash", prompt_hash(model, asked)), answers, ["prompt_hash"], "left"
+    ).drop("prompt_hash")
 
 
 def _embed_batches(model: EmbeddingModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,7 +106,13 @@ def with_embedding(rows: DataFrame, text: str, model: EmbeddingModel, saved: Dat
     """``rows`` with the ``saved`` ``embedding`` of their text, and the model's name and dimension."""
     return (
         rows.drop("embedding")
-        .withColumns({"text_hash": text_hash(model, text), "embedding_model": F.lit(model.name), "dimension": F.lit(model.dimension)})
+        .withColumns(
+            {
+                "text_hash": text_hash(model, text),
+                "embedding_model": F.lit(model.name),
+                "dimension": F.lit(model.dimension),
+            }
+        )
         .join(saved, "text_hash", "left")
         .drop("text_hash")
     )

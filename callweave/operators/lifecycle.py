@@ -70,7 +70,9 @@ def carrier_states(callbacks: DataFrame) -> DataFrame:
 
     The first closing callback closes the run. Every closing status but ``completed`` tags it.
     """
-    endings = F.collect_set(F.when(is_closing() & (F.col("status") != "completed"), F.concat(F.lit("telephony_"), "status")))
+    endings = F.collect_set(
+        F.when(is_closing() & (F.col("status") != "completed"), F.concat(F.lit("telephony_"), "status"))
+    )
     tags = F.when(F.size("endings") > 0, F.array_append("endings", "not_connected")).otherwise(F.col("endings"))
     return (
         callbacks.groupBy("run_id")
@@ -112,7 +114,9 @@ def fold_updates(runs: DataFrame, updates: DataFrame) -> DataFrame:
 
     def with_patches(name: str) -> Column:
         patched = F.aggregate(
-            f"new_{name}", jsons.verbatim_members(name), lambda members, patch: jsons.overlay(members, jsons.verbatim_members(patch[name]))
+            f"new_{name}",
+            jsons.verbatim_members(name),
+            lambda members, patch: jsons.overlay(members, jsons.verbatim_members(patch[name])),
         )
         return jsons.dump_members(patched)
 

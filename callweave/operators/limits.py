@@ -71,7 +71,9 @@ def concurrency(runs: DataFrame, campaigns: DataFrame, organizations: DataFrame,
     calls = materialize(_open_intervals(runs, campaigns, organizations, statuses))
     # A call that closed before it started covers no instant, yet counts for itself.
     uncounted = F.expr("int(start = end)")
-    on_line = _with_covering(calls, line, "covering").select("run_id", (F.col("covering") + uncounted).alias("open_on_number"))
+    on_line = _with_covering(calls, line, "covering").select(
+        "run_id", (F.col("covering") + uncounted).alias("open_on_number")
+    )
     counted = materialize(
         _with_covering(calls, tenant, "covering")
         .select("run_id", *line, "call_limit", (F.col("covering") + uncounted).alias("open_calls"))

@@ -1,10 +1,10 @@
-"""Sorted and paged lists of runs, workflows and campaigns."""
+"""Sorted and paged lists of runs, workflows, campaigns and documents."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callweave.functions import numbers, strings
-from callweave.functions.columns import or_default
+from callweave.functions.columns import or_default, zero_filled
 from callweave.operators.runs import newest_first, tenants, with_fields
 from callweave.operators.scaling import numbered, top_per_group
 
@@ -26,7 +26,13 @@ def all_runs(runs: DataFrame, workflows: DataFrame, organizations: DataFrame, pa
         F.lit("all").alias("listing"), "run_id", "workflow_name", "user_id", "organization_id", "created_at"
     )
     return numbered(listed, ["listing"], newest_first()).select(
-        "run_id", "position", _page(page_size).alias("page"), "workflow_name", "user_id", "organization_id", "created_at"
+        "run_id",
+        "position",
+        _page(page_size).alias("page"),
+        "workflow_name",
+        "user_id",
+        "organization_id",
+        "created_at",
     )
 
 
@@ -127,6 +133,39 @@ def workflow_counts(workflows: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def campaign_list(campaigns: DataFrame, workflows: DataFrame, queue: DataFrame) -> DataFrame:
+    """Each tenant's campaigns, newest first, with their agent's name and how many attempts have been dialled."""
+    attempts = queue.groupBy("campaign_id").agg(
+        F.count("*").alias("attempt_count"), F.count_if(F.col("state") == "processed").alias("executed_count")
+    )
+    listed = campaigns.select("organization_id", "campaign_id", "name", "state", "workflow_id", "created_at")
+    return (
+        numbered(listed, ["organization_id"], [F.desc("created_at"), F.desc("campaign_id")])
+        .join(workflows.selectExpr("workflow_id", "name as workflow_name"), "workflow_id", "left")
+        .join(attempts, "campaign_id", "left")
+        .select(
+            "organization_id",
+            "position",
+            "campaign_id",
+            "name",
+            "state",
+            "workflow_name",
+            *zero_filled(*attempts.columns[1:]),
+        )
+    )
+
+
+def document_pages(documents: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Each tenant's newest active knowledge-base documents, with the number that it has in all."""
+    active = documents.where("is_active").select(
+        "organization_id", "document_id", "filename", "processing_status", "created_at"
+    )
+    newest = top_per_group(
+        active, ["organization_id"], [F.desc("created_at"), F.desc("document_id")], page_size, "position"
+    )
+    return newest.join(active.groupBy("organization_id").agg(F.count("*").alias("total_count")), "organization_id")
+
+
 def latest_campaigns(campaigns: DataFrame) -> DataFrame:
     """Each tenant's newest campaign, whose settings a new campaign starts from."""
     newest = F.struct("created_at", "campaign_id", "state", "retry_config", "orchestrator_metadata")

@@ -102,7 +102,9 @@ def segment_transcripts(events: DataFrame) -> DataFrame:
         name = F.when(line["speaker"] == "tool_call", "[tool_call]").otherwise(line["speaker"])
         return F.concat(F.lit("["), seconds, F.lit("s] "), name, F.lit(": "), line["text"])
 
-    line = F.when(F.isnotnull(speaker()), F.struct(*SPOKEN_ORDER, speaker().alias("speaker"), utterance().alias("text")))
+    line = F.when(
+        F.isnotnull(speaker()), F.struct(*SPOKEN_ORDER, speaker().alias("speaker"), utterance().alias("text"))
+    )
     earlier = Window.partitionBy("run_id").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
     spoken = stamped(events, "latency_seconds", "ttfb_seconds", "text", "function_name")
     return (
@@ -116,7 +118,7 @@ def segment_transcripts(events: DataFrame) -> DataFrame:
 
 
 def node_funnel(events: DataFrame, runs: DataFrame, definitions: DataFrame) -> DataFrame:
-    """For every step of every agent version: its visits, and the calls that reached, ended at or transferred after it."""
+    """For every step of every agent version: its visits, and the calls that reached it, ended there or transferred."""
     visits = (
         events.where(is_a(TRANSITION) & F.isnotnull("payload.node_id"))
         .groupBy("run_id", "payload.node_id")
@@ -138,7 +140,9 @@ def node_funnel(events: DataFrame, runs: DataFrame, definitions: DataFrame) -> D
     steps = graphs.nodes(definitions, *graphs.STEP_TYPES).select(
         "definition_id", "node_id", jsons.string("data", "name").alias("node_name")
     )
-    return steps.join(traffic, ["definition_id", "node_id"], "left").select(*steps.columns, *zero_filled(*traffic.columns[2:]))
+    return steps.join(traffic, ["definition_id", "node_id"], "left").select(
+        *steps.columns, *zero_filled(*traffic.columns[2:])
+    )
 
 
 def latency_percentiles(events: DataFrame) -> DataFrame:
@@ -174,9 +178,15 @@ def version_scorecard(runs: DataFrame, definitions: DataFrame, events: DataFrame
         .select("run_id", "seq", "event_type", "payload.latency_seconds")
         .distinct()
         .groupBy("run_id")
-        .agg(F.sum(_latency()).alias("latency_sum"), F.count(_latency()).alias("latencies"), F.bool_or(is_a(ERROR)).alias("erred"))
+        .agg(
+            F.sum(_latency()).alias("latency_sum"),
+            F.count(_latency()).alias("latencies"),
+            F.bool_or(is_a(ERROR)).alias("erred"),
+        )
+    )
+    scores = F.array_compact(
+        F.transform(node_results("annotations"), lambda entry: jsons.number(entry["result"], "score"))
     )
-    scores = F.array_compact(F.transform(node_results("annotations"), lambda entry: jsons.number(entry["result"], "score")))
     scored = with_computed(with_fields(completed(runs), "disposition", "usage_seconds"), scores=scores).select(
         "run_id",
         "definition_id",

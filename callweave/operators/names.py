@@ -31,11 +31,18 @@ def name_model(count_files: DataFrame) -> DataFrame:
     count = F.get("fields", 2).try_cast("bigint")
     total = F.col("male_count") + F.col("female_count")
     trust = F.least(F.lit(1.0), F.log10(total) / FULL_TRUST_MAGNITUDE)
-    confidence = F.when(total < MIN_SAMPLES, 0.0).otherwise(F.bround(F.greatest("male_count", "female_count") / total * trust, 4))
+    confidence = F.when(total < MIN_SAMPLES, 0.0).otherwise(
+        F.bround(F.greatest("male_count", "female_count") / total * trust, 4)
+    )
     return (
         _records(count_files, r"\A[^,]+,[MF],[0-9]+\z")
         .groupBy("name")
-        .agg(*(or_default(F.sum(F.when(F.col("sex") == sex, count)), 0).alias(name) for sex, name in (("M", "male_count"), ("F", "female_count"))))
+        .agg(
+            *(
+                or_default(F.sum(F.when(F.col("sex") == sex, count)), 0).alias(name)
+                for sex, name in (("M", "male_count"), ("F", "female_count"))
+            )
+        )
         .where(total > 0)
         .withColumn("confidence", confidence)
     )
@@ -43,7 +50,9 @@ def name_model(count_files: DataFrame) -> DataFrame:
 
 def model_summary(model: DataFrame, count_files: DataFrame) -> DataFrame:
     """One row with the numbers of source files, names and confident names of a ``name_model``."""
-    counts = model.agg(F.count("*").alias("name_count"), F.count_if(F.col("confidence") >= CONFIDENT).alias("confident_name_count"))
+    counts = model.agg(
+        F.count("*").alias("name_count"), F.count_if(F.col("confidence") >= CONFIDENT).alias("confident_name_count")
+    )
     return counts.withColumn("file_count", count_files.agg(F.count("*")).scalar())
 
 
@@ -69,7 +78,9 @@ def salutations(queue: DataFrame, model: DataFrame, given: DataFrame, min_confid
         .when(F.col("confidence") >= min_confidence, "guess")
     )
     sex = F.when(source == "override", F.col("override")).when(F.isnotnull(source), guess)
-    known = model.join(given, "name", "full").select("name", source.alias("source"), literal_map(SALUTATIONS)[sex].alias("salutation"))
+    known = model.join(given, "name", "full").select(
+        "name", source.alias("source"), literal_map(SALUTATIONS)[sex].alias("salutation")
+    )
     name = F.lower(strings.trim(jsons.string("contact", "first_name", "")))
     contacts = queue.where("parent_queued_run_id is null").withColumn("contact", jsons.parse("context_variables"))
     return (

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callweave.functions import jsons, numbers
-from callweave.functions.columns import or_default
+from callweave.functions.columns import or_default, or_no_elements
 from callweave.operators.runs import tenants, with_fields
-from callweave.operators.scaling import with_computed
+from callweave.operators.scaling import broadcast_if_small, lookup, with_computed
 
 SERVICES = ("llm", "tts", "stt")
 PRICED_TOKENS = ("prompt_tokens", "completion_tokens", "cache_read_input_tokens", "cache_creation_input_tokens")
@@ -35,6 +35,8 @@ PROCESSOR_WORDS = {"openai": ("openai", "gpt"), "groq": ("groq",), "deepgram": (
 
 # Reading from the prompt cache is half price and writing to it costs a quarter more.
 _BILLED_INPUT_TOKENS = "prompt_tokens - 0.5 * cache_read_input_tokens + 0.25 * cache_creation_input_tokens"
+# A quantity times a price, narrow enough to keep 18 decimal places when divided by the unit count.
+_QUOTED = "decimal(34,16)"
 _USAGE_KEY = r"(?s)\A(.*?)\|\|\|(.*)"
 
 
@@ -43,57 +45,62 @@ def _provider_named_in(name: str, words_by_provider: dict[str, tuple[str, ...]])
     return F.coalesce(*(F.when(lowered.rlike("|".join(words)), p) for p, words in words_by_provider.items()))
 
 
-def _with_provider(lines: DataFrame, prices: DataFrame) -> DataFrame:
-    """``lines`` with their inferred ``provider``, and ``default`` for a missing speech model."""
-    first_listed = F.min(F.struct("provider_rank", "provider"))["provider"].alias("_first_provider")
+def _listing(provider: Column | str, model: Column | str) -> Column:
+    return F.concat_ws("\0", provider, model)
+
+
+def _with_price(lines: DataFrame, prices: DataFrame) -> DataFrame:
+    """``lines`` with their ``provider`` and ``price``, and ``default`` for a missing speech model."""
+    quote = F.struct("input_price", "output_price", "per_units")
+    per_service = prices.groupBy("service").agg(
+        F.min(F.struct("provider_rank", "provider"))["provider"].alias("first_provider"),
+        F.map_from_entries(F.collect_set(F.struct(_listing("provider", "model"), quote))).alias("price_list"),
+    )
     lacks_model = (F.col("service") == "tts") & F.lower("model").isin("none", "null", "")
-    named = (
+    inferred = (
         F.when(lacks_model, _provider_named_in("processor", PROCESSOR_WORDS))
         .when(F.col("model") == "", "unknown")
         .otherwise(_provider_named_in("model", MODEL_WORDS))
     )
+    given = ["provider"] if "provider" in lines.columns else []
+    default = F.lit("default")
+    listings = [_listing(provider, model) for provider in ("provider", default) for model in ("model", default)]
     return (
-        lines.join(prices.groupBy("service").agg(first_listed), "service", "left")
+        lookup(lines, broadcast_if_small(per_service), ["service"], "left")
         .withColumns(
             {
-                "provider": F.coalesce(named, "_first_provider", F.lit("unknown")),
-                "model": F.when(lacks_model, "default").otherwise(F.col("model")),
+                "provider": F.coalesce(*given, inferred, "first_provider", F.lit("unknown")),
+                "model": F.when(lacks_model, default).otherwise(F.col("model")),
             }
         )
-        .drop("_first_provider")
+        .withColumn("price", F.coalesce(*(F.col("price_list")[listing] for listing in listings)))
+        .drop("first_provider", "price_list")
     )
 
 
 def price(lines: DataFrame, prices: DataFrame) -> DataFrame:
     """Usage ``lines`` with their ``provider``, whether they are ``priced``, and their ``cost_usd``.
 
-    A line has a service, processor, model, the four priced token counts and a quantity. Its price
-    is the most specific one listed: the model's, the provider's default, the model's under any
-    provider, or the service's default. A line without one costs 0.
+    A line has a service, processor, model, the four priced token counts, a quantity and optionally
+    a provider. Its price is the most specific one listed: the model's, the provider's default, the
+    model's under any provider, or the service's default. A line without one costs 0.
     """
-    priced = _with_provider(lines, prices).withColumn("price", F.lit(None))
-    listed = prices.select(
-        F.concat_ws("\0", "service", "provider", "model").alias("_item"),
-        F.struct("input_price", or_default("output_price", 0).alias("output_price"), "per_units").alias("_listed"),
-    )
-    for provider in (F.col("provider"), F.lit("default")):
-        for model in (F.col("model"), F.lit("default")):
-            priced = (
-                priced.withColumn("_item", F.concat_ws("\0", "service", provider, model))
-                .join(listed, "_item", "left")
-                .withColumn("price", F.coalesce("price", "_listed"))
-                .drop("_item", "_listed")
-            )
-
-    input_price, output_price = F.col("price.input_price"), F.col("price.output_price").cast("decimal(14,8)")
-    for_tokens = (
-        numbers.quantity(F.expr(_BILLED_INPUT_TOKENS)) * input_price + numbers.quantity("completion_tokens") * output_price
-    )
-    quoted = F.when(F.col("service") == "llm", F.greatest(for_tokens, F.lit(0)).try_cast("decimal(34,16)")).otherwise(
-        (numbers.quantity("quantity") * input_price).try_cast("decimal(34,16)")
+    is_llm = F.col("service") == "llm"
+    billed_input = F.when(is_llm, numbers.quantity(F.expr(_BILLED_INPUT_TOKENS))).otherwise(
+        numbers.quantity("quantity")
     )
+    for_input = (billed_input * F.col("price.input_price")).try_cast(_QUOTED)
+    for_output = or_default((numbers.quantity("completion_tokens") * F.col("price.output_price")).try_cast(_QUOTED), 0)
+    quoted = F.when(is_llm, F.greatest(for_input + for_output, F.lit(0))).otherwise(for_input)
     cost = or_default(numbers.exact(quoted / F.col("price.per_units")), 0)
-    return priced.withColumns({"priced": F.isnotnull("price"), "cost_usd": cost}).drop("price")
+    return _with_price(lines, prices).withColumns({"priced": F.isnotnull("price"), "cost_usd": cost}).drop("price")
+
+
+def _with_usage(runs: DataFrame) -> DataFrame:
+    """The runs whose usage is an object with at least one key, with it parsed."""
+    shape = jsons.object_shape("call_duration_seconds", **dict.fromkeys(SERVICES, jsons.MEMBERS))
+    with_keys = runs.where(F.col("usage_info").contains(":"))
+    return with_computed(with_keys, usage=jsons.parse("usage_info", shape)).where("usage is not null")
 
 
 def _with_usage_lines(runs: DataFrame) -> DataFrame:
@@ -101,26 +108,27 @@ def _with_usage_lines(runs: DataFrame) -> DataFrame:
 
     def entries(service: str) -> Column:
         return F.transform(
-            F.map_entries(jsons.members("usage", service)),
+            or_no_elements(F.map_entries(f"usage.{service}")),
             lambda entry: F.struct(
                 F.lit(service).alias("service"), entry["key"].alias("usage_key"), entry["value"].alias("amount")
             ),
         )
 
     has_model = F.col("usage_key").contains("|||")
-    lines = runs.select("*", F.inline_outer(F.concat(*map(entries, SERVICES))))
-    return with_computed(
-        lines,
-        processor=F.regexp_extract("usage_key", _USAGE_KEY, 1),
-        model=F.when(has_model, F.regexp_extract("usage_key", _USAGE_KEY, 2)).otherwise("unknown"),
-        quantity=jsons.number("amount", default=0.0),
+    fields = {
+        "processor": F.regexp_extract("usage_key", _USAGE_KEY, 1),
+        "model": F.when(has_model, F.regexp_extract("usage_key", _USAGE_KEY, 2)).otherwise("unknown"),
+        "quantity": jsons.number(F.when(F.col("service") != "llm", F.col("amount")), default=0.0),
         **{name: numbers.quantity(jsons.number("amount", name, 0.0)) for name in PRICED_TOKENS},
-    ).drop("usage", "amount")
+    }
+    return (
+        runs.select("*", F.inline_outer(F.concat(*map(entries, SERVICES)))).withColumns(fields).drop("usage", "amount")
+    )
 
 
 def usage_lines(runs: DataFrame) -> DataFrame:
     """The entries of each run's stored usage, keyed ``processor|||model``, ready to be priced."""
-    return _with_usage_lines(runs.withColumn("usage", jsons.parse("usage_info"))).where("service is not null")
+    return _with_usage_lines(_with_usage(runs)).where("service is not null")
 
 
 def usage_increments(events: DataFrame) -> DataFrame:
@@ -154,16 +162,21 @@ def run_costs(runs: DataFrame, workflows: DataFrame, organizations: DataFrame, p
     tenant's price per second, and null for a tenant without one.
     """
     carrier_price = F.col("carrier_price")
-    carrier_cost = F.when(F.col("mode") == "twilio", F.abs(carrier_price)).when(F.col("mode") == "vonage", carrier_price)
-    metered = with_computed(
-        with_fields(with_computed(runs, usage=jsons.parse("usage_info")).where(F.size(jsons.keys("usage")) > 0), "carrier_price"),
-        duration_seconds=jsons.number("usage", "call_duration_seconds", 0.0),
-        carrier_cost=or_default(carrier_cost, 0.0),
+    carrier_cost = F.when(F.col("mode") == "twilio", F.abs(carrier_price)).when(
+        F.col("mode") == "vonage", carrier_price
+    )
+    metered = with_fields(_with_usage(runs), "carrier_price").withColumns(
+        {
+            "duration_seconds": jsons.number("usage.call_duration_seconds", default=0.0),
+            "carrier_cost": or_default(carrier_cost, 0.0),
+        }
     )
     subtotals = (
         price(_with_usage_lines(metered), prices)
         .groupBy("run_id", "workflow_id", "created_at", "duration_seconds", "carrier_cost")
-        .agg(*(F.sum(F.when(F.col("service") == s, F.col("cost_usd")).otherwise(0)).alias(f"{s}_cost") for s in SERVICES))
+        .agg(
+            *(F.sum(F.when(F.col("service") == s, F.col("cost_usd")).otherwise(0)).alias(f"{s}_cost") for s in SERVICES)
+        )
     )
     payers = tenants(workflows, via="billing").join(
         organizations.select("organization_id", "price_per_second_usd"), "organization_id", "left"

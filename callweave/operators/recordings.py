@@ -22,7 +22,9 @@ def aliases(organizations: DataFrame) -> DataFrame:
         .select("organization_id", "position", "recording.*")
         .where("is_active")
         .dropna(subset=["recording_id", *SOUND])
-        .withColumns({"rank": F.row_number().over(same_sound), "canonical_id": F.first("recording_id").over(same_sound)})
+        .withColumns(
+            {"rank": F.row_number().over(same_sound), "canonical_id": F.first("recording_id").over(same_sound)}
+        )
         .where("rank > 1")
         .select("organization_id", "position", F.col("recording_id").alias("alias_id"), "canonical_id")
     )
@@ -46,7 +48,9 @@ def rewrite_mentions(definitions: DataFrame, workflows: DataFrame, replacements:
     ``replacements`` has the columns of ``aliases``; where an id repeats, the lowest position counts.
     Only whole ids of the definition's own tenant change, and each just once.
     """
-    targets = replacements.groupBy("organization_id", "alias_id").agg(F.min_by("canonical_id", "position").alias("new_id"))
+    targets = replacements.groupBy("organization_id", "alias_id").agg(
+        F.min_by("canonical_id", "position").alias("new_id")
+    )
     mentioned = F.regexp_extract_all("workflow_json", F.lit(_MENTION), 1)
     mentions = definitions.select("definition_id", "workflow_id", F.explode(mentioned).alias("alias_id"))
     changes = (
@@ -64,4 +68,6 @@ def rewrite_mentions(definitions: DataFrame, workflows: DataFrame, replacements:
             text, strings.or_empty(F.concat(F.lit(MENTION_PREFIX), F.coalesce(F.col("new_ids")[old_id], old_id)))
         ),
     )
-    return definitions.join(changes, "definition_id").withColumn("workflow_json", F.array_join(pieces, "")).drop("new_ids")
+    return (
+        definitions.join(changes, "definition_id").withColumn("workflow_json", F.array_join(pieces, "")).drop("new_ids")
+    )

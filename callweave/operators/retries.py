@@ -55,7 +55,9 @@ def missed_attempts(runs: DataFrame, as_of: times.Instant) -> DataFrame:
     )
 
 
-def plan_retries(missed: DataFrame, queue: DataFrame, campaigns: DataFrame, queued: DataFrame | None = None) -> DataFrame:
+def plan_retries(
+    missed: DataFrame, queue: DataFrame, campaigns: DataFrame, queued: DataFrame | None = None
+) -> DataFrame:
     """The next attempt for each ``missed`` queue row whose campaign retries that reason.
 
     ``missed`` has a ``queued_run_id``, a ``reason`` and the time ``missed_at`` from which the delay
@@ -102,7 +104,9 @@ def lineage(queue: DataFrame) -> DataFrame:
     finished, unfinished = [known.where("finished")], known.where("not finished")
     while True:
         ancestors = known.select(
-            "campaign_id", F.col("queued_run_id").alias("ancestor"), F.struct("ancestor", "depth", "finished").alias("up")
+            "campaign_id",
+            F.col("queued_run_id").alias("ancestor"),
+            F.struct("ancestor", "depth", "finished").alias("up"),
         )
         advanced = materialize(
             unfinished.join(ancestors, ["campaign_id", "ancestor"]).select(
@@ -135,7 +139,8 @@ def redial_candidates(
 ) -> DataFrame:
     """The contacts of ``campaigns`` whose last call, over all their attempts, ended for one of ``reasons``."""
     tags = F.lit([REASON_TAGS[reason] for reason in reasons]).cast("array<string>")
-    own_queue = queue.join(campaigns.select("campaign_id"), "campaign_id")
+    links = queue.select("queued_run_id", "campaign_id", "parent_queued_run_id")
+    own_queue = materialize(links.join(campaigns, "campaign_id", "left_semi"))
     calls = with_fields(runs.where("queued_run_id is not null"), "call_tags").select(
         "run_id", "campaign_id", "queued_run_id", "created_at", F.arrays_overlap("call_tags", tags).alias("missed")
     )
@@ -174,7 +179,9 @@ def follow_up_campaigns(candidates: DataFrame, campaigns: DataFrame, as_of: time
 
 def marked_redialed(campaigns: DataFrame, follow_ups: DataFrame) -> DataFrame:
     """Those ``campaigns`` that are the parents of ``follow_ups``, with that noted in their metadata."""
-    links = follow_ups.select(F.col("parent_campaign_id").alias("campaign_id"), F.col("campaign_id").alias("follow_up_id"))
+    links = follow_ups.select(
+        F.col("parent_campaign_id").alias("campaign_id"), F.col("campaign_id").alias("follow_up_id")
+    )
     mark = jsons.members_of(redialed=F.lit(True), redialed_campaign_id="follow_up_id")
     return (
         campaigns.join(links, "campaign_id")

@@ -27,22 +27,24 @@ REVIEW_INSTRUCTIONS = (
 )
 
 
-def _is_enabled_review(node_type: Column, data: Column) -> Column:
-    return (node_type == "qa") & jsons.boolean(data, "qa_enabled", True)
+def _is_enabled(review_data: Column | str) -> Column:
+    return jsons.boolean(review_data, "qa_enabled", True)
 
 
 def review_nodes(definitions: DataFrame) -> DataFrame:
     """The settings of each definition's enabled review nodes."""
     return (
         graphs.nodes(definitions, "qa")
-        .where(_is_enabled_review(F.col("node_type"), F.col("data")))
+        .where(_is_enabled("data"))
         .select(
             "definition_id",
             F.col("node_id").alias("qa_node_id"),
             jsons.number("data", "qa_min_call_duration", DEFAULT_MIN_SECONDS).alias("min_seconds"),
             jsons.boolean("data", "qa_voicemail_calls", False).alias("grades_voicemail"),
             jsons.integer("data", "qa_sample_rate", 100).alias("sample_rate"),
-            strings.first_filled(jsons.string("data", "qa_system_prompt"), default=REVIEW_INSTRUCTIONS).alias("template"),
+            strings.first_filled(
+                jsons.string("data", "qa_system_prompt"), default=REVIEW_INSTRUCTIONS
+            ).alias("template"),
         )
     )
 
@@ -81,26 +83,27 @@ def node_descriptions(definitions: DataFrame) -> DataFrame:
 
     def described(node: Column) -> Column:
         exits = F.filter("edges", lambda edge: (edge["source_id"] == node["node_id"]) & (edge["label"] != ""))
-        tools = F.transform(exits, lambda edge: F.concat_ws("", F.lit("- "), edge["label"], optional(": ", edge["condition"])))
+        tools = F.transform(
+            exits, lambda edge: F.concat_ws("", F.lit("- "), edge["label"], optional(": ", edge["condition"]))
+        )
         request = F.concat_ws(
             "\n",
             F.concat(F.lit("Node name: "), jsons.string(node["data"], "name", "Unnamed")),
             optional("Agent prompt:\n", jsons.string(node["data"], "prompt")),
             optional("Available tools:\n", F.array_join(tools, "\n")),
         )
-        stored = F.col("summaries")[node["node_id"]]
+        stored = F.col("graph.node_summaries")[node["node_id"]]
         return F.struct(
             node["node_id"].alias("node_id"),
             F.when(F.isnull(stored), request).alias("request"),
             F.coalesce(jsons.string(stored, "summary"), jsons.string(stored)).alias("stored_summary"),
         )
 
-    speaking = F.filter("nodes", lambda node: node["node_type"].isin(graphs.START, graphs.AGENT))
     return (
-        graphs.with_nodes(graphs.with_graph(definitions))
-        .where(F.exists("nodes", lambda node: _is_enabled_review(node["node_type"], node["data"])))
-        .transform(with_computed, edges=graphs.edges(label="label", condition="condition"), summaries=jsons.members("graph", "node_summaries"))
-        .select("definition_id", F.inline(F.transform(speaking, described)))
+        graphs.with_nodes(definitions, "edges", "node_summaries")
+        .where(F.exists(graphs.nodes_of_type("qa"), lambda node: _is_enabled(node["data"])))
+        .transform(with_computed, edges=graphs.edges(label="label", condition="condition"))
+        .select("definition_id", F.inline(F.transform(graphs.nodes_of_type(graphs.START, graphs.AGENT), described)))
     )
 
 
@@ -133,7 +136,10 @@ def review_prompts(segments: DataFrame, nodes: DataFrame) -> DataFrame:
         "definition_id", "qa_node_id", "parts", templates.clock_zones("parts").alias("zones")
     )
     context = F.struct(
-        "node_summary", F.col("prior_summary").alias("previous_conversation_summary"), "transcript", F.struct(*METRICS).alias("metrics")
+        "node_summary",
+        F.col("prior_summary").alias("previous_conversation_summary"),
+        "transcript",
+        F.struct(*METRICS).alias("metrics"),
     )
     instructions = templates.fill("parts", "context", "now")
     return (
@@ -159,9 +165,13 @@ def _with_review_usage(usage_info: str, model_name: str) -> Column:
     """A run's usage with the ``prompt_tokens`` and ``completion_tokens`` of its new reviews added."""
     key = F.lit(f"{REVIEW_PROCESSOR}|||{model_name}")
     earlier = jsons.members(jsons.parse(usage_info), "llm")[key]
-    prompt, completion = (F.col(name) + jsons.integer(earlier, name, 0) for name in ("prompt_tokens", "completion_tokens"))
+    prompt, completion = (
+        F.col(name) + jsons.integer(earlier, name, 0) for name in ("prompt_tokens", "completion_tokens")
+    )
     line = jsons.members_of(prompt_tokens=prompt, completion_tokens=completion, total_tokens=prompt + completion)
-    lines = jsons.overlay(jsons.members(jsons.parse_verbatim(usage_info), "llm"), F.create_map(key, F.to_variant_object(line)))
+    lines = jsons.overlay(
+        jsons.members(jsons.parse_verbatim(usage_info), "llm"), F.create_map(key, F.to_variant_object(line))
+    )
     used_tokens = F.expr("prompt_tokens + completion_tokens > 0")
     return F.when(used_tokens, jsons.updated(usage_info, jsons.members_of(llm=lines))).otherwise(F.col(usage_info))
 
@@ -187,7 +197,12 @@ def with_reviews(runs: DataFrame, decided: DataFrame, graded: DataFrame, model_n
         decided.join(results, ["run_id", "qa_node_id"], "left")
         .where("not sampled or node_results is not null")
         .groupBy("run_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct(F.concat(F.lit(REVIEW_PREFIX), "qa_node_id"), verdict))).alias("verdicts"), *tokens)
+        .agg(
+            F.map_from_entries(
+                F.collect_list(F.struct(F.concat(F.lit(REVIEW_PREFIX), "qa_node_id"), verdict))
+            ).alias("verdicts"),
+            *tokens,
+        )
     )
     return (
         with_computed(runs.join(verdicts, "run_id"), annotations=jsons.updated("annotations", "verdicts"))

@@ -26,7 +26,9 @@ def route(calls: DataFrame, numbers: DataFrame) -> DataFrame:
     winners = (
         with_canonical(numbers.where("is_active"))
         .groupBy(*_ACCOUNT, F.col("canonical").alias("called_address"))
-        .agg(F.min(F.struct("number_id", "organization_id", "inbound_workflow_id", "carrier_config_id")).alias("number"))
+        .agg(
+            F.min(F.struct("number_id", "organization_id", "inbound_workflow_id", "carrier_config_id")).alias("number")
+        )
         .select(*_ACCOUNT, "called_address", "number.*")
         .withColumnRenamed("inbound_workflow_id", "workflow_id")
     )

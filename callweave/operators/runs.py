@@ -1,5 +1,7 @@
 """The run table: typed fields from its JSON columns, its tenants, and its outcome codes."""
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,8 +54,11 @@ def with_fields(runs: DataFrame, *names: str) -> DataFrame:
     wanted = {name: FIELDS[name] for name in names if name not in runs.columns}
     if not wanted:
         return runs
-    parsed = {f"_{source}": jsons.parse(source) for source in sorted({field[0] for field in wanted.values()})}
-    values = {name: read(f"_{source}", key) for name, (source, key, read) in wanted.items()}
+    keys = defaultdict(list)
+    for source, key, _ in wanted.values():
+        keys[source].append(key)
+    parsed = {f"_{source}": jsons.parse(source, jsons.object_shape(*keys[source])) for source in keys}
+    values = {name: read(f"_{source}.{key}") for name, (source, key, read) in wanted.items()}
     return with_computed(runs.withColumns(parsed), **values).drop(*parsed)
 
 
@@ -91,7 +96,9 @@ def tenants(workflows: DataFrame, via: str = "workflow") -> DataFrame:
     return workflows.select("workflow_id", F.coalesce(*sources[via]).alias("organization_id"))
 
 
-def scope_to_organization(runs: DataFrame, workflows: DataFrame, organization_id: int, via: str = "workflow") -> DataFrame:
+def scope_to_organization(
+    runs: DataFrame, workflows: DataFrame, organization_id: int, via: str = "workflow"
+) -> DataFrame:
     """The runs of one tenant."""
     own = tenants(workflows, via).where(F.col("organization_id") == organization_id)
     return runs.join(own, "workflow_id", "left_semi")

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from callweave.functions.columns import ColumnOrName, or_default
 from callweave.functions.times import MICROS_PER_SECOND
-from callweave.sources.folders import materialize
+from callweave.sources.folders import estimated_bytes, materialize
 
 # Running totals are computed slice by slice; a key has about 100,000 slices a year.
 TIME_SLICE_MICROS = 300 * MICROS_PER_SECOND
 ID_LANES = 4096
+MAX_BROADCAST_BYTES = 4 * 1024 * 1024
 
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -27,6 +28,11 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     return computed.select(*others, F.inline(F.array(F.struct(*columns))))
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """``rows``, marked for broadcast if the files that they come from are small; otherwise they are shuffled."""
+    return F.broadcast(rows) if estimated_bytes(rows) <= MAX_BROADCAST_BYTES else rows
+
+
 def lookup(rows: DataFrame, per_key: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to the result of an aggregation by ``keys``, some of which may be hot.
 

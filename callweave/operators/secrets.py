@@ -60,12 +60,16 @@ def _mask_fields(settings: Column, fields: tuple[str, ...]) -> Column:
     def masked(secret: Column) -> Column:
         return strings.mask(jsons.as_text(secret)).cast("variant")
 
-    return _map_members(settings, lambda key, value: F.when(key.isin(*fields), F.coalesce(_map_elements(value, masked), masked(value))))
+    return _map_members(
+        settings, lambda key, value: F.when(key.isin(*fields), F.coalesce(_map_elements(value, masked), masked(value)))
+    )
 
 
 def _rewritten(rows: DataFrame, name: str, change: Callable[[Column, Column], Column]) -> DataFrame:
     """``rows`` with a JSON column changed. Unreadable text could hide a secret, so it is left out."""
-    return rows.withColumn(name, jsons.parse_verbatim(name)).withColumn(name, jsons.dump(_map_members(F.col(name), change)))
+    return rows.withColumn(name, jsons.parse_verbatim(name)).withColumn(
+        name, jsons.dump(_map_members(F.col(name), change))
+    )
 
 
 def masked_settings(organizations: DataFrame) -> DataFrame:
@@ -78,6 +82,10 @@ def masked_graphs(definitions: DataFrame) -> DataFrame:
     """Each definition with the secrets of all its nodes masked in place, shadowed nodes included."""
 
     def masked_node(node: Column) -> Column:
-        return _map_members(node, lambda key, data: F.when(key == "data", _mask_fields(data, tuple(NODE_SECRETS.values()))))
+        return _map_members(
+            node, lambda key, data: F.when(key == "data", _mask_fields(data, tuple(NODE_SECRETS.values())))
+        )
 
-    return _rewritten(definitions, "workflow_json", lambda key, value: F.when(key == "nodes", _map_elements(value, masked_node)))
+    return _rewritten(
+        definitions, "workflow_json", lambda key, value: F.when(key == "nodes", _map_elements(value, masked_node))
+    )

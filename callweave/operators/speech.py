@@ -8,106 +8,127 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callweave.functions import jsons
-from callweave.functions.columns import let
+from callweave.functions.columns import let, or_no_elements
 from callweave.operators.scaling import lookup, with_computed
 from callweave.sources.folders import materialize
 
+_WORDS = "array<struct<word: variant, start: variant, end: variant, confidence: variant, speaker: variant>>"
+# The declared schema of a capture file. An event's data has the fields of all three formats.
+CAPTURE_SHAPE = f"""struct<
+    audio_file: variant, provider: variant, duration: variant, keyterms: variant,
+    events: array<struct<timestamp: variant, event_type: variant, data: struct<
+        is_final: variant, channel: struct<alternatives: array<struct<transcript: variant, words: {_WORDS}>>>,
+        event: variant, transcript: variant, words: {_WORDS},
+        results: array<struct<type: variant, start_time: variant, end_time: variant,
+            alternatives: array<struct<content: variant, confidence: variant, speaker: variant>>>>>>>>"""
+
+_RAW_DATA_SHAPE = "struct<events: array<struct<data: variant>>>"
 _CAPTURE = ["file_key", "audio_file", "provider", "variant"]
 
 
-def _parsed(files: DataFrame) -> DataFrame:
-    return with_computed(files, capture=jsons.parse("content")).withColumns(
-        {name: jsons.string("capture", name) for name in ("audio_file", "provider")}
+def _parsed(files: DataFrame, shape: str) -> DataFrame:
+    # Some providers number their speakers. Quoting the number makes it a label, spelled as it was sent.
+    labelled = F.regexp_replace("content", rf'("speaker"\s*:\s*)({jsons.NUMBER_LITERAL})', '$1"$2"')
+    return with_computed(files, capture=jsons.parse(labelled, shape)).withColumns(
+        {name: jsons.string(f"capture.{name}") for name in ("audio_file", "provider")}
     )
 
 
 def unreadable(files: DataFrame) -> DataFrame:
     """The files that are not captures, with the ``reason``."""
-    reason = F.when(jsons.is_object("capture"), "no_audio_file_or_provider").otherwise("not_a_json_object")
-    return _parsed(files).where("audio_file is null or provider is null").select("file_key", reason.alias("reason"))
+    reason = F.when(F.isnull("capture"), "not_a_json_object").otherwise("no_audio_file_or_provider")
+    return (
+        _parsed(files, jsons.object_shape("audio_file", "provider"))
+        .where("audio_file is null or provider is null")
+        .select("file_key", reason.alias("reason"))
+    )
 
 
 def captures(files: DataFrame) -> DataFrame:
     """One row per readable capture. Its ``variant`` tells sessions with different keyterms apart."""
     variant = let(
-        F.sort_array(jsons.strings("capture", "keyterms")),
+        F.sort_array(jsons.strings("capture.keyterms")),
         lambda terms: F.when(F.size(terms) > 0, F.left(F.sha2(F.array_join(terms, ","), 256), F.lit(8))).otherwise(""),
     )
-    return (
-        _parsed(files)
-        .dropna(subset=["audio_file", "provider"])
-        .withColumn("variant", variant)
-        .select(*_CAPTURE, jsons.number("capture", "duration").alias("duration_seconds"), jsons.elements("capture", "events").alias("events"))
-    )
+    fields = {
+        "variant": variant,
+        "duration_seconds": jsons.number("capture.duration"),
+        "events": or_no_elements("capture.events"),
+    }
+    return _parsed(files, CAPTURE_SHAPE).dropna(subset=["audio_file", "provider"]).withColumns(fields).drop("capture")
 
 
 def timed_events(sessions: DataFrame) -> DataFrame:
-    """One row per event of each capture, in stored order, with its raw ``data``."""
+    """One row per event of each capture, in stored order, with its raw ``data`` as canonical JSON."""
+    raw_data = jsons.parse_verbatim("content", _RAW_DATA_SHAPE)["events"]["data"]
+    both = F.zip_with("events", raw_data, lambda event, raw: event.withField("data", jsons.dump(raw)))
     return (
-        sessions.select(*_CAPTURE, F.posexplode("events").alias("position", "event"))
-        .where(jsons.is_object("event"))
+        sessions.select(*_CAPTURE, F.posexplode(both).alias("position", "event"))
+        .where("event is not null")
         .select(
             "file_key",
             "position",
             *_CAPTURE[1:],
-            jsons.number("event", "timestamp").alias("offset_seconds"),
-            jsons.string("event", "event_type").alias("event_type"),
-            F.to_json(jsons.get("event", "data")).alias("data"),
+            jsons.number("event.timestamp").alias("offset_seconds"),
+            jsons.string("event.event_type").alias("event_type"),
+            "event.data",
         )
     )
 
 
-def _objects(doc: Column, path: str) -> Column:
-    return F.filter(jsons.elements(doc, path), lambda element: jsons.is_object(element))
-
-
 def _by_format(event: Column, results: Column, turn_end: Column, added: Column) -> Column:
     """The array that fits the event's message format; an empty one for any other event."""
-    event_type = jsons.string(event, "event_type")
-    return (
+    event_type = jsons.string(event["event_type"])
+    return or_no_elements(
         F.when(event_type == "Results", results)
-        .when((event_type == "TurnInfo") & (jsons.string(event, "data.event") == "EndOfTurn"), turn_end)
+        .when((event_type == "TurnInfo") & (jsons.string(event["data"]["event"]) == "EndOfTurn"), turn_end)
         .when(event_type == "AddTranscript", added)
-        .otherwise(F.array())
     )
 
 
+def _first_alternative(holder: Column) -> Column:
+    return F.get(F.array_compact(holder["alternatives"]), 0)
+
+
 def _added_results(event: Column, *result_types: str) -> Column:
-    """An ``AddTranscript`` event's results of the given types, each with its first alternative as ``best``."""
-    typed = F.transform(
-        jsons.elements(event, "data.results"),
-        lambda result: F.struct(
-            result.alias("result"), jsons.string(result, "type").alias("type"), F.get(_objects(result, "alternatives"), 0).alias("best")
-        ),
+    """Those results of an ``AddTranscript`` event that have one of the given types and an alternative."""
+    return F.filter(
+        event["data"]["results"],
+        lambda result: jsons.string(result["type"]).isin(*result_types) & F.isnotnull(_first_alternative(result)),
     )
-    return F.filter(typed, lambda result: result["type"].isin(*result_types) & F.isnotnull(result["best"]))
 
 
-def _first_alternative(event: Column) -> Column:
-    return F.get(_objects(event, "data.channel.alternatives"), 0)
+def _word(text: Column, start: Column, end: Column, confidence: Column, speaker: Column) -> Column:
+    return F.struct(
+        jsons.string(text, default="").alias("word"),
+        jsons.number(start, default=0.0).alias("start_seconds"),
+        jsons.number(end, default=0.0).alias("end_seconds"),
+        jsons.number(confidence, default=0.0).alias("confidence"),
+        jsons.string(speaker).alias("speaker"),
+    )
 
 
-def _word(said: Column, text_key: str, timed: Column, time_suffix: str = "", has_speaker: bool = True) -> Column:
-    speaker = F.coalesce(jsons.string(said, "speaker"), jsons.numeral(said, "speaker")) if has_speaker else F.lit(None)
-    return F.struct(
-        jsons.string(said, text_key, "").alias("word"),
-        jsons.number(timed, f"start{time_suffix}", 0.0).alias("start_seconds"),
-        jsons.number(timed, f"end{time_suffix}", 0.0).alias("end_seconds"),
-        jsons.number(said, "confidence", 0.0).alias("confidence"),
-        speaker.cast("string").alias("speaker"),
+def _words_of(event: Column) -> Column:
+    def listed(word: Column) -> Column:
+        return _word(*(word[key] for key in ("word", "start", "end", "confidence", "speaker")))
+
+    def anonymous(word: Column) -> Column:
+        return listed(word).withField("speaker", F.lit(None).cast("string"))
+
+    def added(result: Column) -> Column:
+        best = _first_alternative(result)
+        return _word(best["content"], result["start_time"], result["end_time"], best["confidence"], best["speaker"])
+
+    return _by_format(
+        event,
+        F.transform(F.array_compact(_first_alternative(event["data"]["channel"])["words"]), listed),
+        F.transform(F.array_compact(event["data"]["words"]), anonymous),
+        F.transform(_added_results(event, "word"), added),
     )
 
 
 def _word_list() -> Column:
-    def words_of(event: Column) -> Column:
-        return _by_format(
-            event,
-            F.transform(_objects(_first_alternative(event), "words"), lambda word: _word(word, "word", word)),
-            F.transform(_objects(event, "data.words"), lambda word: _word(word, "word", word, has_speaker=False)),
-            F.transform(_added_results(event, "word"), lambda added: _word(added["best"], "content", added["result"], "_time")),
-        )
-
-    return F.flatten(F.transform("events", words_of))
+    return F.flatten(F.transform("events", _words_of))
 
 
 def words(sessions: DataFrame) -> DataFrame:
@@ -137,43 +158,46 @@ def speaker_segments(timed_words: DataFrame) -> DataFrame:
     )
 
 
-def _transcript() -> Column:
-    """A capture's final pieces of text. A space goes before each piece but a punctuation mark."""
+def _pieces_of(event: Column) -> Column:
+    """An event's final pieces of text. Each but a punctuation mark ``is_spaced`` from the one before."""
 
     def piece(text: Column, is_spaced: Column) -> Column:
-        return F.struct(text.alias("text"), is_spaced.alias("is_spaced"))
-
-    def pieces_of(event: Column) -> Column:
-        final = F.when(jsons.boolean(event, "data.is_final"), jsons.string(_first_alternative(event), "transcript"))
-        return _by_format(
-            event,
-            F.array(piece(final, F.lit(True))),
-            F.array(piece(jsons.string(event, "data.transcript"), F.lit(True))),
-            F.transform(
-                _added_results(event, "word", "punctuation"),
-                lambda added: piece(jsons.string(added["best"], "content"), added["type"] == "word"),
-            ),
-        )
+        return F.struct(jsons.string(text).alias("text"), is_spaced.alias("is_spaced"))
+
+    data = event["data"]
+    final = F.when(jsons.boolean(data["is_final"]), _first_alternative(data["channel"])["transcript"])
+    return _by_format(
+        event,
+        F.array(piece(final, F.lit(True))),
+        F.array(piece(data["transcript"], F.lit(True))),
+        F.transform(
+            _added_results(event, "word", "punctuation"),
+            lambda result: piece(_first_alternative(result)["content"], jsons.string(result["type"]) == "word"),
+        ),
+    )
 
-    def joined(pieces: Column) -> Column:
-        first_word = F.array_position(pieces["is_spaced"], True).cast("int")
-        texts = F.transform(pieces, lambda one: F.concat(F.when(one["is_spaced"], " ").otherwise(""), one["text"]))
-        return F.when(first_word > 0, F.substr(F.array_join(F.slice(texts, first_word, F.size(pieces)), ""), F.lit(2))).otherwise("")
 
-    return let(F.filter(F.flatten(F.transform("events", pieces_of)), lambda one: one["text"] != ""), joined)
+def _transcript(pieces: Column) -> Column:
+    """Non-empty ``pieces`` joined. Punctuation before the first word has nothing to join and is dropped."""
+    first_word = F.array_position(pieces["is_spaced"], True).cast("int")
+    texts = F.transform(pieces, lambda piece: F.concat(F.when(piece["is_spaced"], " ").otherwise(""), piece["text"]))
+    joined = F.array_join(F.slice(texts, first_word, F.size(pieces)), "")
+    return F.when(first_word > 0, F.substr(joined, F.lit(2))).otherwise("")
 
 
 def comparison(sessions: DataFrame) -> DataFrame:
     """Each capture's transcript, words and speakers, and whether the captures of its audio disagree on those."""
+    pieces = F.filter(F.flatten(F.transform("events", _pieces_of)), lambda piece: piece["text"] != "")
     speakers = F.filter(F.array_distinct("words.speaker"), lambda speaker: speaker != "")
     summaries = materialize(
-        with_computed(sessions, words=_word_list()).select(
+        with_computed(sessions, words=_word_list(), pieces=pieces).select(
             *_CAPTURE,
             "duration_seconds",
             F.size("words").cast("bigint").alias("word_count"),
             F.size(speakers).alias("speaker_count"),
-            _transcript().alias("transcript"),
+            _transcript(F.col("pieces")).alias("transcript"),
         )
     )
-    verdicts = summaries.groupBy("audio_file").agg((F.min("speaker_count") != F.max("speaker_count")).alias("speakers_disagree"))
+    disagree = (F.min("speaker_count") != F.max("speaker_count")).alias("speakers_disagree")
+    verdicts = summaries.groupBy("audio_file").agg(disagree)
     return lookup(summaries, verdicts, ["audio_file"]).select(*summaries.columns, "speakers_disagree")

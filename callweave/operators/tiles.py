@@ -62,8 +62,13 @@ def map_tiles(
     tile = [*pool, "_lane", "_shard"]
 
     def tiled(side: Side, lanes: Column, side_shards: Column) -> DataFrame:
-        placed = side.rows.join(layout, pool).withColumn("_lane", F.explode(lanes)).withColumn("_shard", F.explode(side_shards))
-        return placed.select(*side.rows.columns, "_lane", "_shard")
+        placed = (
+            side.rows.join(layout, pool)
+            .withColumn("_lane", F.explode(lanes))
+            .withColumn("_shard", F.explode(side_shards))
+        )
+        # Fresh aliases let both sides come from the same DataFrame.
+        return placed.select(*(F.col(name).alias(name) for name in (*side.rows.columns, "_lane", "_shard")))
 
     empty = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
 

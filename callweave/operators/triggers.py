@@ -53,7 +53,9 @@ def reconcile(workflows: DataFrame, definitions: DataFrame, stored: DataFrame) -
         .otherwise("add")
     )
     decided = lookup(paths, claims, ["trigger_path"]).withColumn("action", action)
-    verdicts = decided.groupBy("workflow_id").agg(F.bool_and(~F.col("action").isin("invalid", "conflict")).alias("applied"))
+    verdicts = decided.groupBy("workflow_id").agg(
+        F.bool_and(~F.col("action").isin("invalid", "conflict")).alias("applied")
+    )
     return decided.join(verdicts, "workflow_id").select(*_TRIGGER, "action", "applied", "state")
 
 

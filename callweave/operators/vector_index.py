@@ -85,7 +85,9 @@ def _assign_tile(chunks: pa.Table, centres: pa.Table) -> pa.Table:
     # The first centre within rounding error of the best wins, so equal vectors share a list.
     nearest = (scores >= scores.max(axis=1, keepdims=True) - 1e-12).argmax(axis=1)
     similarity = pa.array(vectors.cosines(points, directions[nearest]))
-    return chunks.append_column("list_id", centres["list_id"].take(nearest)).append_column("centre_similarity", similarity)
+    return chunks.append_column("list_id", centres["list_id"].take(nearest)).append_column(
+        "centre_similarity", similarity
+    )
 
 
 def _all_centres(centres: DataFrame) -> Side:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callweave.functions import numbers, vectors
-from callweave.functions.columns import or_default
+from callweave.functions.columns import or_default, or_no_elements
 from callweave.operators.documents import passage_text
 from callweave.operators.runs import tenants
 from callweave.operators.scaling import top_per_group
@@ -99,7 +99,9 @@ def tile_matches(
     A request with a document list sees only the chunks that are ``named_as`` one of its entries.
     """
     label = F.col("document_uuid") if named_as is None else named_as
-    stored = chunks.select(*pool, "document_uuid", label.alias("named_as"), "document_id", "chunk_index", "position", "embedding")
+    stored = chunks.select(
+        *pool, "document_uuid", label.alias("named_as"), "document_id", "chunk_index", "position", "embedding"
+    )
     return map_tiles(
         Side(requests.select(*pool, *REQUEST, "embedding", "document_uuids"), REQUEST, per_tile),
         Side(stored, ["document_uuid"], per_tile),
@@ -113,10 +115,14 @@ def tile_matches(
 def best_matches(matches: DataFrame, k: int) -> DataFrame:
     """The ``k`` best of each request's ``matches``, with their ``rank``."""
     order = [F.desc("similarity"), "document_id", F.asc_nulls_last("chunk_index"), "position"]
-    return top_per_group(matches, REQUEST, order, k, "rank").select(*REQUEST, "rank", "document_id", "chunk_index", "similarity", "position")
+    return top_per_group(matches, REQUEST, order, k, "rank").select(
+        *REQUEST, "rank", "document_id", "chunk_index", "similarity", "position"
+    )
 
 
-def search(requests: DataFrame, chunks: DataFrame, k: int = SEARCH_RESULTS, per_tile: int = VECTORS_PER_TILE) -> DataFrame:
+def search(
+    requests: DataFrame, chunks: DataFrame, k: int = SEARCH_RESULTS, per_tile: int = VECTORS_PER_TILE
+) -> DataFrame:
     """The ``k`` most similar chunks for each request, less those below its ``min_similarity``."""
     matches = tile_matches(comparable(with_document_limits(requests)), comparable(chunks), k, POOL, per_tile)
     floors = requests.select(*REQUEST, "min_similarity").dropna()
@@ -129,7 +135,11 @@ def search(requests: DataFrame, chunks: DataFrame, k: int = SEARCH_RESULTS, per_
 
 
 def passages(
-    requests: DataFrame, documents: DataFrame, chunks: DataFrame, k: int = PASSAGE_CHUNKS, per_tile: int = VECTORS_PER_TILE
+    requests: DataFrame,
+    documents: DataFrame,
+    chunks: DataFrame,
+    k: int = PASSAGE_CHUNKS,
+    per_tile: int = VECTORS_PER_TILE,
 ) -> DataFrame:
     """What an agent is given for each request: the whole documents that it names, then the ``k`` best chunks.
 
@@ -179,5 +189,5 @@ def passage_stats(events: DataFrame, found: DataFrame) -> DataFrame:
         .select(*REQUEST)
         .distinct()
         .join(stats, REQUEST, "left")
-        .withColumns({"result_count": or_default("result_count", 0), "source_files": F.coalesce("source_files", F.array())})
+        .withColumns({"result_count": or_default("result_count", 0), "source_files": or_no_elements("source_files")})
     )

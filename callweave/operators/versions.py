@@ -31,7 +31,9 @@ def resolve(workflows: DataFrame, definitions: DataFrame) -> DataFrame:
         return F.when(applies & F.isnotnull(name), F.col(name).withField("chosen_by", F.lit(name)))
 
     chosen = F.coalesce(
-        choice("draft", F.col("use_draft")), choice("released", F.lit(True)), choice("current", F.isnull("released_definition_id"))
+        choice("draft", F.col("use_draft")),
+        choice("released", F.lit(True)),
+        choice("current", F.isnull("released_definition_id")),
     )
     return (
         workflows.join(per_workflow, "workflow_id", "left")
@@ -50,7 +52,9 @@ def resolve(workflows: DataFrame, definitions: DataFrame) -> DataFrame:
 
 def history(definitions: DataFrame) -> DataFrame:
     """Each agent's visible versions, newest first, with the number that its next version gets."""
-    owned = definitions.where("workflow_id is not null").select("definition_id", "workflow_id", "status", "version_number")
+    owned = definitions.where("workflow_id is not null").select(
+        "definition_id", "workflow_id", "status", "version_number"
+    )
     upcoming = owned.groupBy("workflow_id").agg(or_default(F.max("version_number") + 1, 1).alias("next_version"))
     order = [F.desc_nulls_last("version_number"), F.desc("definition_id")]
     listed = numbered(owned.where(F.col("status").isin(*LISTED_STATUSES)), ["workflow_id"], order)
@@ -69,7 +73,10 @@ def backfilled_workflows(workflows: DataFrame, definitions: DataFrame) -> DataFr
     """The agents from before versioning, each pointing at its current definition as released."""
     unversioned = (
         definitions.groupBy("workflow_id")
-        .agg(F.count("version_number").alias("numbered"), F.max(F.when(F.col("is_current"), F.col("definition_id"))).alias("current"))
+        .agg(
+            F.count("version_number").alias("numbered"),
+            F.max(F.when(F.col("is_current"), F.col("definition_id"))).alias("current"),
+        )
         .where("numbered = 0")
     )
     return (

@@ -48,13 +48,17 @@ def call_timeouts(conversation: DataFrame, limits: DataFrame) -> DataFrame:
         conversation.join(limits, "run_id", "left")
         .withColumns(
             {
-                "call_deadline": times.plus_seconds(F.first("ts").over(emitted), or_default("max_seconds", DEFAULT_MAX_CALL_SECONDS)),
+                "call_deadline": times.plus_seconds(
+                    F.first("ts").over(emitted), or_default("max_seconds", DEFAULT_MAX_CALL_SECONDS)
+                ),
                 "idle_deadline": times.plus_seconds("ts", or_default("idle_seconds", DEFAULT_IDLE_SECONDS)),
                 "user_texts": F.count_if(is_a(USER_TEXT)).over(emitted),
             }
         )
         .withColumn("overdue_so_far", F.count_if(overdue).over(emitted))
-        .withColumn("next_text_at", F.last(F.when(is_a(BOT_TEXT, USER_TEXT), F.col("ts")), ignorenulls=True).over(later))
+        .withColumn(
+            "next_text_at", F.last(F.when(is_a(BOT_TEXT, USER_TEXT), F.col("ts")), ignorenulls=True).over(later)
+        )
         .where(overdue | silent)
         .withColumn("silences", F.count_if(silent).over(since_user_spoke))
         .select("run_id", "seq", F.inline(F.array_compact(flags)))
@@ -74,7 +78,11 @@ def activity_slots(activity: DataFrame, idle_seconds: int = CAMPAIGN_IDLE_SECOND
 
 
 def activity_spells(
-    slots: DataFrame, campaigns: DataFrame, queue: DataFrame, as_of: times.Instant, idle_seconds: int = CAMPAIGN_IDLE_SECONDS
+    slots: DataFrame,
+    campaigns: DataFrame,
+    queue: DataFrame,
+    as_of: times.Instant,
+    idle_seconds: int = CAMPAIGN_IDLE_SECONDS,
 ) -> DataFrame:
     """The spells of each running campaign, from its ``activity_slots``.
 
@@ -82,7 +90,9 @@ def activity_spells(
     """
     in_time = Window.partitionBy("campaign_id").orderBy("first_at")
     after_gap = times.seconds_between(F.lag("last_at").over(in_time), "first_at") >= idle_seconds
-    busy = queue.where("state in ('queued', 'processing')").select("campaign_id", F.lit(True).alias("has_work")).distinct()
+    busy = (
+        queue.where("state in ('queued', 'processing')").select("campaign_id", F.lit(True).alias("has_work")).distinct()
+    )
     running = campaigns.where("state = 'running'").select("campaign_id").join(busy, "campaign_id", "left")
     is_idle = times.seconds_between("last_at", times.instant(as_of)) >= idle_seconds
     return (
@@ -90,7 +100,11 @@ def activity_spells(
         .withColumn("after_gap", after_gap)
         .withColumn("spell", F.count_if("after_gap").over(in_time))
         .groupBy("campaign_id", "spell", "has_work")
-        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("webhook_count").alias("webhook_count"))
+        .agg(
+            F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("last_at"),
+            F.sum("webhook_count").alias("webhook_count"),
+        )
         .withColumn("completes", F.isnull(F.lead("spell").over(in_time)) & is_idle & F.isnull("has_work"))
         .drop("spell", "has_work")
     )

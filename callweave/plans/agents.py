@@ -25,13 +25,17 @@ __all__ = [
     "version_history",
 ]
 
-TRIGGERS = Table("agent_triggers", ("workflow_id", "trigger_path"), "workflow_id bigint, trigger_path string, state string")
+TRIGGERS = Table(
+    "agent_triggers", ("workflow_id", "trigger_path"), "workflow_id bigint, trigger_path string, state string"
+)
 RECORDING_ALIASES = Table(
     "recording_aliases",
     ("organization_id", "position"),
     "organization_id bigint, position int, alias_id string, canonical_id string",
 )
-MASKED_SETTINGS = Table("masked_model_settings", ORGANIZATIONS.key, "organization_id bigint, model_configuration string")
+MASKED_SETTINGS = Table(
+    "masked_model_settings", ORGANIZATIONS.key, "organization_id bigint, model_configuration string"
+)
 MASKED_GRAPHS = Table(
     "masked_definitions",
     DEFINITIONS.key,
@@ -41,27 +45,27 @@ MASKED_GRAPHS = Table(
 
 def explode_graphs(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Flatten stored agent graphs into node and edge rows."""
-    return graphs.elements(Warehouse(spark, source, target).read(DEFINITIONS))
+    return graphs.elements(Warehouse(spark, source, target).spread(DEFINITIONS))
 
 
 def audit_graph_edges(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Audit every stored graph for dangling or forbidden edges and a wrong number of start nodes."""
-    return graph_checks.edge_violations(Warehouse(spark, source, target).read(DEFINITIONS))
+    return graph_checks.edge_violations(Warehouse(spark, source, target).spread(DEFINITIONS))
 
 
 def validate_graphs(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Check every agent graph against the node, prompt, degree and transition rules."""
-    return graph_checks.rule_violations(Warehouse(spark, source, target).read(DEFINITIONS))
+    return graph_checks.rule_violations(Warehouse(spark, source, target).spread(DEFINITIONS))
 
 
 def graph_reachability(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Find conversation steps that no call can reach, that cannot reach an end, or that lie on a loop."""
-    return graph_checks.reachability(Warehouse(spark, source, target).read(DEFINITIONS))
+    return graph_checks.reachability(Warehouse(spark, source, target).spread(DEFINITIONS))
 
 
 def required_variables(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """List the contact variables that each agent version needs."""
-    required = graphs.required_variables(Warehouse(spark, source, target).read(DEFINITIONS))
+    required = graphs.required_variables(Warehouse(spark, source, target).spread(DEFINITIONS))
     return required.select("definition_id", F.explode("variables").alias("variable"))
 
 
@@ -74,7 +78,7 @@ def sync_triggers(spark: SparkSession, source: str, target: str | None = None) -
     warehouse = Warehouse(spark, source, target)
     workflows, written = warehouse.read(WORKFLOWS), warehouse.read(TRIGGERS)
     stored = triggers.exported_triggers(workflows).join(written, list(TRIGGERS.key), "left_anti").unionByName(written)
-    reconciled = materialize(triggers.reconcile(workflows, warehouse.read(DEFINITIONS), stored))
+    reconciled = materialize(triggers.reconcile(workflows, warehouse.spread(DEFINITIONS), stored))
     warehouse.replace(TRIGGERS, triggers.states_after(reconciled))
     return reconciled.drop("state")
 
@@ -131,7 +135,11 @@ def dedupe_recordings(spark: SparkSession, source: str, target: str | None = Non
 
 
 def rewrite_recording_refs(
-    spark: SparkSession, source: str, target: str | None = None, *, renames: Sequence[tuple[int, str, str]] | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    renames: Sequence[tuple[int, str, str]] | None = None,
 ) -> DataFrame:
     """Point every stored graph from duplicate recordings to the kept ones, and return the changed graphs.
 

@@ -41,7 +41,9 @@ _LONGEST_PERIOD = timedelta(days=367)
 
 def as_doubles(rows: DataFrame) -> DataFrame:
     """``rows`` with their decimal amounts as doubles, the form in which jobs report money."""
-    return rows.withColumns({name: F.col(name).cast("double") for name, kind in rows.dtypes if kind.startswith("decimal")})
+    return rows.withColumns(
+        {name: F.col(name).cast("double") for name, kind in rows.dtypes if kind.startswith("decimal")}
+    )
 
 
 def costs_of(warehouse: Warehouse, runs: DataFrame) -> DataFrame:
@@ -51,7 +53,7 @@ def costs_of(warehouse: Warehouse, runs: DataFrame) -> DataFrame:
 
 def settle(warehouse: Warehouse) -> DataFrame:
     """Write every run's cost, merge it into the runs whose stored cost differs, and return the costs."""
-    runs = warehouse.read(RUNS)
+    runs = warehouse.spread(RUNS)
     costs = warehouse.replace(RUN_COSTS, costs_of(warehouse, runs))
     warehouse.upsert(RUNS, pricing.with_settled_costs(runs, costs))
     return costs
@@ -64,7 +66,7 @@ def book(warehouse: Warehouse, costs: DataFrame) -> DataFrame:
 
 def _periods_from(warehouse: Warehouse, since: Instant) -> DataFrame:
     """The ledger periods that hold ``since`` or come later, without reading older runs."""
-    recent = filters.created_between(warehouse.read(RUNS), times.as_datetime(since) - _LONGEST_PERIOD, None)
+    recent = filters.created_between(warehouse.spread(RUNS), times.as_datetime(since) - _LONGEST_PERIOD, None)
     periods = billing.ledger(costs_of(warehouse, recent), warehouse.read(ORGANIZATIONS))
     return periods.where(times.plus_seconds("period_end", F.lit(1)) > times.instant(since))
 
@@ -72,7 +74,7 @@ def _periods_from(warehouse: Warehouse, since: Instant) -> DataFrame:
 def price_usage_lines(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Price each language, speech and transcription entry of every call, showing which have no price."""
     warehouse = Warehouse(spark, source, target)
-    priced = pricing.price(pricing.usage_lines(warehouse.read(RUNS)), warehouse.read(PRICES))
+    priced = pricing.price(pricing.usage_lines(warehouse.spread(RUNS)), warehouse.read(PRICES))
     return as_doubles(priced.select("run_id", "service", "usage_key", "model", "provider", "priced", "cost_usd"))
 
 
@@ -84,7 +86,9 @@ def settle_run_costs(spark: SparkSession, source: str, target: str | None = None
     return as_doubles(settle(Warehouse(spark, source, target)).drop("workflow_id", "created_at"))
 
 
-def billing_cycle_ledger(spark: SparkSession, source: str, target: str | None = None, *, since: Instant | None = None) -> DataFrame:
+def billing_cycle_ledger(
+    spark: SparkSession, source: str, target: str | None = None, *, since: Instant | None = None
+) -> DataFrame:
     """Keep each tenant's credits, seconds and charges per billing period in ``billing_ledger``.
 
     Absent periods are created and existing ones updated. With ``since``, periods that ended before
@@ -92,7 +96,7 @@ def billing_cycle_ledger(spark: SparkSession, source: str, target: str | None =
     """
     warehouse = Warehouse(spark, source, target)
     if since is None:
-        return as_doubles(book(warehouse, costs_of(warehouse, warehouse.read(RUNS))))
+        return as_doubles(book(warehouse, costs_of(warehouse, warehouse.spread(RUNS))))
     return as_doubles(warehouse.upsert(LEDGER, _periods_from(warehouse, since)))
 
 
@@ -104,10 +108,12 @@ def quota_status(
     return billing.quota_status(_periods_from(warehouse, as_of), warehouse.read(ORGANIZATIONS), as_of, estimate)
 
 
-def usage_history(spark: SparkSession, source: str, target: str | None = None, *, run_filters: Filters | None = None) -> DataFrame:
+def usage_history(
+    spark: SparkSession, source: str, target: str | None = None, *, run_filters: Filters | None = None
+) -> DataFrame:
     """Each tenant's usage page: its newest calls with credits and seconds, plus page and overall totals."""
     warehouse = Warehouse(spark, source, target)
-    runs = filters.matching_runs(warehouse.read(RUNS), run_filters, allowed=filters.USAGE_ATTRIBUTES)
+    runs = filters.matching_runs(warehouse.spread(RUNS), run_filters, allowed=filters.USAGE_ATTRIBUTES)
     return listings.usage_pages(runs, warehouse.read(WORKFLOWS))
 
 
@@ -122,7 +128,7 @@ def daily_usage_breakdown(
 ) -> DataFrame:
     """Calls, minutes and charges per priced tenant and local day, with a total."""
     warehouse = Warehouse(spark, source, target)
-    runs = filters.created_between(warehouse.read(RUNS), start, end)
+    runs = filters.created_between(warehouse.spread(RUNS), start, end)
     return daily.usage_breakdown(runs, warehouse.read(WORKFLOWS), warehouse.read(ORGANIZATIONS), timezone)
 
 

@@ -10,7 +10,17 @@ from callweave.operators import breaker, campaigns, carriers, contacts, dialling
 from callweave.plans.billing import costs_of
 from callweave.sources.files import text_files
 from callweave.sources.folders import materialize
-from callweave.sources.tables import CAMPAIGNS, DEFINITIONS, ORGANIZATIONS, PHONE_NUMBERS, QUEUE, RUNS, WEBHOOKS, WORKFLOWS, Table
+from callweave.sources.tables import (
+    CAMPAIGNS,
+    DEFINITIONS,
+    ORGANIZATIONS,
+    PHONE_NUMBERS,
+    QUEUE,
+    RUNS,
+    WEBHOOKS,
+    WORKFLOWS,
+    Table,
+)
 from callweave.sources.warehouse import Warehouse
 
 __all__ = [
@@ -41,12 +51,17 @@ LIST_VERDICTS = Table(
     "contact_list_verdicts", ("file_key",), "file_key string, is_valid boolean, violation_count bigint, error string"
 )
 FINAL_FAILURES = Table(
-    "final_failures", ("parent_queued_run_id",), "parent_queued_run_id bigint, campaign_id bigint, reason string", append_only=True
+    "final_failures",
+    ("parent_queued_run_id",),
+    "parent_queued_run_id bigint, campaign_id bigint, reason string",
+    append_only=True,
 )
 FAILURE_COUNTS = Table("final_failure_counts", ("campaign_id",), "campaign_id bigint, failed_rows bigint")
 
 
-def validate_contact_lists(spark: SparkSession, source: str, target: str | None = None, *, folder: str | None = None) -> DataFrame:
+def validate_contact_lists(
+    spark: SparkSession, source: str, target: str | None = None, *, folder: str | None = None
+) -> DataFrame:
     """Check uploaded contact CSV files and report every bad or repeated phone number by row.
 
     The lists are the stored ones, or the files under ``folder``. Writes ``contact_list_violations``
@@ -54,17 +69,25 @@ def validate_contact_lists(spark: SparkSession, source: str, target: str | None
     """
     warehouse = Warehouse(spark, source, target)
     lists = text_files(warehouse, "contact_list", folder)
-    found = warehouse.replace(LIST_VIOLATIONS, contacts.violations(contacts.list_headers(lists), contacts.list_records(lists)))
+    found = warehouse.replace(
+        LIST_VIOLATIONS, contacts.violations(contacts.list_headers(lists), contacts.list_records(lists))
+    )
     warehouse.replace(LIST_VERDICTS, contacts.verdicts(lists, found))
     return found
 
 
-def check_template_coverage(spark: SparkSession, source: str, target: str | None = None, *, folder: str | None = None) -> DataFrame:
+def check_template_coverage(
+    spark: SparkSession, source: str, target: str | None = None, *, folder: str | None = None
+) -> DataFrame:
     """Check that each campaign's contact list fills every variable that its released agent needs."""
     warehouse = Warehouse(spark, source, target)
     released = warehouse.read(WORKFLOWS).selectExpr("workflow_id", "released_definition_id as definition_id")
-    uses = warehouse.read(CAMPAIGNS).join(released, "workflow_id").selectExpr("campaign_id", "source_id as file_key", "definition_id")
-    in_use = warehouse.read(DEFINITIONS).join(uses.select("definition_id").distinct(), "definition_id", "left_semi")
+    uses = (
+        warehouse.read(CAMPAIGNS)
+        .join(released, "workflow_id")
+        .selectExpr("campaign_id", "source_id as file_key", "definition_id")
+    )
+    in_use = warehouse.spread(DEFINITIONS).join(uses.select("definition_id").distinct(), "definition_id", "left_semi")
     needs = materialize(uses.join(graphs.required_variables(in_use), "definition_id"))
     lists = text_files(warehouse, "contact_list", folder)
     return contacts.coverage_gaps(contacts.list_headers(lists), contacts.list_records(lists), needs)
@@ -82,7 +105,9 @@ def load_campaign_contacts(
     # A follow-up campaign is created with its queue, and has no list of its own to load.
     waiting = warehouse.read(CAMPAIGNS).where("state in ('created', 'syncing') and parent_campaign_id is null")
     loads = waiting.selectExpr("campaign_id", "source_id as file_key")
-    lists = text_files(warehouse, "contact_list", folder).join(loads.select("file_key").distinct(), "file_key", "left_semi")
+    lists = text_files(warehouse, "contact_list", folder).join(
+        loads.select("file_key").distinct(), "file_key", "left_semi"
+    )
     records = materialize(contacts.list_records(lists))
     verdicts = contacts.verdicts(lists, contacts.violations(contacts.list_headers(lists), records))
     listed = contacts.contacts(records)
@@ -122,7 +147,9 @@ def build_call_contexts(spark: SparkSession, source: str, target: str | None = N
     return dialling.call_contexts(warehouse.read(QUEUE), warehouse.read(CAMPAIGNS), warehouse.read(PHONE_NUMBERS))
 
 
-def schedule_retries(spark: SparkSession, source: str, target: str | None = None, *, as_of: Instant = SNAPSHOT) -> DataFrame:
+def schedule_retries(
+    spark: SparkSession, source: str, target: str | None = None, *, as_of: Instant = SNAPSHOT
+) -> DataFrame:
     """Queue a retry for each busy, unanswered or voicemail call, or record its final failure.
 
     Failures are kept by attempt in ``final_failures`` and counted from there into
@@ -130,18 +157,24 @@ def schedule_retries(spark: SparkSession, source: str, target: str | None = None
     """
     warehouse = Warehouse(spark, source, target)
     queue = warehouse.read(QUEUE)
-    missed = retries.missed_attempts(warehouse.read(RUNS), as_of)
+    missed = retries.missed_attempts(warehouse.spread(RUNS), as_of)
     planned = materialize(retries.plan_retries(missed, queue, warehouse.read(CAMPAIGNS)))
 
     is_retry = F.col("action") == "retry"
     attempts = planned.where(is_retry).withColumnRenamed("reason", "retry_reason")
     warehouse.upsert(QUEUE, dialling.as_queue_rows(attempts, queue, as_of))
     warehouse.insert_absent(FINAL_FAILURES, planned.where(~is_retry))
-    warehouse.replace(FAILURE_COUNTS, warehouse.read(FINAL_FAILURES).groupBy("campaign_id").agg(F.count("*").alias("failed_rows")))
+    warehouse.replace(
+        FAILURE_COUNTS, warehouse.read(FINAL_FAILURES).groupBy("campaign_id").agg(F.count("*").alias("failed_rows"))
+    )
 
     of_retry = ("source_uuid", "retry_count", "scheduled_for", "context_variables")
     return planned.select(
-        "parent_queued_run_id", "campaign_id", "reason", "action", *(F.when(is_retry, F.col(name)).alias(name) for name in of_retry)
+        "parent_queued_run_id",
+        "campaign_id",
+        "reason",
+        "action",
+        *(F.when(is_retry, F.col(name)).alias(name) for name in of_retry),
     )
 
 
@@ -179,7 +212,7 @@ def create_redial_campaigns(
 def campaign_progress(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Report how far each campaign has got and how many of its calls failed."""
     warehouse = Warehouse(spark, source, target)
-    statuses = carriers.statuses(warehouse.read(WEBHOOKS))
+    statuses = carriers.statuses(warehouse.spread(WEBHOOKS))
     return campaigns.progress(warehouse.read(CAMPAIGNS), warehouse.read(QUEUE), warehouse.read(RUNS), statuses)
 
 
@@ -192,7 +225,7 @@ def queue_stats(spark: SparkSession, source: str, target: str | None = None, *,
 def campaign_economics(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Work out each campaign's cost per transfer and what its retries cost and brought."""
     warehouse = Warehouse(spark, source, target)
-    runs = warehouse.read(RUNS).where("campaign_id is not null")
+    runs = warehouse.spread(RUNS).where("campaign_id is not null")
     return campaigns.economics(warehouse.read(CAMPAIGNS), warehouse.read(QUEUE), runs, costs_of(warehouse, runs))
 
 
@@ -211,14 +244,14 @@ def call_rate_audit(spark: SparkSession, source: str, target: str | None = None)
 def concurrency_peaks(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Measure simultaneous campaign calls per tenant and caller number against their limits."""
     warehouse = Warehouse(spark, source, target)
-    statuses = carriers.statuses(warehouse.read(WEBHOOKS))
+    statuses = carriers.statuses(warehouse.spread(WEBHOOKS))
     return limits.concurrency(warehouse.read(RUNS), warehouse.read(CAMPAIGNS), warehouse.read(ORGANIZATIONS), statuses)
 
 
 def failure_rate_window(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Compute each campaign's failure rate over its sliding span at every call outcome."""
     warehouse = Warehouse(spark, source, target)
-    outcomes = breaker.call_outcomes(carriers.statuses(warehouse.read(WEBHOOKS)), warehouse.read(RUNS))
+    outcomes = breaker.call_outcomes(carriers.statuses(warehouse.spread(WEBHOOKS)), warehouse.read(RUNS))
     return breaker.failure_rates(outcomes, warehouse.read(CAMPAIGNS))
 
 

@@ -32,12 +32,12 @@ def stamp_events(spark: SparkSession, source: str, target: str | None = None) ->
 
 def explode_run_logs(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Turn the event and callback arrays stored in older runs into rows."""
-    return events.logged_entries(Warehouse(spark, source, target).read(RUNS))
+    return events.logged_entries(Warehouse(spark, source, target).spread(RUNS))
 
 
 def chat_session_events(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Turn rewindable text-chat sessions into standard conversation events."""
-    return chats.session_events(Warehouse(spark, source, target).read(RUNS))
+    return chats.session_events(Warehouse(spark, source, target).spread(RUNS))
 
 
 def conversation_table(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -73,7 +73,7 @@ def node_segments(spark: SparkSession, source: str, target: str | None = None) -
 def node_funnel(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Show for each step of an agent how many calls reach it, end there and transfer."""
     warehouse = Warehouse(spark, source, target)
-    return metrics.node_funnel(warehouse.read(EVENTS), warehouse.read(RUNS), warehouse.read(DEFINITIONS))
+    return metrics.node_funnel(warehouse.read(EVENTS), warehouse.read(RUNS), warehouse.spread(DEFINITIONS))
 
 
 def latency_percentiles(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -84,13 +84,13 @@ def latency_percentiles(spark: SparkSession, source: str, target: str | None = N
 def version_scorecard(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Compare the versions of an agent by transfers, call length, response latency and review score."""
     warehouse = Warehouse(spark, source, target)
-    return metrics.version_scorecard(warehouse.read(RUNS), warehouse.read(DEFINITIONS), warehouse.read(EVENTS))
+    return metrics.version_scorecard(warehouse.spread(RUNS), warehouse.read(DEFINITIONS), warehouse.read(EVENTS))
 
 
 def render_greetings(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Fill each call's greeting template from its contact data."""
     warehouse = Warehouse(spark, source, target)
-    return contexts.greetings(warehouse.read(RUNS), warehouse.read(DEFINITIONS))
+    return contexts.greetings(warehouse.spread(RUNS), warehouse.spread(DEFINITIONS))
 
 
 def enrich_inbound_context(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

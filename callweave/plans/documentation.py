@@ -20,15 +20,21 @@ HELP_PAGES = Table(
     title string, hint string, aliases array<string>, content string""",
 )
 HELP_SECTIONS = Table(
-    "help_sections", ("file_key", "position"), "file_key string, position int, title string, slug string, level int, content string"
+    "help_sections",
+    ("file_key", "position"),
+    "file_key string, position int, title string, slug string, level int, content string",
 )
 
 
 def _listed_pages(warehouse: Warehouse, folder: str | None) -> DataFrame:
-    return help_pages.listed_pages(text_files(warehouse, "help_page", folder), text_files(warehouse, "help_nav", folder))
+    return help_pages.listed_pages(
+        text_files(warehouse, "help_page", folder), text_files(warehouse, "help_nav", folder)
+    )
 
 
-def index_help_pages(spark: SparkSession, source: str, target: str | None = None, *, folder: str | None = None) -> DataFrame:
+def index_help_pages(
+    spark: SparkSession, source: str, target: str | None = None, *, folder: str | None = None
+) -> DataFrame:
     """Build the catalogue of listed documentation pages, as the tables ``help_pages`` and ``help_sections``."""
     warehouse = Warehouse(spark, source, target)
     pages = warehouse.replace(HELP_PAGES, help_pages.catalogue(_listed_pages(warehouse, folder)))
@@ -36,13 +42,20 @@ def index_help_pages(spark: SparkSession, source: str, target: str | None = None
     return pages.drop("content")
 
 
-def split_help_sections(spark: SparkSession, source: str, target: str | None = None, *, folder: str | None = None) -> DataFrame:
+def split_help_sections(
+    spark: SparkSession, source: str, target: str | None = None, *, folder: str | None = None
+) -> DataFrame:
     """Split every Markdown page, listed or not, into titled sections."""
     return help_pages.sections(text_files(Warehouse(spark, source, target), "help_page", folder))
 
 
 def search_help_pages(
-    spark: SparkSession, source: str, target: str | None = None, *, folder: str | None = None, k: int = help_search.RESULTS
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    folder: str | None = None,
+    k: int = help_search.RESULTS,
 ) -> DataFrame:
     """Rank its tenant's documentation pages for every query by field-weighted keywords.
 
@@ -54,6 +67,8 @@ def search_help_pages(
     return help_search.search(search_requests(warehouse.read(EVENTS), warehouse.read(WORKFLOWS)), pages, k)
 
 
-def help_tree_counts(spark: SparkSession, source: str, target: str | None = None, *, folder: str | None = None) -> DataFrame:
+def help_tree_counts(
+    spark: SparkSession, source: str, target: str | None = None, *, folder: str | None = None
+) -> DataFrame:
     """Count the pages and subsections under each section of the documentation tree."""
     return help_pages.tree_counts(_listed_pages(Warehouse(spark, source, target), folder))

@@ -1,5 +1,7 @@
 """Jobs that take knowledge-base documents from upload through chunks and vectors to search."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ __all__ = [
     "chunk_documents",
     "embed_chunks",
     "ingest_documents",
+    "retire_documents",
     "retrieval_stats",
     "retrieve_passages",
     "search_knowledge_base",
@@ -38,7 +41,9 @@ _LIST_COLUMNS = ["document_id", "position", "embedding_model", "dimension", "lis
 
 
 def _chunks(warehouse: Warehouse) -> DataFrame:
-    return documents.stored_chunks(warehouse.read(DOCUMENTS), warehouse.read(CHUNKS) if warehouse.exists(CHUNKS) else None)
+    return documents.stored_chunks(
+        warehouse.read(DOCUMENTS), warehouse.read(CHUNKS) if warehouse.exists(CHUNKS) else None
+    )
 
 
 def _requests(warehouse: Warehouse) -> DataFrame:
@@ -71,41 +76,74 @@ def ingest_documents(
     if folder is not None:
         uploads = documents.with_uploaded_content(uploads, read_binary_files(spark, folder))
     checked = materialize(documents.checked_uploads(uploads, max_tokens))
-    chunks = documents.cut_chunks(checked.where("error is null"), max_tokens).withColumn("position", F.col("chunk_index"))
+    chunks = documents.cut_chunks(checked.where("error is null"), max_tokens).withColumn(
+        "position", F.col("chunk_index")
+    )
     warehouse.refresh(CHUNKS, _embedded(warehouse, chunks, "chunk_text", model), scope=checked.select("document_id"))
     return warehouse.upsert(DOCUMENTS, checked).selectExpr(
-        "document_id", "size_bytes", "file_hash", "mime_type", "processing_status as status", "error", "duplicate_of", "total_chunks"
+        "document_id",
+        "size_bytes",
+        "file_hash",
+        "mime_type",
+        "processing_status as status",
+        "error",
+        "duplicate_of",
+        "total_chunks",
+    )
+
+
+def retire_documents(
+    spark: SparkSession, source: str, target: str | None = None, *, document_uuids: Sequence[str]
+) -> DataFrame:
+    """Take documents out of every search by marking them inactive, and return them. Nothing is deleted."""
+    warehouse = Warehouse(spark, source, target)
+    named = warehouse.read(DOCUMENTS).where("is_active").where(F.col("document_uuid").isin(*document_uuids))
+    return warehouse.upsert(DOCUMENTS, named.withColumn("is_active", F.lit(False))).select(
+        "document_id", "document_uuid"
     )
 
 
 def chunk_documents(
-    spark: SparkSession, source: str, target: str | None = None, *, max_tokens: int = documents.CHUNK_TOKENS, overlap: int = 0
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    max_tokens: int = documents.CHUNK_TOKENS,
+    overlap: int = 0,
 ) -> DataFrame:
     """Cut knowledge-base documents into chunks of at most ``max_tokens`` tokens."""
     return documents.cut_chunks(Warehouse(spark, source, target).read(DOCUMENTS), max_tokens, overlap)
 
 
-def embed_chunks(spark: SparkSession, source: str, target: str | None = None, *, model: EmbeddingModel = STAND_IN) -> DataFrame:
+def embed_chunks(
+    spark: SparkSession, source: str, target: str | None = None, *, model: EmbeddingModel = STAND_IN
+) -> DataFrame:
     """Embed all stored chunks again with a newly supplied model, writing them to ``kb_chunks``.
 
     Each distinct text is embedded once, and a restart reuses what is in ``saved_vectors``.
     """
     warehouse = Warehouse(spark, source, target)
     text = documents.passage_text(default="").alias("embedded_text")
-    written = warehouse.upsert(CHUNKS, _embedded(warehouse, _chunks(warehouse).select("*", text), "embedded_text", model))
+    written = warehouse.upsert(
+        CHUNKS, _embedded(warehouse, _chunks(warehouse).select("*", text), "embedded_text", model)
+    )
     totals = written.groupBy("document_id").agg(F.count("*").cast("int").alias("total_chunks"))
     return written.join(totals, "document_id").select(
         "document_id", "position", text, "total_chunks", "dimension", "embedding_model", "embedding"
     )
 
 
-def search_knowledge_base(spark: SparkSession, source: str, target: str | None = None, *, k: int = vector_search.SEARCH_RESULTS) -> DataFrame:
+def search_knowledge_base(
+    spark: SparkSession, source: str, target: str | None = None, *, k: int = vector_search.SEARCH_RESULTS
+) -> DataFrame:
     """Find the ``k`` most similar chunks for every search request within its tenant's knowledge base."""
     warehouse = Warehouse(spark, source, target)
     return vector_search.search(materialize(_requests(warehouse)), _chunks(warehouse), k)
 
 
-def retrieve_passages(spark: SparkSession, source: str, target: str | None = None, *, k: int = vector_search.PASSAGE_CHUNKS) -> DataFrame:
+def retrieve_passages(
+    spark: SparkSession, source: str, target: str | None = None, *, k: int = vector_search.PASSAGE_CHUNKS
+) -> DataFrame:
     """Fetch the passages that an agent answers from: whole named documents plus the ``k`` best chunks."""
     warehouse = Warehouse(spark, source, target)
     return vector_search.passages(materialize(_requests(warehouse)), warehouse.read(DOCUMENTS), _chunks(warehouse), k)
@@ -113,7 +151,9 @@ def retrieve_passages(spark: SparkSession, source: str, target: str | None = Non
 
 def retrieval_stats(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Summarize how well the knowledge base answered each request, including those that found nothing."""
-    return vector_search.passage_stats(Warehouse(spark, source, target).read(EVENTS), retrieve_passages(spark, source, target))
+    return vector_search.passage_stats(
+        Warehouse(spark, source, target).read(EVENTS), retrieve_passages(spark, source, target)
+    )
 
 
 def _by_list(listed: DataFrame) -> DataFrame:
@@ -169,7 +209,9 @@ def approximate_vector_search(
     """
     warehouse = Warehouse(spark, source, target)
     if warehouse.exists(INDEX_LISTS):
-        listed = warehouse.read(INDEX_LISTS).join(warehouse.read(DOCUMENTS).where("is_active"), "document_id", "left_semi")
+        listed = warehouse.read(INDEX_LISTS).join(
+            warehouse.read(DOCUMENTS).where("is_active"), "document_id", "left_semi"
+        )
     else:
         listed = _train(warehouse)
     return vector_index.search(_requests(warehouse), listed, warehouse.read(INDEX_CENTRES), k, probes, min_candidates)

@@ -18,7 +18,9 @@ NAME_MODEL_SUMMARY = Table(
 )
 
 
-def build_name_model(spark: SparkSession, source: str, target: str | None = None, *, folder: str | None = None) -> DataFrame:
+def build_name_model(
+    spark: SparkSession, source: str, target: str | None = None, *, folder: str | None = None
+) -> DataFrame:
     """Build the first-name frequency model from yearly count files, skipping their bad lines.
 
     Writes ``name_model``, and its counts of files, names and confident names to ``name_model_summary``.

@@ -32,7 +32,9 @@ DISPOSITION_CODES = Table(
     append_only=True,
 )
 TRANSCRIPTS = Table(
-    "transcript_index", ("run_id",), "run_id bigint, file_key string, line_count bigint, transcript string, write_error string"
+    "transcript_index",
+    ("run_id",),
+    "run_id bigint, file_key string, line_count bigint, transcript string, write_error string",
 )
 OUTBOX = Table(
     "webhook_outbox",
@@ -50,7 +52,7 @@ def close_calls(spark: SparkSession, source: str, target: str | None = None) ->
     codes that a workflow has not had before are added to ``workflow_dispositions``.
     """
     warehouse = Warehouse(spark, source, target)
-    calls = warehouse.read(RUNS)
+    calls = warehouse.spread(RUNS)
     logs = warehouse.replace(EVENT_LOGS, lifecycle.event_logs(warehouse.read(EVENTS), calls))
     closed = lifecycle.closed_runs(calls, logs)
     warehouse.insert_absent(DISPOSITION_CODES, runs.disposition_catalog(warehouse.upsert(RUNS, closed)))
@@ -66,7 +68,9 @@ def _store_transcripts(warehouse: Warehouse, events: DataFrame) -> DataFrame:
 
     index = warehouse.read(TRANSCRIPTS)
     keys = index.where("write_error is null").selectExpr("run_id", "file_key as transcript_key")
-    warehouse.upsert(RUNS, warehouse.read(RUNS).where("transcript_key is null").drop("transcript_key").join(keys, "run_id"))
+    warehouse.upsert(
+        RUNS, warehouse.read(RUNS).where("transcript_key is null").drop("transcript_key").join(keys, "run_id")
+    )
     return index
 
 
@@ -81,7 +85,9 @@ def export_transcripts(spark: SparkSession, source: str, target: str | None = No
 
 
 def _fill_outbox(warehouse: Warehouse) -> None:
-    requests = contexts.webhook_requests(warehouse.read(RUNS), warehouse.read(WORKFLOWS), warehouse.read(DEFINITIONS))
+    requests = contexts.webhook_requests(
+        warehouse.spread(RUNS), warehouse.read(WORKFLOWS), warehouse.spread(DEFINITIONS)
+    )
     warehouse.insert_absent(OUTBOX, requests)
 
 
@@ -97,9 +103,11 @@ def webhook_outbox(spark: SparkSession, source: str, target: str | None = None)
 
 
 def _completion_summary(warehouse: Warehouse, finished: DataFrame) -> DataFrame:
-    transcripts = warehouse.read(TRANSCRIPTS).where("write_error is null").selectExpr("run_id", "file_key as transcript_key")
+    transcripts = (
+        warehouse.read(TRANSCRIPTS).where("write_error is null").selectExpr("run_id", "file_key as transcript_key")
+    )
     review_counts = (
-        reviews.eligibility(finished, reviews.review_nodes(warehouse.read(DEFINITIONS)))
+        reviews.eligibility(finished, reviews.review_nodes(warehouse.spread(DEFINITIONS)))
         .groupBy("run_id")
         .agg(F.count_if(F.isnull("skip_reason")).alias("reviews_due"), F.count("skip_reason").alias("reviews_skipped"))
     )

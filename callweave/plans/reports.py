@@ -11,7 +11,7 @@ from callweave.functions.times import Instant
 from callweave.operators import daily, exports, filters, listings, runs
 from callweave.operators.filters import Filters
 from callweave.sources import files
-from callweave.sources.tables import CAMPAIGNS, ORGANIZATIONS, RUNS, WORKFLOWS, Table
+from callweave.sources.tables import CAMPAIGNS, DOCUMENTS, ORGANIZATIONS, QUEUE, RUNS, WORKFLOWS, Table
 from callweave.sources.warehouse import Warehouse
 
 __all__ = [
@@ -24,17 +24,25 @@ __all__ = [
     "latest_campaigns",
     "latest_run_per_call",
     "list_all_runs",
+    "list_campaigns",
+    "list_documents",
     "map_dispositions",
     "page_runs",
     "page_runs_by_duration",
     "workflow_counts",
 ]
 
-RUN_ISSUES = Table("run_issues", ("run_id", "issue"), "run_id bigint, issue string, run_date date, organization_id bigint")
+RUN_ISSUES = Table(
+    "run_issues", ("run_id", "issue"), "run_id bigint, issue string, run_date date, organization_id bigint"
+)
 DETAIL_FILES = Table(
-    "daily_run_detail_files", ("file_key",), "file_key string, organization_id bigint, report_date date, row_count bigint"
+    "daily_run_detail_files",
+    ("file_key",),
+    "file_key string, organization_id bigint, report_date date, row_count bigint",
+)
+REPORT_FILES = Table(
+    "run_report_files", ("file_key",), "file_key string, scope string, scope_id bigint, row_count bigint"
 )
-REPORT_FILES = Table("run_report_files", ("file_key",), "file_key string, scope string, scope_id bigint, row_count bigint")
 
 # The searches that ``filter_runs`` answers unless it is given others.
 SAVED_SEARCHES = {
@@ -58,7 +66,9 @@ SAVED_SEARCHES = {
 }
 
 
-def ingest_runs(spark: SparkSession, source: str, target: str | None = None, *, run_date: date | str | None = None) -> DataFrame:
+def ingest_runs(
+    spark: SparkSession, source: str, target: str | None = None, *, run_date: date | str | None = None
+) -> DataFrame:
     """Load raw call records into the table ``typed_runs``, partitioned by UTC date.
 
     The fields that reports filter on become columns beside the raw JSON. No run is refused: an
@@ -66,7 +76,7 @@ def ingest_runs(spark: SparkSession, source: str, target: str | None = None, *,
     Loading one ``run_date`` replaces only that date.
     """
     warehouse = Warehouse(spark, source, target)
-    typed = runs.typed_runs(warehouse.read(RUNS), warehouse.read(WORKFLOWS))
+    typed = runs.typed_runs(warehouse.spread(RUNS), warehouse.read(WORKFLOWS))
     loaded = files.write_by_date(typed, warehouse.path("typed_runs"), "run_date", only=run_date)
     warehouse.refresh(RUN_ISSUES, loaded.withColumn("issue", F.explode("issues")), scope=loaded.select("run_date"))
     return loaded.select("run_id", "organization_id", "run_date", "is_completed", *runs.TYPED_FIELDS)
@@ -87,12 +97,14 @@ def daily_report(
     and a rerun replaces its dates. One for a single workflow or another zone has its own subfolder.
     """
     warehouse = Warehouse(spark, source, target)
-    calls = warehouse.read(RUNS)
+    calls = warehouse.spread(RUNS)
     if workflow_id is not None:
         calls = calls.where(F.col("workflow_id") == workflow_id)
     by_day = daily.local_runs(calls, warehouse.read(WORKFLOWS), warehouse.read(ORGANIZATIONS), report_date, timezone)
     selection = f"{'all' if workflow_id is None else int(workflow_id)}-{quote(timezone or 'local', safe='')}"
-    return files.write_by_date(daily.report(by_day), warehouse.path(f"daily_reports/{selection}"), "report_date", only=report_date)
+    return files.write_by_date(
+        daily.report(by_day), warehouse.path(f"daily_reports/{selection}"), "report_date", only=report_date
+    )
 
 
 def export_daily_run_detail(
@@ -109,10 +121,14 @@ def export_daily_run_detail(
     A record has the phone, outcome, seconds and a link to the run on ``site_url``.
     """
     warehouse = Warehouse(spark, source, target)
-    detail = daily.run_detail(warehouse.read(RUNS), warehouse.read(WORKFLOWS), warehouse.read(ORGANIZATIONS), report_date)
+    detail = daily.run_detail(
+        warehouse.spread(RUNS), warehouse.read(WORKFLOWS), warehouse.read(ORGANIZATIONS), report_date
+    )
     detail = exports.numbered_detail(detail)
     same_days = F.lit(True) if report_date is None else F.col("report_date") == date.fromisoformat(str(report_date))
-    files.publish(warehouse, DETAIL_FILES, exports.detail_files(detail, site_url, rows_per_file), "daily_run_detail", same_days)
+    files.publish(
+        warehouse, DETAIL_FILES, exports.detail_files(detail, site_url, rows_per_file), "daily_run_detail", same_days
+    )
     return detail.select(
         "run_id", "organization_id", "report_date", "workflow_name", "phone_number", "disposition", "duration_seconds"
     )
@@ -133,9 +149,15 @@ def export_run_reports(
     Each lists its runs from ``start`` to ``end``, newest first, with a column per extracted variable.
     """
     warehouse = Warehouse(spark, source, target)
-    in_range = filters.created_between(warehouse.read(RUNS), start, end)
+    in_range = filters.created_between(warehouse.spread(RUNS), start, end)
     reports = exports.run_reports(in_range, warehouse.read(WORKFLOWS), scopes)
-    files.publish(warehouse, REPORT_FILES, exports.report_files(reports, rows_per_file), "run_reports", F.col("scope").isin(*scopes))
+    files.publish(
+        warehouse,
+        REPORT_FILES,
+        exports.report_files(reports, rows_per_file),
+        "run_reports",
+        F.col("scope").isin(*scopes),
+    )
     return reports.select(
         "scope",
         "scope_id",
@@ -156,7 +178,7 @@ def filter_runs(
     spark: SparkSession, source: str, target: str | None = None, *, searches: Mapping[str, Filters] = SAVED_SEARCHES
 ) -> DataFrame:
     """Search all calls with named lists of attribute filters, each given as JSON."""
-    return filters.search_runs(Warehouse(spark, source, target).read(RUNS), searches)
+    return filters.search_runs(Warehouse(spark, source, target).spread(RUNS), searches)
 
 
 def page_runs(
@@ -189,7 +211,7 @@ def list_all_runs(spark: SparkSession, source: str, target: str | None = None) -
 
 def page_runs_by_duration(spark: SparkSession, source: str, target: str | None = None, *, pages: int = 2) -> DataFrame:
     """The first pages of each workflow's longest and shortest calls, with its full count."""
-    return listings.pages_by_duration(Warehouse(spark, source, target).read(RUNS), pages)
+    return listings.pages_by_duration(Warehouse(spark, source, target).spread(RUNS), pages)
 
 
 def workflow_counts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -198,6 +220,27 @@ def workflow_counts(spark: SparkSession, source: str, target: str | None = None)
     return listings.workflow_counts(warehouse.read(WORKFLOWS), warehouse.read(RUNS))
 
 
+def list_campaigns(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """List each tenant's campaigns, newest first, with their agent and their dialled attempts."""
+    warehouse = Warehouse(spark, source, target)
+    return listings.campaign_list(warehouse.read(CAMPAIGNS), warehouse.read(WORKFLOWS), warehouse.read(QUEUE))
+
+
+def list_documents(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    status: str | None = None,
+    page_size: int = listings.PAGE_SIZE,
+) -> DataFrame:
+    """The first page of each tenant's knowledge-base documents, or of those with one processing ``status``."""
+    documents = Warehouse(spark, source, target).read(DOCUMENTS)
+    if status is not None:
+        documents = documents.where(F.col("processing_status") == status)
+    return listings.document_pages(documents, page_size)
+
+
 def latest_campaigns(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Find each tenant's newest campaign, whose settings are offered for its next one."""
     return listings.latest_campaigns(Warehouse(spark, source, target).read(CAMPAIGNS))
@@ -206,14 +249,14 @@ def latest_campaigns(spark: SparkSession, source: str, target: str | None = None
 def map_dispositions(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Recode every call's outcome with its tenant's current map, showing which stored codes are stale."""
     warehouse = Warehouse(spark, source, target)
-    return runs.map_dispositions(warehouse.read(RUNS), warehouse.read(WORKFLOWS), warehouse.read(ORGANIZATIONS))
+    return runs.map_dispositions(warehouse.spread(RUNS), warehouse.read(WORKFLOWS), warehouse.read(ORGANIZATIONS))
 
 
 def disposition_catalog(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """List the outcome codes that each workflow has produced, in order of first appearance."""
-    return runs.disposition_catalog(Warehouse(spark, source, target).read(RUNS))
+    return runs.disposition_catalog(Warehouse(spark, source, target).spread(RUNS))
 
 
 def latest_run_per_call(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Find the newest run for each carrier call id, since carriers reuse their ids."""
-    return runs.latest_run_per_call(Warehouse(spark, source, target).read(RUNS))
+    return runs.latest_run_per_call(Warehouse(spark, source, target).spread(RUNS))

@@ -53,7 +53,7 @@ def _answered(warehouse: Warehouse, model: LanguageModel, rows: DataFrame, **pro
 
 def review(warehouse: Warehouse, model: LanguageModel, seed: int) -> DataFrame:
     """Grade the calls that are due, store the verdicts on their runs, and return the graded segments."""
-    runs, definitions = warehouse.read(RUNS), warehouse.read(DEFINITIONS)
+    runs, definitions = warehouse.spread(RUNS), warehouse.spread(DEFINITIONS)
     nodes = materialize(reviews.review_nodes(definitions))
     undecided = materialize(reviews.eligibility(runs, nodes, seed).where("not is_reviewed"))
     due = undecided.where("skip_reason is null")
@@ -62,10 +62,10 @@ def review(warehouse: Warehouse, model: LanguageModel, seed: int) -> DataFrame:
         .join(due, "run_id")
         .join(reviews.node_descriptions(definitions), ["definition_id", "node_id"], "left")
     )
-    sampled = F.col("sampled")
-    summarized = _answered(
-        warehouse, model, segments, of_node=F.when(sampled, reviews.node_prompt()), of_prior=F.when(sampled, reviews.prior_prompt())
-    ).withColumns({"node_summary": F.coalesce("stored_summary", "of_node.reply"), "prior_summary": F.col("of_prior.reply")})
+    of_node, of_prior = (F.when(F.col("sampled"), prompt) for prompt in (reviews.node_prompt(), reviews.prior_prompt()))
+    summarized = _answered(warehouse, model, segments, of_node=of_node, of_prior=of_prior).withColumns(
+        {"node_summary": F.coalesce("stored_summary", "of_node.reply"), "prior_summary": F.col("of_prior.reply")}
+    )
     answered = _answered(warehouse, model, reviews.review_prompts(summarized, nodes), answer=F.col("prompt"))
     graded = warehouse.upsert(CALL_REVIEWS, reviews.grades(answered))
     warehouse.upsert(RUNS, reviews.with_reviews(runs, undecided, graded, model.name))
@@ -75,7 +75,7 @@ def review(warehouse: Warehouse, model: LanguageModel, seed: int) -> DataFrame:
 def qa_eligibility(spark: SparkSession, source: str, target: str | None = None, *, seed: int = 0) -> DataFrame:
     """Decide which finished calls each review node should grade, and why others are skipped."""
     warehouse = Warehouse(spark, source, target)
-    decided = reviews.eligibility(warehouse.read(RUNS), reviews.review_nodes(warehouse.read(DEFINITIONS)), seed)
+    decided = reviews.eligibility(warehouse.spread(RUNS), reviews.review_nodes(warehouse.spread(DEFINITIONS)), seed)
     return decided.select("run_id", "qa_node_id", "skip_reason", "sample_rate", "sampled")
 
 
@@ -91,13 +91,15 @@ def review_calls(
     return review(Warehouse(spark, source, target), model, seed).drop("node_name", "prompt_tokens", "completion_tokens")
 
 
-def summarize_nodes(spark: SparkSession, source: str, target: str | None = None, *, model: LanguageModel = STAND_IN) -> DataFrame:
+def summarize_nodes(
+    spark: SparkSession, source: str, target: str | None = None, *, model: LanguageModel = STAND_IN
+) -> DataFrame:
     """Have a model summarize each step once per reviewed agent version, and store that in its graph.
 
     A step whose request failed has an empty summary here and is not stored, so it is asked again.
     """
     warehouse = Warehouse(spark, source, target)
-    definitions = warehouse.read(DEFINITIONS)
+    definitions = warehouse.spread(DEFINITIONS)
     unsummarized = reviews.node_descriptions(definitions).where("request is not null")
     answered = _answered(warehouse, model, unsummarized, answer=reviews.node_prompt())
     answered = answered.withColumn("summary", strings.or_empty("answer.reply"))
@@ -120,15 +122,19 @@ def summarize_prior_conversation(
     return warehouse.replace(PRIOR_SUMMARIES, summaries)
 
 
-def extract_call_variables(spark: SparkSession, source: str, target: str | None = None, *, model: LanguageModel = STAND_IN) -> DataFrame:
+def extract_call_variables(
+    spark: SparkSession, source: str, target: str | None = None, *, model: LanguageModel = STAND_IN
+) -> DataFrame:
     """Have a model extract each agent's variables from the calls that lack them.
 
     Returns one row per call and variable with its value as JSON, and merges the values into the
     runs' gathered context.
     """
     warehouse = Warehouse(spark, source, target)
-    runs = warehouse.read(RUNS)
-    prompts = extraction.extraction_prompts(runs, warehouse.read(DEFINITIONS), conversations.histories(warehouse.read(EVENTS)))
+    runs = warehouse.spread(RUNS)
+    prompts = extraction.extraction_prompts(
+        runs, warehouse.spread(DEFINITIONS), conversations.histories(warehouse.read(EVENTS))
+    )
     values = materialize(extraction.extracted_values(_answered(warehouse, model, prompts, answer=F.col("prompt"))))
     warehouse.upsert(RUNS, extraction.with_extracted(runs, values))
     return values
@@ -136,7 +142,7 @@ def extract_call_variables(spark: SparkSession, source: str, target: str | None
 
 def parse_model_replies(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Recover typed review results from the messy model replies stored on runs."""
-    return annotations.parsed_replies(Warehouse(spark, source, target).read(RUNS))
+    return annotations.parsed_replies(Warehouse(spark, source, target).spread(RUNS))
 
 
 def qa_tag_rollup(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

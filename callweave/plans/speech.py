@@ -28,7 +28,9 @@ COMPARISON = Table(
 )
 
 
-def load_speech_captures(spark: SparkSession, source: str, target: str | None = None, *, folder: str | None = None) -> DataFrame:
+def load_speech_captures(
+    spark: SparkSession, source: str, target: str | None = None, *, folder: str | None = None
+) -> DataFrame:
     """Load recorded transcription sessions into ``speech_events``, keeping each event's raw data.
 
     Files that are not captures are listed in ``set_aside_captures``.
@@ -39,17 +41,25 @@ def load_speech_captures(spark: SparkSession, source: str, target: str | None =
     return warehouse.replace(SPEECH_EVENTS, speech.timed_events(speech.captures(files))).drop("data")
 
 
-def speech_words(spark: SparkSession, source: str, target: str | None = None, *, folder: str | None = None) -> DataFrame:
+def speech_words(
+    spark: SparkSession, source: str, target: str | None = None, *, folder: str | None = None
+) -> DataFrame:
     """Conform three transcription providers' messages into one table of timed words."""
     return speech.words(speech.captures(text_files(Warehouse(spark, source, target), "speech_capture", folder)))
 
 
-def speaker_segments(spark: SparkSession, source: str, target: str | None = None, *, folder: str | None = None) -> DataFrame:
+def speaker_segments(
+    spark: SparkSession, source: str, target: str | None = None, *, folder: str | None = None
+) -> DataFrame:
     """Merge consecutive words of one speaker into segments."""
     return speech.speaker_segments(speech_words(spark, source, target, folder=folder))
 
 
-def compare_speech_providers(spark: SparkSession, source: str, target: str | None = None, *, folder: str | None = None) -> DataFrame:
+def compare_speech_providers(
+    spark: SparkSession, source: str, target: str | None = None, *, folder: str | None = None
+) -> DataFrame:
     """Compare transcription providers on the same audio, written as JSON to ``speech_comparison``."""
     warehouse = Warehouse(spark, source, target)
-    return warehouse.replace(COMPARISON, speech.comparison(speech.captures(text_files(warehouse, "speech_capture", folder))))
+    return warehouse.replace(
+        COMPARISON, speech.comparison(speech.captures(text_files(warehouse, "speech_capture", folder)))
+    )

@@ -8,7 +8,16 @@ from callweave.functions.times import SNAPSHOT, Instant
 from callweave.operators import carriers, routing, versions
 from callweave.operators.scaling import with_new_ids
 from callweave.sources.folders import materialize
-from callweave.sources.tables import CAMPAIGNS, DEFINITIONS, ORGANIZATIONS, PHONE_NUMBERS, RUNS, WEBHOOKS, WORKFLOWS, Table
+from callweave.sources.tables import (
+    CAMPAIGNS,
+    DEFINITIONS,
+    ORGANIZATIONS,
+    PHONE_NUMBERS,
+    RUNS,
+    WEBHOOKS,
+    WORKFLOWS,
+    Table,
+)
 from callweave.sources.warehouse import Warehouse
 
 __all__ = [
@@ -44,14 +53,22 @@ def list_phone_numbers(spark: SparkSession, source: str, target: str | None = No
     return (
         routing.with_canonical(warehouse.read(PHONE_NUMBERS))
         .join(agents, "inbound_workflow_id", "left")
-        .select("number_id", "organization_id", "carrier_config_id", "canonical", "is_active", "inbound_workflow_id", "workflow_name")
+        .select(
+            "number_id",
+            "organization_id",
+            "carrier_config_id",
+            "canonical",
+            "is_active",
+            "inbound_workflow_id",
+            "workflow_name",
+        )
     )
 
 
 def normalize_callbacks(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Conform all carriers' status callbacks to one schema. Unreadable ones go to ``set_aside_webhooks``."""
     warehouse = Warehouse(spark, source, target)
-    webhooks = warehouse.read(WEBHOOKS)
+    webhooks = warehouse.spread(WEBHOOKS)
     warehouse.insert_absent(SET_ASIDE_WEBHOOKS, carriers.unreadable(webhooks, "status"))
     return carriers.callbacks(webhooks)
 
@@ -74,9 +91,13 @@ def route_inbound_calls(spark: SparkSession, source: str, target: str | None = N
     live = versions.resolve(warehouse.read(WORKFLOWS), warehouse.read(DEFINITIONS)).where("not use_draft")
     warehouse.upsert(RUNS, routing.new_inbound_runs(calls, warehouse.read(RUNS), live))
     is_routed = F.col("outcome") == "routed"
-    unrouted = webhooks.join(calls.where(~is_routed).selectExpr("webhook_id", "outcome as reason"), "webhook_id").distinct()
+    unrouted = (
+        webhooks.join(calls.where(~is_routed).selectExpr("webhook_id", "outcome as reason"), "webhook_id").distinct()
+    )
     resolved = warehouse.read(SET_ASIDE_WEBHOOKS).join(calls.where(is_routed), "webhook_id", "left_semi")
-    warehouse.upsert(SET_ASIDE_WEBHOOKS, carriers.unreadable(webhooks, "inbound").unionByName(unrouted), withdraw=resolved)
+    warehouse.upsert(
+        SET_ASIDE_WEBHOOKS, carriers.unreadable(webhooks, "inbound").unionByName(unrouted), withdraw=resolved
+    )
     return calls.select("webhook_id", "called_address", "outcome", "number_id", "organization_id", "workflow_id")
 
 
@@ -86,7 +107,9 @@ def match_inbound_numbers(spark: SparkSession, source: str, target: str | None =
     return routing.match_loosely(carriers.inbound_calls(warehouse.read(WEBHOOKS)), warehouse.read(PHONE_NUMBERS))
 
 
-def migrate_number_directory(spark: SparkSession, source: str, target: str | None = None, *, as_of: Instant = SNAPSHOT) -> DataFrame:
+def migrate_number_directory(
+    spark: SparkSession, source: str, target: str | None = None, *, as_of: Instant = SNAPSHOT
+) -> DataFrame:
     """Move each tenant's old telephony setting into the number directory.
 
     The tenant gets a default carrier configuration, its new numbers are inserted under that, and

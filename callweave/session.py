@@ -13,6 +13,17 @@ REQUIRED_SETTINGS = {
 TUNING_DEFAULTS = {
     # Split a hot tenant's join partition even when that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # JSON compresses so well that a small shuffle block can still be a lot of work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
+}
+
+# For sessions that the library starts itself.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression dominates the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stream repeats the same few hundred generated classes in every micro-batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Unlike the default encoding, this one has the statistics that let time filters skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
@@ -30,11 +41,5 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def start(app_name: str = "callweave", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session; ``settings`` are ordinary Spark options such as ``spark.master``."""
-    builder = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        # Recording the Python call site of every expression dominates the time to build a plan.
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=settings or {})
-    )
+    builder = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})})
     return configure(builder.getOrCreate())

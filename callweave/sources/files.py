@@ -54,7 +54,7 @@ def text_files(warehouse: Warehouse, kind: str, folder: str | None = None) -> Da
     They come from the stored-files table or, given ``folder``, from the UTF-8 files under it. The
     table then only says which organization owns a key.
     """
-    stored = warehouse.read(STORED_FILES).where(F.col("kind") == kind)
+    stored = warehouse.spread(STORED_FILES).where(F.col("kind") == kind)
     if folder is not None:
         found = read_binary_files(warehouse.spark, folder, FILE_PATTERNS[kind])
         found = found.select("file_key", F.make_valid_utf8(F.col("content").cast("string")).alias("content"))
@@ -109,7 +109,9 @@ def publish(warehouse: Warehouse, listing: Table, files: DataFrame, folder: str,
     earlier = warehouse.read(listing).where(replaces & (F.col("row_count") > 0)) if warehouse.exists(listing) else None
     written = warehouse.upsert(listing, write_text_files(files, warehouse.path(folder)))
     if earlier is not None:
-        superseded = earlier.join(written, "file_key", "left_anti").withColumns({"row_count": F.lit(0), "content": F.lit("")})
+        superseded = earlier.join(written, "file_key", "left_anti").withColumns(
+            {"row_count": F.lit(0), "content": F.lit("")}
+        )
         warehouse.upsert(listing, write_text_files(superseded, warehouse.path(folder)))
 
 

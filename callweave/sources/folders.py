@@ -2,9 +2,14 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 
 def _located(spark: SparkSession, location: str):
     """The Hadoop file system that holds ``location``, and the location as its path."""
@@ -34,7 +39,7 @@ def children(spark: SparkSession, folder: str) -> list[str]:
 def qualified(spark: SparkSession, location: str) -> str:
     """``location`` with its scheme and authority, so that it means the same on every machine."""
     file_system, path = _located(spark, location)
-    return file_system.makeQualified(path).toUri().toString()
+    return file_system.makeQualified(path).toUri().toASCIIString()
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -53,9 +58,30 @@ def scratch_folder(spark: SparkSession) -> str:
     file_system, path = _located(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+    _made_in_scope.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside this block when it ends, for applications that never do."""
+    made = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            file_system, path = _located(spark, folder)
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of ``rows``, which it derives from their files without running a job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """``rows`` computed once and read back from shared storage.
 

@@ -24,6 +24,9 @@ from callweave.sources.tables import EXPORTED, Table
 
 EXPORT_FORMATS = ("parquet", "orc", "json")
 
+_BYTES_WORTH_A_TASK = 256 * 1024
+_BYTES_PER_SPLIT = 12 * 1024 * 1024
+
 _CHANGES = "changes"
 _SNAPSHOT = "snapshot"
 _WITHDRAWN = "_withdrawn"
@@ -77,6 +80,17 @@ class Warehouse:
         unchanged = base.join(changes, list(table.key), "left_anti").select(base.columns)
         return unchanged.unionByName(_remaining(changes))
 
+    def spread(self, table: Table) -> DataFrame:
+        """``read`` for work that is heavy per row, such as parsing JSON.
+
+        A few megabytes of Parquet are one task but can be minutes of parsing. So a table too small to
+        give every core a split is dealt out by a shuffle, which at that size costs little.
+        """
+        rows = self.read(table)
+        size, cores = folders.estimated_bytes(rows), self.spark.sparkContext.defaultParallelism
+        tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+        return rows.repartition(tasks) if tasks > 1 and size < cores * _BYTES_PER_SPLIT else rows
+
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """The export of ``table`` as a stream of its files, oldest first."""
         export_format = self._export_format(table)

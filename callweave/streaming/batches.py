@@ -12,19 +12,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callweave.sources.folders import materialize
+from callweave.sources.folders import materialize, scratch_scope
 from callweave.sources.tables import Table
 from callweave.sources.warehouse import Warehouse
 
 
-def _within_range_of(rows: DataFrame, wanted: DataFrame, name: str) -> DataFrame:
-    """``rows`` narrowed to the range that ``wanted`` spans in one column.
+def _within_range_of(rows: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:
+    """``rows`` narrowed to the range of ids that ``wanted`` spans.
 
-    Times and ids grow as a stream goes on, so Parquet's statistics rule out most older files.
+    Ids grow as a stream goes on, so Parquet's statistics rule out most older files.
     """
-    low, high = wanted.agg(F.min(name).cast("string"), F.max(name).cast("string")).first()
-    data_type = wanted.schema[name].dataType
-    return rows.where(F.col(name).between(F.lit(low).cast(data_type), F.lit(high).cast(data_type)))
+    low, high = wanted.agg(F.min(id_column), F.max(id_column)).first()
+    return rows.where(F.col(id_column).between(F.lit(low), F.lit(high)))
 
 
 @dataclass(frozen=True)
@@ -36,15 +35,12 @@ class MicroBatch:
     batch_id: int
 
     def record(self, journal: Table, rows: DataFrame) -> DataFrame:
-        """Append to ``journal`` those ``rows`` that it lacks, and return all that this batch added.
-
-        A journal has a ``batch_id`` and the event time ``ts``, which a copy shares with its original.
-        """
+        """Append to ``journal`` those ``rows`` that it lacks, and return all that this batch added."""
         arrived = rows.distinct().withColumn("batch_id", F.lit(self.batch_id))
         if not self.warehouse.exists(journal):
             return self.warehouse.upsert(journal, arrived)
         arrived = materialize(arrived)
-        seen = _within_range_of(self.warehouse.read(journal), arrived, "ts")
+        seen = _within_range_of(self.warehouse.read(journal), arrived, journal.key[0])
         self.warehouse.upsert(journal, arrived.join(seen, list(journal.key), "left_anti"))
         return self.warehouse.read(journal).where(F.col("batch_id") == self.batch_id)
 
@@ -52,7 +48,9 @@ class MicroBatch:
         """Everything in ``journal`` for those values of ``key`` that were just ``added`` to."""
         if self.batch_id == 0:
             return self.warehouse.read(journal)
-        return _within_range_of(self.warehouse.read(journal), added, key).join(added.select(key).distinct(), key, "left_semi")
+        return _within_range_of(self.warehouse.read(journal), added, key).join(
+            added.select(key).distinct(), key, "left_semi"
+        )
 
     def keep_earliest(self, table: Table, candidates: DataFrame) -> DataFrame:
         """Store for each key of ``candidates`` the smaller of that row and the stored one, and return these.
@@ -84,10 +82,17 @@ class MicroBatch:
         return _within_range_of(self.warehouse.read(table), rows, table.key[0]).join(rows, list(table.key), "left_semi")
 
 
-def run(warehouse: Warehouse, name: str, stream: DataFrame, handle: Callable[[MicroBatch], None], every: str | None) -> None:
+def run(
+    warehouse: Warehouse, name: str, stream: DataFrame, handle: Callable[[MicroBatch], None], every: str | None
+) -> None:
     """Pass each micro-batch of ``stream`` to ``handle``, resuming from the checkpoint called ``name``."""
+
+    def handle_batch(rows: DataFrame, batch_id: int) -> None:
+        with scratch_scope(warehouse.spark):
+            handle(MicroBatch(warehouse, rows, batch_id))
+
     query = (
-        stream.writeStream.foreachBatch(lambda rows, batch_id: handle(MicroBatch(warehouse, rows, batch_id)))
+        stream.writeStream.foreachBatch(handle_batch)
         .option("checkpointLocation", warehouse.path(f"checkpoints/{name}"))
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()

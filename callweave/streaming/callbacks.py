@@ -25,10 +25,13 @@ CALLBACK_LOG = Table(
 RUN_STATUSES = Table(
     "run_statuses",
     ("run_id",),
-    "run_id bigint, callback_count bigint, is_closed boolean, closed_at timestamp, closing_status string, added_tags array<string>",
+    """run_id bigint, callback_count bigint, is_closed boolean, closed_at timestamp, closing_status string,
+    added_tags array<string>""",
 )
 CALL_OUTCOMES = Table(
-    "call_outcomes", ("run_id",), "run_id bigint, ts timestamp, webhook_id bigint, is_failure boolean, campaign_id bigint"
+    "call_outcomes",
+    ("run_id",),
+    "run_id bigint, ts timestamp, webhook_id bigint, is_failure boolean, campaign_id bigint",
 )
 FAILURE_ALERTS = Table(
     "failure_alerts",
@@ -37,10 +40,15 @@ FAILURE_ALERTS = Table(
     failure_count bigint, recent_failures array<bigint>""",
 )
 RETRY_TRIGGERS = Table(
-    "retry_triggers", ("queued_run_id",), "queued_run_id bigint, missed_at timestamp, trigger_webhook_id bigint, reason string"
+    "retry_triggers",
+    ("queued_run_id",),
+    "queued_run_id bigint, missed_at timestamp, trigger_webhook_id bigint, reason string",
 )
 ACTIVITY_LOG = Table(
-    "campaign_activity_log", ("webhook_id",), "webhook_id bigint, campaign_id bigint, ts timestamp, batch_id bigint", append_only=True
+    "campaign_activity_log",
+    ("webhook_id",),
+    "webhook_id bigint, campaign_id bigint, ts timestamp, batch_id bigint",
+    append_only=True,
 )
 ACTIVITY_SLOTS = Table(
     "campaign_activity_slots",
@@ -66,7 +74,12 @@ def _update_run_statuses(batch: MicroBatch) -> None:
 
 
 def run_status_stream(
-    spark: SparkSession, source: str, target: str | None = None, *, files_per_batch: int | None = None, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Close calls and tag unconnected ones as carrier callbacks stream in.
 
@@ -90,7 +103,12 @@ def _update_alerts(batch: MicroBatch) -> None:
 
 
 def failure_alert_stream(
-    spark: SparkSession, source: str, target: str | None = None, *, files_per_batch: int | None = None, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Raise one alert when a campaign's recent calls mostly fail, then stay silent until it is resumed.
 
@@ -116,12 +134,19 @@ def _update_retries(batch: MicroBatch) -> None:
     queue, is_ours = warehouse.read(QUEUE), F.isnotnull("trigger_webhook_id")
     planned = retries.plan_retries(missed, queue, warehouse.read(CAMPAIGNS), queued=queue.where(~is_ours))
     planned = planned.where("action = 'retry'").withColumnRenamed("reason", "retry_reason")
-    earlier = queue.where(is_ours).join(missed.selectExpr("queued_run_id as parent_queued_run_id"), "parent_queued_run_id")
+    earlier = queue.where(is_ours).join(
+        missed.selectExpr("queued_run_id as parent_queued_run_id"), "parent_queued_run_id"
+    )
     warehouse.upsert(QUEUE, *dialling.revised_retries(materialize(planned), earlier, queue))
 
 
 def retry_stream(
-    spark: SparkSession, source: str, target: str | None = None, *, files_per_batch: int | None = None, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Turn busy and no-answer callbacks into scheduled retries as they arrive, and return these retries.
 
@@ -139,7 +164,14 @@ def retry_stream(
     return (
         warehouse.read(QUEUE)
         .where("trigger_webhook_id is not null")
-        .selectExpr("parent_queued_run_id", "campaign_id", "source_uuid", "retry_count", "retry_reason as reason", "scheduled_for")
+        .selectExpr(
+            "parent_queued_run_id",
+            "campaign_id",
+            "source_uuid",
+            "retry_count",
+            "retry_reason as reason",
+            "scheduled_for",
+        )
     )
 
 
@@ -162,11 +194,17 @@ def campaign_inactivity_stream(
     def report() -> DataFrame:
         campaigns = warehouse.read(CAMPAIGNS)
         spells = watchdogs.activity_spells(warehouse.read(ACTIVITY_SLOTS), campaigns, warehouse.read(QUEUE), as_of)
-        warehouse.refresh(CAMPAIGN_COMPLETIONS, spells.where("completes"), scope=campaigns.where("state = 'running'").select("campaign_id"))
+        warehouse.refresh(
+            CAMPAIGN_COMPLETIONS,
+            spells.where("completes"),
+            scope=campaigns.where("state = 'running'").select("campaign_id"),
+        )
         return spells
 
     def update(batch: MicroBatch) -> None:
-        activity = batch.rows.join(warehouse.read(RUNS).select("run_id", "campaign_id").dropna(), "run_id").drop("run_id")
+        activity = batch.rows.join(
+            warehouse.read(RUNS).select("run_id", "campaign_id").dropna(), "run_id"
+        ).drop("run_id")
         slots = watchdogs.activity_slots(batch.record(ACTIVITY_LOG, activity))
         batch.accumulate(ACTIVITY_SLOTS, slots, first_at=F.min, last_at=F.max, webhook_count=F.sum)
         if every:

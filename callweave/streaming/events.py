@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callweave.functions import jsons, numbers
+from callweave.functions import numbers
 from callweave.operators import billing, lifecycle, pricing, watchdogs
 from callweave.operators.events import CONVERSATION_PREFIX
 from callweave.operators.runs import tenants, with_fields
@@ -29,9 +29,14 @@ USAGE_METER = Table(
     cost_usd decimal(38,18), batch_id bigint""",
 )
 TIMING_LOG = Table(
-    "event_timing_log", EVENTS.key, "run_id bigint, seq int, event_type string, ts timestamp, batch_id bigint", append_only=True
+    "event_timing_log",
+    EVENTS.key,
+    "run_id bigint, seq int, event_type string, ts timestamp, batch_id bigint",
+    append_only=True,
+)
+TIMEOUT_FLAGS = Table(
+    "timeout_flags", ("run_id", "seq", "flag"), "run_id bigint, seq int, flag string, flagged_at timestamp"
 )
-TIMEOUT_FLAGS = Table("timeout_flags", ("run_id", "seq", "flag"), "run_id bigint, seq int, flag string, flagged_at timestamp")
 UPDATE_LOG = Table(
     "run_update_log", EVENTS.key, "run_id bigint, seq int, ts timestamp, body string, batch_id bigint", append_only=True
 )
@@ -40,25 +45,42 @@ SET_ASIDE_UPDATES = Table("set_aside_updates", EVENTS.key, "run_id bigint, seq i
 
 def _update_meter(batch: MicroBatch) -> None:
     warehouse = batch.warehouse
-    priced = pricing.price(batch.rows, warehouse.read(PRICES)).join(tenants(warehouse.read(WORKFLOWS), via="billing"), "workflow_id")
+    priced = pricing.price(batch.rows, warehouse.read(PRICES)).join(
+        tenants(warehouse.read(WORKFLOWS), via="billing"), "workflow_id"
+    )
     booked = billing.assign_periods(priced, warehouse.read(ORGANIZATIONS), "ts")
     added = batch.record(USAGE_LOG, booked.select(*EVENTS.key, "ts", *USAGE_METER.key, "priced", "cost_usd"))
     subtotals = added.groupBy(*USAGE_METER.key).agg(
-        F.count("*").alias("increment_count"), F.count_if(~F.col("priced")).alias("unpriced_count"), F.sum("cost_usd").alias("cost_usd")
+        F.count("*").alias("increment_count"),
+        F.count_if(~F.col("priced")).alias("unpriced_count"),
+        F.sum("cost_usd").alias("cost_usd"),
     )
     batch.accumulate(USAGE_METER, subtotals, increment_count=F.sum, unpriced_count=F.sum, cost_usd=F.sum)
 
 
 def usage_meter_stream(
-    spark: SparkSession, source: str, target: str | None = None, *, files_per_batch: int | None = None, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Price usage increments as they stream in, keeping totals per tenant and period in ``usage_meter``.
 
     An increment is booked once, in the period of its own time however late it arrives.
     """
     warehouse = Warehouse(spark, source, target)
-    batches.run(warehouse, "usage_meter", pricing.usage_increments(warehouse.stream(EVENTS, files_per_batch)), _update_meter, every)
-    return as_doubles(warehouse.read(USAGE_METER).drop("batch_id").withColumn("credits", numbers.hundredfold("cost_usd")))
+    batches.run(
+        warehouse,
+        "usage_meter",
+        pricing.usage_increments(warehouse.stream(EVENTS, files_per_batch)),
+        _update_meter,
+        every,
+    )
+    return as_doubles(
+        warehouse.read(USAGE_METER).drop("batch_id").withColumn("credits", numbers.hundredfold("cost_usd"))
+    )
 
 
 def _update_timeouts(batch: MicroBatch) -> None:
@@ -70,7 +92,12 @@ def _update_timeouts(batch: MicroBatch) -> None:
 
 
 def call_timeout_stream(
-    spark: SparkSession, source: str, target: str | None = None, *, files_per_batch: int | None = None, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Flag live calls that run too long or whose caller stays silent, in ``timeout_flags``.
 
@@ -91,7 +118,12 @@ def _update_runs(batch: MicroBatch) -> None:
 
 
 def fold_run_updates(
-    spark: SparkSession, source: str, target: str | None = None, *, files_per_batch: int | None = None, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Merge a stream of partial run updates into the run table, and return the runs that have had any.
 
