@@ -1,0 +1,128 @@
+"""Small source tables built from just the values that a test cares about."""
+
+import json
+from datetime import UTC, datetime, timedelta
+from pathlib import Path
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from callweave.sources.tables import EXPORTED, Table
+from callweave.sources.warehouse import Warehouse
+from tests import bruteforce
+from tests.bruteforce.common import Rows
+from tests.compare import assert_rows, tuples
+
+START = datetime(2024, 3, 1, 12, tzinfo=UTC)
+
+# What a row holds unless the test says otherwise. Its key counts up from 1.
+DEFAULTS = {
+    "organization_id": 1,
+    "owner_organization_id": 1,
+    "workflow_id": 1,
+    "definition_id": 1,
+    "campaign_id": 1,
+    "run_id": 1,
+    "user_id": 1,
+    "name": "Example",
+    "is_active": True,
+    "is_current": False,
+    "is_completed": True,
+    "quota_enabled": True,
+    "quota_type": "monthly",
+    "quota_credits": 100,
+    "quota_reset_day": 1,
+    "rate_limit_per_second": 1,
+    "retry_count": 0,
+    "provider_rank": 1,
+    "provider": "twilio",
+    "mode": "twilio",
+    "call_type": "outbound",
+    "state": "completed",
+    "status": "published",
+    "kind": "status",
+    "source_id": "list.csv",
+    "filename": "notes.txt",
+    "retrieval_mode": "chunked",
+    "processing_status": "completed",
+    **dict.fromkeys(("created_at", "modified_at", "ts", "received_at"), START),
+    **dict.fromkeys(("template_context_variables", "workflow_configurations", "workflow_json"), "{}"),
+    **dict.fromkeys(("retry_config", "orchestrator_metadata", "context_variables", "initial_context"), "{}"),
+    **dict.fromkeys(("gathered_context", "usage_info", "cost_info", "annotations"), "{}"),
+}
+TABLE_DEFAULTS = {"campaigns": {"logs": []}, "workflow_runs": {"logs": "{}"}, "phone_numbers": {"carrier_config_id": 1}}
+
+
+def at(seconds: float) -> datetime:
+    """An instant some seconds into the test's day."""
+    return START + timedelta(seconds=seconds)
+
+
+def node(node_id: str, node_type: str, **data) -> dict:
+    """A node of an agent graph."""
+    return {"id": node_id, "type": node_type, "data": data}
+
+
+def graph(*nodes: dict, edges: str = "", **other_keys) -> dict:
+    """A definition row; ``edges`` is written like ``"a>b b>c"``."""
+    links = [dict(zip(("source", "target"), edge.split(">"), strict=True)) for edge in edges.split()]
+    return {"workflow_json": {"nodes": list(nodes), "edges": links, **other_keys}}
+
+
+def event(kind: str, seconds: float = 0, run_id: int = 1, **payload) -> dict:
+    """A conversation event row; ``kind`` is its type without the common prefix."""
+    return {"run_id": run_id, "event_type": f"rtf-{kind}", "ts": at(seconds), "payload": payload}
+
+
+def callback(run_id: int, status: str, seconds: float = 0) -> dict:
+    """A carrier's status callback row."""
+    return {"run_id": run_id, "ts": at(seconds), "payload": {"CallStatus": status}}
+
+
+class Platform:
+    """Source tables made of partial rows, and a target folder that jobs write to."""
+
+    def __init__(self, spark: SparkSession, folder: Path, **tables: list[dict]):
+        self.spark, self.source, self.target = spark, folder / "source", folder / "target"
+        self.warehouse = Warehouse(spark, str(self.source), str(self.target))
+        self._counts = dict.fromkeys((table.name for table in EXPORTED), 0)
+        self.add(**{table.name: [] for table in EXPORTED} | {"organizations": [{}], "workflows": [{}]} | tables)
+
+    def add(self, **tables: list[dict]) -> None:
+        """Let more rows arrive, as a new file of each table."""
+        for table in (table for table in EXPORTED if table.name in tables):
+            folder = self.source / f"{table.name}.parquet"
+            folder.mkdir(parents=True, exist_ok=True)
+            pq.write_table(
+                self._filled(table, tables[table.name]), folder / f"{len(list(folder.iterdir())):03d}.parquet"
+            )
+
+    def _filled(self, table: Table, rows: list[dict]) -> pa.Table:
+        schema, filled = to_arrow_schema(StructType.fromDDL(table.schema)), []
+        for row in rows:
+            self._counts[table.name] += 1
+            number = self._counts[table.name]
+            counted = {table.key[-1]: number, "source_uuid": f"contact-{number}", "document_uuid": f"doc-{number}"}
+            given = {
+                name: json.dumps(value) if isinstance(value, dict) and schema.field(name).type == pa.string() else value
+                for name, value in row.items()
+            }
+            filled.append(DEFAULTS | TABLE_DEFAULTS.get(table.name, {}) | counted | given)
+        return pa.Table.from_pylist(filled, schema)
+
+    def run(self, job, **options) -> DataFrame:
+        """Run a job against the target."""
+        return job(self.spark, str(self.source), str(self.target), **options)
+
+    def rows(self, table: Table, *columns: str) -> list[tuple]:
+        """Some columns of a table as it now is, in key order."""
+        return tuples(self.warehouse.read(table).coalesce(1).sortWithinPartitions(*table.key), *columns)
+
+    def check(self, job) -> list[tuple]:
+        """Compare a dry run of a job with its plain version, and return its rows."""
+        rows = tuples(job(self.spark, str(self.source)))
+        assert_rows(rows, bruteforce.version_of(job.__name__)(Rows(self.source)))
+        return rows
