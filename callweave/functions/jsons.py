@@ -59,11 +59,6 @@ def get(doc: ColumnOrName, path: str = "") -> Column:
     return _typed(doc, path, "variant") if path else column(doc)
 
 
-def is_string(doc: ColumnOrName, path: str = "") -> Column:
-    """Whether the value is a string; null if it is missing."""
-    return F.schema_of_variant(get(doc, path)) == "STRING"
-
-
 def is_object(doc: ColumnOrName, path: str = "") -> Column:
     """Whether the value is an object."""
     return F.isnotnull(_typed(doc, path, "struct<any_key:variant>"))
@@ -81,7 +76,8 @@ def is_not_a_number(doc: ColumnOrName, path: str = "") -> Column:
 
 def string(doc: ColumnOrName, path: str = "", default: str | None = None) -> Column:
     """The string at ``path``."""
-    return _defaulted(F.when(is_string(doc, path), _typed(doc, path, "string")), default)
+    # Anything casts to a string, but only a string casts to bytes.
+    return _defaulted(_typed(doc, path, "binary").cast("string"), default)
 
 
 def boolean(doc: ColumnOrName, path: str = "", default: bool | None = None) -> Column:

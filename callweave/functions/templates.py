@@ -57,28 +57,25 @@ def _named_zone(name: Column) -> Column:
 
 def parts(template: ColumnOrName) -> Column:
     """A template as an array of literal stretches, each with the placeholder that follows it."""
-    named_zones = F.array_remove(F.transform(_placeholders(template, 1), _named_zone), "")
 
-    def part(literal: Column, placeholder: Column, first_zone: Column) -> Column:
-        name = F.regexp_extract(placeholder, _PLACEHOLDER, 1)
-        zone = strings.first_filled(_named_zone(name), first_zone, default="UTC")
-        reads_clock = name.rlike(_CLOCK_NAME) & times.is_valid_zone(zone)
+    def part(piece: Column, first_zone: Column) -> Column:
+        name = piece["name"]
+        zone = F.when(name.rlike(_CLOCK_NAME), strings.first_filled(_named_zone(name), first_zone, default="UTC"))
+        shows = F.when(name.rlike(_CLOCK_NAME) & times.is_valid_zone(zone), F.regexp_extract(name, _CLOCK_NAME, 1))
         return F.struct(
-            literal.alias("literal"),
+            piece["literal"].alias("literal"),
             _path(name).alias("path"),
-            _default(name, F.regexp_extract(placeholder, _PLACEHOLDER, 2)).alias("default"),
-            F.when(reads_clock, F.regexp_extract(name, _CLOCK_NAME, 1)).alias("clock"),
+            _default(name, piece["after_bar"]).alias("default"),
+            shows.alias("clock"),
             zone.alias("zone"),
         )
 
-    return let(
-        F.get(named_zones, 0),
-        lambda first_zone: F.zip_with(
-            F.split(template, _PLACEHOLDER),
-            _placeholders(template, 0),
-            lambda literal, placeholder: part(literal, placeholder, first_zone),
-        ),
-    )
+    def all_parts(pieces: Column) -> Column:
+        first_zone = F.get(F.filter(F.transform(pieces["name"], _named_zone), lambda zone: zone != ""), 0)
+        return let(first_zone, lambda zone: F.transform(pieces, lambda piece: part(piece, zone)))
+
+    pieces = F.arrays_zip(F.split(template, _PLACEHOLDER), _placeholders(template, 1), _placeholders(template, 2))
+    return let(pieces.cast("array<struct<literal: string, name: string, after_bar: string>>"), all_parts)
 
 
 def json_parts(marked_json: ColumnOrName) -> Column:

@@ -30,7 +30,7 @@ def billing_calendars(organizations: DataFrame) -> DataFrame:
 def _period_start_in(month: Column) -> Column:
     """When a period starts in ``month``. A day that the month lacks becomes its last."""
     day = F.date_add(month, F.least("calendar.day", F.day(F.last_day(month))) - 1)
-    return F.timestamp_micros(F.unix_micros(day.cast("timestamp")) + F.col("calendar.micros"))
+    return F.timestamp_micros(F.unix_date(day) * _MICROS_PER_DAY + F.col("calendar.micros"))
 
 
 def with_billing_period(rows: DataFrame, at: ColumnOrName) -> DataFrame:
@@ -39,16 +39,17 @@ def with_billing_period(rows: DataFrame, at: ColumnOrName) -> DataFrame:
     Periods are in UTC and end one second before the next starts; that second still belongs to them.
     """
     months = F.col("calendar.months")
-    nearest = F.make_date(F.year(at), F.coalesce("calendar.month", F.month(at)), F.lit(1))
+    nearest = F.make_date(F.year("_day"), F.coalesce("calendar.month", F.month("_day")), F.lit(1))
     month = F.col("_month")
     next_start = _period_start_in(F.add_months(month, months))
     return (
-        rows.withColumn("_month", nearest)
+        rows.withColumn("_day", F.to_date(at))
+        .withColumn("_month", nearest)
         .withColumn(
             "_month", F.when(_period_start_in(month) <= column(at), month).otherwise(F.add_months(month, -months))
         )
         .withColumns({"period_start": _period_start_in(month), "period_end": next_start - F.expr("interval 1 second")})
-        .drop("_month", "calendar")
+        .drop("_day", "_month", "calendar")
     )
 
 

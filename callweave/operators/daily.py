@@ -44,6 +44,7 @@ def local_runs(
         return local_runs(nearby, workflows, organizations, timezone=timezone).where(F.col("report_date") == day)
     return (
         with_fields(runs, "disposition", "usage_seconds", "bad_duration")
+        .drop("organization_id")
         .join(_workflow_zones(workflows, organizations, timezone), "workflow_id")
         .withColumns(
             {

@@ -69,7 +69,7 @@ def extracted_values(answered: DataFrame) -> DataFrame:
     value = (
         F.when(value_type == "number", F.to_json(F.try_parse_json(jsons.numeral(given))))
         .when(value_type == "boolean", spelled_boolean)
-        .when(jsons.is_string(given), F.to_json(given))
+        .when(F.isnotnull(jsons.string(given)), F.to_json(given))
     )
     return (
         with_computed(answered, found=jsons.members(replies.recover_json("answer.reply")["value"]))

@@ -125,5 +125,9 @@ def search_runs(runs: DataFrame, searches: Mapping[str, Filters]) -> DataFrame:
 
 def created_between(runs: DataFrame, start: times.Instant | None, end: times.Instant | None) -> DataFrame:
     """The runs created from ``start`` to ``end``, both included and both optional."""
-    limits = (None if limit is None else times.instant(limit) for limit in (start, end))
-    return reduce(DataFrame.where, _bounds(F.col("created_at"), *limits), runs)
+    limits = [None if limit is None else times.instant(limit) for limit in (start, end)]
+    conditions = _bounds(F.col("created_at"), *limits)
+    if "run_date" in runs.columns:
+        # Ingested runs are partitioned by date, so the same bounds on it spare whole folders.
+        conditions += _bounds(F.col("run_date"), *(None if limit is None else F.to_date(limit) for limit in limits))
+    return reduce(DataFrame.where, conditions, runs)

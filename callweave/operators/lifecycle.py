@@ -24,6 +24,11 @@ LOGGED_FIELDS = (
     "fatal",
 )
 
+# How a run update treats each field: a non-empty value replaces it, or is merged in by top-level key.
+REPLACED_TEXTS = ("state", "recording_url")
+REPLACED_OBJECTS = ("cost_info", "usage_info", "initial_context")
+MERGED_OBJECTS = ("gathered_context", "annotations", "logs")
+
 
 def _completed_with_tags(runs: DataFrame, tags: ColumnOrName) -> DataFrame:
     return runs.withColumns(
@@ -100,48 +105,52 @@ def closed_by_carrier(runs: DataFrame, states: DataFrame) -> DataFrame:
     return _completed_with_tags(changed, F.array_union("call_tags", "added_tags")).select(runs.columns)
 
 
-def fold_updates(runs: DataFrame, updates: DataFrame) -> DataFrame:
-    """The runs that have distinct ``updates``, with these applied in ``seq`` order.
+def _changes(updates: DataFrame) -> DataFrame:
+    """``updates`` with a column for each field, which is null unless the update gives it a non-empty value."""
+    objects = (*REPLACED_OBJECTS, *MERGED_OBJECTS)
+    parsed = {
+        "values": jsons.parse("body", jsons.object_shape("is_completed", *REPLACED_TEXTS)),
+        "objects": jsons.parse_verbatim("body", jsons.object_shape(**dict.fromkeys(objects, jsons.MEMBERS))),
+    }
+    return with_computed(
+        updates.withColumns(parsed),
+        completes=jsons.boolean("values.is_completed", default=False),
+        **{name: strings.first_filled(jsons.string(f"values.{name}")) for name in REPLACED_TEXTS},
+        **{name: F.when(F.size(f"objects.{name}") > 0, jsons.dump_members(f"objects.{name}")) for name in objects},
+    )
 
-    A non-empty state, recording URL or cost replaces the earlier one. Gathered context and
-    annotations merge by top-level key, and completion never reverts. Applying the same updates to
-    the result changes nothing, which is what makes a replay safe.
-    """
-    replaced, merged = ("state", "recording_url", "cost_info"), ("gathered_context", "annotations")
 
-    def filled_object(name: str) -> Column:
-        return F.when(F.size(jsons.keys("update", name)) > 0, jsons.dump(jsons.get("verbatim", name)))
+def _patched(name: str) -> Column:
+    """A run's JSON column with the sorted patches in ``new_<name>`` laid over it one by one."""
 
-    def with_patches(name: str) -> Column:
-        patched = F.aggregate(
-            f"new_{name}",
-            jsons.verbatim_members(name),
-            lambda members, patch: jsons.overlay(members, jsons.verbatim_members(patch[name])),
-        )
-        return jsons.dump_members(patched)
+    def with_patch(members: Column, patch: Column) -> Column:
+        return jsons.overlay(members, jsons.verbatim_members(patch[name]))
 
-    changes = with_computed(
-        updates.withColumns({"update": jsons.parse("body"), "verbatim": jsons.parse_verbatim("body")}),
-        completes=jsons.boolean("update", "is_completed", False),
-        **{name: strings.first_filled(jsons.string("update", name)) for name in ("state", "recording_url")},
-        **{name: filled_object(name) for name in ("cost_info", *merged)},
-    )
-    given = {name: F.when(F.isnotnull(name), F.struct("seq", name)) for name in (*replaced, *merged)}
-    per_run = changes.groupBy("run_id").agg(
-        F.count("*").alias("update_count"),
-        F.bool_or("completes").alias("completes"),
-        *(F.max(given[name])[name].alias(f"new_{name}") for name in replaced),
-        *(F.sort_array(F.collect_list(given[name])).alias(f"new_{name}") for name in merged),
-    )
-    return (
-        runs.drop("update_count")
-        .join(per_run, "run_id")
-        .withColumns(
-            {
-                "is_completed": or_default("is_completed", False) | F.col("completes"),
-                **{name: F.coalesce(f"new_{name}", name) for name in replaced},
-                **{name: with_patches(name) for name in merged},
-            }
+    merged = jsons.dump_members(F.aggregate(f"new_{name}", jsons.verbatim_members(name), with_patch))
+    return F.when(F.size(f"new_{name}") > 0, merged).otherwise(F.col(name))
+
+
+def fold_updates(runs: DataFrame, updates: DataFrame) -> DataFrame:
+    """The runs that have distinct ``updates``, with these applied in ``seq`` order.
+
+    Completion never reverts. Applying the same updates to the result changes nothing, which is what
+    makes a replay safe.
+    """
+    replaced = (*REPLACED_TEXTS, *REPLACED_OBJECTS)
+    given = {name: F.when(F.isnotnull(name), F.struct("seq", name)) for name in (*replaced, *MERGED_OBJECTS)}
+    per_run = (
+        _changes(updates)
+        .groupBy("run_id")
+        .agg(
+            F.count("*").alias("update_count"),
+            F.bool_or("completes").alias("completes"),
+            *(F.max(given[name])[name].alias(f"new_{name}") for name in replaced),
+            *(F.sort_array(F.collect_list(given[name])).alias(f"new_{name}") for name in MERGED_OBJECTS),
         )
-        .drop("completes", *(f"new_{name}" for name in given))
     )
+    folded = {
+        "is_completed": or_default("is_completed", False) | F.col("completes"),
+        **{name: F.coalesce(f"new_{name}", name) for name in replaced},
+        **{name: _patched(name) for name in MERGED_OBJECTS},
+    }
+    return runs.drop("update_count").join(per_run, "run_id").withColumns(folded).select(runs.columns)

@@ -1,12 +1,12 @@
 """Masking of the keys and credentials in model settings and agent graphs."""
 
-from collections.abc import Callable
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callweave.functions import jsons, strings
-from callweave.functions.columns import literal_map
+from callweave.functions.columns import let, literal_map, or_default
 from callweave.operators import graphs
 
 SERVICE_SECRETS = ("api_key", "credentials", "aws_access_key", "aws_secret_key")
@@ -42,50 +42,57 @@ def masked_secrets(organizations: DataFrame, definitions: DataFrame) -> DataFram
     )
 
 
-def _map_members(doc: Column, change: Callable[[Column, Column], Column]) -> Column:
-    """An object with ``change(key, value)`` in place of each value that this is not null for."""
-    changed = F.transform_values(jsons.members(doc), lambda key, value: F.coalesce(change(key, value), value))
-    return F.when(jsons.is_object(doc), F.to_variant_object(changed))
+def _value_pattern(depth: int) -> str:
+    """A JSON value that is nested at most ``depth`` deep."""
+    flat = rf'{jsons.STRING_LITERAL}|[\w.+-]++'
+    return flat if depth == 0 else rf"{flat}|[\[{{](?:[\s,:]++|{_value_pattern(depth - 1)})*+[\]}}]"
 
 
-def _map_elements(doc: Column, change: Callable[[Column], Column]) -> Column:
-    """A list with ``change(element)`` in place of each element that this is not null for."""
-    changed = F.transform(jsons.elements(doc), lambda element: F.coalesce(change(element), element))
-    return F.when(jsons.is_list(doc), F.to_variant_object(changed))
+def _member_pattern(keys: Iterable[str]) -> str:
+    """A member under one of ``keys``, however escaped. Groups: all up to its value, and the value.
 
+    A value that is nested too deep to match runs to the end of the text, so that none of it shows.
+    """
+    spellings = "|".join("".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in key) for key in keys)
+    return rf'(?s)("(?:{spellings})"\s*:\s*)({_value_pattern(4)}|.*)'
 
-def _mask_fields(settings: Column, fields: tuple[str, ...]) -> Column:
-    """``settings`` with whatever is under ``fields`` masked, even a credential stored as an object."""
+
+def _masked_value(text: Column) -> Column:
+    """A JSON value masked: a list item by item, anything else but null as one string."""
 
     def masked(secret: Column) -> Column:
-        return strings.mask(jsons.as_text(secret)).cast("variant")
+        return strings.mask(jsons.as_text(secret))
 
-    return _map_members(
-        settings, lambda key, value: F.when(key.isin(*fields), F.coalesce(_map_elements(value, masked), masked(value)))
+    value = F.get(jsons.parse_verbatim(F.concat(F.lit("["), text, F.lit("]")), "array<variant>"), 0)
+    return F.when(jsons.is_list(value), F.to_json(F.transform(jsons.elements(value), masked))).otherwise(
+        or_default(F.to_json(masked(value).cast("variant")), "null")
     )
 
 
-def _rewritten(rows: DataFrame, name: str, change: Callable[[Column, Column], Column]) -> DataFrame:
-    """``rows`` with a JSON column changed. Unreadable text could hide a secret, so it is left out."""
-    return rows.withColumn(name, jsons.parse_verbatim(name)).withColumn(
-        name, jsons.dump(_map_members(F.col(name), change))
-    )
+def _masked_in_place(name: str, keys: Iterable[str]) -> Column:
+    """A JSON column with the values under ``keys`` masked at any depth, and every other character kept.
+
+    Unreadable text could hide a secret in any form, so it is left out.
+    """
+    pattern = _member_pattern(keys)
+
+    def masked(member: Column) -> Column:
+        return F.concat(F.regexp_extract(member, pattern, 1), let(F.regexp_extract(member, pattern, 2), _masked_value))
+
+    members = F.transform(F.regexp_extract_all(name, F.lit(pattern), 0), masked)
+    # Readable JSON holds no NUL character, so it can stand for the members that were taken out.
+    between = F.split(F.regexp_replace(name, pattern, "\0"), "\0")
+    pieces = F.zip_with(between, members, lambda kept, member: F.concat_ws("", kept, member))
+    return F.when(jsons.is_object(jsons.parse(name)), F.array_join(pieces, ""))
 
 
 def masked_settings(organizations: DataFrame) -> DataFrame:
     """Each tenant's model settings with the secrets masked in place."""
-    settings = organizations.select("organization_id", "model_configuration")
-    return _rewritten(settings, "model_configuration", lambda _, service: _mask_fields(service, SERVICE_SECRETS))
+    return organizations.select(
+        "organization_id", _masked_in_place("model_configuration", SERVICE_SECRETS).alias("model_configuration")
+    )
 
 
 def masked_graphs(definitions: DataFrame) -> DataFrame:
     """Each definition with the secrets of all its nodes masked in place, shadowed nodes included."""
-
-    def masked_node(node: Column) -> Column:
-        return _map_members(
-            node, lambda key, data: F.when(key == "data", _mask_fields(data, tuple(NODE_SECRETS.values())))
-        )
-
-    return _rewritten(
-        definitions, "workflow_json", lambda key, value: F.when(key == "nodes", _map_elements(value, masked_node))
-    )
+    return definitions.withColumn("workflow_json", _masked_in_place("workflow_json", NODE_SECRETS.values()))

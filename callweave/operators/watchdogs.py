@@ -1,11 +1,13 @@
-"""Too long and too quiet: timeouts within a call, and a campaign's spells of activity."""
+"""Too long and too quiet: timeouts within a call, calls that never end, and a campaign's spells of activity."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callweave.functions import jsons, times
 from callweave.functions.columns import or_default
+from callweave.operators.carriers import is_closing
 from callweave.operators.events import BOT_TEXT, USER_TEXT, is_a
+from callweave.operators.limits import MAX_OPEN_SECONDS
 
 DEFAULT_MAX_CALL_SECONDS = 300
 DEFAULT_IDLE_SECONDS = 10
@@ -65,6 +67,16 @@ def call_timeouts(conversation: DataFrame, limits: DataFrame) -> DataFrame:
     )
 
 
+def stale_calls(statuses: DataFrame, after_seconds: int = MAX_OPEN_SECONDS) -> DataFrame:
+    """Each stretch of a run's callbacks that has no closing one and is followed by a long silence."""
+    return (
+        statuses.groupBy("run_id", F.session_window("ts", f"{after_seconds:d} seconds"))
+        .agg(F.max(F.struct("ts", "webhook_id", "status")).alias("last"), F.bool_or(is_closing()).alias("is_closed"))
+        .where("not is_closed")
+        .selectExpr("run_id", "last.ts as last_at", "last.status as last_status", "session_window.end as stale_at")
+    )
+
+
 def activity_slots(activity: DataFrame, idle_seconds: int = CAMPAIGN_IDLE_SECONDS) -> DataFrame:
     """A campaign's distinct webhooks counted per slot of time as long as the idle limit.
 

@@ -1,6 +1,7 @@
 """Jobs that load, search, list and export runs."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 from urllib.parse import quote
 
@@ -32,6 +33,21 @@ __all__ = [
     "workflow_counts",
 ]
 
+TYPED_RUNS = Table(
+    "typed_runs",
+    RUNS.key,
+    f"""{RUNS.schema}, organization_id bigint, disposition string, call_tags array<string>, phone_number string,
+    caller_number string, called_number string, usage_seconds double, cost_seconds double, total_cost_usd double,
+    bad_duration boolean, issues array<string>, run_date date""",
+    date_column="run_date",
+)
+DAILY_REPORTS = Table(
+    "daily_reports",
+    ("organization_id", "report_date", "section", "position"),
+    """organization_id bigint, report_date date, section string, position int, label string, run_count bigint,
+    percent double""",
+    date_column="report_date",
+)
 RUN_ISSUES = Table(
     "run_issues", ("run_id", "issue"), "run_id bigint, issue string, run_date date, organization_id bigint"
 )
@@ -66,6 +82,13 @@ SAVED_SEARCHES = {
 }
 
 
+def _calls(warehouse: Warehouse, ingested: bool) -> DataFrame:
+    """The current runs or, if ``ingested``, those of ``ingest_runs``, which need no parsing and prune by date."""
+    if ingested and not warehouse.exists(TYPED_RUNS):
+        raise FileNotFoundError(f"No runs have been ingested under {warehouse.target}.")
+    return warehouse.read(TYPED_RUNS) if ingested else warehouse.spread(RUNS)
+
+
 def ingest_runs(
     spark: SparkSession, source: str, target: str | None = None, *, run_date: date | str | None = None
 ) -> DataFrame:
@@ -77,7 +100,7 @@ def ingest_runs(
     """
     warehouse = Warehouse(spark, source, target)
     typed = runs.typed_runs(warehouse.spread(RUNS), warehouse.read(WORKFLOWS))
-    loaded = files.write_by_date(typed, warehouse.path("typed_runs"), "run_date", only=run_date)
+    loaded = warehouse.replace_dates(TYPED_RUNS, typed, only=run_date)
     warehouse.refresh(RUN_ISSUES, loaded.withColumn("issue", F.explode("issues")), scope=loaded.select("run_date"))
     return loaded.select("run_id", "organization_id", "run_date", "is_completed", *runs.TYPED_FIELDS)
 
@@ -90,21 +113,22 @@ def daily_report(
     report_date: date | str | None = None,
     timezone: str | None = None,
     workflow_id: int | None = None,
+    ingested: bool = False,
 ) -> DataFrame:
     """Write every tenant's daily call report: totals, transfers, top outcomes and call lengths.
 
     Days are each tenant's own unless a ``timezone`` is given. Reports go to ``daily_reports`` by date,
-    and a rerun replaces its dates. One for a single workflow or another zone has its own subfolder.
+    and a rerun replaces its dates. Those for a single workflow or another zone have a table of their
+    own. With ``ingested``, the runs are read from ``typed_runs``.
     """
     warehouse = Warehouse(spark, source, target)
-    calls = warehouse.spread(RUNS)
+    calls, name = _calls(warehouse, ingested), DAILY_REPORTS.name
     if workflow_id is not None:
-        calls = calls.where(F.col("workflow_id") == workflow_id)
+        calls, name = calls.where(F.col("workflow_id") == workflow_id), f"{name}_of_{workflow_id:d}"
+    if timezone is not None:
+        name = f"{name}_in_{quote(timezone, safe='')}"
     by_day = daily.local_runs(calls, warehouse.read(WORKFLOWS), warehouse.read(ORGANIZATIONS), report_date, timezone)
-    selection = f"{'all' if workflow_id is None else int(workflow_id)}-{quote(timezone or 'local', safe='')}"
-    return files.write_by_date(
-        daily.report(by_day), warehouse.path(f"daily_reports/{selection}"), "report_date", only=report_date
-    )
+    return warehouse.replace_dates(replace(DAILY_REPORTS, name=name), daily.report(by_day), only=report_date)
 
 
 def export_daily_run_detail(
@@ -175,10 +199,15 @@ def export_run_reports(
 
 
 def filter_runs(
-    spark: SparkSession, source: str, target: str | None = None, *, searches: Mapping[str, Filters] = SAVED_SEARCHES
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    searches: Mapping[str, Filters] = SAVED_SEARCHES,
+    ingested: bool = False,
 ) -> DataFrame:
-    """Search all calls with named lists of attribute filters, each given as JSON."""
-    return filters.search_runs(Warehouse(spark, source, target).spread(RUNS), searches)
+    """Search all calls, or the ``ingested`` ones, with named lists of attribute filters given as JSON."""
+    return filters.search_runs(_calls(Warehouse(spark, source, target), ingested), searches)
 
 
 def page_runs(

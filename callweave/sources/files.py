@@ -1,10 +1,9 @@
-"""Plain files as a source and a sink: uploads, exports, and folders partitioned by date."""
+"""Plain files as a source and a sink: uploads, transcripts and CSV exports."""
 
 import posixpath
 import re
 import uuid
 from collections.abc import Iterator
-from datetime import date
 from functools import partial
 from urllib.parse import unquote, urlparse
 
@@ -17,6 +16,16 @@ from callweave.sources import folders
 from callweave.sources.tables import STORED_FILES, Table
 from callweave.sources.warehouse import Warehouse
 
+# The file names under which each kind of stored file is kept.
+FILE_PATTERNS = {
+    "contact_list": "*.csv",
+    "help_nav": "nav.json",
+    "help_page": "*.md",
+    "speech_capture": "*.json",
+    "name_counts": "year*.txt",
+    "name_overrides": "overrides.txt",
+}
+
 
 def read_binary_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """One row per file under ``folder``: its key relative to it, time, size and bytes.
@@ -37,17 +46,6 @@ def read_binary_files(spark: SparkSession, folder: str, pattern: str = "*") -> D
     )
 
 
-# The file names under which each kind of stored file is kept.
-FILE_PATTERNS = {
-    "contact_list": "*.csv",
-    "help_nav": "nav.json",
-    "help_page": "*.md",
-    "speech_capture": "*.json",
-    "name_counts": "year*.txt",
-    "name_overrides": "overrides.txt",
-}
-
-
 def text_files(warehouse: Warehouse, kind: str, folder: str | None = None) -> DataFrame:
     """The ``file_key``, ``organization_id`` and ``content`` of every stored file of one kind.
 
@@ -113,21 +111,3 @@ def publish(warehouse: Warehouse, listing: Table, files: DataFrame, folder: str,
             {"row_count": F.lit(0), "content": F.lit("")}
         )
         warehouse.upsert(listing, write_text_files(superseded, warehouse.path(folder)))
-
-
-def write_by_date(rows: DataFrame, folder: str, date_column: str, only: date | str | None = None) -> DataFrame:
-    """Write Parquet partitioned by date, replacing just the dates written, and read it back.
-
-    With ``only``, that one date is replaced and returned, even if it now has no rows.
-    """
-    # Rebalancing gives each date whole files while splitting a busy date over several tasks.
-    balanced = rows.hint("rebalance", date_column)
-    if only is None:
-        balanced.write.option("partitionOverwriteMode", "dynamic").parquet(folder, "overwrite", date_column)
-        return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(rows.columns)
-    day = date.fromisoformat(str(only))
-    balanced.where(F.col(date_column) == day).drop(date_column).write.parquet(
-        f"{folder}/{date_column}={day}", "overwrite"
-    )
-    written = rows.sparkSession.read.schema(rows.schema).parquet(folder)
-    return written.where(F.col(date_column) == day).select(rows.columns)

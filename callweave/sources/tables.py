@@ -10,13 +10,15 @@ from dataclasses import dataclass
 class Table:
     """A table's name, the columns that identify a row, and its schema in DDL.
 
-    A table is ``append_only`` if no key is ever written twice, which makes it cheaper to read.
+    A table is ``append_only`` if no key is ever written twice, which makes it cheaper to read. One
+    with a ``date_column`` is partitioned by it and changes a whole date at a time.
     """
 
     name: str
     key: tuple[str, ...]
     schema: str
     append_only: bool = False
+    date_column: str | None = None
     file_format: str = "parquet"
 
 

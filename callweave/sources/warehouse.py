@@ -7,11 +7,13 @@ each update is a new numbered folder under ``target`` that holds just the change
     target/queued_runs/000002-snapshot/
     target/queued_runs/000003-changes/
 
-A table reads as its newest snapshot, or else its export, with later changes laid over it by key.
-A folder counts only once Spark has marked it complete, so a job that dies while writing changes
-nothing. One job at a time may write to a table.
+A table reads as its export, if it has one, with these folders laid over it by key or by date. A
+snapshot stands for all folders before it. A folder counts only once Spark has marked it complete,
+so a job that dies while writing changes nothing. Nothing is ever deleted. One job at a time may
+write to a table.
 """
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -36,6 +38,11 @@ def _remaining(changes: DataFrame) -> DataFrame:
     return changes.where(F.isnull(_WITHDRAWN)).drop(_WITHDRAWN)
 
 
+def _conformed(table: Table, rows: DataFrame) -> DataFrame:
+    """``rows`` with exactly the table's columns; those that they lack are null."""
+    return rows.to(StructType.fromDDL(table.schema))
+
+
 class Warehouse:
     """The exported tables in ``source`` together with everything written under ``target``.
 
@@ -65,20 +72,16 @@ class Warehouse:
     def read(self, table: Table) -> DataFrame:
         """The current rows of ``table``; none if it is neither exported nor written yet."""
         versions = self._versions(table)
-        if versions and table.append_only:
-            return self._load(table, *versions)
-        if versions and versions[0].endswith(_SNAPSHOT):
-            base = self._load(table, versions.pop(0))
-        elif table in EXPORTED:
-            export_format = self._export_format(table)
-            base = self.spark.read.load(f"{self.source}/{table.name}.{export_format}", export_format, table.schema)
-        else:
-            base = self.spark.createDataFrame([], table.schema).limit(0)
         if not versions:
-            return base
+            return self._exported(table)
+        if table.append_only:
+            return self._load(table, *versions)
+        if table.date_column:
+            return self._latest_dates(table, versions)
         changes = self._latest_changes(table, versions)
-        unchanged = base.join(changes, list(table.key), "left_anti").select(base.columns)
-        return unchanged.unionByName(_remaining(changes))
+        if table not in EXPORTED:
+            return _remaining(changes)
+        return _remaining(changes).unionByName(self._exported(table).join(changes, list(table.key), "left_anti"))
 
     def spread(self, table: Table) -> DataFrame:
         """``read`` for work that is heavy per row, such as parsing JSON.
@@ -87,31 +90,28 @@ class Warehouse:
         give every core a split is dealt out by a shuffle, which at that size costs little.
         """
         rows = self.read(table)
-        size, cores = folders.estimated_bytes(rows), self.spark.sparkContext.defaultParallelism
-        tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-        return rows.repartition(tasks) if tasks > 1 and size < cores * _BYTES_PER_SPLIT else rows
+        return self._dealt_out(rows, folders.estimated_bytes(rows))
 
-    def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
-        """The export of ``table`` as a stream of its files, oldest first."""
+    def stream(self, table: Table, files_per_batch: int | None = None, spread: bool = False) -> DataFrame:
+        """The export of ``table`` as a stream of its files, oldest first, optionally as ``spread`` gives it."""
         export_format = self._export_format(table)
         reader = self.spark.readStream.format(export_format).schema(table.schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # As a glob, the path may name a single file as well as a folder.
-        return reader.load(f"{self.source}/{{{table.name}.{export_format}}}")
+        rows = reader.load(f"{self.source}/{{{table.name}.{export_format}}}")
+        return self._dealt_out(rows, folders.estimated_bytes(self._exported(table))) if spread else rows
 
     def upsert(self, table: Table, rows: DataFrame, withdraw: DataFrame | None = None) -> DataFrame:
         """Insert or replace ``rows`` by key and return them as written.
 
         The keys in ``withdraw``, which must not be among ``rows``, leave the table in the same step.
         """
-        changes = rows.to(StructType.fromDDL(table.schema))
-        if withdraw is not None:
-            gone = withdraw.select(*table.key).withColumn(_WITHDRAWN, F.lit(True))
-            changes = changes.unionByName(gone, allowMissingColumns=True)
-        folder = self._next_version(table, _CHANGES)
-        changes.write.save(folder, table.file_format)
-        return self._load(table, folder) if withdraw is None else _remaining(self._changes(table, folder))
+        if withdraw is None:
+            return self._load(table, self._write(table, _conformed(table, rows), _CHANGES))
+        gone = withdraw.select(*table.key).withColumn(_WITHDRAWN, F.lit(True))
+        changes = _conformed(table, rows).unionByName(gone, allowMissingColumns=True)
+        return _remaining(self._latest_changes(table, [self._write(table, changes, _CHANGES)]))
 
     def insert_absent(self, table: Table, rows: DataFrame) -> DataFrame:
         """Insert those ``rows`` whose key is new and return them as written."""
@@ -125,15 +125,26 @@ class Warehouse:
         in_scope = self.read(table).join(scope.distinct(), scope.columns, "left_semi")
         return self.upsert(table, rows, withdraw=in_scope.join(rows, list(table.key), "left_anti"))
 
+    def replace_dates(self, table: Table, rows: DataFrame, only: date | str | None = None) -> DataFrame:
+        """Replace the dates that ``rows`` have in a table partitioned by date, and return them as written.
+
+        With ``only``, just that date is replaced, even if it now has no rows.
+        """
+        day = only and date.fromisoformat(str(only))
+        dated = _conformed(table, rows.where(F.col(table.date_column) == day) if day else rows)
+        return self._load(table, self._write(table, dated, str(day or _CHANGES)))
+
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table and return them as written."""
-        folder = self._next_version(table, _SNAPSHOT)
-        rows.to(StructType.fromDDL(table.schema)).write.save(folder, table.file_format)
-        return self._load(table, folder)
+        """Put ``rows`` in the place of all that was written to the table, and return them as written."""
+        return self._load(table, self._write(table, _conformed(table, rows), _SNAPSHOT))
 
-    def compact(self, table: Table) -> DataFrame:
-        """Fold the table's changes into a snapshot, after which its older folders are never read."""
-        return self.replace(table, self.read(table))
+    def compact(self, table: Table) -> None:
+        """Fold the table's folders into one snapshot, after which the older ones are never read."""
+        versions = self._versions(table)
+        if len(versions) > 1:
+            self._write(
+                table, self._latest_changes(table, versions) if table in EXPORTED else self.read(table), _SNAPSHOT
+            )
 
     def _export_format(self, table: Table) -> str:
         for export_format in EXPORT_FORMATS:
@@ -141,6 +152,18 @@ class Warehouse:
                 return export_format
         raise FileNotFoundError(f"{self.source} holds no {table.name} in any of the formats {EXPORT_FORMATS}.")
 
+    def _exported(self, table: Table) -> DataFrame:
+        if table not in EXPORTED:
+            # The limit tells the optimizer that there are no rows, so joins to them vanish.
+            return self.spark.createDataFrame([], table.schema).limit(0)
+        export_format = self._export_format(table)
+        return self.spark.read.load(f"{self.source}/{table.name}.{export_format}", export_format, table.schema)
+
+    def _dealt_out(self, rows: DataFrame, size: int) -> DataFrame:
+        cores = self.spark.sparkContext.defaultParallelism
+        tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+        return rows.repartition(tasks) if tasks > 1 and size < cores * _BYTES_PER_SPLIT else rows
+
     def _versions(self, table: Table) -> list[str]:
         """The table's complete folders from its newest snapshot on, oldest first."""
         if self._target is None:
@@ -154,22 +177,33 @@ class Warehouse:
                     break
         return versions
 
-    def _next_version(self, table: Table, kind: str) -> str:
+    def _write(self, table: Table, rows: DataFrame, label: str) -> str:
+        """Write ``rows`` to the table's next folder and return that."""
         taken = [int(name.split("-")[0]) for name in folders.children(self.spark, self.path(table.name))]
-        return self.path(f"{table.name}/{max(taken, default=0) + 1:06d}-{kind}")
+        folder = self.path(f"{table.name}/{max(taken, default=0) + 1:06d}-{label}")
+        if table.date_column:
+            # Rebalancing gives each date whole files while splitting a busy date over several tasks.
+            rows = rows.hint("rebalance", table.date_column)
+        rows.write.save(folder, table.file_format, partitionBy=table.date_column)
+        return folder
 
     def _load(self, table: Table, *versions: str) -> DataFrame:
-        return self.spark.read.load(list(versions), table.file_format, table.schema)
-
-    def _changes(self, table: Table, folder: str) -> DataFrame:
-        return self.spark.read.load(folder, table.file_format, f"{table.schema}, {_WITHDRAWN} boolean")
+        rows = self.spark.read.load(list(versions), table.file_format, table.schema)
+        return _conformed(table, rows) if table.date_column else rows
 
     def _latest_changes(self, table: Table, versions: list[str]) -> DataFrame:
+        """The last change to each key, which may be its withdrawal."""
+        changes = self.spark.read.load(versions, table.file_format, f"{table.schema}, {_WITHDRAWN} boolean")
         if len(versions) == 1:
-            return self._changes(table, versions[0])
-        changes = reduce(
-            DataFrame.union,
-            (self._changes(table, folder).withColumn("_age", F.lit(-n)) for n, folder in enumerate(versions)),
-        )
-        age = F.row_number().over(Window.partitionBy(*table.key).orderBy("_age"))
+            return changes
+        # The folders' numbers make a later change's file path sort higher.
+        age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc("_metadata.file_path")))
         return changes.withColumn("_age", age).where("_age = 1").drop("_age")
+
+    def _latest_dates(self, table: Table, versions: list[str]) -> DataFrame:
+        """Each date from the last folder that has it or is labelled with it."""
+        parts, replaced = [], set()
+        for folder in reversed(versions):
+            parts.append(self._load(table, folder).where(~F.col(table.date_column).cast("string").isin(replaced)))
+            replaced |= {name[-len("yyyy-mm-dd") :] for name in (folder, *folders.children(self.spark, folder))}
+        return reduce(DataFrame.union, parts)

@@ -83,7 +83,7 @@ class MicroBatch:
 
 
 def run(
-    warehouse: Warehouse, name: str, stream: DataFrame, handle: Callable[[MicroBatch], None], every: str | None
+    warehouse: Warehouse, name: str, stream: DataFrame, handle: Callable[[MicroBatch], object], every: str | None
 ) -> None:
     """Pass each micro-batch of ``stream`` to ``handle``, resuming from the checkpoint called ``name``."""
 

@@ -13,7 +13,13 @@ from callweave.sources.warehouse import Warehouse
 from callweave.streaming import batches
 from callweave.streaming.batches import MicroBatch
 
-__all__ = ["campaign_inactivity_stream", "failure_alert_stream", "retry_stream", "run_status_stream"]
+__all__ = [
+    "campaign_inactivity_stream",
+    "failure_alert_stream",
+    "retry_stream",
+    "run_status_stream",
+    "stale_call_stream",
+]
 
 CALLBACK_LOG = Table(
     "callback_log",
@@ -56,6 +62,9 @@ ACTIVITY_SLOTS = Table(
     "campaign_id bigint, slot bigint, first_at timestamp, last_at timestamp, webhook_count bigint, batch_id bigint",
 )
 CAMPAIGN_COMPLETIONS = Table("campaign_completions", ("campaign_id",), "campaign_id bigint, last_at timestamp")
+STALE_CALLS = Table(
+    "stale_calls", ("run_id", "last_at"), "run_id bigint, last_at timestamp, last_status string, stale_at timestamp"
+)
 
 # The callback statuses that lead to a retry, with the reason that each gives.
 RETRY_REASONS = {"busy": "busy", "no-answer": "no_answer"}
@@ -87,7 +96,7 @@ def run_status_stream(
     runs. Unreadable payloads and callbacks for unknown runs go to ``set_aside_webhooks``.
     """
     warehouse = Warehouse(spark, source, target)
-    stream = warehouse.stream(WEBHOOKS, files_per_batch).where("kind = 'status'")
+    stream = warehouse.stream(WEBHOOKS, files_per_batch, spread=True).where("kind = 'status'")
     batches.run(warehouse, "run_status", stream, _update_run_statuses, every)
     return warehouse.read(RUN_STATUSES)
 
@@ -116,7 +125,7 @@ def failure_alert_stream(
     withdraw an alert, but only a person resumes a campaign.
     """
     warehouse = Warehouse(spark, source, target)
-    stream = carriers.statuses(warehouse.stream(WEBHOOKS, files_per_batch)).where(carriers.is_closing())
+    stream = carriers.statuses(warehouse.stream(WEBHOOKS, files_per_batch, spread=True)).where(carriers.is_closing())
     batches.run(warehouse, "failure_alerts", stream, _update_alerts, every)
     return warehouse.read(FAILURE_ALERTS).drop("stint")
 
@@ -155,7 +164,7 @@ def retry_stream(
     """
     warehouse = Warehouse(spark, source, target)
     stream = (
-        carriers.statuses(warehouse.stream(WEBHOOKS, files_per_batch))
+        carriers.statuses(warehouse.stream(WEBHOOKS, files_per_batch, spread=True))
         .withColumn("reason", literal_map(RETRY_REASONS)[F.col("status")])
         .selectExpr("run_id", "ts as missed_at", "webhook_id as trigger_webhook_id", "reason")
         .where("reason is not null")
@@ -213,3 +222,25 @@ def campaign_inactivity_stream(
     stream = warehouse.stream(WEBHOOKS, files_per_batch).where("kind = 'status'").select("webhook_id", "run_id", "ts")
     batches.run(warehouse, "campaign_inactivity", stream, update, every)
     return report()
+
+
+def stale_call_stream(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    wait: str = "10 minutes",
+    files_per_batch: int | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Report calls whose carrier fell silent without ending them, so that their lines can be freed.
+
+    A missing callback can only be told by waiting for it, so unlike the other streams this one has
+    a watermark: a call goes to ``stale_calls`` once the stream is ``wait`` past its deadline, and a
+    callback later than that no longer changes the verdict. Its state ends with the call.
+    """
+    warehouse = Warehouse(spark, source, target)
+    statuses = carriers.statuses(warehouse.stream(WEBHOOKS, files_per_batch, spread=True)).withWatermark("ts", wait)
+    stale = watchdogs.stale_calls(statuses)
+    batches.run(warehouse, "stale_calls", stale, lambda batch: warehouse.upsert(STALE_CALLS, batch.rows), every)
+    return warehouse.read(STALE_CALLS)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callweave.functions import numbers
+from callweave.functions import jsons, numbers
 from callweave.operators import billing, lifecycle, pricing, watchdogs
 from callweave.operators.events import CONVERSATION_PREFIX
 from callweave.operators.runs import tenants, with_fields
@@ -139,6 +139,6 @@ def fold_run_updates(
         "is_completed",
         "recording_url",
         "total_cost_usd",
-        "gathered_context",
-        F.sort_array(F.json_object_keys("annotations")).alias("annotation_keys"),
+        jsons.dump_members(jsons.verbatim_members("gathered_context")).alias("gathered_context"),
+        F.sort_array(jsons.keys(jsons.parse("annotations"))).alias("annotation_keys"),
     )

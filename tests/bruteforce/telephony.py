@@ -198,3 +198,16 @@ def run_status_stream(db):
             tags = sorted({tag for status in missed for tag in ("not_connected", f"telephony_{status}")})
             ending = closing[0] if closing else Row()
             yield run_id, len(callbacks), bool(closing), ending.ts, ending.status, tags
+
+
+def stale_call_stream(db):
+    calls = {run_id: callbacks for run_id, callbacks in callbacks_by_run(db).items() if run_id is not None}
+    watermark = c.after(max(callbacks[-1].ts for callbacks in calls.values()), -600)
+    for run_id, callbacks in calls.items():
+        closed = False
+        for callback, following in zip(callbacks, [*callbacks[1:], None], strict=True):
+            closed, deadline = closed or callback.status in CLOSING, c.after(callback.ts, 1200)
+            if following is None or following.ts > deadline:
+                if not closed and deadline <= watermark:
+                    yield run_id, callback.ts, callback.status, deadline
+                closed = False

@@ -11,7 +11,7 @@ from pyspark import cloudpickle
 import tests
 from callweave import session
 from tests.bruteforce.common import Rows
-from tests.platform import Platform
+from tests.builders import Platform
 from tests.roughen import roughen
 
 # Models that tests define travel to the Python workers like the library's own task functions.

@@ -7,9 +7,9 @@ import pytest
 
 from callweave.plans import agents
 from callweave.sources.tables import DEFINITIONS, ORGANIZATIONS, WORKFLOWS
+from tests.builders import at, graph, node
 from tests.compare import assert_rows, tuples
 from tests.crashes import Crash, crash_before_write
-from tests.platform import at, graph, node
 
 START, STEP, END = node("s", "startCall"), node("a", "agentNode"), node("e", "endCall")
 

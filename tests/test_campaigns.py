@@ -8,9 +8,9 @@ import pytest
 
 from callweave.plans import campaigns
 from callweave.sources.tables import CAMPAIGNS, QUEUE
+from tests.builders import at, callback
 from tests.compare import tuples
 from tests.crashes import Crash, crash_before_write
-from tests.platform import at, callback
 
 GOOD_LIST = ' Phone_Number ,name,NAME\r\n+1001,a,"Ann\nLee"\r\n\r\n,b\r\n+1002\r\n+1003,c,d,extra'
 BAD_LIST = "phone_number\n+1\n2\n\n 2 \n"

@@ -6,8 +6,8 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from callweave.plans import conversations
+from tests.builders import at, event
 from tests.compare import tuples
-from tests.platform import at, event
 
 
 def test_a_timeline_merges_fragments_and_uses_each_measurement_once(platform):

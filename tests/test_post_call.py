@@ -11,9 +11,9 @@ import pytest
 from callweave.models import Reply
 from callweave.plans import billing, post_call, reviews
 from callweave.sources.tables import DEFINITIONS, RUNS
+from tests.builders import event, graph, node
 from tests.compare import tuples
 from tests.crashes import Crash, crash_before_write
-from tests.platform import event, graph, node
 
 GRADE = 'Sure:\n```json\n{"tags": ["SLOW", {"tag": "RUDE"}], "call_quality_score": 4, "summary": "Meh"}\n```'
 

@@ -5,8 +5,9 @@ from datetime import UTC, date, datetime
 
 from callweave.plans import reports
 from callweave.sources.tables import RUNS
+from tests.bruteforce import reports as plain
+from tests.builders import at
 from tests.compare import assert_rows, tuples
-from tests.platform import at
 
 
 def _call(outcome=None, seconds=None, **columns):
@@ -47,8 +48,6 @@ def test_reloading_a_date_leaves_the_others(platform):
         workflow_runs=[_call(seconds="n/a"), _call(state="lost", call_type="sideways", created_at=at(86_400))]
     )
     site.run(reports.ingest_runs)
-    other_day = site.target / "typed_runs" / "run_date=2024-03-02"
-    before = sorted(other_day.iterdir())
     assert site.rows(reports.RUN_ISSUES, "run_id", "issue") == [
         (1, "bad_duration"),
         (2, "unknown_call_type"),
@@ -62,9 +61,16 @@ def test_reloading_a_date_leaves_the_others(platform):
     )
     site.warehouse.upsert(RUNS, repaired)
     assert tuples(site.run(reports.ingest_runs, run_date="2024-03-01"), "run_id", "usage_seconds") == [(1, 5.0)]
-    assert sorted(other_day.iterdir()) == before
+    assert [path.name for path in site.target.glob("typed_runs/000002-*/run_date=*")] == ["run_date=2024-03-01"]
     assert site.rows(reports.RUN_ISSUES, "run_id") == [(2,), (2,)]
-    assert "usage_info" in site.spark.read.parquet(str(other_day)).columns
+    assert site.rows(reports.TYPED_RUNS, "usage_info") == site.rows(RUNS, "usage_info")
+
+
+def test_reports_from_the_ingested_runs_are_the_same(spark, rough, tmp_path):
+    reports.ingest_runs(spark, rough.folder, str(tmp_path))
+    assert_rows(reports.filter_runs(spark, rough.folder, str(tmp_path), ingested=True), plain.filter_runs(rough))
+    report = reports.daily_report(spark, rough.folder, str(tmp_path), report_date="2024-03-10", ingested=True)
+    assert_rows(report, (row for row in plain.daily_report(rough) if row[1] == date(2024, 3, 10)))
 
 
 def test_daily_detail_files_hold_exactly_the_runs_after_a_rerun(platform):

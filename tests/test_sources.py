@@ -17,7 +17,7 @@ from tests.compare import assert_rows, tuples
 NOTES = Table("notes", ("owner", "line"), "owner bigint, line bigint, text string")
 
 
-def test_changes_lie_over_the_export_until_they_are_compacted(spark, platform):
+def test_changes_lie_over_the_export_before_and_after_compaction(spark, platform):
     site = platform(workflows=[{"name": "one"}, {"name": "two"}, {"name": "three"}])
     warehouse = site.warehouse
 
@@ -32,7 +32,9 @@ def test_changes_lie_over_the_export_until_they_are_compacted(spark, platform):
 
     main(["compact", str(site.source), str(site.target), "workflows"])
     assert site.rows(WORKFLOWS, "workflow_id", "name") == expected
-    assert all("000004-snapshot" in name for name in warehouse.read(WORKFLOWS).inputFiles())
+    assert not any("-changes" in name for name in warehouse.read(WORKFLOWS).inputFiles())
+    site.add(workflows=[{"workflow_id": 6, "name": "exported later"}])
+    assert site.rows(WORKFLOWS, "workflow_id", "name") == [*expected, (6, "exported later")]
 
 
 def test_a_write_that_dies_changes_nothing(spark, platform):
@@ -72,11 +74,16 @@ def test_named_files_read_back_under_their_keys(spark, platform, tmp_path):
     )
 
 
-def test_a_date_that_is_now_empty_is_replaced_too(spark, tmp_path):
-    rows = spark.range(2).selectExpr("id", "date'2024-03-01' + int(id) as day")
-    files.write_by_date(rows, str(tmp_path), "day")
-    assert tuples(files.write_by_date(rows.limit(0), str(tmp_path), "day", only="2024-03-01")) == []
-    assert tuples(spark.read.parquet(str(tmp_path))) == [(1, date(2024, 3, 2))]
+def test_each_date_comes_from_its_last_write_even_if_that_is_empty(spark, platform):
+    site, days = platform(), Table("days", ("day",), "day date, id bigint", date_column="day")
+    rows = spark.range(3).selectExpr("id", "date'2024-03-01' + int(id) as day")
+    site.warehouse.replace_dates(days, rows)
+    site.warehouse.replace_dates(days, rows.where("id = 2").selectExpr("7 as id", "day"))
+    assert site.warehouse.replace_dates(days, rows.where("id > 0"), only="2024-03-01").isEmpty()
+    expected = [(date(2024, 3, 2), 1), (date(2024, 3, 3), 7)]
+    assert site.rows(days) == expected
+    site.warehouse.compact(days)
+    assert site.rows(days) == expected
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):
