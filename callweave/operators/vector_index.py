@@ -30,7 +30,7 @@ from callweave.sources.folders import materialize
 LISTS = 100
 SEED_VECTORS_PER_LIST = 100
 REFINING_PASSES = 2
-PROBES = 20
+PROBES = 25
 # Reading this many chunks is cheaper than choosing among them.
 MIN_CANDIDATES = 64
 

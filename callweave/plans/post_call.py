@@ -59,9 +59,8 @@ def close_calls(spark: SparkSession, source: str, target: str | None = None) ->
     return closed.select("run_id", "event_count", "has_user_speech", "call_tags")
 
 
-def _store_transcripts(warehouse: Warehouse, events: DataFrame) -> DataFrame:
-    """Write the transcripts of ``events`` that are new or changed, and record their keys on the runs."""
-    texts = conversations.transcripts(events)
+def _store_transcripts(warehouse: Warehouse, texts: DataFrame) -> DataFrame:
+    """Write those transcript ``texts`` that are new or changed, and record their keys on the runs."""
     stored = warehouse.read(TRANSCRIPTS).where("write_error is null")
     pending = texts.join(stored, ["run_id", "transcript"], "left_anti").withColumn("content", F.col("transcript"))
     warehouse.upsert(TRANSCRIPTS, write_text_files(pending, warehouse.target, report_errors=True))
@@ -81,7 +80,7 @@ def export_transcripts(spark: SparkSession, source: str, target: str | None = No
     and tried again next time; one whose call has gained events is replaced.
     """
     warehouse = Warehouse(spark, source, target)
-    return _store_transcripts(warehouse, warehouse.read(EVENTS)).drop("write_error")
+    return _store_transcripts(warehouse, conversations.transcripts(warehouse.read(EVENTS))).drop("write_error")
 
 
 def _fill_outbox(warehouse: Warehouse) -> None:
@@ -131,8 +130,9 @@ def complete_runs(
     """
     warehouse = Warehouse(spark, source, target)
     finished = runs.completed(warehouse.read(RUNS))
+    texts = conversations.transcripts(warehouse.read(EVENTS)).join(finished, "run_id", "left_semi")
     stages = (
-        lambda: _store_transcripts(warehouse, warehouse.read(EVENTS).join(finished, "run_id", "left_semi")),
+        lambda: _store_transcripts(warehouse, texts),
         lambda: review(warehouse, model, seed),
         lambda: _fill_outbox(warehouse),
         lambda: billing.book(warehouse, billing.settle(warehouse)),

@@ -1,6 +1,6 @@
 """Jobs that load, search, list and export runs."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import replace
 from datetime import date
 from urllib.parse import quote
@@ -163,7 +163,7 @@ def export_run_reports(
     source: str,
     target: str | None = None,
     *,
-    scopes: Sequence[str] = exports.SCOPES,
+    scope: str | None = None,
     start: Instant | None = None,
     end: Instant | None = None,
     rows_per_file: int = exports.ROWS_PER_FILE,
@@ -171,7 +171,9 @@ def export_run_reports(
     """Export a wide CSV report per campaign, workflow and organization under ``run_reports``.
 
     Each lists its runs from ``start`` to ``end``, newest first, with a column per extracted variable.
+    A ``scope`` of ``campaign``, ``workflow`` or ``organization`` exports only that kind of report.
     """
+    scopes = exports.SCOPES if scope is None else (scope,)
     warehouse = Warehouse(spark, source, target)
     in_range = filters.created_between(warehouse.spread(RUNS), start, end)
     reports = exports.run_reports(in_range, warehouse.read(WORKFLOWS), scopes)

@@ -17,15 +17,6 @@ from callweave.sources.tables import Table
 from callweave.sources.warehouse import Warehouse
 
 
-def _within_range_of(rows: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:
-    """``rows`` narrowed to the range of ids that ``wanted`` spans.
-
-    Ids grow as a stream goes on, so Parquet's statistics rule out most older files.
-    """
-    low, high = wanted.agg(F.min(id_column), F.max(id_column)).first()
-    return rows.where(F.col(id_column).between(F.lit(low), F.lit(high)))
-
-
 @dataclass(frozen=True)
 class MicroBatch:
     """The ``rows`` of one micro-batch, and the ways to fold them into state tables."""
@@ -34,23 +25,31 @@ class MicroBatch:
     rows: DataFrame
     batch_id: int
 
+    def near(self, table: Table, rows: DataFrame, id_column: str | None = None) -> DataFrame:
+        """``table`` narrowed to the range of ids that ``rows`` span, by default in its first key column.
+
+        Ids grow as a stream goes on, so Parquet's statistics rule out most older files. The first batch
+        takes in all history, and reads the table as it is.
+        """
+        stored, name = self.warehouse.read(table), id_column or table.key[0]
+        if self.batch_id == 0:
+            return stored
+        low, high = rows.agg(F.min(name), F.max(name)).first()
+        return stored.where(F.col(name).between(F.lit(low), F.lit(high)))
+
     def record(self, journal: Table, rows: DataFrame) -> DataFrame:
         """Append to ``journal`` those ``rows`` that it lacks, and return all that this batch added."""
         arrived = rows.distinct().withColumn("batch_id", F.lit(self.batch_id))
         if not self.warehouse.exists(journal):
             return self.warehouse.upsert(journal, arrived)
         arrived = materialize(arrived)
-        seen = _within_range_of(self.warehouse.read(journal), arrived, journal.key[0])
-        self.warehouse.upsert(journal, arrived.join(seen, list(journal.key), "left_anti"))
+        self.warehouse.upsert(journal, arrived.join(self.near(journal, arrived), list(journal.key), "left_anti"))
         return self.warehouse.read(journal).where(F.col("batch_id") == self.batch_id)
 
     def history(self, journal: Table, added: DataFrame, key: str) -> DataFrame:
         """Everything in ``journal`` for those values of ``key`` that were just ``added`` to."""
-        if self.batch_id == 0:
-            return self.warehouse.read(journal)
-        return _within_range_of(self.warehouse.read(journal), added, key).join(
-            added.select(key).distinct(), key, "left_semi"
-        )
+        nearby = self.near(journal, added, key)
+        return nearby if self.batch_id == 0 else nearby.join(added.select(key).distinct(), key, "left_semi")
 
     def keep_earliest(self, table: Table, candidates: DataFrame) -> DataFrame:
         """Store for each key of ``candidates`` the smaller of that row and the stored one, and return these.
@@ -79,7 +78,7 @@ class MicroBatch:
         self.warehouse.upsert(table, subtotals.withColumn("batch_id", F.lit(self.batch_id)))
 
     def _stored_for(self, table: Table, rows: DataFrame) -> DataFrame:
-        return _within_range_of(self.warehouse.read(table), rows, table.key[0]).join(rows, list(table.key), "left_semi")
+        return self.near(table, rows).join(rows, list(table.key), "left_semi")
 
 
 def run(

@@ -72,10 +72,10 @@ RETRY_REASONS = {"busy": "busy", "no-answer": "no_answer"}
 
 def _update_run_statuses(batch: MicroBatch) -> None:
     warehouse = batch.warehouse
-    runs = warehouse.read(RUNS)
     added = batch.record(CALLBACK_LOG, carriers.callback_copies(batch.rows))
-    strays = batch.rows.join(added.join(runs, "run_id", "left_anti"), "webhook_id", "left_semi").distinct()
-    set_aside = carriers.unreadable(batch.rows, "status").unionByName(strays.withColumn("reason", F.lit("unknown_run")))
+    runs = batch.near(RUNS, added)
+    strays = added.join(runs, "run_id", "left_anti").selectExpr("*", "'status' as kind", "'unknown_run' as reason")
+    set_aside = strays.unionByName(carriers.unreadable(batch.rows, "status"), allowMissingColumns=True)
     warehouse.upsert(SET_ASIDE_WEBHOOKS, set_aside)
 
     states = lifecycle.carrier_states(batch.history(CALLBACK_LOG, added, "run_id")).join(runs, "run_id", "left_semi")
@@ -104,7 +104,7 @@ def run_status_stream(
 def _update_alerts(batch: MicroBatch) -> None:
     warehouse = batch.warehouse
     campaigns = warehouse.read(CAMPAIGNS)
-    touched = batch.keep_earliest(CALL_OUTCOMES, breaker.call_outcomes(batch.rows, warehouse.read(RUNS)))
+    touched = batch.keep_earliest(CALL_OUTCOMES, breaker.call_outcomes(batch.rows, batch.near(RUNS, batch.rows)))
     changes = touched.groupBy("campaign_id").agg(F.min("ts").alias("changed_from"))
     alerts = breaker.revised_alerts(warehouse.read(CALL_OUTCOMES), campaigns, warehouse.read(FAILURE_ALERTS), changes)
     alerts = warehouse.refresh(FAILURE_ALERTS, alerts, scope=changes.select("campaign_id"))
@@ -133,7 +133,7 @@ def failure_alert_stream(
 def _update_retries(batch: MicroBatch) -> None:
     warehouse = batch.warehouse
     first_misses = (
-        batch.rows.join(warehouse.read(RUNS).select("run_id", "queued_run_id").dropna(), "run_id")
+        batch.rows.join(batch.near(RUNS, batch.rows).select("run_id", "queued_run_id").dropna(), "run_id")
         .groupBy("queued_run_id")
         .agg(F.min(F.struct("missed_at", "trigger_webhook_id", "reason")).alias("first"))
         .select("queued_run_id", "first.*")
@@ -212,7 +212,7 @@ def campaign_inactivity_stream(
 
     def update(batch: MicroBatch) -> None:
         activity = batch.rows.join(
-            warehouse.read(RUNS).select("run_id", "campaign_id").dropna(), "run_id"
+            batch.near(RUNS, batch.rows).select("run_id", "campaign_id").dropna(), "run_id"
         ).drop("run_id")
         slots = watchdogs.activity_slots(batch.record(ACTIVITY_LOG, activity))
         batch.accumulate(ACTIVITY_SLOTS, slots, first_at=F.min, last_at=F.max, webhook_count=F.sum)

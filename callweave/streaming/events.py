@@ -86,7 +86,7 @@ def usage_meter_stream(
 def _update_timeouts(batch: MicroBatch) -> None:
     warehouse = batch.warehouse
     added = batch.record(TIMING_LOG, batch.rows)
-    limits = watchdogs.call_limits(warehouse.read(RUNS), warehouse.read(DEFINITIONS))
+    limits = watchdogs.call_limits(batch.near(RUNS, added), warehouse.read(DEFINITIONS))
     flags = watchdogs.call_timeouts(batch.history(TIMING_LOG, added, "run_id"), limits)
     warehouse.refresh(TIMEOUT_FLAGS, flags, scope=added.select("run_id"))
 
@@ -111,8 +111,8 @@ def call_timeout_stream(
 
 def _update_runs(batch: MicroBatch) -> None:
     warehouse = batch.warehouse
-    runs = warehouse.read(RUNS)
     added = batch.record(UPDATE_LOG, batch.rows)
+    runs = batch.near(RUNS, added)
     warehouse.upsert(SET_ASIDE_UPDATES, added.join(runs, "run_id", "left_anti"))
     warehouse.upsert(RUNS, lifecycle.fold_updates(runs, batch.history(UPDATE_LOG, added, "run_id")))
 

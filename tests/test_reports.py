@@ -109,7 +109,7 @@ def test_each_run_report_has_its_own_header_and_reads_back(platform):
             call(1, 99, '{"too_late": 1}'),
         ]
     )
-    site.run(reports.export_run_reports, scopes=["workflow"], end=at(3))
+    site.run(reports.export_run_reports, scope="workflow", end=at(3))
     first, second = (_records(path) for path in sorted((site.target / "run_reports").rglob("*.csv")))
     assert [[record[0], *record[8:-2]] for record in first] == [
         ["Run ID", "zone", "a,b", "early", "Call Tags"],
