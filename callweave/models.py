@@ -71,7 +71,7 @@ class KeywordModel:
         tags = [{"tag": tag} for tag, present in cues.items() if present]
         return {
             "tags": tags,
-            "call_quality_score": 8 + min(mood, 2) * (mood > 0) - 2 * len(tags),
+            "call_quality_score": (10 if mood > 0 else 8) - 2 * len(tags),
             "summary": f"The caller spoke {len(said)} times.",
             "overall_sentiment": "positive" if mood > 0 else "negative" if mood < 0 else "neutral",
         }

@@ -37,12 +37,11 @@ PROCESSOR_WORDS = {"openai": ("openai", "gpt"), "groq": ("groq",), "deepgram": (
 _BILLED_INPUT_TOKENS = "prompt_tokens - 0.5 * cache_read_input_tokens + 0.25 * cache_creation_input_tokens"
 # A quantity times a price, narrow enough to keep 18 decimal places when divided by the unit count.
 _QUOTED = "decimal(34,16)"
-_USAGE_KEY = r"(?s)\A(.*?)\|\|\|(.*)"
 
 
-def _provider_named_in(name: str, words_by_provider: dict[str, tuple[str, ...]]) -> Column:
-    lowered = F.lower(name)
-    return F.coalesce(*(F.when(lowered.rlike("|".join(words)), p) for p, words in words_by_provider.items()))
+def _provider_named_in(lowered: Column, words_by_provider: dict[str, tuple[str, ...]]) -> Column:
+    hits = (F.when(lowered.contains(word), provider) for provider, words in words_by_provider.items() for word in words)
+    return F.coalesce(*hits)
 
 
 def _listing(provider: Column | str, model: Column | str) -> Column:
@@ -56,17 +55,18 @@ def _with_price(lines: DataFrame, prices: DataFrame) -> DataFrame:
         F.min(F.struct("provider_rank", "provider"))["provider"].alias("first_provider"),
         F.map_from_entries(F.collect_set(F.struct(_listing("provider", "model"), quote))).alias("price_list"),
     )
-    lacks_model = (F.col("service") == "tts") & F.lower("model").isin("none", "null", "")
+    lacks_model = (F.col("service") == "tts") & F.col("lowered").isin("none", "null", "")
     inferred = (
-        F.when(lacks_model, _provider_named_in("processor", PROCESSOR_WORDS))
+        F.when(lacks_model, _provider_named_in(F.lower("processor"), PROCESSOR_WORDS))
         .when(F.col("model") == "", "unknown")
-        .otherwise(_provider_named_in("model", MODEL_WORDS))
+        .otherwise(_provider_named_in(F.col("lowered"), MODEL_WORDS))
     )
     given = ["provider"] if "provider" in lines.columns else []
     default = F.lit("default")
     listings = [_listing(provider, model) for provider in ("provider", default) for model in ("model", default)]
     return (
         lookup(lines, broadcast_if_small(per_service), ["service"], "left")
+        .withColumn("lowered", F.lower("model"))
         .withColumns(
             {
                 "provider": F.coalesce(*given, inferred, "first_provider", F.lit("unknown")),
@@ -74,7 +74,7 @@ def _with_price(lines: DataFrame, prices: DataFrame) -> DataFrame:
             }
         )
         .withColumn("price", F.coalesce(*(F.col("price_list")[listing] for listing in listings)))
-        .drop("first_provider", "price_list")
+        .drop("lowered", "first_provider", "price_list")
     )
 
 
@@ -98,32 +98,38 @@ def price(lines: DataFrame, prices: DataFrame) -> DataFrame:
 
 def _with_usage(runs: DataFrame) -> DataFrame:
     """The runs whose usage is an object with at least one key, with it parsed."""
-    shape = jsons.object_shape("call_duration_seconds", **dict.fromkeys(SERVICES, jsons.MEMBERS))
+    shape = jsons.object_shape(
+        "call_duration_seconds",
+        llm=f"map<string, {jsons.object_shape(*PRICED_TOKENS)}>",
+        tts=jsons.MEMBERS,
+        stt=jsons.MEMBERS,
+    )
     with_keys = runs.where(F.col("usage_info").contains(":"))
     return with_computed(with_keys, usage=jsons.parse("usage_info", shape)).where("usage is not null")
 
 
-def _with_usage_lines(runs: DataFrame) -> DataFrame:
-    """One row per entry of a run's parsed ``usage``; a run without any keeps one, of no service."""
+def _usage_entries(service: str) -> Column:
+    """The entries of one service in a run's parsed ``usage``, with the amounts that it lacks as null."""
 
-    def entries(service: str) -> Column:
-        return F.transform(
-            or_no_elements(F.map_entries(f"usage.{service}")),
-            lambda entry: F.struct(
-                F.lit(service).alias("service"), entry["key"].alias("usage_key"), entry["value"].alias("amount")
-            ),
-        )
+    def line(entry: Column) -> Column:
+        value, absent = entry["value"], F.lit(None).cast("variant")
+        tokens = ((value[name] if service == "llm" else absent).alias(name) for name in PRICED_TOKENS)
+        quantity = (absent if service == "llm" else value).alias("quantity")
+        return F.struct(F.lit(service).alias("service"), entry["key"].alias("usage_key"), *tokens, quantity)
+
+    return F.transform(or_no_elements(F.map_entries(f"usage.{service}")), line)
 
+
+def _with_usage_lines(runs: DataFrame) -> DataFrame:
+    """One row per entry of a run's parsed ``usage``; a run without any keeps one, of no service."""
     has_model = F.col("usage_key").contains("|||")
     fields = {
-        "processor": F.regexp_extract("usage_key", _USAGE_KEY, 1),
-        "model": F.when(has_model, F.regexp_extract("usage_key", _USAGE_KEY, 2)).otherwise("unknown"),
-        "quantity": jsons.number(F.when(F.col("service") != "llm", F.col("amount")), default=0.0),
-        **{name: numbers.quantity(jsons.number("amount", name, 0.0)) for name in PRICED_TOKENS},
+        "processor": F.substring_index("usage_key", "|||", 1),
+        "model": F.when(has_model, F.substr("usage_key", F.instr("usage_key", "|||") + 3)).otherwise("unknown"),
+        **{name: jsons.number(name, default=0.0) for name in (*PRICED_TOKENS, "quantity")},
     }
-    return (
-        runs.select("*", F.inline_outer(F.concat(*map(entries, SERVICES)))).withColumns(fields).drop("usage", "amount")
-    )
+    entries = F.concat(*map(_usage_entries, SERVICES))
+    return runs.select("*", F.inline_outer(entries)).withColumns(fields).drop("usage")
 
 
 def usage_lines(runs: DataFrame) -> DataFrame:

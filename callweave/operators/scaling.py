@@ -14,6 +14,8 @@ from callweave.sources.folders import estimated_bytes, materialize
 # Running totals are computed slice by slice; a key has about 100,000 slices a year.
 TIME_SLICE_MICROS = 300 * MICROS_PER_SECOND
 ID_LANES = 4096
+# Ids given here lie far above the platform's own, so rows that it exports later cannot collide with them.
+ID_FLOOR = 2**48
 MAX_BROADCAST_BYTES = 4 * 1024 * 1024
 
 
@@ -55,7 +57,7 @@ def top_per_group(rows: DataFrame, groups: list[str], order: list[ColumnOrName],
 
 
 def numbered(rows: DataFrame, groups: list[str], order: list[ColumnOrName], name: str = "position") -> DataFrame:
-    """All rows, numbered from 1 within groups of any size. ``order`` must leave no ties.
+    """All rows, numbered from 1 within groups of any size. Groups are non-null and ``order`` leaves no ties.
 
     The rows are sorted into ranges of equal size, so a large group spans many tasks. A row's number
     is its place in its range plus the size of the group's earlier ranges.
@@ -103,7 +105,7 @@ def with_new_ids(rows: DataFrame, name: str, identity: list[str], taken: DataFra
     Rows are hashed into lanes that count independently, so the ids are nearly dense, need no
     global sort and come out the same when a task is retried.
     """
-    highest = taken.agg(or_default(F.max(name), 0)).scalar()
+    highest = taken.where(F.col(name) > ID_FLOOR).agg(or_default(F.max(name), ID_FLOOR)).scalar()
     lane = F.pmod(F.xxhash64(*identity), F.lit(ID_LANES))
     place = F.row_number().over(Window.partitionBy(lane).orderBy(*identity)).cast("bigint") - 1
     return rows.withColumn(name, place * ID_LANES + lane).withColumn(name, highest + F.col(name) + 1)

@@ -59,11 +59,11 @@ def close_calls(spark: SparkSession, source: str, target: str | None = None) ->
     return closed.select("run_id", "event_count", "has_user_speech", "call_tags")
 
 
-def _store_transcripts(warehouse: Warehouse, texts: DataFrame) -> DataFrame:
+def _store_transcripts(warehouse: Warehouse, texts: DataFrame, report_errors: bool = False) -> DataFrame:
     """Write those transcript ``texts`` that are new or changed, and record their keys on the runs."""
     stored = warehouse.read(TRANSCRIPTS).where("write_error is null")
     pending = texts.join(stored, ["run_id", "transcript"], "left_anti").withColumn("content", F.col("transcript"))
-    warehouse.upsert(TRANSCRIPTS, write_text_files(pending, warehouse.target, report_errors=True))
+    warehouse.upsert(TRANSCRIPTS, write_text_files(pending, warehouse.target, report_errors))
 
     index = warehouse.read(TRANSCRIPTS)
     keys = index.where("write_error is null").selectExpr("run_id", "file_key as transcript_key")
@@ -76,8 +76,8 @@ def _store_transcripts(warehouse: Warehouse, texts: DataFrame) -> DataFrame:
 def export_transcripts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Assemble a plain-text transcript of every call and store it as ``transcripts/<run id>.txt``.
 
-    The key is recorded on the run. A file that cannot be written is noted in ``transcript_index``
-    and tried again next time; one whose call has gained events is replaced.
+    The key is recorded on the run and in ``transcript_index``. A rerun replaces just the files of
+    calls that have gained events.
     """
     warehouse = Warehouse(spark, source, target)
     return _store_transcripts(warehouse, conversations.transcripts(warehouse.read(EVENTS))).drop("write_error")
@@ -132,7 +132,7 @@ def complete_runs(
     finished = runs.completed(warehouse.read(RUNS))
     texts = conversations.transcripts(warehouse.read(EVENTS)).join(finished, "run_id", "left_semi")
     stages = (
-        lambda: _store_transcripts(warehouse, texts),
+        lambda: _store_transcripts(warehouse, texts, report_errors=True),
         lambda: review(warehouse, model, seed),
         lambda: _fill_outbox(warehouse),
         lambda: billing.book(warehouse, billing.settle(warehouse)),

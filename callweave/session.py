@@ -22,6 +22,8 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark renders the plan anew at every adaptive step, by default in its longest form.
+    "spark.sql.ui.explainMode": "simple",
     # A stream repeats the same few hundred generated classes in every micro-batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Unlike the default encoding, this one has the statistics that let time filters skip files.
