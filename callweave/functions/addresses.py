@@ -8,27 +8,27 @@ from callweave.functions.columns import ColumnOrName, column, literal_map
 
 # International dial codes by ISO 3166 country code.
 DIAL_CODES = {
-    "AT": "43",
-    "AU": "61",
-    "BE": "32",
-    "BR": "55",
+    "US": "1",
     "CA": "1",
-    "CH": "41",
-    "DE": "49",
-    "DK": "45",
-    "ES": "34",
-    "FI": "358",
-    "FR": "33",
     "GB": "44",
-    "IE": "353",
     "IN": "91",
-    "IT": "39",
-    "LU": "352",
+    "AU": "61",
+    "DE": "49",
+    "FR": "33",
+    "BR": "55",
     "MX": "52",
+    "IT": "39",
+    "ES": "34",
     "NL": "31",
-    "NO": "47",
     "SE": "46",
-    "US": "1",
+    "NO": "47",
+    "DK": "45",
+    "FI": "358",
+    "CH": "41",
+    "AT": "43",
+    "BE": "32",
+    "LU": "352",
+    "IE": "353",
 }
 
 _PHONE_DIGITS = r"\A\+?([0-9]{8,15})\z"

@@ -5,6 +5,7 @@ shard is searched through its own inverted index and returns only its best pages
 on most pages does not turn into a row for every query and page.
 """
 
+from collections.abc import Iterator
 from functools import lru_cache, partial
 
 import numpy as np
@@ -74,47 +75,60 @@ class _Postings:
         return scores
 
 
-def _search_tile(k: int, queries: pa.Table, pages: pa.Table) -> pa.Table:
-    """The ``k`` best pages of a shard for each query. Every page has at least one section."""
-    pages = pages.sort_by([("page_order", "ascending"), ("file_key", "ascending")]).combine_chunks()
-    sections = pa.Table.from_struct_array(pc.list_flatten(pages["sections"]))
-    page_of = np.asarray(pc.list_parent_indices(pages["sections"]))
-    first_section = np.searchsorted(page_of, np.arange(pages.num_rows))
-    page_index = _Postings(pages, PAGE_FIELDS, PAGE_TERM_BONUS)
-    section_index = _Postings(sections, SECTION_FIELDS, SECTION_TERM_BONUS)
-    texts = {name: np.asarray(pages[name]) for name in PAGE_PHRASE_BONUSES}
-    contents = np.asarray(sections["content"])
-
-    hits = []
-    for query, phrase in enumerate(queries["phrase"].to_pylist()):
-        page_scores = sum(map(page_index.scores, phrase.split(" ")))
-        section_scores = sum(map(section_index.scores, phrase.split(" ")))
+class _Shard:
+    """Some of a tenant's pages, indexed. Every page has at least one section."""
+
+    def __init__(self, pages: pa.Table):
+        self.pages = pages.sort_by([("page_order", "ascending"), ("file_key", "ascending")]).combine_chunks()
+        self.sections = pa.Table.from_struct_array(pc.list_flatten(self.pages["sections"]))
+        self._page_of = np.asarray(pc.list_parent_indices(self.pages["sections"]))
+        self._first_sections = np.searchsorted(self._page_of, np.arange(pages.num_rows))
+        self._page_index = _Postings(self.pages, PAGE_FIELDS, PAGE_TERM_BONUS)
+        self._section_index = _Postings(self.sections, SECTION_FIELDS, SECTION_TERM_BONUS)
+        self._texts = {name: np.asarray(self.pages[name]) for name in PAGE_PHRASE_BONUSES}
+        self._texts["content"] = np.asarray(self.sections["content"])
+
+    def _has_phrase(self, phrase: str, field: str, rows: np.ndarray) -> np.ndarray:
+        return np.array([phrase in text for text in self._texts[field][rows]])
+
+    def best_pages(self, phrase: str, k: int) -> Iterator[tuple[int, int, int | None]]:
+        """The row, score and best section's row of the ``k`` best pages. Earlier ones win ties."""
+        terms = phrase.split(" ")
+        page_scores = sum(map(self._page_index.scores, terms))
+        section_scores = sum(map(self._section_index.scores, terms))
 
         # Phrases are sought only on the pages that their points could still lift into the top.
-        so_far = page_scores + np.maximum.reduceat(section_scores, first_section)
-        contends = so_far + _MOST_FOR_PHRASES >= np.sort(so_far)[-min(k, len(so_far))]
-        page_rows, section_rows = np.flatnonzero(contends), np.flatnonzero(contends[page_of])
-        in_section = np.array([phrase in text for text in contents[section_rows]])
-        totals = section_scores[section_rows] + SECTION_PHRASE_BONUS * in_section
-        by_page = np.lexsort((-totals, page_of[section_rows]))
-        best = by_page[np.searchsorted(page_of[section_rows], page_rows)]
-
-        bonus = BEST_SECTION_PHRASE_BONUS * in_section[best]
-        for name, points in reversed(PAGE_PHRASE_BONUSES.items()):
-            bonus = np.where([phrase in text for text in texts[name][page_rows]], points, bonus)
-        scores = page_scores[page_rows] + totals[best]
+        so_far = page_scores + np.maximum.reduceat(section_scores, self._first_sections)
+        last_place = -min(k, len(so_far))
+        contends = so_far + _MOST_FOR_PHRASES >= np.partition(so_far, last_place)[last_place]
+        pages, sections = np.flatnonzero(contends), np.flatnonzero(contends[self._page_of])
+
+        has_phrase = self._has_phrase(phrase, "content", sections)
+        section_scores = section_scores[sections] + SECTION_PHRASE_BONUS * has_phrase
+        owners = self._page_of[sections]
+        best = np.lexsort((-section_scores, owners))[np.searchsorted(owners, pages)]
+
+        bonus = np.select(
+            [*(self._has_phrase(phrase, field, pages) for field in PAGE_PHRASE_BONUSES), has_phrase[best]],
+            [*PAGE_PHRASE_BONUSES.values(), BEST_SECTION_PHRASE_BONUS],
+        )
+        scores = page_scores[pages] + section_scores[best]
         scores = np.where(scores > 0, scores + bonus, 0)
         for place in np.argsort(-scores, kind="stable")[: min(k, np.count_nonzero(scores))]:
-            section = section_rows[best[place]] if totals[best[place]] else None
-            hits.append((query, page_rows[place], scores[place], section))
+            yield pages[place], scores[place], sections[best[place]] if section_scores[best[place]] else None
+
 
+def _search_tile(k: int, queries: pa.Table, pages: pa.Table) -> pa.Table:
+    shard = _Shard(pages)
+    phrases = enumerate(queries["phrase"].to_pylist())
+    hits = [(query, *hit) for query, phrase in phrases for hit in shard.best_pages(phrase, k)]
     query_rows, page_rows, scores, section_rows = (pa.array([hit[n] for hit in hits], pa.int64()) for n in range(4))
     return pa.table(
         {
             **{name: queries[name].take(query_rows) for name in _QUERY},
-            **{name: pages[name].take(page_rows) for name in ("file_key", "page_order")},
+            **{name: shard.pages[name].take(page_rows) for name in ("file_key", "page_order")},
             "score": scores,
-            "section_slug": sections["slug"].take(section_rows),
+            "section_slug": shard.sections["slug"].take(section_rows),
         }
     )
 

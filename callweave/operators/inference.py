@@ -5,6 +5,7 @@ requests. Model calls are slow and cost money, so they are spread over all cores
 they are, and each is keyed by a hash under which its answer can be saved.
 """
 
+import math
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
@@ -19,6 +20,8 @@ from callweave.functions.columns import ColumnOrName, column
 from callweave.models import EmbeddingModel, LanguageModel
 from callweave.operators.scaling import lookup
 
+CALLS_PER_TASK = 50_000
+
 REPLY_SCHEMA = "prompt_hash string, reply string, error string, prompt_tokens bigint, completion_tokens bigint"
 VECTOR_SCHEMA = "text_hash string, embedding array<float>"
 
@@ -41,9 +44,16 @@ def text_hash(model: EmbeddingModel, text: ColumnOrName) -> Column:
     return F.sha2(F.concat(F.lit(f"{model.name}\n"), text), 256)
 
 
-def _unanswered(work: DataFrame, key: str, saved: DataFrame) -> DataFrame:
-    missing = work.distinct().join(saved, key, "left_anti")
-    return missing.repartition(work.sparkSession.sparkContext.defaultParallelism, key)
+def _waves(work: DataFrame, key: str, saved: DataFrame, per_task: int) -> Iterator[DataFrame]:
+    """The distinct ``work`` that is not ``saved``, all of it, in waves of one bounded task per core.
+
+    Saving each wave before the next bounds the paid work that a lost executor or job has to repeat.
+    """
+    cores = work.sparkSession.sparkContext.defaultParallelism
+    waves = math.ceil(work.count() / (cores * per_task))
+    for wave in range(waves):
+        share = work if waves == 1 else work.where(F.pmod(F.xxhash64(key), F.lit(waves)) == wave)
+        yield share.distinct().join(saved, key, "left_anti").repartition(cores, key)
 
 
 def _reply_to(model: LanguageModel, row: dict) -> dict:
@@ -70,12 +80,13 @@ def _ask_batches(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Ite
             yield pa.RecordBatch.from_pylist(replies, outcome).add_column(0, "prompt_hash", batch["prompt_hash"])
 
 
-def ask(prompts: DataFrame, model: LanguageModel, saved: DataFrame) -> DataFrame:
-    """The model's reply, or ``error``, for each distinct ``prompt`` that has no ``saved`` reply."""
+def ask(
+    prompts: DataFrame, model: LanguageModel, saved: DataFrame, per_task: int = CALLS_PER_TASK
+) -> Iterator[DataFrame]:
+    """Wave by wave, the model's reply or ``error`` for each distinct ``prompt`` that has no ``saved`` reply."""
     keyed = prompts.where("prompt is not null").select(prompt_hash(model, "prompt").alias("prompt_hash"), "prompt.*")
-    return _unanswered(keyed, "prompt_hash", saved.where("error is null")).mapInArrow(
-        partial(_ask_batches, model), REPLY_SCHEMA
-    )
+    for wave in _waves(keyed, "prompt_hash", saved.where("error is null"), per_task):
+        yield wave.mapInArrow(partial(_ask_batches, model), REPLY_SCHEMA)
 
 
 def with_answer(rows: DataFrame, asked: Column, model: LanguageModel, saved: DataFrame, name: str) -> DataFrame:
@@ -96,10 +107,13 @@ def _embed_batches(model: EmbeddingModel, batches: Iterator[pa.RecordBatch]) ->
             yield pa.record_batch({"text_hash": part["text_hash"], "embedding": vectors.to_lists(matrix)})
 
 
-def embed(rows: DataFrame, text: str, model: EmbeddingModel, saved: DataFrame) -> DataFrame:
-    """The model's vector for each distinct ``text`` of ``rows`` that has no ``saved`` vector."""
+def embed(
+    rows: DataFrame, text: str, model: EmbeddingModel, saved: DataFrame, per_task: int = CALLS_PER_TASK
+) -> Iterator[DataFrame]:
+    """Wave by wave, the model's vector for each distinct ``text`` of ``rows`` that has no ``saved`` vector."""
     keyed = rows.select(text_hash(model, text).alias("text_hash"), F.col(text).alias("text"))
-    return _unanswered(keyed, "text_hash", saved).mapInArrow(partial(_embed_batches, model), VECTOR_SCHEMA)
+    for wave in _waves(keyed, "text_hash", saved, per_task):
+        yield wave.mapInArrow(partial(_embed_batches, model), VECTOR_SCHEMA)
 
 
 def with_embedding(rows: DataFrame, text: str, model: EmbeddingModel, saved: DataFrame) -> DataFrame:

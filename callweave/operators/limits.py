@@ -20,6 +20,8 @@ DEFAULT_CALL_LIMIT = 2
 # A call whose ending was lost gives up its line after this long.
 MAX_OPEN_SECONDS = 1200
 
+_ALL_LINES = "all"
+
 
 def _with_covering(intervals: DataFrame, keys: list[str], name: str) -> DataFrame:
     """``intervals`` with the number of their key's intervals, ``start`` to ``end``, that cover their start."""
@@ -28,8 +30,7 @@ def _with_covering(intervals: DataFrame, keys: list[str], name: str) -> DataFram
         return F.struct(F.col(at).alias("start"), F.lit(amount).alias(name))
 
     changes = intervals.select(*keys, F.inline(F.array(change("start", 1), change("end", -1))))
-    levels = running_totals(changes.dropna(subset=keys), keys, ["start"], [name])
-    return intervals.join(levels, [*keys, "start"], "left")
+    return intervals.join(running_totals(changes, keys, ["start"], [name]), [*keys, "start"])
 
 
 def call_rates(runs: DataFrame, campaigns: DataFrame) -> DataFrame:
@@ -67,27 +68,33 @@ def concurrency(runs: DataFrame, campaigns: DataFrame, organizations: DataFrame,
 
     Rows also carry the limit that applied and the peaks of both counts.
     """
-    tenant, line = ["organization_id"], ["organization_id", "caller_number"]
-    calls = materialize(_open_intervals(runs, campaigns, organizations, statuses))
+    # Each call is counted twice over: among all of its tenant's lines, and on its own.
+    lines = F.array_compact(F.array(F.lit(_ALL_LINES), F.concat(F.lit("number "), "caller_number")))
+    group = ["organization_id", "line"]
+    calls = materialize(_open_intervals(runs, campaigns, organizations, statuses)).withColumn("line", F.explode(lines))
     # A call that closed before it started covers no instant, yet counts for itself.
-    uncounted = F.expr("int(start = end)")
-    on_line = _with_covering(calls, line, "covering").select(
-        "run_id", (F.col("covering") + uncounted).alias("open_on_number")
-    )
     counted = materialize(
-        _with_covering(calls, tenant, "covering")
-        .select("run_id", *line, "call_limit", (F.col("covering") + uncounted).alias("open_calls"))
-        .join(on_line, "run_id")
+        _with_covering(calls, group, "covering").selectExpr(
+            "run_id", *group, "call_limit", "covering + int(start = end) as open"
+        )
     )
-    tenant_peaks = counted.groupBy(*tenant).agg(F.max("open_calls").alias("organization_peak"))
-    line_peaks = counted.groupBy(*line).agg(F.max("open_on_number").alias("number_peak"))
-    return lookup(lookup(counted, tenant_peaks, tenant), line_peaks, line, "left").selectExpr(
-        "run_id",
-        "organization_id",
-        "open_calls",
-        "open_on_number",
-        "call_limit",
-        "open_calls > call_limit as over_limit",
-        "organization_peak",
-        "number_peak",
+    peaks = counted.groupBy(*group).agg(F.max("open").alias("peak"))
+    figures, is_tenant_wide = F.struct("open", "peak"), F.col("line") == _ALL_LINES
+    return (
+        lookup(counted, peaks, group)
+        .groupBy("run_id", "organization_id", "call_limit")
+        .agg(
+            F.max(F.when(is_tenant_wide, figures)).alias("tenant"),
+            F.max(F.when(~is_tenant_wide, figures)).alias("number"),
+        )
+        .selectExpr(
+            "run_id",
+            "organization_id",
+            "tenant.open as open_calls",
+            "number.open as open_on_number",
+            "call_limit",
+            "tenant.open > call_limit as over_limit",
+            "tenant.peak as organization_peak",
+            "number.peak as number_peak",
+        )
     )

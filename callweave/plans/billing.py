@@ -10,7 +10,7 @@ from callweave.functions.times import SNAPSHOT, Instant
 from callweave.operators import billing, daily, filters, listings, pricing
 from callweave.operators.filters import Filters
 from callweave.sources.tables import EVENTS, ORGANIZATIONS, PRICES, RUNS, WORKFLOWS, Table
-from callweave.sources.warehouse import Warehouse
+from callweave.sources.warehouse import RecentCalls, Warehouse
 
 __all__ = [
     "billing_cycle_ledger",
@@ -54,21 +54,22 @@ def costs_of(warehouse: Warehouse, runs: DataFrame) -> DataFrame:
 def settle(warehouse: Warehouse) -> DataFrame:
     """Write every run's cost, merge it into the runs whose stored cost differs, and return the costs."""
     runs = warehouse.spread(RUNS)
-    costs = warehouse.replace(RUN_COSTS, costs_of(warehouse, runs))
+    costs = warehouse.upsert(RUN_COSTS, costs_of(warehouse, runs))
     warehouse.upsert(RUNS, pricing.with_settled_costs(runs, costs))
     return costs
 
 
-def book(warehouse: Warehouse, costs: DataFrame) -> DataFrame:
-    """Bring the ledger up to date with the ``costs`` of all runs, and return its periods."""
-    return warehouse.upsert(LEDGER, billing.ledger(costs, warehouse.read(ORGANIZATIONS)))
+def settle_and_book(warehouse: Warehouse) -> None:
+    """Settle the runs, then bring the ledger up to date with all costs that were ever settled."""
+    settle(warehouse)
+    warehouse.upsert(LEDGER, billing.ledger(warehouse.read(RUN_COSTS), warehouse.read(ORGANIZATIONS)))
 
 
-def _periods_from(warehouse: Warehouse, since: Instant) -> DataFrame:
-    """The ledger periods that hold ``since`` or come later, without reading older runs."""
-    recent = filters.created_between(warehouse.spread(RUNS), times.as_datetime(since) - _LONGEST_PERIOD, None)
+def _periods(warehouse: Warehouse, since: Instant | None) -> DataFrame:
+    """All ledger periods or, without reading older runs, those that hold ``since`` or come later."""
+    recent = filters.created_between(warehouse.spread(RUNS), since and times.as_datetime(since) - _LONGEST_PERIOD, None)
     periods = billing.ledger(costs_of(warehouse, recent), warehouse.read(ORGANIZATIONS))
-    return periods.where(times.plus_seconds("period_end", F.lit(1)) > times.instant(since))
+    return periods.where(times.plus_seconds("period_end", F.lit(1)) > times.instant(since)) if since else periods
 
 
 def price_usage_lines(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -78,12 +79,15 @@ def price_usage_lines(spark: SparkSession, source: str, target: str | None = Non
     return as_doubles(priced.select("run_id", "service", "usage_key", "model", "provider", "priced", "cost_usd"))
 
 
-def settle_run_costs(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def settle_run_costs(
+    spark: SparkSession, source: str, target: str | None = None, *, since: Instant | None = None
+) -> DataFrame:
     """Cost every call from its usage and carrier price, and work out the tenant's charge.
 
-    The result is written to ``run_costs`` and merged into each run's ``cost_info``.
+    The result is written to ``run_costs`` and merged into each run's ``cost_info``. With ``since``,
+    earlier calls keep the costs that they were settled at.
     """
-    return as_doubles(settle(Warehouse(spark, source, target)).drop("workflow_id", "created_at"))
+    return as_doubles(settle(RecentCalls(spark, source, target, since)).drop("workflow_id", "created_at"))
 
 
 def billing_cycle_ledger(
@@ -95,9 +99,7 @@ def billing_cycle_ledger(
     it are left as they were booked.
     """
     warehouse = Warehouse(spark, source, target)
-    if since is None:
-        return as_doubles(book(warehouse, costs_of(warehouse, warehouse.spread(RUNS))))
-    return as_doubles(warehouse.upsert(LEDGER, _periods_from(warehouse, since)))
+    return as_doubles(warehouse.upsert(LEDGER, _periods(warehouse, since)))
 
 
 def quota_status(
@@ -105,7 +107,7 @@ def quota_status(
 ) -> DataFrame:
     """Show every tenant's quota use in its current period, and whether ``estimate`` more credits fit."""
     warehouse = Warehouse(spark, source, target)
-    return billing.quota_status(_periods_from(warehouse, as_of), warehouse.read(ORGANIZATIONS), as_of, estimate)
+    return billing.quota_status(_periods(warehouse, as_of), warehouse.read(ORGANIZATIONS), as_of, estimate)
 
 
 def usage_history(

@@ -52,7 +52,8 @@ def _requests(warehouse: Warehouse) -> DataFrame:
 
 def _embedded(warehouse: Warehouse, chunks: DataFrame, text: str, model: EmbeddingModel) -> DataFrame:
     """``chunks`` with the model's vector for their ``text``, which is saved first and never made twice."""
-    warehouse.upsert(SAVED_VECTORS, inference.embed(chunks, text, model, warehouse.read(SAVED_VECTORS)))
+    for vectors in inference.embed(chunks, text, model, warehouse.read(SAVED_VECTORS)):
+        warehouse.upsert(SAVED_VECTORS, vectors)
     return inference.with_embedding(chunks, text, model, warehouse.read(SAVED_VECTORS))
 
 

@@ -1,4 +1,7 @@
-"""Jobs for the work that follows a call: closing it, storing its transcript and notifying customers."""
+"""Jobs for the work that follows a call: closing it, storing its transcript and notifying customers.
+
+Given ``since``, a job looks only at the calls created from then on.
+"""
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -6,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callweave.functions.columns import zero_filled
+from callweave.functions.times import Instant
 from callweave.models import LanguageModel
 from callweave.operators import contexts, conversations, lifecycle, reviews, runs
 from callweave.plans import billing
 from callweave.plans.reviews import STAND_IN, review
 from callweave.sources.files import write_text_files
 from callweave.sources.tables import DEFINITIONS, EVENTS, RUNS, WORKFLOWS, Table
-from callweave.sources.warehouse import Warehouse
+from callweave.sources.warehouse import RecentCalls, Warehouse
 
 __all__ = ["close_calls", "complete_runs", "export_transcripts", "webhook_outbox"]
 
@@ -45,15 +49,17 @@ OUTBOX = Table(
 )
 
 
-def close_calls(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def close_calls(
+    spark: SparkSession, source: str, target: str | None = None, *, since: Instant | None = None
+) -> DataFrame:
     """Finish each call's record: store its ordered event log and derive its final tags.
 
     Logs go to ``run_event_logs``, the runs are written as completed with their tags, and outcome
     codes that a workflow has not had before are added to ``workflow_dispositions``.
     """
-    warehouse = Warehouse(spark, source, target)
+    warehouse = RecentCalls(spark, source, target, since)
     calls = warehouse.spread(RUNS)
-    logs = warehouse.replace(EVENT_LOGS, lifecycle.event_logs(warehouse.read(EVENTS), calls))
+    logs = warehouse.upsert(EVENT_LOGS, lifecycle.event_logs(warehouse.read(EVENTS), calls))
     closed = lifecycle.closed_runs(calls, logs)
     warehouse.insert_absent(DISPOSITION_CODES, runs.disposition_catalog(warehouse.upsert(RUNS, closed)))
     return closed.select("run_id", "event_count", "has_user_speech", "call_tags")
@@ -73,13 +79,15 @@ def _store_transcripts(warehouse: Warehouse, texts: DataFrame, report_errors: bo
     return index
 
 
-def export_transcripts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def export_transcripts(
+    spark: SparkSession, source: str, target: str | None = None, *, since: Instant | None = None
+) -> DataFrame:
     """Assemble a plain-text transcript of every call and store it as ``transcripts/<run id>.txt``.
 
     The key is recorded on the run and in ``transcript_index``. A rerun replaces just the files of
     calls that have gained events.
     """
-    warehouse = Warehouse(spark, source, target)
+    warehouse = RecentCalls(spark, source, target, since)
     return _store_transcripts(warehouse, conversations.transcripts(warehouse.read(EVENTS))).drop("write_error")
 
 
@@ -90,13 +98,15 @@ def _fill_outbox(warehouse: Warehouse) -> None:
     warehouse.insert_absent(OUTBOX, requests)
 
 
-def webhook_outbox(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def webhook_outbox(
+    spark: SparkSession, source: str, target: str | None = None, *, since: Instant | None = None
+) -> DataFrame:
     """Render the webhook request that each finished call owes to customer systems.
 
     Requests are written as JSON lines to ``webhook_outbox``, once per run and node, for a sender to
     pick up. Nothing is sent from here.
     """
-    warehouse = Warehouse(spark, source, target)
+    warehouse = RecentCalls(spark, source, target, since)
     _fill_outbox(warehouse)
     return warehouse.read(OUTBOX)
 
@@ -119,23 +129,30 @@ def _completion_summary(warehouse: Warehouse, finished: DataFrame) -> DataFrame:
 
 
 def complete_runs(
-    spark: SparkSession, source: str, target: str | None = None, *, model: LanguageModel = STAND_IN, seed: int = 0
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    model: LanguageModel = STAND_IN,
+    seed: int = 0,
+    since: Instant | None = None,
 ) -> DataFrame:
     """Run all post-call work in order, and return one summary row per completed run.
 
     Transcripts come first. Reviews precede webhooks, whose payloads can quote them, and costs come
     last because they include the reviews' tokens. What fails for one run is recorded with that run.
     If a whole stage fails, the later ones still run and the error is raised at the end. Every stage
-    does only what is still open, so the job can simply be started again.
+    does only what is still open, so the job can simply be started again. The ledger adds up all
+    calls settled so far, so the first run under a target should be one without ``since``.
     """
-    warehouse = Warehouse(spark, source, target)
+    warehouse = RecentCalls(spark, source, target, since)
     finished = runs.completed(warehouse.read(RUNS))
     texts = conversations.transcripts(warehouse.read(EVENTS)).join(finished, "run_id", "left_semi")
     stages = (
         lambda: _store_transcripts(warehouse, texts, report_errors=True),
         lambda: review(warehouse, model, seed),
         lambda: _fill_outbox(warehouse),
-        lambda: billing.book(warehouse, billing.settle(warehouse)),
+        lambda: billing.settle_and_book(warehouse),
     )
     failures = []
     for stage in stages:

@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callweave.functions import strings
+from callweave.functions.times import Instant
 from callweave.models import KeywordModel, LanguageModel
 from callweave.operators import annotations, conversations, extraction, inference, metrics, reviews
 from callweave.sources.folders import materialize
 from callweave.sources.tables import DEFINITIONS, EVENTS, RUNS, Table
-from callweave.sources.warehouse import Warehouse
+from callweave.sources.warehouse import RecentCalls, Warehouse
 
 __all__ = [
     "extract_call_variables",
@@ -45,7 +46,8 @@ def _answered(warehouse: Warehouse, model: LanguageModel, rows: DataFrame, **pro
     """``rows`` with the model's answer to each of the named ``prompts``, asking only unsaved ones."""
     rows = materialize(rows)
     asked = rows.select(F.explode(F.array(*prompts.values())).alias("prompt"))
-    warehouse.upsert(MODEL_REPLIES, inference.ask(asked, model, warehouse.read(MODEL_REPLIES)))
+    for replies in inference.ask(asked, model, warehouse.read(MODEL_REPLIES)):
+        warehouse.upsert(MODEL_REPLIES, replies)
     for name, prompt in prompts.items():
         rows = inference.with_answer(rows, prompt, model, warehouse.read(MODEL_REPLIES), name)
     return rows
@@ -80,7 +82,13 @@ def qa_eligibility(spark: SparkSession, source: str, target: str | None = None,
 
 
 def review_calls(
-    spark: SparkSession, source: str, target: str | None = None, *, model: LanguageModel = STAND_IN, seed: int = 0
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    model: LanguageModel = STAND_IN,
+    seed: int = 0,
+    since: Instant | None = None,
 ) -> DataFrame:
     """Have a model grade every step of the eligible calls that are not reviewed yet.
 
@@ -88,7 +96,8 @@ def review_calls(
     step is for, and one of what was said before it. Results and their tags go into the runs'
     annotations. A failed model call gives a row with an ``error``, not a failed job.
     """
-    return review(Warehouse(spark, source, target), model, seed).drop("node_name", "prompt_tokens", "completion_tokens")
+    graded = review(RecentCalls(spark, source, target, since), model, seed)
+    return graded.drop("node_name", "prompt_tokens", "completion_tokens")
 
 
 def summarize_nodes(
@@ -123,14 +132,19 @@ def summarize_prior_conversation(
 
 
 def extract_call_variables(
-    spark: SparkSession, source: str, target: str | None = None, *, model: LanguageModel = STAND_IN
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    model: LanguageModel = STAND_IN,
+    since: Instant | None = None,
 ) -> DataFrame:
     """Have a model extract each agent's variables from the calls that lack them.
 
     Returns one row per call and variable with its value as JSON, and merges the values into the
     runs' gathered context.
     """
-    warehouse = Warehouse(spark, source, target)
+    warehouse = RecentCalls(spark, source, target, since)
     runs = warehouse.spread(RUNS)
     prompts = extraction.extraction_prompts(
         runs, warehouse.spread(DEFINITIONS), conversations.histories(warehouse.read(EVENTS))

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from callweave import session
+from callweave.functions import times
 from callweave.sources import folders
-from callweave.sources.tables import EXPORTED, Table
+from callweave.sources.tables import EVENTS, EXPORTED, RUNS, Table
 
 EXPORT_FORMATS = ("parquet", "orc", "json")
 
@@ -207,3 +208,23 @@ class Warehouse:
             parts.append(self._load(table, folder).where(~F.col(table.date_column).cast("string").isin(replaced)))
             replaced |= {name[-len("yyyy-mm-dd") :] for name in (folder, *folders.children(self.spark, folder))}
         return reduce(DataFrame.union, parts)
+
+
+class RecentCalls(Warehouse):
+    """A warehouse that shows only the runs created from ``since`` on, if that is given, and their events.
+
+    Both bounds reach the file scans, so a job that runs every hour does not read all history.
+    """
+
+    def __init__(self, spark: SparkSession, source: str, target: str | None, since: times.Instant | None):
+        super().__init__(spark, source, target)
+        self._since = None if since is None else times.instant(since)
+
+    def read(self, table: Table) -> DataFrame:
+        """The current rows of ``table`` that belong to recent calls, or to no call."""
+        rows = super().read(table)
+        if self._since is not None and table == RUNS:
+            return rows.where(F.col("created_at") >= self._since)
+        if self._since is not None and table == EVENTS:
+            return rows.where(F.col("received_at") >= self._since).join(self.read(RUNS), "run_id", "left_semi")
+        return rows

@@ -9,9 +9,19 @@ from tests.bruteforce.common import Row, number, obj, string
 
 TOKENS = ["prompt_tokens", "completion_tokens", "cache_read_input_tokens", "cache_creation_input_tokens"]
 SERVICES = ("llm", "tts", "stt")
-BY_MODEL = "gpt:openai whisper:openai openai:openai groq:groq eleven:elevenlabs deepgram:deepgram nova:deepgram"
-BY_MODEL += " phonecall:deepgram general:deepgram"
-BY_PROCESSOR = "openai:openai gpt:openai groq:groq deepgram:deepgram"
+# The provider that a word in a model's or processor's name stands for; the first hit counts.
+BY_MODEL = {
+    "gpt": "openai",
+    "whisper": "openai",
+    "openai": "openai",
+    "groq": "groq",
+    "eleven": "elevenlabs",
+    "deepgram": "deepgram",
+    "nova": "deepgram",
+    "phonecall": "deepgram",
+    "general": "deepgram",
+}
+BY_PROCESSOR = {"openai": "openai", "gpt": "openai", "groq": "groq", "deepgram": "deepgram"}
 
 
 def _priced(db, service, processor, model, amounts):
@@ -19,7 +29,7 @@ def _priced(db, service, processor, model, amounts):
     name, rules = model, BY_MODEL
     if service == "tts" and model.lower() in ("none", "null", ""):
         model, name, rules = "default", processor, BY_PROCESSOR
-    hits = [rule.split(":")[1] for rule in rules.split() if rule.split(":")[0] in name.lower()]
+    hits = [provider for word, provider in rules.items() if word in name.lower()]
     listed = [provider for _, provider in sorted((price.provider_rank, price.provider) for price in prices.values())]
     provider = [*hits, *listed, "unknown"][0] if model else "unknown"
     price = c.first(*(prices.get((one, other)) for one in (provider, "default") for other in (model, "default")))

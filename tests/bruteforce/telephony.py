@@ -5,11 +5,30 @@ import re
 from tests.bruteforce import common as c
 from tests.bruteforce.common import Row, obj, string
 
-CODES = dict(
-    entry.split(":")
-    for entry in """US:1 CA:1 GB:44 IN:91 AU:61 DE:49 FR:33 BR:55 MX:52 IT:39 ES:34 NL:31 SE:46 NO:47 DK:45 FI:358
-    CH:41 AT:43 BE:32 LU:352 IE:353""".split()
-)
+# International dial codes by country.
+CODES = {
+    "US": "1",
+    "CA": "1",
+    "GB": "44",
+    "IN": "91",
+    "AU": "61",
+    "DE": "49",
+    "FR": "33",
+    "BR": "55",
+    "MX": "52",
+    "IT": "39",
+    "ES": "34",
+    "NL": "31",
+    "SE": "46",
+    "NO": "47",
+    "DK": "45",
+    "FI": "358",
+    "CH": "41",
+    "AT": "43",
+    "BE": "32",
+    "LU": "352",
+    "IE": "353",
+}
 CLOSING = ("completed", "failed", "busy", "no-answer", "canceled", "error")
 
 # Call id, from, to, direction and seconds of a callback; '-' is a field that the carrier lacks.
@@ -32,6 +51,34 @@ INBOUND_KEYS = {
     "cloudonix": "Session/CallSid/SessionData.token Domain/AccountSid From To FromCountry ToCountry",
     "ari": "id - caller.number dialplan.exten - -",
 }
+# What the carriers' own status words, events and hang-up causes mean.
+PLIVO = {
+    "in-progress": "answered",
+    "ring": "ringing",
+    "hangup": "completed",
+    "stopstream": "completed",
+    "cancel": "canceled",
+    "cancelled": "canceled",
+    "timeout": "no-answer",
+}
+VONAGE = {"started": "initiated", "complete": "completed", "timeout": "no-answer", "rejected": "busy"}
+TELNYX = {
+    "call.initiated": "initiated",
+    "call.answered": "in-progress",
+    "call.machine.detection.ended": "machine-detected",
+    "streaming.started": "streaming-started",
+    "streaming.stopped": "streaming-stopped",
+}
+TELNYX_CAUSES = {
+    "busy": "busy",
+    "no_answer": "no-answer",
+    "timeout": "no-answer",
+    "call_rejected": "failed",
+    "unallocated_number": "failed",
+}
+CLOUDONIX = {"answer": "completed", "cancel": "canceled", "congestion": "failed", "noanswer": "no-answer"}
+ARI_TYPES = {"StasisStart": "answered", "StasisEnd": "completed", "ChannelDestroyed": "completed"}
+ARI_STATES = {"Up": "answered", "Down": "completed", "Ring": "ringing", "Unavailable": "failed"}
 
 
 def normalized(address, country=None):
@@ -70,33 +117,24 @@ def _readable(db, kind):
             yield webhook, c.at(obj(webhook.payload), inner)
 
 
-def _meaning(word, table):
-    return dict(entry.split(">") for entry in table.split()).get(word)
-
-
 def _status(provider, doc):
     if provider == "plivo":
         word = (_text(doc, "CallStatus/Event") or "").lower()
-        table = "in-progress>answered ring>ringing hangup>completed stopstream>completed cancel>canceled"
-        return _meaning(word, f"{table} cancelled>canceled timeout>no-answer") or word
+        return PLIVO.get(word, word)
     if provider == "vonage":
         word = string(doc, "status", "")
-        return _meaning(word, "started>initiated complete>completed timeout>no-answer rejected>busy") or word
+        return VONAGE.get(word, word)
     if provider == "telnyx":
         word = string(doc, "data.event_type", "").replace("_", ".")
         if word == "call.hangup":
-            table = "busy>busy no_answer>no-answer timeout>no-answer call_rejected>failed unallocated_number>failed"
-            return _meaning(string(doc, "data.payload.hangup_cause"), table) or "completed"
-        table = "call.initiated>initiated call.answered>in-progress call.machine.detection.ended>machine-detected"
-        table += " streaming.started>streaming-started streaming.stopped>streaming-stopped"
-        return _meaning(word, table) or word
+            return TELNYX_CAUSES.get(string(doc, "data.payload.hangup_cause"), "completed")
+        return TELNYX.get(word, word)
     if provider == "cloudonix":
         word = string(doc, "disposition", "").lower()
-        return _meaning(word, "answer>completed cancel>canceled congestion>failed noanswer>no-answer") or word
+        return CLOUDONIX.get(word, word)
     if provider == "ari":
         state = string(doc, "channel.state", "")
-        event = _meaning(string(doc, "type"), "StasisStart>answered StasisEnd>completed ChannelDestroyed>completed")
-        return event or _meaning(state, "Up>answered Down>completed Ring>ringing Unavailable>failed") or state.lower()
+        return ARI_TYPES.get(string(doc, "type")) or ARI_STATES.get(state, state.lower())
     return string(doc, "CallStatus", "")
 
 

@@ -74,7 +74,8 @@ def graph(*nodes: dict, edges: str = "", **other_keys) -> dict:
 
 def event(kind: str, seconds: float = 0, run_id: int = 1, **payload) -> dict:
     """A conversation event row; ``kind`` is its type without the common prefix."""
-    return {"run_id": run_id, "event_type": f"rtf-{kind}", "ts": at(seconds), "payload": payload}
+    times = {"ts": at(seconds), "received_at": at(seconds)}
+    return {"run_id": run_id, "event_type": f"rtf-{kind}", "payload": payload, **times}
 
 
 def callback(run_id: int, status: str, seconds: float = 0) -> dict:

@@ -1,4 +1,4 @@
-"""Document ingestion, embeddings, and exact and approximate vector search."""
+"""Document ingestion, embeddings, and exact and approximate vector search. Uploads here are made up."""
 
 import numpy as np
 import pytest

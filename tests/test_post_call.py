@@ -7,11 +7,13 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from callweave.models import Reply
+from callweave.operators import inference
 from callweave.plans import billing, post_call, reviews
 from callweave.sources.tables import DEFINITIONS, RUNS
-from tests.builders import event, graph, node
+from tests.builders import at, event, graph, node
 from tests.compare import tuples
 from tests.crashes import Crash, crash_before_write
 
@@ -86,6 +88,15 @@ def test_reviews_fill_the_prompt_survive_failures_and_reuse_replies(platform, mo
     assert skipped["qa_q"] == {"skipped": True, "reason": "too_short"}
 
 
+def test_waves_together_ask_every_distinct_prompt_once(spark, platform, model):
+    prompts = spark.range(90).select(inference.prompt("summary", "", F.expr("string(id % 60)")).alias("prompt"))
+    saved = platform().warehouse.read(reviews.MODEL_REPLIES)
+    waves = [tuples(wave, "reply") for wave in inference.ask(prompts, model, saved, per_task=10)]
+    assert len(waves) > 1
+    assert sorted(reply for wave in waves for (reply,) in wave) == sorted(f"<{number}>" for number in range(60))
+    assert len(model.requests()) == 60
+
+
 def test_sampling_keeps_its_rate_whatever_else_is_in_the_table(platform):
     site = platform(
         workflow_definitions=[graph(*(node(str(rate), "qa", qa_sample_rate=rate) for rate in (0, 30, 100)))],
@@ -167,6 +178,15 @@ def test_a_transcript_is_replaced_when_its_call_gains_events(platform):
     assert site.rows(RUNS, "transcript_key") == [("transcripts/1.txt",)]
 
 
+def test_calls_from_before_since_are_left_alone_even_if_they_went_on(platform):
+    site = platform(
+        workflow_runs=[{}, {"created_at": at(2)}],
+        run_events=[event("bot-text", 1), event("bot-text", 3), event("bot-text", 3, run_id=2)],
+    )
+    assert tuples(site.run(post_call.export_transcripts, since=at(2)), "run_id") == [(2,)]
+    assert site.rows(RUNS, "transcript_key") == [(None,), ("transcripts/2.txt",)]
+
+
 def test_webhook_bodies_keep_numbers_and_the_last_of_colliding_keys(platform):
     hook = node("w", "webhook", endpoint_url="https://hooks.example", payload_template="TEMPLATE")
     template = (
