@@ -7,6 +7,7 @@ from callweave.functions.columns import ColumnOrName, column
 
 # Narrow enough that a product with a price keeps 16 decimal places.
 QUANTITY = "decimal(30,15)"
+LARGEST_QUANTITY = 1e15
 # Leaves a sum 20 whole digits and a quotient by a count 18 decimal places.
 EXACT = "decimal(38,18)"
 
@@ -19,7 +20,7 @@ def exact(value: ColumnOrName) -> Column:
 
 
 def quantity(value: ColumnOrName) -> Column:
-    """A metered amount as a decimal that is ready to be multiplied by a price."""
+    """A metered amount as a decimal that is ready to be multiplied by a price; null if it is absurdly large."""
     return column(value).try_cast(QUANTITY)
 
 
@@ -39,8 +40,9 @@ def whole(value: ColumnOrName) -> Column:
 
 
 def rounded_mean(value: ColumnOrName, places: int) -> Column:
-    """Aggregate: the exact mean of the non-null values, rounded half-even."""
-    return rounded(F.try_divide(F.try_sum(exact(value)), F.count(value)), places)
+    """Aggregate: the mean of the non-null values, rounded half-even. It is exact if they fit a decimal."""
+    exact_mean = F.when(F.max(F.abs(value)) < LARGEST_QUANTITY, F.try_sum(exact(value)) / F.count(value))
+    return F.coalesce(rounded(exact_mean, places), rounded(F.avg(value), places))
 
 
 def percent(part: ColumnOrName, total: ColumnOrName, places: int = 2) -> Column:

@@ -70,7 +70,7 @@ def ledger(costs: DataFrame, organizations: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("run_count"),
             F.sum("credits").alias("used_credits"),
-            F.sum(numbers.whole("duration_seconds")).alias("duration_seconds"),
+            F.try_sum(numbers.whole("duration_seconds")).alias("duration_seconds"),
             or_default(F.sum("charge_usd"), 0).alias("used_amount_usd"),
         )
     )

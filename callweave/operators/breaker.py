@@ -11,7 +11,7 @@ from callweave.functions import jsons, times
 from callweave.functions.columns import or_default, or_no_elements
 from callweave.operators.campaigns import with_metadata
 from callweave.operators.carriers import is_closing
-from callweave.operators.scaling import lookup, running_totals, top_per_group
+from callweave.operators.scaling import broadcast_if_small, lookup, running_totals, top_per_group
 from callweave.sources.folders import materialize
 
 # Busy, unanswered and canceled calls are the contact's doing, so they count as successes.
@@ -123,7 +123,7 @@ def revised_alerts(outcomes: DataFrame, campaigns: DataFrame, alerts: DataFrame,
     standing = alerts.join(changes, "campaign_id").where("alert_at < changed_from").select(alerts.columns)
     in_reach = F.expr("unix_micros(changed_from) - unix_micros(ts) <= span")
     watched = breaker_settings(campaigns).join(changes, "campaign_id")
-    relevant = lookup(outcomes, watched, ["campaign_id"]).where(in_reach | F.col("is_failure"))
+    relevant = lookup(outcomes, broadcast_if_small(watched), ["campaign_id"]).where(in_reach | F.col("is_failure"))
     relevant = materialize(_with_stints(relevant, campaigns.join(changes, "campaign_id", "left_semi")))
 
     breaches = materialize(

@@ -9,6 +9,7 @@ from callweave.functions import numbers, strings, times
 from callweave.functions.columns import or_default
 from callweave.operators.filters import created_between
 from callweave.operators.runs import completed, is_transfer, with_fields
+from callweave.operators.scaling import broadcast_if_small
 
 TOP_DISPOSITIONS = 5
 # Call-length buckets by their lower bound in seconds, which is included.
@@ -22,7 +23,7 @@ def _workflow_zones(workflows: DataFrame, organizations: DataFrame, timezone: st
     zone = times.zone_or_utc("timezone" if timezone is None else F.lit(timezone))
     tenants = organizations.select("organization_id", "price_per_second_usd", zone.alias("zone"))
     named = workflows.select("workflow_id", "organization_id", F.col("name").alias("workflow_name"))
-    return named.join(tenants, "organization_id")
+    return broadcast_if_small(named.join(tenants, "organization_id"))
 
 
 def local_runs(

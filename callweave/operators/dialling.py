@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from callweave.functions import jsons, numbers, times
 from callweave.operators.campaigns import calling_hours, with_hours_check
-from callweave.operators.scaling import lookup, top_per_group, with_computed, with_new_ids
+from callweave.operators.scaling import broadcast_if_small, lookup, top_per_group, with_computed, with_new_ids
 
 BATCH_SIZE = 10
 # What makes an attempt unique, whatever id it is given.
@@ -74,7 +74,7 @@ def call_contexts(queue: DataFrame, campaigns: DataFrame, phone_numbers: DataFra
     )
     return (
         waiting.where("phone_number != ''")
-        .join(lines, "campaign_id")
+        .join(broadcast_if_small(lines), "campaign_id")
         .select(
             "queued_run_id",
             "campaign_id",

@@ -13,7 +13,7 @@ from callweave.functions.times import MICROS_PER_SECOND
 from callweave.operators.campaigns import with_metadata
 from callweave.operators.carriers import is_closing
 from callweave.operators.runs import with_fields
-from callweave.operators.scaling import lookup, running_totals
+from callweave.operators.scaling import broadcast_if_small, lookup, running_totals
 from callweave.sources.folders import materialize
 
 DEFAULT_CALL_LIMIT = 2
@@ -58,7 +58,7 @@ def _open_intervals(runs: DataFrame, campaigns: DataFrame, organizations: DataFr
     return (
         with_fields(runs.where("campaign_id is not null"), "caller_number")
         .join(endings, "run_id")
-        .join(limits, "campaign_id")
+        .join(broadcast_if_small(limits), "campaign_id")
         .select("run_id", "organization_id", "caller_number", "call_limit", start.alias("start"), end.alias("end"))
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from callweave.functions import numbers, strings
 from callweave.functions.columns import or_default, zero_filled
 from callweave.operators.runs import newest_first, tenants, with_fields
-from callweave.operators.scaling import numbered, top_per_group
+from callweave.operators.scaling import broadcast_if_small, numbered, top_per_group
 
 PAGE_SIZE = 50
 
@@ -22,7 +22,7 @@ def all_runs(runs: DataFrame, workflows: DataFrame, organizations: DataFrame, pa
         .select("workflow_id", F.col("name").alias("workflow_name"), "user_id", "owner_organization_id")
         .join(organizations.select("organization_id"), F.expr("owner_organization_id = organization_id"), "left")
     )
-    listed = runs.join(owners, "workflow_id").select(
+    listed = runs.join(broadcast_if_small(owners), "workflow_id").select(
         F.lit("all").alias("listing"), "run_id", "workflow_name", "user_id", "organization_id", "created_at"
     )
     return numbered(listed, ["listing"], newest_first()).select(
@@ -87,7 +87,7 @@ def usage_pages(runs: DataFrame, workflows: DataFrame, page_size: int = PAGE_SIZ
         .agg(
             F.count("*").alias("total_runs"),
             F.sum("credits").cast("double").alias("total_credits"),
-            F.sum("seconds").alias("total_seconds"),
+            F.try_sum("seconds").alias("total_seconds"),
         )
     )
     newest = top_per_group(runs.join(owners, "workflow_id"), ["organization_id"], newest_first(), page_size, "position")
@@ -104,7 +104,7 @@ def usage_pages(runs: DataFrame, workflows: DataFrame, page_size: int = PAGE_SIZ
             customer.alias("phone_number"),
             strings.first_filled("called_number", "phone_number").alias("called_number"),
             F.sum("credits").over(whole_page).cast("double").alias("page_credits"),
-            F.sum("seconds").over(whole_page).alias("page_seconds"),
+            F.try_sum("seconds").over(whole_page).alias("page_seconds"),
         )
         .join(totals, "organization_id")
     )

@@ -37,6 +37,8 @@ PROCESSOR_WORDS = {"openai": ("openai", "gpt"), "groq": ("groq",), "deepgram": (
 _BILLED_INPUT_TOKENS = "prompt_tokens - 0.5 * cache_read_input_tokens + 0.25 * cache_creation_input_tokens"
 # A quantity times a price, narrow enough to keep 18 decimal places when divided by the unit count.
 _QUOTED = "decimal(34,16)"
+# A join on a handful of services spreads badly, so a list of this size is broadcast whatever the session's limit.
+_PRICE_LIST_BYTES = 1024 * 1024
 
 
 def _provider_named_in(lowered: Column, words_by_provider: dict[str, tuple[str, ...]]) -> Column:
@@ -50,7 +52,9 @@ def _listing(provider: Column | str, model: Column | str) -> Column:
 
 def _with_price(lines: DataFrame, prices: DataFrame) -> DataFrame:
     """``lines`` with their ``provider`` and ``price``, and ``default`` for a missing speech model."""
-    quote = F.struct("input_price", "output_price", "per_units")
+    quote = F.struct(
+        "input_price", or_default("output_price", 0).cast("decimal(14,8)").alias("output_price"), "per_units"
+    )
     per_service = prices.groupBy("service").agg(
         F.min(F.struct("provider_rank", "provider"))["provider"].alias("first_provider"),
         F.map_from_entries(F.collect_set(F.struct(_listing("provider", "model"), quote))).alias("price_list"),
@@ -65,7 +69,7 @@ def _with_price(lines: DataFrame, prices: DataFrame) -> DataFrame:
     default = F.lit("default")
     listings = [_listing(provider, model) for provider in ("provider", default) for model in ("model", default)]
     return (
-        lookup(lines, broadcast_if_small(per_service), ["service"], "left")
+        lookup(lines, broadcast_if_small(per_service, _PRICE_LIST_BYTES), ["service"], "left")
         .withColumn("lowered", F.lower("model"))
         .withColumns(
             {
@@ -83,17 +87,25 @@ def price(lines: DataFrame, prices: DataFrame) -> DataFrame:
 
     A line has a service, processor, model, the four priced token counts, a quantity and optionally
     a provider. Its price is the most specific one listed: the model's, the provider's default, the
-    model's under any provider, or the service's default. A line without one costs 0.
+    model's under any provider, or the service's default. A line without one, or with an amount that
+    no decimal can hold, is not priced and costs 0.
     """
     is_llm = F.col("service") == "llm"
-    billed_input = F.when(is_llm, numbers.quantity(F.expr(_BILLED_INPUT_TOKENS))).otherwise(
-        numbers.quantity("quantity")
+    inputs = F.when(is_llm, F.expr(_BILLED_INPUT_TOKENS)).otherwise(F.col("quantity"))
+    outputs = F.when(is_llm, F.col("completion_tokens")).otherwise(0)
+    quoted = sum(
+        (numbers.quantity(amount) * F.col(f"price.{side}_price")).try_cast(_QUOTED)
+        for side, amount in (("input", inputs), ("output", outputs))
+    )
+    cost = F.col("cost_usd")
+    return (
+        _with_price(lines, prices)
+        .withColumn("cost_usd", numbers.exact(quoted / F.col("price.per_units")))
+        .withColumns(
+            {"priced": F.isnotnull(cost), "cost_usd": F.when(is_llm & (cost < 0), 0).otherwise(or_default(cost, 0))}
+        )
+        .drop("price")
     )
-    for_input = (billed_input * F.col("price.input_price")).try_cast(_QUOTED)
-    for_output = or_default((numbers.quantity("completion_tokens") * F.col("price.output_price")).try_cast(_QUOTED), 0)
-    quoted = F.when(is_llm, F.greatest(for_input + for_output, F.lit(0))).otherwise(for_input)
-    cost = or_default(numbers.exact(quoted / F.col("price.per_units")), 0)
-    return _with_price(lines, prices).withColumns({"priced": F.isnotnull("price"), "cost_usd": cost}).drop("price")
 
 
 def _with_usage(runs: DataFrame) -> DataFrame:
@@ -189,7 +201,7 @@ def run_costs(runs: DataFrame, workflows: DataFrame, organizations: DataFrame, p
     )
     total = sum(F.col(f"{part}_cost").try_cast("decimal(34,18)") for part in (*SERVICES, "carrier"))
     charge = numbers.quantity("duration_seconds") * F.nullif("price_per_second_usd", F.lit(0))
-    return subtotals.join(payers, "workflow_id", "left").withColumns(
+    return subtotals.join(broadcast_if_small(payers), "workflow_id", "left").withColumns(
         {"total_cost_usd": total, "credits": numbers.hundredfold(total), "charge_usd": charge}
     )
 

@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 from callweave.functions.columns import ColumnOrName, or_default
 from callweave.functions.times import MICROS_PER_SECOND
-from callweave.sources.folders import estimated_bytes, materialize
+from callweave.sources.folders import materialize, source_bytes
 
 # Running totals are computed slice by slice; a key has about 100,000 slices a year.
 TIME_SLICE_MICROS = 300 * MICROS_PER_SECOND
 ID_LANES = 4096
 # Ids given here lie far above the platform's own, so rows that it exports later cannot collide with them.
 ID_FLOOR = 2**48
-MAX_BROADCAST_BYTES = 4 * 1024 * 1024
 
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -30,9 +29,15 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     return computed.select(*others, F.inline(F.array(F.struct(*columns))))
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """``rows``, marked for broadcast if the files that they come from are small; otherwise they are shuffled."""
-    return F.broadcast(rows) if estimated_bytes(rows) <= MAX_BROADCAST_BYTES else rows
+def broadcast_if_small(rows: DataFrame, limit_bytes: int | None = None) -> DataFrame:
+    """A dimension, marked for broadcast if all its source files together are within the limit.
+
+    The limit is the session's unless one is given; beyond it the join is shuffled. Spark cannot make
+    this check itself, because it sizes a join of two dimensions as the product of their sizes.
+    """
+    if limit_bytes is None:
+        limit_bytes = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return F.broadcast(rows) if source_bytes(rows) <= limit_bytes else rows
 
 
 def lookup(rows: DataFrame, per_key: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:

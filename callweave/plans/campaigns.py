@@ -144,7 +144,7 @@ def claim_next_batch(
 def build_call_contexts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Prepare the starting context and tags of every queued call."""
     warehouse = Warehouse(spark, source, target)
-    return dialling.call_contexts(warehouse.read(QUEUE), warehouse.read(CAMPAIGNS), warehouse.read(PHONE_NUMBERS))
+    return dialling.call_contexts(warehouse.spread(QUEUE), warehouse.read(CAMPAIGNS), warehouse.read(PHONE_NUMBERS))
 
 
 def schedule_retries(

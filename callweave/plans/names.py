@@ -42,4 +42,4 @@ def contact_salutations(
     warehouse = Warehouse(spark, source, target)
     model = names.name_model(text_files(warehouse, "name_counts", folder))
     given = names.overrides(text_files(warehouse, "name_overrides", folder))
-    return names.salutations(warehouse.read(QUEUE), model, given, min_confidence)
+    return names.salutations(warehouse.spread(QUEUE), model, given, min_confidence)

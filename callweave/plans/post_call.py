@@ -112,6 +112,7 @@ def webhook_outbox(
 
 
 def _completion_summary(warehouse: Warehouse, finished: DataFrame) -> DataFrame:
+    """Each ``finished`` run with what every stage has stored for it."""
     transcripts = (
         warehouse.read(TRANSCRIPTS).where("write_error is null").selectExpr("run_id", "file_key as transcript_key")
     )
@@ -146,7 +147,7 @@ def complete_runs(
     calls settled so far, so the first run under a target should be one without ``since``.
     """
     warehouse = RecentCalls(spark, source, target, since)
-    finished = runs.completed(warehouse.read(RUNS))
+    finished = runs.completed(warehouse.spread(RUNS))
     texts = conversations.transcripts(warehouse.read(EVENTS)).join(finished, "run_id", "left_semi")
     stages = (
         lambda: _store_transcripts(warehouse, texts, report_errors=True),

@@ -77,9 +77,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             file_system.cancelDeleteOnExit(path)
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of the size of ``rows``, which it derives from their files without running a job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def source_bytes(rows: DataFrame) -> int:
+    """The size of the tables that ``rows`` are computed from. A source of unknown size counts as huge."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(index).computeStats().sizeInBytes()) for index in range(sources.size()))
 
 
 def materialize(rows: DataFrame) -> DataFrame:

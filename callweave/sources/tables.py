@@ -11,7 +11,8 @@ class Table:
     """A table's name, the columns that identify a row, and its schema in DDL.
 
     A table is ``append_only`` if no key is ever written twice, which makes it cheaper to read. One
-    with a ``date_column`` is partitioned by it and changes a whole date at a time.
+    with a ``date_column`` is partitioned by it and changes a whole date at a time. A raw stream
+    ``has_copies``: rows with the same key are the same row, delivered again.
     """
 
     name: str
@@ -19,6 +20,7 @@ class Table:
     schema: str
     append_only: bool = False
     date_column: str | None = None
+    has_copies: bool = False
     file_format: str = "parquet"
 
 
@@ -94,6 +96,7 @@ EVENTS = Table(
     kb_request struct<query_text: string, embedding_model: string, embedding: array<float>,
         document_uuids: array<string>, min_similarity: double>,
     body string""",
+    has_copies=True,
 )
 
 WEBHOOKS = Table(
@@ -101,6 +104,7 @@ WEBHOOKS = Table(
     ("webhook_id",),
     """webhook_id bigint, kind string, provider string, run_id bigint, ts timestamp,
     received_at timestamp, payload string""",
+    has_copies=True,
 )
 
 PHONE_NUMBERS = Table(

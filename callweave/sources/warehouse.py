@@ -91,7 +91,7 @@ class Warehouse:
         give every core a split is dealt out by a shuffle, which at that size costs little.
         """
         rows = self.read(table)
-        return self._dealt_out(rows, folders.estimated_bytes(rows))
+        return self._dealt_out(table, rows, folders.source_bytes(rows))
 
     def stream(self, table: Table, files_per_batch: int | None = None, spread: bool = False) -> DataFrame:
         """The export of ``table`` as a stream of its files, oldest first, optionally as ``spread`` gives it."""
@@ -101,7 +101,7 @@ class Warehouse:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # As a glob, the path may name a single file as well as a folder.
         rows = reader.load(f"{self.source}/{{{table.name}.{export_format}}}")
-        return self._dealt_out(rows, folders.estimated_bytes(self._exported(table))) if spread else rows
+        return self._dealt_out(table, rows, folders.source_bytes(self._exported(table))) if spread else rows
 
     def upsert(self, table: Table, rows: DataFrame, withdraw: DataFrame | None = None) -> DataFrame:
         """Insert or replace ``rows`` by key and return them as written.
@@ -160,10 +160,12 @@ class Warehouse:
         export_format = self._export_format(table)
         return self.spark.read.load(f"{self.source}/{table.name}.{export_format}", export_format, table.schema)
 
-    def _dealt_out(self, rows: DataFrame, size: int) -> DataFrame:
+    def _dealt_out(self, table: Table, rows: DataFrame, size: int) -> DataFrame:
         cores = self.spark.sparkContext.defaultParallelism
         tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-        return rows.repartition(tasks) if tasks > 1 and size < cores * _BYTES_PER_SPLIT else rows
+        if tasks < 2 or size >= cores * _BYTES_PER_SPLIT:
+            return rows
+        return rows.repartition(tasks) if table.has_copies else rows.repartition(tasks, *table.key)
 
     def _versions(self, table: Table) -> list[str]:
         """The table's complete folders from its newest snapshot on, oldest first."""

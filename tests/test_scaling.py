@@ -83,6 +83,14 @@ def test_lookup_lets_spark_split_a_hot_key(cluster_like):
     assert "skew=true" in _plan(joined)
 
 
+def test_a_dimension_is_broadcast_only_within_the_limit(cluster_like, samples):
+    warehouse = Warehouse(cluster_like, str(samples / "sf0.001"))
+    runs, workflows = warehouse.read(RUNS), warehouse.read(WORKFLOWS)
+    for limit, is_broadcast in ((None, False), (1000, False), (1_000_000, True)):
+        joined = runs.join(scaling.broadcast_if_small(workflows, limit), "workflow_id")
+        assert ("Broadcast" in _plan(joined)) == is_broadcast
+
+
 def test_tiles_are_bounded_and_cover_each_pair_once(skewed):
     def sizes(requests, items):
         return (
