@@ -4,6 +4,7 @@ import argparse
 import inspect
 import json
 from pkgutil import resolve_name
+from textwrap import indent
 
 from callweave import session
 from callweave.jobs import all_jobs, all_tables
@@ -45,7 +46,7 @@ def _parser() -> argparse.ArgumentParser:
 def _list(_: argparse.Namespace) -> None:
     for name, job in all_jobs().items():
         options = [one.name for one in inspect.signature(job).parameters.values() if one.kind is one.KEYWORD_ONLY]
-        print(f"{name}({', '.join(options)})\n    {inspect.getdoc(job).splitlines()[0]}")
+        print(f"{name}({', '.join(options)})\n{indent(inspect.getdoc(job), '    ')}\n")
 
 
 def _run(arguments: argparse.Namespace) -> None:

@@ -57,7 +57,7 @@ def _canonical_sip(address: Column) -> Column:
 
 
 def _canonical_phone(digits: Column, code: Column) -> Column:
-    international = F.concat(code, F.ltrim(digits, F.lit("0")))
+    international = F.concat(code, F.regexp_replace(digits, r"\A0+", ""))
     is_national = ~digits.startswith(code) & F.length(international).between(8, 15)
     return F.concat(F.lit("+"), F.when(is_national, international).otherwise(digits))
 
@@ -90,7 +90,7 @@ def canonical(address: ColumnOrName, country: ColumnOrName | None = None) -> Col
 
 def dialled_form(address: ColumnOrName) -> Column:
     """An address without spaces, hyphens and leading '+' signs, for loose comparison."""
-    return F.ltrim(F.translate(address, " -", ""), F.lit("+"))
+    return F.regexp_replace(F.translate(address, " -", ""), r"\A\++", "")
 
 
 def loose_spellings(dialled: ColumnOrName, codes: ColumnOrName) -> Column:

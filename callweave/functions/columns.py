@@ -51,8 +51,17 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
 
 
+def collect_map(key: ColumnOrName, value: ColumnOrName) -> Column:
+    """Aggregate: the group's values by their keys, which must be distinct."""
+    return F.map_from_entries(F.collect_list(F.struct(key, value)))
+
+
+def collect_in_order(value: ColumnOrName, *order: ColumnOrName) -> Column:
+    """Aggregate: the array of the group's values, sorted by ``order``."""
+    keys = [column(key).alias(f"key{index}") for index, key in enumerate(order)]
+    return F.sort_array(F.collect_list(F.struct(*keys, column(value).alias("value"))))["value"]
+
+
 def joined_in_order(text: ColumnOrName, order: list[ColumnOrName], separator: str) -> Column:
     """Aggregate: the group's non-null texts, sorted by ``order`` and joined."""
-    keys = [column(key).alias(f"key{index}") for index, key in enumerate(order)]
-    piece = F.when(F.isnotnull(text), F.struct(*keys, column(text).alias("text")))
-    return F.array_join(F.sort_array(F.collect_list(piece))["text"], separator)
+    return F.array_join(collect_in_order(text, *order), separator)

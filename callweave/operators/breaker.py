@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callweave.functions import jsons, times
-from callweave.functions.columns import or_default, or_no_elements
+from callweave.functions.columns import collect_in_order, or_default, or_no_elements
 from callweave.operators.campaigns import with_metadata
 from callweave.operators.carriers import is_closing
 from callweave.operators.scaling import broadcast_if_small, lookup, running_totals, top_per_group
@@ -109,7 +109,7 @@ def _with_recent_failures(breaches: DataFrame, outcomes: DataFrame) -> DataFrame
         .where("ts < alert_at or (ts = alert_at and webhook_id <= alert_webhook_id)")
     )
     latest = top_per_group(earlier, STINT, [F.desc("ts"), F.desc("webhook_id")], RECENT_FAILURES, "age")
-    lists = latest.groupBy(*STINT).agg(F.sort_array(F.collect_list(F.struct("age", "run_id")))["run_id"].alias("runs"))
+    lists = latest.groupBy(*STINT).agg(collect_in_order("run_id", "age").alias("runs"))
     return breaches.join(lists, STINT, "left").withColumn("recent_failures", or_no_elements("runs"))
 
 

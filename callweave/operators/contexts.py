@@ -111,9 +111,8 @@ def enriched_inbound(runs: DataFrame, events: DataFrame) -> DataFrame:
     last_replies = (
         events.where("event_type = 'pre-call-fetch'").groupBy("run_id").agg(F.max_by("body", "seq").alias("body"))
     )
-    holder = F.when(
-        jsons.is_object("reply", "call_inbound"), jsons.get("reply", "call_inbound")
-    ).otherwise(F.col("reply"))
+    wrapper = jsons.get("reply", "call_inbound")
+    holder = F.when(jsons.is_object(wrapper), wrapper).otherwise(F.col("reply"))
     return (
         runs.where("call_type = 'inbound'")
         .join(last_replies, "run_id", "left")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callweave.functions import csv, jsons, strings, times
-from callweave.functions.columns import joined_in_order, or_no_elements
+from callweave.functions.columns import collect_in_order, joined_in_order, or_no_elements
 from callweave.operators.runs import newest_first, tenants, with_fields
 from callweave.operators.scaling import lookup, numbered, with_computed
 
@@ -118,7 +118,7 @@ def run_reports(runs: DataFrame, workflows: DataFrame, scopes: Sequence[str] = S
         .groupBy(*_REPORT, "name")
         .agg(F.min(F.struct("position", "place")).alias("first_seen"))
         .groupBy(*_REPORT)
-        .agg(F.sort_array(F.collect_list(F.struct("first_seen", "name")))["name"].alias("variable_names"))
+        .agg(collect_in_order("name", "first_seen").alias("variable_names"))
     )
     named = lookup(rows, names, _REPORT, "left").withColumn("variable_names", or_no_elements("variable_names"))
     values = F.transform("variable_names", lambda name: strings.or_empty(jsons.as_text(F.col("variables")[name])))

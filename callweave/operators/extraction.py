@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from callweave import models
 from callweave.functions import jsons, replies, strings
+from callweave.functions.columns import collect_map, or_default
 from callweave.operators import graphs, inference
 from callweave.operators.scaling import with_computed
 
@@ -87,20 +88,14 @@ def with_extracted(runs: DataFrame, values: DataFrame) -> DataFrame:
     All go under ``extracted_variables``, nulls too, so that they are not asked for again. Found
     values also go to the top level, where templates and tags read them.
     """
-    entry = F.struct("variable", F.parse_json(F.coalesce("value", F.lit("null"))))
-    per_run = (
-        values.where("error is null").groupBy("run_id").agg(F.map_from_entries(F.collect_list(entry)).alias("values"))
-    )
+    parsed = F.parse_json(or_default("value", "null"))
+    per_run = values.where("error is null").groupBy("run_id").agg(collect_map("variable", parsed).alias("values"))
     found = F.map_filter("values", lambda _, value: ~F.is_variant_null(value))
-    variables = jsons.members_of(
-        extracted_variables=jsons.overlay(jsons.members("context", "extracted_variables"), "values")
-    )
+    variables = jsons.overlay(jsons.members("context", "extracted_variables"), "values")
+    changes = jsons.overlay(found, jsons.members_of(extracted_variables=variables))
     return (
         runs.join(per_run, "run_id")
         .withColumn("context", jsons.parse_verbatim("gathered_context"))
-        .withColumn(
-            "gathered_context",
-            jsons.dump_members(jsons.overlay(jsons.overlay(jsons.members("context"), found), variables)),
-        )
+        .withColumn("gathered_context", jsons.dump_members(jsons.overlay(jsons.members("context"), changes)))
         .select(runs.columns)
     )

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from callweave.functions import jsons, times
 from callweave.functions.columns import labels_where
 from callweave.operators.campaigns import with_metadata
-from callweave.operators.dialling import not_yet_queued
+from callweave.operators.dialling import ATTEMPT, not_yet_queued
 from callweave.operators.runs import with_fields
-from callweave.operators.scaling import lookup, with_computed, with_new_ids
+from callweave.operators.scaling import lookup, top_per_group, with_computed, with_new_ids
 from callweave.sources.folders import materialize
 
 # Each reason to call again, in order of precedence, with the call tag that shows it.
@@ -177,6 +177,12 @@ def follow_up_campaigns(candidates: DataFrame, campaigns: DataFrame, as_of: time
     )
 
 
+def follow_up_attempts(candidates: DataFrame, follow_ups: DataFrame) -> DataFrame:
+    """The first attempts of the ``follow_ups``: one for each source id among their parents' ``candidates``."""
+    attempts = candidates.join(follow_ups, "parent_campaign_id").withColumn("retry_count", F.lit(0))
+    return top_per_group(attempts, ATTEMPT, ["root_queued_run_id"], 1, "rank")
+
+
 def marked_redialed(campaigns: DataFrame, follow_ups: DataFrame) -> DataFrame:
     """Those ``campaigns`` that are the parents of ``follow_ups``, with that noted in their metadata."""
     links = follow_ups.select(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from callweave import models
 from callweave.functions import jsons, numbers, replies, strings, templates
-from callweave.functions.columns import or_default
+from callweave.functions.columns import collect_map, or_default
 from callweave.operators import graphs, inference
 from callweave.operators.annotations import REVIEW_PREFIX, review_tags
 from callweave.operators.metrics import METRICS
@@ -33,6 +33,7 @@ def _is_enabled(review_data: Column | str) -> Column:
 
 def review_nodes(definitions: DataFrame) -> DataFrame:
     """The settings of each definition's enabled review nodes."""
+    template = strings.first_filled(jsons.string("data", "qa_system_prompt"), default=REVIEW_INSTRUCTIONS)
     return (
         graphs.nodes(definitions, "qa")
         .where(_is_enabled("data"))
@@ -42,9 +43,7 @@ def review_nodes(definitions: DataFrame) -> DataFrame:
             jsons.number("data", "qa_min_call_duration", DEFAULT_MIN_SECONDS).alias("min_seconds"),
             jsons.boolean("data", "qa_voicemail_calls", False).alias("grades_voicemail"),
             jsons.integer("data", "qa_sample_rate", 100).alias("sample_rate"),
-            strings.first_filled(
-                jsons.string("data", "qa_system_prompt"), default=REVIEW_INSTRUCTIONS
-            ).alias("template"),
+            template.alias("template"),
         )
     )
 
@@ -119,8 +118,8 @@ def prior_prompt() -> Column:
 
 def with_node_summaries(definitions: DataFrame, summaries: DataFrame) -> DataFrame:
     """The definitions that have new ``summaries``, with these added to their graph's stored ones."""
-    entry = F.struct("node_id", F.to_variant_object(F.struct("summary")))
-    added = summaries.groupBy("definition_id").agg(F.map_from_entries(F.collect_list(entry)).alias("added"))
+    entry = F.to_variant_object(F.struct("summary"))
+    added = summaries.groupBy("definition_id").agg(collect_map("node_id", entry).alias("added"))
     merged = jsons.members_of(node_summaries=jsons.overlay("added", jsons.members("graph", "node_summaries")))
     return (
         definitions.join(added, "definition_id")
@@ -176,41 +175,38 @@ def _with_review_usage(usage_info: str, model_name: str) -> Column:
     return F.when(used_tokens, jsons.updated(usage_info, jsons.members_of(llm=lines))).otherwise(F.col(usage_info))
 
 
-def with_reviews(runs: DataFrame, decided: DataFrame, graded: DataFrame, model_name: str) -> DataFrame:
-    """The runs with new verdicts, with these and the tags of all their reviews in their annotations.
-
-    ``decided`` are ``eligibility`` rows. A sampled one stays open while its call has no transcript,
-    since events can still arrive. The model's tokens are added to the run's usage in the same row,
-    so a review is never stored without being billed, nor billed twice.
-    """
+def _verdicts(decided: DataFrame, graded: DataFrame, model_name: str) -> DataFrame:
+    """Each run's new ``verdicts`` by annotation key, and the tokens that they took."""
     result = F.struct("node_name", "tags", "score", "summary", F.col("sentiment").alias("overall_sentiment"), "error")
     tokens = [F.sum(name).alias(name) for name in ("prompt_tokens", "completion_tokens")]
     results = (
         graded.where("sampled")
         .groupBy("run_id", "qa_node_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("node_id", result))).alias("node_results"), *tokens)
+        .agg(collect_map("node_id", result).alias("node_results"), *tokens)
     )
     skipped = F.struct(F.lit(True).alias("skipped"), or_default("skip_reason", "not_sampled").alias("reason"))
     reviewed = F.struct(F.lit(model_name).alias("model"), "node_results")
     verdict = F.when(F.col("sampled"), F.to_variant_object(reviewed)).otherwise(F.to_variant_object(skipped))
-    verdicts = (
+    return (
         decided.join(results, ["run_id", "qa_node_id"], "left")
         .where("not sampled or node_results is not null")
         .groupBy("run_id")
-        .agg(
-            F.map_from_entries(
-                F.collect_list(F.struct(F.concat(F.lit(REVIEW_PREFIX), "qa_node_id"), verdict))
-            ).alias("verdicts"),
-            *tokens,
-        )
+        .agg(collect_map(F.concat(F.lit(REVIEW_PREFIX), "qa_node_id"), verdict).alias("verdicts"), *tokens)
     )
+
+
+def with_reviews(runs: DataFrame, decided: DataFrame, graded: DataFrame, model_name: str) -> DataFrame:
+    """The runs with new verdicts, with these and the tags of all their reviews in their annotations.
+
+    ``decided`` are ``eligibility`` rows. A sampled one stays open while its call has no transcript,
+    since events can still arrive. The model's tokens are added to the run's usage in the same row,
+    so a review is never stored without being billed, nor billed twice.
+    """
+    tags = jsons.members_of(tags=review_tags("annotations"))
     return (
-        with_computed(runs.join(verdicts, "run_id"), annotations=jsons.updated("annotations", "verdicts"))
-        .withColumns(
-            {
-                "annotations": jsons.updated("annotations", jsons.members_of(tags=review_tags("annotations"))),
-                "usage_info": _with_review_usage("usage_info", model_name),
-            }
-        )
+        runs.join(_verdicts(decided, graded, model_name), "run_id")
+        .transform(with_computed, annotations=jsons.updated("annotations", "verdicts"))
+        .withColumn("annotations", jsons.updated("annotations", tags))
+        .withColumn("usage_info", _with_review_usage("usage_info", model_name))
         .select(runs.columns)
     )

@@ -12,16 +12,16 @@ from callweave.operators import graphs
 SERVICE_SECRETS = ("api_key", "credentials", "aws_access_key", "aws_secret_key")
 NODE_SECRETS = {"qa": "qa_api_key", "tuner": "tuner_api_key"}
 
+_DEEPEST_SECRET = 8
+
 
 def masked_secrets(organizations: DataFrame, definitions: DataFrame) -> DataFrame:
     """One row per secret, masked, with where it is kept. A list has one row per item."""
-    of_services = (
-        organizations.select(
-            F.lit("organization").alias("source"),
-            F.col("organization_id").alias("owner_id"),
-            F.explode(jsons.members(jsons.parse("model_configuration"))).alias("section", "settings"),
-        ).withColumn("field", F.explode(F.lit(list(SERVICE_SECRETS))))
-    )
+    of_services = organizations.select(
+        F.lit("organization").alias("source"),
+        F.col("organization_id").alias("owner_id"),
+        F.explode(jsons.parse("model_configuration", jsons.MEMBERS)).alias("section", "settings"),
+    ).withColumn("field", F.explode(F.lit(list(SERVICE_SECRETS))))
     of_nodes = graphs.nodes(definitions, *NODE_SECRETS).select(
         F.lit("definition").alias("source"),
         F.col("definition_id").alias("owner_id"),
@@ -44,7 +44,7 @@ def masked_secrets(organizations: DataFrame, definitions: DataFrame) -> DataFram
 
 def _value_pattern(depth: int) -> str:
     """A JSON value that is nested at most ``depth`` deep."""
-    flat = rf'{jsons.STRING_LITERAL}|[\w.+-]++'
+    flat = rf"{jsons.STRING_LITERAL}|[\w.+-]++"
     return flat if depth == 0 else rf"{flat}|[\[{{](?:[\s,:]++|{_value_pattern(depth - 1)})*+[\]}}]"
 
 
@@ -54,7 +54,7 @@ def _member_pattern(keys: Iterable[str]) -> str:
     A value that is nested too deep to match runs to the end of the text, so that none of it shows.
     """
     spellings = "|".join("".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in key) for key in keys)
-    return rf'(?s)("(?:{spellings})"\s*:\s*)({_value_pattern(4)}|.*)'
+    return rf'(?s)("(?:{spellings})"\s*:\s*)({_value_pattern(_DEEPEST_SECRET)}|.*)'
 
 
 def _masked_value(text: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callweave.functions import numbers, vectors
+from callweave.functions.columns import collect_in_order
 from callweave.operators.scaling import lookup
 from callweave.operators.tiles import Side, map_tiles
 from callweave.operators.vector_search import (
@@ -119,7 +120,7 @@ def _refined(indexable: DataFrame, centres: DataFrame, per_tile: int) -> DataFra
         .groupBy(*one_list, "axis")
         .agg(F.sum("total").cast("double").alias("total"))
         .groupBy(*one_list)
-        .agg(F.sort_array(F.collect_list(F.struct("axis", "total")))["total"].alias("totals"))
+        .agg(collect_in_order("total", "axis").alias("totals"))
         .withColumn("length", F.sqrt(F.aggregate("totals", F.lit(0.0), lambda squares, total: squares + total * total)))
     )
     moved = F.when(F.col("length") > 0, F.transform("totals", lambda total: total / F.col("length")))

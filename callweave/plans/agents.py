@@ -44,33 +44,36 @@ MASKED_GRAPHS = Table(
 
 
 def explode_graphs(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Flatten stored agent graphs into node and edge rows."""
+    """Give every node and edge of every agent version its own row, so that graphs can be queried like tables."""
     return graphs.elements(Warehouse(spark, source, target).spread(DEFINITIONS))
 
 
 def audit_graph_edges(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Audit every stored graph for dangling or forbidden edges and a wrong number of start nodes."""
+    """Find stored graphs that the editor would no longer accept because of their edges or start nodes."""
     return graph_checks.edge_violations(Warehouse(spark, source, target).spread(DEFINITIONS))
 
 
 def validate_graphs(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Check every agent graph against the node, prompt, degree and transition rules."""
+    """List everything that keeps an agent version from being published, and what merely looks unintended.
+
+    Rules concern node types, prompts, which nodes may be entered and left, and automatic transitions.
+    """
     return graph_checks.rule_violations(Warehouse(spark, source, target).spread(DEFINITIONS))
 
 
 def graph_reachability(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Find conversation steps that no call can reach, that cannot reach an end, or that lie on a loop."""
+    """Trace the paths through each agent version, to expose dead steps, dead ends and loops."""
     return graph_checks.reachability(Warehouse(spark, source, target).spread(DEFINITIONS))
 
 
 def required_variables(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """List the contact variables that each agent version needs."""
+    """Tell tenants which columns a contact list must have for each agent version to fill its texts."""
     required = graphs.required_variables(Warehouse(spark, source, target).spread(DEFINITIONS))
     return required.select("definition_id", F.explode("variables").alias("variable"))
 
 
 def sync_triggers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Reconcile stored API triggers with the trigger nodes of each agent's newest version.
+    """Make the API paths that start an agent's calls follow the trigger nodes in its newest version.
 
     The table ``agent_triggers`` starts from the triggers exported with the workflows and from then
     on holds their state. Nothing is deleted, and an agent with a refused path is left unchanged.
@@ -84,18 +87,21 @@ def sync_triggers(spark: SparkSession, source: str, target: str | None = None) -
 
 
 def resolve_definitions(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Decide which version and default context a new live or test call of each agent gets."""
+    """Look up for each agent the version and default variables that its next call would run with.
+
+    There are two rows per agent, because a test call (``use_draft``) may use an unpublished draft.
+    """
     warehouse = Warehouse(spark, source, target)
     return versions.resolve(warehouse.read(WORKFLOWS), warehouse.read(DEFINITIONS))
 
 
 def version_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """List each agent's versions, newest first, with the next version number."""
+    """Give each agent's version list as the editor shows it, and the number that its next draft will take."""
     return versions.history(Warehouse(spark, source, target).read(DEFINITIONS))
 
 
 def backfill_definition_versions(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Migrate agents from before versioning, and return every definition as it is afterwards.
+    """Bring agents that predate version numbers into versioning, and return all definitions afterwards.
 
     The current definition is published as version 1 and the others are retired. An agent counts as
     migrated once a definition has a number, so those are written after the workflows' pointers and a
@@ -122,7 +128,7 @@ def backfill_definition_versions(spark: SparkSession, source: str, target: str |
 
 
 def dedupe_recordings(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Retire each tenant's duplicate prompt recordings in favour of the oldest, and return them.
+    """Keep one recording for each sentence and voice of a tenant, and return the copies that this retires.
 
     The map in ``recording_aliases`` is written before the recordings are marked inactive, so no
     recording is ever retired without a note of what replaces it.
@@ -141,10 +147,11 @@ def rewrite_recording_refs(
     *,
     renames: Sequence[tuple[int, str, str]] | None = None,
 ) -> DataFrame:
-    """Point every stored graph from duplicate recordings to the kept ones, and return the changed graphs.
+    """Keep agents speaking after recordings are retired or renamed, and return the graphs that changed.
 
-    Given ``renames`` of (organization id, old id, new id), these are applied instead, and legacy
-    versions are left as they were. The whole definition table is written anew.
+    Mentions of a duplicate recording are pointed at the kept one. Given ``renames`` of (organization id,
+    old id, new id), these are applied instead, and legacy versions are left as they were. The whole
+    definition table is written anew.
     """
     warehouse = Warehouse(spark, source, target)
     definitions = affected = warehouse.read(DEFINITIONS)
@@ -161,7 +168,7 @@ def rewrite_recording_refs(
 
 
 def export_masked_secrets(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Export model settings and agent graphs with every secret masked, and list the masked secrets.
+    """Make copies of settings and graphs that are safe to share, and list the secrets hidden in them.
 
     Writes ``masked_model_settings`` and ``masked_definitions``. Masking happens in the task that
     reads a row, so no secret reaches an output, a scratch table or a shuffle.

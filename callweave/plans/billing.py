@@ -73,7 +73,11 @@ def _periods(warehouse: Warehouse, since: Instant | None) -> DataFrame:
 
 
 def price_usage_lines(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Price each language, speech and transcription entry of every call, showing which have no price."""
+    """Itemize the model usage of every call, with the provider and cost of each entry.
+
+    This is the detail behind a call's cost, and ``priced`` shows which models the price list is
+    missing.
+    """
     warehouse = Warehouse(spark, source, target)
     priced = pricing.price(pricing.usage_lines(warehouse.spread(RUNS)), warehouse.read(PRICES))
     return as_doubles(priced.select("run_id", "service", "usage_key", "model", "provider", "priced", "cost_usd"))
@@ -82,7 +86,7 @@ def price_usage_lines(spark: SparkSession, source: str, target: str | None = Non
 def settle_run_costs(
     spark: SparkSession, source: str, target: str | None = None, *, since: Instant | None = None
 ) -> DataFrame:
-    """Cost every call from its usage and carrier price, and work out the tenant's charge.
+    """Work out what each call cost the platform and what its tenant owes for it.
 
     The result is written to ``run_costs`` and merged into each run's ``cost_info``. With ``since``,
     earlier calls keep the costs that they were settled at.
@@ -93,7 +97,7 @@ def settle_run_costs(
 def billing_cycle_ledger(
     spark: SparkSession, source: str, target: str | None = None, *, since: Instant | None = None
 ) -> DataFrame:
-    """Keep each tenant's credits, seconds and charges per billing period in ``billing_ledger``.
+    """Book every costed call to its tenant's billing period, in ``billing_ledger``.
 
     Absent periods are created and existing ones updated. With ``since``, periods that ended before
     it are left as they were booked.
@@ -105,7 +109,11 @@ def billing_cycle_ledger(
 def quota_status(
     spark: SparkSession, source: str, target: str | None = None, *, as_of: Instant = SNAPSHOT, estimate: float = 0
 ) -> DataFrame:
-    """Show every tenant's quota use in its current period, and whether ``estimate`` more credits fit."""
+    """Tell for each tenant how much of its quota is gone, when it renews, and whether another call may start.
+
+    The figures are those of the period that holds ``as_of``; ``estimate`` is the next call's cost in
+    credits.
+    """
     warehouse = Warehouse(spark, source, target)
     return billing.quota_status(_periods(warehouse, as_of), warehouse.read(ORGANIZATIONS), as_of, estimate)
 
@@ -113,7 +121,11 @@ def quota_status(
 def usage_history(
     spark: SparkSession, source: str, target: str | None = None, *, run_filters: Filters | None = None
 ) -> DataFrame:
-    """Each tenant's usage page: its newest calls with credits and seconds, plus page and overall totals."""
+    """Build the page on which a tenant checks its bill: its 50 latest calls with their credits and seconds.
+
+    Each row also has the totals of the page and of all the tenant's calls that meet ``run_filters``.
+    Calls belong to the organization that their agent's owner has selected.
+    """
     warehouse = Warehouse(spark, source, target)
     runs = filters.matching_runs(warehouse.spread(RUNS), run_filters, allowed=filters.USAGE_ATTRIBUTES)
     return listings.usage_pages(runs, warehouse.read(WORKFLOWS))
@@ -128,12 +140,12 @@ def daily_usage_breakdown(
     end: Instant | None = None,
     timezone: str | None = None,
 ) -> DataFrame:
-    """Calls, minutes and charges per priced tenant and local day, with a total."""
+    """Show tenants that pay by the second what each of their local days cost, and all of them together."""
     warehouse = Warehouse(spark, source, target)
     runs = filters.created_between(warehouse.spread(RUNS), start, end)
     return daily.usage_breakdown(runs, warehouse.read(WORKFLOWS), warehouse.read(ORGANIZATIONS), timezone)
 
 
 def usage_rollup(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Add each call's usage increments into totals per service, processor and model."""
+    """Total the usage that live calls report piece by piece, per call, service, processor and model."""
     return pricing.usage_rollup(Warehouse(spark, source, target).read(EVENTS))

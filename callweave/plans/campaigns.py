@@ -62,7 +62,7 @@ FAILURE_COUNTS = Table("final_failure_counts", ("campaign_id",), "campaign_id bi
 def validate_contact_lists(
     spark: SparkSession, source: str, target: str | None = None, *, folder: str | None = None
 ) -> DataFrame:
-    """Check uploaded contact CSV files and report every bad or repeated phone number by row.
+    """Tell tenants which rows of their contact lists cannot be dialled, before a campaign starts.
 
     The lists are the stored ones, or the files under ``folder``. Writes ``contact_list_violations``
     and one row per file to ``contact_list_verdicts``.
@@ -79,7 +79,11 @@ def validate_contact_lists(
 def check_template_coverage(
     spark: SparkSession, source: str, target: str | None = None, *, folder: str | None = None
 ) -> DataFrame:
-    """Check that each campaign's contact list fills every variable that its released agent needs."""
+    """Find where an agent would have to leave a gap in its sentences because a contact list lacks a value.
+
+    Gives a row per campaign and needed variable without a column, and per list row in which one is
+    blank.
+    """
     warehouse = Warehouse(spark, source, target)
     released = warehouse.read(WORKFLOWS).selectExpr("workflow_id", "released_definition_id as definition_id")
     uses = (
@@ -104,10 +108,8 @@ def load_campaign_contacts(
     warehouse = Warehouse(spark, source, target)
     # A follow-up campaign is created with its queue, and has no list of its own to load.
     waiting = warehouse.read(CAMPAIGNS).where("state in ('created', 'syncing') and parent_campaign_id is null")
-    loads = waiting.selectExpr("campaign_id", "source_id as file_key")
-    lists = text_files(warehouse, "contact_list", folder).join(
-        loads.select("file_key").distinct(), "file_key", "left_semi"
-    )
+    wanted = waiting.selectExpr("source_id as file_key").distinct()
+    lists = text_files(warehouse, "contact_list", folder).join(wanted, "file_key", "left_semi")
     records = materialize(contacts.list_records(lists))
     verdicts = contacts.verdicts(lists, contacts.violations(contacts.list_headers(lists), records))
     listed = contacts.contacts(records)
@@ -130,9 +132,9 @@ def claim_next_batch(
     size: int = dialling.BATCH_SIZE,
     seed: int = 0,
 ) -> DataFrame:
-    """Pick the next contacts to dial for every running campaign, due retries first.
+    """Hand the dialler its next ``size`` calls for each campaign that is running and within its hours.
 
-    The claimed queue rows are marked ``processing``, so the following batch takes others.
+    Due retries go first. The claimed rows are marked ``processing``, so the following batch takes others.
     """
     warehouse = Warehouse(spark, source, target)
     batch = materialize(dialling.next_batch(warehouse.read(CAMPAIGNS), warehouse.read(QUEUE), as_of, size, seed))
@@ -142,7 +144,10 @@ def claim_next_batch(
 
 
 def build_call_contexts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Prepare the starting context and tags of every queued call."""
+    """Assemble what an agent knows when a queued call starts: the contact's data, both numbers and the campaign.
+
+    Retries also get tags that say so and why.
+    """
     warehouse = Warehouse(spark, source, target)
     return dialling.call_contexts(warehouse.spread(QUEUE), warehouse.read(CAMPAIGNS), warehouse.read(PHONE_NUMBERS))
 
@@ -150,7 +155,7 @@ def build_call_contexts(spark: SparkSession, source: str, target: str | None = N
 def schedule_retries(
     spark: SparkSession, source: str, target: str | None = None, *, as_of: Instant = SNAPSHOT
 ) -> DataFrame:
-    """Queue a retry for each busy, unanswered or voicemail call, or record its final failure.
+    """Give missed contacts another attempt as far as their campaign allows, and note those who have had their last.
 
     Failures are kept by attempt in ``final_failures`` and counted from there into
     ``final_failure_counts``, so a rerun adds no retry and counts no failure twice.
@@ -179,7 +184,11 @@ def schedule_retries(
 
 
 def retry_lineage(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Trace every call attempt back to the original contact row."""
+    """Group all attempts to reach one contact under that contact's first queue row.
+
+    Gives each attempt's root, its depth and the size of its tree. Attempts with a broken chain are left
+    out.
+    """
     return retries.with_tree_size(retries.lineage(Warehouse(spark, source, target).read(QUEUE)))
 
 
@@ -199,25 +208,29 @@ def create_redial_campaigns(
     warehouse = Warehouse(spark, source, target)
     existing, queue = warehouse.read(CAMPAIGNS), warehouse.read(QUEUE)
     parents = retries.redialable(existing)
-    candidates = materialize(retries.redial_candidates(parents, queue, warehouse.read(RUNS), reasons))
+    candidates = materialize(retries.redial_candidates(parents, queue, warehouse.spread(RUNS), reasons))
 
     created = warehouse.upsert(CAMPAIGNS, retries.follow_up_campaigns(candidates, existing, as_of))
     follow_ups = created.union(existing).select("parent_campaign_id", "campaign_id").dropna()
-    attempts = candidates.join(follow_ups, "parent_campaign_id").withColumn("retry_count", F.lit(0))
+    attempts = retries.follow_up_attempts(candidates, follow_ups)
     warehouse.upsert(QUEUE, dialling.as_queue_rows(dialling.not_yet_queued(attempts, queue), queue, as_of))
     warehouse.upsert(CAMPAIGNS, retries.marked_redialed(parents, follow_ups))
     return candidates
 
 
 def campaign_progress(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Report how far each campaign has got and how many of its calls failed."""
+    """Give each campaign's progress bar: contacts dialled out of all, and the calls that did not connect."""
     warehouse = Warehouse(spark, source, target)
     statuses = carriers.statuses(warehouse.spread(WEBHOOKS))
     return campaigns.progress(warehouse.read(CAMPAIGNS), warehouse.read(QUEUE), warehouse.read(RUNS), statuses)
 
 
 def queue_stats(spark: SparkSession, source: str, target: str | None = None, *, as_of: Instant = SNAPSHOT) -> DataFrame:
-    """Count each campaign's attempts by state, and its retries that are due or still waiting."""
+    """Show what is in each campaign's queue, to tell a campaign that is stalled from one that is waiting.
+
+    Counts its attempts per state, and splits its queued retries into those due at ``as_of`` and later
+    ones.
+    """
     warehouse = Warehouse(spark, source, target)
     return campaigns.queue_stats(warehouse.read(CAMPAIGNS), warehouse.read(QUEUE), as_of)
 
@@ -230,26 +243,36 @@ def campaign_economics(spark: SparkSession, source: str, target: str | None = No
 
 
 def calling_hours_audit(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Check every campaign call against its campaign's permitted local calling hours."""
+    """Show for each campaign call whether it was placed at a local time that its schedule allows."""
     warehouse = Warehouse(spark, source, target)
     return campaigns.calling_hours_audit(warehouse.read(RUNS), warehouse.read(CAMPAIGNS))
 
 
 def call_rate_audit(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Flag campaign calls that started faster than the tenant's per-second limit."""
+    """Count how many campaign calls a tenant started in the second up to each one, against the limit.
+
+    Carriers throttle accounts that dial too fast, so ``over_limit`` shows where the dialler overran.
+    """
     warehouse = Warehouse(spark, source, target)
     return limits.call_rates(warehouse.read(RUNS), warehouse.read(CAMPAIGNS))
 
 
 def concurrency_peaks(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Measure simultaneous campaign calls per tenant and caller number against their limits."""
+    """Count the lines in use whenever a campaign call started, to find overruns and size a tenant's limit.
+
+    Calls are counted per tenant and per caller number, and each row carries both peaks.
+    """
     warehouse = Warehouse(spark, source, target)
     statuses = carriers.statuses(warehouse.spread(WEBHOOKS))
     return limits.concurrency(warehouse.read(RUNS), warehouse.read(CAMPAIGNS), warehouse.read(ORGANIZATIONS), statuses)
 
 
 def failure_rate_window(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Compute each campaign's failure rate over its sliding span at every call outcome."""
+    """Replay each campaign's circuit breaker: at every ended call, the share of recent calls that failed.
+
+    Unlike the alerts this ignores pauses, so it shows how long a bad stretch lasted and helps to tune
+    thresholds.
+    """
     warehouse = Warehouse(spark, source, target)
     outcomes = breaker.call_outcomes(carriers.statuses(warehouse.spread(WEBHOOKS)), warehouse.read(RUNS))
     return breaker.failure_rates(outcomes, warehouse.read(CAMPAIGNS))
@@ -263,5 +286,5 @@ def stuck_batches(
     as_of: Instant = SNAPSHOT,
     after_seconds: float = campaigns.STUCK_AFTER_SECONDS,
 ) -> DataFrame:
-    """Find dialling batches that stayed open for more than five minutes."""
+    """List the batches that a dialler took over five minutes to finish, or never did: signs of a lost worker."""
     return campaigns.stuck_batches(Warehouse(spark, source, target).read(CAMPAIGNS), as_of, after_seconds)

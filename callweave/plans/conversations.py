@@ -25,75 +25,94 @@ __all__ = [
 
 
 def stamp_events(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Give every raw conversation event its turn, current node and place in spoken order."""
+    """Place each event of a call: in which turn, at which step of the agent, and where in the spoken order.
+
+    The live stream records none of this, and most conversation analysis starts from it.
+    """
     stamped = events.stamped(Warehouse(spark, source, target).read(EVENTS))
     return stamped.select("run_id", "seq", "event_type", "turn", "node_id", "node_name", "spoken_time", "position")
 
 
 def explode_run_logs(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Turn the event and callback arrays stored in older runs into rows."""
+    """Unpack the logs of runs from before the event streams, so that old calls can be analysed like new ones."""
     return events.logged_entries(Warehouse(spark, source, target).spread(RUNS))
 
 
 def chat_session_events(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Turn rewindable text-chat sessions into standard conversation events."""
+    """Express text chats as the events of a call, leaving out turns that the user rewound.
+
+    Transcripts and reviews can then treat chats and calls alike.
+    """
     return chats.session_events(Warehouse(spark, source, target).spread(RUNS))
 
 
 def conversation_table(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """List who said what in each call, and how many seconds in."""
+    """Give one row per utterance or tool call, with its speaker, step and seconds since the call began."""
     return conversations.utterances(Warehouse(spark, source, target).read(EVENTS))
 
 
 def conversation_timeline(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Build the readable timeline of each call, merging bot fragments and attaching thinking time."""
+    """Lay out each call as a person would read it: utterances, tool calls, steps and errors.
+
+    The bot's fragments are joined, and its items show how long the model took to start them.
+    """
     return conversations.timeline(Warehouse(spark, source, target).read(EVENTS))
 
 
 def conversation_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Build the text of each call, with cleaned tool results, from which a model extracts variables."""
+    """Write out each call as one text for a language model to read.
+
+    Tool results are included, since they hold facts that nobody said aloud, but without their
+    envelopes.
+    """
     return conversations.histories(Warehouse(spark, source, target).read(EVENTS))
 
 
 def pair_tool_calls(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Pair tool starts with their ends, exposing calls that never finished."""
+    """Give each tool call of an agent one row with its arguments and result. ``running`` ones never returned."""
     return conversations.tool_calls(Warehouse(spark, source, target).read(EVENTS))
 
 
 def call_metrics(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Measure the turn count, response latency and time to first byte of every call."""
+    """Show how lively and how quick each call was: its turns, and the delays that the caller sat through."""
     return metrics.call_metrics(Warehouse(spark, source, target).read(EVENTS))
 
 
 def node_segments(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Split each call into one segment per conversation step, with its metrics."""
+    """Break each call down by the agent's steps, to see at which one it became slow or long."""
     return metrics.node_segments(Warehouse(spark, source, target).read(EVENTS))
 
 
 def node_funnel(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Show for each step of an agent how many calls reach it, end there and transfer."""
+    """Show where an agent version loses its callers: per step, the calls that came, stopped and were transferred."""
     warehouse = Warehouse(spark, source, target)
     return metrics.node_funnel(warehouse.read(EVENTS), warehouse.read(RUNS), warehouse.spread(DEFINITIONS))
 
 
 def latency_percentiles(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Approximate the median and tail response times of each agent."""
+    """Estimate each agent's typical and worst response times, which an average would hide.
+
+    The 50th, 95th and 99th percentiles are real samples whose rank is off by at most a thousandth.
+    """
     return metrics.latency_percentiles(Warehouse(spark, source, target).read(EVENTS))
 
 
 def version_scorecard(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Compare the versions of an agent by transfers, call length, response latency and review score."""
+    """Show whether a new version of an agent is better, with one row of figures per version that has been used.
+
+    The figures are its transfer rate, call length, latency, calls with errors and review score.
+    """
     warehouse = Warehouse(spark, source, target)
     return metrics.version_scorecard(warehouse.spread(RUNS), warehouse.read(DEFINITIONS), warehouse.read(EVENTS))
 
 
 def render_greetings(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Fill each call's greeting template from its contact data."""
+    """Produce the first sentence of every call by filling its agent's greeting with the contact's values."""
     warehouse = Warehouse(spark, source, target)
     return contexts.greetings(warehouse.spread(RUNS), warehouse.spread(DEFINITIONS))
 
 
 def enrich_inbound_context(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Add the variables that a customer system returned about the caller to each incoming call's context."""
+    """Let agents know who is calling, by laying the customer system's reply over each incoming call's context."""
     warehouse = Warehouse(spark, source, target)
     return contexts.enriched_inbound(warehouse.read(RUNS), warehouse.read(EVENTS))

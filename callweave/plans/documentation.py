@@ -35,7 +35,11 @@ def _listed_pages(warehouse: Warehouse, folder: str | None) -> DataFrame:
 def index_help_pages(
     spark: SparkSession, source: str, target: str | None = None, *, folder: str | None = None
 ) -> DataFrame:
-    """Build the catalogue of listed documentation pages, as the tables ``help_pages`` and ``help_sections``."""
+    """Prepare the documentation for search, as the tables ``help_pages`` and ``help_sections``.
+
+    Only pages that the navigation lists are taken, each with the title, hint and aliases of its front
+    matter.
+    """
     warehouse = Warehouse(spark, source, target)
     pages = warehouse.replace(HELP_PAGES, help_pages.catalogue(_listed_pages(warehouse, folder)))
     warehouse.replace(HELP_SECTIONS, help_pages.sections(pages))
@@ -45,7 +49,7 @@ def index_help_pages(
 def split_help_sections(
     spark: SparkSession, source: str, target: str | None = None, *, folder: str | None = None
 ) -> DataFrame:
-    """Split every Markdown page, listed or not, into titled sections."""
+    """Cut every Markdown page, listed or not, at its headings, so that an answer can link to the right place."""
     return help_pages.sections(text_files(Warehouse(spark, source, target), "help_page", folder))
 
 
@@ -57,7 +61,7 @@ def search_help_pages(
     folder: str | None = None,
     k: int = help_search.RESULTS,
 ) -> DataFrame:
-    """Rank its tenant's documentation pages for every query by field-weighted keywords.
+    """Find the ``k`` help pages that best fit each question's words, and the section to open on each.
 
     A catalogue that was written under the target is used as it is.
     """
@@ -70,5 +74,5 @@ def search_help_pages(
 def help_tree_counts(
     spark: SparkSession, source: str, target: str | None = None, *, folder: str | None = None
 ) -> DataFrame:
-    """Count the pages and subsections under each section of the documentation tree."""
+    """Size the first three levels of each tenant's documentation menu: pages in, pages below, and submenus."""
     return help_pages.tree_counts(_listed_pages(Warehouse(spark, source, target), folder))

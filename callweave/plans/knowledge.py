@@ -66,7 +66,7 @@ def ingest_documents(
     folder: str | None = None,
     max_tokens: int = documents.CHUNK_TOKENS,
 ) -> DataFrame:
-    """Process waiting knowledge-base uploads: check their size, reject duplicates, chunk and embed them.
+    """Make new uploads searchable, unless they are too large, already there or not text.
 
     The bytes come from the document table or from the files ``<document_uuid>/<name>`` under
     ``folder``. A bad file fails alone. Chunks are written to ``kb_chunks`` by document and position
@@ -112,14 +112,14 @@ def chunk_documents(
     max_tokens: int = documents.CHUNK_TOKENS,
     overlap: int = 0,
 ) -> DataFrame:
-    """Cut knowledge-base documents into chunks of at most ``max_tokens`` tokens."""
+    """Divide each document into pieces of up to ``max_tokens`` words, small enough to embed and to quote."""
     return documents.cut_chunks(Warehouse(spark, source, target).read(DOCUMENTS), max_tokens, overlap)
 
 
 def embed_chunks(
     spark: SparkSession, source: str, target: str | None = None, *, model: EmbeddingModel = STAND_IN
 ) -> DataFrame:
-    """Embed all stored chunks again with a newly supplied model, writing them to ``kb_chunks``.
+    """Move the knowledge base to another embedding ``model``, writing the new vectors to ``kb_chunks``.
 
     Each distinct text is embedded once, and a restart reuses what is in ``saved_vectors``.
     """
@@ -137,7 +137,10 @@ def embed_chunks(
 def search_knowledge_base(
     spark: SparkSession, source: str, target: str | None = None, *, k: int = vector_search.SEARCH_RESULTS
 ) -> DataFrame:
-    """Find the ``k`` most similar chunks for every search request within its tenant's knowledge base."""
+    """Answer each search exactly, with the ``k`` chunks of its own tenant that lie closest to it.
+
+    A request can narrow this to some documents and set a lowest similarity.
+    """
     warehouse = Warehouse(spark, source, target)
     return vector_search.search(materialize(_requests(warehouse)), _chunks(warehouse), k)
 
@@ -145,13 +148,17 @@ def search_knowledge_base(
 def retrieve_passages(
     spark: SparkSession, source: str, target: str | None = None, *, k: int = vector_search.PASSAGE_CHUNKS
 ) -> DataFrame:
-    """Fetch the passages that an agent answers from: whole named documents plus the ``k`` best chunks."""
+    """Gather the texts that an agent is shown for each question.
+
+    Documents that are meant to be read whole come first if the request names them, then the ``k``
+    closest chunks.
+    """
     warehouse = Warehouse(spark, source, target)
     return vector_search.passages(materialize(_requests(warehouse)), warehouse.read(DOCUMENTS), _chunks(warehouse), k)
 
 
 def retrieval_stats(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Summarize how well the knowledge base answered each request, including those that found nothing."""
+    """Show where a knowledge base has gaps: per question, how many passages came back and how close they were."""
     return vector_search.passage_stats(
         Warehouse(spark, source, target).read(EVENTS), retrieve_passages(spark, source, target)
     )
@@ -172,7 +179,7 @@ def _train(warehouse: Warehouse, lists: int = vector_index.LISTS, seed: int = 0)
 def train_vector_index(
     spark: SparkSession, source: str, target: str | None = None, *, lists: int = vector_index.LISTS, seed: int = 0
 ) -> DataFrame:
-    """Learn a cosine index over the stored chunk vectors, and return each chunk's list.
+    """Cluster the chunk vectors into ``lists``, so that a search can skip most of them. Returns each chunk's list.
 
     Writes ``vector_index_centres``, and the chunks grouped by list to ``vector_index_lists``.
     """
@@ -203,7 +210,7 @@ def approximate_vector_search(
     probes: int = vector_index.PROBES,
     min_candidates: int = vector_index.MIN_CANDIDATES,
 ) -> DataFrame:
-    """Answer all search requests from the vector index, trading a little recall for less work.
+    """Answer each search from the nearest lists only, which misses few of the best chunks and reads far fewer.
 
     The index saved under the target is reused, and trained first if there is none. Each request
     reads its ``probes`` nearest lists, and further ones until it has ``min_candidates`` chunks.

@@ -21,7 +21,7 @@ NAME_MODEL_SUMMARY = Table(
 def build_name_model(
     spark: SparkSession, source: str, target: str | None = None, *, folder: str | None = None
 ) -> DataFrame:
-    """Build the first-name frequency model from yearly count files, skipping their bad lines.
+    """Learn from yearly birth counts how strongly each first name suggests a sex, skipping bad lines.
 
     Writes ``name_model``, and its counts of files, names and confident names to ``name_model_summary``.
     """
@@ -35,7 +35,7 @@ def build_name_model(
 def contact_salutations(
     spark: SparkSession, source: str, target: str | None = None, *, folder: str | None = None, min_confidence: float = 0
 ) -> DataFrame:
-    """Choose a salutation for every campaign contact from the name model and its overrides.
+    """Decide whether an agent should greet each campaign contact with "Mr.", "Ms." or "Dear".
 
     A guess below ``min_confidence`` gives way to the neutral "Dear".
     """

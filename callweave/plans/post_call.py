@@ -52,7 +52,7 @@ OUTBOX = Table(
 def close_calls(
     spark: SparkSession, source: str, target: str | None = None, *, since: Instant | None = None
 ) -> DataFrame:
-    """Finish each call's record: store its ordered event log and derive its final tags.
+    """Turn each call's raw events into its permanent record, with an ordered log and its final tags.
 
     Logs go to ``run_event_logs``, the runs are written as completed with their tags, and outcome
     codes that a workflow has not had before are added to ``workflow_dispositions``.
@@ -82,10 +82,10 @@ def _store_transcripts(warehouse: Warehouse, texts: DataFrame, report_errors: bo
 def export_transcripts(
     spark: SparkSession, source: str, target: str | None = None, *, since: Instant | None = None
 ) -> DataFrame:
-    """Assemble a plain-text transcript of every call and store it as ``transcripts/<run id>.txt``.
+    """Store what was said in each call as ``transcripts/<run id>.txt``, for customers to download.
 
     The key is recorded on the run and in ``transcript_index``. A rerun replaces just the files of
-    calls that have gained events.
+    calls that have gained events. Returns all stored transcripts.
     """
     warehouse = RecentCalls(spark, source, target, since)
     return _store_transcripts(warehouse, conversations.transcripts(warehouse.read(EVENTS))).drop("write_error")
@@ -101,10 +101,10 @@ def _fill_outbox(warehouse: Warehouse) -> None:
 def webhook_outbox(
     spark: SparkSession, source: str, target: str | None = None, *, since: Instant | None = None
 ) -> DataFrame:
-    """Render the webhook request that each finished call owes to customer systems.
+    """Prepare the notifications that customers have asked to get after each call.
 
     Requests are written as JSON lines to ``webhook_outbox``, once per run and node, for a sender to
-    pick up. Nothing is sent from here.
+    pick up. Nothing is sent from here. Returns the whole outbox.
     """
     warehouse = RecentCalls(spark, source, target, since)
     _fill_outbox(warehouse)
@@ -138,7 +138,7 @@ def complete_runs(
     seed: int = 0,
     since: Instant | None = None,
 ) -> DataFrame:
-    """Run all post-call work in order, and return one summary row per completed run.
+    """Do everything that a finished call is owed, and return one summary row per completed run.
 
     Transcripts come first. Reviews precede webhooks, whose payloads can quote them, and costs come
     last because they include the reviews' tokens. What fails for one run is recorded with that run.

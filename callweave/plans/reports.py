@@ -92,7 +92,7 @@ def _calls(warehouse: Warehouse, ingested: bool) -> DataFrame:
 def ingest_runs(
     spark: SparkSession, source: str, target: str | None = None, *, run_date: date | str | None = None
 ) -> DataFrame:
-    """Load raw call records into the table ``typed_runs``, partitioned by UTC date.
+    """Parse the runs once into ``typed_runs``, partitioned by UTC date, so that reports need not.
 
     The fields that reports filter on become columns beside the raw JSON. No run is refused: an
     unknown state or call type, or a duration that is no number, is listed in ``run_issues``.
@@ -115,7 +115,7 @@ def daily_report(
     workflow_id: int | None = None,
     ingested: bool = False,
 ) -> DataFrame:
-    """Write every tenant's daily call report: totals, transfers, top outcomes and call lengths.
+    """Tell each tenant how its day went: calls, transfers, the commonest outcomes and how long calls took.
 
     Days are each tenant's own unless a ``timezone`` is given. Reports go to ``daily_reports`` by date,
     and a rerun replaces its dates. Those for a single workflow or another zone have a table of their
@@ -140,7 +140,7 @@ def export_daily_run_detail(
     site_url: str = "",
     rows_per_file: int = exports.ROWS_PER_FILE,
 ) -> DataFrame:
-    """Export each tenant's calls of each local day as CSV under ``daily_run_detail``.
+    """Write the calls behind each daily report as CSV files under ``daily_run_detail``.
 
     A record has the phone, outcome, seconds and a link to the run on ``site_url``.
     """
@@ -168,7 +168,7 @@ def export_run_reports(
     end: Instant | None = None,
     rows_per_file: int = exports.ROWS_PER_FILE,
 ) -> DataFrame:
-    """Export a wide CSV report per campaign, workflow and organization under ``run_reports``.
+    """Write the spreadsheets that customers download for a campaign, agent or tenant, under ``run_reports``.
 
     Each lists its runs from ``start`` to ``end``, newest first, with a column per extracted variable.
     A ``scope`` of ``campaign``, ``workflow`` or ``organization`` exports only that kind of report.
@@ -208,7 +208,11 @@ def filter_runs(
     searches: Mapping[str, Filters] = SAVED_SEARCHES,
     ingested: bool = False,
 ) -> DataFrame:
-    """Search all calls, or the ``ingested`` ones, with named lists of attribute filters given as JSON."""
+    """Answer several saved searches in one pass over the calls.
+
+    Each search is a JSON list of filters, and gives one row per call that meets all of them. With
+    ``ingested``, the runs are read from ``typed_runs``.
+    """
     return filters.search_runs(_calls(Warehouse(spark, source, target), ingested), searches)
 
 
@@ -235,18 +239,29 @@ def page_runs(
 
 
 def list_all_runs(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """List the calls of all tenants with their workflow, owner and organization, newest first."""
+    """Number every call on the platform for the support team's view, newest first, 50 to a page.
+
+    A call shows its agent, that agent's owner and the owner's organization. Agents without an owner are
+    left out.
+    """
     warehouse = Warehouse(spark, source, target)
     return listings.all_runs(warehouse.read(RUNS), warehouse.read(WORKFLOWS), warehouse.read(ORGANIZATIONS))
 
 
 def page_runs_by_duration(spark: SparkSession, source: str, target: str | None = None, *, pages: int = 2) -> DataFrame:
-    """The first pages of each workflow's longest and shortest calls, with its full count."""
+    """Show each agent's extreme calls, where hang-ups and endless loops are found.
+
+    Gives the first ``pages`` of its runs from the shortest and from the longest, and how many runs it
+    has.
+    """
     return listings.pages_by_duration(Warehouse(spark, source, target).spread(RUNS), pages)
 
 
 def workflow_counts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Count each tenant's workflows by status and folder, and each workflow's runs."""
+    """Give the counters of a tenant's agent list, one row per ``measure`` and ``item``.
+
+    They are its agents in all, per status and (active ones) per folder, and the runs of each agent.
+    """
     warehouse = Warehouse(spark, source, target)
     return listings.workflow_counts(warehouse.read(WORKFLOWS), warehouse.read(RUNS))
 
@@ -278,16 +293,22 @@ def latest_campaigns(spark: SparkSession, source: str, target: str | None = None
 
 
 def map_dispositions(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Recode every call's outcome with its tenant's current map, showing which stored codes are stale."""
+    """Show what each call's outcome code would be under its tenant's present map.
+
+    Tenants edit their maps, so ``changed`` marks the calls whose stored code is missing or out of date.
+    """
     warehouse = Warehouse(spark, source, target)
     return runs.map_dispositions(warehouse.spread(RUNS), warehouse.read(WORKFLOWS), warehouse.read(ORGANIZATIONS))
 
 
 def disposition_catalog(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """List the outcome codes that each workflow has produced, in order of first appearance."""
+    """Collect the outcome codes that each agent has ever given, to offer them as filter choices.
+
+    Codes are numbered by their first use, so later calls never reorder the list.
+    """
     return runs.disposition_catalog(Warehouse(spark, source, target).spread(RUNS))
 
 
 def latest_run_per_call(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Find the newest run for each carrier call id, since carriers reuse their ids."""
+    """Resolve each carrier call id to one run. Carriers reuse their ids, so the newest run counts."""
     return runs.latest_run_per_call(Warehouse(spark, source, target).spread(RUNS))

@@ -75,7 +75,11 @@ def review(warehouse: Warehouse, model: LanguageModel, seed: int) -> DataFrame:
 
 
 def qa_eligibility(spark: SparkSession, source: str, target: str | None = None, *, seed: int = 0) -> DataFrame:
-    """Decide which finished calls each review node should grade, and why others are skipped."""
+    """Choose the calls that are worth a model's review, so that none is paid for on hang-ups or voicemail.
+
+    Gives a row per finished call and review node with its ``skip_reason``, or whether it is
+    ``sampled``.
+    """
     warehouse = Warehouse(spark, source, target)
     decided = reviews.eligibility(warehouse.spread(RUNS), reviews.review_nodes(warehouse.spread(DEFINITIONS)), seed)
     return decided.select("run_id", "qa_node_id", "skip_reason", "sample_rate", "sampled")
@@ -90,7 +94,7 @@ def review_calls(
     seed: int = 0,
     since: Instant | None = None,
 ) -> DataFrame:
-    """Have a model grade every step of the eligible calls that are not reviewed yet.
+    """Grade the chosen calls step by step with a model, unless they have been graded before.
 
     The review node's prompt is filled with the step's transcript and metrics, a summary of what the
     step is for, and one of what was said before it. Results and their tags go into the runs'
@@ -103,7 +107,7 @@ def review_calls(
 def summarize_nodes(
     spark: SparkSession, source: str, target: str | None = None, *, model: LanguageModel = STAND_IN
 ) -> DataFrame:
-    """Have a model summarize each step once per reviewed agent version, and store that in its graph.
+    """Store in each reviewed agent's graph what its steps are for, so that reviews can judge against it.
 
     A step whose request failed has an empty summary here and is not stored, so it is asked again.
     """
@@ -119,7 +123,7 @@ def summarize_nodes(
 def summarize_prior_conversation(
     spark: SparkSession, source: str, target: str | None = None, *, model: LanguageModel = STAND_IN
 ) -> DataFrame:
-    """Have a model summarize what was said before each step of a call, as context for its review.
+    """Condense for each step of a call everything said before it, so that the step can be graded on its own.
 
     A call's first step has nothing before it and gives no row. Writes ``prior_conversation_summaries``.
     """
@@ -139,7 +143,7 @@ def extract_call_variables(
     model: LanguageModel = STAND_IN,
     since: Instant | None = None,
 ) -> DataFrame:
-    """Have a model extract each agent's variables from the calls that lack them.
+    """Fill in the facts that an agent was meant to record from a call but did not, by asking a model.
 
     Returns one row per call and variable with its value as JSON, and merges the values into the
     runs' gathered context.
@@ -155,10 +159,13 @@ def extract_call_variables(
 
 
 def parse_model_replies(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Recover typed review results from the messy model replies stored on runs."""
+    """Rescue the grades from stored model replies that wrap their JSON in prose or code fences.
+
+    ``method`` says how each was found; a reply without any JSON is kept under ``raw``.
+    """
     return annotations.parsed_replies(Warehouse(spark, source, target).spread(RUNS))
 
 
 def qa_tag_rollup(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Collect each call's review tags into one sorted list for filtering."""
+    """Give each reviewed call the distinct tags of all its steps, so that calls can be searched by problem."""
     return annotations.tag_rollup(Warehouse(spark, source, target).read(RUNS))

@@ -31,9 +31,9 @@ COMPARISON = Table(
 def load_speech_captures(
     spark: SparkSession, source: str, target: str | None = None, *, folder: str | None = None
 ) -> DataFrame:
-    """Load recorded transcription sessions into ``speech_events``, keeping each event's raw data.
+    """Unpack the messages that transcription providers sent during test recordings into ``speech_events``.
 
-    Files that are not captures are listed in ``set_aside_captures``.
+    Each keeps its raw data. Files that are not captures are listed in ``set_aside_captures``.
     """
     warehouse = Warehouse(spark, source, target)
     files = text_files(warehouse, "speech_capture", folder)
@@ -44,21 +44,25 @@ def load_speech_captures(
 def speech_words(
     spark: SparkSession, source: str, target: str | None = None, *, folder: str | None = None
 ) -> DataFrame:
-    """Conform three transcription providers' messages into one table of timed words."""
+    """List the words that each provider heard, with times, confidence and speaker, whatever its message format."""
     return speech.words(speech.captures(text_files(Warehouse(spark, source, target), "speech_capture", folder)))
 
 
 def speaker_segments(
     spark: SparkSession, source: str, target: str | None = None, *, folder: str | None = None
 ) -> DataFrame:
-    """Merge consecutive words of one speaker into segments."""
+    """Show who each provider thinks spoke when, as one row per uninterrupted stretch of a speaker."""
     return speech.speaker_segments(speech_words(spark, source, target, folder=folder))
 
 
 def compare_speech_providers(
     spark: SparkSession, source: str, target: str | None = None, *, folder: str | None = None
 ) -> DataFrame:
-    """Compare transcription providers on the same audio, written as JSON to ``speech_comparison``."""
+    """Put the providers' results for each recording side by side, to help choose among them.
+
+    Recordings on which they count different numbers of speakers are marked. Writes
+    ``speech_comparison`` as JSON.
+    """
     warehouse = Warehouse(spark, source, target)
     return warehouse.replace(
         COMPARISON, speech.comparison(speech.captures(text_files(warehouse, "speech_capture", folder)))

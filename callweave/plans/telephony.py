@@ -41,7 +41,7 @@ DEFAULT_CARRIERS = Table(
 
 
 def normalize_addresses(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Bring the directory's phone numbers, SIP addresses and extensions into one canonical form."""
+    """Give each directory entry its type and the one spelling by which calls are routed to it."""
     numbers = routing.with_canonical(Warehouse(spark, source, target).read(PHONE_NUMBERS))
     return numbers.select("number_id", addresses.address_type("address").alias("address_type"), "canonical")
 
@@ -66,7 +66,10 @@ def list_phone_numbers(spark: SparkSession, source: str, target: str | None = No
 
 
 def normalize_callbacks(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Conform all carriers' status callbacks to one schema. Unreadable ones go to ``set_aside_webhooks``."""
+    """Translate every carrier's status callbacks into the same columns and status words.
+
+    Later jobs then need to know no carrier. Unreadable callbacks go to ``set_aside_webhooks``.
+    """
     warehouse = Warehouse(spark, source, target)
     webhooks = warehouse.spread(WEBHOOKS)
     warehouse.insert_absent(SET_ASIDE_WEBHOOKS, carriers.unreadable(webhooks, "status"))
@@ -74,12 +77,12 @@ def normalize_callbacks(spark: SparkSession, source: str, target: str | None = N
 
 
 def normalize_inbound_calls(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Conform all carriers' incoming-call webhooks to one schema."""
+    """Translate every carrier's notice of an incoming call into the same columns, ready for routing."""
     return carriers.inbound_calls(Warehouse(spark, source, target).read(WEBHOOKS)).drop("ts")
 
 
 def route_inbound_calls(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Assign every incoming call to a tenant and agent by carrier account and called number.
+    """Decide which tenant's agent answers each incoming call, from its account and the number dialled.
 
     Each routed webhook becomes one new inbound run. Unreadable and unrouted ones are kept with
     their reason in ``set_aside_webhooks``, and leave it when a later run can route them.
@@ -102,7 +105,10 @@ def route_inbound_calls(spark: SparkSession, source: str, target: str | None = N
 
 
 def match_inbound_numbers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Match incoming calls to configured numbers despite missing dial codes and trunk zeros."""
+    """Find the number that a call was meant for when one side left out a dial code or kept a trunk zero.
+
+    This is the fallback for calls that exact routing misses. Calls that match nothing give no row.
+    """
     warehouse = Warehouse(spark, source, target)
     return routing.match_loosely(carriers.inbound_calls(warehouse.read(WEBHOOKS)), warehouse.read(PHONE_NUMBERS))
 
@@ -131,6 +137,10 @@ def migrate_number_directory(
 
 
 def routing_conflicts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Find numbers of the old telephony settings whose account and address are already registered."""
+    """Warn of old telephony settings whose migration would give one incoming number two holders.
+
+    Gives a row per proposed and registered number with the same account and address, within or across
+    tenants.
+    """
     warehouse = Warehouse(spark, source, target)
     return routing.conflicts(routing.proposed_numbers(warehouse.read(ORGANIZATIONS)), warehouse.read(PHONE_NUMBERS))

@@ -90,7 +90,7 @@ def run_status_stream(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Close calls and tag unconnected ones as carrier callbacks stream in.
+    """Keep runs in step with what carriers report: ended calls are completed, and missed ones tagged.
 
     Each callback is appended once to ``callback_log``, and completion and tags are written to the
     runs. Unreadable payloads and callbacks for unknown runs go to ``set_aside_webhooks``.
@@ -119,7 +119,7 @@ def failure_alert_stream(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Raise one alert when a campaign's recent calls mostly fail, then stay silent until it is resumed.
+    """Stop a campaign from burning through its list while most calls fail, with one alert until it is resumed.
 
     Alerts are kept in ``failure_alerts`` and their campaigns are paused. A late outcome can move or
     withdraw an alert, but only a person resumes a campaign.
@@ -157,7 +157,7 @@ def retry_stream(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Turn busy and no-answer callbacks into scheduled retries as they arrive, and return these retries.
+    """Queue another attempt as soon as a carrier reports a busy line or no answer, and return these retries.
 
     An attempt's earliest such callback decides. If an earlier one turns up late, a retry that is
     still waiting is rescheduled or taken back rather than queued again.
@@ -193,7 +193,7 @@ def campaign_inactivity_stream(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Follow each running campaign's spells of activity, and report it complete after an idle hour.
+    """Notice when a running campaign has finished, which shows only as an hour without callbacks.
 
     Returns the spells. A campaign that is idle at ``as_of`` and has no work left has one record in
     ``campaign_completions``. A job that keeps running is given ``as_of="now"``.

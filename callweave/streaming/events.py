@@ -66,7 +66,7 @@ def usage_meter_stream(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Price usage increments as they stream in, keeping totals per tenant and period in ``usage_meter``.
+    """Keep each tenant's spending in ``usage_meter`` current while its calls are still going on.
 
     An increment is booked once, in the period of its own time however late it arrives.
     """
@@ -99,7 +99,7 @@ def call_timeout_stream(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Flag live calls that run too long or whose caller stays silent, in ``timeout_flags``.
+    """Catch calls that hold a line for nothing, by overrunning or by going unanswered, in ``timeout_flags``.
 
     A call's flags are worked out again whenever it gains events, so a late answer withdraws a silence.
     """
@@ -125,7 +125,7 @@ def fold_run_updates(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Merge a stream of partial run updates into the run table, and return the runs that have had any.
+    """Apply the changes that live calls send about themselves to the run table, and return the changed runs.
 
     Updates for unknown runs go to ``set_aside_updates``.
     """

@@ -1,4 +1,7 @@
-"""Every job with a fixed result against its plain version, on sample tables full of odd values."""
+"""Every job against its documentation and its plain version, on sample tables full of odd values."""
+
+import re
+from pathlib import Path
 
 import pytest
 
@@ -14,18 +17,36 @@ WITHOUT_FIXED_RESULT = {
     "train_vector_index",
     "update_vector_index",
 }
+REQUIRED_OPTIONS = {"retire_documents": {"document_uuids": ["unknown"]}}
+DOCUMENTED = dict(
+    re.findall(r"(?m)^\| `(\w+)` \| (.*) \|$", (Path(__file__).parents[1] / "docs/results.md").read_text())
+)
 
 
 @pytest.fixture(scope="module")
 def results(spark, rough, in_parallel):
+    """Each job's column types, and its rows as dictionaries."""
     jobs = all_jobs()
-    return in_parallel(
-        lambda name: tuples(jobs[name](spark, rough.folder).drop(*bruteforce.OPEN_COLUMNS.get(name, [])))
-    )
+
+    def run(name):
+        result = jobs[name](spark, rough.folder, **REQUIRED_OPTIONS.get(name, {}))
+        names = result.columns
+        return result.dtypes, [dict(zip(names, row, strict=True)) for row in tuples(result)]
+
+    return in_parallel(run)
+
+
+@pytest.mark.parametrize("name", sorted(all_jobs()))
+def test_job_returns_its_documented_columns_once_per_key(name, results):
+    types, rows = results[name].result()
+    assert types == re.findall(r"`(\w+) (\S+?)`", DOCUMENTED[name])
+    key = re.findall(r"\*\*`(\w+)", DOCUMENTED[name])
+    assert len({tuple(row[column] for column in key) for row in rows}) == len(rows)
 
 
 @pytest.mark.parametrize("name", sorted(set(all_jobs()) - WITHOUT_FIXED_RESULT))
 def test_job_matches_its_plain_version(name, results, rough):
-    expected = list(bruteforce.version_of(name)(rough))
+    expected, left_open = list(bruteforce.version_of(name)(rough)), bruteforce.OPEN_COLUMNS.get(name, [])
+    _, rows = results[name].result()
     assert expected
-    assert_rows(results[name].result(), expected)
+    assert_rows(([value for column, value in row.items() if column not in left_open] for row in rows), expected)
