@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from callweave.functions import times
-from callweave.functions.columns import ColumnOrName, column, or_default
+from callweave.functions.columns import ColumnOrName, column, let, or_default
 
 # A string, quotes included, and a number as JSON spells them.
 STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
@@ -26,7 +26,8 @@ _NUMERAL = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 # A verbatim variant holds each number as a string behind this mark, which keeps its spelling.
 _MARK = "\x7fnumber\x7f"
 _NEXT_NUMBER = rf'\G((?:{STRING_LITERAL}|[^"\d-]++)*+)({NUMBER_LITERAL})(?=\s*[,\]}}])'
-_MARKED_NUMBER = rf'"{_MARK}([^"]*)"|\A{_MARK}'
+_MARKED_NUMBER = rf'"{_MARK}([^"]*)"'
+_HIGH_CHARACTERS = r"[\ud7ff\ue000-\uffff]"
 
 
 def parse(text: ColumnOrName, shape: str = "variant") -> Column:
@@ -157,9 +158,23 @@ def overlay(base: ColumnOrName, top: ColumnOrName) -> Column:
     return F.map_zip_with(base, top, lambda _, old, new: F.coalesce(new, old))
 
 
+def _respelled(text: Column) -> Column:
+    """JSON as Spark writes it, with its keys in code-point order and its ``\\u`` escapes in lower case."""
+    # Spark sorts keys as UTF-16, where emoji come before U+E000. A prefix moves that range ahead of them.
+    prefixed = F.regexp_replace(text, _HIGH_CHARACTERS, "\ud7ff$0")
+    resorted = F.regexp_replace(F.to_json(F.parse_json(prefixed)), f"\ud7ff({_HIGH_CHARACTERS})", "$1")
+    pieces = F.regexp_extract_all(resorted, F.lit(r"\\u....|\\.|[^\\]+"), 0)
+    return F.array_join(
+        F.transform(pieces, lambda piece: F.when(piece.startswith("\\"), F.lower(piece)).otherwise(piece)), ""
+    )
+
+
 def dump(doc: ColumnOrName) -> Column:
     """A variant as canonical JSON: keys sorted at every level and no spaces between tokens."""
-    return F.regexp_replace(F.to_json(doc), _MARKED_NUMBER, "$1")
+    text = let(
+        F.to_json(doc), lambda text: F.when(text.rlike(rf"{_HIGH_CHARACTERS}|\\u"), _respelled(text)).otherwise(text)
+    )
+    return F.regexp_replace(text, _MARKED_NUMBER, "$1")
 
 
 def dump_members(object_members: ColumnOrName) -> Column:
@@ -169,7 +184,13 @@ def dump_members(object_members: ColumnOrName) -> Column:
 
 def as_text(doc: ColumnOrName) -> Column:
     """A string as itself and any other value as canonical JSON; null for a JSON null."""
-    return F.regexp_replace(_typed(doc, "", "string"), _MARKED_NUMBER, "$1")
+
+    def text(value: Column) -> Column:
+        return F.coalesce(
+            F.regexp_replace(string(value), rf"\A{_MARK}", ""), F.when(~F.is_variant_null(value), dump(value))
+        )
+
+    return let(column(doc), text)
 
 
 def updated(text: ColumnOrName, new_members: ColumnOrName) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from callweave.functions import jsons, strings, templates, times
 from callweave.operators import graphs
 from callweave.operators.runs import completed
-from callweave.operators.scaling import with_computed
+from callweave.operators.scaling import broadcast_if_small, with_computed
 
 METHODS_WITH_BODY = ("POST", "PUT", "PATCH")
 # The stored JSON of a run that a webhook's payload template can read.
@@ -24,7 +24,7 @@ def greetings(runs: DataFrame, definitions: DataFrame) -> DataFrame:
         .select("definition_id", "parts", templates.clock_zones("parts").alias("zones"))
     )
     return (
-        runs.join(prepared, "definition_id")
+        runs.join(broadcast_if_small(prepared), "definition_id")
         .transform(
             with_computed, context=jsons.parse_verbatim("initial_context"), now=templates.clock("created_at", "zones")
         )
@@ -93,7 +93,7 @@ def webhook_requests(runs: DataFrame, workflows: DataFrame, definitions: DataFra
     return (
         completed(runs)
         .join(owned, "workflow_id")
-        .join(_webhook_nodes(definitions), "definition_id")
+        .join(broadcast_if_small(_webhook_nodes(definitions)), "definition_id")
         .transform(with_computed, context=F.to_variant_object(context), now=templates.clock("created_at", "zones"))
         .select(
             "run_id",

@@ -10,7 +10,7 @@ from callweave.operators import graphs, inference
 from callweave.operators.annotations import REVIEW_PREFIX, review_tags
 from callweave.operators.metrics import METRICS
 from callweave.operators.runs import completed, with_fields
-from callweave.operators.scaling import with_computed
+from callweave.operators.scaling import broadcast_if_small, with_computed
 
 DEFAULT_MIN_SECONDS = 15
 VOICEMAIL = "voicemail_detected"
@@ -60,7 +60,7 @@ def eligibility(runs: DataFrame, nodes: DataFrame, seed: int = 0) -> DataFrame:
     return (
         with_fields(completed(runs), "usage_seconds", "call_disposition")
         .withColumn("annotation_keys", jsons.keys(jsons.parse("annotations")))
-        .join(nodes, "definition_id")
+        .join(broadcast_if_small(nodes), "definition_id")
         .select(
             "run_id",
             "qa_node_id",

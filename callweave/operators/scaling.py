@@ -32,8 +32,8 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
 def broadcast_if_small(rows: DataFrame, limit_bytes: int | None = None) -> DataFrame:
     """A dimension, marked for broadcast if all its source files together are within the limit.
 
-    The limit is the session's unless one is given; beyond it the join is shuffled. Spark cannot make
-    this check itself, because it sizes a join of two dimensions as the product of their sizes.
+    The limit is the session's unless one is given; beyond it the join is shuffled. Left to itself,
+    Spark overestimates a dimension that was joined or parsed, and may broadcast the runs instead.
     """
     if limit_bytes is None:
         limit_bytes = rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -58,6 +58,7 @@ def test_canonical_json_keeps_numbers_as_written(evaluate):
     texts = [
         '{"b": 1.50, "a": [1.0, -0, 1e3, 2E-7, 123456789012345678901234567890123456789012]}',
         '{"z": {"y": null, "x": "1.0, \\"2\\"]"}, "\\u00e9": "tab\\t\\/ \\\\", "": true}',
+        '{"😀": {"😀": 1, "ｚ": 2.0, "\\ud7ff": 3, "\\ud7ffa": 4}, "\\uffff": "\\u001f \\\\u001F", "z": "ｚ"}',
     ]
     assert evaluate(texts, jsons.dump(jsons.parse_verbatim("x"))) == [common.dump(common.parse(text)) for text in texts]
 
