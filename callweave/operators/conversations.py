@@ -71,7 +71,15 @@ def utterances(events: DataFrame) -> DataFrame:
 
 def transcripts(events: DataFrame) -> DataFrame:
     """Each call's whole transcript, one timed line per utterance, with its ``file_key``."""
-    line = F.format_string("[%s] %s: %s\n", times.iso_text("spoken_time"), speaker(), strings.or_empty("text"))
+    line = F.concat(
+        F.lit("["),
+        times.iso_text("spoken_time"),
+        F.lit("] "),
+        speaker(),
+        F.lit(": "),
+        strings.or_empty("text"),
+        F.lit("\n"),
+    )
     return (
         conversation_events(events, "text", "final", types=[BOT_TEXT, USER_TEXT])
         .where(F.isnotnull(speaker()))
@@ -126,6 +134,30 @@ def tool_calls(events: DataFrame) -> DataFrame:
     )
 
 
+def _with_item(conversation: DataFrame) -> DataFrame:
+    """Events with the ``kind`` of timeline item that they belong to, and that item's first event as ``item_seq``."""
+    # A first-byte metric is the one event that may stand between two fragments.
+    counts, turn_and_type = ~is_a(FIRST_BYTE), F.struct("turn", "event_type")
+    previous = F.last(F.when(counts, turn_and_type), ignorenulls=True).over(_up_to(in_spoken_order(), -1))
+    opening = F.when(counts & ~F.col("continues"), F.col("seq"))
+    stretch_seq = F.last(opening, ignorenulls=True).over(_up_to(in_spoken_order(), 0))
+    return (
+        conversation.withColumn("call_seq", _tool_call_seq())
+        .withColumn("continues", is_a(BOT_TEXT) & or_default(previous == turn_and_type, False))
+        .withColumn("item_seq", F.when(is_a(TOOL_START, TOOL_END), F.col("call_seq")).otherwise(stretch_seq))
+        .withColumn("kind", literal_map(TIMELINE_KINDS)[F.col("event_type")])
+    )
+
+
+def _reasoning_ms() -> Column:
+    """On the first event of an assistant or tool item, the latest time to first byte since the last such."""
+    # A measurement is carried forward until an item uses it up by leaving an empty one behind.
+    uses_it = F.expr("seq = item_seq and kind in ('assistant', 'tool_call')")
+    measured = F.when(is_a(FIRST_BYTE), F.col("ttfb_seconds"))
+    pending = F.when(uses_it | F.isnotnull(measured), F.struct(measured.alias("seconds")))
+    return F.when(uses_it, F.last(pending, ignorenulls=True).over(_up_to(in_spoken_order(), -1))["seconds"] * 1000)
+
+
 def timeline(events: DataFrame) -> DataFrame:
     """Each call as a list of items: utterances, tool calls, steps and errors.
 
@@ -133,33 +165,16 @@ def timeline(events: DataFrame) -> DataFrame:
     byte that was measured for an assistant or tool item.
     """
     fields = ("final", "text", "function_name", "tool_call_id", "node_name", "error", "ttfb_seconds")
-    earlier, so_far = _up_to(in_spoken_order(), -1), _up_to(in_spoken_order(), 0)
-    seq, kind = F.col("seq"), F.col("kind")
-    opens_item = seq == F.col("item_seq")
-
-    # A first-byte metric is the one event that may stand between two fragments.
-    previous = F.last(F.when(~is_a(FIRST_BYTE), F.struct("event_type", "turn")), ignorenulls=True).over(earlier)
-    continues = is_a(BOT_TEXT) & or_default(previous == F.struct("event_type", "turn"), False)
-    stretch_seq = F.last(F.when(~is_a(FIRST_BYTE) & ~F.col("continues"), seq), ignorenulls=True).over(so_far)
-
-    # A measurement is carried forward until an item uses it up by leaving an empty one behind.
-    uses_measurement = opens_item & kind.isin("assistant", "tool_call")
-    measured = F.when(is_a(FIRST_BYTE), F.col("ttfb_seconds"))
-    pending = F.when(uses_measurement | F.isnotnull(measured), F.struct(measured.alias("seconds")))
-    reasoning = F.when(uses_measurement, F.last(pending, ignorenulls=True).over(earlier)["seconds"] * 1000)
-
+    kind = F.col("kind")
     text = (
-        F.when(kind == "tool_call", F.when(opens_item, _tool_name()))
+        F.when(kind == "tool_call", F.when(F.expr("seq = item_seq"), _tool_name()))
         .when(kind == "node", strings.or_empty("node_name"))
         .when(kind == "error", strings.or_empty("error"))
         .otherwise(strings.or_empty("text"))
     )
     items = (
-        with_turn(conversation_events(events, *fields))
-        .withColumns({"kind": literal_map(TIMELINE_KINDS)[F.col("event_type")], "call_seq": _tool_call_seq()})
-        .withColumn("continues", continues)
-        .withColumn("item_seq", F.when(kind == "tool_call", F.col("call_seq")).otherwise(stretch_seq))
-        .withColumn("reasoning_ms", reasoning)
+        _with_item(with_turn(conversation_events(events, *fields)))
+        .withColumn("reasoning_ms", _reasoning_ms())
         .where("kind is not null")
         .groupBy("run_id", "item_seq", "kind")
         .agg(
@@ -178,9 +193,8 @@ def _cleaned_result() -> Column:
     """A tool's result, given as text and ``parsed``, without its transport envelope."""
     data = jsons.get("parsed", "data")
     content = F.map_filter(jsons.members("parsed"), lambda key, _: ~key.isin("status", "status_code"))
-    return F.when(jsons.is_object("parsed"), F.coalesce(jsons.dump(data), jsons.dump_members(content))).otherwise(
-        F.col("result")
-    )
+    cleaned = jsons.dump(F.coalesce(data, F.to_variant_object(content)))
+    return F.when(jsons.is_object("parsed"), cleaned).otherwise(F.col("result"))
 
 
 def histories(events: DataFrame) -> DataFrame:
@@ -205,6 +219,7 @@ def histories(events: DataFrame) -> DataFrame:
         .transform(with_computed, parsed=jsons.parse_verbatim(result))
         .withColumn("result", _cleaned_result())
         .drop("parsed")
+        # One shuffle then serves both the window and the grouping.
         .repartition("run_id")
         .withColumn("tool", tool)
         .groupBy("run_id")

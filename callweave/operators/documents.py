@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from callweave.functions import strings
 from callweave.functions.columns import literal_map, or_default
 from callweave.operators.scaling import lookup, with_computed
+from callweave.sources.folders import materialize
 
 MAX_BYTES = 5 * 1024 * 1024
 CHUNK_TOKENS = 128
@@ -64,12 +65,11 @@ def cut_chunks(documents: DataFrame, max_tokens: int = CHUNK_TOKENS, overlap: in
             "stretches", following, lambda own, after: F.concat_ws(" ", own, F.slice(strings.words(after), 1, overlap))
         )
         cut = with_computed(cut, stretches=extended)
+    spaces = F.octet_length("chunk_text") - F.octet_length(F.replace("chunk_text", F.lit(" ")))
     return (
         cut.select("document_id", F.posexplode("stretches").alias("chunk_index", "chunk_text"))
         .withColumn("chunk_text", strings.squeeze("chunk_text"))
-        .withColumn(
-            "token_count", F.octet_length("chunk_text") - F.octet_length(F.replace("chunk_text", F.lit(" "))) + 1
-        )
+        .withColumn("token_count", spaces + 1)
     )
 
 
@@ -84,16 +84,32 @@ def with_uploaded_content(documents: DataFrame, uploads: DataFrame) -> DataFrame
     newest = files.groupBy("document_uuid").agg(
         F.max_by(F.struct("size_bytes", "content"), F.struct("modified_at", "file_key")).alias("upload")
     )
-    has_upload = F.isnotnull("upload")
+    uploaded = {
+        name: F.when(F.isnull("upload"), F.col(name)).otherwise(F.col(f"upload.{name}"))
+        for name in ("size_bytes", "content")
+    }
+    return documents.join(newest, "document_uuid", "left").withColumns(uploaded).select(documents.columns)
+
+
+def _measured(documents: DataFrame) -> DataFrame:
+    """``documents`` with their ``size_bytes`` and, unless they are too large, their ``file_hash``."""
+    size = F.coalesce(F.length("content"), "size_bytes", F.lit(0)).cast("bigint")
+    return with_computed(documents, size_bytes=size, file_hash=F.when(size <= MAX_BYTES, F.sha2(_bytes(), 256)))
+
+
+def _is_waiting() -> Column:
+    return F.col("processing_status").isin(*WAITING_STATUSES)
+
+
+def _waiting_duplicates(active: DataFrame) -> DataFrame:
+    """Each waiting document that is a ``duplicate_of`` an older one. Only hashes are compared."""
+    same_bytes, age = ["organization_id", "file_hash"], ["created_at", "document_id", "document_uuid"]
+    hashes = materialize(_measured(active).select(*same_bytes, *age, "processing_status"))
+    originals = hashes.groupBy(*same_bytes).agg(F.min(F.struct(*age))["document_uuid"].alias("duplicate_of"))
     return (
-        documents.join(newest, "document_uuid", "left")
-        .withColumns(
-            {
-                name: F.when(has_upload, F.col(f"upload.{name}")).otherwise(F.col(name))
-                for name in ("size_bytes", "content")
-            }
-        )
-        .select(documents.columns)
+        lookup(hashes.where(_is_waiting()), originals, same_bytes)
+        .where("duplicate_of != document_uuid")
+        .select("document_id", "duplicate_of")
     )
 
 
@@ -101,42 +117,30 @@ def checked_uploads(documents: DataFrame, max_tokens: int = CHUNK_TOKENS) -> Dat
     """The active documents that wait to be processed, as they are afterwards.
 
     One fails if it is ``too_large``, a ``duplicate`` of its tenant's oldest active document with the
-    same bytes, or ``unreadable`` as UTF-8. Only hashes are shuffled to find the duplicates.
+    same bytes, or ``unreadable`` as UTF-8.
     """
-    size = F.coalesce(F.length("content"), "size_bytes", F.lit(0)).cast("bigint")
-    measured = {"size_bytes": size, "file_hash": F.when(size <= MAX_BYTES, F.sha2(_bytes(), 256))}
-    active = documents.where("is_active")
-    same_bytes = ["organization_id", "file_hash"]
-    originals = (
-        with_computed(active, **measured)
-        .groupBy(*same_bytes)
-        .agg(
-            F.min(F.struct("created_at", "document_id", "document_uuid"))["document_uuid"].alias("original"),
-            F.count("*").alias("copies"),
-        )
-        .where("copies > 1")
+    too_large, passed = F.isnull("file_hash"), F.isnull("error")
+    error = (
+        F.when(too_large, "too_large")
+        .when(F.isnotnull("duplicate_of"), "duplicate")
+        .when(F.isnull(_text()), "unreadable")
     )
-    waiting = with_computed(active.where(F.col("processing_status").isin(*WAITING_STATUSES)), **measured)
-
     extension = F.lower(F.regexp_extract("filename", r"\.([^.]*)\z", 1))
-    too_large, is_duplicate = F.isnull("file_hash"), F.expr("original != document_uuid")
-    error = F.when(too_large, "too_large").when(is_duplicate, "duplicate").when(F.isnull(_text()), "unreadable")
-    passed = F.isnull("error")
+    is_read_whole = passed & (F.col("retrieval_mode") == "full_document")
+    outcome = {
+        "mime_type": F.when(~too_large, or_default(literal_map(MIME_TYPES)[extension], UNKNOWN_MIME_TYPE)),
+        "processing_status": F.when(passed, "completed").otherwise("failed"),
+        "full_text": F.when(is_read_whole, _text()).otherwise(F.col("full_text")),
+        "total_chunks": or_default(F.when(passed, F.array_size(_stretches(max_tokens))), 0),
+        # Whatever a stopped attempt left here gives way to the chunk table.
+        "chunks": F.slice("chunks", 1, 0),
+    }
+    active = documents.where("is_active").drop("duplicate_of")
     return (
-        with_computed(lookup(waiting, originals, same_bytes, "left"), error=error)
-        .withColumns(
-            {
-                "mime_type": F.when(~too_large, or_default(literal_map(MIME_TYPES)[extension], UNKNOWN_MIME_TYPE)),
-                "duplicate_of": F.when(is_duplicate, F.col("original")),
-                "processing_status": F.when(passed, "completed").otherwise("failed"),
-                "full_text": F.when(passed & (F.col("retrieval_mode") == "full_document"), _text()).otherwise(
-                    F.col("full_text")
-                ),
-                "total_chunks": or_default(F.when(passed, F.array_size(_stretches(max_tokens))), 0),
-                # Whatever a stopped attempt left here gives way to the chunk table.
-                "chunks": F.slice("chunks", 1, 0),
-            }
-        )
+        _measured(active.where(_is_waiting()))
+        .join(_waiting_duplicates(active), "document_id", "left")
+        .transform(with_computed, error=error)
+        .withColumns(outcome)
         .select(documents.columns)
     )
 
@@ -155,9 +159,8 @@ def stored_chunks(documents: DataFrame, chunk_table: DataFrame | None = None) ->
     if chunk_table is None:
         return exported
     rewritten = chunk_table.join(active.select(*DOCUMENT_COLUMNS), "document_id").select(exported.columns)
-    return exported.join(
-        chunk_table.select("document_id").distinct(), "document_id", "left_anti"
-    ).unionByName(rewritten)
+    untouched = exported.join(chunk_table.select("document_id").distinct(), "document_id", "left_anti")
+    return untouched.unionByName(rewritten)
 
 
 def passage_text(default: str | None = None) -> Column:

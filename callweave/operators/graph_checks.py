@@ -21,6 +21,8 @@ KNOWN_TYPES = (*NEEDS_INCOMING, *FORBIDS_INCOMING)
 WARNINGS = ("auto_beside_llm",)
 WHOLE_GRAPH = "(graph)"
 
+_TRACED = "array<struct<node_id: string, hops_from_start: int, reaches_end: boolean, on_cycle: boolean>>"
+
 
 def _occurrences(values: Column | str, value: Column | str) -> Column:
     return F.size(values) - F.size(F.array_remove(values, value))
@@ -68,17 +70,15 @@ def rule_violations(definitions: DataFrame) -> DataFrame:
     """One row per node, or whole graph, and rule that it breaks. Edges with an unknown end are ignored."""
 
     def sources_with_mode(mode: str) -> Column:
-        return F.filter(
-            "edges", lambda edge: or_default(edge["mode"], graphs.DEFAULT_TRANSITION_MODE) == mode
-        )["source_id"]
+        in_mode = F.filter("edges", lambda edge: or_default(edge["mode"], graphs.DEFAULT_TRANSITION_MODE) == mode)
+        return in_mode["source_id"]
 
     def broken_by(node: Column) -> Column:
-        node_id, node_type = node["node_id"], node["node_type"]
+        node_id, node_type, prompt = node["node_id"], node["node_type"], jsons.string(node["data"], "prompt")
         entered, autos = F.array_contains("targets", node_id), _occurrences("auto_sources", node_id)
         rules = {
             "unknown_type": ~node_type.isin(*KNOWN_TYPES),
-            "missing_prompt": node_type.isin(*graphs.PROMPTED_TYPES)
-            & strings.is_blank(jsons.string(node["data"], "prompt")),
+            "missing_prompt": node_type.isin(*graphs.PROMPTED_TYPES) & strings.is_blank(prompt),
             "needs_incoming": node_type.isin(*NEEDS_INCOMING) & ~entered,
             "forbids_incoming": node_type.isin(*FORBIDS_INCOMING) & entered,
             "forbids_outgoing": node_type.isin(*FORBIDS_OUTGOING) & F.array_contains("sources", node_id),
@@ -165,9 +165,6 @@ def _trace(node_ids: list[str], node_types: list[str], links: list[dict]) -> lis
     return [(node_id, from_start.get(place), place in to_end, place in looping) for node_id, place in index.items()]
 
 
-_TRACED = "array<struct<node_id: string, hops_from_start: int, reaches_end: boolean, on_cycle: boolean>>"
-
-
 def _trace_graphs(node_ids: pa.Array, node_types: pa.Array, links: pa.Array) -> pa.Array:
     step = pa.struct(
         {"node_id": pa.string(), "hops_from_start": pa.int32(), "reaches_end": pa.bool_(), "on_cycle": pa.bool_()}

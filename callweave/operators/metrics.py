@@ -45,7 +45,7 @@ def _is_speech() -> Column:
 
 def _metric_aggregates() -> list[Column]:
     return [
-        F.count_distinct(F.when(_is_speech(), F.col("turn"))).cast("int").alias("turn_count"),
+        F.size(F.collect_set(F.when(_is_speech(), F.col("turn")))).alias("turn_count"),
         numbers.rounded_mean(_latency(), 2).alias("avg_latency_seconds"),
         numbers.rounded(F.max(_latency()), 2).alias("max_latency_seconds"),
         numbers.rounded_mean(_first_byte(), 2).alias("avg_ttfb_seconds"),

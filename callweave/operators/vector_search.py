@@ -62,17 +62,20 @@ def _excluded(requests: pa.Table, uuids: pa.Array) -> np.ndarray:
 def _nearest_in_tile(k: int, requests: pa.Table, chunks: pa.Table) -> pa.Table:
     """The ``k`` best chunks of a tile for each of its requests."""
     chunks = chunks.sort_by([(name, "ascending") for name in ("document_id", "chunk_index", "position")])
+    requests = requests.take(pc.sort_indices(requests["document_uuids"].is_valid()))
     asked, stored = vectors.to_matrix(requests["embedding"]), vectors.to_matrix(chunks["embedding"])
     # Scoring each distinct direction once makes copies tie, and argmax then prefers the first.
     directions, direction_of = vectors.distinct_rows(vectors.unit(stored))
     labels = chunks["named_as"].combine_chunks().dictionary_encode(null_encoding="encode")
 
+    # Requests are scored a slab at a time. Those with a document list come last, so most slabs need no mask.
     request_rows, chunk_rows = [], []
     step = max(1, _SCORES_AT_ONCE // chunks.num_rows)
     for start in range(0, requests.num_rows, step):
         scores = np.take(asked[start : start + step] @ directions.T, direction_of, axis=1)
         excluded = _excluded(requests.slice(start, step), labels.dictionary)
-        np.putmask(scores, np.take(excluded, labels.indices, axis=1), -np.inf)
+        if excluded.any():
+            np.putmask(scores, np.take(excluded, labels.indices, axis=1), -np.inf)
         rows = np.arange(len(scores))
         for _ in range(min(k, chunks.num_rows)):
             best = scores.argmax(axis=1)
