@@ -1,6 +1,6 @@
 """What was said in a call, in the forms that people and models read it."""
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callweave.functions import jsons, numbers, strings, times
@@ -14,14 +14,15 @@ from callweave.operators.events import (
     TOOL_START,
     TRANSITION,
     USER_TEXT,
+    calls_in,
     conversation_events,
-    in_spoken_order,
     is_a,
     is_final_user_text,
     stamped,
     with_turn,
 )
 from callweave.operators.scaling import with_computed
+from callweave.operators.sequences import Sequences
 
 TIMELINE_KINDS = {
     USER_TEXT: "user",
@@ -36,10 +37,6 @@ TRANSITION_RESULT = '{"status": "done"}'
 MAX_RESULT_CHARACTERS = 2000
 
 
-def _up_to(window: WindowSpec, last_row: int) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, last_row)
-
-
 def speaker() -> Column:
     """Who an event speaks for: ``assistant``, ``user`` or ``tool_call``; null for other events."""
     return F.when(is_a(BOT_TEXT), "assistant").when(is_final_user_text(), "user").when(is_a(TOOL_START), "tool_call")
@@ -53,9 +50,10 @@ def utterance() -> Column:
 
 def utterances(events: DataFrame) -> DataFrame:
     """Who said what in each call, at which turn and step, and how many seconds in."""
-    started = F.first("ts").over(in_spoken_order())
+    calls = calls_in(events)
     return (
-        stamped(events, "text", "function_name")
+        stamped(events, calls, "text", "function_name")
+        .transform(calls.overall, "started", F.min_by("ts", F.struct(*SPOKEN_ORDER)))
         .select(
             "run_id",
             "seq",
@@ -63,7 +61,7 @@ def utterances(events: DataFrame) -> DataFrame:
             utterance().alias("text"),
             "turn",
             strings.or_empty("node_name").alias("node_name"),
-            numbers.rounded(times.seconds_between(started, "spoken_time"), 2).alias("offset_seconds"),
+            numbers.rounded(times.seconds_between("started", "spoken_time"), 2).alias("offset_seconds"),
         )
         .where("speaker is not null")
     )
@@ -89,14 +87,17 @@ def transcripts(events: DataFrame) -> DataFrame:
     )
 
 
-def _tool_call_seq() -> Column:
-    """For a tool event, the ``seq`` of the event that opened its call.
+def _with_call_seq(conversation: DataFrame, calls: Sequences) -> DataFrame:
+    """Events with ``call_seq``: for a tool event, the ``seq`` of the event that opened its tool call.
 
     An end belongs to the latest earlier start with its id. One without such a start stands alone.
     """
-    latest_start = F.last(F.when(is_a(TOOL_START), F.col("seq")), ignorenulls=True)
-    paired = F.when(F.col("tool_call_id") != "", latest_start.over(_up_to(in_spoken_order("tool_call_id"), 0)))
-    return F.coalesce(paired, "seq")
+    start = F.when(is_a(TOOL_START) & (F.col("call_key") != ""), F.col("seq"))
+    return (
+        conversation.withColumn("call_key", strings.or_empty("tool_call_id"))
+        .transform(calls.within("call_key").latest, "call_seq", start, SPOKEN_ORDER)
+        .withColumn("call_seq", F.coalesce("call_seq", "seq"))
+    )
 
 
 def _tool_name() -> Column:
@@ -113,8 +114,8 @@ def tool_calls(events: DataFrame) -> DataFrame:
     opens = F.col("seq") == F.col("call_seq")
     return (
         conversation_events(events, *fields, types=[TOOL_START, TOOL_END])
-        .withColumn("call_seq", _tool_call_seq())
-        .groupBy("run_id", "call_seq", "tool_call_id")
+        .transform(_with_call_seq, calls_in(events))
+        .groupBy("run_id", "call_key", "call_seq", "tool_call_id")
         .agg(
             F.max(F.when(opens, _tool_name())).alias("function_name"),
             _tool_status().alias("status"),
@@ -134,28 +135,28 @@ def tool_calls(events: DataFrame) -> DataFrame:
     )
 
 
-def _with_item(conversation: DataFrame) -> DataFrame:
+def _with_item(conversation: DataFrame, calls: Sequences) -> DataFrame:
     """Events with the ``kind`` of timeline item that they belong to, and that item's first event as ``item_seq``."""
     # A first-byte metric is the one event that may stand between two fragments.
     counts, turn_and_type = ~is_a(FIRST_BYTE), F.struct("turn", "event_type")
-    previous = F.last(F.when(counts, turn_and_type), ignorenulls=True).over(_up_to(in_spoken_order(), -1))
-    opening = F.when(counts & ~F.col("continues"), F.col("seq"))
-    stretch_seq = F.last(opening, ignorenulls=True).over(_up_to(in_spoken_order(), 0))
+    continues = is_a(BOT_TEXT) & or_default(F.col("previous") == turn_and_type, False)
     return (
-        conversation.withColumn("call_seq", _tool_call_seq())
-        .withColumn("continues", is_a(BOT_TEXT) & or_default(previous == turn_and_type, False))
-        .withColumn("item_seq", F.when(is_a(TOOL_START, TOOL_END), F.col("call_seq")).otherwise(stretch_seq))
+        _with_call_seq(conversation, calls)
+        .transform(calls.latest, "previous", F.when(counts, turn_and_type), SPOKEN_ORDER, before=True)
+        .transform(calls.latest, "stretch_seq", F.when(counts & ~continues, F.col("seq")), SPOKEN_ORDER)
+        .withColumn("item_seq", F.when(is_a(TOOL_START, TOOL_END), F.col("call_seq")).otherwise(F.col("stretch_seq")))
         .withColumn("kind", literal_map(TIMELINE_KINDS)[F.col("event_type")])
     )
 
 
-def _reasoning_ms() -> Column:
-    """On the first event of an assistant or tool item, the latest time to first byte since the last such."""
+def _with_reasoning(conversation: DataFrame, calls: Sequences) -> DataFrame:
+    """Events with ``reasoning_ms`` where they open an assistant or tool item that has a time to first byte."""
     # A measurement is carried forward until an item uses it up by leaving an empty one behind.
     uses_it = F.expr("seq = item_seq and kind in ('assistant', 'tool_call')")
     measured = F.when(is_a(FIRST_BYTE), F.col("ttfb_seconds"))
-    pending = F.when(uses_it | F.isnotnull(measured), F.struct(measured.alias("seconds")))
-    return F.when(uses_it, F.last(pending, ignorenulls=True).over(_up_to(in_spoken_order(), -1))["seconds"] * 1000)
+    left_behind = F.when(uses_it | F.isnotnull(measured), F.struct(measured.alias("seconds")))
+    carried = calls.latest(conversation, "pending", left_behind, SPOKEN_ORDER, before=True)
+    return carried.withColumn("reasoning_ms", F.when(uses_it, F.col("pending.seconds") * 1000))
 
 
 def timeline(events: DataFrame) -> DataFrame:
@@ -165,7 +166,7 @@ def timeline(events: DataFrame) -> DataFrame:
     byte that was measured for an assistant or tool item.
     """
     fields = ("final", "text", "function_name", "tool_call_id", "node_name", "error", "ttfb_seconds")
-    kind = F.col("kind")
+    calls, kind = calls_in(events), F.col("kind")
     text = (
         F.when(kind == "tool_call", F.when(F.expr("seq = item_seq"), _tool_name()))
         .when(kind == "node", strings.or_empty("node_name"))
@@ -173,8 +174,9 @@ def timeline(events: DataFrame) -> DataFrame:
         .otherwise(strings.or_empty("text"))
     )
     items = (
-        _with_item(with_turn(conversation_events(events, *fields)))
-        .withColumn("reasoning_ms", _reasoning_ms())
+        with_turn(conversation_events(events, *fields), calls)
+        .transform(_with_item, calls)
+        .transform(_with_reasoning, calls)
         .where("kind is not null")
         .groupBy("run_id", "item_seq", "kind")
         .agg(
@@ -185,8 +187,9 @@ def timeline(events: DataFrame) -> DataFrame:
         )
         .withColumnRenamed("item_seq", "seq")
     )
-    position = F.row_number().over(in_spoken_order()) - 1
-    return items.select("run_id", position.alias("position"), "seq", "kind", "text", "status", "reasoning_ms")
+    return calls.number(items, "position", SPOKEN_ORDER).select(
+        "run_id", "position", "seq", "kind", "text", "status", "reasoning_ms"
+    )
 
 
 def _cleaned_result() -> Column:

@@ -2,14 +2,14 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callweave.functions import numbers, strings, times
-from callweave.functions.columns import or_default
+from callweave.functions.columns import collect_in_order, or_default
 from callweave.operators.filters import created_between
 from callweave.operators.runs import completed, is_transfer, with_fields
-from callweave.operators.scaling import broadcast_if_small
+from callweave.operators.scaling import broadcast_if_small, top_per_group
 
 TOP_DISPOSITIONS = 5
 # Call-length buckets by their lower bound in seconds, which is included.
@@ -88,46 +88,44 @@ def _section(name: str, lines: Column, total: Column) -> Column:
     return F.struct(F.lit(name).alias("section"), lines.alias("lines"), total.alias("total"))
 
 
-def report(runs_by_day: DataFrame, top: int = TOP_DISPOSITIONS) -> DataFrame:
-    """The daily report of every tenant and day in ``local_runs`` rows, as lines of three sections.
-
-    ``summary`` has runs and transfers, ``disposition`` the most frequent outcomes and ``Other``,
-    and ``duration`` a histogram of the runs whose length is usable. All come from one pass over
-    the runs, which shuffles only counts.
-    """
+def _day_counts(runs_by_day: DataFrame, top: int) -> DataFrame:
+    """One row per tenant and day, with the counts of the whole ``day`` and of its ``top`` outcomes."""
     bounds = list(DURATION_BUCKETS.values())[1:]
     bucket = F.when(~F.col("bad_duration"), sum((F.col("duration_seconds") >= low).cast("int") for low in bounds))
-    buckets = [f"bucket_{index}" for index in range(len(DURATION_BUCKETS))]
-    by_frequency = Window.partitionBy(*_DAY).orderBy(F.desc("run_count"), "disposition")
-    days = (
-        runs_by_day.withColumn("bucket", bucket)
-        .groupBy(*_DAY, "disposition")
+    counts = (
+        runs_by_day.withColumns({"bucket": bucket, "transferred": is_transfer()})
+        .groupingSets([_DAY, [*_DAY, "disposition"]], *_DAY, "disposition")
         .agg(
             F.count("*").alias("run_count"),
-            *(F.count_if(F.col("bucket") == index).alias(name) for index, name in enumerate(buckets)),
-        )
-        .withColumn("rank", F.row_number().over(by_frequency))
-        .groupBy(*_DAY)
-        .agg(
-            F.sum("run_count").alias("runs"),
-            F.sum(F.when(is_transfer(), F.col("run_count")).otherwise(0)).alias("transfers"),
-            F.collect_list(F.when(F.col("rank") <= top, F.struct("rank", "disposition", "run_count"))).alias("top"),
-            F.sum(F.when(F.col("rank") > top, F.col("run_count"))).alias("others"),
-            *(F.sum(name).alias(name) for name in buckets),
+            F.count_if("transferred").alias("transfers"),
+            F.array(*(F.count_if(F.col("bucket") == index) for index in range(len(DURATION_BUCKETS)))).alias("buckets"),
         )
     )
+    # The whole day's row has the highest count and no disposition, so it comes first.
+    leading = top_per_group(counts, _DAY, [F.desc("run_count"), F.asc_nulls_first("disposition")], top + 1, "rank")
+    rows = collect_in_order(F.struct("disposition", "run_count", "transfers", "buckets"), "rank")
+    return leading.groupBy(*_DAY).agg(rows[0].alias("day"), F.slice(rows, 2, top).alias("top"))
+
+
+def report(runs_by_day: DataFrame, top: int = TOP_DISPOSITIONS) -> DataFrame:
+    """The daily report of every tenant and day in ``local_runs`` rows, as lines of three sections.
 
-    runs = F.col("runs")
-    frequent = F.transform(F.sort_array("top"), lambda entry: _line(entry["disposition"], entry["run_count"]))
-    other = F.array_compact(F.array(F.when(F.isnotnull("others"), _line("Other", F.col("others")))))
-    histogram = F.array(*(_line(label, F.col(name)) for label, name in zip(DURATION_BUCKETS, buckets, strict=True)))
+    ``summary`` has runs and transfers, ``disposition`` the most frequent outcomes and ``Other``,
+    and ``duration`` a histogram of the runs whose length is usable. All come from one pass over
+    the runs, which shuffles only counts.
+    """
+    runs, buckets = F.col("day.run_count"), [F.col("day.buckets")[index] for index in range(len(DURATION_BUCKETS))]
+    frequent = F.transform("top", lambda outcome: _line(outcome["disposition"], outcome["run_count"]))
+    others = F.aggregate("top.run_count", runs, lambda remaining, count: remaining - count)
+    other = F.array_compact(F.array(F.when(others > 0, _line("Other", others))))
     sections = F.array(
-        _section("summary", F.array(_line("runs", runs), _line("transfers", F.col("transfers"))), runs),
+        _section("summary", F.array(_line("runs", runs), _line("transfers", F.col("day.transfers"))), runs),
         _section("disposition", F.concat(frequent, other), runs),
-        _section("duration", histogram, sum(map(F.col, buckets))),
+        _section("duration", F.array(*map(_line, DURATION_BUCKETS, buckets)), sum(buckets)),
     )
     return (
-        days.select(*_DAY, F.inline(sections))
+        _day_counts(runs_by_day, top)
+        .select(*_DAY, F.inline(sections))
         .select("*", F.posexplode("lines").alias("index", "line"))
         .select(
             *_DAY,

@@ -1,18 +1,18 @@
 """The raw event stream of live calls: its event types, and the turn and node of each event.
 
 Events arrive twice, late and out of order. Copies are removed by an aggregation, which also works
-inside each input task. Windows are then partitioned by run: one call is short however large its
-tenant or agent is, and all windows and groupings over a run share a single shuffle.
+inside each input task.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callweave.functions import jsons
 from callweave.functions.columns import or_default
 from callweave.operators.scaling import with_computed
+from callweave.operators.sequences import Sequences
 
 CONVERSATION_PREFIX = "rtf-"
 BOT_TEXT = "rtf-bot-text"
@@ -25,6 +25,7 @@ LATENCY = "rtf-latency-measured"
 ERROR = "rtf-pipeline-error"
 
 SPOKEN_ORDER = ["spoken_time", "seq"]
+MAX_EVENTS_PER_TASK = 1_000_000
 
 
 def is_a(*event_types: str) -> Column:
@@ -37,9 +38,14 @@ def is_final_user_text() -> Column:
     return is_a(USER_TEXT) & or_default("final", False)
 
 
-def in_spoken_order(*within: Column | str) -> WindowSpec:
-    """A window over a run's events, or those that share ``within``, in the order they were spoken."""
-    return Window.partitionBy("run_id", *within).orderBy(*SPOKEN_ORDER)
+def calls_in(events: DataFrame) -> Sequences:
+    """The runs of ``events`` as sequences, after a check that none is too long for one task.
+
+    A call has a few hundred events, but a faulty client can go on for ever. No run has more distinct
+    events than there are values of ``seq``, so the check reads one narrow column.
+    """
+    first, last = events.agg(F.min("seq"), F.max("seq")).first()
+    return Sequences(["run_id"], may_be_long=first is not None and last - first >= MAX_EVENTS_PER_TASK)
 
 
 def conversation_events(events: DataFrame, *fields: str, types: Sequence[str] = ()) -> DataFrame:
@@ -53,29 +59,28 @@ def conversation_events(events: DataFrame, *fields: str, types: Sequence[str] =
     return events.where(wanted).select("run_id", "seq", "event_type", "ts", spoken_time, *payload).distinct()
 
 
-def _emitted_so_far() -> WindowSpec:
-    return Window.partitionBy("run_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-
-
-def with_turn(conversation: DataFrame) -> DataFrame:
+def with_turn(conversation: DataFrame, calls: Sequences) -> DataFrame:
     """Events with their ``turn``: the number of final user texts emitted up to and including them."""
-    return conversation.withColumn("turn", F.count_if(is_final_user_text()).over(_emitted_so_far()).cast("int"))
+    return calls.count(conversation, "turn", is_final_user_text(), ["seq"]).withColumn(
+        "turn", F.col("turn").cast("int")
+    )
 
 
-def with_node(conversation: DataFrame) -> DataFrame:
-    """Events with the ``node_id`` and ``node_name`` of the step that the call was in."""
+def stamped(events: DataFrame, calls: Sequences, *fields: str) -> DataFrame:
+    """Conversation events with their turn, and the ``node_id`` and ``node_name`` of the step that the call was in."""
+    conversation = with_turn(conversation_events(events, "final", "node_id", "node_name", *fields), calls)
     entered = F.when(is_a(TRANSITION) & (F.col("node_id") != ""), F.struct("node_id", "node_name"))
     return (
-        conversation.withColumn("node", F.last(entered, ignorenulls=True).over(_emitted_so_far()))
+        calls.latest(conversation, "node", entered, ["seq"])
         .withColumns({"node_id": F.col("node.node_id"), "node_name": F.col("node.node_name")})
         .drop("node")
     )
 
 
-def stamped(events: DataFrame, *fields: str) -> DataFrame:
-    """Conversation events with their turn, node and ``position`` in spoken order, from 0."""
-    conversation = conversation_events(events, "final", "node_id", "node_name", *fields)
-    return with_node(with_turn(conversation)).withColumn("position", F.row_number().over(in_spoken_order()) - 1)
+def in_spoken_order(events: DataFrame) -> DataFrame:
+    """``stamped`` events with their ``position`` in the order in which they were spoken, from 0."""
+    calls = calls_in(events)
+    return calls.number(stamped(events, calls), "position", SPOKEN_ORDER)
 
 
 def logged_entries(runs: DataFrame) -> DataFrame:

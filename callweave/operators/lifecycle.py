@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from callweave.functions import jsons, strings
 from callweave.functions.columns import ColumnOrName, or_default
 from callweave.operators.carriers import is_closing
-from callweave.operators.events import SPOKEN_ORDER, is_final_user_text, stamped
+from callweave.operators.events import SPOKEN_ORDER, calls_in, is_final_user_text, stamped
 from callweave.operators.runs import raw_outcome, with_fields
 from callweave.operators.scaling import with_computed
 
@@ -44,7 +44,7 @@ def event_logs(events: DataFrame, runs: DataFrame) -> DataFrame:
     """Each known run's stamped ``events`` in spoken order, and whether the user said anything."""
     entry = F.struct(*SPOKEN_ORDER, "event_type", "ts", "turn", "node_id", "node_name", "final", *LOGGED_FIELDS)
     return (
-        stamped(events, *LOGGED_FIELDS)
+        stamped(events, calls_in(events), *LOGGED_FIELDS)
         .groupBy("run_id")
         .agg(
             F.count("*").alias("event_count"),
@@ -105,52 +105,65 @@ def closed_by_carrier(runs: DataFrame, states: DataFrame) -> DataFrame:
     return _completed_with_tags(changed, F.array_union("call_tags", "added_tags")).select(runs.columns)
 
 
-def _changes(updates: DataFrame) -> DataFrame:
-    """``updates`` with a column for each field, which is null unless the update gives it a non-empty value."""
-    objects = (*REPLACED_OBJECTS, *MERGED_OBJECTS)
-    parsed = {
-        "values": jsons.parse("body", jsons.object_shape("is_completed", *REPLACED_TEXTS)),
-        "objects": jsons.parse_verbatim("body", jsons.object_shape(**dict.fromkeys(objects, jsons.MEMBERS))),
-    }
-    return with_computed(
-        updates.withColumns(parsed),
-        completes=jsons.boolean("values.is_completed", default=False),
-        **{name: strings.first_filled(jsons.string(f"values.{name}")) for name in REPLACED_TEXTS},
-        **{name: F.when(F.size(f"objects.{name}") > 0, jsons.dump_members(f"objects.{name}")) for name in objects},
-    )
+def _assignments(updates: DataFrame) -> DataFrame:
+    """One row per update and thing that it sets: a ``field`` of the run, or one ``key`` of a merged field."""
 
+    def assignment(field: str, key: Column, value: Column) -> Column:
+        return F.struct(F.lit(field).alias("field"), key.alias("key"), value.alias("value"))
 
-def _patched(name: str) -> Column:
-    """A run's JSON column with the sorted patches in ``new_<name>`` laid over it one by one."""
+    def whole(field: str, is_given: Column) -> Column:
+        return F.when(is_given, assignment(field, F.lit(""), F.col(f"verbatim.{field}")))
 
-    def with_patch(members: Column, patch: Column) -> Column:
-        return jsons.overlay(members, jsons.verbatim_members(patch[name]))
+    def by_key(field: str) -> Column:
+        entries = F.map_entries(jsons.members(f"verbatim.{field}"))
+        return F.transform(entries, lambda entry: assignment(field, entry["key"], entry["value"]))
 
-    merged = jsons.dump_members(F.aggregate(f"new_{name}", jsons.verbatim_members(name), with_patch))
-    return F.when(F.size(f"new_{name}") > 0, merged).otherwise(F.col(name))
+    replacements = F.array(
+        assignment("update_count", F.lit(""), F.lit(None).cast("variant")),
+        whole("is_completed", jsons.boolean("typed.is_completed")),
+        *(whole(field, jsons.string(f"typed.{field}") != "") for field in REPLACED_TEXTS),
+        *(whole(field, F.size(jsons.keys(f"verbatim.{field}")) > 0) for field in REPLACED_OBJECTS),
+    )
+    scalars = ("is_completed", *REPLACED_TEXTS)
+    return with_computed(
+        updates,
+        typed=jsons.parse("body", jsons.object_shape(*scalars)),
+        verbatim=jsons.parse_verbatim("body", jsons.object_shape(*scalars, *REPLACED_OBJECTS, *MERGED_OBJECTS)),
+    ).select("run_id", "seq", F.inline(F.concat(F.array_compact(replacements), *map(by_key, MERGED_OBJECTS))))
 
 
 def fold_updates(runs: DataFrame, updates: DataFrame) -> DataFrame:
     """The runs that have distinct ``updates``, with these applied in ``seq`` order.
 
-    Completion never reverts. Applying the same updates to the result changes nothing, which is what
-    makes a replay safe.
+    That comes to the last value given for each field and key. Completion never reverts. Applying the
+    same updates to the result changes nothing, which is what makes a replay safe.
     """
-    replaced = (*REPLACED_TEXTS, *REPLACED_OBJECTS)
-    given = {name: F.when(F.isnotnull(name), F.struct("seq", name)) for name in (*replaced, *MERGED_OBJECTS)}
+    field, replaced = F.col("field"), (*REPLACED_TEXTS, *REPLACED_OBJECTS)
+
+    def last_values(name: str) -> Column:
+        return F.map_from_entries(F.collect_list(F.when(field == name, F.struct("key", "value")))).alias(name)
+
     per_run = (
-        _changes(updates)
+        _assignments(updates)
+        .groupBy("run_id", "field", "key")
+        .agg(F.max_by("value", "seq").alias("value"), F.count("*").alias("count"))
         .groupBy("run_id")
         .agg(
-            F.count("*").alias("update_count"),
-            F.bool_or("completes").alias("completes"),
-            *(F.max(given[name])[name].alias(f"new_{name}") for name in replaced),
-            *(F.sort_array(F.collect_list(given[name])).alias(f"new_{name}") for name in MERGED_OBJECTS),
+            F.sum(F.when(field == "update_count", F.col("count"))).alias("update_count"),
+            F.bool_or(field == "is_completed").alias("completes"),
+            F.struct(*map(last_values, (*replaced, *MERGED_OBJECTS))).alias("new"),
         )
     )
-    folded = {
-        "is_completed": or_default("is_completed", False) | F.col("completes"),
-        **{name: F.coalesce(f"new_{name}", name) for name in replaced},
-        **{name: _patched(name) for name in MERGED_OBJECTS},
+    changed = {
+        **{name: jsons.as_text(F.col(f"new.{name}")[""]) for name in replaced},
+        **{name: jsons.updated(name, f"new.{name}") for name in MERGED_OBJECTS},
     }
-    return runs.drop("update_count").join(per_run, "run_id").withColumns(folded).select(runs.columns)
+    return (
+        runs.drop("update_count")
+        .join(per_run, "run_id")
+        .withColumns(
+            {name: F.when(F.size(f"new.{name}") > 0, value).otherwise(F.col(name)) for name, value in changed.items()}
+        )
+        .withColumn("is_completed", or_default("is_completed", False) | F.col("completes"))
+        .select(runs.columns)
+    )

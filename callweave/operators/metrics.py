@@ -16,6 +16,7 @@ from callweave.operators.events import (
     SPOKEN_ORDER,
     TRANSITION,
     USER_TEXT,
+    calls_in,
     conversation_events,
     is_a,
     stamped,
@@ -55,14 +56,17 @@ def _metric_aggregates() -> list[Column]:
 def call_metrics(events: DataFrame) -> DataFrame:
     """Each call's turns with speech, its response latency and its time to first byte."""
     conversation = conversation_events(events, "final", "latency_seconds", "ttfb_seconds")
-    return with_turn(conversation).groupBy("run_id").agg(*_metric_aggregates())
+    return with_turn(conversation, calls_in(events)).groupBy("run_id").agg(*_metric_aggregates())
 
 
-def _segments(stamped_events: DataFrame, *aggregates: Column) -> DataFrame:
-    whole_run = Window.partitionBy("run_id")
-    splits = F.bool_and(F.isnotnull("node_id")).over(whole_run) & F.bool_or(_is_speech()).over(whole_run)
+def _segments(events: DataFrame, fields: list[str], *aggregates: Column) -> DataFrame:
+    """The segments of each call with their metrics, and further ``aggregates`` over the payload ``fields``."""
+    calls = calls_in(events)
     return (
-        stamped_events.withColumn("splits", splits)
+        stamped(events, calls, "latency_seconds", "ttfb_seconds", *fields)
+        .transform(calls.overall, "always_in_a_step", F.bool_and(F.isnotnull("node_id")))
+        .transform(calls.overall, "has_speech", F.bool_or(_is_speech()))
+        .withColumn("splits", F.expr("always_in_a_step and has_speech"))
         .withColumn("node_id", F.when(F.col("splits"), F.col("node_id")).otherwise(WHOLE_CALL))
         .groupBy("run_id", "node_id", "splits")
         .agg(
@@ -74,7 +78,7 @@ def _segments(stamped_events: DataFrame, *aggregates: Column) -> DataFrame:
         .where("turn_count > 0 or not splits")
         .withColumns(
             {
-                "position": F.row_number().over(whole_run.orderBy("first")) - 1,
+                "position": F.row_number().over(Window.partitionBy("run_id").orderBy("first")) - 1,
                 "node_name": F.when(F.col("splits"), F.col("first.node_name")),
             }
         )
@@ -87,7 +91,7 @@ def node_segments(events: DataFrame) -> DataFrame:
     Revisits of a step merge. A call that cannot be split, because an event lies outside any step or
     nobody spoke, is one ``whole_call`` segment.
     """
-    segments = _segments(stamped(events, "latency_seconds", "ttfb_seconds"))
+    segments = _segments(events, [])
     return segments.select("run_id", "position", "node_id", "node_name", "event_count", *METRICS)
 
 
@@ -106,9 +110,8 @@ def segment_transcripts(events: DataFrame) -> DataFrame:
         F.isnotnull(speaker()), F.struct(*SPOKEN_ORDER, speaker().alias("speaker"), utterance().alias("text"))
     )
     earlier = Window.partitionBy("run_id").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
-    spoken = stamped(events, "latency_seconds", "ttfb_seconds", "text", "function_name")
     return (
-        _segments(spoken, F.sort_array(F.collect_list(line)).alias("lines"))
+        _segments(events, ["text", "function_name"], F.sort_array(F.collect_list(line)).alias("lines"))
         .where(F.size("lines") > 0)
         .withColumn("transcript", F.array_join(F.transform("lines", timed), "\n"))
         .withColumn("prior_transcript", F.array_join(F.collect_list("transcript").over(earlier), "\n"))
@@ -122,7 +125,7 @@ def node_funnel(events: DataFrame, runs: DataFrame, definitions: DataFrame) -> D
     visits = (
         events.where(is_a(TRANSITION) & F.isnotnull("payload.node_id"))
         .groupBy("run_id", "payload.node_id")
-        .agg(F.size(F.collect_set("seq")).alias("visits"), F.max("seq").alias("last_seq"))
+        .agg(F.count_distinct("seq").alias("visits"), F.max("seq").alias("last_seq"))
     )
     last_seq = F.when(F.col("node_id") != "", F.col("last_seq"))
     calls = with_fields(runs, "disposition").select("run_id", "definition_id", is_transfer().alias("transferred"))

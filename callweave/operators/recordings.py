@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callweave.functions import strings
+from callweave.functions.columns import collect_in_order
 from callweave.operators.runs import tenants
 from callweave.operators.scaling import lookup
 
@@ -14,11 +15,15 @@ MENTION_PREFIX = "RECORDING_ID: "
 _MENTION = f"{MENTION_PREFIX}([A-Za-z0-9_-]+)"
 
 
+def _listed(organizations: DataFrame) -> DataFrame:
+    return organizations.select("organization_id", F.posexplode("recordings").alias("position", "recording"))
+
+
 def aliases(organizations: DataFrame) -> DataFrame:
     """Each active recording that repeats an older one of its tenant, with that one's id."""
     same_sound = Window.partitionBy("organization_id", *SOUND).orderBy(F.asc_nulls_last("created_at"), "position")
     return (
-        organizations.select("organization_id", F.posexplode("recordings").alias("position", "recording"))
+        _listed(organizations)
         .select("organization_id", "position", "recording.*")
         .where("is_active")
         .dropna(subset=["recording_id", *SOUND])
@@ -32,14 +37,16 @@ def aliases(organizations: DataFrame) -> DataFrame:
 
 def with_aliases_retired(organizations: DataFrame, found: DataFrame) -> DataFrame:
     """The tenants that have ``found`` aliases, with these recordings marked inactive."""
-    retired = found.groupBy("organization_id").agg(F.collect_list("position").alias("retired"))
-    recordings = F.transform(
-        "recordings",
-        lambda recording, position: F.when(
-            F.array_contains("retired", position), recording.withField("is_active", F.lit(False))
-        ).otherwise(recording),
+    recording = F.col("recording")
+    marked = F.when(F.isnull("alias_id"), recording).otherwise(recording.withField("is_active", F.lit(False)))
+    rebuilt = (
+        _listed(organizations)
+        .join(found, ["organization_id", "position"], "left")
+        .groupBy("organization_id")
+        .agg(collect_in_order(marked, "position").alias("recordings"), F.count("alias_id").alias("alias_count"))
+        .where("alias_count > 0")
     )
-    return organizations.join(retired, "organization_id").withColumn("recordings", recordings).drop("retired")
+    return organizations.drop("recordings").join(rebuilt, "organization_id").select(organizations.columns)
 
 
 def rewrite_mentions(definitions: DataFrame, workflows: DataFrame, replacements: DataFrame) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from collections import defaultdict
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callweave.functions import jsons, strings
 from callweave.functions.columns import labels_where, or_default
-from callweave.operators.scaling import with_computed
+from callweave.operators.scaling import numbered, with_computed
 
 RUN_STATES = ("initialized", "running", "completed")
 CALL_TYPES = ("inbound", "outbound")
@@ -150,21 +150,21 @@ def map_dispositions(runs: DataFrame, workflows: DataFrame, organizations: DataF
     )
 
 
-def disposition_catalog(runs: DataFrame) -> DataFrame:
-    """The outcome codes of each workflow, numbered in order of first appearance."""
-    codes = (
+def first_uses(runs: DataFrame) -> DataFrame:
+    """Each outcome code of each workflow, with the id and time of the first run that had it."""
+    return (
         with_fields(runs, "disposition")
         .where("disposition != ''")
         .groupBy("workflow_id", "disposition")
         .agg(F.min(F.struct("created_at", "run_id")).alias("first"))
+        .selectExpr("workflow_id", "disposition", "first.run_id as first_run_id", "first.created_at as first_seen_at")
     )
-    return codes.select(
-        "workflow_id",
-        "disposition",
-        F.row_number().over(Window.partitionBy("workflow_id").orderBy("first")).alias("position"),
-        F.col("first.run_id").alias("first_run_id"),
-        F.col("first.created_at").alias("first_seen_at"),
-    )
+
+
+def disposition_catalog(runs: DataFrame) -> DataFrame:
+    """The outcome codes of each workflow, numbered in order of first appearance. Free text makes many."""
+    codes = numbered(first_uses(runs), ["workflow_id"], ["first_seen_at", "first_run_id"])
+    return codes.select("workflow_id", "disposition", F.col("position").cast("int"), "first_run_id", "first_seen_at")
 
 
 def latest_run_per_call(runs: DataFrame) -> DataFrame:

@@ -61,17 +61,25 @@ def top_per_group(rows: DataFrame, groups: list[str], order: list[ColumnOrName],
     return rows.withColumn(name, rank).where(F.col(name) <= k)
 
 
+def in_ranges(rows: DataFrame, order: list[ColumnOrName]) -> DataFrame:
+    """``rows`` sorted into ranges of equal size, with their ``_range`` and a ``_serial`` that counts up in it.
+
+    Spark draws the bounds from a sample. Writing the result fixes them for all who read it.
+    """
+    return materialize(
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
+    )
+
+
 def numbered(rows: DataFrame, groups: list[str], order: list[ColumnOrName], name: str = "position") -> DataFrame:
     """All rows, numbered from 1 within groups of any size. Groups are non-null and ``order`` leaves no ties.
 
     The rows are sorted into ranges of equal size, so a large group spans many tasks. A row's number
     is its place in its range plus the size of the group's earlier ranges.
     """
-    ranged = materialize(
-        rows.repartitionByRange(*groups, *order)
-        .sortWithinPartitions(*groups, *order)
-        .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
-    )
+    ranged = in_ranges(rows, [*groups, *order])
     pieces = ranged.groupBy(*groups, "_range").agg(F.count("*").alias("size"), F.min("_serial").alias("first"))
     earlier = F.sum("size").over(Window.partitionBy(*groups).orderBy("_range")) - F.col("size")
     offsets = pieces.select(*groups, "_range", (earlier - F.col("first") + 1).alias("_offset"))

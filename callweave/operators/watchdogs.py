@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from callweave.functions import jsons, times
 from callweave.functions.columns import or_default
 from callweave.operators.carriers import is_closing
-from callweave.operators.events import BOT_TEXT, USER_TEXT, is_a
+from callweave.operators.events import BOT_TEXT, USER_TEXT, calls_in, is_a
 from callweave.operators.limits import MAX_OPEN_SECONDS
 
 DEFAULT_MAX_CALL_SECONDS = 300
@@ -31,10 +31,7 @@ def call_timeouts(conversation: DataFrame, limits: DataFrame) -> DataFrame:
     in time is a silence: the first since the user last spoke is an ``idle_warning``, the second an
     ``idle_hangup``.
     """
-    emitted = Window.partitionBy("run_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    # Looking ahead is done as looking back over the reversed run, which Spark does in linear time.
-    later = Window.partitionBy("run_id").orderBy(F.desc("seq")).rowsBetween(Window.unboundedPreceding, -1)
-    since_user_spoke = Window.partitionBy("run_id", "user_texts").orderBy("seq")
+    calls = calls_in(conversation)
 
     def flag(name: str, raised: Column, at: str) -> Column:
         return F.when(raised, F.struct(F.lit(name).alias("flag"), F.col(at).alias("flagged_at")))
@@ -46,23 +43,20 @@ def call_timeouts(conversation: DataFrame, limits: DataFrame) -> DataFrame:
         flag("idle_warning", silent & (F.col("silences") == 1), "idle_deadline"),
         flag("idle_hangup", silent & (F.col("silences") == 2), "idle_deadline"),
     )
+    deadlines = {
+        "call_deadline": times.plus_seconds("started", or_default("max_seconds", DEFAULT_MAX_CALL_SECONDS)),
+        "idle_deadline": times.plus_seconds("ts", or_default("idle_seconds", DEFAULT_IDLE_SECONDS)),
+    }
+    text_at = F.when(is_a(BOT_TEXT, USER_TEXT), F.col("ts"))
     return (
-        conversation.join(limits, "run_id", "left")
-        .withColumns(
-            {
-                "call_deadline": times.plus_seconds(
-                    F.first("ts").over(emitted), or_default("max_seconds", DEFAULT_MAX_CALL_SECONDS)
-                ),
-                "idle_deadline": times.plus_seconds("ts", or_default("idle_seconds", DEFAULT_IDLE_SECONDS)),
-                "user_texts": F.count_if(is_a(USER_TEXT)).over(emitted),
-            }
-        )
-        .withColumn("overdue_so_far", F.count_if(overdue).over(emitted))
-        .withColumn(
-            "next_text_at", F.last(F.when(is_a(BOT_TEXT, USER_TEXT), F.col("ts")), ignorenulls=True).over(later)
-        )
+        calls.count(conversation, "user_texts", is_a(USER_TEXT), ["seq"])
+        .transform(calls.overall, "started", F.min_by("ts", "seq"))
+        .transform(calls.latest, "next_text_at", text_at, [F.desc("seq")], before=True)
+        .join(limits, "run_id", "left")
+        .withColumns(deadlines)
         .where(overdue | silent)
-        .withColumn("silences", F.count_if(silent).over(since_user_spoke))
+        .transform(calls.count, "overdue_so_far", overdue, ["seq"])
+        .transform(calls.within("user_texts").count, "silences", silent, ["seq"])
         .select("run_id", "seq", F.inline(F.array_compact(flags)))
     )
 

@@ -29,7 +29,7 @@ def stamp_events(spark: SparkSession, source: str, target: str | None = None) ->
 
     The live stream records none of this, and most conversation analysis starts from it.
     """
-    stamped = events.stamped(Warehouse(spark, source, target).read(EVENTS))
+    stamped = events.in_spoken_order(Warehouse(spark, source, target).read(EVENTS))
     return stamped.select("run_id", "seq", "event_type", "turn", "node_id", "node_name", "spoken_time", "position")
 
 

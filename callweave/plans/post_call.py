@@ -61,7 +61,7 @@ def close_calls(
     calls = warehouse.spread(RUNS)
     logs = warehouse.upsert(EVENT_LOGS, lifecycle.event_logs(warehouse.read(EVENTS), calls))
     closed = lifecycle.closed_runs(calls, logs)
-    warehouse.insert_absent(DISPOSITION_CODES, runs.disposition_catalog(warehouse.upsert(RUNS, closed)))
+    warehouse.insert_absent(DISPOSITION_CODES, runs.first_uses(warehouse.upsert(RUNS, closed)))
     return closed.select("run_id", "event_count", "has_user_speech", "call_tags")
 
 

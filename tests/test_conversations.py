@@ -5,8 +5,10 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
+from callweave.operators import events
 from callweave.plans import conversations
-from tests.builders import at, event
+from callweave.streaming.events import call_timeout_stream
+from tests.builders import Platform, at, event
 from tests.compare import tuples
 
 
@@ -33,16 +35,23 @@ def test_a_timeline_merges_fragments_and_uses_each_measurement_once(platform):
     ]
 
 
+@pytest.mark.parametrize("events_per_task", [events.MAX_EVENTS_PER_TASK, 100])
 @pytest.mark.parametrize(
     "job",
     [
+        conversations.stamp_events,
+        conversations.conversation_table,
         conversations.conversation_timeline,
         conversations.pair_tool_calls,
         conversations.conversation_history,
         conversations.node_segments,
+        call_timeout_stream,
     ],
 )
-def test_events_in_any_sequence(job, platform):
+def test_events_in_any_sequence_whether_or_not_a_run_spans_tasks(
+    job, events_per_task, cluster_like, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(events, "MAX_EVENTS_PER_TASK", events_per_task)
     chance = random.Random(7)
     kinds = (
         "bot-text bot-text user-transcription node-transition function-call-start function-call-end ttfb-metric other"
@@ -58,16 +67,13 @@ def test_events_in_any_sequence(job, platform):
         "spoken_at": [None, None, at(3)],
     }
     openings = [event("node-transition", run_id=run_id, node_id="1") for run_id in range(30)]
-    events = [
-        event(
-            chance.choice(kinds.split()),
-            chance.randrange(8),
-            chance.randrange(60),
-            **{k: chance.choice(v) for k, v in choices.items()},
-        )
-        for _ in range(1500)
-    ]
-    assert platform(run_events=openings + events).check(job)
+    runs = [0] * 30 + list(range(60))
+
+    def any_event():
+        payload = {field: chance.choice(values) for field, values in choices.items()}
+        return event(chance.choice(kinds.split()), chance.choice([0, 1, 5, 20, 400]), chance.choice(runs), **payload)
+
+    assert Platform(cluster_like, tmp_path, run_events=openings + [any_event() for _ in range(2000)]).check(job)
 
 
 def test_a_rewound_chat_ends_at_its_cursor(platform):
@@ -98,9 +104,9 @@ def test_a_rewound_chat_ends_at_its_cursor(platform):
 def test_percentiles_are_samples_near_their_rank(platform):
     chance = random.Random(9)
     samples = {"latency": [chance.expovariate(1) for _ in range(20_000)], "ttfb": [0.5, 0.25, 0.5]}
-    events = [event("latency-measured", latency_seconds=value) for value in samples["latency"]]
-    events += [event("ttfb-metric", ttfb_seconds=value, latency_seconds=9.0) for value in (*samples["ttfb"], None)]
-    site = platform(run_events=[*events, {**events[0], "seq": 1}])
+    rows = [event("latency-measured", latency_seconds=value) for value in samples["latency"]]
+    rows += [event("ttfb-metric", ttfb_seconds=value, latency_seconds=9.0) for value in (*samples["ttfb"], None)]
+    site = platform(run_events=[*rows, {**rows[0], "seq": 1}])
     rows = tuples(site.run(conversations.latency_percentiles))
     assert len(rows) == 2
     for _, metric, count, longest, *percentiles in rows:

@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from callweave import session
 from callweave.operators import daily, scaling
 from callweave.operators.tiles import Side, map_tiles
 from callweave.plans import agents, billing, campaigns, conversations, reports, telephony
@@ -25,21 +24,6 @@ def skewed(spark):
     )
 
 
-@pytest.fixture
-def cluster_like(spark):
-    """A session that treats small tables as large: no broadcasts, and partitions of a few kilobytes."""
-    other = spark.newSession()
-    other.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    other.conf.set("spark.sql.shuffle.partitions", "16")
-    for limit in (
-        "advisoryPartitionSizeInBytes",
-        "coalescePartitions.minPartitionSize",
-        "skewJoin.skewedPartitionThresholdInBytes",
-    ):
-        other.conf.set(f"spark.sql.adaptive.{limit}", "2KB")
-    return session.configure(other)
-
-
 def _plan(rows, mode="simple"):
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain(mode)
