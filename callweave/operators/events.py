@@ -42,10 +42,14 @@ def calls_in(events: DataFrame) -> Sequences:
     """The runs of ``events`` as sequences, after a check that none is too long for one task.
 
     A call has a few hundred events, but a faulty client can go on for ever. No run has more distinct
-    events than there are values of ``seq``, so the check reads one narrow column.
+    events than there are values of ``seq``, so runs are counted only if that column's range is wide.
     """
-    first, last = events.agg(F.min("seq"), F.max("seq")).first()
-    return Sequences(["run_id"], may_be_long=first is not None and last - first >= MAX_EVENTS_PER_TASK)
+    most_events = F.least(F.count("*"), F.max("seq").cast("bigint") - F.min("seq") + 1).alias("most_events")
+
+    def may_exceed_limit(*keys: str) -> bool:
+        return not events.groupBy(*keys).agg(most_events).where(F.col("most_events") > MAX_EVENTS_PER_TASK).isEmpty()
+
+    return Sequences(["run_id"], may_be_long=may_exceed_limit() and may_exceed_limit("run_id"))
 
 
 def conversation_events(events: DataFrame, *fields: str, types: Sequence[str] = ()) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callweave.functions import jsons, strings
-from callweave.functions.columns import labels_where, or_default
+from callweave.functions.columns import labels_where, let, or_default
 from callweave.operators import graphs
 from callweave.operators.graphs import AGENT, END, GLOBAL, START
 from callweave.operators.scaling import with_computed
@@ -24,94 +24,95 @@ WHOLE_GRAPH = "(graph)"
 _TRACED = "array<struct<node_id: string, hops_from_start: int, reaches_end: boolean, on_cycle: boolean>>"
 
 
-def _occurrences(values: Column | str, value: Column | str) -> Column:
-    return F.size(values) - F.size(F.array_remove(values, value))
+def _with_edges(definitions: DataFrame) -> DataFrame:
+    """``definitions`` with their ``nodes``, their ``edges``, and the ``unknown`` ids that these edges name."""
+    named = F.array_compact(F.concat("edges.source_id", "edges.target_id"))
+    return (
+        graphs.with_nodes(definitions, "edges")
+        .transform(with_computed, edges=graphs.edges(mode="transition_mode"))
+        .transform(with_computed, unknown=F.array_except(named, "nodes.node_id"))
+    )
+
+
+def _dangles(edge_end: Column) -> Column:
+    return F.isnull(edge_end) | F.array_contains("unknown", edge_end)
 
 
 def edge_violations(definitions: DataFrame) -> DataFrame:
     """One row per dangling or forbidden end of an edge, and per graph without exactly one start."""
 
-    def violation(position: Column, reason: Column, source: Column, target: Column) -> Column:
-        return F.struct(
-            position.alias("edge_position"),
-            reason.alias("reason"),
-            source.alias("source_id"),
-            target.alias("target_id"),
-        )
-
     def at_end(edge: Column, end: str, direction: str, forbidding: tuple[str, ...]) -> Column:
-        node_type = F.col("types")[edge[f"{end}_id"]]
-        reason = F.when(F.isnull(node_type), f"{end}_id_missing").when(
-            node_type.isin(*forbidding), F.concat(F.lit(f"{end}_max_{direction}_0:"), node_type)
-        )
-        return violation(edge["position"], reason, edge["source_id"], edge["target_id"])
+        node_type = F.col("restricted")[edge[f"{end}_id"]]
+        forbidden = F.when(node_type.isin(*forbidding), F.concat(F.lit(f"{end}_max_{direction}_0:"), node_type))
+        reason = F.when(_dangles(edge[f"{end}_id"]), f"{end}_id_missing").otherwise(forbidden)
+        return F.struct(edge.alias("edge"), reason.alias("reason"))
 
-    of_edges = F.transform(
-        graphs.edges(),
-        lambda edge: F.array(
+    def at_both_ends(edge: Column) -> Column:
+        return F.array(
             at_end(edge, "source", "outgoing", FORBIDS_OUTGOING), at_end(edge, "target", "incoming", FORBIDS_INCOMING)
-        ),
-    )
-    starts = _occurrences("nodes.node_type", START)
-    start_fault = F.when(starts == 0, "no_start_node").when(
-        starts > 1, F.format_string("multiple_start_nodes:%d", starts)
-    )
-    of_graph = F.array(violation(F.lit(-1), start_fault, F.lit(None), F.lit(None)))
+        )
+
+    starts = F.size(graphs.nodes_of_type(START))
+    too_many = F.format_string("multiple_start_nodes:%d", starts)
+    start_fault = F.when(starts == 0, "no_start_node").when(starts > 1, too_many)
+    of_graph = F.array(F.struct(F.lit(None).alias("edge"), start_fault.alias("reason")))
+    restricted = graphs.nodes_of_type(*FORBIDS_INCOMING, *FORBIDS_OUTGOING)
     return (
-        graphs.with_nodes(definitions, "edges")
+        _with_edges(definitions)
         .where("graph.nodes is not null and graph.edges is not null")
-        .transform(with_computed, types=F.map_from_arrays("nodes.node_id", "nodes.node_type"))
-        .select("definition_id", F.inline(F.concat(F.flatten(of_edges), of_graph)))
+        .transform(with_computed, restricted=F.map_from_arrays(restricted["node_id"], restricted["node_type"]))
+        .select("definition_id", F.inline(F.concat(F.flatten(F.transform("edges", at_both_ends)), of_graph)))
         .where("reason is not null")
+        .selectExpr(
+            "definition_id",
+            "coalesce(edge.position, -1) as edge_position",
+            "reason",
+            "edge.source_id",
+            "edge.target_id",
+        )
     )
 
 
-def rule_violations(definitions: DataFrame) -> DataFrame:
-    """One row per node, or whole graph, and rule that it breaks. Edges with an unknown end are ignored."""
+def _offenders_by_rule() -> dict[str, Column]:
+    """For each rule, the ids of the nodes that break it, given a graph's ``nodes`` and attached ``edges``."""
+
+    def whole_graph(is_broken: Column) -> Column:
+        return labels_where({WHOLE_GRAPH: is_broken})
 
-    def sources_with_mode(mode: str) -> Column:
+    def sources_in(mode: str) -> Column:
         in_mode = F.filter("edges", lambda edge: or_default(edge["mode"], graphs.DEFAULT_TRANSITION_MODE) == mode)
         return in_mode["source_id"]
 
-    def broken_by(node: Column) -> Column:
-        node_id, node_type, prompt = node["node_id"], node["node_type"], jsons.string(node["data"], "prompt")
-        entered, autos = F.array_contains("targets", node_id), _occurrences("auto_sources", node_id)
-        rules = {
-            "unknown_type": ~node_type.isin(*KNOWN_TYPES),
-            "missing_prompt": node_type.isin(*graphs.PROMPTED_TYPES) & strings.is_blank(prompt),
-            "needs_incoming": node_type.isin(*NEEDS_INCOMING) & ~entered,
-            "forbids_incoming": node_type.isin(*FORBIDS_INCOMING) & entered,
-            "forbids_outgoing": node_type.isin(*FORBIDS_OUTGOING) & F.array_contains("sources", node_id),
-            "multiple_auto": autos > 1,
-            "auto_from_end": (node_type == END) & (autos > 0),
-            "auto_beside_llm": (autos > 0) & F.array_contains("llm_sources", node_id),
-        }
-        return F.struct(node_id.alias("node_id"), labels_where(rules).alias("rules"))
-
-    starts = _occurrences("nodes.node_type", START)
-    graph_rules = {
-        "no_start_node": starts == 0,
-        "multiple_start_nodes": starts > 1,
-        "multiple_global_nodes": _occurrences("nodes.node_type", GLOBAL) > 1,
+    def repeated(ids: Column) -> Column:
+        return F.array_distinct(F.filter(ids, lambda node_id, index: node_id == F.get(ids, index + 1)))
+
+    def lacks_prompt(node: Column) -> Column:
+        return strings.is_blank(jsons.string(node["data"], "prompt"))
+
+    starts, automatic = F.size(graphs.nodes_of_type(START)), sources_in("auto")
+    return {
+        "no_start_node": whole_graph(starts == 0),
+        "multiple_start_nodes": whole_graph(starts > 1),
+        "multiple_global_nodes": whole_graph(F.size(graphs.nodes_of_type(GLOBAL)) > 1),
+        "unknown_type": F.array_except("nodes.node_id", graphs.ids_of_type(*KNOWN_TYPES)),
+        "missing_prompt": F.filter(graphs.nodes_of_type(*graphs.PROMPTED_TYPES), lacks_prompt)["node_id"],
+        "needs_incoming": F.array_except(graphs.ids_of_type(*NEEDS_INCOMING), "edges.target_id"),
+        "forbids_incoming": F.array_intersect(graphs.ids_of_type(*FORBIDS_INCOMING), "edges.target_id"),
+        "forbids_outgoing": F.array_intersect(graphs.ids_of_type(*FORBIDS_OUTGOING), "edges.source_id"),
+        "multiple_auto": let(F.sort_array(automatic), repeated),
+        "auto_from_end": F.array_intersect(automatic, graphs.ids_of_type(END)),
+        "auto_beside_llm": F.array_intersect(automatic, sources_in("llm")),
     }
-    of_graph = F.struct(F.lit(WHOLE_GRAPH).alias("node_id"), labels_where(graph_rules).alias("rules"))
-    attached = F.filter(
-        graphs.edges(mode="transition_mode"),
-        lambda edge: F.array_contains("ids", edge["source_id"]) & F.array_contains("ids", edge["target_id"]),
-    )
+
+
+def rule_violations(definitions: DataFrame) -> DataFrame:
+    """One row per node, or whole graph, and rule that it breaks. Edges with an unknown end are ignored."""
+    attached = F.filter("edges", lambda edge: ~_dangles(edge["source_id"]) & ~_dangles(edge["target_id"]))
+    rules = (F.struct(F.lit(rule).alias("rule"), ids.alias("offenders")) for rule, ids in _offenders_by_rule().items())
     return (
-        graphs.with_nodes(definitions, "edges")
-        .withColumn("ids", F.col("nodes.node_id"))
-        .transform(with_computed, edges=attached)
-        .transform(
-            with_computed,
-            sources=F.col("edges.source_id"),
-            targets=F.col("edges.target_id"),
-            auto_sources=sources_with_mode("auto"),
-            llm_sources=sources_with_mode("llm"),
-        )
-        .select("definition_id", F.inline(F.concat(F.transform("nodes", broken_by), F.array(of_graph))))
-        .select("definition_id", "node_id", F.explode("rules").alias("rule"))
+        with_computed(_with_edges(definitions), edges=attached)
+        .select("definition_id", F.inline(F.array(*rules)))
+        .select("definition_id", F.explode("offenders").alias("node_id"), "rule")
         .withColumn("severity", F.when(F.col("rule").isin(*WARNINGS), "warning").otherwise("error"))
     )
 

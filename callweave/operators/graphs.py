@@ -44,14 +44,17 @@ def with_nodes(definitions: DataFrame, *other_parts: str) -> DataFrame:
             node["data"].alias("data"),
         ),
     )
-    counted = F.filter(
-        "nodes", lambda node: node["position"] == F.size("ids") - F.array_position("ids", node["node_id"])
-    )
+
+    def counts(node: Column) -> Column:
+        is_last = node["position"] == F.size("ids") - F.array_position("ids", node["node_id"])
+        return F.isnotnull(node["node_id"]) & (F.col("ids_differ") | is_last)
+
+    ids = F.col("nodes.node_id")
     return (
         with_computed(_with_graph(definitions, "nodes", *other_parts), nodes=listed)
-        .withColumn("ids", F.reverse("nodes.node_id"))
-        .transform(with_computed, nodes=counted)
-        .drop("ids")
+        .transform(with_computed, ids=F.reverse(ids), ids_differ=F.size(F.array_distinct(ids)) == F.size(ids))
+        .transform(with_computed, nodes=F.filter("nodes", counts))
+        .drop("ids", "ids_differ")
     )
 
 
@@ -60,6 +63,11 @@ def nodes_of_type(*node_types: str) -> Column:
     return F.filter("nodes", lambda node: node["node_type"].isin(*node_types))
 
 
+def ids_of_type(*node_types: str) -> Column:
+    """The ids of those of a graph's ``nodes`` that have one of the given types."""
+    return nodes_of_type(*node_types)["node_id"]
+
+
 def edges(**data_keys: str) -> Column:
     """The array of a parsed graph's edges: their position, ends, and the named strings of their data."""
 

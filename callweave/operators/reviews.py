@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from callweave import models
 from callweave.functions import jsons, numbers, replies, strings, templates
-from callweave.functions.columns import collect_map, or_default
+from callweave.functions.columns import collect_in_order, collect_map, or_default, or_no_elements
 from callweave.operators import graphs, inference
 from callweave.operators.annotations import REVIEW_PREFIX, review_tags
 from callweave.operators.metrics import METRICS
@@ -74,35 +74,57 @@ def eligibility(runs: DataFrame, nodes: DataFrame, seed: int = 0) -> DataFrame:
     )
 
 
+def _headed(heading: str, text: Column) -> Column:
+    """``text`` behind its ``heading``; null, heading and all, if there is no text."""
+    return F.concat(F.lit(heading), strings.first_filled(text))
+
+
 def node_descriptions(definitions: DataFrame) -> DataFrame:
-    """The start and agent steps of reviewed definitions, with a ``stored_summary`` or a ``request`` for one."""
+    """The start and agent steps of reviewed definitions, with a ``stored_summary`` or a ``request`` for one.
 
-    def optional(heading: str, text: Column) -> Column:
-        return F.concat(F.lit(heading), strings.first_filled(text))
+    A request names the step, quotes its prompt and lists the labelled edges that leave it as tools.
+    """
 
-    def described(node: Column) -> Column:
-        exits = F.filter("edges", lambda edge: (edge["source_id"] == node["node_id"]) & (edge["label"] != ""))
-        tools = F.transform(
-            exits, lambda edge: F.concat_ws("", F.lit("- "), edge["label"], optional(": ", edge["condition"]))
-        )
-        request = F.concat_ws(
-            "\n",
-            F.concat(F.lit("Node name: "), jsons.string(node["data"], "name", "Unnamed")),
-            optional("Agent prompt:\n", jsons.string(node["data"], "prompt")),
-            optional("Available tools:\n", F.array_join(tools, "\n")),
-        )
-        stored = F.col("graph.node_summaries")[node["node_id"]]
+    def fact(node_id: Column, kind: str, position: Column, text: Column) -> Column:
         return F.struct(
-            node["node_id"].alias("node_id"),
-            F.when(F.isnull(stored), request).alias("request"),
-            F.coalesce(jsons.string(stored, "summary"), jsons.string(stored)).alias("stored_summary"),
+            node_id.alias("node_id"), F.lit(kind).alias("kind"), position.alias("position"), text.alias("text")
         )
 
+    def of_step(node: Column) -> Column:
+        name = F.concat(F.lit("Node name: "), jsons.string(node["data"], "name", "Unnamed"))
+        prompt = _headed("Agent prompt:\n", jsons.string(node["data"], "prompt"))
+        return fact(node["node_id"], "step", node["position"], F.concat_ws("\n", name, prompt))
+
+    def of_edge(edge: Column) -> Column:
+        line = F.concat(_headed("- ", edge["label"]), strings.or_empty(_headed(": ", edge["condition"])))
+        return fact(edge["source_id"], "tool", edge["position"], line)
+
+    def of_summary(entry: Column) -> Column:
+        text = F.coalesce(jsons.string(entry["value"], "summary"), jsons.string(entry["value"], default=""))
+        return fact(entry["key"], "summary", F.lit(0), text)
+
+    def texts(kind: str) -> Column:
+        return F.array_compact(collect_in_order(F.when(F.col("kind") == kind, F.col("text")), "position")).alias(kind)
+
+    facts = F.concat(
+        F.transform(graphs.nodes_of_type(graphs.START, graphs.AGENT), of_step),
+        F.transform(graphs.edges(label="label", condition="condition"), of_edge),
+        F.transform(or_no_elements(F.map_entries("graph.node_summaries")), of_summary),
+    )
+    request = F.concat_ws("\n", "step", _headed("Available tools:\n", F.array_join("tool", "\n")))
     return (
         graphs.with_nodes(definitions, "edges", "node_summaries")
         .where(F.exists(graphs.nodes_of_type("qa"), lambda node: _is_enabled(node["data"])))
-        .transform(with_computed, edges=graphs.edges(label="label", condition="condition"))
-        .select("definition_id", F.inline(F.transform(graphs.nodes_of_type(graphs.START, graphs.AGENT), described)))
+        .select("definition_id", F.inline(facts))
+        .groupBy("definition_id", "node_id")
+        .agg(texts("step"), texts("tool"), texts("summary"))
+        .where(F.size("step") > 0)
+        .select(
+            "definition_id",
+            "node_id",
+            F.when(F.size("summary") == 0, request).alias("request"),
+            F.get("summary", 0).alias("stored_summary"),
+        )
     )
 
 

@@ -9,7 +9,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,6 +26,29 @@ class Side:
     per_tile: int
 
 
+def _layout(requests: Side, items: Side, pool: list[str]) -> DataFrame:
+    """The number of ``_lanes`` and ``_shards`` of each pool that has both requests and items."""
+
+    def parts(is_item: bool, per_tile: int) -> Column:
+        return F.ceil(F.count_if(F.col("is_item") == is_item) / per_tile).cast("int")
+
+    return materialize(
+        requests.rows.select(*pool, F.lit(False).alias("is_item"))
+        .union(items.rows.select(*pool, F.lit(True)))
+        .groupBy(*pool)
+        .agg(parts(False, requests.per_tile).alias("_lanes"), parts(True, items.per_tile).alias("_shards"))
+        .where("_lanes > 0 and _shards > 0")
+    )
+
+
+def _one_of(count: str, *key: Column | str) -> Column:
+    return F.pmod(F.xxhash64(*key), F.col(count)).cast("int")
+
+
+def _all_of(count: str) -> Column:
+    return F.sequence(F.lit(0), F.col(count) - 1)
+
+
 def map_tiles(
     requests: Side,
     items: Side,
@@ -39,47 +62,25 @@ def map_tiles(
     ``only_keys`` names a request column that lists item keys. Where it is not null, the request
     visits just the shards that hold those keys.
     """
+    layout = _layout(requests, items, pool)
+    empty = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
 
-    def parts(is_item: bool, per_tile: int) -> Column:
-        return F.ceil(F.count_if(F.col("is_item") == is_item) / per_tile).cast("int")
-
-    def place(count: str, *key: Column | str) -> Column:
-        return F.pmod(F.xxhash64(*key), F.col(count)).cast("int")
-
-    def every(count: str) -> Column:
-        return F.sequence(F.lit(0), F.col(count) - 1)
-
-    layout = materialize(
-        requests.rows.select(*pool, F.lit(False).alias("is_item"))
-        .union(items.rows.select(*pool, F.lit(True)))
-        .groupBy(*pool)
-        .agg(parts(False, requests.per_tile).alias("_lanes"), parts(True, items.per_tile).alias("_shards"))
-        .where("_lanes > 0 and _shards > 0")
-    )
-    shards = every("_shards")
-    if only_keys:
-        shards = F.coalesce(F.array_distinct(F.transform(only_keys, lambda key: place("_shards", key))), shards)
-    tile = [*pool, "_lane", "_shard"]
-
-    def tiled(side: Side, lanes: Column, side_shards: Column) -> DataFrame:
+    def by_tile(side: Side, lanes: Column, shards: Column) -> GroupedData:
         placed = (
-            side.rows.join(layout, pool)
-            .withColumn("_lane", F.explode(lanes))
-            .withColumn("_shard", F.explode(side_shards))
+            side.rows.join(layout, pool).withColumn("_lane", F.explode(lanes)).withColumn("_shard", F.explode(shards))
         )
         # Fresh aliases let both sides come from the same DataFrame.
-        return placed.select(*(F.col(name).alias(name) for name in (*side.rows.columns, "_lane", "_shard")))
-
-    empty = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
+        columns = (F.col(name).alias(name) for name in (*side.rows.columns, "_lane", "_shard"))
+        return placed.select(*columns).groupBy(*pool, "_lane", "_shard")
 
     def answer_tile(left: pa.Table, right: pa.Table) -> pa.Table:
         if not left.num_rows or not right.num_rows:
             return empty
         return answer(left, right).select(empty.column_names).cast(empty.schema)
 
-    return (
-        tiled(requests, F.array(place("_lanes", *requests.key)), shards)
-        .groupBy(*tile)
-        .cogroup(tiled(items, every("_lanes"), F.array(place("_shards", *items.key))).groupBy(*tile))
-        .applyInArrow(answer_tile, schema)
-    )
+    visited = _all_of("_shards")
+    if only_keys:
+        visited = F.coalesce(F.array_distinct(F.transform(only_keys, lambda key: _one_of("_shards", key))), visited)
+    asking = by_tile(requests, F.array(_one_of("_lanes", *requests.key)), visited)
+    answering = by_tile(items, _all_of("_lanes"), F.array(_one_of("_shards", *items.key)))
+    return asking.cogroup(answering).applyInArrow(answer_tile, schema)

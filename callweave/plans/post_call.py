@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from callweave.functions.columns import zero_filled
 from callweave.functions.times import Instant
 from callweave.models import LanguageModel
-from callweave.operators import contexts, conversations, lifecycle, reviews, runs
+from callweave.operators import contexts, conversations, lifecycle, runs
 from callweave.plans import billing
-from callweave.plans.reviews import STAND_IN, review
+from callweave.plans.reviews import REVIEW_DECISIONS, STAND_IN, review
 from callweave.sources.files import write_text_files
 from callweave.sources.tables import DEFINITIONS, EVENTS, RUNS, WORKFLOWS, Table
 from callweave.sources.warehouse import RecentCalls, Warehouse
@@ -117,7 +117,7 @@ def _completion_summary(warehouse: Warehouse, finished: DataFrame) -> DataFrame:
         warehouse.read(TRANSCRIPTS).where("write_error is null").selectExpr("run_id", "file_key as transcript_key")
     )
     review_counts = (
-        reviews.eligibility(finished, reviews.review_nodes(warehouse.spread(DEFINITIONS)))
+        warehouse.read(REVIEW_DECISIONS)
         .groupBy("run_id")
         .agg(F.count_if(F.isnull("skip_reason")).alias("reviews_due"), F.count("skip_reason").alias("reviews_skipped"))
     )
@@ -147,7 +147,7 @@ def complete_runs(
     calls settled so far, so the first run under a target should be one without ``since``.
     """
     warehouse = RecentCalls(spark, source, target, since)
-    finished = runs.completed(warehouse.spread(RUNS))
+    finished = runs.completed(warehouse.read(RUNS))
     texts = conversations.transcripts(warehouse.read(EVENTS)).join(finished, "run_id", "left_semi")
     stages = (
         lambda: _store_transcripts(warehouse, texts, report_errors=True),

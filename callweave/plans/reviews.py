@@ -33,6 +33,12 @@ PRIOR_SUMMARIES = Table(
     ("run_id", "position"),
     "run_id bigint, position int, node_id string, prior_transcript string, summary string, error string",
 )
+REVIEW_DECISIONS = Table(
+    "review_decisions",
+    ("run_id", "qa_node_id"),
+    """run_id bigint, qa_node_id string, skip_reason string, sample_rate int, sampled boolean, is_reviewed boolean,
+    definition_id bigint, created_at timestamp""",
+)
 CALL_REVIEWS = Table(
     "call_reviews",
     ("run_id", "qa_node_id", "position"),
@@ -57,7 +63,7 @@ def review(warehouse: Warehouse, model: LanguageModel, seed: int) -> DataFrame:
     """Grade the calls that are due, store the verdicts on their runs, and return the graded segments."""
     runs, definitions = warehouse.spread(RUNS), warehouse.spread(DEFINITIONS)
     nodes = materialize(reviews.review_nodes(definitions))
-    undecided = materialize(reviews.eligibility(runs, nodes, seed).where("not is_reviewed"))
+    undecided = warehouse.upsert(REVIEW_DECISIONS, reviews.eligibility(runs, nodes, seed)).where("not is_reviewed")
     due = undecided.where("skip_reason is null")
     segments = (
         metrics.segment_transcripts(warehouse.read(EVENTS).join(due, "run_id", "left_semi"))

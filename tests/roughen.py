@@ -41,7 +41,7 @@ UNTOUCHED = {
     "stored_files": "kind",
 }
 
-ODD_TEXTS = ["", " ", " \t", 'say "hi", then\nleave', "back\\nslash\\", "ÉTÉ 😀", "{{first_name}}", "null", "0"]
+ODD_TEXTS = ["", " ", "\u00a0\t", 'say "hi", then\nleave', "back\\nslash\\", "ÉTÉ 😀", "{{first_name}}", "null", "0"]
 ODD_NUMBERS = [Number(text) for text in ("0", "-3", "2.5", "1.50", "10.0", "180", "0.125", "1e-5", "0.00005")]
 ODD_VALUES = [None, None, True, False, "12.5", "n/a", [], {}, [None], ["x", 1], {"b": None, "a": [{}]}]
 
@@ -63,7 +63,7 @@ class _Damage:
         return self.random.random() < self.rate * weight
 
     def text(self, text: str) -> str:
-        return self.random.choice([*ODD_TEXTS, text.upper(), f" {text} ", f'"{text}"', text + "\n"])
+        return self.random.choice([*ODD_TEXTS, text.upper(), f"\u2003{text} ", f'"{text}"', text + "\n"])
 
     def elements(self, elements: list, damage) -> list:
         elements = [damage(element) for element in elements]

@@ -117,8 +117,8 @@ def test_draws_are_uniform_and_fixed_by_the_seed(spark):
 
 def test_text_helpers_know_unicode(evaluate):
     expressions = strings.squeeze("x"), strings.title_case("x"), strings.mask("x")
-    assert evaluate(["　é_a \t😀B\x85", "four"], *expressions) == [
-        ("é_a 😀B", "　É_A \t😀B\x85", "*****\t😀B\x85"),
+    assert evaluate(["\u3000é_a\u00a0\t😀B\x85", "four"], *expressions) == [
+        ("é_a 😀B", "\u3000É_A\u00a0\t😀B\x85", "*****\t😀B\x85"),
         ("four", "Four", "****"),
     ]
 
@@ -183,7 +183,7 @@ def test_json_is_recovered_from_replies(evaluate):
     cases = {
         None: ("blank", None),
         " \n": ("blank", None),
-        ' {"a": 1}\n': ("direct", '{"a":1}'),
+        '\u00a0{"a": 1}\n': ("direct", '{"a":1}'),
         'Here:\n```json\n{"a": 1}\n```': ("fence", '{"a":1}'),
         'So {"a": "} \\" {", "b": {}} it is}': ("object", '{"a":"} \\" {","b":{}}'),
         '{"a": 1}, {"b": 2}': ("object", '{"a":1}'),
