@@ -1,5 +1,7 @@
 """Knowledge-base uploads: checking them, cutting them into chunks, and listing stored chunks."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,8 @@ DOCUMENT_COLUMNS = (
     "retrieval_mode",
     "processing_status",
 )
+VECTOR_FIELDS = ("chunk_index", "embedding_model", "embedding")
+TEXT_FIELDS = ("chunk_text", "contextualized_text")
 
 
 def _bytes() -> Column:
@@ -145,14 +149,17 @@ def checked_uploads(documents: DataFrame, max_tokens: int = CHUNK_TOKENS) -> Dat
     )
 
 
-def stored_chunks(documents: DataFrame, chunk_table: DataFrame | None = None) -> DataFrame:
+def stored_chunks(documents: DataFrame, chunk_table: DataFrame | None = None, fields: Sequence[str] = ()) -> DataFrame:
     """The chunks of all active documents, each with its ``position`` and its document's columns.
 
     A document's rows in ``chunk_table`` take the place of the chunks that it was exported with.
+    Spark reads every field of an array that it explodes, so naming just the ``fields`` needed saves
+    reading the texts or the vectors. A null chunk then shows as a row of nulls.
     """
     active = documents.where("is_active")
+    chunks = F.arrays_zip(*(F.col(f"chunks.{name}").alias(name) for name in fields)) if fields else "chunks"
     exported = (
-        active.select(*DOCUMENT_COLUMNS, F.posexplode("chunks").alias("position", "chunk"))
+        active.select(*DOCUMENT_COLUMNS, F.posexplode(chunks).alias("position", "chunk"))
         .where("chunk is not null")
         .select(*DOCUMENT_COLUMNS, "position", "chunk.*")
     )

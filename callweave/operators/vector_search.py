@@ -141,6 +141,7 @@ def passages(
     requests: DataFrame,
     documents: DataFrame,
     chunks: DataFrame,
+    chunk_texts: DataFrame,
     k: int = PASSAGE_CHUNKS,
     per_tile: int = VECTORS_PER_TILE,
 ) -> DataFrame:
@@ -158,7 +159,7 @@ def passages(
     nearest = best_matches(tile_matches(comparable(requests), comparable(chunks), k, POOL, per_tile, named_as), k)
 
     # Texts join in last, so that a long document is not shuffled once for every request that names it.
-    texts = chunks.select("document_id", "position", "filename", passage_text().alias("text")).union(
+    texts = chunk_texts.select("document_id", "position", "filename", passage_text().alias("text")).union(
         documents.where(is_whole).selectExpr("document_id", "-1", "filename", "full_text")
     )
     place = F.row_number().over(Window.partitionBy(*REQUEST).orderBy("rank", "document_id"))

@@ -40,10 +40,13 @@ INDEX_LISTS = Table("vector_index_lists", CHUNKS.key, vector_index.LISTED_CHUNK_
 _LIST_COLUMNS = ["document_id", "position", "embedding_model", "dimension", "list_id", "centre_similarity"]
 
 
-def _chunks(warehouse: Warehouse) -> DataFrame:
-    return documents.stored_chunks(
-        warehouse.read(DOCUMENTS), warehouse.read(CHUNKS) if warehouse.exists(CHUNKS) else None
-    )
+def _chunks(warehouse: Warehouse, fields: Sequence[str] = ()) -> DataFrame:
+    written = warehouse.read(CHUNKS) if warehouse.exists(CHUNKS) else None
+    return documents.stored_chunks(warehouse.read(DOCUMENTS), written, fields)
+
+
+def _vectors(warehouse: Warehouse) -> DataFrame:
+    return _chunks(warehouse, documents.VECTOR_FIELDS)
 
 
 def _requests(warehouse: Warehouse) -> DataFrame:
@@ -142,7 +145,7 @@ def search_knowledge_base(
     A request can narrow this to some documents and set a lowest similarity.
     """
     warehouse = Warehouse(spark, source, target)
-    return vector_search.search(materialize(_requests(warehouse)), _chunks(warehouse), k)
+    return vector_search.search(materialize(_requests(warehouse)), _vectors(warehouse), k)
 
 
 def retrieve_passages(
@@ -154,7 +157,10 @@ def retrieve_passages(
     closest chunks.
     """
     warehouse = Warehouse(spark, source, target)
-    return vector_search.passages(materialize(_requests(warehouse)), warehouse.read(DOCUMENTS), _chunks(warehouse), k)
+    texts = _chunks(warehouse, documents.TEXT_FIELDS)
+    return vector_search.passages(
+        materialize(_requests(warehouse)), warehouse.read(DOCUMENTS), _vectors(warehouse), texts, k
+    )
 
 
 def retrieval_stats(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -171,7 +177,7 @@ def _by_list(listed: DataFrame) -> DataFrame:
 
 
 def _train(warehouse: Warehouse, lists: int = vector_index.LISTS, seed: int = 0) -> DataFrame:
-    chunks = _chunks(warehouse)
+    chunks = _vectors(warehouse)
     centres = warehouse.replace(INDEX_CENTRES, vector_index.train(chunks, lists, seed))
     return warehouse.replace(INDEX_LISTS, _by_list(vector_index.assign(chunks, centres)))
 
@@ -192,7 +198,7 @@ def update_vector_index(spark: SparkSession, source: str, target: str | None = N
     Only an embedding model that has no centres yet is trained.
     """
     warehouse = Warehouse(spark, source, target)
-    chunks, listed = vector_search.comparable(_chunks(warehouse)), warehouse.read(INDEX_LISTS)
+    chunks, listed = vector_search.comparable(_vectors(warehouse)), warehouse.read(INDEX_LISTS)
     fresh = materialize(chunks.join(listed, [*INDEX_LISTS.key, "embedding_model", "embedding"], "left_anti"))
     untrained = fresh.join(warehouse.read(INDEX_CENTRES).where("list_id = 0"), vector_index.INDEX, "left_anti")
     warehouse.upsert(INDEX_CENTRES, vector_index.train(untrained, seed=seed))

@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from callweave.operators import daily, scaling
+from callweave.operators import daily, documents, scaling
 from callweave.operators.tiles import Side, map_tiles
 from callweave.plans import agents, billing, campaigns, conversations, reports, telephony
-from callweave.sources.tables import ORGANIZATIONS, RUNS, WORKFLOWS
+from callweave.sources.tables import DOCUMENTS, ORGANIZATIONS, RUNS, WORKFLOWS
 from callweave.sources.warehouse import Warehouse
 from tests.compare import assert_rows, tuples
 
@@ -115,6 +115,15 @@ def test_top_pages_are_cut_before_the_shuffle(cluster_like, samples):
     assert re.search(r"WindowGroupLimit .*100, Partial", plan)
 
 
+def test_a_search_reads_no_texts(spark, samples):
+    stored = Warehouse(spark, str(samples / "sf0.001")).read(DOCUMENTS)
+    (scanned,) = re.findall(
+        "ReadSchema: .*", _plan(documents.stored_chunks(stored, fields=documents.VECTOR_FIELDS), "formatted")
+    )
+    assert "embedding:" in scanned
+    assert not re.search("text|content", scanned)
+
+
 def test_the_daily_report_reads_little_and_parses_once(spark, samples):
     warehouse = Warehouse(spark, str(samples / "sf0.001"))
     tables = (warehouse.read(table) for table in (RUNS, WORKFLOWS, ORGANIZATIONS))
