@@ -201,6 +201,20 @@ def test_webhook_bodies_keep_numbers_and_the_last_of_colliding_keys(platform):
     assert [row[-1] for row in site.check(post_call.webhook_outbox)] == ['{"":null,"k":[2.50,{"q\\"Example":"1.0"}]}']
 
 
+def test_later_stages_run_when_a_whole_stage_fails(platform):
+    site = platform(
+        workflow_definitions=[_agent(node("w", "webhook", endpoint_url="https://hooks.example"))],
+        workflow_runs=[{"usage_info": {"call_duration_seconds": 30}}],
+    )
+    # A made-up broken file stops the two stages that read events.
+    (site.source / "run_events.parquet" / "broken.parquet").write_text("not a table")
+    with pytest.raises(ExceptionGroup) as raised:
+        site.run(post_call.complete_runs)
+    assert len(raised.value.exceptions) == 2
+    assert site.rows(post_call.OUTBOX, "run_id") == [(1,)]
+    assert site.rows(billing.LEDGER, "duration_seconds") == [(30,)]
+
+
 def test_post_call_work_goes_on_past_failures_and_is_never_doubled(platform, model):
     hook = node("w", "webhook", endpoint_url="https://hooks.example", payload_template={"tags": "{{annotations.tags}}"})
     site = platform(

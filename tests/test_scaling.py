@@ -58,6 +58,17 @@ def test_new_ids_are_unique_unused_and_repeatable(skewed):
     assert ids(skewed.repartition(3)) == given
 
 
+def test_numbers_and_ids_stay_the_same_when_shuffle_output_is_lost(cluster_like):
+    rows = cluster_like.range(6000).selectExpr("id", "id % 3 as key")
+    marked = scaling.with_new_ids(
+        scaling.numbered(rows, ["key"], ["id"]), "new_id", ["id"], rows.selectExpr("id as new_id")
+    )
+    before = sorted(marked.collect())
+    environment = cluster_like._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(marked.collect()) == before
+
+
 def test_lookup_lets_spark_split_a_hot_key(cluster_like):
     rows = cluster_like.range(0, 60_000, 1, 8).selectExpr("id", "if(id % 2 = 0, 0, id % 997) as key")
     joined = (
