@@ -89,17 +89,14 @@ def progress(campaigns: DataFrame, queue: DataFrame, runs: DataFrame, statuses:
     streamed = statuses.groupBy("run_id").agg(F.max_by("status", F.struct("ts", "webhook_id")).alias("last_status"))
     log = jsons.parse("logs", jsons.object_shape(telephony_status_callbacks=f"array<{jsons.object_shape('status')}>"))
     last_logged = F.try_element_at(F.array_compact(log["telephony_status_callbacks"]), F.lit(-1))["status"]
+    unconnected = F.lower(F.coalesce("last_status", "last_logged")).isin(*UNCONNECTED_STATUSES)
     failures = (
         runs.where("campaign_id is not null")
         .select("run_id", "campaign_id", F.when(F.col("logs") != "{}", last_logged).alias("last_logged"))
         .withColumn("last_logged", jsons.string("last_logged"))
         .join(streamed, "run_id", "left")
         .groupBy("campaign_id")
-        .agg(
-            F.count_if(
-                F.lower(F.coalesce("last_status", "last_logged")).isin(*UNCONNECTED_STATUSES)
-            ).alias("failed_calls")
-        )
+        .agg(F.count_if(unconnected).alias("failed_calls"))
     )
     return (
         campaigns.select("campaign_id", "state")

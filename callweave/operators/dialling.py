@@ -64,13 +64,12 @@ def call_contexts(queue: DataFrame, campaigns: DataFrame, phone_numbers: DataFra
         caller_number="caller.address",
         called_number="phone_number",
     )
-    reason_tag = F.concat(F.lit("retry_reason_"), jsons.string("contact", "retry_reason", "unknown"))
+    reason = jsons.string("contact", "retry_reason", "unknown")
+    retry_tags = F.array(F.lit("retry"), F.concat(F.lit("retry_reason_"), reason))
     waiting = with_computed(
         queue.where("state = 'queued'").withColumn("contact", jsons.parse("context_variables")),
         phone_number=jsons.string("contact", "phone_number"),
-        call_tags=F.when(
-            jsons.boolean("contact", "is_retry"), F.array(F.lit("retry"), reason_tag)
-        ).otherwise(F.array()),
+        call_tags=F.when(jsons.boolean("contact", "is_retry"), retry_tags).otherwise(F.array()),
     )
     return (
         waiting.where("phone_number != ''")

@@ -92,9 +92,8 @@ def ask(
 def with_answer(rows: DataFrame, asked: Column, model: LanguageModel, saved: DataFrame, name: str) -> DataFrame:
     """``rows`` with the ``saved`` answer to their prompt, as a struct of reply, error and tokens."""
     answers = saved.select("prompt_hash", F.struct(*saved.drop("prompt_hash").columns).alias(name))
-    return lookup(
-        rows.withColumn("prompt_hash", prompt_hash(model, asked)), answers, ["prompt_hash"], "left"
-    ).drop("prompt_hash")
+    keyed = rows.withColumn("prompt_hash", prompt_hash(model, asked))
+    return lookup(keyed, answers, ["prompt_hash"], "left").drop("prompt_hash")
 
 
 def _embed_batches(model: EmbeddingModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -80,9 +80,7 @@ def ingest_documents(
     if folder is not None:
         uploads = documents.with_uploaded_content(uploads, read_binary_files(spark, folder))
     checked = materialize(documents.checked_uploads(uploads, max_tokens))
-    chunks = documents.cut_chunks(checked.where("error is null"), max_tokens).withColumn(
-        "position", F.col("chunk_index")
-    )
+    chunks = documents.cut_chunks(checked.where("error is null"), max_tokens).selectExpr("*", "chunk_index as position")
     warehouse.refresh(CHUNKS, _embedded(warehouse, chunks, "chunk_text", model), scope=checked.select("document_id"))
     return warehouse.upsert(DOCUMENTS, checked).selectExpr(
         "document_id",
@@ -102,9 +100,8 @@ def retire_documents(
     """Take documents out of every search by marking them inactive, and return them. Nothing is deleted."""
     warehouse = Warehouse(spark, source, target)
     named = warehouse.read(DOCUMENTS).where("is_active").where(F.col("document_uuid").isin(*document_uuids))
-    return warehouse.upsert(DOCUMENTS, named.withColumn("is_active", F.lit(False))).select(
-        "document_id", "document_uuid"
-    )
+    retired = warehouse.upsert(DOCUMENTS, named.withColumn("is_active", F.lit(False)))
+    return retired.select("document_id", "document_uuid")
 
 
 def chunk_documents(
@@ -128,9 +125,8 @@ def embed_chunks(
     """
     warehouse = Warehouse(spark, source, target)
     text = documents.passage_text(default="").alias("embedded_text")
-    written = warehouse.upsert(
-        CHUNKS, _embedded(warehouse, _chunks(warehouse).select("*", text), "embedded_text", model)
-    )
+    chunks = _chunks(warehouse).select("*", text)
+    written = warehouse.upsert(CHUNKS, _embedded(warehouse, chunks, "embedded_text", model))
     totals = written.groupBy("document_id").agg(F.count("*").cast("int").alias("total_chunks"))
     return written.join(totals, "document_id").select(
         "document_id", "position", text, "total_chunks", "dimension", "embedding_model", "embedding"
@@ -157,17 +153,14 @@ def retrieve_passages(
     closest chunks.
     """
     warehouse = Warehouse(spark, source, target)
-    texts = _chunks(warehouse, documents.TEXT_FIELDS)
-    return vector_search.passages(
-        materialize(_requests(warehouse)), warehouse.read(DOCUMENTS), _vectors(warehouse), texts, k
-    )
+    requests, texts = materialize(_requests(warehouse)), _chunks(warehouse, documents.TEXT_FIELDS)
+    return vector_search.passages(requests, warehouse.read(DOCUMENTS), _vectors(warehouse), texts, k)
 
 
 def retrieval_stats(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Show where a knowledge base has gaps: per question, how many passages came back and how close they were."""
-    return vector_search.passage_stats(
-        Warehouse(spark, source, target).read(EVENTS), retrieve_passages(spark, source, target)
-    )
+    found = retrieve_passages(spark, source, target)
+    return vector_search.passage_stats(Warehouse(spark, source, target).read(EVENTS), found)
 
 
 def _by_list(listed: DataFrame) -> DataFrame:
@@ -187,7 +180,8 @@ def train_vector_index(
 ) -> DataFrame:
     """Cluster the chunk vectors into ``lists``, so that a search can skip most of them. Returns each chunk's list.
 
-    Writes ``vector_index_centres``, and the chunks grouped by list to ``vector_index_lists``.
+    Writes ``vector_index_centres``, and the chunks grouped by list to ``vector_index_lists``. The two
+    belong together, so a training that was cut short has to be run again before the next search.
     """
     return _train(Warehouse(spark, source, target), lists, seed).select(_LIST_COLUMNS)
 
@@ -223,9 +217,8 @@ def approximate_vector_search(
     """
     warehouse = Warehouse(spark, source, target)
     if warehouse.exists(INDEX_LISTS):
-        listed = warehouse.read(INDEX_LISTS).join(
-            warehouse.read(DOCUMENTS).where("is_active"), "document_id", "left_semi"
-        )
+        active = warehouse.read(DOCUMENTS).where("is_active")
+        listed = warehouse.read(INDEX_LISTS).join(active, "document_id", "left_semi")
     else:
         listed = _train(warehouse)
     return vector_index.search(_requests(warehouse), listed, warehouse.read(INDEX_CENTRES), k, probes, min_candidates)

@@ -30,7 +30,8 @@ FILE_PATTERNS = {
 def read_binary_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """One row per file under ``folder``: its key relative to it, time, size and bytes.
 
-    Spark opens a file only if ``content`` is selected, and tests filters on the size first.
+    Spark opens a file only if ``content`` is selected, and tests filters on the size first. It
+    passes over empty files and those whose names start with a dot or an underscore.
     """
     root = unquote(urlparse(folders.qualified(spark, folder)).path).rstrip("/")
     path_without_scheme = F.regexp_replace("path", r"\A[^/]*(//[^/]*)?", "")

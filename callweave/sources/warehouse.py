@@ -187,7 +187,8 @@ class Warehouse:
         if table.date_column:
             # Rebalancing gives each date whole files while splitting a busy date over several tasks.
             rows = rows.hint("rebalance", table.date_column)
-        rows.write.save(folder, table.file_format, partitionBy=table.date_column)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.save(folder, table.file_format, partitionBy=table.date_column)
         return folder
 
     def _load(self, table: Table, *versions: str) -> DataFrame:

@@ -140,13 +140,14 @@ def _update_retries(batch: MicroBatch) -> None:
     )
     missed = batch.keep_earliest(RETRY_TRIGGERS, first_misses)
 
+    # Only the retries that this stream queued may be revised; any other stands and blocks a second.
     queue, is_ours = warehouse.read(QUEUE), F.isnotnull("trigger_webhook_id")
     planned = retries.plan_retries(missed, queue, warehouse.read(CAMPAIGNS), queued=queue.where(~is_ours))
     planned = planned.where("action = 'retry'").withColumnRenamed("reason", "retry_reason")
-    earlier = queue.where(is_ours).join(
-        missed.selectExpr("queued_run_id as parent_queued_run_id"), "parent_queued_run_id"
-    )
-    warehouse.upsert(QUEUE, *dialling.revised_retries(materialize(planned), earlier, queue))
+    parents = missed.selectExpr("queued_run_id as parent_queued_run_id")
+    earlier = queue.where(is_ours).join(parents, "parent_queued_run_id")
+    revised, taken_back = dialling.revised_retries(materialize(planned), earlier, queue)
+    warehouse.upsert(QUEUE, revised, withdraw=taken_back)
 
 
 def retry_stream(
@@ -203,17 +204,13 @@ def campaign_inactivity_stream(
     def report() -> DataFrame:
         campaigns = warehouse.read(CAMPAIGNS)
         spells = watchdogs.activity_spells(warehouse.read(ACTIVITY_SLOTS), campaigns, warehouse.read(QUEUE), as_of)
-        warehouse.refresh(
-            CAMPAIGN_COMPLETIONS,
-            spells.where("completes"),
-            scope=campaigns.where("state = 'running'").select("campaign_id"),
-        )
+        running = campaigns.where("state = 'running'").select("campaign_id")
+        warehouse.refresh(CAMPAIGN_COMPLETIONS, spells.where("completes"), scope=running)
         return spells
 
     def update(batch: MicroBatch) -> None:
-        activity = batch.rows.join(
-            batch.near(RUNS, batch.rows).select("run_id", "campaign_id").dropna(), "run_id"
-        ).drop("run_id")
+        campaign_runs = batch.near(RUNS, batch.rows).select("run_id", "campaign_id").dropna()
+        activity = batch.rows.join(campaign_runs, "run_id").drop("run_id")
         slots = watchdogs.activity_slots(batch.record(ACTIVITY_LOG, activity))
         batch.accumulate(ACTIVITY_SLOTS, slots, first_at=F.min, last_at=F.max, webhook_count=F.sum)
         if every:

@@ -45,9 +45,8 @@ SET_ASIDE_UPDATES = Table("set_aside_updates", EVENTS.key, "run_id bigint, seq i
 
 def _update_meter(batch: MicroBatch) -> None:
     warehouse = batch.warehouse
-    priced = pricing.price(batch.rows, warehouse.read(PRICES)).join(
-        tenants(warehouse.read(WORKFLOWS), via="billing"), "workflow_id"
-    )
+    payers = tenants(warehouse.read(WORKFLOWS), via="billing")
+    priced = pricing.price(batch.rows, warehouse.read(PRICES)).join(payers, "workflow_id")
     booked = billing.assign_periods(priced, warehouse.read(ORGANIZATIONS), "ts")
     added = batch.record(USAGE_LOG, booked.select(*EVENTS.key, "ts", *USAGE_METER.key, "priced", "cost_usd"))
     subtotals = added.groupBy(*USAGE_METER.key).agg(
@@ -71,16 +70,10 @@ def usage_meter_stream(
     An increment is booked once, in the period of its own time however late it arrives.
     """
     warehouse = Warehouse(spark, source, target)
-    batches.run(
-        warehouse,
-        "usage_meter",
-        pricing.usage_increments(warehouse.stream(EVENTS, files_per_batch)),
-        _update_meter,
-        every,
-    )
-    return as_doubles(
-        warehouse.read(USAGE_METER).drop("batch_id").withColumn("credits", numbers.hundredfold("cost_usd"))
-    )
+    stream = pricing.usage_increments(warehouse.stream(EVENTS, files_per_batch))
+    batches.run(warehouse, "usage_meter", stream, _update_meter, every)
+    totals = warehouse.read(USAGE_METER).drop("batch_id")
+    return as_doubles(totals.withColumn("credits", numbers.hundredfold("cost_usd")))
 
 
 def _update_timeouts(batch: MicroBatch) -> None:
