@@ -11,6 +11,7 @@ from callweave.functions import strings
 from callweave.functions.times import Instant
 from callweave.models import KeywordModel, LanguageModel
 from callweave.operators import annotations, conversations, extraction, inference, metrics, reviews
+from callweave.operators.scaling import lookup
 from callweave.sources.folders import materialize
 from callweave.sources.tables import DEFINITIONS, EVENTS, RUNS, Table
 from callweave.sources.warehouse import RecentCalls, Warehouse
@@ -65,11 +66,8 @@ def review(warehouse: Warehouse, model: LanguageModel, seed: int) -> DataFrame:
     nodes = materialize(reviews.review_nodes(definitions))
     undecided = warehouse.upsert(REVIEW_DECISIONS, reviews.eligibility(runs, nodes, seed)).where("not is_reviewed")
     due = undecided.where("skip_reason is null")
-    segments = (
-        metrics.segment_transcripts(warehouse.read(EVENTS).join(due, "run_id", "left_semi"))
-        .join(due, "run_id")
-        .join(reviews.node_descriptions(definitions), ["definition_id", "node_id"], "left")
-    )
+    spoken = metrics.segment_transcripts(warehouse.read(EVENTS).join(due, "run_id", "left_semi")).join(due, "run_id")
+    segments = lookup(spoken, reviews.node_descriptions(definitions), ["definition_id", "node_id"], "left")
     of_node, of_prior = (F.when(F.col("sampled"), prompt) for prompt in (reviews.node_prompt(), reviews.prior_prompt()))
     summarized = _answered(warehouse, model, segments, of_node=of_node, of_prior=of_prior).withColumns(
         {"node_summary": F.coalesce("stored_summary", "of_node.reply"), "prior_summary": F.col("of_prior.reply")}

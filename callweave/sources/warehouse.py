@@ -165,7 +165,8 @@ class Warehouse:
         tasks = min(cores, size // _BYTES_WORTH_A_TASK)
         if tasks < 2 or size >= cores * _BYTES_PER_SPLIT:
             return rows
-        return rows.repartition(tasks) if table.has_copies else rows.repartition(tasks, *table.key)
+        # Runs go by id, which saves their later shuffles. A dimension that did so could not have a hot key split.
+        return rows.repartition(tasks, *RUNS.key) if table == RUNS else rows.repartition(tasks)
 
     def _versions(self, table: Table) -> list[str]:
         """The table's complete folders from its newest snapshot on, oldest first."""
