@@ -6,6 +6,7 @@ its posterior labels. Hand labels are optional: they anchor the label model, and
 mined from them for the languages and slang that the given voters lack.
 """
 
+import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -24,16 +25,20 @@ from callweave.sources.folders import materialize
 
 # This bounds the number of vote patterns, which are collected.
 MAX_VOTERS = 20
-STEM_LETTERS = 4
+STEM_LETTERS = (4, 5, 6, 7)
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Fires on a text that holds ``min_hits`` of these terms: lower-case words, or stems such as ``idio*``."""
+    """Fires if at least ``min_hits``, and ``min_share``, of a text's words are among these terms.
+
+    A term is a lower-case word, or a stem of ``STEM_LETTERS`` letters such as ``idio*``.
+    """
 
     name: str
     terms: Sequence[str]
     min_hits: int = 1
+    min_share: float = 0.0
 
 
 @dataclass(frozen=True)
@@ -67,16 +72,19 @@ ENGLISH_VOTERS = (
 class Mining:
     """How lexicons are drawn from hand labels.
 
-    A term is a cue if at least ``min_precision`` of the examples that hold it are toxic, and if it is among
-    the ``per_example`` commonest such words, or stems, of ``min_examples`` toxic examples. The second test
-    drops the harmless words of a much copied toxic text. The ``max_terms`` best are dealt into ``lexicons``.
+    A term is a candidate if ``min_examples`` toxic examples hold it, and toxic ones account for
+    ``min_precision`` of its rate summed over all examples. It is a cue if it is among the ``per_example``
+    commonest candidate words, or twice as many stems, of at least two toxic examples. That test drops the
+    harmless words of a much copied toxic text. The ``max_terms`` best cues are dealt into ``lexicons``, which
+    fire from ``min_share`` of the words on, so that a stray hit in a long text means nothing.
     """
 
-    min_precision: float = 0.9
+    min_precision: float = 0.8
     min_examples: int = 3
-    per_example: int = 2
+    per_example: int = 3
     max_terms: int = 5_000
-    lexicons: int = 6
+    lexicons: int = 4
+    min_share: float = 0.003
 
 
 @dataclass(frozen=True, eq=False)
@@ -88,48 +96,64 @@ class ToxicityModel:
     classifier: linear.LinearModel
 
 
-def _terms(words: batches.Words) -> tuple[pa.Array, pa.Array]:
-    """Each distinct word in lower case without the signs around it, and its stem."""
-    bare = pc.utf8_trim(pc.utf8_lower(words.distinct), "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡¿«»‘’“”„…")
-    return bare, pc.binary_join_element_wise(pc.utf8_slice_codeunits(bare, 0, STEM_LETTERS), "*", "")
+def _terms(words: batches.Words) -> tuple[pa.Array, np.ndarray]:
+    """The distinct terms, and a matrix of indexes into them with a column for each distinct word.
+
+    A word's terms are itself, in lower case and without the signs around it, and its stems.
+    """
+    bare = pc.utf8_trim(pc.utf8_lower(words.distinct), f"{string.punctuation}¡¿«»‘’“”„…")
+    stems = [pc.binary_join_element_wise(pc.utf8_slice_codeunits(bare, 0, size), "*", "") for size in STEM_LETTERS]
+    coded = pa.concat_arrays([bare, *stems]).dictionary_encode()
+    return coded.dictionary, coded.indices.to_numpy().reshape(1 + len(stems), len(bare))
 
 
-def _distinct_terms(texts: pa.Array) -> pa.Array:
+def _term_rates(texts: pa.Array) -> pa.Array:
+    """The distinct terms of each text with their share of its words, damped for short and repetitive texts."""
     words = batches.Words.of(texts)
-    coded = pa.concat_arrays(_terms(words)).dictionary_encode()
-    of_word = coded.indices.to_numpy().reshape(2, -1)
-    own = [np.unique(of_word[:, codes], return_counts=True)[0] for codes in words.per_text()]
-    bounds = batches.offsets([len(terms) for terms in own]).astype(np.int32)
-    return pa.ListArray.from_arrays(bounds, coded.dictionary.take(np.concatenate(own)))
+    terms, of_word = _terms(words)
+    is_new = np.diff(of_word, axis=0, prepend=-1) != 0
+    held, rates = [], []
+    for codes in words.per_text():
+        own, counts = np.unique(of_word[:, codes][is_new[:, codes]], return_counts=True)
+        held.append(own)
+        rates.append(np.minimum(counts / (len(codes) + 100), 0.02))
+    bounds = batches.offsets([len(own) for own in held]).astype(np.int32)
+    return pa.MapArray.from_arrays(bounds, terms.take(np.concatenate(held)), np.concatenate(rates))
 
 
 def mine_lexicons(examples: DataFrame, mining: Mining = Mining()) -> list[Lexicon]:
     """Lexicons of the terms that mark the toxic rows of a ``linear.labelled_sample``; none if no term does."""
-    termed = materialize(examples.withColumn("text", batches.by_slices(_distinct_terms, "array<string>")("text")))
-    terms = termed.select("doc_id", "label", F.explode("text").alias("term"))
-    precise = (
-        terms.groupBy("term")
-        .agg(F.sum("label").alias("support"), F.avg("label").alias("precision"))
+    rates = F.explode(batches.by_slices(_term_rates, "map<string,double>")("text")).alias("term", "rate")
+    examples = materialize(examples)
+    candidates = (
+        examples.select("label", rates)
+        .groupBy("term")
+        .agg(F.sum("label").alias("support"), F.expr("sum(label * rate) / sum(rate) as precision"))
         .where((F.col("support") >= mining.min_examples) & (F.col("precision") >= mining.min_precision))
     )
-    held = terms.where("label > 0.5").join(materialize(precise), "term").withColumn("is_stem", F.endswith("term", F.lit("*")))
-    telling = top_per_group(held, ["doc_id", "is_stem"], [F.desc("support"), "term"], mining.per_example, "place")
-    best = telling.groupBy("term").count().where(F.col("count") >= mining.min_examples)
-    cues = [row.term for row in best.orderBy(F.desc("count"), "term").limit(mining.max_terms).collect()]
-    dealt = [Lexicon(f"mined {hand}", cues[hand :: mining.lexicons]) for hand in range(min(mining.lexicons, len(cues)))]
-    return [*dealt, *(Lexicon(f"mined, {hits} hits", cues, hits) for hits in (1, 3) if cues)]
-
-
-def _votes(voters: Sequence[Voter], texts: pa.Array, words: batches.Words, terms: Sequence[pa.Array]) -> np.ndarray:
+    held = examples.where("label > 0.5").select("doc_id", rates).join(materialize(candidates), "term")
+    held = held.withColumn("is_stem", F.endswith("term", F.lit("*")))
+    placed = top_per_group(held, ["doc_id", "is_stem"], [F.desc("support"), "term"], 2 * mining.per_example, "place")
+    telling = placed.where(F.col("is_stem") | (F.col("place") <= mining.per_example)).groupBy("term").count()
+    best = telling.where("count >= 2").orderBy(F.desc("count"), "term").limit(mining.max_terms)
+    cues = [row.term for row in best.collect()]
+    hands = range(min(mining.lexicons, len(cues)))
+    return [
+        *(Lexicon(f"mined {hand}", cues[hand :: mining.lexicons], 1, mining.min_share) for hand in hands),
+        *(Lexicon(f"mined, {hits} hits", cues, hits, mining.min_share) for hits in (1, 2, 3) if cues),
+    ]
+
+
+def _votes(voters: Sequence[Voter], texts: pa.Array, words: batches.Words, terms: pa.Array, of_word: np.ndarray) -> np.ndarray:
     """For each text and voter, whether it fires."""
 
     def fires(voter: Voter) -> np.ndarray:
         if isinstance(voter, Pattern):
             found = pc.match_substring_regex(texts, voter.regex, ignore_case=True)
             return found.fill_null(False).to_numpy(zero_copy_only=False)
-        listed = pc.or_(*(pc.is_in(form, pa.array(voter.terms, pa.string())) for form in terms))
-        hits = np.flatnonzero(listed.to_numpy(zero_copy_only=False)[words.codes])
-        return np.diff(np.searchsorted(hits, words.bounds)) >= voter.min_hits
+        listed = pc.is_in(terms, pa.array(voter.terms, pa.string())).to_numpy(zero_copy_only=False)
+        hits = np.diff(np.searchsorted(np.flatnonzero(listed[of_word].any(axis=0)[words.codes]), words.bounds))
+        return hits >= np.maximum(voter.min_hits, voter.min_share * np.diff(words.bounds))
 
     return np.column_stack([fires(voter) for voter in voters])
 
@@ -137,7 +161,7 @@ def _votes(voters: Sequence[Voter], texts: pa.Array, words: batches.Words, terms
 def _vote_patterns(voters: Sequence[Voter], texts: pa.Array) -> pa.Array:
     """The votes on each text as the bits of one number."""
     words = batches.Words.of(texts)
-    return pa.array(_votes(voters, texts, words, _terms(words)) @ (1 << np.arange(len(voters))))
+    return pa.array(_votes(voters, texts, words, *_terms(words)) @ (1 << np.arange(len(voters))))
 
 
 def _unpacked(patterns: pa.Array | pa.ChunkedArray, voters: int) -> np.ndarray:
@@ -147,9 +171,9 @@ def _unpacked(patterns: pa.Array | pa.ChunkedArray, voters: int) -> np.ndarray:
 def _features(voters: Sequence[Voter], texts: pa.Array) -> Iterator[features.SparseVector]:
     """The words and stems of each text, and the voters that fire on it."""
     words = batches.Words.of(texts)
-    terms = _terms(words)
-    hashes = np.stack([batches.hash_strings(form) for form in terms])
-    for codes, votes in zip(words.per_text(), _votes(voters, texts, words, terms), strict=True):
+    terms, of_word = _terms(words)
+    hashes = batches.hash_strings(terms)[of_word]
+    for codes, votes in zip(words.per_text(), _votes(voters, texts, words, terms, of_word), strict=True):
         fired = (f"voter {index}" for index in np.flatnonzero(votes))
         yield features.joined(features.unit_counts(hashes[:, codes].ravel()), features.indicators("no term", *fired))
 

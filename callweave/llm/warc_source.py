@@ -176,6 +176,12 @@ class WarcWriter(datasource.DataSourceArrowWriter):
         for name in (name for message in messages for name in message.names):
             file_system.move(posixpath.join(folder, f".{name}"), posixpath.join(folder, name))
 
+    def abort(self, messages: list[Drafts | None]) -> None:
+        """Remove the drafts that the finished tasks of this write made."""
+        file_system, folder = _located(self.location)
+        for name in (name for message in messages if message for name in message.names):
+            file_system.delete_file(posixpath.join(folder, f".{name}"))
+
     def _encoded(self, row: dict) -> bytes:
         headers = {field: row.get(name) for name, field in HEADER_COLUMNS.items()} | dict(row.get("headers") or ())
         record = warc_format.record_bytes(headers, row["block"] or b"")
