@@ -5,7 +5,8 @@ the lowest rank is merged, the leftmost first, until no pair has a rank. A segme
 positions holds that pair at its root, and a merge updates three leaves: the position that died and
 the two live ones around it. So a piece of ``n`` bytes costs ``n log n``, however long it is.
 
-The distinct pieces of a batch are merged side by side, one tree per row of a matrix.
+The distinct pieces of a batch are merged side by side, one tree per row of a matrix. What counts as
+a letter or digit follows the Unicode version of the installed ``regex`` library.
 """
 
 import base64

@@ -61,7 +61,13 @@ def _member_record(member: bytes) -> Record:
     head, _, begun = start.partition(_BLANK_LINE)
     headers = _parsed(head)
     length = int(headers["content-length"])
-    return headers, lambda: _whole((begun + inflater.decompress(inflater.unconsumed_tail))[:length], length)
+
+    def block() -> bytes:
+        rest = inflater.decompress(inflater.unconsumed_tail)
+        # The checksum is tested only at the member's end.
+        return _whole((begun + rest)[:length] if inflater.eof else b"", length)
+
+    return headers, block
 
 
 def _streamed_records(stream: BufferedIOBase) -> Iterator[Record]:

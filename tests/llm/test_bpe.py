@@ -1,5 +1,7 @@
 """Byte-pair encoding against the tiktoken library and a merge loop without a tree."""
 
+import unicodedata
+
 import pyarrow as pa
 import pytest
 import tiktoken
@@ -42,9 +44,9 @@ def test_the_leftmost_lowest_pair_merges_first_in_any_vocabulary(tokens, pieces)
     assert encoded.to_pylist() == [_merged_by_scanning(piece.encode(), ranks) for piece in pieces]
 
 
-def test_every_kind_of_character_splits_as_in_the_library(vocabulary, expected):
+def test_every_kind_of_assigned_character_splits_as_in_the_library(vocabulary, expected):
     characters = [chr(code) for code in (*range(0x800), *range(0x2000, 0x2190), 0x3000, 0x4E2D, 0xFEFF, 0x1F600)]
-    texts = [f"a{c}1{c}{c} {c}'s{c}  {c}\n" for c in characters]
+    texts = [f"a{c}1{c}{c} {c}'s{c}  {c}\n" for c in characters if unicodedata.category(c) != "Cn"]
     assert bpe.encode_texts(vocabulary, pa.array(texts)).to_pylist() == list(map(expected, texts))
 
 

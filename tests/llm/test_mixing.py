@@ -56,7 +56,8 @@ def test_capped_weights_cut_only_the_hot_source_and_pool_tiny_ones(spark):
     weights = capped_weights(rows, resolution=692)
     assert weights == Weights({"a": 70, "b": 70, "c": 70, "hot": 392, None: 70}, others=20)
     selected = Counter(source for (source,) in tuples(mix_sources(rows, weights).where("selected"), "source"))
-    assert selected == Counter(sources) - Counter(hot=308)
+    # The hot source also fills the first two slots of the next period, before another one is due.
+    assert selected == Counter(sources) - Counter(hot=700 - 394)
 
 
 def test_no_documents_and_unusable_weights(spark):

@@ -41,7 +41,8 @@ def test_what_is_an_outlier_depends_on_the_source(spark):
     result = apply_quality_rules(corpus.with_clashes(rows.union(rows.where("doc_id = 0")), "kept", "n_words"))
     verdicts = tuples(result, "doc_id", "base_failed", "kept")
     assert sorted(n for n, _, kept in verdicts if kept) == [0, *range(150), *range(180, 230), 232]
-    assert sorted(n for n, failed, _ in verdicts if failed) == [231, *range(233, len(texts))]
+    too_poor = [words < 50 or 2 * repeats > words for words, *_, repeats in map(corpus.statistics, texts)]
+    assert all(failed == too_poor[n] for n, failed, _ in verdicts)
     assert corpus.keeps_clashes(result)
 
 
