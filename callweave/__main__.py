@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or compact the tables that jobs have written."""
+"""The command line: list the jobs, run one, or list the folders that can be expired."""
 
 import argparse
 import inspect
@@ -14,7 +14,7 @@ from callweave.sources.warehouse import Warehouse
 def _option(text: str) -> tuple[str, object]:
     """``name=value`` as a job option. The value is JSON or plain text; a ``model`` is ``module:object``."""
     name, _, value = text.partition("=")
-    if name == "model":
+    if name == "model" and ":" in value:
         return name, resolve_name(value)
     try:
         return name, json.loads(value)
@@ -35,11 +35,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--result", help="a new folder for the job's result as Parquet; without it, some rows are shown")
     run.set_defaults(command=_run)
 
-    compact = commands.add_parser("compact", help="fold the changes of tables into snapshots")
-    compact.add_argument("source")
-    compact.add_argument("target")
-    compact.add_argument("tables", nargs="+", choices=all_tables(), metavar="table")
-    compact.set_defaults(command=_compact)
+    superseded = commands.add_parser("superseded", help="list the folders of a target that are no longer read")
+    superseded.add_argument("source")
+    superseded.add_argument("target")
+    superseded.set_defaults(command=_superseded)
     return parser
 
 
@@ -58,10 +57,11 @@ def _run(arguments: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
-def _compact(arguments: argparse.Namespace) -> None:
-    warehouse = Warehouse(session.start("compact"), arguments.source, arguments.target)
-    for name in arguments.tables:
-        warehouse.compact(all_tables()[name])
+def _superseded(arguments: argparse.Namespace) -> None:
+    warehouse = Warehouse(session.start("superseded"), arguments.source, arguments.target)
+    for table in all_tables().values():
+        for folder in warehouse.superseded(table):
+            print(folder)
 
 
 def main(command_line: list[str] | None = None) -> None:

@@ -1,0 +1,262 @@
+"""What jobs have to say about exported rows, and how that shows when an exported table is read.
+
+No job rewrites an exported table. Each keeps just the columns that it owns in a table of its own, and
+reading lays these over the latest export in the fixed order of ``AMENDMENTS``. So jobs cannot undo each
+other's work, the order in which they ran does not matter, and a newer export shows through.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+from itertools import takewhile
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from callweave.functions import jsons
+from callweave.functions.columns import or_default
+from callweave.operators.annotations import review_tags
+from callweave.sources.tables import (
+    CAMPAIGNS,
+    DEFINITIONS,
+    DOCUMENTS,
+    ORGANIZATIONS,
+    PHONE_NUMBERS,
+    QUEUE,
+    RUNS,
+    WORKFLOWS,
+    Table,
+)
+
+Changes = dict[str, Column]
+
+# How a run update treats each field: a non-empty value replaces it, or is merged in by top-level key.
+REPLACED_TEXTS = ("state", "recording_url")
+REPLACED_OBJECTS = ("cost_info", "usage_info", "initial_context")
+REPLACED = (*REPLACED_TEXTS, *REPLACED_OBJECTS)
+MERGED_OBJECTS = ("gathered_context", "annotations", "logs")
+
+
+@dataclass(frozen=True, kw_only=True)
+class Amendment(Table):
+    """A job's table that adds rows to the exported table ``base``, or has ``changes`` for its rows.
+
+    The changes, and the SQL condition under which a row ``applies``, see this table's columns as ``own_<name>``.
+    """
+
+    base: Table
+    changes: Callable[[], Changes] | None = None
+    applies: str = "true"
+
+    @property
+    def guarded(self) -> list[str]:
+        """The columns that are stored with a hash of the value that they replace."""
+        return [name for name in self.types if f"was_{name}" in self.types]
+
+    def applied(self, rows: DataFrame, own: DataFrame) -> DataFrame:
+        """``rows`` of the base table as the rows ``own`` of this one amend them."""
+        (key,) = self.base.key
+        if self.changes is None:
+            return rows.unionByName(own.join(rows, key, "left_anti"))
+        prefixed = own.toDF(*(f"own_{name}" for name in own.columns))
+        matches, applies = F.col(key) == F.col(f"own_{key}"), F.expr(self.applies)
+        # Where several rows share the base's key, the condition has to single one out in the join.
+        joined = rows.join(prefixed, matches if self.key == self.base.key else matches & applies, "left")
+        changed = {name: F.when(matches & applies, new).otherwise(F.col(name)) for name, new in self.changes().items()}
+        return joined.withColumns(changed).select(rows.columns)
+
+
+def _additions(name: str, base: Table, partition_by: str | None = None) -> Amendment:
+    """Whole new rows, which give way to exported ones with the same key."""
+    return Amendment(name, base.key, base.schema, partition_by or base.key[0], base=base)
+
+
+def _changing(name: str, base: Table, columns: str, changes: Callable[[], Changes], applies: str = "true") -> Amendment:
+    (key,) = base.key
+    return Amendment(name, base.key, f"{key} bigint, {columns}", key, base=base, changes=changes, applies=applies)
+
+
+def _unless_overtaken(name: str) -> Column:
+    """The own value of a column while the value beneath it is still the one that it replaced."""
+    is_current = or_default(F.col(f"own_was_{name}") == F.xxhash64(name), True)
+    return F.when(is_current, F.col(f"own_{name}")).otherwise(F.col(name))
+
+
+def _setting(name: str, base: Table, *columns: str) -> Amendment:
+    """New values for some columns, written by ``Warehouse.amend``. Each lapses when the export changes that column."""
+    schema = ", ".join(f"{column} {base.types[column]}, was_{column} bigint" for column in columns)
+    return _changing(name, base, schema, lambda: {column: _unless_overtaken(column) for column in columns})
+
+
+def _setting_while(name: str, base: Table, applies: str, *columns: str) -> Amendment:
+    """New values for some columns, which hold as long as the exported row meets a condition."""
+    schema = ", ".join(f"{column} {base.types[column]}" for column in columns)
+    return _changing(name, base, schema, lambda: {column: F.col(f"own_{column}") for column in columns}, applies)
+
+
+def _merged(name: str) -> Column:
+    """A JSON column with the top-level members of its own counterpart laid over it."""
+    own = f"own_{name}"
+    return F.when(F.isnull(own), F.col(name)).otherwise(jsons.updated(name, jsons.verbatim_members(own)))
+
+
+def _updated() -> Changes:
+    return {
+        **{name: F.coalesce(_unless_overtaken(name), name) for name in REPLACED},
+        **{name: _merged(name) for name in MERGED_OBJECTS},
+        "is_completed": or_default("is_completed", False) | F.col("own_completes"),
+        "update_count": F.col("own_update_count"),
+    }
+
+
+def _completed_with(tags: str) -> Changes:
+    all_tags = F.array_union(jsons.strings(jsons.parse("gathered_context"), "call_tags"), tags)
+    return {
+        "state": F.lit("completed"),
+        "is_completed": F.lit(True),
+        "gathered_context": jsons.updated("gathered_context", jsons.members_of(call_tags=all_tags)),
+    }
+
+
+def _nested(name: str, key: str, members: Column) -> Column:
+    """The member ``key`` of a JSON column, itself an object, with ``members`` laid over it."""
+    return jsons.members_of(**{key: jsons.overlay(jsons.members(jsons.parse_verbatim(name), key), members)})
+
+
+def _with_variables() -> Changes:
+    """Null values too go under ``extracted_variables``; found ones also where templates and tags read them."""
+    values = jsons.verbatim_members("own_variables")
+    found = F.map_filter(values, lambda _, value: ~F.is_variant_null(value))
+    changes = jsons.overlay(found, _nested("gathered_context", "extracted_variables", values))
+    return {"gathered_context": jsons.updated("gathered_context", changes)}
+
+
+def _reviewed() -> Changes:
+    annotations = _merged("annotations")
+    usage = jsons.updated("usage_info", _nested("usage_info", "llm", jsons.verbatim_members("own_llm_usage")))
+    return {
+        "annotations": jsons.updated(annotations, jsons.members_of(tags=review_tags(annotations))),
+        "usage_info": F.when(F.isnull("own_llm_usage"), F.col("usage_info")).otherwise(usage),
+    }
+
+
+def _with_transcript_key() -> Changes:
+    return {"transcript_key": F.col("own_file_key")}
+
+
+def _settled() -> Changes:
+    parts = (F.col(f"own_{name}").alias(name) for name in ("llm_cost", "tts_cost", "stt_cost", "carrier_cost"))
+    settled = jsons.members_of(
+        cost_breakdown=F.struct(*parts),
+        total_cost_usd="own_total_cost_usd",
+        credit_usage="own_credits",
+        call_duration_seconds="own_duration_seconds",
+        charge_usd="own_charge_usd",
+    )
+    return {"cost_info": jsons.updated("cost_info", settled)}
+
+
+def _alerts(name: str) -> Amendment:
+    """A breaker's alerts. An unfinished campaign is paused exactly while it has one since it was last resumed."""
+    return Amendment(
+        name,
+        ("campaign_id", "stint"),
+        """campaign_id bigint, stint bigint, run_id bigint, reason string, alert_at timestamp, signal_count bigint,
+        failure_count bigint, recent_runs array<bigint>, recent_reasons array<string>""",
+        "campaign_id",
+        base=CAMPAIGNS,
+        changes=lambda: {"state": F.lit("paused")},
+        applies="""state not in ('completed', 'failed')
+            and own_stint = size(filter(logs, entry -> entry.event = 'campaign_resumed' and entry.ts is not null))""",
+    )
+
+
+_REVIEW_COLUMNS = "annotations string, llm_usage string"
+_TRANSCRIPT_COLUMNS = "file_key string, line_count bigint, transcript string, transcript_hash string, write_error string"
+
+INBOUND_RUNS = _additions("inbound_runs", RUNS)
+RUN_UPDATES = _changing(
+    "run_updates",
+    RUNS,
+    ", ".join(
+        [
+            "update_count bigint, completes boolean",
+            *(f"{name} string, was_{name} bigint" for name in REPLACED),
+            *(f"{name} string" for name in MERGED_OBJECTS),
+        ]
+    ),
+    _updated,
+)
+RUN_STATUSES = _changing(
+    "run_statuses",
+    RUNS,
+    "callback_count bigint, is_closed boolean, closed_at timestamp, closing_status string, added_tags array<string>",
+    lambda: _completed_with("own_added_tags"),
+    "own_is_closed",
+)
+RUN_CLOSURES = _changing(
+    "run_closures",
+    RUNS,
+    "event_count bigint, has_user_speech boolean, call_tags array<string>",
+    lambda: _completed_with("own_call_tags"),
+)
+RUN_VARIABLES = _changing("run_variables", RUNS, "variables string", _with_variables)
+RUN_REVIEWS = _changing("run_reviews", RUNS, _REVIEW_COLUMNS, _reviewed)
+STORED_RUN_REVIEWS = _changing("stored_run_reviews", RUNS, _REVIEW_COLUMNS, _reviewed)
+STORED_TRANSCRIPTS = _changing("stored_transcript_index", RUNS, _TRANSCRIPT_COLUMNS, _with_transcript_key)
+TRANSCRIPTS = _changing("transcript_index", RUNS, _TRANSCRIPT_COLUMNS, _with_transcript_key, "own_write_error is null")
+RUN_COSTS = _changing(
+    "run_costs",
+    RUNS,
+    """organization_id bigint, llm_cost decimal(38,18), tts_cost decimal(38,18), stt_cost decimal(38,18),
+    carrier_cost double, total_cost_usd decimal(38,18), credits decimal(38,18), duration_seconds double,
+    charge_usd decimal(38,16), created_at timestamp, is_billable boolean, usage_hash bigint""",
+    _settled,
+    "own_usage_hash = xxhash64(usage_info)",
+)
+
+LOADED_ATTEMPTS = _additions("loaded_attempts", QUEUE)
+SCHEDULED_RETRIES = _additions("scheduled_retries", QUEUE)
+STREAMED_RETRIES = _additions("streamed_retries", QUEUE, "campaign_id")
+FOLLOW_UP_ATTEMPTS = _additions("follow_up_attempts", QUEUE)
+CLAIMED_ATTEMPTS = _setting_while("claimed_attempts", QUEUE, "state = 'queued'", "state")
+
+FOLLOW_UP_CAMPAIGNS = _additions("follow_up_campaigns", CAMPAIGNS)
+LOAD_OUTCOMES = _setting("campaign_load_outcomes", CAMPAIGNS, "state", "total_rows", "load_error")
+REDIAL_MARKS = _setting("campaign_redial_marks", CAMPAIGNS, "orchestrator_metadata")
+CAMPAIGN_CARRIERS = _setting_while("campaign_carriers", CAMPAIGNS, "carrier_config_id is null", "carrier_config_id")
+FAILURE_ALERTS = _alerts("failure_alerts")
+BREAKER_ALERTS = _alerts("breaker_alerts")
+
+RELEASE_POINTERS = _setting("release_pointers", WORKFLOWS, "released_definition_id")
+BACKFILLED_VERSIONS = _setting(
+    "backfilled_versions",
+    DEFINITIONS,
+    *("status", "version_number", "published_at", "workflow_configurations", "template_context_variables"),
+)
+SUMMARIZED_GRAPHS = _setting("summarized_graphs", DEFINITIONS, "workflow_json")
+REPOINTED_GRAPHS = _setting("repointed_graphs", DEFINITIONS, "workflow_json")
+DEDUPED_RECORDINGS = _setting("deduped_recordings", ORGANIZATIONS, "recordings")
+MIGRATED_NUMBERS = _additions("migrated_numbers", PHONE_NUMBERS)
+INGESTED_DOCUMENTS = _setting_while(
+    "ingested_documents",
+    DOCUMENTS,
+    "processing_status in ('pending', 'processing')",
+    *("size_bytes", "file_hash", "mime_type", "processing_status", "error", "duplicate_of", "total_chunks"),
+    *("content", "full_text", "chunks"),
+)
+RETIRED_DOCUMENTS = _setting_while("retired_documents", DOCUMENTS, "is_active", "is_active")
+
+# New rows come before changes to them. A call's own updates come before how it ended, and its cost last.
+AMENDMENTS = (
+    *(INBOUND_RUNS, RUN_UPDATES, RUN_STATUSES, RUN_CLOSURES, RUN_VARIABLES, RUN_REVIEWS, STORED_RUN_REVIEWS),
+    *(STORED_TRANSCRIPTS, TRANSCRIPTS, RUN_COSTS),
+    *(LOADED_ATTEMPTS, SCHEDULED_RETRIES, STREAMED_RETRIES, FOLLOW_UP_ATTEMPTS, CLAIMED_ATTEMPTS),
+    *(FOLLOW_UP_CAMPAIGNS, LOAD_OUTCOMES, REDIAL_MARKS, CAMPAIGN_CARRIERS, FAILURE_ALERTS, BREAKER_ALERTS),
+    *(RELEASE_POINTERS, BACKFILLED_VERSIONS, SUMMARIZED_GRAPHS, REPOINTED_GRAPHS, DEDUPED_RECORDINGS),
+    *(MIGRATED_NUMBERS, INGESTED_DOCUMENTS, RETIRED_DOCUMENTS),
+)
+
+
+def amendments_of(table: Table, beneath: Amendment | None = None) -> list[Amendment]:
+    """The amendments of an exported table in their order, or those of them that come before ``beneath``."""
+    return [one for one in takewhile(lambda one: one is not beneath, AMENDMENTS) if one.base == table]

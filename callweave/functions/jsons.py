@@ -8,6 +8,8 @@ There are two ways to parse. ``parse`` is for reading values. ``parse_verbatim``
 is passed on to a customer or written back, where ``1.50`` must not turn into ``1.5``.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,8 +25,9 @@ MEMBERS = "map<string,variant>"
 
 _NUMERAL = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
-# A verbatim variant holds each number as a string behind this mark, which keeps its spelling.
-_MARK = "\x7fnumber\x7f"
+# A verbatim variant holds each number as a string behind this mark, which keeps its spelling. The mark is
+# drawn anew by every application and never written out, so no input can pass a string off as a number.
+_MARK = f"\x7f{secrets.token_hex(8)}\x7f"
 _NEXT_NUMBER = rf'\G((?:{STRING_LITERAL}|[^"\d-]++)*+)({NUMBER_LITERAL})(?=\s*[,\]}}])'
 _MARKED_NUMBER = rf'"{_MARK}([^"]*)"'
 _HIGH_CHARACTERS = r"[\ud7ff\ue000-\uffff]"
@@ -99,9 +102,10 @@ def number(doc: ColumnOrName, path: str = "", default: float | None = None) -> C
 
 
 def integer(doc: ColumnOrName, path: str = "", default: int | None = None) -> Column:
-    """The whole number at ``path``; one with a fraction is absent."""
+    """The whole number at ``path``; one with a fraction is absent. One beyond 32 bits reads as the nearest within."""
     digits = F.regexp_extract(_typed(doc, path, "string"), r"\A([+-]?\d+)(\.0*)?\z", 1)
-    return _defaulted(digits.try_cast("int"), default)
+    beyond = F.when(digits.startswith("-"), -(2**31)).when(digits != "", 2**31 - 1)
+    return _defaulted(F.coalesce(digits.try_cast("int"), beyond), default)
 
 
 def timestamp(doc: ColumnOrName, path: str = "") -> Column:

@@ -1,13 +1,12 @@
 """Decimal arithmetic, so that sums do not depend on row order and ties round to even."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from callweave.functions.columns import ColumnOrName, column
 
 # Narrow enough that a product with a price keeps 16 decimal places.
 QUANTITY = "decimal(30,15)"
-LARGEST_QUANTITY = 1e15
 # Leaves a sum 20 whole digits and a quotient by a count 18 decimal places.
 EXACT = "decimal(38,18)"
 
@@ -20,10 +19,23 @@ def exact(value: ColumnOrName) -> Column:
 
 
 def quantity(value: ColumnOrName) -> Column:
-    """A metered amount as a decimal that is ready to be multiplied by a price; null if it is absurdly large."""
+    """A metered amount as a decimal that is ready to be multiplied by a price; null from 1e15 on."""
     return column(value).try_cast(QUANTITY)
 
 
+def product(amount: ColumnOrName, price: ColumnOrName) -> Column:
+    """An amount times a decimal price. An amount too wide for a ``quantity`` has no decimal places to lose."""
+    wide = column(amount).try_cast("decimal(23,0)") * column(price)
+    return F.coalesce(quantity(amount) * column(price), wide.try_cast("decimal(38,16)"))
+
+
+def total(amount: ColumnOrName, over: WindowSpec | None = None) -> Column:
+    """Aggregate: the sum of doubles as a double. It is exact, and free of row order, over all that fit a decimal."""
+    fitting = column(amount).try_cast("decimal(33,18)")
+    sums = F.sum(fitting), F.sum(F.when(F.isnull(fitting), column(amount)))
+    return sum(F.coalesce((part.over(over) if over else part).cast("double"), F.lit(0.0)) for part in sums)
+
+
 def hundredfold(amount: ColumnOrName) -> Column:
     """A decimal times 100, for cents and percentages, without giving up decimal places."""
     return column(amount).try_cast("decimal(34,18)") * 100
@@ -41,7 +53,7 @@ def whole(value: ColumnOrName) -> Column:
 
 def rounded_mean(value: ColumnOrName, places: int) -> Column:
     """Aggregate: the mean of the non-null values, rounded half-even. It is exact if they fit a decimal."""
-    exact_mean = F.when(F.max(F.abs(value)) < LARGEST_QUANTITY, F.try_sum(exact(value)) / F.count(value))
+    exact_mean = F.when(F.count(exact(value)) == F.count(value), F.try_sum(exact(value)) / F.count(value))
     return F.coalesce(rounded(exact_mean, places), rounded(F.avg(value), places))
 
 

@@ -11,6 +11,7 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 SPACE = r"\p{IsWhite_Space}"
+VISIBLE_CHARACTERS = 4
 
 
 def trim(text: ColumnOrName) -> Column:
@@ -49,7 +50,7 @@ def title_case(text: ColumnOrName) -> Column:
     return F.array_join(F.transform(stretches, lambda stretch: F.initcap(stretch)), "")
 
 
-def mask(secret: ColumnOrName, visible: int = 4) -> Column:
+def mask(secret: ColumnOrName, visible: int = VISIBLE_CHARACTERS) -> Column:
     """``secret`` starred out but for its last characters; one that short is starred out whole."""
     length = F.length(secret)
     shown = F.when(length > visible, visible).otherwise(0)

@@ -4,7 +4,9 @@ A template belongs to an agent version and is filled once per call, so the work
 way: ``parts`` cuts the template up on the small side of the join, and ``fill`` only looks up values.
 """
 
+from bisect import bisect
 from datetime import datetime
+from itertools import pairwise
 from zoneinfo import ZoneInfo
 
 import pyarrow as pa
@@ -19,6 +21,9 @@ _PLACEHOLDER = r"(?U)\{\{\s*([^|\s}]+)\s*(?:\|([^}]+))?\}\}"
 # Groups: what the clock shows, and the zone.
 _CLOCK_NAME = r"\Acurrent_(time|weekday)(?:_(.+))?\z"
 _FALLBACK_PREFIX = r"(?U)\Afallback\s*:\s*"
+# Every week from 1970 to 2050, in seconds.
+_WEEKS = range(0, 80 * 365 * 86_400, 7 * 86_400)
+_ZONE_NAMES = "array<struct<zone: string, offset: bigint, since: bigint, name: string>>"
 
 
 def _placeholders(template: ColumnOrName, group: int) -> Column:
@@ -45,9 +50,12 @@ def _path(name: Column) -> Column:
 
 
 def _default(name: Column, after_bar: Column) -> Column:
+    """A placeholder's default. It ends before its first colon unless it follows ``fallback:``."""
     given = strings.trim(after_bar)
-    return F.when(given == "fallback", strings.title_case(name)).otherwise(
-        F.regexp_replace(given, _FALLBACK_PREFIX, "")
+    return (
+        F.when(given == "fallback", strings.title_case(name))
+        .when(given.rlike(_FALLBACK_PREFIX), F.regexp_replace(given, _FALLBACK_PREFIX, ""))
+        .otherwise(strings.trim(F.substring_index(given, ":", 1)))
     )
 
 
@@ -91,26 +99,48 @@ def json_parts(marked_json: ColumnOrName) -> Column:
     )
 
 
-def clock_zones(template_parts: ColumnOrName) -> Column:
-    """The zones in which a template shows the time."""
-    return F.array_distinct(F.filter(template_parts, lambda part: part["clock"] == "time")["zone"])
+def _names_of(zone: str) -> list[dict]:
+    """Each abbreviation of a zone, with its UTC ``offset`` and the second ``since`` which it stands for that."""
+    rules, entries, latest = ZoneInfo(zone), [], {}
 
+    def naming(second: int) -> tuple[int, str]:
+        local = datetime.fromtimestamp(second, rules)
+        return int(local.utcoffset().total_seconds()), local.tzname()
 
-def _zone_abbreviations(zones: pa.Array, epoch_seconds: pa.Array) -> pa.Array:
-    names = [
-        [datetime.fromtimestamp(at, ZoneInfo(zone)).tzname() for zone in row_zones or ()]
-        for row_zones, at in zip(zones.to_pylist(), epoch_seconds.to_pylist(), strict=True)
-    ]
-    return pa.array(names, pa.list_(pa.string()))
+    for start, end in pairwise(_WEEKS):
+        offset, name = current = naming(end)
+        if latest.get(offset) != name:
+            latest[offset] = name
+            since = start + bisect(range(start, end), False, key=lambda second: naming(second) == current)
+            entries.append({"zone": zone, "offset": offset, "since": since, "name": name})
+    return entries
 
 
-def clock(at: ColumnOrName, zones: ColumnOrName) -> Column:
-    """An instant with its abbreviation in each of ``zones``, to be selected before ``fill``.
+def _zone_names(zone_lists: pa.Array) -> pa.Array:
+    names = {zone: _names_of(zone) for zone in zone_lists.flatten().unique().to_pylist()}
+    entry = pa.struct({"zone": pa.string(), "offset": pa.int64(), "since": pa.int64(), "name": pa.string()})
+    return pa.array([[one for zone in zones or () for one in names[zone]] for zones in zone_lists.to_pylist()], pa.list_(entry))
+
+
+def clock_zones(template_parts: ColumnOrName) -> Column:
+    """The few abbreviations of the zones in which a template shows the time, to be computed once per template.
 
     Spark can print only the session zone's abbreviation, so they come from Python's zone data.
     """
-    abbreviations = F.arrow_udf(_zone_abbreviations, "array<string>")(zones, F.unix_seconds(at))
-    return F.struct(column(at).alias("at"), F.map_from_arrays(zones, abbreviations).alias("abbreviations"))
+    zones = F.array_distinct(F.filter(template_parts, lambda part: part["clock"] == "time")["zone"])
+    return F.arrow_udf(_zone_names, _ZONE_NAMES)(zones)
+
+
+def clock(at: ColumnOrName, zones: ColumnOrName) -> Column:
+    """An instant together with a template's ``clock_zones``, as ``fill`` takes them."""
+    return F.struct(column(at).alias("at"), column(zones).alias("zones"))
+
+
+def _abbreviation(now: Column, zone: Column, local: Column) -> Column:
+    second = F.unix_seconds(now["at"])
+    fitting = F.filter(now["zones"], lambda one: (one["zone"] == zone) & (one["offset"] == F.unix_seconds(local) - second))
+    begun = F.filter(fitting, lambda one, place: (one["since"] <= second) | (place == 0))
+    return F.coalesce(F.try_element_at(begun, F.lit(-1))["name"], zone)
 
 
 def fill(template_parts: ColumnOrName, context: ColumnOrName, now: ColumnOrName) -> Column:
@@ -119,7 +149,7 @@ def fill(template_parts: ColumnOrName, context: ColumnOrName, now: ColumnOrName)
 
     def filled(part: Column) -> Column:
         local = F.from_utc_timestamp(now["at"], part["zone"])
-        time = F.concat(F.date_format(local, "yyyy-MM-dd HH:mm:ss "), now["abbreviations"][part["zone"]])
+        time = F.concat(F.date_format(local, "yyyy-MM-dd HH:mm:ss "), _abbreviation(now, part["zone"], local))
         value = jsons.as_text(F.try_variant_get(context, part["path"], "variant"))
         inserted = (
             F.when(part["clock"] == "time", time)

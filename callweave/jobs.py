@@ -7,7 +7,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from callweave import plans, streaming
+from callweave import amendments, plans, streaming
 from callweave.sources.tables import Table
 
 
@@ -26,5 +26,5 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def all_tables() -> dict[str, Table]:
     """The tables that jobs read or write."""
-    values = (value for module in _job_modules() for value in vars(module).values())
+    values = (value for module in (amendments, *_job_modules()) for value in vars(module).values())
     return {value.name: value for value in values if isinstance(value, Table)}

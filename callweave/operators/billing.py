@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from callweave.functions import numbers, times
 from callweave.functions.columns import ColumnOrName, column, or_default
+from callweave.operators.runs import tenants
+from callweave.operators.scaling import broadcast_if_small
 
 _MICROS_PER_DAY = 86_400 * times.MICROS_PER_SECOND
 
@@ -59,10 +61,20 @@ def assign_periods(rows: DataFrame, organizations: DataFrame, at: ColumnOrName)
     return with_billing_period(rows.join(calendars, "organization_id"), at)
 
 
+def in_current_period(runs: DataFrame, workflows: DataFrame, organizations: DataFrame, as_of: times.Instant) -> DataFrame:
+    """The runs that their paying tenant books to the period that holds ``as_of``."""
+    periods = with_billing_period(billing_calendars(organizations), times.instant(as_of))
+    bounds = tenants(workflows, via="billing").join(periods, "organization_id")
+    bounds = bounds.selectExpr("workflow_id as paid_for", "period_start", "period_end + interval 1 second as next_start")
+    within = F.expr("workflow_id = paid_for and period_start <= created_at and created_at < next_start")
+    return runs.join(broadcast_if_small(bounds), within, "left_semi")
+
+
 def ledger(costs: DataFrame, organizations: DataFrame) -> DataFrame:
     """Credits, seconds and charges per tenant and billing period, from the costs of its runs.
 
-    The totals are derived rather than incremented, so no run can be booked twice.
+    The totals are derived rather than incremented, so no run can be booked twice. Runs whose amounts
+    are too large for the books are counted in ``unbillable_count``.
     """
     return (
         assign_periods(costs, organizations, "created_at")
@@ -72,6 +84,7 @@ def ledger(costs: DataFrame, organizations: DataFrame) -> DataFrame:
             F.sum("credits").alias("used_credits"),
             F.try_sum(numbers.whole("duration_seconds")).alias("duration_seconds"),
             or_default(F.sum("charge_usd"), 0).alias("used_amount_usd"),
+            F.count_if(~F.col("is_billable")).alias("unbillable_count"),
         )
     )
 
@@ -89,7 +102,8 @@ def quota_status(periods: DataFrame, organizations: DataFrame, as_of: times.Inst
         .when(F.col("quota_credits") > 0, numbers.percent(used_credits, "quota_credits"))
         .otherwise(0.0)
     )
-    fits = used_credits + numbers.exact(F.lit(estimate)) <= F.col("quota_credits")
+    is_complete = or_default("unbillable_count", 0) == 0
+    fits = is_complete & (used_credits + numbers.exact(F.lit(estimate)) <= F.col("quota_credits"))
     return (
         with_billing_period(billing_calendars(organizations), times.instant(as_of))
         .join(periods.drop("period_end"), ["organization_id", "period_start"], "left")

@@ -4,13 +4,14 @@ Every campaign sets its own span, which a window frame cannot express. Instead e
 a running total at its time and leaves it one span later.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callweave.functions import jsons, times
 from callweave.functions.columns import collect_in_order, or_default, or_no_elements
 from callweave.operators.campaigns import with_metadata
 from callweave.operators.carriers import is_closing
+from callweave.operators.events import ERROR, is_a
 from callweave.operators.scaling import broadcast_if_small, lookup, running_totals, top_per_group
 from callweave.sources.folders import materialize
 
@@ -20,6 +21,7 @@ DEFAULT_WINDOW_SECONDS = 120
 DEFAULT_MIN_CALLS = 5
 DEFAULT_THRESHOLD = 0.5
 RECENT_FAILURES = 20
+PIPELINE_ERROR = "pipeline_error"
 
 # A campaign's history is cut into stints, one for each time that it was resumed.
 STINT = ["campaign_id", "stint"]
@@ -101,49 +103,71 @@ def _with_stints(outcomes: DataFrame, campaigns: DataFrame) -> DataFrame:
     return outcomes.withColumn("at", at).join(stints, ["campaign_id", "at"]).drop("at")
 
 
-def _with_recent_failures(breaches: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """``breaches`` with the runs of the latest failures in their stint, however old, newest first."""
+def closing_reports(statuses: DataFrame) -> DataFrame:
+    """The callbacks that end a call, as reports to the breaker with their status as the ``reason``."""
+    return statuses.where(is_closing()).selectExpr("run_id", "webhook_id as serial", "status as reason", "ts")
+
+
+def error_reports(events: DataFrame) -> DataFrame:
+    """The errors inside the voice pipeline, fatal or not, as reports to the breaker."""
+    return events.where(is_a(ERROR)).selectExpr("run_id", "bigint(seq) as serial", f"'{PIPELINE_ERROR}' as reason", "ts")
+
+
+def signals(reports: DataFrame) -> DataFrame:
+    """What distinct ``reports`` with their ``campaign_id`` amount to: every error, and each run's first ending.
+
+    ``place`` orders simultaneous signals: errors by run and event, then endings by webhook.
+    """
+    is_error = F.col("reason") == PIPELINE_ERROR
+    place = F.struct((~is_error).alias("is_ending"), F.when(is_error, F.col("run_id")).alias("run_id"), "serial")
+    return (
+        reports.groupBy("campaign_id", "run_id", F.when(is_error, F.col("serial")).alias("error_serial"))
+        .agg(F.min(F.struct("ts", "serial", "reason")).alias("first"))
+        .select("campaign_id", "run_id", "first.*")
+        .withColumns({"place": place, "is_failure": F.col("reason").isin(PIPELINE_ERROR, *FAILURE_STATUSES)})
+    )
+
+
+def _with_recent_failures(breaches: DataFrame, all_signals: DataFrame) -> DataFrame:
+    """``breaches`` with the runs and reasons of the latest failures in their stint, however old, newest first."""
     earlier = (
-        outcomes.where("is_failure")
-        .join(breaches.select(*STINT, "alert_at", "alert_webhook_id"), STINT)
-        .where("ts < alert_at or (ts = alert_at and webhook_id <= alert_webhook_id)")
+        all_signals.where("is_failure")
+        .join(breaches.select(*STINT, "alert_at", "alert_place"), STINT)
+        .where("ts < alert_at or (ts = alert_at and place <= alert_place)")
+    )
+    latest = top_per_group(earlier, STINT, [F.desc("ts"), F.desc("place")], RECENT_FAILURES, "age")
+    lists = latest.groupBy(*STINT).agg(collect_in_order(F.struct("run_id", "reason"), "age").alias("recent"))
+    return breaches.join(lists, STINT, "left").withColumns(
+        {"recent_runs": or_no_elements("recent.run_id"), "recent_reasons": or_no_elements("recent.reason")}
     )
-    latest = top_per_group(earlier, STINT, [F.desc("ts"), F.desc("webhook_id")], RECENT_FAILURES, "age")
-    lists = latest.groupBy(*STINT).agg(collect_in_order("run_id", "age").alias("runs"))
-    return breaches.join(lists, STINT, "left").withColumn("recent_failures", or_no_elements("runs"))
 
 
-def revised_alerts(outcomes: DataFrame, campaigns: DataFrame, alerts: DataFrame, changes: DataFrame) -> DataFrame:
-    """All alerts of the campaigns in ``changes``, whose ``outcomes`` differ from ``changed_from`` on.
+def revised_alerts(all_signals: DataFrame, campaigns: DataFrame, alerts: DataFrame, changes: DataFrame) -> DataFrame:
+    """All alerts of the campaigns in ``changes``, whose ``signals`` differ from ``changed_from`` on.
 
-    A stint has at most one alert, at its first breach. Outcomes count one by one, so of simultaneous
+    A stint has at most one alert, at its first breach. Signals count one by one, so of simultaneous
     ones only the earlier are in a test. The stored ``alerts`` from before the change stand, and only
-    the outcomes from one span before it are tested again.
+    the signals from one span before it are tested again.
     """
     standing = alerts.join(changes, "campaign_id").where("alert_at < changed_from").select(alerts.columns)
     in_reach = F.expr("unix_micros(changed_from) - unix_micros(ts) <= span")
     watched = breaker_settings(campaigns).join(changes, "campaign_id")
-    relevant = lookup(outcomes, broadcast_if_small(watched), ["campaign_id"]).where(in_reach | F.col("is_failure"))
-    relevant = materialize(_with_stints(relevant, campaigns.join(changes, "campaign_id", "left_semi")))
+    relevant = lookup(all_signals, broadcast_if_small(watched), ["campaign_id"]).where(in_reach | F.col("is_failure"))
+    relevant = materialize(_with_stints(materialize(relevant), campaigns.join(changes, "campaign_id", "left_semi")))
 
     breaches = materialize(
-        _with_window_counts(relevant.where(in_reach), STINT, F.col("webhook_id"))
+        _with_window_counts(relevant.where(in_reach), STINT, F.col("place"))
         .where("breached and ts >= changed_from")
         .groupBy(*STINT)
-        .agg(F.min(F.struct("ts", "webhook_id", "run_id", "outcome_count", "failure_count")).alias("first"))
+        .agg(F.min(F.struct("ts", "place", "run_id", "reason", "outcome_count", "failure_count")).alias("first"))
         .select(*STINT, "first.*")
-        .withColumnsRenamed({"ts": "alert_at", "webhook_id": "alert_webhook_id"})
+        .withColumnsRenamed({"ts": "alert_at", "place": "alert_place", "outcome_count": "signal_count"})
         .join(standing, STINT, "left_anti")
     )
     return standing.unionByName(_with_recent_failures(breaches, relevant).select(alerts.columns))
 
 
-def paused_campaigns(campaigns: DataFrame, alerts: DataFrame) -> DataFrame:
-    """The unfinished campaigns with an alert since they were last resumed, in the state ``paused``."""
-    return (
-        campaigns.where("state not in ('paused', 'completed', 'failed')")
-        .withColumn("stint", F.size(_resume_times()))
-        .join(alerts, STINT, "left_semi")
-        .withColumn("state", F.lit("paused"))
-        .select(campaigns.columns)
-    )
+def numbered_trips(alerts: DataFrame) -> DataFrame:
+    """``alerts`` with their ``trip``, counted from 1 in each campaign, in the place of their stint."""
+    trip = F.row_number().over(Window.partitionBy("campaign_id").orderBy("stint"))
+    return alerts.withColumn("stint", trip).withColumnRenamed("stint", "trip")

@@ -1,9 +1,9 @@
-"""Text-chat sessions as the same conversation events that calls produce."""
+"""Text-chat sessions, and the logs of older calls, as the same conversation events that live calls produce."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callweave.functions import jsons
+from callweave.functions import jsons, strings
 from callweave.functions.columns import literal_map, or_default
 from callweave.operators.events import BOT_TEXT, ERROR, TOOL_END, TOOL_START, TRANSITION, USER_TEXT, is_a
 from callweave.operators.scaling import with_computed
@@ -33,7 +33,8 @@ def _kept_turns(runs: DataFrame) -> DataFrame:
 
 def _item(source: Column, event_type: Column, detail: Column) -> Column:
     ts = F.coalesce(jsons.timestamp(source, "created_at"), jsons.timestamp("body", "created_at"))
-    return F.struct(event_type.alias("event_type"), detail.alias("detail"), ts.alias("ts"))
+    written = strings.first_filled(jsons.string(source, "created_at"), jsons.string("body", "created_at"))
+    return F.struct(event_type.alias("event_type"), detail.alias("detail"), ts.alias("ts"), written.alias("time_text"))
 
 
 def _event_item(event: Column) -> Column:
@@ -69,5 +70,39 @@ def session_events(runs: DataFrame) -> DataFrame:
         .where("event_type is not null")
         .withColumn("repeats", or_default(entered == F.last(entered, ignorenulls=True).over(earlier), False))
         .where("not repeats")
-        .select("run_id", position.alias("position"), "turn", "event_type", "detail", "ts")
+        .select("run_id", position.alias("position"), "turn", "event_type", "detail", "ts", "time_text")
     )
+
+
+def _logged_events(runs: DataFrame) -> DataFrame:
+    """The conversation events in each run's stored log, in its order."""
+    ts = jsons.timestamp("entry", "timestamp")
+    fields = {
+        "event_type": jsons.string("entry", "type"),
+        "turn": jsons.integer("entry", "turn", 0),
+        "node_id": strings.first_filled(jsons.string("entry", "node_id")),
+        "node_name": jsons.string("entry", "node_name"),
+        "ts": ts,
+        "spoken_time": F.coalesce(jsons.timestamp("entry", "payload.timestamp"), ts),
+        "time_text": strings.first_filled(*(jsons.string("entry", path) for path in ("payload.timestamp", "timestamp"))),
+        "final": jsons.boolean("entry", "payload.final"),
+        **{name: jsons.string("entry", f"payload.{name}") for name in ("text", "function_name")},
+        **{name: jsons.number("entry", f"payload.{name}") for name in ("latency_seconds", "ttfb_seconds")},
+    }
+    entries = F.posexplode(jsons.elements(jsons.parse("logs"), "realtime_feedback_events")).alias("seq", "entry")
+    logged = runs.where("logs != '{}'").select("run_id", entries).where(jsons.is_object("entry"))
+    return logged.select("run_id", F.lit("log").alias("source"), "seq", *(read.alias(name) for name, read in fields.items()))
+
+
+def stored_events(runs: DataFrame) -> DataFrame:
+    """The events that a run keeps itself, in the order of ``seq``: those of its chat or, without any, of its log.
+
+    ``source`` says which. They have the fields of stamped live events, and their time as it was written.
+    """
+    chat = session_events(runs).selectExpr(
+        *("run_id", "'chat' as source", "position as seq", "event_type", "turn", "ts", "ts as spoken_time", "time_text"),
+        *("true as final", "detail as text", "detail as function_name"),
+    )
+    both = _logged_events(runs).unionByName(chat, allowMissingColumns=True)
+    has_chat = F.bool_or(F.col("source") == "chat").over(Window.partitionBy("run_id"))
+    return both.withColumn("has_chat", has_chat).where("source = 'chat' or not has_chat").drop("has_chat")

@@ -67,23 +67,25 @@ def utterances(events: DataFrame) -> DataFrame:
     )
 
 
+def transcript_aggregates(time_text: Column, order: list[str]) -> list[Column]:
+    """Aggregates of a run's events: the ``file_key``, ``line_count`` and text of its ``transcript``, if it has lines."""
+    stamp = strings.or_empty(F.concat(F.lit("["), time_text, F.lit("] ")))
+    line = F.when(speaker() != "tool_call", F.concat(stamp, speaker(), F.lit(": "), strings.or_empty("text"), F.lit("\n")))
+    lines = F.count_if(speaker() != "tool_call")
+    return [
+        F.when(lines > 0, F.format_string("transcripts/%d.txt", "run_id")).alias("file_key"),
+        lines.alias("line_count"),
+        F.when(lines > 0, joined_in_order(line, order, "")).alias("transcript"),
+    ]
+
+
 def transcripts(events: DataFrame) -> DataFrame:
     """Each call's whole transcript, one timed line per utterance, with its ``file_key``."""
-    line = F.concat(
-        F.lit("["),
-        times.iso_text("spoken_time"),
-        F.lit("] "),
-        speaker(),
-        F.lit(": "),
-        strings.or_empty("text"),
-        F.lit("\n"),
-    )
     return (
         conversation_events(events, "text", "final", types=[BOT_TEXT, USER_TEXT])
         .where(F.isnotnull(speaker()))
         .groupBy("run_id")
-        .agg(F.count("*").alias("line_count"), joined_in_order(line, SPOKEN_ORDER, "").alias("transcript"))
-        .select("run_id", F.format_string("transcripts/%d.txt", "run_id").alias("file_key"), "line_count", "transcript")
+        .agg(*transcript_aggregates(times.iso_text("spoken_time"), SPOKEN_ORDER))
     )
 
 
@@ -108,29 +110,50 @@ def _tool_status() -> Column:
     return F.when(F.bool_or(is_a(TOOL_END)), "completed").otherwise("running")
 
 
-def tool_calls(events: DataFrame) -> DataFrame:
-    """One row per tool call, with its start's arguments and its last end's result."""
-    fields = ("tool_call_id", "function_name", "arguments", "result")
-    opens = F.col("seq") == F.col("call_seq")
+def _paired_tool_events(events: DataFrame, *fields: str) -> DataFrame:
+    """One row per tool call, with its ``opening`` event's payload ``fields`` and its last ``end``."""
+    opening = F.struct(_tool_name().alias("function_name"), "workflow_id", "event_type", "ts", *fields)
     return (
-        conversation_events(events, *fields, types=[TOOL_START, TOOL_END])
+        conversation_events(events, "tool_call_id", "function_name", "result", *fields, types=[TOOL_START, TOOL_END])
         .transform(_with_call_seq, calls_in(events))
         .groupBy("run_id", "call_key", "call_seq", "tool_call_id")
         .agg(
-            F.max(F.when(opens, _tool_name())).alias("function_name"),
+            F.max(F.when(F.col("seq") == F.col("call_seq"), opening)).alias("opening"),
             _tool_status().alias("status"),
-            F.max(F.when(is_a(TOOL_START), F.col("arguments"))).alias("arguments"),
-            F.max(F.when(is_a(TOOL_END), F.struct(*SPOKEN_ORDER, "result"))).alias("end"),
+            F.max(F.when(is_a(TOOL_END), F.struct(*SPOKEN_ORDER, "result", "ts"))).alias("end"),
         )
-        .selectExpr(
-            "run_id",
-            "call_seq as seq",
-            "tool_call_id",
-            "function_name",
-            "status",
-            "arguments",
-            "end.seq as end_seq",
-            "end.result",
+    )
+
+
+def tool_calls(events: DataFrame) -> DataFrame:
+    """One row per tool call, with its start's arguments and its last end's result."""
+    return _paired_tool_events(events, "arguments").selectExpr(
+        "run_id",
+        "call_seq as seq",
+        "tool_call_id",
+        "opening.function_name",
+        "status",
+        f"if(opening.event_type = '{TOOL_START}', opening.arguments, null) as arguments",
+        "end.seq as end_seq",
+        "end.result",
+    )
+
+
+def tool_scorecard(events: DataFrame) -> DataFrame:
+    """For each agent and tool: its calls, their runs, those that hung or failed, and the seconds that they took."""
+    seconds = F.when(F.col("opening.event_type") == TOOL_START, times.seconds_between("opening.ts", "end.ts"))
+    failed = jsons.string(jsons.parse("end.result"), "status") == "error"
+    return (
+        _paired_tool_events(events)
+        .groupBy("opening.workflow_id", "opening.function_name")
+        .agg(
+            F.count("*").alias("call_count"),
+            F.count_distinct("run_id").alias("run_count"),
+            F.count_if(F.isnull("end")).alias("unfinished_count"),
+            F.count_if(failed).alias("error_count"),
+            F.count(seconds).alias("timed_count"),
+            F.try_divide(F.sum(seconds).cast("double"), F.count(seconds)).alias("mean_seconds"),
+            F.max(seconds).cast("double").alias("max_seconds"),
         )
     )
 

@@ -151,19 +151,20 @@ def usage_breakdown(
         with_fields(completed(runs), "cost_seconds")
         .join(_workflow_zones(workflows, priced, timezone), "workflow_id")
         .groupBy(*tenant, times.local_date("created_at", "zone").alias("day"))
-        .agg(F.count("*").alias("calls"), F.sum(numbers.quantity("cost_seconds")).alias("seconds"))
+        .agg(F.count("*").alias("calls"), numbers.total("cost_seconds").alias("seconds"))
     )
-    cost = F.col("seconds") * F.col("price_per_second_usd")
+    # Where a figure is too large for a decimal, a double has no places left to round.
+    cost, roughly = numbers.product("seconds", "price_per_second_usd"), F.expr("seconds * price_per_second_usd")
     return (
         days.withColumn("period", F.explode(F.array(F.col("day").cast("string"), F.lit("total"))))
         .groupBy(*tenant, "period")
-        .agg(F.sum("calls").alias("call_count"), numbers.quantity(or_default(F.sum("seconds"), 0)).alias("seconds"))
+        .agg(F.sum("calls").alias("call_count"), numbers.total("seconds").alias("seconds"))
         .select(
             "organization_id",
             "period",
             "call_count",
-            numbers.rounded(F.col("seconds") / 60, 1).alias("minutes"),
-            numbers.rounded(cost, 2).alias("cost_usd"),
+            F.coalesce(numbers.rounded(numbers.quantity("seconds") / 60, 1), F.col("seconds") / 60).alias("minutes"),
+            F.coalesce(numbers.rounded(cost, 2), roughly).alias("cost_usd"),
             numbers.whole(numbers.hundredfold(cost)).alias("credits"),
         )
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from callweave.functions import strings
 from callweave.functions.columns import literal_map, or_default
-from callweave.operators.scaling import lookup, with_computed
+from callweave.operators.scaling import lookup, top_per_group, with_computed
 from callweave.sources.folders import materialize
 
 MAX_BYTES = 5 * 1024 * 1024
@@ -80,11 +80,9 @@ def cut_chunks(documents: DataFrame, max_tokens: int = CHUNK_TOKENS, overlap: in
 def with_uploaded_content(documents: DataFrame, uploads: DataFrame) -> DataFrame:
     """``documents`` with the bytes of the ``uploads`` kept as ``<document_uuid>/<file name>``.
 
-    A file that is too large is never opened; only its size is taken.
+    Of a file that was too large to be opened, only the size is taken.
     """
-    keyed = uploads.withColumn("document_uuid", F.substring_index("file_key", "/", 1))
-    fits = F.col("size_bytes") <= MAX_BYTES
-    files = keyed.where(fits).unionByName(keyed.where(~fits).drop("content"), allowMissingColumns=True)
+    files = uploads.withColumn("document_uuid", F.substring_index("file_key", "/", 1))
     newest = files.groupBy("document_uuid").agg(
         F.max_by(F.struct("size_bytes", "content"), F.struct("modified_at", "file_key")).alias("upload")
     )
@@ -101,24 +99,30 @@ def _measured(documents: DataFrame) -> DataFrame:
     return with_computed(documents, size_bytes=size, file_hash=F.when(size <= MAX_BYTES, F.sha2(_bytes(), 256)))
 
 
-def _is_waiting() -> Column:
+def is_waiting() -> Column:
+    """Whether a document has yet to be processed."""
     return F.col("processing_status").isin(*WAITING_STATUSES)
 
 
-def _waiting_duplicates(active: DataFrame) -> DataFrame:
+def file_hashes(documents: DataFrame) -> DataFrame:
+    """The ``file_hash`` of each document; null for one that is too large."""
+    return _measured(documents).select("document_id", "file_hash")
+
+
+def _waiting_duplicates(active: DataFrame, known_hashes: DataFrame) -> DataFrame:
     """Each waiting document that is a ``duplicate_of`` an older one. Only hashes are compared."""
     same_bytes, age = ["organization_id", "file_hash"], ["created_at", "document_id", "document_uuid"]
-    hashes = materialize(_measured(active).select(*same_bytes, *age, "processing_status"))
+    hashes = materialize(active.select("organization_id", *age, "processing_status").join(known_hashes, "document_id"))
     originals = hashes.groupBy(*same_bytes).agg(F.min(F.struct(*age))["document_uuid"].alias("duplicate_of"))
     return (
-        lookup(hashes.where(_is_waiting()), originals, same_bytes)
+        lookup(hashes.where(is_waiting()), originals, same_bytes)
         .where("duplicate_of != document_uuid")
         .select("document_id", "duplicate_of")
     )
 
 
-def checked_uploads(documents: DataFrame, max_tokens: int = CHUNK_TOKENS) -> DataFrame:
-    """The active documents that wait to be processed, as they are afterwards.
+def checked_uploads(documents: DataFrame, known_hashes: DataFrame, max_tokens: int = CHUNK_TOKENS) -> DataFrame:
+    """The active documents that wait to be processed, as they are afterwards, given the ``file_hashes`` of all.
 
     One fails if it is ``too_large``, a ``duplicate`` of its tenant's oldest active document with the
     same bytes, or ``unreadable`` as UTF-8.
@@ -141,14 +145,19 @@ def checked_uploads(documents: DataFrame, max_tokens: int = CHUNK_TOKENS) -> Dat
     }
     active = documents.where("is_active").drop("duplicate_of")
     return (
-        _measured(active.where(_is_waiting()))
-        .join(_waiting_duplicates(active), "document_id", "left")
+        _measured(active.where(is_waiting()))
+        .join(_waiting_duplicates(active, known_hashes), "document_id", "left")
         .transform(with_computed, error=error)
         .withColumns(outcome)
         .select(documents.columns)
     )
 
 
+def latest_revisions(revisions: DataFrame) -> DataFrame:
+    """The newest revision of each document, which is its whole new state."""
+    return top_per_group(revisions, ["document_id"], [F.desc("revised_at"), F.desc("revision_id")], 1, "age")
+
+
 def stored_chunks(documents: DataFrame, chunk_table: DataFrame | None = None, fields: Sequence[str] = ()) -> DataFrame:
     """The chunks of all active documents, each with its ``position`` and its document's columns.
 

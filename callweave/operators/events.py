@@ -59,8 +59,8 @@ def conversation_events(events: DataFrame, *fields: str, types: Sequence[str] =
     """
     wanted = is_a(*types) if types else F.col("event_type").startswith(CONVERSATION_PREFIX)
     spoken_time = F.coalesce("payload.spoken_at", "ts").alias("spoken_time")
-    payload = (f"payload.{name}" for name in fields)
-    return events.where(wanted).select("run_id", "seq", "event_type", "ts", spoken_time, *payload).distinct()
+    columns = ["run_id", "seq", "workflow_id", "event_type", "ts", spoken_time, *(f"payload.{name}" for name in fields)]
+    return events.where(wanted).select(columns).distinct()
 
 
 def with_turn(conversation: DataFrame, calls: Sequences) -> DataFrame:

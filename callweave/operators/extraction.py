@@ -82,20 +82,11 @@ def extracted_values(answered: DataFrame) -> DataFrame:
     )
 
 
-def with_extracted(runs: DataFrame, values: DataFrame) -> DataFrame:
-    """The runs with answered ``values``, with these merged into their gathered context.
+def with_extracted(stored: DataFrame, values: DataFrame) -> DataFrame:
+    """For each run with answered ``values``, its ``stored`` JSON of ``variables`` with these added.
 
-    All go under ``extracted_variables``, nulls too, so that they are not asked for again. Found
-    values also go to the top level, where templates and tags read them.
+    Nulls are kept too, so that they are not asked for again.
     """
     parsed = F.parse_json(or_default("value", "null"))
     per_run = values.where("error is null").groupBy("run_id").agg(collect_map("variable", parsed).alias("values"))
-    found = F.map_filter("values", lambda _, value: ~F.is_variant_null(value))
-    variables = jsons.overlay(jsons.members("context", "extracted_variables"), "values")
-    changes = jsons.overlay(found, jsons.members_of(extracted_variables=variables))
-    return (
-        runs.join(per_run, "run_id")
-        .withColumn("context", jsons.parse_verbatim("gathered_context"))
-        .withColumn("gathered_context", jsons.dump_members(jsons.overlay(jsons.members("context"), changes)))
-        .select(runs.columns)
-    )
+    return per_run.join(stored, "run_id", "left").withColumn("variables", jsons.updated("variables", "values"))

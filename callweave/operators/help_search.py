@@ -1,28 +1,19 @@
 """Keyword search of each tenant's documentation.
 
-Spark tokenizes pages and queries, removes repeated queries and shards each tenant's pages. Every
-shard is searched through its own inverted index and returns only its best pages, so a word that is
-on most pages does not turn into a row for every query and page.
+Pages become a table of terms with the points that each gives its page and sections. Distinct queries
+join it on (tenant, term) and sum their points. Only the pages that phrase points could still lift into
+the top meet their text again. No term is dropped for being common; adaptive execution splits its join.
 """
 
-from collections.abc import Iterator
-from functools import lru_cache, partial
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callweave.functions.columns import ColumnOrName
+from callweave.functions.columns import ColumnOrName, or_default
 from callweave.operators.help_pages import section_list
-from callweave.operators.scaling import lookup, top_per_group
-from callweave.operators.tiles import Side, map_tiles
+from callweave.operators.scaling import lookup, top_per_group, with_computed
 from callweave.sources.folders import materialize
 
 RESULTS = 5
-PAGES_PER_TILE = 4096
-QUERIES_PER_TILE = 4096
 
 # English words too common to search for.
 STOP_WORDS = """a an and are at be by can do for from how i if in is it me my of on or the to what when where with
@@ -41,7 +32,9 @@ BEST_SECTION_PHRASE_BONUS = 4
 _TOKEN = rf"(?i)(?<!\w)(?!(?:{'|'.join(STOP_WORDS)})(?!\w))\w{{2,}}"
 _MOST_FOR_PHRASES = SECTION_PHRASE_BONUS + max(PAGE_PHRASE_BONUSES.values())
 _QUERY = ["organization_id", "phrase"]
-_HIT_SCHEMA = "organization_id bigint, phrase string, file_key string, page_order int, score int, section_slug string"
+_PAGE = ["organization_id", "file_key"]
+# Words that contain a term are found through their stretches of up to this many characters.
+_GRAM = 4
 
 
 def tokens(text: ColumnOrName) -> Column:
@@ -49,118 +42,108 @@ def tokens(text: ColumnOrName) -> Column:
     return F.lower(F.array_join(F.regexp_extract_all(text, F.lit(_TOKEN), 0), " "))
 
 
-class _Postings:
-    """An inverted index over some fields of some rows, which scores one term at a time."""
-
-    def __init__(self, rows: pa.Table, fields: dict[str, tuple[int, int]], term_bonus: int):
-        self._size, self._term_bonus = rows.num_rows, term_bonus
-        self._weights, self._caps = np.array(list(fields.values())).T
-        words = pc.split_pattern(pa.concat_arrays([rows[name].combine_chunks() for name in fields]), " ")
-        encoded = pc.list_flatten(words).dictionary_encode()
-        by_word = np.argsort(encoded.indices, kind="stable")
-        # A place is a field of a row; each word's places lie together.
-        self._places = np.asarray(pc.list_parent_indices(words))[by_word]
-        self._bounds = np.searchsorted(np.asarray(encoded.indices)[by_word], np.arange(len(encoded.dictionary) + 1))
-        self._codes = {word: code for code, word in enumerate(encoded.dictionary.to_pylist())}
-        self.scores = lru_cache(maxsize=512)(self._scores)
-
-    def _scores(self, term: str) -> np.ndarray:
-        scores = np.zeros(self._size, np.int32)
-        if term in self._codes:
-            code = self._codes[term]
-            places, counts = np.unique(self._places[self._bounds[code] : self._bounds[code + 1]], return_counts=True)
-            fields, rows = np.divmod(places, self._size)
-            np.add.at(scores, rows, self._weights[fields] * np.minimum(counts, self._caps[fields]))
-            scores[rows] += self._term_bonus
-        return scores
-
-
-class _Shard:
-    """Some of a tenant's pages, indexed. Every page has at least one section."""
-
-    def __init__(self, pages: pa.Table):
-        self.pages = pages.sort_by([("page_order", "ascending"), ("file_key", "ascending")]).combine_chunks()
-        self.sections = pa.Table.from_struct_array(pc.list_flatten(self.pages["sections"]))
-        self._page_of = np.asarray(pc.list_parent_indices(self.pages["sections"]))
-        self._first_sections = np.searchsorted(self._page_of, np.arange(pages.num_rows))
-        self._page_index = _Postings(self.pages, PAGE_FIELDS, PAGE_TERM_BONUS)
-        self._section_index = _Postings(self.sections, SECTION_FIELDS, SECTION_TERM_BONUS)
-        self._texts = {name: np.asarray(self.pages[name]) for name in PAGE_PHRASE_BONUSES}
-        self._texts["content"] = np.asarray(self.sections["content"])
-
-    def _has_phrase(self, phrase: str, field: str, rows: np.ndarray) -> np.ndarray:
-        return np.array([phrase in text for text in self._texts[field][rows]])
-
-    def best_pages(self, phrase: str, k: int) -> Iterator[tuple[int, int, int | None]]:
-        """The row, score and best section's row of the ``k`` best pages. Earlier ones win ties."""
-        terms = phrase.split(" ")
-        page_scores = sum(map(self._page_index.scores, terms))
-        section_scores = sum(map(self._section_index.scores, terms))
-
-        # Phrases are sought only on the pages that their points could still lift into the top.
-        so_far = page_scores + np.maximum.reduceat(section_scores, self._first_sections)
-        last_place = -min(k, len(so_far))
-        contends = so_far + _MOST_FOR_PHRASES >= np.partition(so_far, last_place)[last_place]
-        pages, sections = np.flatnonzero(contends), np.flatnonzero(contends[self._page_of])
-
-        has_phrase = self._has_phrase(phrase, "content", sections)
-        section_scores = section_scores[sections] + SECTION_PHRASE_BONUS * has_phrase
-        owners = self._page_of[sections]
-        best = np.lexsort((-section_scores, owners))[np.searchsorted(owners, pages)]
-
-        bonus = np.select(
-            [*(self._has_phrase(phrase, field, pages) for field in PAGE_PHRASE_BONUSES), has_phrase[best]],
-            [*PAGE_PHRASE_BONUSES.values(), BEST_SECTION_PHRASE_BONUS],
+def _tokenized(pages: DataFrame) -> DataFrame:
+    def section(part: Column) -> Column:
+        return F.struct(part["slug"].alias("slug"), *(tokens(part[name]).alias(name) for name in SECTION_FIELDS))
+
+    fields = (tokens(F.concat_ws(" ", name)).alias(name) for name in PAGE_FIELDS)
+    return pages.select(*_PAGE, "page_order", *fields, F.transform(section_list(), section).alias("sections"))
+
+
+def _term_table(tokenized: DataFrame) -> DataFrame:
+    """Each ``term`` of each page, with its ``page_points`` and the ``section_points`` of the sections that hold it."""
+
+    def fields(weights: dict[str, tuple[int, int]], holder: Column, section: Column) -> Column:
+        return F.array(*(F.struct(section, F.lit(name), *map(F.lit, weights[name]), holder[name]).cast(field) for name in weights))
+
+    field = "struct<section: int, field: string, weight: int, cap: int, text: string>"
+    of_sections = F.flatten(F.transform("sections", lambda section, index: fields(SECTION_FIELDS, section, index)))
+    in_section = F.isnotnull("section")
+    bonus = F.when(in_section, SECTION_TERM_BONUS).otherwise(PAGE_TERM_BONUS)
+    return (
+        # One shuffle of the pages serves all three aggregations of their words.
+        tokenized.repartition("file_key")
+        .select(*_PAGE, F.inline(F.concat(fields(PAGE_FIELDS, F.struct(*PAGE_FIELDS), F.lit(None)), of_sections)))
+        .withColumn("term", F.explode(F.array_remove(F.split("text", " "), "")))
+        .groupBy(*_PAGE, "term", "section", "field", "weight", "cap")
+        .count()
+        .groupBy(*_PAGE, "term", "section")
+        .agg((F.sum(F.expr("weight * least(count, cap)")) + bonus).cast("int").alias("points"))
+        .groupBy(*_PAGE, "term")
+        .agg(
+            F.max(F.when(in_section, 0).otherwise(F.col("points"))).alias("page_points"),
+            F.max(F.when(in_section, F.col("points")).otherwise(0)).alias("best_section_points"),
+            F.collect_list(F.when(in_section, F.struct("section", "points"))).alias("section_points"),
         )
-        scores = page_scores[pages] + section_scores[best]
-        scores = np.where(scores > 0, scores + bonus, 0)
-        for place in np.argsort(-scores, kind="stable")[: min(k, np.count_nonzero(scores))]:
-            yield pages[place], scores[place], sections[best[place]] if section_scores[best[place]] else None
-
-
-def _search_tile(k: int, queries: pa.Table, pages: pa.Table) -> pa.Table:
-    shard = _Shard(pages)
-    phrases = enumerate(queries["phrase"].to_pylist())
-    hits = [(query, *hit) for query, phrase in phrases for hit in shard.best_pages(phrase, k)]
-    query_rows, page_rows, scores, section_rows = (pa.array([hit[n] for hit in hits], pa.int64()) for n in range(4))
-    return pa.table(
-        {
-            **{name: queries[name].take(query_rows) for name in _QUERY},
-            **{name: shard.pages[name].take(page_rows) for name in ("file_key", "page_order")},
-            "score": scores,
-            "section_slug": shard.sections["slug"].take(section_rows),
-        }
     )
 
 
-def _tokenized(pages: DataFrame) -> DataFrame:
-    def section(slug: Column, title: Column, content: Column) -> Column:
-        return F.struct(slug.alias("slug"), tokens(title).alias("title"), tokens(content).alias("content"))
-
-    own = F.transform(section_list(), lambda part: section(part["slug"], part["title"], part["content"]))
-    # An empty section scores nothing, and spares the search a case for pages without any.
-    sections = F.array_append(own, section(F.lit(""), F.lit(""), F.lit("")))
-    fields = (tokens(F.concat_ws(" ", name)).alias(name) for name in PAGE_FIELDS)
-    return pages.select("organization_id", "file_key", "page_order", *fields, sections.alias("sections"))
+def _query_terms(queries: DataFrame, terms: DataFrame) -> DataFrame:
+    """The terms that each query looks up; those that ``count`` are its own.
+
+    A phrase is found even inside longer words. With three terms or more, its inner ones lead to such a
+    page anyway. A shorter query also looks up, for no points, every word that contains its first term.
+    """
+    words = F.split("phrase", " ")
+    own = queries.select(*_QUERY, F.explode(words).alias("term"), F.lit(True).alias("counts"))
+    starts = F.sequence(F.lit(1), F.length("term"))
+    grams = F.transform(F.sequence(F.lit(2), F.lit(_GRAM)), lambda size: F.transform(starts, lambda at: F.substring("term", at, size)))
+    vocabulary = terms.select("term").distinct().withColumn("gram", F.explode(F.array_distinct(F.flatten(grams))))
+    short = queries.where(F.size(words) <= 2).withColumns({"first": words[0], "gram": F.left(words[0], F.lit(_GRAM))})
+    longer = short.join(vocabulary, "gram").where("contains(term, first) and term != first")
+    return own.union(longer.select(*_QUERY, "term", F.lit(False)))
+
+
+def _contenders(queries: DataFrame, terms: DataFrame, k: int) -> DataFrame:
+    """Each query with the pages that may be among its ``k`` best, and their points without those for phrases."""
+
+    def counted(name: str) -> Column:
+        return F.when(F.col("counts"), F.col(name))
+
+    page_points, best = or_default(F.sum(counted("page_points")), 0), or_default(counted("best_section_points"), 0)
+    matches = materialize(
+        _query_terms(queries, terms)
+        .join(terms, ["organization_id", "term"])
+        .groupBy(*_QUERY, "file_key")
+        .agg(
+            page_points.alias("page_points"),
+            F.flatten(F.collect_list(counted("section_points"))).alias("section_points"),
+            (page_points + F.max(best)).alias("at_least"),
+            (page_points + F.sum(best) + _MOST_FOR_PHRASES).alias("at_most"),
+        )
+    )
+    last_places = top_per_group(matches, _QUERY, [F.desc("at_least")], k, "place").where(F.col("place") == k)
+    bars = last_places.select(*_QUERY, F.col("at_least").alias("bar"))
+    return lookup(matches, bars, _QUERY, "left").where("bar is null or at_most >= bar")
+
+
+def _scored(contenders: DataFrame) -> DataFrame:
+    """Contenders that carry their page's text, with their full ``score`` if it is positive and their ``section_slug``."""
+
+    def has_phrase(text: Column) -> Column:
+        return text.contains(F.col("phrase"))
+
+    def graded(section: Column, index: Column) -> Column:
+        own = F.filter("section_points", lambda entry: entry["section"] == index)["points"]
+        points = F.aggregate(own, F.when(has_phrase(section["content"]), SECTION_PHRASE_BONUS).otherwise(0), lambda a, b: a + b)
+        return F.struct(points.alias("points"), (-index).alias("earliness"))
+
+    best = F.get("sections", -F.col("best.earliness"))
+    bonuses = [F.when(has_phrase(F.col(name)), bonus) for name, bonus in PAGE_PHRASE_BONUSES.items()]
+    bonus = F.coalesce(*bonuses, F.when(has_phrase(best["content"]), BEST_SECTION_PHRASE_BONUS), F.lit(0))
+    points = F.col("page_points") + or_default("best.points", 0)
+    return (
+        with_computed(contenders, best=F.array_max(F.transform("sections", graded)))
+        .where(points > 0)
+        .withColumns({"score": (points + bonus).cast("int"), "section_slug": F.when(F.col("best.points") > 0, best["slug"])})
+    )
 
 
-def search(
-    requests: DataFrame,
-    pages: DataFrame,
-    k: int = RESULTS,
-    pages_per_tile: int = PAGES_PER_TILE,
-    queries_per_tile: int = QUERIES_PER_TILE,
-) -> DataFrame:
+def search(requests: DataFrame, pages: DataFrame, k: int = RESULTS) -> DataFrame:
     """The ``k`` best catalogue ``pages`` of its tenant for each request, with the best section of each."""
     phrase = F.array_join(F.array_distinct(F.split(tokens("query_text"), " ")), " ")
     asked = requests.select("run_id", "seq", "organization_id", phrase.alias("phrase"))
-    asked = materialize(asked).where("phrase != ''")
-    hits = map_tiles(
-        Side(asked.select(*_QUERY).distinct(), ["phrase"], queries_per_tile),
-        Side(materialize(_tokenized(pages)), ["file_key"], pages_per_tile),
-        ["organization_id"],
-        partial(_search_tile, k),
-        _HIT_SCHEMA,
-    )
-    best = top_per_group(hits, _QUERY, [F.desc("score"), "page_order", "file_key"], k, "rank")
+    asked, tokenized = materialize(asked).where("phrase != ''"), materialize(_tokenized(pages))
+    contenders = _contenders(asked.select(*_QUERY).distinct(), materialize(_term_table(tokenized)), k)
+    best = top_per_group(_scored(contenders.join(tokenized, _PAGE)), _QUERY, [F.desc("score"), "page_order", "file_key"], k, "rank")
     return lookup(asked, best, _QUERY).select("run_id", "seq", "rank", "file_key", "score", "section_slug")

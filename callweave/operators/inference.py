@@ -19,6 +19,7 @@ from callweave.functions import vectors
 from callweave.functions.columns import ColumnOrName, column
 from callweave.models import EmbeddingModel, LanguageModel
 from callweave.operators.scaling import lookup
+from callweave.sources.folders import materialize
 
 CALLS_PER_TASK = 50_000
 
@@ -47,13 +48,16 @@ def text_hash(model: EmbeddingModel, text: ColumnOrName) -> Column:
 def _waves(work: DataFrame, key: str, saved: DataFrame, per_task: int) -> Iterator[DataFrame]:
     """The distinct ``work`` that is not ``saved``, all of it, in waves of one bounded task per core.
 
-    Saving each wave before the next bounds the paid work that a lost executor or job has to repeat.
+    Saving each wave before the next bounds the paid work that a lost executor or job has to repeat. The
+    open work is found once and laid out by wave, so each wave reads only its own share.
     """
     cores = work.sparkSession.sparkContext.defaultParallelism
-    waves = math.ceil(work.count() / (cores * per_task))
+    still_open = materialize(work.distinct().join(saved, key, "left_anti"))
+    waves = math.ceil(still_open.count() / (cores * per_task))
+    dealt = still_open.withColumn("wave", F.pmod(F.xxhash64(key), F.lit(waves)))
+    dealt = materialize(dealt.hint("rebalance", "wave"), "wave") if waves > 1 else dealt
     for wave in range(waves):
-        share = work if waves == 1 else work.where(F.pmod(F.xxhash64(key), F.lit(waves)) == wave)
-        yield share.distinct().join(saved, key, "left_anti").repartition(cores, key)
+        yield dealt.where(F.col("wave") == wave).drop("wave").repartition(cores, key)
 
 
 def _reply_to(model: LanguageModel, row: dict) -> dict:

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callweave.amendments import MERGED_OBJECTS, REPLACED, REPLACED_OBJECTS, REPLACED_TEXTS
 from callweave.functions import jsons, strings
-from callweave.functions.columns import ColumnOrName, or_default
 from callweave.operators.carriers import is_closing
 from callweave.operators.events import SPOKEN_ORDER, calls_in, is_final_user_text, stamped
 from callweave.operators.runs import raw_outcome, with_fields
@@ -24,49 +24,28 @@ LOGGED_FIELDS = (
     "fatal",
 )
 
-# How a run update treats each field: a non-empty value replaces it, or is merged in by top-level key.
-REPLACED_TEXTS = ("state", "recording_url")
-REPLACED_OBJECTS = ("cost_info", "usage_info", "initial_context")
-MERGED_OBJECTS = ("gathered_context", "annotations", "logs")
-
-
-def _completed_with_tags(runs: DataFrame, tags: ColumnOrName) -> DataFrame:
-    return runs.withColumns(
-        {
-            "state": F.lit("completed"),
-            "is_completed": F.lit(True),
-            "gathered_context": jsons.updated("gathered_context", jsons.members_of(call_tags=tags)),
-        }
-    )
-
 
 def event_logs(events: DataFrame, runs: DataFrame) -> DataFrame:
-    """Each known run's stamped ``events`` in spoken order, and whether the user said anything."""
-    entry = F.struct(*SPOKEN_ORDER, "event_type", "ts", "turn", "node_id", "node_name", "final", *LOGGED_FIELDS)
-    return (
-        stamped(events, calls_in(events), *LOGGED_FIELDS)
-        .groupBy("run_id")
-        .agg(
-            F.count("*").alias("event_count"),
-            F.bool_or(is_final_user_text() & (strings.or_empty("text") != "")).alias("has_user_speech"),
-            F.sort_array(F.collect_list(entry)).alias("events"),
-        )
-        .join(runs, "run_id", "left_semi")
-    )
+    """The stamped events of each known run, one row each, with their ``position`` in spoken order."""
+    calls = calls_in(events)
+    logged = calls.number(stamped(events, calls, *LOGGED_FIELDS), "position", SPOKEN_ORDER)
+    return logged.join(runs, "run_id", "left_semi")
 
 
 def closed_runs(runs: DataFrame, logs: DataFrame) -> DataFrame:
-    """The runs that have ``event_logs``, completed and with their final ``call_tags``.
+    """The runs that have ``event_logs``, with their ``event_count``, ``has_user_speech`` and final ``call_tags``.
 
     These are the stored tags, the raw outcome, ``user_speech`` and the values of ``tag_*`` keys.
     """
+    per_run = logs.groupBy("run_id").agg(
+        F.count("*").alias("event_count"),
+        F.bool_or(is_final_user_text() & (strings.or_empty("text") != "")).alias("has_user_speech"),
+    )
     tag_members = F.map_filter(jsons.members(jsons.parse("gathered_context")), lambda key, _: key.startswith("tag_"))
     tagged = F.sort_array(F.map_entries(F.transform_values(tag_members, lambda _, value: jsons.string(value))))["value"]
     derived = F.concat(F.array(raw_outcome(), F.when(F.col("has_user_speech"), "user_speech")), tagged)
-    return (
-        with_fields(runs.join(logs.drop("events"), "run_id"), "call_tags", "call_disposition", "end_reason")
-        .withColumn("call_tags", F.array_union("call_tags", F.filter(derived, lambda tag: tag != "")))
-        .transform(_completed_with_tags, "call_tags")
+    return with_fields(runs.join(per_run, "run_id"), "call_tags", "call_disposition", "end_reason").withColumn(
+        "call_tags", F.array_union("call_tags", F.filter(derived, lambda tag: tag != ""))
     )
 
 
@@ -97,12 +76,9 @@ def carrier_states(callbacks: DataFrame) -> DataFrame:
     )
 
 
-def closed_by_carrier(runs: DataFrame, states: DataFrame) -> DataFrame:
-    """The runs that their ``carrier_states`` complete or add tags to, so changed."""
-    closed = with_fields(runs.join(states.where("is_closed").select("run_id", "added_tags"), "run_id"), "call_tags")
-    is_up_to_date = F.expr("is_completed and state = 'completed' and size(array_except(added_tags, call_tags)) = 0")
-    changed = closed.where(~or_default(is_up_to_date, False))
-    return _completed_with_tags(changed, F.array_union("call_tags", "added_tags")).select(runs.columns)
+def with_overtaken_hashes(updates: DataFrame, runs: DataFrame) -> DataFrame:
+    """``updates`` with ``was``, the hashes of their run's replaceable fields as they arrive; null for an unknown run."""
+    return updates.join(runs.select("run_id", F.array(*map(F.xxhash64, REPLACED)).alias("was")), "run_id", "left")
 
 
 def _assignments(updates: DataFrame) -> DataFrame:
@@ -129,41 +105,31 @@ def _assignments(updates: DataFrame) -> DataFrame:
         updates,
         typed=jsons.parse("body", jsons.object_shape(*scalars)),
         verbatim=jsons.parse_verbatim("body", jsons.object_shape(*scalars, *REPLACED_OBJECTS, *MERGED_OBJECTS)),
-    ).select("run_id", "seq", F.inline(F.concat(F.array_compact(replacements), *map(by_key, MERGED_OBJECTS))))
+    ).select("run_id", "seq", "was", F.inline(F.concat(F.array_compact(replacements), *map(by_key, MERGED_OBJECTS))))
 
 
-def fold_updates(runs: DataFrame, updates: DataFrame) -> DataFrame:
-    """The runs that have distinct ``updates``, with these applied in ``seq`` order.
+def fold_updates(updates: DataFrame) -> DataFrame:
+    """What each run's distinct ``updates`` come to in ``seq`` order: the last value given for each field and key.
 
-    That comes to the last value given for each field and key. Completion never reverts. Applying the
-    same updates to the result changes nothing, which is what makes a replay safe.
+    A field that no update gives is null. A replaced field comes with the hash that it had when its winning
+    update arrived, so an old update cannot hide what the run has been exported with since.
     """
-    field, replaced = F.col("field"), (*REPLACED_TEXTS, *REPLACED_OBJECTS)
+    field = F.col("field")
 
     def last_values(name: str) -> Column:
         return F.map_from_entries(F.collect_list(F.when(field == name, F.struct("key", "value")))).alias(name)
 
-    per_run = (
+    return (
         _assignments(updates)
         .groupBy("run_id", "field", "key")
-        .agg(F.max_by("value", "seq").alias("value"), F.count("*").alias("count"))
+        .agg(*(F.max_by(name, "seq").alias(name) for name in ("value", "was")), F.count("*").alias("count"))
         .groupBy("run_id")
         .agg(
             F.sum(F.when(field == "update_count", F.col("count"))).alias("update_count"),
             F.bool_or(field == "is_completed").alias("completes"),
-            F.struct(*map(last_values, (*replaced, *MERGED_OBJECTS))).alias("new"),
-        )
-    )
-    changed = {
-        **{name: jsons.as_text(F.col(f"new.{name}")[""]) for name in replaced},
-        **{name: jsons.updated(name, f"new.{name}") for name in MERGED_OBJECTS},
-    }
-    return (
-        runs.drop("update_count")
-        .join(per_run, "run_id")
-        .withColumns(
-            {name: F.when(F.size(f"new.{name}") > 0, value).otherwise(F.col(name)) for name, value in changed.items()}
+            *map(last_values, (*REPLACED, *MERGED_OBJECTS)),
+            *(F.max(F.when(field == name, F.col("was")[at])).alias(f"was_{name}") for at, name in enumerate(REPLACED)),
         )
-        .withColumn("is_completed", or_default("is_completed", False) | F.col("completes"))
-        .select(runs.columns)
+        .withColumns({name: jsons.as_text(F.col(name)[""]) for name in REPLACED})
+        .withColumns({name: F.when(F.size(name) > 0, jsons.dump_members(name)) for name in MERGED_OBJECTS})
     )

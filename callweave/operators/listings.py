@@ -69,16 +69,18 @@ def pages_by_duration(runs: DataFrame, pages: int = 2, page_size: int = PAGE_SIZ
 
 
 def _with_usage(runs: DataFrame) -> DataFrame:
-    """``runs`` with exact ``credits`` as booked, or else from their cost, and whole ``seconds``."""
-    booked = numbers.exact(F.nullif("credit_usage", F.lit(0.0)))
-    from_cost = numbers.exact(F.bround(numbers.hundredfold("total_cost_usd"), 2))
+    """``runs`` with their ``credits`` as booked, or else from their cost, and whole ``seconds``."""
+    from_cost = F.coalesce(numbers.rounded(numbers.hundredfold("total_cost_usd"), 2), 100 * F.col("total_cost_usd"))
     return with_fields(runs, "credit_usage", "total_cost_usd", "cost_seconds").withColumns(
-        {"credits": F.coalesce(booked, from_cost, F.lit(0)), "seconds": or_default(numbers.whole("cost_seconds"), 0)}
+        {
+            "credits": F.coalesce(F.nullif("credit_usage", F.lit(0.0)), from_cost, F.lit(0.0)),
+            "seconds": numbers.whole(or_default("cost_seconds", 0.0)),
+        }
     )
 
 
-def usage_pages(runs: DataFrame, workflows: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Each tenant's newest runs with credits and seconds, beside the page's and the overall totals."""
+def usage_pages(runs: DataFrame, workflows: DataFrame, page_size: int = PAGE_SIZE, offset: int = 0) -> DataFrame:
+    """One page of each tenant's runs, newest first, with credits and seconds and the page's and overall totals."""
     owners = tenants(workflows, via="owner").where("organization_id is not null")
     totals = (
         _with_usage(runs)
@@ -86,11 +88,13 @@ def usage_pages(runs: DataFrame, workflows: DataFrame, page_size: int = PAGE_SIZ
         .groupBy("organization_id")
         .agg(
             F.count("*").alias("total_runs"),
-            F.sum("credits").cast("double").alias("total_credits"),
+            numbers.total("credits").alias("total_credits"),
             F.try_sum("seconds").alias("total_seconds"),
         )
     )
-    newest = top_per_group(runs.join(owners, "workflow_id"), ["organization_id"], newest_first(), page_size, "position")
+    owned = runs.join(owners, "workflow_id")
+    newest = top_per_group(owned, ["organization_id"], newest_first(), offset + page_size, "position")
+    newest = newest.where(F.col("position") > offset)
     whole_page = Window.partitionBy("organization_id")
     customer = F.when(F.col("call_type") == "inbound", F.col("caller_number")).otherwise(F.col("phone_number"))
     return (
@@ -99,11 +103,11 @@ def usage_pages(runs: DataFrame, workflows: DataFrame, page_size: int = PAGE_SIZ
             "organization_id",
             "position",
             "run_id",
-            F.col("credits").cast("double"),
+            "credits",
             "seconds",
             customer.alias("phone_number"),
             strings.first_filled("called_number", "phone_number").alias("called_number"),
-            F.sum("credits").over(whole_page).cast("double").alias("page_credits"),
+            numbers.total("credits", whole_page).alias("page_credits"),
             F.try_sum("seconds").over(whole_page).alias("page_seconds"),
         )
         .join(totals, "organization_id")

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callweave.functions import jsons, numbers, times
-from callweave.functions.columns import zero_filled
+from callweave.functions.columns import or_default, zero_filled
 from callweave.operators import graphs
 from callweave.operators.annotations import node_results
-from callweave.operators.conversations import speaker, utterance
+from callweave.operators.conversations import speaker, transcript_aggregates, utterance
 from callweave.operators.events import (
     BOT_TEXT,
     ERROR,
@@ -24,6 +24,7 @@ from callweave.operators.events import (
 )
 from callweave.operators.runs import completed, is_transfer, with_fields
 from callweave.operators.scaling import with_computed
+from callweave.operators.sequences import Sequences
 
 WHOLE_CALL = "whole_call"
 METRICS = ("turn_count", "avg_latency_seconds", "max_latency_seconds", "avg_ttfb_seconds")
@@ -31,6 +32,10 @@ PERCENTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 # A percentile's rank is off by at most one in this many samples.
 PERCENTILE_ACCURACY = 1000
 
+_MEASURED = ("latency_seconds", "ttfb_seconds")
+# The events that a run keeps itself were one value, so they fit one task.
+_STORED_RUNS = Sequences(["run_id"], may_be_long=False)
+
 
 def _latency() -> Column:
     return F.when(is_a(LATENCY), F.col("latency_seconds"))
@@ -44,9 +49,14 @@ def _is_speech() -> Column:
     return is_a(BOT_TEXT, USER_TEXT)
 
 
+def _with_turn_openers(conversation: DataFrame, calls: Sequences) -> DataFrame:
+    """Events with the ``opener``: the ``seq`` of the first speech in their turn, by which turns are counted."""
+    return calls.within("turn").overall(conversation, "opener", F.min(F.when(_is_speech(), F.col("seq"))))
+
+
 def _metric_aggregates() -> list[Column]:
     return [
-        F.size(F.collect_set(F.when(_is_speech(), F.col("turn")))).alias("turn_count"),
+        F.count_if(F.expr("seq = opener")).cast("int").alias("turn_count"),
         numbers.rounded_mean(_latency(), 2).alias("avg_latency_seconds"),
         numbers.rounded(F.max(_latency()), 2).alias("max_latency_seconds"),
         numbers.rounded_mean(_first_byte(), 2).alias("avg_ttfb_seconds"),
@@ -55,22 +65,29 @@ def _metric_aggregates() -> list[Column]:
 
 def call_metrics(events: DataFrame) -> DataFrame:
     """Each call's turns with speech, its response latency and its time to first byte."""
-    conversation = conversation_events(events, "final", "latency_seconds", "ttfb_seconds")
-    return with_turn(conversation, calls_in(events)).groupBy("run_id").agg(*_metric_aggregates())
+    calls = calls_in(events)
+    conversation = with_turn(conversation_events(events, "final", *_MEASURED), calls)
+    return _with_turn_openers(conversation, calls).groupBy("run_id").agg(*_metric_aggregates())
 
 
-def _segments(events: DataFrame, fields: list[str], *aggregates: Column) -> DataFrame:
-    """The segments of each call with their metrics, and further ``aggregates`` over the payload ``fields``."""
-    calls = calls_in(events)
+def stored_summaries(stored_events: DataFrame) -> DataFrame:
+    """The transcript and the metrics of each run that has ``chats.stored_events``."""
+    transcript = transcript_aggregates(F.col("time_text"), ["seq"])
+    per_run = _with_turn_openers(stored_events, _STORED_RUNS).groupBy("run_id", "source")
+    return per_run.agg(F.count("*").alias("event_count"), *transcript, *_metric_aggregates())
+
+
+def _segments(conversation: DataFrame, calls: Sequences, order: list[str], *aggregates: Column) -> DataFrame:
+    """The segments of stamped events that follow each other in ``order``, with their metrics and further ``aggregates``."""
     return (
-        stamped(events, calls, "latency_seconds", "ttfb_seconds", *fields)
-        .transform(calls.overall, "always_in_a_step", F.bool_and(F.isnotnull("node_id")))
-        .transform(calls.overall, "has_speech", F.bool_or(_is_speech()))
-        .withColumn("splits", F.expr("always_in_a_step and has_speech"))
+        conversation.transform(calls.overall, "always_in_a_step", F.bool_and(F.isnotnull("node_id")))
+        .transform(calls.overall, "speech_count", F.count_if(_is_speech()))
+        .withColumn("splits", F.expr("always_in_a_step and speech_count > 0"))
         .withColumn("node_id", F.when(F.col("splits"), F.col("node_id")).otherwise(WHOLE_CALL))
+        .transform(_with_turn_openers, calls.within("node_id"))
         .groupBy("run_id", "node_id", "splits")
         .agg(
-            F.min(F.struct(*SPOKEN_ORDER, "ts", "node_name")).alias("first"),
+            F.min(F.struct(*order, "node_name")).alias("first"),
             F.count("*").alias("event_count"),
             *_metric_aggregates(),
             *aggregates,
@@ -91,27 +108,23 @@ def node_segments(events: DataFrame) -> DataFrame:
     Revisits of a step merge. A call that cannot be split, because an event lies outside any step or
     nobody spoke, is one ``whole_call`` segment.
     """
-    segments = _segments(events, [])
+    calls = calls_in(events)
+    segments = _segments(stamped(events, calls, *_MEASURED), calls, SPOKEN_ORDER)
     return segments.select("run_id", "position", "node_id", "node_name", "event_count", *METRICS)
 
 
-def segment_transcripts(events: DataFrame) -> DataFrame:
-    """The ``node_segments`` in which something was said, with their timed ``transcript``.
-
-    ``prior_transcript`` joins the transcripts of the call's earlier segments; it is null for the first.
-    """
-
+def _transcribed_segments(conversation: DataFrame, calls: Sequences, order: list[str]) -> DataFrame:
     def timed(line: Column) -> Column:
-        seconds = F.bround(times.seconds_between("first.ts", line["spoken_time"]), 1).cast("string")
+        seconds = or_default(F.bround(times.seconds_between("started", line["at"]), 1).cast("string"), "0.0")
         name = F.when(line["speaker"] == "tool_call", "[tool_call]").otherwise(line["speaker"])
         return F.concat(F.lit("["), seconds, F.lit("s] "), name, F.lit(": "), line["text"])
 
-    line = F.when(
-        F.isnotnull(speaker()), F.struct(*SPOKEN_ORDER, speaker().alias("speaker"), utterance().alias("text"))
-    )
+    line = F.struct(*order, F.col("spoken_time").alias("at"), speaker().alias("speaker"), utterance().alias("text"))
+    lines = F.sort_array(F.collect_list(F.when(F.isnotnull(speaker()), line))).alias("lines")
+    started = F.min(F.when(F.isnotnull("ts"), F.struct(*order, "ts")))["ts"].alias("started")
     earlier = Window.partitionBy("run_id").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        _segments(events, ["text", "function_name"], F.sort_array(F.collect_list(line)).alias("lines"))
+        _segments(conversation, calls, order, lines, started)
         .where(F.size("lines") > 0)
         .withColumn("transcript", F.array_join(F.transform("lines", timed), "\n"))
         .withColumn("prior_transcript", F.array_join(F.collect_list("transcript").over(earlier), "\n"))
@@ -120,6 +133,20 @@ def segment_transcripts(events: DataFrame) -> DataFrame:
     )
 
 
+def segment_transcripts(events: DataFrame) -> DataFrame:
+    """The ``node_segments`` in which something was said, with their timed ``transcript``.
+
+    ``prior_transcript`` joins the transcripts of the call's earlier segments; it is null for the first.
+    """
+    calls = calls_in(events)
+    return _transcribed_segments(stamped(events, calls, *_MEASURED, "text", "function_name"), calls, SPOKEN_ORDER)
+
+
+def stored_segment_transcripts(stored_events: DataFrame) -> DataFrame:
+    """``segment_transcripts`` for ``chats.stored_events``."""
+    return _transcribed_segments(stored_events, _STORED_RUNS, ["seq"])
+
+
 def node_funnel(events: DataFrame, runs: DataFrame, definitions: DataFrame) -> DataFrame:
     """For every step of every agent version: its visits, and the calls that reached it, ended there or transferred."""
     visits = (

@@ -27,8 +27,11 @@ def _records(files: DataFrame, pattern: str) -> DataFrame:
 
 
 def name_model(count_files: DataFrame) -> DataFrame:
-    """Each name's counts by sex, with a ``confidence`` that grows with their imbalance and their size."""
-    count = F.get("fields", 2).try_cast("bigint")
+    """Each name's counts by sex, with a ``confidence`` that grows with their imbalance and their size.
+
+    A count beyond 64 bits has its full weight in the confidence, and is shown as the largest that fits.
+    """
+    count = F.get("fields", 2).cast("double")
     total = F.col("male_count") + F.col("female_count")
     trust = F.least(F.lit(1.0), F.log10(total) / FULL_TRUST_MAGNITUDE)
     confidence = F.when(total < MIN_SAMPLES, 0.0).otherwise(
@@ -45,6 +48,7 @@ def name_model(count_files: DataFrame) -> DataFrame:
         )
         .where(total > 0)
         .withColumn("confidence", confidence)
+        .withColumns({name: or_default(F.col(name).try_cast("bigint"), 2**63 - 1) for name in ("male_count", "female_count")})
     )
 
 

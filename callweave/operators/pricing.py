@@ -37,6 +37,8 @@ PROCESSOR_WORDS = {"openai": ("openai", "gpt"), "groq": ("groq",), "deepgram": (
 _BILLED_INPUT_TOKENS = "prompt_tokens - 0.5 * cache_read_input_tokens + 0.25 * cache_creation_input_tokens"
 # A quantity times a price, narrow enough to keep 18 decimal places when divided by the unit count.
 _QUOTED = "decimal(34,16)"
+# Leaves room for sums, and for a conversion to cents.
+_BOOKED = "decimal(34,18)"
 # A join on a handful of services spreads badly, so a list of this size is broadcast whatever the session's limit.
 _PRICE_LIST_BYTES = 1024 * 1024
 
@@ -87,27 +89,35 @@ def price(lines: DataFrame, prices: DataFrame) -> DataFrame:
 
     A line has a service, processor, model, the four priced token counts, a quantity and optionally
     a provider. Its price is the most specific one listed: the model's, the provider's default, the
-    model's under any provider, or the service's default. A line without one, or with an amount that
-    no decimal can hold, is not priced and costs 0.
+    model's under any provider, or the service's default. A line without one is not priced and costs 0.
+
+    A cost too large for the books is null. ``cost_estimate`` holds every cost, of any size, as a double.
     """
-    is_llm = F.col("service") == "llm"
-    inputs = F.when(is_llm, F.expr(_BILLED_INPUT_TOKENS)).otherwise(F.col("quantity"))
-    outputs = F.when(is_llm, F.col("completion_tokens")).otherwise(0)
-    quoted = sum(
-        (numbers.quantity(amount) * F.col(f"price.{side}_price")).try_cast(_QUOTED)
-        for side, amount in (("input", inputs), ("output", outputs))
-    )
-    cost = F.col("cost_usd")
+    is_llm, is_priced = F.col("service") == "llm", F.isnotnull("price")
+    amounts = {
+        "price.input_price": F.when(is_llm, F.expr(_BILLED_INPUT_TOKENS)).otherwise(F.col("quantity")),
+        "price.output_price": F.when(is_llm, F.col("completion_tokens")).otherwise(0),
+    }
+    quoted = sum(numbers.product(amount, side).try_cast(_QUOTED) for side, amount in amounts.items())
+    roughly = sum(amount.cast("double") * F.col(side) for side, amount in amounts.items())
+
+    def cost(name: str) -> Column:
+        return F.when(~is_priced | (is_llm & (F.coalesce(name, "cost_estimate") < 0)), 0).otherwise(F.col(name))
+
+    units = F.col("price.per_units")
     return (
         _with_price(lines, prices)
-        .withColumn("cost_usd", numbers.exact(quoted / F.col("price.per_units")))
-        .withColumns(
-            {"priced": F.isnotnull(cost), "cost_usd": F.when(is_llm & (cost < 0), 0).otherwise(or_default(cost, 0))}
-        )
+        .withColumns({"cost_usd": numbers.exact((quoted / units).try_cast(_BOOKED)), "cost_estimate": roughly / units})
+        .withColumns({"priced": is_priced, "cost_usd": cost("cost_usd"), "cost_estimate": cost("cost_estimate")})
         .drop("price")
     )
 
 
+def itemized_cost() -> Column:
+    """The cost of a priced line as a double, however large it is."""
+    return F.coalesce(F.col("cost_usd").cast("double"), "cost_estimate")
+
+
 def _with_usage(runs: DataFrame) -> DataFrame:
     """The runs whose usage is an object with at least one key, with it parsed."""
     shape = jsons.object_shape(
@@ -177,7 +187,8 @@ def run_costs(runs: DataFrame, workflows: DataFrame, organizations: DataFrame, p
     """The decimal cost of every run that has usage, and what its tenant is charged for it.
 
     The cost is that of its model usage plus the carrier's price. The charge is its length at the
-    tenant's price per second, and null for a tenant without one.
+    tenant's price per second, and null for a tenant without one. A run whose cost or charge is too
+    large for the books has a null there and is marked by ``is_billable``; it is never booked at 0.
     """
     carrier_price = F.col("carrier_price")
     carrier_cost = F.when(F.col("mode") == "twilio", F.abs(carrier_price)).when(
@@ -187,39 +198,60 @@ def run_costs(runs: DataFrame, workflows: DataFrame, organizations: DataFrame, p
         {
             "duration_seconds": jsons.number("usage.call_duration_seconds", default=0.0),
             "carrier_cost": or_default(carrier_cost, 0.0),
+            "usage_hash": F.xxhash64("usage_info"),
         }
     )
+
+    def subtotal(service: str) -> Column:
+        cost = F.when(F.col("service") == service, F.col("cost_usd")).otherwise(0)
+        return F.when(F.count(cost) == F.count("*"), F.sum(cost)).alias(f"{service}_cost")
+
     subtotals = (
         price(_with_usage_lines(metered), prices)
-        .groupBy("run_id", "workflow_id", "created_at", "duration_seconds", "carrier_cost")
-        .agg(
-            *(F.sum(F.when(F.col("service") == s, F.col("cost_usd")).otherwise(0)).alias(f"{s}_cost") for s in SERVICES)
-        )
+        .groupBy("run_id", "workflow_id", "created_at", "duration_seconds", "carrier_cost", "usage_hash")
+        .agg(*map(subtotal, SERVICES))
     )
     payers = tenants(workflows, via="billing").join(
         organizations.select("organization_id", "price_per_second_usd"), "organization_id", "left"
     )
-    total = sum(F.col(f"{part}_cost").try_cast("decimal(34,18)") for part in (*SERVICES, "carrier"))
-    charge = numbers.quantity("duration_seconds") * F.nullif("price_per_second_usd", F.lit(0))
-    return subtotals.join(broadcast_if_small(payers), "workflow_id", "left").withColumns(
-        {"total_cost_usd": total, "credits": numbers.hundredfold(total), "charge_usd": charge}
+    total = sum(F.col(f"{part}_cost").try_cast(_BOOKED) for part in (*SERVICES, "carrier"))
+    rate = F.nullif("price_per_second_usd", F.lit(0))
+    charge = numbers.product("duration_seconds", rate).try_cast("decimal(32,16)")
+    return (
+        subtotals.join(broadcast_if_small(payers), "workflow_id", "left")
+        .withColumns({"total_cost_usd": total, "credits": numbers.hundredfold(total), "charge_usd": charge})
+        .withColumn("is_billable", F.isnotnull("credits") & (F.isnull(rate) | F.isnotnull("charge_usd")))
     )
 
 
-def with_settled_costs(runs: DataFrame, costs: DataFrame) -> DataFrame:
-    """The runs whose ``cost_info`` lacks their ``costs``, with these merged in beside its other keys."""
-    breakdown = F.struct("llm_cost", "tts_cost", "stt_cost", "carrier_cost")
-    settled = jsons.members_of(
-        cost_breakdown=breakdown,
-        total_cost_usd="total_cost_usd",
-        credit_usage="credits",
-        call_duration_seconds="duration_seconds",
-        charge_usd="charge_usd",
+def reconciled_usage(runs: DataFrame, events: DataFrame, prices: DataFrame) -> DataFrame:
+    """Each call's stored usage lines beside the sums of its streamed increments, with a ``status``.
+
+    Both sides are priced alike and meet in one aggregation, so no join is needed.
+    """
+    line = ["run_id", "service", "usage_key", "processor", "model", *PRICED_TOKENS, "quantity"]
+    increments = usage_increments(events).drop("workflow_id", "ts").distinct()
+    metered = increments.withColumn("usage_key", F.concat_ws("|||", "processor", "model"))
+    both = usage_lines(runs).select(*line, F.lit("stored").alias("side")).union(metered.select(*line, F.lit("metered")))
+    amount = F.when(F.col("service") == "llm", F.expr("prompt_tokens + completion_tokens")).otherwise(F.col("quantity"))
+
+    def of(side: str, name: str) -> Column:
+        own = F.when(F.col("side") == side, F.col(name))
+        return F.when(F.count(own) > 0, numbers.total(own)).alias(f"{side}_{name}")
+
+    status = (
+        F.when(F.isnull("metered_amount"), "stored_only")
+        .when(F.isnull("stored_amount"), "metered_only")
+        .when(F.expr("stored_amount > metered_amount"), "stored_higher")
+        .when(F.expr("stored_amount < metered_amount"), "metered_higher")
+        .otherwise("match")
     )
-    return (
-        runs.join(costs.drop("workflow_id", "created_at"), "run_id")
-        .transform(with_computed, settled=jsons.updated("cost_info", settled))
-        .where("settled != cost_info")
-        .withColumn("cost_info", F.col("settled"))
-        .select(runs.columns)
+    sums = (
+        with_computed(price(both, prices), amount=amount, cost_usd=itemized_cost())
+        .groupBy(*line[:3])
+        .agg(
+            F.count_if(F.col("side") == "metered").alias("increment_count"),
+            *(of(side, name) for name in ("amount", "cost_usd") for side in ("stored", "metered")),
+        )
     )
+    return sums.select(*line[:3], status.alias("status"), *sums.columns[3:])

@@ -1,4 +1,4 @@
-"""Prompt recordings: retiring duplicates, and re-pointing the graphs that mention them."""
+"""Prompt recordings: listing them, retiring duplicates, and re-pointing the graphs that mention them."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,8 +8,9 @@ from callweave.functions.columns import collect_in_order
 from callweave.operators.runs import tenants
 from callweave.operators.scaling import lookup
 
+VOICE = ("tts_provider", "tts_model", "tts_voice_id")
 # Two recordings sound the same if they agree in all of these.
-SOUND = ("transcript", "tts_provider", "tts_model", "tts_voice_id")
+SOUND = ("transcript", *VOICE)
 MENTION_PREFIX = "RECORDING_ID: "
 
 _MENTION = f"{MENTION_PREFIX}([A-Za-z0-9_-]+)"
@@ -19,6 +20,27 @@ def _listed(organizations: DataFrame) -> DataFrame:
     return organizations.select("organization_id", F.posexplode("recordings").alias("position", "recording"))
 
 
+def catalogue(organizations: DataFrame, **wanted: str | int | None) -> DataFrame:
+    """The active recordings that have the ``wanted`` column values, ranked per tenant and per voice, newest first."""
+    active = _listed(organizations).select("organization_id", "position", "recording.*").where("is_active")
+    for name, value in wanted.items():
+        if value not in (None, ""):
+            active = active.where(F.col(name) == value)
+    newest = [F.desc_nulls_last("created_at"), "position"]
+    voice = Window.partitionBy("organization_id", *VOICE)
+    return active.select(
+        "organization_id",
+        "position",
+        "recording_id",
+        *VOICE,
+        "transcript",
+        "created_at",
+        F.row_number().over(Window.partitionBy("organization_id").orderBy(*newest)).alias("rank"),
+        F.row_number().over(voice.orderBy(*newest)).alias("voice_rank"),
+        F.count("*").over(voice).alias("voice_count"),
+    )
+
+
 def aliases(organizations: DataFrame) -> DataFrame:
     """Each active recording that repeats an older one of its tenant, with that one's id."""
     same_sound = Window.partitionBy("organization_id", *SOUND).orderBy(F.asc_nulls_last("created_at"), "position")

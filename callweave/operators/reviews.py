@@ -7,15 +7,13 @@ from callweave import models
 from callweave.functions import jsons, numbers, replies, strings, templates
 from callweave.functions.columns import collect_in_order, collect_map, or_default, or_no_elements
 from callweave.operators import graphs, inference
-from callweave.operators.annotations import REVIEW_PREFIX, review_tags
+from callweave.operators.annotations import REVIEW_PREFIX
 from callweave.operators.metrics import METRICS
 from callweave.operators.runs import completed, with_fields
 from callweave.operators.scaling import broadcast_if_small, with_computed
 
 DEFAULT_MIN_SECONDS = 15
 VOICEMAIL = "voicemail_detected"
-# The processor under which a review's own tokens are billed to the run.
-REVIEW_PROCESSOR = "CallReview"
 
 NODE_INSTRUCTIONS = "Describe in two or three sentences what this step of a voice agent is meant to achieve."
 PRIOR_INSTRUCTIONS = "Summarize this opening of a call in a few sentences: what was asked, learned and agreed."
@@ -26,6 +24,9 @@ REVIEW_INSTRUCTIONS = (
     "Answer with a JSON object of tags, call_quality_score (1 to 10), summary and overall_sentiment."
 )
 
+_SEGMENT = ("run_id", "qa_node_id", "position", "node_id", "node_name", "transcript", "sampled")
+_TOKENS = ("prompt_tokens", "completion_tokens")
+
 
 def _is_enabled(review_data: Column | str) -> Column:
     return jsons.boolean(review_data, "qa_enabled", True)
@@ -152,13 +153,13 @@ def with_node_summaries(definitions: DataFrame, summaries: DataFrame) -> DataFra
 
 
 def review_prompts(segments: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Segments that carry a ``node_summary`` and ``prior_summary``, with a ``prompt`` if they are sampled."""
+    """Segments that carry the answers ``of_node`` and ``of_prior``, with a ``prompt`` if they are sampled."""
     prepared = with_computed(nodes, parts=templates.parts("template")).select(
         "definition_id", "qa_node_id", "parts", templates.clock_zones("parts").alias("zones")
     )
     context = F.struct(
-        "node_summary",
-        F.col("prior_summary").alias("previous_conversation_summary"),
+        F.coalesce("stored_summary", "of_node.reply").alias("node_summary"),
+        F.col("of_prior.reply").alias("previous_conversation_summary"),
         "transcript",
         F.struct(*METRICS).alias("metrics"),
     )
@@ -167,40 +168,38 @@ def review_prompts(segments: DataFrame, nodes: DataFrame) -> DataFrame:
         segments.join(prepared, ["definition_id", "qa_node_id"])
         .transform(with_computed, context=F.to_variant_object(context), now=templates.clock("created_at", "zones"))
         .withColumn("prompt", F.when(F.col("sampled"), inference.prompt(models.REVIEW, instructions, "transcript")))
-        .select("run_id", "qa_node_id", "position", "node_id", "node_name", "transcript", "sampled", "prompt")
+        .select(*_SEGMENT, "of_node", "of_prior", "prompt")
     )
 
 
 def grades(answered: DataFrame) -> DataFrame:
-    """``review_prompts`` rows that carry an ``answer``, with it read into tags, score, summary and sentiment."""
+    """``review_prompts`` rows that carry an ``answer``, with it read into tags, score, summary and sentiment.
+
+    A grade that was given without one of its summaries says so in its ``error``. Its tokens include those for
+    the summary of the call so far; that of a step is shared by all calls, and billed to none.
+    """
+    errors = ["answer.error", _headed("step summary: ", F.col("of_node.error")), _headed("prior summary: ", F.col("of_prior.error"))]
     return with_computed(answered, found=replies.recover_json("answer.reply")).select(
-        *answered.drop("prompt", "answer").columns,
+        *_SEGMENT,
         *replies.grade_columns("found.value"),
-        "answer.error",
-        "answer.prompt_tokens",
-        "answer.completion_tokens",
+        strings.first_filled(F.concat_ws("; ", *errors)).alias("error"),
+        *((or_default(f"answer.{name}", 0) + or_default(f"of_prior.{name}", 0)).alias(name) for name in _TOKENS),
     )
 
 
-def _with_review_usage(usage_info: str, model_name: str) -> Column:
-    """A run's usage with the ``prompt_tokens`` and ``completion_tokens`` of its new reviews added."""
-    key = F.lit(f"{REVIEW_PROCESSOR}|||{model_name}")
-    earlier = jsons.members(jsons.parse(usage_info), "llm")[key]
-    prompt, completion = (
-        F.col(name) + jsons.integer(earlier, name, 0) for name in ("prompt_tokens", "completion_tokens")
-    )
+def _with_review_usage(usage_key: str) -> Column:
+    """The usage lines ``llm_usage`` with the ``prompt_tokens`` and ``completion_tokens`` of new reviews added."""
+    earlier = jsons.members(jsons.parse("llm_usage"))[usage_key]
+    prompt, completion = (F.col(name) + jsons.number(earlier, name, 0).cast("bigint") for name in _TOKENS)
     line = jsons.members_of(prompt_tokens=prompt, completion_tokens=completion, total_tokens=prompt + completion)
-    lines = jsons.overlay(
-        jsons.members(jsons.parse_verbatim(usage_info), "llm"), F.create_map(key, F.to_variant_object(line))
-    )
-    used_tokens = F.expr("prompt_tokens + completion_tokens > 0")
-    return F.when(used_tokens, jsons.updated(usage_info, jsons.members_of(llm=lines))).otherwise(F.col(usage_info))
+    updated = jsons.updated("llm_usage", F.create_map(F.lit(usage_key), F.to_variant_object(line)))
+    return F.when(F.expr("prompt_tokens + completion_tokens > 0"), updated).otherwise(F.col("llm_usage"))
 
 
 def _verdicts(decided: DataFrame, graded: DataFrame, model_name: str) -> DataFrame:
     """Each run's new ``verdicts`` by annotation key, and the tokens that they took."""
     result = F.struct("node_name", "tags", "score", "summary", F.col("sentiment").alias("overall_sentiment"), "error")
-    tokens = [F.sum(name).alias(name) for name in ("prompt_tokens", "completion_tokens")]
+    tokens = [F.sum(name).alias(name) for name in _TOKENS]
     results = (
         graded.where("sampled")
         .groupBy("run_id", "qa_node_id")
@@ -217,18 +216,15 @@ def _verdicts(decided: DataFrame, graded: DataFrame, model_name: str) -> DataFra
     )
 
 
-def with_reviews(runs: DataFrame, decided: DataFrame, graded: DataFrame, model_name: str) -> DataFrame:
-    """The runs with new verdicts, with these and the tags of all their reviews in their annotations.
+def with_reviews(stored: DataFrame, decided: DataFrame, graded: DataFrame, model_name: str, processor: str) -> DataFrame:
+    """For each run with new verdicts, its ``stored`` review ``annotations`` and ``llm_usage`` with these added.
 
     ``decided`` are ``eligibility`` rows. A sampled one stays open while its call has no transcript,
-    since events can still arrive. The model's tokens are added to the run's usage in the same row,
-    so a review is never stored without being billed, nor billed twice.
+    since events can still arrive. The model's tokens are put under ``processor`` in the same row, so a
+    review is never stored without being billed, nor billed twice.
     """
-    tags = jsons.members_of(tags=review_tags("annotations"))
-    return (
-        runs.join(_verdicts(decided, graded, model_name), "run_id")
-        .transform(with_computed, annotations=jsons.updated("annotations", "verdicts"))
-        .withColumn("annotations", jsons.updated("annotations", tags))
-        .withColumn("usage_info", _with_review_usage("usage_info", model_name))
-        .select(runs.columns)
-    )
+    added = {
+        "annotations": jsons.updated("annotations", "verdicts"),
+        "llm_usage": _with_review_usage(f"{processor}|||{model_name}"),
+    }
+    return _verdicts(decided, graded, model_name).join(stored, "run_id", "left").withColumns(added)

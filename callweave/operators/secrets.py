@@ -1,18 +1,21 @@
 """Masking of the keys and credentials in model settings and agent graphs."""
 
-from collections.abc import Iterable
+import json
+import re
+from collections.abc import Collection
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callweave.functions import jsons, strings
-from callweave.functions.columns import let, literal_map, or_default
+from callweave.functions.columns import literal_map
 from callweave.operators import graphs
 
 SERVICE_SECRETS = ("api_key", "credentials", "aws_access_key", "aws_secret_key")
 NODE_SECRETS = {"qa": "qa_api_key", "tuner": "tuner_api_key"}
 
-_DEEPEST_SECRET = 8
+_STRING_OR_KEY = re.compile(rf"(?P<string>{jsons.STRING_LITERAL})(?P<colon>\s*:\s*)?")
 
 
 def masked_secrets(organizations: DataFrame, definitions: DataFrame) -> DataFrame:
@@ -42,48 +45,40 @@ def masked_secrets(organizations: DataFrame, definitions: DataFrame) -> DataFram
     )
 
 
-def _value_pattern(depth: int) -> str:
-    """A JSON value that is nested at most ``depth`` deep."""
-    flat = rf"{jsons.STRING_LITERAL}|[\w.+-]++"
-    return flat if depth == 0 else rf"{flat}|[\[{{](?:[\s,:]++|{_value_pattern(depth - 1)})*+[\]}}]"
+def _masked_value(value: object) -> str | list | None:
+    """A decoded secret masked: a list item by item, anything else but null as one string."""
 
+    def masked(secret: object) -> str | None:
+        text = secret if isinstance(secret, str) else json.dumps(secret)
+        shown = text[-strings.VISIBLE_CHARACTERS :] if len(text) > strings.VISIBLE_CHARACTERS else ""
+        return None if secret is None else shown.rjust(len(text), "*")
 
-def _member_pattern(keys: Iterable[str]) -> str:
-    """A member under one of ``keys``, however escaped. Groups: all up to its value, and the value.
+    return list(map(masked, value)) if isinstance(value, list) else masked(value)
 
-    A value that is nested too deep to match runs to the end of the text, so that none of it shows.
-    """
-    spellings = "|".join("".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in key) for key in keys)
-    return rf'(?s)("(?:{spellings})"\s*:\s*)({_value_pattern(_DEEPEST_SECRET)}|.*)'
-
-
-def _masked_value(text: Column) -> Column:
-    """A JSON value masked: a list item by item, anything else but null as one string."""
 
-    def masked(secret: Column) -> Column:
-        return strings.mask(jsons.as_text(secret))
-
-    value = F.get(jsons.parse_verbatim(F.concat(F.lit("["), text, F.lit("]")), "array<variant>"), 0)
-    return F.when(jsons.is_list(value), F.to_json(F.transform(jsons.elements(value), masked))).otherwise(
-        or_default(F.to_json(masked(value).cast("variant")), "null")
-    )
+def _masked_text(text: str, keys: Collection[str]) -> str:
+    """Valid JSON with the values under ``keys`` masked. A decoder finds where each ends, however deep it is."""
+    decoder, pieces, done, at = json.JSONDecoder(parse_int=str, parse_float=str), [], 0, 0
+    while literal := _STRING_OR_KEY.search(text, at):
+        at = literal.end()
+        if literal["colon"] and json.loads(literal["string"]) in keys:
+            value, end = decoder.raw_decode(text, at)
+            pieces += [text[done:at], json.dumps(_masked_value(value))]
+            done = at = end
+    return "".join([*pieces, text[done:]])
 
 
-def _masked_in_place(name: str, keys: Iterable[str]) -> Column:
+def _masked_in_place(name: str, keys: Collection[str]) -> Column:
     """A JSON column with the values under ``keys`` masked at any depth, and every other character kept.
 
     Unreadable text could hide a secret in any form, so it is left out.
     """
-    pattern = _member_pattern(keys)
 
-    def masked(member: Column) -> Column:
-        return F.concat(F.regexp_extract(member, pattern, 1), let(F.regexp_extract(member, pattern, 2), _masked_value))
+    @F.arrow_udf("string")
+    def masked(texts: pa.Array) -> pa.Array:
+        return pa.array([text and _masked_text(text, keys) for text in texts.to_pylist()], pa.string())
 
-    members = F.transform(F.regexp_extract_all(name, F.lit(pattern), 0), masked)
-    # Readable JSON holds no NUL character, so it can stand for the members that were taken out.
-    between = F.split(F.regexp_replace(name, pattern, "\0"), "\0")
-    pieces = F.zip_with(between, members, lambda kept, member: F.concat_ws("", kept, member))
-    return F.when(jsons.is_object(jsons.parse(name)), F.array_join(pieces, ""))
+    return masked(F.when(jsons.is_object(jsons.parse(name)), F.col(name)))
 
 
 def masked_settings(organizations: DataFrame) -> DataFrame:
@@ -95,4 +90,4 @@ def masked_settings(organizations: DataFrame) -> DataFrame:
 
 def masked_graphs(definitions: DataFrame) -> DataFrame:
     """Each definition with the secrets of all its nodes masked in place, shadowed nodes included."""
-    return definitions.withColumn("workflow_json", _masked_in_place("workflow_json", NODE_SECRETS.values()))
+    return definitions.withColumn("workflow_json", _masked_in_place("workflow_json", set(NODE_SECRETS.values())))

@@ -1,19 +1,21 @@
 """An inverted-file index: chunks grouped into lists around centres, and searches that read few lists.
 
-Every embedding model and vector length has its own index, and all are learned in the same jobs.
-Centres reach the vectors through tiles, so nothing is collected however many indexes there are.
+Every embedding model and vector length has its own index, learnt by MLlib's k-means from all its vectors.
 """
 
+import math
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from callweave.functions import numbers, vectors
-from callweave.functions.columns import collect_in_order
+from callweave.functions import vectors
+from callweave.functions.columns import let
 from callweave.operators.scaling import lookup
 from callweave.operators.tiles import Side, map_tiles
 from callweave.operators.vector_search import (
@@ -29,8 +31,6 @@ from callweave.operators.vector_search import (
 from callweave.sources.folders import materialize
 
 LISTS = 100
-SEED_VECTORS_PER_LIST = 100
-REFINING_PASSES = 2
 PROBES = 25
 # Reading this many chunks is cheaper than choosing among them.
 MIN_CANDIDATES = 64
@@ -41,42 +41,10 @@ LISTED_CHUNK_SCHEMA = """document_id bigint, position int, embedding_model strin
     centre_similarity double, organization_id bigint, document_uuid string, chunk_index int, embedding array<float>"""
 
 _CHUNK = ["document_id", "position"]
-_MAX_LOCAL_PASSES = 30
-# Coordinates are summed as integers, whose total does not depend on the order of the rows.
-_FIXED_POINT = 2**24
-
-
-def _spread_centres(points: np.ndarray, weights: np.ndarray, lists: int, seed: int) -> np.ndarray:
-    """Starting centres by greedy k-means++: each is the best of a few points far from the others."""
-    random = np.random.default_rng(seed)
-    chosen, distance = [], np.full(len(points), 2.0)
-    for _ in range(lists):
-        need = weights * distance + 1e-12
-        tried = random.choice(len(points), size=6, p=need / need.sum())
-        distances = np.clip(1 - points[tried] @ points.T, 0, distance)
-        best = (distances @ weights).argmin()
-        chosen.append(tried[best])
-        distance = distances[best]
-    return points[chosen]
-
-
-def _seed_centres(lists: int, seed: int, sample: pa.Table) -> pa.Table:
-    """The centres of spherical k-means over one index's bounded sample."""
-    points, point_of = vectors.distinct_rows(vectors.unit(vectors.to_matrix(sample["embedding"])))
-    weights = np.bincount(point_of).astype(np.float64)
-    centres, members = points, None
-    if len(points) > lists:
-        centres = _spread_centres(points, weights, lists, seed)
-        for _ in range(_MAX_LOCAL_PASSES):
-            previous, members = members, (points @ centres.T).argmax(axis=1)
-            if np.array_equal(previous, members):
-                break
-            sums = ((members == np.arange(lists)[:, None]) * weights) @ points
-            moved = sums.any(axis=1)
-            centres[moved] = vectors.unit(sums[moved])
-    index = sample.select(INDEX).take(np.zeros(len(centres), np.int64))
-    listed = index.append_column("list_id", pa.array(range(len(centres)), pa.int32()))
-    return listed.append_column("centre", vectors.to_lists(centres))
+_ASSIGNMENT = ["list_id", "centre_similarity"]
+# Training ends when no centre moves by more than this cosine distance, however many passes that takes.
+_TOLERANCE = 1e-4
+_VALUES_PER_TASK = 4 * 1024 * 1024
 
 
 def _assign_tile(chunks: pa.Table, centres: pa.Table) -> pa.Table:
@@ -96,61 +64,83 @@ def _all_centres(centres: DataFrame) -> Side:
     return Side(centres, INDEX, 2**31 - 1)
 
 
+def _indexable(chunks: DataFrame) -> DataFrame:
+    return comparable(chunks).select(*_CHUNK, *POOL, "document_uuid", "chunk_index", "embedding")
+
+
 def assign(chunks: DataFrame, centres: DataFrame, per_tile: int = VECTORS_PER_TILE) -> DataFrame:
     """Each indexable chunk with the ``list_id`` of its nearest centre and its ``centre_similarity``."""
-    indexable = comparable(chunks).select(*_CHUNK, *POOL, "document_uuid", "chunk_index", "embedding")
-    return map_tiles(Side(indexable, _CHUNK, per_tile), _all_centres(centres), INDEX, _assign_tile, LISTED_CHUNK_SCHEMA)
-
-
-def _list_sums(chunks: pa.Table, centres: pa.Table) -> pa.Table:
-    """One tile's contribution to the next centres: per list, the sum of its members' directions."""
-    assigned = _assign_tile(chunks, centres).sort_by("list_id")
-    _, starts = np.unique(assigned["list_id"], return_index=True)
-    steps = np.rint(vectors.unit(vectors.to_matrix(assigned["embedding"])) * _FIXED_POINT).astype(np.int64)
-    return assigned.take(starts).append_column("sums", vectors.to_lists(np.add.reduceat(steps, starts)))
-
-
-def _refined(indexable: DataFrame, centres: DataFrame, per_tile: int) -> DataFrame:
-    """One pass of k-means over all vectors: each centre moves to the mean direction of its list."""
-    one_list = [*INDEX, "list_id"]
-    schema = "embedding_model string, dimension int, list_id int, sums array<bigint>"
-    means = (
-        map_tiles(Side(indexable, _CHUNK, per_tile), _all_centres(centres), INDEX, _list_sums, schema)
-        .select(*one_list, F.posexplode("sums").alias("axis", "total"))
-        .groupBy(*one_list, "axis")
-        .agg(F.sum("total").cast("double").alias("total"))
-        .groupBy(*one_list)
-        .agg(collect_in_order("total", "axis").alias("totals"))
-        .withColumn("length", F.sqrt(F.aggregate("totals", F.lit(0.0), lambda squares, total: squares + total * total)))
-    )
-    moved = F.when(F.col("length") > 0, F.transform("totals", lambda total: total / F.col("length")))
-    return centres.join(means, one_list, "left").select(*one_list, F.coalesce(moved, "centre").alias("centre"))
+    indexable = Side(_indexable(chunks), _CHUNK, per_tile)
+    return map_tiles(indexable, _all_centres(centres), INDEX, _assign_tile, LISTED_CHUNK_SCHEMA)
 
 
-def train(
-    chunks: DataFrame,
-    lists: int = LISTS,
-    seed: int = 0,
-    seed_vectors_per_list: int = SEED_VECTORS_PER_LIST,
-    passes: int = REFINING_PASSES,
-    per_tile: int = VECTORS_PER_TILE,
-) -> DataFrame:
-    """The centres of every index, by cosine k-means. One seed gives one result.
+def _k_means(points: DataFrame, index: Row, lists: int, seed: int, values_per_task: int) -> DataFrame:
+    """The centres of one index. MLlib broadcasts these ``lists`` vectors in each pass, and shuffles only their sums."""
+    own = points.where((F.col("embedding_model") == index.embedding_model) & (F.col("dimension") == index.dimension))
+    # The random draws follow the partitions, so these are made to depend on the vectors alone.
+    arranged = own.repartition(math.ceil(index["count"] * index.dimension / values_per_task), "direction")
+    features = arranged.sortWithinPartitions("direction").select(array_to_vector("direction").alias("features"), "copies")
+    k_means = KMeans(k=lists, seed=seed, distanceMeasure="cosine", weightCol="copies", tol=_TOLERANCE, maxIter=2**31 - 1)
+    # Rounding removes what the order of the sums leaves in the last digits.
+    centres = np.round(k_means.fit(features).clusterCenters(), 12)
+    return points.sparkSession.createDataFrame(
+        pa.table({"list_id": pa.array(range(len(centres)), pa.int32()), "centre": vectors.to_lists(centres)})
+    ).select(*(F.lit(index[name]).alias(name) for name in INDEX), "*")
 
-    Each index starts from k-means over a sample of bounded size. If that left vectors out, the
-    centres are then refined by ``passes`` over all of them.
+
+def train(chunks: DataFrame, lists: int = LISTS, seed: int = 0, values_per_task: int = _VALUES_PER_TASK) -> DataFrame:
+    """The centres of every index, by cosine k-means over all its vectors until it converges. One seed gives one result.
+
+    Where there are no more directions than ``lists``, each is a centre, which is what k-means would find.
     """
-    indexable = comparable(chunks).select(*_CHUNK, *INDEX, "embedding")
-    sample_size = lists * seed_vectors_per_list
-    sizes = materialize(indexable.groupBy(*INDEX).count())
-    sample = indexable.join(sizes, INDEX).where(numbers.draw(seed, *_CHUNK) * F.col("count") < sample_size)
-    centres = sample.groupBy(*INDEX).applyInArrow(lambda rows: _seed_centres(lists, seed, rows), CENTRE_SCHEMA)
-    if not sizes.where(F.col("count") > sample_size).isEmpty():
-        for _ in range(passes):
-            centres = _refined(indexable, materialize(centres), per_tile)
+    length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda squares, value: squares + value.cast("double") * value))
+    direction = let(length, lambda known: F.transform("embedding", lambda value: value / known))
+    points = comparable(chunks).groupBy(*INDEX, direction.alias("direction")).agg(F.count("*").alias("copies"))
+    points = materialize(points)
+    sizes = materialize(points.groupBy(*INDEX).count())
+    is_small = F.col("count") <= lists
+    list_id = F.row_number().over(Window.partitionBy(*INDEX).orderBy("direction")) - 1
+    centres = points.join(sizes.where(is_small), INDEX).select(*INDEX, list_id.alias("list_id"), F.col("direction").alias("centre"))
+    for index in sizes.where(~is_small).toLocalIterator():
+        centres = centres.union(_k_means(points, index, lists, seed, values_per_task))
     return centres
 
 
+def current_lists(chunks: DataFrame, saved_lists: DataFrame, centres: DataFrame) -> DataFrame:
+    """Every indexable chunk with its list: the saved one if its vector is unchanged, else that of its nearest centre.
+
+    The list is null for a model and vector length that have no index.
+    """
+    same_vector = [*_CHUNK, "embedding_model", "embedding"]
+    saved = saved_lists.select(*same_vector, *_ASSIGNMENT)
+    known = materialize(_indexable(chunks).join(saved, same_vector, "left"))
+    fresh = known.where("list_id is null").drop(*_ASSIGNMENT)
+    assigned = fresh.join(assign(fresh, centres).select(*_CHUNK, *_ASSIGNMENT), _CHUNK, "left")
+    return known.where("list_id is not null").unionByName(materialize(assigned))
+
+
+def list_changes(before: DataFrame, after: DataFrame, centres: DataFrame) -> DataFrame:
+    """Each chunk of two ``current_lists`` with the ``action`` that leads from one to the other, and its ``centre``."""
+
+    def packed(lists: DataFrame, name: str) -> DataFrame:
+        return lists.select(*_CHUNK, F.struct(*INDEX, *_ASSIGNMENT, "embedding").alias(name))
+
+    action = (
+        F.when(F.isnull("old"), "added")
+        .when(F.isnull("new"), "removed")
+        .when(F.expr("old.embedding_model = new.embedding_model and old.embedding = new.embedding"), "kept")
+        .otherwise("changed")
+    )
+    changes = (
+        packed(before, "old")
+        .join(packed(after, "new"), _CHUNK, "full")
+        .select(*_CHUNK, action.alias("action"), F.coalesce("new", "old").alias("chunk"))
+        .select(*_CHUNK, "action", "chunk.*")
+        .drop("embedding")
+    )
+    return changes.join(centres, [*INDEX, "list_id"], "left").select(*changes.columns, "centre")
+
+
 def _choose_lists(probes: int, candidates: int, requests: pa.Table, centres: pa.Table) -> pa.Table:
     """Each request with its tenant's nearest ``probes`` lists, and more until they hold enough ``candidates``."""
     directions = vectors.to_matrix(centres.sort_by("list_id")["centre"])
@@ -179,11 +169,12 @@ def search(
 
     Only lists in which the tenant has chunks count as ``probes``, so a request always gets as many
     rows as an exact search. One that names documents, or whose tenant has few chunks, has little to
-    read anyway and is answered exactly.
+    read anyway and is answered exactly, as is one whose model has no index.
     """
     candidates = max(k, min_candidates)
     directories = (
-        listed_chunks.groupBy(*POOL, "list_id")
+        listed_chunks.where("list_id is not null")
+        .groupBy(*POOL, "list_id")
         .count()
         .groupBy(*POOL)
         .agg(F.collect_list(F.struct("list_id", "count")).alias("lists"), F.sum("count").alias("chunk_count"))

@@ -61,13 +61,20 @@ def call_timeouts(conversation: DataFrame, limits: DataFrame) -> DataFrame:
     )
 
 
-def stale_calls(statuses: DataFrame, after_seconds: int = MAX_OPEN_SECONDS) -> DataFrame:
-    """Each stretch of a run's callbacks that has no closing one and is followed by a long silence."""
+def last_callbacks(statuses: DataFrame) -> DataFrame:
+    """Each run's ``last`` callback, and whether any of its callbacks has closed it. Copies change nothing."""
     return (
-        statuses.groupBy("run_id", F.session_window("ts", f"{after_seconds:d} seconds"))
+        statuses.where("run_id is not null")
+        .groupBy("run_id")
         .agg(F.max(F.struct("ts", "webhook_id", "status")).alias("last"), F.bool_or(is_closing()).alias("is_closed"))
-        .where("not is_closed")
-        .selectExpr("run_id", "last.ts as last_at", "last.status as last_status", "session_window.end as stale_at")
+    )
+
+
+def stale_calls(calls: DataFrame, as_of: times.Instant, after_seconds: int = MAX_OPEN_SECONDS) -> DataFrame:
+    """Those ``last_callbacks`` that leave a call open and have been followed by a long silence at ``as_of``."""
+    stale_at = times.plus_seconds("last.ts", F.lit(after_seconds))
+    return calls.where(~or_default("is_closed", False) & (stale_at <= times.instant(as_of))).select(
+        "run_id", F.col("last.ts").alias("last_at"), F.col("last.status").alias("last_status"), stale_at.alias("stale_at")
     )
 
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callweave import amendments
 from callweave.operators import graph_checks, graphs, recordings, secrets, triggers, versions
 from callweave.sources.folders import materialize
 from callweave.sources.tables import DEFINITIONS, ORGANIZATIONS, WORKFLOWS, Table
@@ -17,6 +18,7 @@ __all__ = [
     "explode_graphs",
     "export_masked_secrets",
     "graph_reachability",
+    "list_recordings",
     "required_variables",
     "resolve_definitions",
     "rewrite_recording_refs",
@@ -33,6 +35,7 @@ RECORDING_ALIASES = Table(
     ("organization_id", "position"),
     "organization_id bigint, position int, alias_id string, canonical_id string",
 )
+REWRITTEN_DEFINITIONS = Table("rewritten_definitions", DEFINITIONS.key, DEFINITIONS.schema)
 MASKED_SETTINGS = Table(
     "masked_model_settings", ORGANIZATIONS.key, "organization_id bigint, model_configuration string"
 )
@@ -109,8 +112,9 @@ def backfill_definition_versions(spark: SparkSession, source: str, target: str |
     """
     warehouse = Warehouse(spark, source, target)
     definitions = warehouse.read(DEFINITIONS)
-    migrated = warehouse.upsert(WORKFLOWS, versions.backfilled_workflows(warehouse.read(WORKFLOWS), definitions))
-    warehouse.upsert(DEFINITIONS, versions.backfilled_definitions(definitions, migrated))
+    migrated = materialize(versions.backfilled_workflows(warehouse.read(WORKFLOWS), definitions))
+    warehouse.amend(amendments.RELEASE_POINTERS, migrated)
+    warehouse.amend(amendments.BACKFILLED_VERSIONS, versions.backfilled_definitions(definitions, migrated))
     pointers = warehouse.read(WORKFLOWS).select("workflow_id", "released_definition_id")
     return (
         warehouse.read(DEFINITIONS)
@@ -127,6 +131,26 @@ def backfill_definition_versions(spark: SparkSession, source: str, target: str |
     )
 
 
+def list_recordings(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    organization_id: int | None = None,
+    provider: str | None = None,
+    model: str | None = None,
+    voice: str | None = None,
+) -> DataFrame:
+    """List the prompt recordings that each tenant can put into an agent, newest first, in all and per voice.
+
+    The list can be narrowed to one tenant, speech ``provider``, ``model`` and ``voice``; empty filters are ignored.
+    """
+    organizations = Warehouse(spark, source, target).read(ORGANIZATIONS)
+    return recordings.catalogue(
+        organizations, organization_id=organization_id, tts_provider=provider, tts_model=model, tts_voice_id=voice
+    )
+
+
 def dedupe_recordings(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Keep one recording for each sentence and voice of a tenant, and return the copies that this retires.
 
@@ -136,7 +160,7 @@ def dedupe_recordings(spark: SparkSession, source: str, target: str | None = Non
     warehouse = Warehouse(spark, source, target)
     organizations = warehouse.read(ORGANIZATIONS)
     found = warehouse.upsert(RECORDING_ALIASES, recordings.aliases(organizations))
-    warehouse.upsert(ORGANIZATIONS, recordings.with_aliases_retired(organizations, found))
+    warehouse.amend(amendments.DEDUPED_RECORDINGS, recordings.with_aliases_retired(organizations, found))
     return found
 
 
@@ -151,7 +175,7 @@ def rewrite_recording_refs(
 
     Mentions of a duplicate recording are pointed at the kept one. Given ``renames`` of (organization id,
     old id, new id), these are applied instead, and legacy versions are left as they were. The whole
-    definition table is written anew.
+    definition table as it is afterwards goes to ``rewritten_definitions``.
     """
     warehouse = Warehouse(spark, source, target)
     definitions = affected = warehouse.read(DEFINITIONS)
@@ -162,8 +186,8 @@ def rewrite_recording_refs(
         replacements = spark.createDataFrame(listed, RECORDING_ALIASES.schema)
         affected = definitions.where("status != 'legacy'")
     changed = materialize(recordings.rewrite_mentions(affected, warehouse.read(WORKFLOWS), replacements))
-    untouched = definitions.join(changed, "definition_id", "left_anti")
-    warehouse.replace(DEFINITIONS, untouched.unionByName(changed.drop("replacement_count")))
+    warehouse.amend(amendments.REPOINTED_GRAPHS, changed)
+    warehouse.replace(REWRITTEN_DEFINITIONS, warehouse.read(DEFINITIONS))
     return changed.select("definition_id", "replacement_count", "workflow_json")
 
 
@@ -171,7 +195,7 @@ def export_masked_secrets(spark: SparkSession, source: str, target: str | None =
     """Make copies of settings and graphs that are safe to share, and list the secrets hidden in them.
 
     Writes ``masked_model_settings`` and ``masked_definitions``. Masking happens in the task that
-    reads a row, so no secret reaches an output, a scratch table or a shuffle.
+    reads a row, so no secret reaches an output or a scratch table.
     """
     warehouse = Warehouse(spark, source, target)
     organizations, definitions = warehouse.read(ORGANIZATIONS), warehouse.read(DEFINITIONS)

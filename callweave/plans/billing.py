@@ -5,38 +5,35 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callweave.amendments import RUN_COSTS
 from callweave.functions import times
 from callweave.functions.times import SNAPSHOT, Instant
 from callweave.operators import billing, daily, filters, listings, pricing
 from callweave.operators.filters import Filters
+from callweave.sources.folders import materialize
 from callweave.sources.tables import EVENTS, ORGANIZATIONS, PRICES, RUNS, WORKFLOWS, Table
-from callweave.sources.warehouse import RecentCalls, Warehouse
+from callweave.sources.warehouse import Warehouse
 
 __all__ = [
     "billing_cycle_ledger",
     "daily_usage_breakdown",
     "price_usage_lines",
     "quota_status",
+    "reconcile_usage",
     "settle_run_costs",
     "usage_history",
     "usage_rollup",
 ]
 
-RUN_COSTS = Table(
-    "run_costs",
-    ("run_id",),
-    """run_id bigint, organization_id bigint, llm_cost decimal(38,18), tts_cost decimal(38,18),
-    stt_cost decimal(38,18), carrier_cost double, total_cost_usd decimal(38,18), credits decimal(38,18),
-    duration_seconds double, charge_usd decimal(38,16), workflow_id bigint, created_at timestamp""",
-)
 LEDGER = Table(
     "billing_ledger",
     ("organization_id", "period_start"),
     """organization_id bigint, period_start timestamp, period_end timestamp, run_count bigint,
-    used_credits decimal(38,18), duration_seconds bigint, used_amount_usd decimal(38,16)""",
+    used_credits decimal(38,18), duration_seconds bigint, used_amount_usd decimal(38,16), unbillable_count bigint""",
 )
 
 _LONGEST_PERIOD = timedelta(days=367)
+_COSTED_COLUMNS = ("run_id", "workflow_id", "mode", "created_at", "usage_info", "cost_info")
 
 
 def as_doubles(rows: DataFrame) -> DataFrame:
@@ -51,25 +48,24 @@ def costs_of(warehouse: Warehouse, runs: DataFrame) -> DataFrame:
     return pricing.run_costs(runs, warehouse.read(WORKFLOWS), warehouse.read(ORGANIZATIONS), warehouse.read(PRICES))
 
 
-def settle(warehouse: Warehouse) -> DataFrame:
-    """Write every run's cost, merge it into the runs whose stored cost differs, and return the costs."""
+def settle(warehouse: Warehouse, since: Instant | None) -> DataFrame:
+    """Cost the runs from ``since`` on, and any earlier one whose usage is not costed yet. Returns these costs."""
     runs = warehouse.spread(RUNS)
-    costs = warehouse.upsert(RUN_COSTS, costs_of(warehouse, runs))
-    warehouse.upsert(RUNS, pricing.with_settled_costs(runs, costs))
-    return costs
-
+    if since is not None:
+        costed = warehouse.read(RUN_COSTS).selectExpr("run_id as costed_id", "usage_hash")
+        is_done = F.expr("run_id = costed_id and xxhash64(usage_info) = usage_hash") & (F.col("created_at") < times.instant(since))
+        runs = materialize(runs.join(costed, is_done, "left_anti").select(*_COSTED_COLUMNS))
+    return warehouse.upsert(RUN_COSTS, costs_of(warehouse, runs), replacing=runs.select("run_id"))
 
-def settle_and_book(warehouse: Warehouse) -> None:
-    """Settle the runs, then bring the ledger up to date with all costs that were ever settled."""
-    settle(warehouse)
-    warehouse.upsert(LEDGER, billing.ledger(warehouse.read(RUN_COSTS), warehouse.read(ORGANIZATIONS)))
 
+def settle_and_book(warehouse: Warehouse, since: Instant | None) -> DataFrame:
+    """Settle the runs, then derive the whole ledger from the one cost row that each has, and return it.
 
-def _periods(warehouse: Warehouse, since: Instant | None) -> DataFrame:
-    """All ledger periods or, without reading older runs, those that hold ``since`` or come later."""
-    recent = filters.created_between(warehouse.spread(RUNS), since and times.as_datetime(since) - _LONGEST_PERIOD, None)
-    periods = billing.ledger(costs_of(warehouse, recent), warehouse.read(ORGANIZATIONS))
-    return periods.where(times.plus_seconds("period_end", F.lit(1)) > times.instant(since)) if since else periods
+    This is the only way into the ledger. So a changed billing calendar or tenant moves a run, and never
+    books it again.
+    """
+    settle(warehouse, since)
+    return warehouse.replace(LEDGER, billing.ledger(warehouse.read(RUN_COSTS), warehouse.read(ORGANIZATIONS)))
 
 
 def price_usage_lines(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -80,7 +76,18 @@ def price_usage_lines(spark: SparkSession, source: str, target: str | None = Non
     """
     warehouse = Warehouse(spark, source, target)
     priced = pricing.price(pricing.usage_lines(warehouse.spread(RUNS)), warehouse.read(PRICES))
-    return as_doubles(priced.select("run_id", "service", "usage_key", "model", "provider", "priced", "cost_usd"))
+    cost = pricing.itemized_cost().alias("cost_usd")
+    return priced.select("run_id", "service", "usage_key", "model", "provider", "priced", cost)
+
+
+def reconcile_usage(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Check the usage that calls are billed for against what they reported while they ran.
+
+    Gives a row per call and model with both amounts, what each would cost, and which side is missing or
+    higher. Differences point to lost events or to totals that were stored too early.
+    """
+    warehouse = Warehouse(spark, source, target)
+    return pricing.reconciled_usage(warehouse.spread(RUNS), warehouse.read(EVENTS), warehouse.read(PRICES))
 
 
 def settle_run_costs(
@@ -88,10 +95,11 @@ def settle_run_costs(
 ) -> DataFrame:
     """Work out what each call cost the platform and what its tenant owes for it.
 
-    The result is written to ``run_costs`` and merged into each run's ``cost_info``. With ``since``,
-    earlier calls keep the costs that they were settled at.
+    The result is written to ``run_costs`` and shows in each run's ``cost_info``. With ``since``,
+    earlier calls keep the costs that they were settled at, unless their usage has changed.
     """
-    return as_doubles(settle(RecentCalls(spark, source, target, since)).drop("workflow_id", "created_at"))
+    costs = settle(Warehouse(spark, source, target), since)
+    return as_doubles(costs.drop("created_at", "is_billable", "usage_hash"))
 
 
 def billing_cycle_ledger(
@@ -99,11 +107,11 @@ def billing_cycle_ledger(
 ) -> DataFrame:
     """Book every costed call to its tenant's billing period, in ``billing_ledger``.
 
-    Absent periods are created and existing ones updated. With ``since``, periods that ended before
-    it are left as they were booked.
+    Calls are first settled as by ``settle_run_costs``. With ``since``, earlier calls keep their costs, and
+    only the periods that hold that time or come later are returned.
     """
-    warehouse = Warehouse(spark, source, target)
-    return as_doubles(warehouse.upsert(LEDGER, _periods(warehouse, since)))
+    periods = as_doubles(settle_and_book(Warehouse(spark, source, target), since).drop("unbillable_count"))
+    return periods.where(times.plus_seconds("period_end", F.lit(1)) > times.instant(since)) if since else periods
 
 
 def quota_status(
@@ -115,20 +123,33 @@ def quota_status(
     credits.
     """
     warehouse = Warehouse(spark, source, target)
-    return billing.quota_status(_periods(warehouse, as_of), warehouse.read(ORGANIZATIONS), as_of, estimate)
+    organizations, now = warehouse.read(ORGANIZATIONS), times.as_datetime(as_of)
+    last_year = filters.created_between(warehouse.spread(RUNS), now - _LONGEST_PERIOD, None)
+    current = billing.in_current_period(last_year, warehouse.read(WORKFLOWS), organizations, now)
+    return billing.quota_status(billing.ledger(costs_of(warehouse, current), organizations), organizations, now, estimate)
 
 
 def usage_history(
-    spark: SparkSession, source: str, target: str | None = None, *, run_filters: Filters | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    run_filters: Filters | None = None,
+    start: Instant | None = None,
+    end: Instant | None = None,
+    limit: int = listings.PAGE_SIZE,
+    offset: int = 0,
 ) -> DataFrame:
-    """Build the page on which a tenant checks its bill: its 50 latest calls with their credits and seconds.
+    """Build the page on which a tenant checks its bill: its latest calls with their credits and seconds.
 
-    Each row also has the totals of the page and of all the tenant's calls that meet ``run_filters``.
-    Calls belong to the organization that their agent's owner has selected.
+    The page skips ``offset`` calls. Each row also has the totals of the page and of all the tenant's calls
+    from ``start`` to ``end`` that meet ``run_filters``. Calls belong to the organization that their agent's
+    owner has selected.
     """
     warehouse = Warehouse(spark, source, target)
-    runs = filters.matching_runs(warehouse.spread(RUNS), run_filters, allowed=filters.USAGE_ATTRIBUTES)
-    return listings.usage_pages(runs, warehouse.read(WORKFLOWS))
+    in_range = filters.created_between(warehouse.spread(RUNS), start, end)
+    runs = filters.matching_runs(in_range, run_filters, allowed=filters.USAGE_ATTRIBUTES)
+    return listings.usage_pages(runs, warehouse.read(WORKFLOWS), limit, offset)
 
 
 def daily_usage_breakdown(

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callweave import amendments
 from callweave.functions.times import SNAPSHOT, Instant
 from callweave.operators import breaker, campaigns, carriers, contacts, dialling, graphs, limits, retries
 from callweave.plans.billing import costs_of
@@ -54,7 +55,6 @@ FINAL_FAILURES = Table(
     "final_failures",
     ("parent_queued_run_id",),
     "parent_queued_run_id bigint, campaign_id bigint, reason string",
-    append_only=True,
 )
 FAILURE_COUNTS = Table("final_failure_counts", ("campaign_id",), "campaign_id bigint, failed_rows bigint")
 
@@ -118,8 +118,8 @@ def load_campaign_contacts(
     queue = warehouse.read(QUEUE)
     started = outcomes.where("state = 'running'").selectExpr("campaign_id", "source_id as file_key", "total_rows")
     absent = dialling.not_yet_queued(listed.join(started, "file_key").withColumn("retry_count", F.lit(0)), queue)
-    added = warehouse.upsert(QUEUE, dialling.as_queue_rows(absent, queue, as_of))
-    warehouse.upsert(CAMPAIGNS, outcomes)
+    added = warehouse.append(amendments.LOADED_ATTEMPTS, dialling.as_queue_rows(absent, queue, as_of))
+    warehouse.amend(amendments.LOAD_OUTCOMES, outcomes)
     return added.join(started, "campaign_id").select("campaign_id", "source_uuid", "context_variables", "total_rows")
 
 
@@ -138,7 +138,7 @@ def claim_next_batch(
     """
     warehouse = Warehouse(spark, source, target)
     batch = materialize(dialling.next_batch(warehouse.read(CAMPAIGNS), warehouse.read(QUEUE), as_of, size, seed))
-    warehouse.upsert(QUEUE, batch.withColumn("state", F.lit("processing")))
+    warehouse.upsert(amendments.CLAIMED_ATTEMPTS, batch.withColumn("state", F.lit("processing")))
     due_id = F.when(F.isnotnull("scheduled_for"), F.col("queued_run_id")).alias("due_queued_run_id")
     return batch.select("campaign_id", "position", "queued_run_id", due_id, "scheduled_for", "candidate_count")
 
@@ -167,7 +167,7 @@ def schedule_retries(
 
     is_retry = F.col("action") == "retry"
     attempts = planned.where(is_retry).withColumnRenamed("reason", "retry_reason")
-    warehouse.upsert(QUEUE, dialling.as_queue_rows(attempts, queue, as_of))
+    warehouse.append(amendments.SCHEDULED_RETRIES, dialling.as_queue_rows(attempts, queue, as_of))
     warehouse.insert_absent(FINAL_FAILURES, planned.where(~is_retry))
     warehouse.replace(
         FAILURE_COUNTS, warehouse.read(FINAL_FAILURES).groupBy("campaign_id").agg(F.count("*").alias("failed_rows"))
@@ -210,11 +210,11 @@ def create_redial_campaigns(
     parents = retries.redialable(existing)
     candidates = materialize(retries.redial_candidates(parents, queue, warehouse.spread(RUNS), reasons))
 
-    created = warehouse.upsert(CAMPAIGNS, retries.follow_up_campaigns(candidates, existing, as_of))
+    created = warehouse.append(amendments.FOLLOW_UP_CAMPAIGNS, retries.follow_up_campaigns(candidates, existing, as_of))
     follow_ups = created.union(existing).select("parent_campaign_id", "campaign_id").dropna()
-    attempts = retries.follow_up_attempts(candidates, follow_ups)
-    warehouse.upsert(QUEUE, dialling.as_queue_rows(dialling.not_yet_queued(attempts, queue), queue, as_of))
-    warehouse.upsert(CAMPAIGNS, retries.marked_redialed(parents, follow_ups))
+    attempts = dialling.not_yet_queued(retries.follow_up_attempts(candidates, follow_ups), queue)
+    warehouse.append(amendments.FOLLOW_UP_ATTEMPTS, dialling.as_queue_rows(attempts, queue, as_of))
+    warehouse.amend(amendments.REDIAL_MARKS, retries.marked_redialed(parents, follow_ups))
     return candidates
 
 

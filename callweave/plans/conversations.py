@@ -20,6 +20,7 @@ __all__ = [
     "pair_tool_calls",
     "render_greetings",
     "stamp_events",
+    "tool_scorecard",
     "version_scorecard",
 ]
 
@@ -41,9 +42,9 @@ def explode_run_logs(spark: SparkSession, source: str, target: str | None = None
 def chat_session_events(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Express text chats as the events of a call, leaving out turns that the user rewound.
 
-    Transcripts and reviews can then treat chats and calls alike.
+    ``backfill_conversations`` and ``review_stored_conversations`` build on these.
     """
-    return chats.session_events(Warehouse(spark, source, target).spread(RUNS))
+    return chats.session_events(Warehouse(spark, source, target).spread(RUNS)).drop("time_text")
 
 
 def conversation_table(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -73,6 +74,11 @@ def pair_tool_calls(spark: SparkSession, source: str, target: str | None = None)
     return conversations.tool_calls(Warehouse(spark, source, target).read(EVENTS))
 
 
+def tool_scorecard(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Show which of an agent's tools let its callers down: how often each fails or hangs, and how long it takes."""
+    return conversations.tool_scorecard(Warehouse(spark, source, target).read(EVENTS))
+
+
 def call_metrics(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Show how lively and how quick each call was: its turns, and the delays that the caller sat through."""
     return metrics.call_metrics(Warehouse(spark, source, target).read(EVENTS))

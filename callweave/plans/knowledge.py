@@ -1,16 +1,18 @@
 """Jobs that take knowledge-base documents from upload through chunks and vectors to search."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callweave.amendments import INGESTED_DOCUMENTS, RETIRED_DOCUMENTS
 from callweave.models import EmbeddingModel, HashingEmbedder
 from callweave.operators import documents, inference, vector_index, vector_search
 from callweave.sources.files import read_binary_files
 from callweave.sources.folders import materialize
-from callweave.sources.tables import DOCUMENTS, EVENTS, WORKFLOWS, Table
-from callweave.sources.warehouse import Warehouse
+from callweave.sources.tables import DOCUMENT_REVISIONS, DOCUMENTS, EVENTS, WORKFLOWS, Table
+from callweave.sources.warehouse import IdRanges, Warehouse
 
 __all__ = [
     "approximate_vector_search",
@@ -32,10 +34,14 @@ CHUNKS = Table(
     ("document_id", "position"),
     """document_id bigint, position int, chunk_index int, chunk_text string, contextualized_text string,
     embedding_model string, dimension int, embedding array<float>""",
+    "document_id",
 )
-SAVED_VECTORS = Table("saved_vectors", ("text_hash",), inference.VECTOR_SCHEMA, append_only=True)
-INDEX_CENTRES = Table("vector_index_centres", (*vector_index.INDEX, "list_id"), vector_index.CENTRE_SCHEMA)
-INDEX_LISTS = Table("vector_index_lists", CHUNKS.key, vector_index.LISTED_CHUNK_SCHEMA)
+DOCUMENT_HASHES = Table("document_hashes", DOCUMENTS.key, "document_id bigint, file_hash string", "document_id")
+SAVED_VECTORS = Table("saved_vectors", ("text_hash",), inference.VECTOR_SCHEMA)
+INDEX_CENTRES = Table(
+    "vector_index_centres", (*vector_index.INDEX, "list_id"), f"{vector_index.CENTRE_SCHEMA}, training_id string"
+)
+INDEX_LISTS = Table("vector_index_lists", CHUNKS.key, f"{vector_index.LISTED_CHUNK_SCHEMA}, training_id string")
 
 _LIST_COLUMNS = ["document_id", "position", "embedding_model", "dimension", "list_id", "centre_similarity"]
 
@@ -56,7 +62,7 @@ def _requests(warehouse: Warehouse) -> DataFrame:
 def _embedded(warehouse: Warehouse, chunks: DataFrame, text: str, model: EmbeddingModel) -> DataFrame:
     """``chunks`` with the model's vector for their ``text``, which is saved first and never made twice."""
     for vectors in inference.embed(chunks, text, model, warehouse.read(SAVED_VECTORS)):
-        warehouse.upsert(SAVED_VECTORS, vectors)
+        warehouse.append(SAVED_VECTORS, vectors)
     return inference.with_embedding(chunks, text, model, warehouse.read(SAVED_VECTORS))
 
 
@@ -74,15 +80,25 @@ def ingest_documents(
     The bytes come from the document table or from the files ``<document_uuid>/<name>`` under
     ``folder``. A bad file fails alone. Chunks are written to ``kb_chunks`` by document and position
     before the documents' status, so a restart finishes a stopped document without doubling them.
+    Hashes are kept in ``document_hashes``, so the bytes of a processed document are never read again.
     """
     warehouse = Warehouse(spark, source, target)
-    uploads = warehouse.read(DOCUMENTS)
-    if folder is not None:
-        uploads = documents.with_uploaded_content(uploads, read_binary_files(spark, folder))
-    checked = materialize(documents.checked_uploads(uploads, max_tokens))
+    files = folder and materialize(read_binary_files(spark, folder, documents.MAX_BYTES))
+
+    def uploads(within: IdRanges | None = None) -> DataFrame:
+        stored = warehouse.read(DOCUMENTS, within)
+        return documents.with_uploaded_content(stored, files) if folder else stored
+
+    hashed = warehouse.read(DOCUMENT_HASHES).selectExpr("document_id as hashed_id")
+    is_hashed = F.expr("document_id = hashed_id") & ~documents.is_waiting()
+    unhashed = materialize(warehouse.read(DOCUMENTS).where("is_active").join(hashed, is_hashed, "left_anti").select("document_id"))
+    unread = uploads(IdRanges.of(unhashed, "document_id")).join(unhashed, "document_id")
+    warehouse.upsert(DOCUMENT_HASHES, documents.file_hashes(unread))
+
+    checked = materialize(documents.checked_uploads(uploads(), warehouse.read(DOCUMENT_HASHES), max_tokens))
     chunks = documents.cut_chunks(checked.where("error is null"), max_tokens).selectExpr("*", "chunk_index as position")
-    warehouse.refresh(CHUNKS, _embedded(warehouse, chunks, "chunk_text", model), scope=checked.select("document_id"))
-    return warehouse.upsert(DOCUMENTS, checked).selectExpr(
+    warehouse.upsert(CHUNKS, _embedded(warehouse, chunks, "chunk_text", model), replacing=checked.select("document_id"))
+    return warehouse.upsert(INGESTED_DOCUMENTS, checked).selectExpr(
         "document_id",
         "size_bytes",
         "file_hash",
@@ -100,8 +116,8 @@ def retire_documents(
     """Take documents out of every search by marking them inactive, and return them. Nothing is deleted."""
     warehouse = Warehouse(spark, source, target)
     named = warehouse.read(DOCUMENTS).where("is_active").where(F.col("document_uuid").isin(*document_uuids))
-    retired = warehouse.upsert(DOCUMENTS, named.withColumn("is_active", F.lit(False)))
-    return retired.select("document_id", "document_uuid")
+    warehouse.upsert(RETIRED_DOCUMENTS, named.withColumn("is_active", F.lit(False)))
+    return named.select("document_id", "document_uuid")
 
 
 def chunk_documents(
@@ -163,16 +179,27 @@ def retrieval_stats(spark: SparkSession, source: str, target: str | None = None)
     return vector_search.passage_stats(Warehouse(spark, source, target).read(EVENTS), found)
 
 
-def _by_list(listed: DataFrame) -> DataFrame:
-    """Chunks laid out so that a file holds few lists, and within a list a tenant's chunks lie together."""
+def _save_lists(warehouse: Warehouse, listed: DataFrame, centres: DataFrame) -> DataFrame:
+    """Write the chunks so that a file holds few lists, and within a list a tenant's chunks lie together."""
     one_list = [*vector_index.INDEX, "list_id"]
-    return listed.hint("rebalance", *one_list).sortWithinPartitions(*one_list, "organization_id")
+    stamped = listed.withColumn("training_id", centres.agg(F.max("training_id")).scalar())
+    return warehouse.replace(INDEX_LISTS, stamped.hint("rebalance", *one_list).sortWithinPartitions(*one_list, "organization_id"))
 
 
 def _train(warehouse: Warehouse, lists: int = vector_index.LISTS, seed: int = 0) -> DataFrame:
-    chunks = _vectors(warehouse)
-    centres = warehouse.replace(INDEX_CENTRES, vector_index.train(chunks, lists, seed))
-    return warehouse.replace(INDEX_LISTS, _by_list(vector_index.assign(chunks, centres)))
+    chunks = materialize(vector_search.comparable(_vectors(warehouse)))
+    learnt = vector_index.train(chunks, lists, seed).withColumn("training_id", F.lit(uuid.uuid4().hex))
+    centres = warehouse.replace(INDEX_CENTRES, learnt)
+    return _save_lists(warehouse, vector_index.assign(chunks, centres), centres)
+
+
+def _current_lists(warehouse: Warehouse, seed: int = 0) -> DataFrame:
+    """All present chunks in their lists under the saved centres, which are trained first if there are none."""
+    if not warehouse.exists(INDEX_CENTRES):
+        return _train(warehouse, seed=seed)
+    centres = warehouse.read(INDEX_CENTRES)
+    saved = warehouse.read(INDEX_LISTS).where(F.col("training_id") == centres.agg(F.max("training_id")).scalar())
+    return vector_index.current_lists(_vectors(warehouse), saved, centres)
 
 
 def train_vector_index(
@@ -180,25 +207,25 @@ def train_vector_index(
 ) -> DataFrame:
     """Cluster the chunk vectors into ``lists``, so that a search can skip most of them. Returns each chunk's list.
 
-    Writes ``vector_index_centres``, and the chunks grouped by list to ``vector_index_lists``. The two
-    belong together, so a training that was cut short has to be run again before the next search.
+    Writes ``vector_index_centres``, and the chunks grouped by list to ``vector_index_lists``. Both carry
+    the id of their training, so lists are never used with the centres of another.
     """
     return _train(Warehouse(spark, source, target), lists, seed).select(_LIST_COLUMNS)
 
 
 def update_vector_index(spark: SparkSession, source: str, target: str | None = None, *, seed: int = 0) -> DataFrame:
-    """Assign new and changed chunks to the saved centres, drop those that are gone, and return the assigned.
+    """Carry revised documents into the saved index without training it again, and say what became of each chunk.
 
-    Only an embedding model that has no centres yet is trained.
+    A document's latest row in ``kb_document_revisions`` is its new state. Only added and changed chunks are
+    compared with the centres. A chunk whose model and vector length have no index is reported without a list.
     """
     warehouse = Warehouse(spark, source, target)
-    chunks, listed = vector_search.comparable(_vectors(warehouse)), warehouse.read(INDEX_LISTS)
-    fresh = materialize(chunks.join(listed, [*INDEX_LISTS.key, "embedding_model", "embedding"], "left_anti"))
-    untrained = fresh.join(warehouse.read(INDEX_CENTRES).where("list_id = 0"), vector_index.INDEX, "left_anti")
-    warehouse.upsert(INDEX_CENTRES, vector_index.train(untrained, seed=seed))
-    assigned = _by_list(vector_index.assign(fresh, warehouse.read(INDEX_CENTRES)))
-    gone = listed.join(chunks, list(INDEX_LISTS.key), "left_anti")
-    return warehouse.upsert(INDEX_LISTS, assigned, withdraw=gone).select(_LIST_COLUMNS)
+    before = _current_lists(warehouse, seed)
+    centres, revised = warehouse.read(INDEX_CENTRES), documents.latest_revisions(warehouse.read(DOCUMENT_REVISIONS))
+    relisted = vector_index.current_lists(documents.stored_chunks(revised, fields=documents.VECTOR_FIELDS), before, centres)
+    after = relisted.union(before.join(revised, "document_id", "left_anti").select(relisted.columns))
+    _save_lists(warehouse, after.where("list_id is not null"), centres)
+    return vector_index.list_changes(before, after, centres)
 
 
 def approximate_vector_search(
@@ -212,13 +239,10 @@ def approximate_vector_search(
 ) -> DataFrame:
     """Answer each search from the nearest lists only, which misses few of the best chunks and reads far fewer.
 
-    The index saved under the target is reused, and trained first if there is none. Each request
-    reads its ``probes`` nearest lists, and further ones until it has ``min_candidates`` chunks.
+    The index saved under the target is reused, and trained first if there is none. Chunks that are new or
+    changed since are assigned to its lists on the way. Each request reads its ``probes`` nearest lists, and
+    further ones until it has ``min_candidates`` chunks.
     """
     warehouse = Warehouse(spark, source, target)
-    if warehouse.exists(INDEX_LISTS):
-        active = warehouse.read(DOCUMENTS).where("is_active")
-        listed = warehouse.read(INDEX_LISTS).join(active, "document_id", "left_semi")
-    else:
-        listed = _train(warehouse)
+    listed = _current_lists(warehouse)
     return vector_index.search(_requests(warehouse), listed, warehouse.read(INDEX_CENTRES), k, probes, min_candidates)

@@ -8,43 +8,45 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callweave.amendments import RUN_CLOSURES, RUN_COSTS, STORED_TRANSCRIPTS, TRANSCRIPTS
 from callweave.functions.columns import zero_filled
 from callweave.functions.times import Instant
 from callweave.models import LanguageModel
-from callweave.operators import contexts, conversations, lifecycle, runs
+from callweave.operators import chats, contexts, conversations, lifecycle, metrics, runs
 from callweave.plans import billing
 from callweave.plans.reviews import REVIEW_DECISIONS, STAND_IN, review
 from callweave.sources.files import write_text_files
+from callweave.sources.folders import materialize
 from callweave.sources.tables import DEFINITIONS, EVENTS, RUNS, WORKFLOWS, Table
 from callweave.sources.warehouse import RecentCalls, Warehouse
 
-__all__ = ["close_calls", "complete_runs", "export_transcripts", "webhook_outbox"]
+__all__ = ["backfill_conversations", "close_calls", "complete_runs", "export_transcripts", "webhook_outbox"]
 
 EVENT_LOGS = Table(
     "run_event_logs",
+    ("run_id", "position"),
+    """run_id bigint, position int, spoken_time timestamp, seq int, event_type string, ts timestamp, turn int,
+    node_id string, node_name string, final boolean, text string, function_name string, tool_call_id string,
+    arguments string, result string, ttfb_seconds double, latency_seconds double, model string, error string,
+    fatal boolean""",
+    "run_id",
+)
+STORED_METRICS = Table(
+    "stored_conversation_metrics",
     ("run_id",),
-    """run_id bigint, event_count bigint, has_user_speech boolean,
-    events array<struct<spoken_time: timestamp, seq: int, event_type: string, ts: timestamp, turn: int,
-        node_id: string, node_name: string, final: boolean, text: string, function_name: string,
-        tool_call_id: string, arguments: string, result: string, ttfb_seconds: double,
-        latency_seconds: double, model: string, error: string, fatal: boolean>>""",
+    """run_id bigint, source string, event_count bigint, turn_count int, avg_latency_seconds double,
+    max_latency_seconds double, avg_ttfb_seconds double""",
+    "run_id",
 )
 DISPOSITION_CODES = Table(
     "workflow_dispositions",
     ("workflow_id", "disposition"),
     "workflow_id bigint, disposition string, first_run_id bigint, first_seen_at timestamp",
-    append_only=True,
-)
-TRANSCRIPTS = Table(
-    "transcript_index",
-    ("run_id",),
-    "run_id bigint, file_key string, line_count bigint, transcript string, write_error string",
 )
 OUTBOX = Table(
     "webhook_outbox",
     ("run_id", "node_id"),
     "run_id bigint, node_id string, url string, method string, headers string, body string",
-    append_only=True,
     file_format="json",
 )
 
@@ -54,29 +56,23 @@ def close_calls(
 ) -> DataFrame:
     """Turn each call's raw events into its permanent record, with an ordered log and its final tags.
 
-    Logs go to ``run_event_logs``, the runs are written as completed with their tags, and outcome
+    Events go to ``run_event_logs``, and ``run_closures`` completes the runs with their tags. Outcome
     codes that a workflow has not had before are added to ``workflow_dispositions``.
     """
     warehouse = RecentCalls(spark, source, target, since)
     calls = warehouse.spread(RUNS)
     logs = warehouse.upsert(EVENT_LOGS, lifecycle.event_logs(warehouse.read(EVENTS), calls))
-    closed = lifecycle.closed_runs(calls, logs)
-    warehouse.insert_absent(DISPOSITION_CODES, runs.first_uses(warehouse.upsert(RUNS, closed)))
-    return closed.select("run_id", "event_count", "has_user_speech", "call_tags")
+    closed = warehouse.upsert(RUN_CLOSURES, lifecycle.closed_runs(calls, logs))
+    warehouse.insert_absent(DISPOSITION_CODES, runs.first_uses(calls.join(closed, "run_id", "left_semi")))
+    return closed
 
 
-def _store_transcripts(warehouse: Warehouse, texts: DataFrame, report_errors: bool = False) -> DataFrame:
-    """Write those transcript ``texts`` that are new or changed, and record their keys on the runs."""
-    stored = warehouse.read(TRANSCRIPTS).where("write_error is null")
-    pending = texts.join(stored, ["run_id", "transcript"], "left_anti").withColumn("content", F.col("transcript"))
-    warehouse.upsert(TRANSCRIPTS, write_text_files(pending, warehouse.target, report_errors))
-
-    index = warehouse.read(TRANSCRIPTS)
-    keys = index.where("write_error is null").selectExpr("run_id", "file_key as transcript_key")
-    warehouse.upsert(
-        RUNS, warehouse.read(RUNS).where("transcript_key is null").drop("transcript_key").join(keys, "run_id")
-    )
-    return index
+def _store_transcripts(warehouse: Warehouse, index: Table, texts: DataFrame, report_errors: bool = False) -> None:
+    """Write those transcript ``texts`` that are new or changed, and enter them in the ``index`` that runs show."""
+    stored = warehouse.read(index).where("write_error is null")
+    hashed = texts.withColumn("transcript_hash", F.sha2("transcript", 256))
+    pending = hashed.join(stored, ["run_id", "transcript_hash"], "left_anti").withColumn("content", F.col("transcript"))
+    warehouse.upsert(index, write_text_files(pending, warehouse.target, report_errors))
 
 
 def export_transcripts(
@@ -88,7 +84,23 @@ def export_transcripts(
     calls that have gained events. Returns all stored transcripts.
     """
     warehouse = RecentCalls(spark, source, target, since)
-    return _store_transcripts(warehouse, conversations.transcripts(warehouse.read(EVENTS))).drop("write_error")
+    _store_transcripts(warehouse, TRANSCRIPTS, conversations.transcripts(warehouse.read(EVENTS)))
+    return warehouse.read(TRANSCRIPTS).drop("transcript_hash", "write_error")
+
+
+def backfill_conversations(
+    spark: SparkSession, source: str, target: str | None = None, *, since: Instant | None = None
+) -> DataFrame:
+    """Give text chats and older calls, which sent no live events, the transcript and metrics that other calls have.
+
+    Both come from the session or log that the run keeps. Transcripts are stored like those of
+    ``export_transcripts``, and metrics in ``stored_conversation_metrics``. A rerun replaces what has changed.
+    """
+    warehouse = RecentCalls(spark, source, target, since)
+    summaries = materialize(metrics.stored_summaries(chats.stored_events(warehouse.spread(RUNS))))
+    _store_transcripts(warehouse, STORED_TRANSCRIPTS, summaries.where("line_count > 0"))
+    warehouse.upsert(STORED_METRICS, summaries)
+    return summaries
 
 
 def _fill_outbox(warehouse: Warehouse) -> None:
@@ -123,7 +135,7 @@ def _completion_summary(warehouse: Warehouse, finished: DataFrame) -> DataFrame:
     )
     webhook_counts = warehouse.read(OUTBOX).groupBy("run_id").agg(F.count("*").alias("webhook_count"))
     summary = finished.select("run_id")
-    for stage in (transcripts, review_counts, webhook_counts, billing.as_doubles(warehouse.read(billing.RUN_COSTS))):
+    for stage in (transcripts, review_counts, webhook_counts, billing.as_doubles(warehouse.read(RUN_COSTS))):
         summary = summary.join(stage, "run_id", "left")
     counts = zero_filled("reviews_due", "reviews_skipped", "webhook_count")
     return summary.select("run_id", "transcript_key", *counts, "total_cost_usd", "charge_usd")
@@ -143,17 +155,17 @@ def complete_runs(
     Transcripts come first. Reviews precede webhooks, whose payloads can quote them, and costs come
     last because they include the reviews' tokens. What fails for one run is recorded with that run.
     If a whole stage fails, the later ones still run and the error is raised at the end. Every stage
-    does only what is still open, so the job can simply be started again. The ledger adds up all
-    calls settled so far, so the first run under a target should be one without ``since``.
+    does only what is still open, so the job can simply be started again. Calls from before ``since``
+    that have no cost yet are settled too, so the ledger is always whole.
     """
     warehouse = RecentCalls(spark, source, target, since)
     finished = runs.completed(warehouse.read(RUNS))
     texts = conversations.transcripts(warehouse.read(EVENTS)).join(finished, "run_id", "left_semi")
     stages = (
-        lambda: _store_transcripts(warehouse, texts, report_errors=True),
+        lambda: _store_transcripts(warehouse, TRANSCRIPTS, texts, report_errors=True),
         lambda: review(warehouse, model, seed),
         lambda: _fill_outbox(warehouse),
-        lambda: billing.settle_and_book(warehouse),
+        lambda: billing.settle_and_book(Warehouse(spark, source, warehouse.target), since),
     )
     failures = []
     for stage in stages:

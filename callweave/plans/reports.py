@@ -3,9 +3,11 @@
 from collections.abc import Mapping
 from dataclasses import replace
 from datetime import date
+from functools import reduce
+from operator import and_
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callweave.functions.times import Instant
@@ -39,14 +41,14 @@ TYPED_RUNS = Table(
     f"""{RUNS.schema}, organization_id bigint, disposition string, call_tags array<string>, phone_number string,
     caller_number string, called_number string, usage_seconds double, cost_seconds double, total_cost_usd double,
     bad_duration boolean, issues array<string>, run_date date""",
-    date_column="run_date",
+    partition_by="run_date",
 )
 DAILY_REPORTS = Table(
     "daily_reports",
     ("organization_id", "report_date", "section", "position"),
     """organization_id bigint, report_date date, section string, position int, label string, run_count bigint,
     percent double""",
-    date_column="report_date",
+    partition_by="report_date",
 )
 RUN_ISSUES = Table(
     "run_issues", ("run_id", "issue"), "run_id bigint, issue string, run_date date, organization_id bigint"
@@ -89,6 +91,17 @@ def _calls(warehouse: Warehouse, ingested: bool) -> DataFrame:
     return warehouse.read(TYPED_RUNS) if ingested else warehouse.spread(RUNS)
 
 
+def _variant(name: str, workflow_id: int | None, timezone: str | None) -> str:
+    """The name of an output for a single workflow or another zone, which must not replace the usual one."""
+    of_workflow = "" if workflow_id is None else f"_of_{workflow_id:d}"
+    return name + of_workflow + ("" if timezone is None else f"_in_{quote(timezone, safe='')}")
+
+
+def _having(**wanted) -> Column:
+    """Whether a row has these column values; a None stands for any."""
+    return reduce(and_, (F.col(name) == value for name, value in wanted.items() if value is not None), F.lit(True))
+
+
 def ingest_runs(
     spark: SparkSession, source: str, target: str | None = None, *, run_date: date | str | None = None
 ) -> DataFrame:
@@ -101,7 +114,7 @@ def ingest_runs(
     warehouse = Warehouse(spark, source, target)
     typed = runs.typed_runs(warehouse.spread(RUNS), warehouse.read(WORKFLOWS))
     loaded = warehouse.replace_dates(TYPED_RUNS, typed, only=run_date)
-    warehouse.refresh(RUN_ISSUES, loaded.withColumn("issue", F.explode("issues")), scope=loaded.select("run_date"))
+    warehouse.upsert(RUN_ISSUES, loaded.withColumn("issue", F.explode("issues")), replacing=loaded.select("run_date"))
     return loaded.select("run_id", "organization_id", "run_date", "is_completed", *runs.TYPED_FIELDS)
 
 
@@ -122,11 +135,8 @@ def daily_report(
     own. With ``ingested``, the runs are read from ``typed_runs``.
     """
     warehouse = Warehouse(spark, source, target)
-    calls, name = _calls(warehouse, ingested), DAILY_REPORTS.name
-    if workflow_id is not None:
-        calls, name = calls.where(F.col("workflow_id") == workflow_id), f"{name}_of_{workflow_id:d}"
-    if timezone is not None:
-        name = f"{name}_in_{quote(timezone, safe='')}"
+    calls = _calls(warehouse, ingested).where(_having(workflow_id=workflow_id))
+    name = _variant(DAILY_REPORTS.name, workflow_id, timezone)
     by_day = daily.local_runs(calls, warehouse.read(WORKFLOWS), warehouse.read(ORGANIZATIONS), report_date, timezone)
     return warehouse.replace_dates(replace(DAILY_REPORTS, name=name), daily.report(by_day), only=report_date)
 
@@ -137,21 +147,29 @@ def export_daily_run_detail(
     target: str | None = None,
     *,
     report_date: date | str | None = None,
+    organization_id: int | None = None,
+    workflow_id: int | None = None,
+    timezone: str | None = None,
     site_url: str = "",
     rows_per_file: int = exports.ROWS_PER_FILE,
 ) -> DataFrame:
     """Write the calls behind each daily report as CSV files under ``daily_run_detail``.
 
-    A record has the phone, outcome, seconds and a link to the run on ``site_url``.
+    A record has the phone, outcome, seconds and a link to the run on ``site_url``. An export of one day or
+    tenant leaves all other files alone. One for a single workflow or another zone has a folder of its own.
     """
     warehouse = Warehouse(spark, source, target)
-    detail = daily.run_detail(
-        warehouse.spread(RUNS), warehouse.read(WORKFLOWS), warehouse.read(ORGANIZATIONS), report_date
-    )
+    calls = warehouse.spread(RUNS).where(_having(workflow_id=workflow_id))
+    if organization_id is not None:
+        calls = runs.scope_to_organization(calls, warehouse.read(WORKFLOWS), organization_id)
+    detail = daily.run_detail(calls, warehouse.read(WORKFLOWS), warehouse.read(ORGANIZATIONS), report_date, timezone)
     detail = exports.numbered_detail(detail)
-    same_days = F.lit(True) if report_date is None else F.col("report_date") == date.fromisoformat(str(report_date))
     files.publish(
-        warehouse, DETAIL_FILES, exports.detail_files(detail, site_url, rows_per_file), "daily_run_detail", same_days
+        warehouse,
+        replace(DETAIL_FILES, name=_variant(DETAIL_FILES.name, workflow_id, timezone)),
+        exports.detail_files(detail, site_url, rows_per_file),
+        _variant("daily_run_detail", workflow_id, timezone),
+        _having(report_date=report_date and date.fromisoformat(str(report_date)), organization_id=organization_id),
     )
     return detail.select(
         "run_id", "organization_id", "report_date", "workflow_name", "phone_number", "disposition", "duration_seconds"
@@ -164,26 +182,29 @@ def export_run_reports(
     target: str | None = None,
     *,
     scope: str | None = None,
+    scope_id: int | None = None,
+    run_filters: Filters | None = None,
     start: Instant | None = None,
     end: Instant | None = None,
     rows_per_file: int = exports.ROWS_PER_FILE,
 ) -> DataFrame:
     """Write the spreadsheets that customers download for a campaign, agent or tenant, under ``run_reports``.
 
-    Each lists its runs from ``start`` to ``end``, newest first, with a column per extracted variable.
-    A ``scope`` of ``campaign``, ``workflow`` or ``organization`` exports only that kind of report.
+    Each lists its runs from ``start`` to ``end`` that meet ``run_filters``, newest first, with a column per
+    extracted variable. A ``scope`` of ``campaign``, ``workflow`` or ``organization`` exports only that kind
+    of report, and with a ``scope_id`` only that one, leaving all other files alone.
     """
-    scopes = exports.SCOPES if scope is None else (scope,)
+    if scope is None and scope_id is not None:
+        raise ValueError("A scope_id needs its scope.")
     warehouse = Warehouse(spark, source, target)
-    in_range = filters.created_between(warehouse.spread(RUNS), start, end)
-    reports = exports.run_reports(in_range, warehouse.read(WORKFLOWS), scopes)
-    files.publish(
-        warehouse,
-        REPORT_FILES,
-        exports.report_files(reports, rows_per_file),
-        "run_reports",
-        F.col("scope").isin(*scopes),
-    )
+    workflows, calls = warehouse.read(WORKFLOWS), filters.created_between(warehouse.spread(RUNS), start, end)
+    if scope_id is not None and scope == "organization":
+        calls = runs.scope_to_organization(calls, workflows, scope_id)
+    elif scope_id is not None:
+        calls = calls.where(F.col(f"{scope}_id") == scope_id)
+    reports = exports.run_reports(filters.matching_runs(calls, run_filters), workflows, [scope] if scope else exports.SCOPES)
+    replaced = _having(scope=scope, scope_id=scope_id)
+    files.publish(warehouse, REPORT_FILES, exports.report_files(reports, rows_per_file), "run_reports", replaced)
     return reports.select(
         "scope",
         "scope_id",

@@ -4,14 +4,19 @@ Each takes the ``model`` as a parameter and uses an offline stand-in without one
 in ``model_replies`` before anything is made of them, so a restart asks only what is still open.
 """
 
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callweave import amendments
 from callweave.functions import strings
 from callweave.functions.times import Instant
 from callweave.models import KeywordModel, LanguageModel
-from callweave.operators import annotations, conversations, extraction, inference, metrics, reviews
-from callweave.operators.scaling import lookup
+from callweave.operators import annotations, chats, conversations, extraction, inference, metrics, reviews
+from callweave.operators.scaling import lookup, top_per_group
 from callweave.sources.folders import materialize
 from callweave.sources.tables import DEFINITIONS, EVENTS, RUNS, Table
 from callweave.sources.warehouse import RecentCalls, Warehouse
@@ -22,13 +27,14 @@ __all__ = [
     "qa_eligibility",
     "qa_tag_rollup",
     "review_calls",
+    "review_stored_conversations",
     "summarize_nodes",
     "summarize_prior_conversation",
 ]
 
 STAND_IN = KeywordModel()
 
-MODEL_REPLIES = Table("model_replies", ("prompt_hash",), inference.REPLY_SCHEMA)
+MODEL_REPLIES = Table("model_replies", ("prompt_hash", "attempt"), f"{inference.REPLY_SCHEMA}, attempt string")
 PRIOR_SUMMARIES = Table(
     "prior_conversation_summaries",
     ("run_id", "position"),
@@ -39,6 +45,7 @@ REVIEW_DECISIONS = Table(
     ("run_id", "qa_node_id"),
     """run_id bigint, qa_node_id string, skip_reason string, sample_rate int, sampled boolean, is_reviewed boolean,
     definition_id bigint, created_at timestamp""",
+    "run_id",
 )
 CALL_REVIEWS = Table(
     "call_reviews",
@@ -46,6 +53,34 @@ CALL_REVIEWS = Table(
     """run_id bigint, qa_node_id string, position int, node_id string, transcript string, sampled boolean,
     tags array<string>, score double, summary string, sentiment string, error string,
     node_name string, prompt_tokens bigint, completion_tokens bigint""",
+    "run_id",
+)
+STORED_DECISIONS = replace(REVIEW_DECISIONS, name="stored_review_decisions")
+STORED_REVIEWS = replace(CALL_REVIEWS, name="stored_conversation_reviews")
+
+
+@dataclass(frozen=True)
+class Reviewer:
+    """One kind of review: where its segments come from, its tables, and the processor that its tokens are billed under."""
+
+    segments: Callable[[Warehouse, DataFrame], DataFrame]
+    decisions: Table
+    grades: Table
+    verdicts: Table
+    processor: str
+
+
+def _live_segments(warehouse: Warehouse, due: DataFrame) -> DataFrame:
+    return metrics.segment_transcripts(warehouse.read(EVENTS).join(due, "run_id", "left_semi"))
+
+
+def _stored_segments(warehouse: Warehouse, due: DataFrame) -> DataFrame:
+    return metrics.stored_segment_transcripts(chats.stored_events(warehouse.spread(RUNS).join(due, "run_id", "left_semi")))
+
+
+LIVE_CALLS = Reviewer(_live_segments, REVIEW_DECISIONS, CALL_REVIEWS, amendments.RUN_REVIEWS, "CallReview")
+STORED_CONVERSATIONS = Reviewer(
+    _stored_segments, STORED_DECISIONS, STORED_REVIEWS, amendments.STORED_RUN_REVIEWS, "StoredReview"
 )
 
 
@@ -53,29 +88,32 @@ def _answered(warehouse: Warehouse, model: LanguageModel, rows: DataFrame, **pro
     """``rows`` with the model's answer to each of the named ``prompts``, asking only unsaved ones."""
     rows = materialize(rows)
     asked = rows.select(F.explode(F.array(*prompts.values())).alias("prompt"))
+    attempt = F.lit(uuid.uuid4().hex)
     for replies in inference.ask(asked, model, warehouse.read(MODEL_REPLIES)):
-        warehouse.upsert(MODEL_REPLIES, replies)
+        warehouse.append(MODEL_REPLIES, replies.withColumn("attempt", attempt))
+    # Earlier failures were asked again, and jobs that ran side by side may have saved the same reply.
+    saved = warehouse.read(MODEL_REPLIES).where(F.isnull("error") | (F.col("attempt") == attempt))
+    answers = top_per_group(saved, ["prompt_hash"], ["error", "attempt"], 1, "place").drop("attempt", "place")
     for name, prompt in prompts.items():
-        rows = inference.with_answer(rows, prompt, model, warehouse.read(MODEL_REPLIES), name)
+        rows = inference.with_answer(rows, prompt, model, answers, name)
     return rows
 
 
-def review(warehouse: Warehouse, model: LanguageModel, seed: int) -> DataFrame:
-    """Grade the calls that are due, store the verdicts on their runs, and return the graded segments."""
+def review(warehouse: Warehouse, model: LanguageModel, seed: int, reviewer: Reviewer = LIVE_CALLS) -> DataFrame:
+    """Grade the runs that are due, store the verdicts for them, and return the graded segments."""
     runs, definitions = warehouse.spread(RUNS), warehouse.spread(DEFINITIONS)
     nodes = materialize(reviews.review_nodes(definitions))
-    undecided = warehouse.upsert(REVIEW_DECISIONS, reviews.eligibility(runs, nodes, seed)).where("not is_reviewed")
+    undecided = warehouse.upsert(reviewer.decisions, reviews.eligibility(runs, nodes, seed)).where("not is_reviewed")
     due = undecided.where("skip_reason is null")
-    spoken = metrics.segment_transcripts(warehouse.read(EVENTS).join(due, "run_id", "left_semi")).join(due, "run_id")
+    spoken = reviewer.segments(warehouse, due).join(due, "run_id")
     segments = lookup(spoken, reviews.node_descriptions(definitions), ["definition_id", "node_id"], "left")
     of_node, of_prior = (F.when(F.col("sampled"), prompt) for prompt in (reviews.node_prompt(), reviews.prior_prompt()))
-    summarized = _answered(warehouse, model, segments, of_node=of_node, of_prior=of_prior).withColumns(
-        {"node_summary": F.coalesce("stored_summary", "of_node.reply"), "prior_summary": F.col("of_prior.reply")}
-    )
+    summarized = _answered(warehouse, model, segments, of_node=of_node, of_prior=of_prior)
     answered = _answered(warehouse, model, reviews.review_prompts(summarized, nodes), answer=F.col("prompt"))
-    graded = warehouse.upsert(CALL_REVIEWS, reviews.grades(answered))
-    warehouse.upsert(RUNS, reviews.with_reviews(runs, undecided, graded, model.name))
-    return graded
+    graded = warehouse.upsert(reviewer.grades, reviews.grades(answered))
+    stored = warehouse.read(reviewer.verdicts)
+    warehouse.upsert(reviewer.verdicts, reviews.with_reviews(stored, undecided, graded, model.name, reviewer.processor))
+    return graded.drop("node_name", "prompt_tokens", "completion_tokens")
 
 
 def qa_eligibility(spark: SparkSession, source: str, target: str | None = None, *, seed: int = 0) -> DataFrame:
@@ -104,8 +142,23 @@ def review_calls(
     step is for, and one of what was said before it. Results and their tags go into the runs'
     annotations. A failed model call gives a row with an ``error``, not a failed job.
     """
-    graded = review(RecentCalls(spark, source, target, since), model, seed)
-    return graded.drop("node_name", "prompt_tokens", "completion_tokens")
+    return review(RecentCalls(spark, source, target, since), model, seed)
+
+
+def review_stored_conversations(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    model: LanguageModel = STAND_IN,
+    seed: int = 0,
+    since: Instant | None = None,
+) -> DataFrame:
+    """Grade text chats and older calls, which sent no live events, as ``review_calls`` grades the others.
+
+    Their events come from the session or log that the run keeps. A chat is graded as one segment.
+    """
+    return review(RecentCalls(spark, source, target, since), model, seed, STORED_CONVERSATIONS)
 
 
 def summarize_nodes(
@@ -120,7 +173,8 @@ def summarize_nodes(
     unsummarized = reviews.node_descriptions(definitions).where("request is not null")
     answered = _answered(warehouse, model, unsummarized, answer=reviews.node_prompt())
     answered = answered.withColumn("summary", strings.or_empty("answer.reply"))
-    warehouse.upsert(DEFINITIONS, reviews.with_node_summaries(definitions, answered.where("answer.error is null")))
+    summarized = reviews.with_node_summaries(definitions, answered.where("answer.error is null"))
+    warehouse.amend(amendments.SUMMARIZED_GRAPHS, summarized)
     return answered.select("definition_id", "node_id", "request", "summary")
 
 
@@ -158,7 +212,8 @@ def extract_call_variables(
         runs, warehouse.spread(DEFINITIONS), conversations.histories(warehouse.read(EVENTS))
     )
     values = materialize(extraction.extracted_values(_answered(warehouse, model, prompts, answer=F.col("prompt"))))
-    warehouse.upsert(RUNS, extraction.with_extracted(runs, values))
+    stored = warehouse.read(amendments.RUN_VARIABLES)
+    warehouse.upsert(amendments.RUN_VARIABLES, extraction.with_extracted(stored, values))
     return values
 
 

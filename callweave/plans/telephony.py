@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callweave import amendments
 from callweave.functions import addresses
 from callweave.functions.times import SNAPSHOT, Instant
 from callweave.operators import carriers, routing, versions
@@ -31,12 +32,12 @@ __all__ = [
     "routing_conflicts",
 ]
 
-SET_ASIDE_WEBHOOKS = Table("set_aside_webhooks", WEBHOOKS.key, f"{WEBHOOKS.schema}, reason string")
+UNREADABLE_CALLBACKS = Table("unreadable_callbacks", WEBHOOKS.key, f"{WEBHOOKS.schema}, reason string", "webhook_id")
+UNROUTED_CALLS = Table("unrouted_calls", WEBHOOKS.key, UNREADABLE_CALLBACKS.schema, "webhook_id")
 DEFAULT_CARRIERS = Table(
     "default_carrier_configs",
     ("organization_id",),
     "organization_id bigint, carrier_config_id bigint, provider string, account_id string",
-    append_only=True,
 )
 
 
@@ -68,11 +69,11 @@ def list_phone_numbers(spark: SparkSession, source: str, target: str | None = No
 def normalize_callbacks(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Translate every carrier's status callbacks into the same columns and status words.
 
-    Later jobs then need to know no carrier. Unreadable callbacks go to ``set_aside_webhooks``.
+    Later jobs then need to know no carrier. Unreadable callbacks go to ``unreadable_callbacks``.
     """
     warehouse = Warehouse(spark, source, target)
     webhooks = warehouse.spread(WEBHOOKS)
-    warehouse.insert_absent(SET_ASIDE_WEBHOOKS, carriers.unreadable(webhooks, "status"))
+    warehouse.insert_absent(UNREADABLE_CALLBACKS, carriers.unreadable(webhooks, "status"))
     return carriers.callbacks(webhooks)
 
 
@@ -85,22 +86,20 @@ def route_inbound_calls(spark: SparkSession, source: str, target: str | None = N
     """Decide which tenant's agent answers each incoming call, from its account and the number dialled.
 
     Each routed webhook becomes one new inbound run. Unreadable and unrouted ones are kept with
-    their reason in ``set_aside_webhooks``, and leave it when a later run can route them.
+    their reason in ``unrouted_calls``, and leave it when a later run can route them.
     """
     warehouse = Warehouse(spark, source, target)
     webhooks = warehouse.read(WEBHOOKS).where("kind = 'inbound'")
     calls = materialize(routing.route(carriers.inbound_calls(webhooks), warehouse.read(PHONE_NUMBERS)))
 
     live = versions.resolve(warehouse.read(WORKFLOWS), warehouse.read(DEFINITIONS)).where("not use_draft")
-    warehouse.upsert(RUNS, routing.new_inbound_runs(calls, warehouse.read(RUNS), live))
+    warehouse.append(amendments.INBOUND_RUNS, routing.new_inbound_runs(calls, warehouse.read(RUNS), live))
     is_routed = F.col("outcome") == "routed"
     unrouted = (
         webhooks.join(calls.where(~is_routed).selectExpr("webhook_id", "outcome as reason"), "webhook_id").distinct()
     )
-    resolved = warehouse.read(SET_ASIDE_WEBHOOKS).join(calls.where(is_routed), "webhook_id", "left_semi")
-    warehouse.upsert(
-        SET_ASIDE_WEBHOOKS, carriers.unreadable(webhooks, "inbound").unionByName(unrouted), withdraw=resolved
-    )
+    set_aside = carriers.unreadable(webhooks, "inbound").unionByName(unrouted)
+    warehouse.upsert(UNROUTED_CALLS, set_aside, replacing=calls.where(is_routed).select("webhook_id"))
     return calls.select("webhook_id", "called_address", "outcome", "number_id", "organization_id", "workflow_id")
 
 
@@ -128,11 +127,12 @@ def migrate_number_directory(
     config_id, defaults = "carrier_config_id", warehouse.read(DEFAULT_CARRIERS)
     taken = defaults.select(config_id).union(numbers.select(config_id)).union(campaigns.select(config_id))
     unconfigured = routing.legacy_accounts(organizations).join(defaults, "organization_id", "left_anti")
-    warehouse.upsert(DEFAULT_CARRIERS, with_new_ids(unconfigured, config_id, ["organization_id"], taken))
+    warehouse.append(DEFAULT_CARRIERS, with_new_ids(unconfigured, config_id, ["organization_id"], taken))
 
     defaults = warehouse.read(DEFAULT_CARRIERS)
-    warehouse.upsert(PHONE_NUMBERS, routing.directory_rows(proposed, defaults, numbers, as_of))
-    warehouse.upsert(CAMPAIGNS, campaigns.where(F.isnull(config_id)).drop(config_id).join(defaults, "organization_id"))
+    warehouse.append(amendments.MIGRATED_NUMBERS, routing.directory_rows(proposed, defaults, numbers, as_of))
+    pointed = campaigns.where(F.isnull(config_id)).drop(config_id).join(defaults, "organization_id")
+    warehouse.upsert(amendments.CAMPAIGN_CARRIERS, pointed)
     return proposed
 
 

@@ -15,6 +15,8 @@ TUNING_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # JSON compresses so well that a small shuffle block can still be a lot of work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
+    # Cut a group to its top rows before the shuffle however many are asked for, not just up to 1,000.
+    "spark.sql.optimizer.windowGroupLimitThreshold": str(2**31 - 1),
 }
 
 # For sessions that the library starts itself.

@@ -4,8 +4,9 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from fnmatch import fnmatchcase
 from functools import partial
-from urllib.parse import unquote, urlparse
 
 import pyarrow as pa
 from pyarrow import fs
@@ -16,46 +17,87 @@ from callweave.sources import folders
 from callweave.sources.tables import STORED_FILES, Table
 from callweave.sources.warehouse import Warehouse
 
-# The file names under which each kind of stored file is kept.
-FILE_PATTERNS = {
-    "contact_list": "*.csv",
-    "help_nav": "nav.json",
-    "help_page": "*.md",
-    "speech_capture": "*.json",
-    "name_counts": "year*.txt",
-    "name_overrides": "overrides.txt",
-}
+# The kinds of stored file that are told by their name. In a folder, every other file is of the kind asked for.
+FILE_NAMES = {"help_nav": "nav.json", "name_overrides": "overrides.txt"}
+_COMPANIONS = {"help_page": "help_nav", "name_counts": "name_overrides"}
 
+_LISTING = "file_key string, modified_at timestamp, size_bytes bigint"
+_BATCH_BYTES = 8 * 1024 * 1024
+# An object store answers each request slowly, but many at once.
+_WRITES_AT_ONCE = 16
 
-def read_binary_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """One row per file under ``folder``: its key relative to it, time, size and bytes.
 
-    Spark opens a file only if ``content`` is selected, and tests filters on the size first. It
-    passes over empty files and those whose names start with a dot or an underscore.
+def _located(uri: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
+
+
+def _list_batches(root_uri: str, pattern: str, deep: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The entries, with each folder, which has no size, replaced by what it holds."""
+    file_system, root = _located(root_uri)
+    for batch in batches:
+        yield batch.filter(batch["size_bytes"].is_valid())
+        for key in batch["file_key"].filter(batch["size_bytes"].is_null()).to_pylist():
+            entries = [
+                {"file_key": posixpath.relpath(one.path, root), "modified_at": one.mtime, "size_bytes": one.size}
+                for one in file_system.get_file_info(fs.FileSelector(posixpath.join(root, key), recursive=deep))
+                if not one.is_file or fnmatchcase(one.base_name.lower(), pattern.lower())
+            ]
+            yield pa.RecordBatch.from_pylist(entries, batch.schema)
+
+
+def _read_batches(root_uri: str, max_bytes: int | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, root = _located(root_uri)
+
+    def content(key: str, size: int) -> bytes | None:
+        if max_bytes is not None and size > max_bytes:
+            return None
+        with file_system.open_input_stream(f"{root}/{key}", compression=None) as stream:
+            return stream.read()
+
+    for batch in batches:
+        contents, held = [], 0
+        for end, row in enumerate(batch.to_pylist(), 1):
+            contents.append(content(row["file_key"], row["size_bytes"]))
+            held += row["size_bytes"]
+            if held >= _BATCH_BYTES or end == batch.num_rows:
+                yield batch[end - len(contents) : end].append_column("content", pa.array(contents, pa.binary()))
+                contents, held = [], 0
+
+
+def read_binary_files(spark: SparkSession, folder: str, max_bytes: int | None = None) -> DataFrame:
+    """One row per file under ``folder``: its key relative to it, time, size and ``content``.
+
+    The folder may end in a pattern such as ``/*.csv``, which names match in any case. A file beyond
+    ``max_bytes`` is listed but not opened. Executors list and read the files themselves, since Spark's own
+    sources silently pass over those that are empty or have a leading dot or underscore.
     """
-    root = unquote(urlparse(folders.qualified(spark, folder)).path).rstrip("/")
-    path_without_scheme = F.regexp_replace("path", r"\A[^/]*(//[^/]*)?", "")
+    folder, pattern = posixpath.split(folder) if "*" in posixpath.basename(folder) else (folder, "*")
+    root, tasks = folders.qualified(spark, folder), spark.sparkContext.defaultParallelism
     return (
-        spark.read.format("binaryFile")
-        .load(folder, recursiveFileLookup=True, pathGlobFilter=pattern)
-        .select(
-            F.substr(path_without_scheme, F.lit(len(root) + 2)).alias("file_key"),
-            F.col("modificationTime").alias("modified_at"),
-            F.col("length").alias("size_bytes"),
-            "content",
-        )
+        spark.createDataFrame([("", None, None)], _LISTING)
+        .mapInArrow(partial(_list_batches, root, pattern, False), _LISTING)
+        .repartition(tasks, "file_key")
+        .mapInArrow(partial(_list_batches, root, pattern, True), _LISTING)
+        .where("size_bytes is not null")
+        .repartition(tasks, "file_key")
+        .mapInArrow(partial(_read_batches, root, max_bytes), f"{_LISTING}, content binary")
     )
 
 
 def text_files(warehouse: Warehouse, kind: str, folder: str | None = None) -> DataFrame:
     """The ``file_key``, ``organization_id`` and ``content`` of every stored file of one kind.
 
-    They come from the stored-files table or, given ``folder``, from the UTF-8 files under it. The
-    table then only says which organization owns a key.
+    They come from the stored-files table or, given ``folder``, from all UTF-8 files under it. The table
+    then only says which organization owns a key.
     """
     stored = warehouse.spread(STORED_FILES).where(F.col("kind") == kind)
     if folder is not None:
-        found = read_binary_files(warehouse.spark, folder, FILE_PATTERNS[kind])
+        name = F.lower(F.substring_index("file_key", "/", -1))
+        if kind in FILE_NAMES:
+            named = re.sub(r"(/[^/]*\*[^/]*)?\Z", f"/*{FILE_NAMES[kind]}", folder, count=1)
+            found = read_binary_files(warehouse.spark, named).where(name == FILE_NAMES[kind])
+        else:
+            found = read_binary_files(warehouse.spark, folder).where(name != FILE_NAMES.get(_COMPANIONS.get(kind), ""))
         found = found.select("file_key", F.make_valid_utf8(F.col("content").cast("string")).alias("content"))
         stored = found.join(stored.drop("content"), "file_key", "left")
     return stored.select("file_key", "organization_id", "content")
@@ -74,17 +116,21 @@ def _write_file(file_system: fs.FileSystem, path: str, content: pa.Buffer) -> No
 
 
 def _write_batches(root_uri: str, report_errors: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, root = fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", root_uri))
-    for batch in batches:
-        errors = [None] * batch.num_rows
-        for row, (key, content) in enumerate(zip(batch["file_key"].to_pylist(), batch["content"], strict=True)):
-            try:
-                _write_file(file_system, f"{root}/{key}", content.as_buffer())
-            except OSError as error:
-                if not report_errors:
-                    raise
-                errors[row] = str(error)
-        yield batch.drop_columns("content").append_column("write_error", pa.array(errors, pa.string()))
+    file_system, root = _located(root_uri)
+
+    def error_of_write(key: str, content: pa.Scalar) -> str | None:
+        try:
+            _write_file(file_system, f"{root}/{key}", content.as_buffer())
+        except OSError as error:
+            if not report_errors:
+                raise
+            return str(error)
+        return None
+
+    with ThreadPoolExecutor(_WRITES_AT_ONCE) as pool:
+        for batch in batches:
+            errors = pa.array(pool.map(error_of_write, batch["file_key"].to_pylist(), batch["content"]), pa.string())
+            yield batch.drop_columns("content").append_column("write_error", errors)
 
 
 def write_text_files(files: DataFrame, folder: str, report_errors: bool = False) -> DataFrame:

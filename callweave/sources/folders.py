@@ -23,17 +23,17 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write to ``folder`` ran to its end."""
-    return exists(spark, f"{folder}/_SUCCESS")
+def make(spark: SparkSession, folder: str) -> None:
+    """Create ``folder`` unless it exists."""
+    file_system, path = _located(spark, folder)
+    file_system.mkdirs(path)
 
 
-def children(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in ``folder``; none if it does not exist."""
-    file_system, path = _located(spark, folder)
-    if not file_system.exists(path):
-        return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted relative paths under ``folder`` that fit a glob ``pattern``."""
+    file_system, path = _located(spark, f"{folder}/{pattern}")
+    found = (entry.getPath().toString() for entry in file_system.globStatus(path) or ())
+    return sorted("/".join(one.split("/")[-1 - pattern.count("/") :]) for one in found)
 
 
 def qualified(spark: SparkSession, location: str) -> str:
@@ -83,13 +83,13 @@ def source_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(index).computeStats().sizeInBytes()) for index in range(sources.size()))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """``rows`` computed once and read back from shared storage.
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """``rows`` computed once and read back from shared storage, optionally in a folder per value of one column.
 
     This cuts the lineage in a way that survives the loss of executors. Being Parquet, the result
     also gives later steps column pruning and a true size to plan their joins by.
     """
     spark = rows.sparkSession
     folder = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(folder)

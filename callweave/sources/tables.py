@@ -3,6 +3,7 @@
 A few columns are filled only by jobs of this library. An export that lacks them reads as null there.
 """
 
+import re
 from dataclasses import dataclass
 
 
@@ -10,17 +11,20 @@ from dataclasses import dataclass
 class Table:
     """A table's name, the columns that identify a row, and its schema in DDL.
 
-    A table is ``append_only`` if no key is ever written twice, which makes it cheaper to read. One
-    with a ``date_column`` is partitioned by it and changes a whole date at a time.
+    A written table may be partitioned by a date column, or by the ranges of an id column.
     """
 
     name: str
     key: tuple[str, ...]
     schema: str
-    append_only: bool = False
-    date_column: str | None = None
+    partition_by: str | None = None
     file_format: str = "parquet"
 
+    @property
+    def types(self) -> dict[str, str]:
+        """The type of each column."""
+        return dict(re.findall(r"(\w+) (\w+(?:\(.*?\)|<[^>]*>+)?)", self.schema))
+
 
 ORGANIZATIONS = Table(
     "organizations",
@@ -130,6 +134,10 @@ DOCUMENTS = Table(
     total_chunks int""",
 )
 
+DOCUMENT_REVISIONS = Table(
+    "kb_document_revisions", ("revision_id",), f"revision_id bigint, revised_at timestamp, {DOCUMENTS.schema}"
+)
+
 STORED_FILES = Table(
     "stored_files",
     ("file_key",),
@@ -148,5 +156,6 @@ EXPORTED = (
     PHONE_NUMBERS,
     PRICES,
     DOCUMENTS,
+    DOCUMENT_REVISIONS,
     STORED_FILES,
 )

@@ -1,42 +1,79 @@
-"""The tables that jobs read and update, as plain Parquet folders.
+"""The tables that jobs read and write, as partitioned folders of plain files.
 
-Parquet rows cannot be changed in place. So the exported tables in ``source`` are only read, and
-each update is a new numbered folder under ``target`` that holds just the changed rows::
+The exported tables in ``source`` are only read. Every table under ``target`` belongs to one job, so
+different jobs can run side by side. What a job has to say about exported rows goes into a narrow table
+of its own, and ``callweave.amendments`` states how that shows in the exported table.
 
-    target/queued_runs/000001-changes/
-    target/queued_runs/000002-snapshot/
-    target/queued_runs/000003-changes/
+A write adds rows to some partitions, or replaces them whole, by putting a new folder into each::
 
-A table reads as its export, if it has one, with these folders laid over it by key or by date. A
-snapshot stands for all folders before it. A folder counts only once Spark has marked it complete,
-so a job that dies while writing changes nothing. Nothing is ever deleted. One job at a time may
-write to a table.
+    target/run_costs/bucket=3/write=000007-5e1f09aa-all/
+    target/callback_log/bucket=3/write=000008-91c2d0b4-more/
+
+A partition is its newest ``all`` folder and the ``more`` folders after it, so a read is a plain scan
+of few folders. Nothing is deleted, and a write counts only once it is marked under ``_complete``, so a
+job that dies changes nothing and a running reader is never disturbed.
 """
 
+import uuid
+from collections import defaultdict
+from collections.abc import Iterable
+from dataclasses import dataclass
 from datetime import date
 from functools import reduce
+from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from callweave import session
+from callweave.amendments import Amendment, amendments_of
 from callweave.functions import times
 from callweave.sources import folders
 from callweave.sources.tables import EVENTS, EXPORTED, RUNS, Table
 
 EXPORT_FORMATS = ("parquet", "orc", "json")
 
+# Ids are partitioned by ranges, since those that change together were given out together. The ranges
+# take turns in a fixed number of buckets.
+BUCKETS = 4096
+_RANGE_BITS = defaultdict(lambda: 16, campaign_id=8, organization_id=8)
+# A bucket with this many folders is rewritten as one instead of being added to.
+MAX_FOLDERS = 8
+
 _BYTES_WORTH_A_TASK = 256 * 1024
 _BYTES_PER_SPLIT = 12 * 1024 * 1024
 
-_CHANGES = "changes"
-_SNAPSHOT = "snapshot"
-_WITHDRAWN = "_withdrawn"
+_ALL, _MORE = "all", "more"
+# The names of the folders that make up each of some partitions.
+_Layout = dict[str, list[str]]
+
+
+def _range_number(column: str) -> Column:
+    """The range that an id lies in; a null counts as 0."""
+    return F.shiftright(F.coalesce(column, F.lit(0)), _RANGE_BITS[column])
+
 
+@dataclass(frozen=True)
+class IdRanges:
+    """The ranges of an id ``column`` that some rows touch, by their ``numbers``."""
 
-def _remaining(changes: DataFrame) -> DataFrame:
-    return changes.where(F.isnull(_WITHDRAWN)).drop(_WITHDRAWN)
+    column: str
+    numbers: list[int]
+
+    @classmethod
+    def of(cls, rows: DataFrame, column: str) -> "IdRanges | None":
+        """The ranges of ``rows``; None, which narrows nothing, if they are too many to be worth listing."""
+        found = rows.select(_range_number(column)).distinct().take(BUCKETS // 8)
+        return cls(column, sorted(number for (number,) in found)) if len(found) < BUCKETS // 8 else None
+
+    def contain(self) -> Column:
+        """Whether a row lies in the ranges, in a form by which Parquet's statistics rule out other files."""
+        bits, spans = _RANGE_BITS[self.column], [f"{self.column} is null" if 0 in self.numbers else "false"]
+        for _, adjacent in groupby(enumerate(self.numbers), lambda placed: placed[1] - placed[0]):
+            numbers = [number for _, number in adjacent]
+            spans.append(f"{self.column} between {numbers[0] << bits}L and {(numbers[-1] + 1 << bits) - 1}L")
+        return F.expr(" or ".join(spans))
 
 
 def _conformed(table: Table, rows: DataFrame) -> DataFrame:
@@ -44,6 +81,24 @@ def _conformed(table: Table, rows: DataFrame) -> DataFrame:
     return rows.to(StructType.fromDDL(table.schema))
 
 
+def _level(table: Table) -> str:
+    return "date" if table.types.get(table.partition_by) == "date" else "bucket"
+
+
+def _partition(table: Table) -> Column:
+    """The partition that a row belongs to."""
+    name = table.partition_by
+    if _level(table) == "date":
+        return F.col(name)
+    return F.pmod(_range_number(name), F.lit(BUCKETS)) if name else F.lit(0)
+
+
+def _touched(table: Table, *changes: DataFrame) -> list[str]:
+    """The partitions that the rows of ``changes`` belong to."""
+    values = reduce(DataFrame.union, (rows.select(_partition(table)) for rows in changes))
+    return [f"{_level(table)}={value}" for (value,) in values.distinct().collect()]
+
+
 class Warehouse:
     """The exported tables in ``source`` together with everything written under ``target``.
 
@@ -54,6 +109,7 @@ class Warehouse:
         self.spark = session.configure(spark)
         self.source = source
         self._target = target
+        self._known_complete = set()
 
     @property
     def target(self) -> str:
@@ -68,21 +124,23 @@ class Warehouse:
 
     def exists(self, table: Table) -> bool:
         """Whether ``table`` is exported or has been written."""
-        return table in EXPORTED or bool(self._versions(table))
-
-    def read(self, table: Table) -> DataFrame:
-        """The current rows of ``table``; none if it is neither exported nor written yet."""
-        versions = self._versions(table)
-        if not versions:
-            return self._exported(table)
-        if table.append_only:
-            return self._load(table, *versions)
-        if table.date_column:
-            return self._latest_dates(table, versions)
-        changes = self._latest_changes(table, versions)
-        if table not in EXPORTED:
-            return _remaining(changes)
-        return _remaining(changes).unionByName(self._exported(table).join(changes, list(table.key), "left_anti"))
+        if table in EXPORTED:
+            return self._export_format(table) is not None
+        return self._target is not None and folders.exists(self.spark, self.path(f"{table.name}/_complete"))
+
+    def read(self, table: Table, within: IdRanges | None = None, beneath: Amendment | None = None) -> DataFrame:
+        """The current rows of ``table``, or just those ``within`` some ranges; none if it is not written yet.
+
+        An exported table is shown with its amendments, or with only those that apply before ``beneath``.
+        """
+        if table in EXPORTED:
+            rows = self._exported(table)
+            for amendment in amendments_of(table, beneath):
+                if layout := self._layout_within(amendment, within):
+                    rows = amendment.applied(rows, self._load(amendment, layout))
+        else:
+            rows = self._load(table, self._layout_within(table, within))
+        return rows.where(within.contain()) if within else rows
 
     def spread(self, table: Table) -> DataFrame:
         """``read`` for work that is heavy per row, such as parsing JSON.
@@ -95,69 +153,80 @@ class Warehouse:
 
     def stream(self, table: Table, files_per_batch: int | None = None, spread: bool = False) -> DataFrame:
         """The export of ``table`` as a stream of its files, oldest first, optionally as ``spread`` gives it."""
-        export_format = self._export_format(table)
+        size, export_format = folders.source_bytes(self._exported(table)), self._export_format(table)
         reader = self.spark.readStream.format(export_format).schema(table.schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # As a glob, the path may name a single file as well as a folder.
         rows = reader.load(f"{self.source}/{{{table.name}.{export_format}}}")
-        return self._dealt_out(table, rows, folders.source_bytes(self._exported(table))) if spread else rows
-
-    def upsert(self, table: Table, rows: DataFrame, withdraw: DataFrame | None = None) -> DataFrame:
-        """Insert or replace ``rows`` by key and return them as written.
-
-        The keys in ``withdraw``, which must not be among ``rows``, leave the table in the same step.
-        """
-        if withdraw is None:
-            return self._load(table, self._write(table, _conformed(table, rows), _CHANGES))
-        gone = withdraw.select(*table.key).withColumn(_WITHDRAWN, F.lit(True))
-        changes = _conformed(table, rows).unionByName(gone, allowMissingColumns=True)
-        return _remaining(self._latest_changes(table, [self._write(table, changes, _CHANGES)]))
+        return self._dealt_out(table, rows, size) if spread else rows
+
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add ``rows``, whose keys are new, and return them as stored."""
+        if not (table.partition_by and self.exists(table)):
+            return self._written(table, self._write(table, rows, _MORE, self._layout(table)))
+        rows = folders.materialize(_conformed(table, rows))
+        touched = _touched(table, rows)
+        before = self._layout(table, touched)
+        if any(len(names) >= MAX_FOLDERS for names in before.values()):
+            self._write(table, self._load(table, before).union(rows), _ALL, before)
+        elif touched:
+            self._write(table, rows, _MORE, before)
+        return rows
 
     def insert_absent(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Insert those ``rows`` whose key is new and return them as written."""
-        return self.upsert(table, rows.join(self.read(table), list(table.key), "left_anti"))
+        """Add those ``rows`` whose key is new and return them as stored."""
+        return self.append(table, rows.join(self.read(table), list(table.key), "left_anti"))
 
-    def refresh(self, table: Table, rows: DataFrame, scope: DataFrame) -> DataFrame:
-        """Make ``rows`` all that the table holds for the column values listed in ``scope``."""
+    def upsert(self, table: Table, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """Insert or replace ``rows`` by key, rewriting only their partitions, and return them as stored.
+
+        Stored rows that agree with a row of ``replacing`` in all its columns leave in the same step.
+        """
         if not self.exists(table):
-            return self.upsert(table, rows)
-        rows = folders.materialize(rows)
-        in_scope = self.read(table).join(scope.distinct(), scope.columns, "left_semi")
-        return self.upsert(table, rows, withdraw=in_scope.join(rows, list(table.key), "left_anti"))
+            return self.replace(table, rows)
+        rows = folders.materialize(_conformed(table, rows))
+        keys = rows.select(*{*table.key, table.partition_by} - {None})
+        stale = [keys, *([] if replacing is None else [folders.materialize(replacing.distinct())])]
+        touched = _touched(table, *stale)
+        before = self._layout(table, touched)
+        if before or (touched and not rows.isEmpty()):
+            kept = reduce(lambda left, gone: left.join(gone, gone.columns, "left_anti"), stale, self._load(table, before))
+            self._write(table, kept.unionByName(rows), _ALL, before, cleared=before)
+        return rows
+
+    def amend(self, amendment: Amendment, rows: DataFrame) -> None:
+        """Store the amendment's columns of these changed ``rows``, each with a hash of the value that it replaces."""
+        key, names = list(amendment.key), amendment.guarded
+        beneath = self.read(amendment.base, beneath=amendment)
+        hashes = beneath.select(*key, *(F.xxhash64(name).alias(f"was_{name}") for name in names))
+        self.upsert(amendment, rows.select(*key, *names).join(hashes, key))
 
     def replace_dates(self, table: Table, rows: DataFrame, only: date | str | None = None) -> DataFrame:
-        """Replace the dates that ``rows`` have in a table partitioned by date, and return them as written.
+        """Replace the dates that ``rows`` have in a table partitioned by date, and return them as stored.
 
         With ``only``, just that date is replaced, even if it now has no rows.
         """
-        day = only and date.fromisoformat(str(only))
-        dated = _conformed(table, rows.where(F.col(table.date_column) == day) if day else rows)
-        return self._load(table, self._write(table, dated, str(day or _CHANGES)))
+        days = [] if only is None else [date.fromisoformat(str(only))]
+        dated = rows.where(F.col(table.partition_by).isin(days)) if days else rows
+        return self._written(table, self._write(table, dated, _ALL, self._layout(table), [f"date={day}" for day in days]))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Put ``rows`` in the place of all that was written to the table, and return them as written."""
-        return self._load(table, self._write(table, _conformed(table, rows), _SNAPSHOT))
-
-    def compact(self, table: Table) -> None:
-        """Fold the table's folders into one snapshot, after which the older ones are never read."""
-        versions = self._versions(table)
-        if len(versions) > 1:
-            self._write(
-                table, self._latest_changes(table, versions) if table in EXPORTED else self.read(table), _SNAPSHOT
-            )
-
-    def _export_format(self, table: Table) -> str:
-        for export_format in EXPORT_FORMATS:
-            if folders.exists(self.spark, f"{self.source}/{table.name}.{export_format}"):
-                return export_format
-        raise FileNotFoundError(f"{self.source} holds no {table.name} in any of the formats {EXPORT_FORMATS}.")
+        """Put ``rows`` in the place of the whole table, and return them as stored."""
+        before = self._layout(table)
+        return self._written(table, self._write(table, rows, _ALL, before, cleared=before))
+
+    def superseded(self, table: Table) -> list[str]:
+        """The folders of ``table`` that no new read uses. They can be expired while none of its jobs is running."""
+        live = {f"{partition}/{name}" for partition, names in self._layout(table).items() for name in names}
+        return [self.path(f"{table.name}/{folder}") for folder in self._folders(table, "*=*/write=*") if folder not in live]
+
+    def _export_format(self, table: Table) -> str | None:
+        return next((one for one in EXPORT_FORMATS if folders.exists(self.spark, f"{self.source}/{table.name}.{one}")), None)
 
     def _exported(self, table: Table) -> DataFrame:
-        if table not in EXPORTED:
-            # The limit tells the optimizer that there are no rows, so joins to them vanish.
-            return self.spark.createDataFrame([], table.schema).limit(0)
-        export_format = self._export_format(table)
+        if not (export_format := self._export_format(table)):
+            raise FileNotFoundError(f"{self.source} holds no {table.name} in any of the formats {EXPORT_FORMATS}.")
         return self.spark.read.load(f"{self.source}/{table.name}.{export_format}", export_format, table.schema)
 
     def _dealt_out(self, table: Table, rows: DataFrame, size: int) -> DataFrame:
@@ -168,50 +237,57 @@ class Warehouse:
         # Runs go by id, which saves their later shuffles. A dimension that did so could not have a hot key split.
         return rows.repartition(tasks, *RUNS.key) if table == RUNS else rows.repartition(tasks)
 
-    def _versions(self, table: Table) -> list[str]:
-        """The table's complete folders from its newest snapshot on, oldest first."""
-        if self._target is None:
-            return []
-        versions = []
-        for name in reversed(folders.children(self.spark, self.path(table.name))):
-            folder = self.path(f"{table.name}/{name}")
-            if folders.is_complete(self.spark, folder):
-                versions.insert(0, folder)
-                if name.endswith(_SNAPSHOT):
-                    break
-        return versions
-
-    def _write(self, table: Table, rows: DataFrame, label: str) -> str:
-        """Write ``rows`` to the table's next folder and return that."""
-        taken = [int(name.split("-")[0]) for name in folders.children(self.spark, self.path(table.name))]
-        folder = self.path(f"{table.name}/{max(taken, default=0) + 1:06d}-{label}")
-        if table.date_column:
-            # Rebalancing gives each date whole files while splitting a busy date over several tasks.
-            rows = rows.hint("rebalance", table.date_column)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(folder, table.file_format, partitionBy=table.date_column)
-        return folder
-
-    def _load(self, table: Table, *versions: str) -> DataFrame:
-        rows = self.spark.read.load(list(versions), table.file_format, table.schema)
-        return _conformed(table, rows) if table.date_column else rows
-
-    def _latest_changes(self, table: Table, versions: list[str]) -> DataFrame:
-        """The last change to each key, which may be its withdrawal."""
-        changes = self.spark.read.load(versions, table.file_format, f"{table.schema}, {_WITHDRAWN} boolean")
-        if len(versions) == 1:
-            return changes
-        # The folders' numbers make a later change's file path sort higher.
-        age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc("_metadata.file_path")))
-        return changes.withColumn("_age", age).where("_age = 1").drop("_age")
-
-    def _latest_dates(self, table: Table, versions: list[str]) -> DataFrame:
-        """Each date from the last folder that has it or is labelled with it."""
-        parts, replaced = [], set()
-        for folder in reversed(versions):
-            parts.append(self._load(table, folder).where(~F.col(table.date_column).cast("string").isin(replaced)))
-            replaced |= {name[-len("yyyy-mm-dd") :] for name in (folder, *folders.children(self.spark, folder))}
-        return reduce(DataFrame.union, parts)
+    def _folders(self, table: Table, pattern: str) -> list[str]:
+        return [] if self._target is None else folders.matching(self.spark, self.path(table.name), pattern)
+
+    def _is_complete(self, table: Table, name: str) -> bool:
+        mark = self.path(f"{table.name}/_complete/{name.removeprefix('write=')}")
+        if mark not in self._known_complete and folders.exists(self.spark, mark):
+            self._known_complete.add(mark)
+        return mark in self._known_complete
+
+    def _layout(self, table: Table, partitions: list[str] | None = None) -> _Layout:
+        """The folders that make up these ``partitions``, or all, newest first."""
+        wanted = "*=*" if partitions is None else f"{{{','.join(partitions)}}}"
+        layout = {}
+        for folder in [] if partitions == [] else reversed(self._folders(table, f"{wanted}/write=*")):
+            partition, name = folder.split("/")
+            if not layout.get(partition, [""])[-1].endswith(_ALL) and self._is_complete(table, name):
+                layout.setdefault(partition, []).append(name)
+        return layout
+
+    def _layout_within(self, table: Table, within: IdRanges | None) -> _Layout:
+        if within is None or within.column != table.partition_by:
+            return self._layout(table)
+        return self._layout(table, sorted({f"bucket={number % BUCKETS}" for number in within.numbers}))
+
+    def _load(self, table: Table, layout: _Layout) -> DataFrame:
+        paths = [self.path(f"{table.name}/{partition}/{name}") for partition, names in layout.items() for name in names]
+        if not paths:
+            # The limit tells the optimizer that there are no rows, so joins to them vanish.
+            return self.spark.createDataFrame([], table.schema).limit(0)
+        return self.spark.read.load(paths, table.file_format, table.schema, recursiveFileLookup=True)
+
+    def _write(self, table: Table, rows: DataFrame, kind: str, before: _Layout, cleared: Iterable[str] = ()) -> str:
+        """Write ``rows`` after the folders ``before`` and return the new folders' name.
+
+        The partitions ``cleared`` get such a folder even if they get no rows.
+        """
+        last = max((int(names[0].removeprefix("write=").split("-")[0]) for names in before.values()), default=0)
+        write, level, root = f"{last + 1:09d}-{uuid.uuid4().hex[:8]}-{kind}", _level(table), self.path(table.name)
+        if table.partition_by:
+            placed = _conformed(table, rows).withColumns({level: _partition(table), "write": F.lit(write)})
+            # Rebalancing gives each partition whole files while splitting a busy one over several tasks.
+            placed.hint("rebalance", level).write.save(root, table.file_format, "append", [level, "write"])
+        else:
+            _conformed(table, rows).write.save(f"{root}/{level}=0/write={write}", table.file_format)
+        for partition in cleared:
+            folders.make(self.spark, f"{root}/{partition}/write={write}")
+        folders.make(self.spark, f"{root}/_complete/{write}")
+        return f"write={write}"
+
+    def _written(self, table: Table, name: str) -> DataFrame:
+        return self._load(table, {folder.split("/")[0]: [name] for folder in self._folders(table, f"*=*/{name}")})
 
 
 class RecentCalls(Warehouse):
@@ -224,9 +300,9 @@ class RecentCalls(Warehouse):
         super().__init__(spark, source, target)
         self._since = None if since is None else times.instant(since)
 
-    def read(self, table: Table) -> DataFrame:
+    def read(self, table: Table, within: IdRanges | None = None, beneath: Amendment | None = None) -> DataFrame:
         """The current rows of ``table`` that belong to recent calls, or to no call."""
-        rows = super().read(table)
+        rows = super().read(table, within, beneath)
         if self._since is not None and table == RUNS:
             return rows.where(F.col("created_at") >= self._since)
         if self._since is not None and table == EVENTS:

@@ -1,84 +1,79 @@
 """Micro-batches whose results do not depend on arrival order, copies, batch boundaries or restarts.
 
 Events and webhooks can be arbitrarily late, so no watermark could ever drop state, and Spark's state
-store would grow for ever on the executors. State is kept in tables instead, and each micro-batch
-updates only the keys that it touches. Spark repeats a batch that was cut short; each of the three
-ways to update state here gives the same tables when it is repeated.
+store would grow for ever on the executors. State is kept in tables that are partitioned by id range
+instead, and a micro-batch reads and writes only the ranges that it touches; a very late row adds just
+its own. Spark repeats a batch that was cut short; each way to update state here gives the same tables
+when it is repeated.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callweave.amendments import RUN_UPDATES
 from callweave.sources.folders import materialize, scratch_scope
-from callweave.sources.tables import Table
-from callweave.sources.warehouse import Warehouse
+from callweave.sources.tables import RUNS, Table
+from callweave.sources.warehouse import IdRanges, Warehouse
 
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """The ``rows`` of one micro-batch, and the ways to fold them into state tables."""
+    """The ``rows`` of one micro-batch, which have a ``run_id``, and the ways to fold them into state tables."""
 
     warehouse: Warehouse
     rows: DataFrame
     batch_id: int
 
-    def near(self, table: Table, rows: DataFrame, id_column: str | None = None) -> DataFrame:
-        """``table`` narrowed to the range of ids that ``rows`` span, by default in its first key column.
+    def ranges(self, rows: DataFrame, column: str) -> IdRanges | None:
+        """The id ranges of ``rows``. The first batch takes in all history, and reads every table whole."""
+        return IdRanges.of(rows, column) if self.batch_id else None
 
-        Ids grow as a stream goes on, so Parquet's statistics rule out most older files. The first batch
-        takes in all history, and reads the table as it is.
-        """
-        stored, name = self.warehouse.read(table), id_column or table.key[0]
-        if self.batch_id == 0:
-            return stored
-        low, high = rows.agg(F.min(name), F.max(name)).first()
-        return stored.where(F.col(name).between(F.lit(low), F.lit(high)))
+    @cached_property
+    def _run_ranges(self) -> IdRanges | None:
+        return self.ranges(self.rows, "run_id")
+
+    @property
+    def runs(self) -> DataFrame:
+        """The runs with ids near those of this batch, as they were exported or created."""
+        return self.warehouse.read(RUNS, self._run_ranges, beneath=RUN_UPDATES)
+
+    def near(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The partitions of a state ``table`` that ``rows``, which stem from this batch, belong to."""
+        by_run = table.partition_by == "run_id"
+        return self.warehouse.read(table, self._run_ranges if by_run else self.ranges(rows, table.partition_by))
 
     def record(self, journal: Table, rows: DataFrame) -> DataFrame:
         """Append to ``journal`` those ``rows`` that it lacks, and return all that this batch added."""
         arrived = rows.distinct().withColumn("batch_id", F.lit(self.batch_id))
         if not self.warehouse.exists(journal):
-            return self.warehouse.upsert(journal, arrived)
+            return self.warehouse.append(journal, arrived)
         arrived = materialize(arrived)
-        self.warehouse.upsert(journal, arrived.join(self.near(journal, arrived), list(journal.key), "left_anti"))
-        return self.warehouse.read(journal).where(F.col("batch_id") == self.batch_id)
+        stored = self.near(journal, arrived)
+        added = self.warehouse.append(journal, arrived.join(stored, list(journal.key), "left_anti"))
+        return added.union(stored.where(F.col("batch_id") == self.batch_id))
 
-    def history(self, journal: Table, added: DataFrame, key: str) -> DataFrame:
-        """Everything in ``journal`` for those values of ``key`` that were just ``added`` to."""
-        nearby = self.near(journal, added, key)
-        return nearby if self.batch_id == 0 else nearby.join(added.select(key).distinct(), key, "left_semi")
+    def history(self, journal: Table, added: DataFrame) -> DataFrame:
+        """Everything in ``journal`` for those runs or campaigns, as it is partitioned, that were just ``added`` to."""
+        key, nearby = journal.partition_by, self.near(journal, added)
+        return nearby.join(added.select(key).distinct(), key, "left_semi") if self.batch_id else nearby
 
-    def keep_earliest(self, table: Table, candidates: DataFrame) -> DataFrame:
-        """Store for each key of ``candidates`` the smaller of that row and the stored one, and return these.
-
-        Rows compare by the table's other columns, in their order.
-        """
-        if not self.warehouse.exists(table):
-            return self.warehouse.upsert(table, candidates)
-        candidates = materialize(candidates)
-        stored = self._stored_for(table, candidates)
-        earliest = F.min(F.struct(*stored.drop(*table.key).columns)).alias("earliest")
-        both = stored.unionByName(candidates.select(stored.columns))
-        return self.warehouse.upsert(table, both.groupBy(*table.key).agg(earliest).select(*table.key, "earliest.*"))
-
-    def accumulate(self, table: Table, subtotals: DataFrame, **merge: Callable[[str], Column]) -> None:
-        """Merge this batch's ``subtotals`` into ``table``, each column by its aggregate function.
+    def accumulate(self, table: Table, subtotals: DataFrame, **merge: Callable[[str], Column]) -> DataFrame:
+        """Merge this batch's ``subtotals`` into ``table``, each column by its aggregate, and return the merged rows.
 
         Rows carry the ``batch_id`` that last changed them, by which a repeated batch is recognized.
         """
         if self.warehouse.exists(table):
-            stored = self._stored_for(table, subtotals)
+            subtotals = materialize(subtotals)
+            stored = self.near(table, subtotals).join(subtotals, list(table.key), "left_semi")
             if not stored.where(F.col("batch_id") == self.batch_id).isEmpty():
-                return
+                return stored
             both = stored.drop("batch_id").unionByName(subtotals)
             subtotals = both.groupBy(*table.key).agg(*(function(name).alias(name) for name, function in merge.items()))
-        self.warehouse.upsert(table, subtotals.withColumn("batch_id", F.lit(self.batch_id)))
-
-    def _stored_for(self, table: Table, rows: DataFrame) -> DataFrame:
-        return self.near(table, rows).join(rows, list(table.key), "left_semi")
+        return self.warehouse.upsert(table, subtotals.withColumn("batch_id", F.lit(self.batch_id)))
 
 
 def run(

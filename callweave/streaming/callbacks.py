@@ -1,19 +1,24 @@
 """Jobs that follow the carriers' status callbacks."""
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callweave.amendments import BREAKER_ALERTS, FAILURE_ALERTS, RUN_STATUSES, STREAMED_RETRIES
 from callweave.functions.columns import literal_map
 from callweave.functions.times import SNAPSHOT, Instant
 from callweave.operators import breaker, carriers, dialling, lifecycle, retries, watchdogs
-from callweave.plans.telephony import SET_ASIDE_WEBHOOKS
+from callweave.plans.telephony import UNREADABLE_CALLBACKS
 from callweave.sources.folders import materialize
-from callweave.sources.tables import CAMPAIGNS, QUEUE, RUNS, WEBHOOKS, Table
-from callweave.sources.warehouse import Warehouse
+from callweave.sources.tables import CAMPAIGNS, EVENTS, QUEUE, WEBHOOKS, Table
+from callweave.sources.warehouse import IdRanges, Warehouse
 from callweave.streaming import batches
 from callweave.streaming.batches import MicroBatch
 
 __all__ = [
+    "campaign_breaker_stream",
     "campaign_inactivity_stream",
     "failure_alert_stream",
     "retry_stream",
@@ -26,44 +31,41 @@ CALLBACK_LOG = Table(
     ("webhook_id",),
     """webhook_id bigint, run_id bigint, provider string, ts timestamp, call_id string, status string,
     from_number string, to_number string, direction string, duration_seconds double, batch_id bigint""",
-    append_only=True,
-)
-RUN_STATUSES = Table(
-    "run_statuses",
-    ("run_id",),
-    """run_id bigint, callback_count bigint, is_closed boolean, closed_at timestamp, closing_status string,
-    added_tags array<string>""",
+    "run_id",
 )
-CALL_OUTCOMES = Table(
-    "call_outcomes",
-    ("run_id",),
-    "run_id bigint, ts timestamp, webhook_id bigint, is_failure boolean, campaign_id bigint",
-)
-FAILURE_ALERTS = Table(
-    "failure_alerts",
-    tuple(breaker.STINT),
-    """campaign_id bigint, stint bigint, run_id bigint, alert_at timestamp, outcome_count bigint,
-    failure_count bigint, recent_failures array<bigint>""",
+SET_ASIDE_CALLBACKS = replace(UNREADABLE_CALLBACKS, name="set_aside_callbacks")
+OUTCOME_LOG = Table(
+    "call_outcome_log",
+    ("run_id", "serial", "reason"),
+    "run_id bigint, serial bigint, reason string, ts timestamp, campaign_id bigint, batch_id bigint",
+    "campaign_id",
 )
+SIGNAL_LOG = replace(OUTCOME_LOG, name="breaker_signal_log")
 RETRY_TRIGGERS = Table(
     "retry_triggers",
     ("queued_run_id",),
-    "queued_run_id bigint, missed_at timestamp, trigger_webhook_id bigint, reason string",
+    """queued_run_id bigint, first struct<missed_at: timestamp, trigger_webhook_id: bigint, reason: string>,
+    batch_id bigint""",
+    "queued_run_id",
 )
 ACTIVITY_LOG = Table(
     "campaign_activity_log",
     ("webhook_id",),
-    "webhook_id bigint, campaign_id bigint, ts timestamp, batch_id bigint",
-    append_only=True,
+    "webhook_id bigint, run_id bigint, campaign_id bigint, ts timestamp, batch_id bigint",
+    "run_id",
 )
 ACTIVITY_SLOTS = Table(
     "campaign_activity_slots",
     ("campaign_id", "slot"),
     "campaign_id bigint, slot bigint, first_at timestamp, last_at timestamp, webhook_count bigint, batch_id bigint",
+    "campaign_id",
 )
-CAMPAIGN_COMPLETIONS = Table("campaign_completions", ("campaign_id",), "campaign_id bigint, last_at timestamp")
-STALE_CALLS = Table(
-    "stale_calls", ("run_id", "last_at"), "run_id bigint, last_at timestamp, last_status string, stale_at timestamp"
+CAMPAIGN_COMPLETIONS = Table("campaign_completions", ("campaign_id",), "campaign_id bigint, last_at timestamp", "campaign_id")
+LAST_CALLBACKS = Table(
+    "last_callbacks",
+    ("run_id",),
+    "run_id bigint, last struct<ts: timestamp, webhook_id: bigint, status: string>, is_closed boolean, batch_id bigint",
+    "run_id",
 )
 
 # The callback statuses that lead to a retry, with the reason that each gives.
@@ -73,13 +75,11 @@ RETRY_REASONS = {"busy": "busy", "no-answer": "no_answer"}
 def _update_run_statuses(batch: MicroBatch) -> None:
     warehouse = batch.warehouse
     added = batch.record(CALLBACK_LOG, carriers.callback_copies(batch.rows))
-    runs = batch.near(RUNS, added)
-    strays = added.join(runs, "run_id", "left_anti").selectExpr("*", "'status' as kind", "'unknown_run' as reason")
+    strays = added.join(batch.runs, "run_id", "left_anti").selectExpr("*", "'status' as kind", "'unknown_run' as reason")
     set_aside = strays.unionByName(carriers.unreadable(batch.rows, "status"), allowMissingColumns=True)
-    warehouse.upsert(SET_ASIDE_WEBHOOKS, set_aside)
-
-    states = lifecycle.carrier_states(batch.history(CALLBACK_LOG, added, "run_id")).join(runs, "run_id", "left_semi")
-    warehouse.upsert(RUNS, lifecycle.closed_by_carrier(runs, warehouse.upsert(RUN_STATUSES, states)))
+    warehouse.upsert(SET_ASIDE_CALLBACKS, set_aside)
+    states = lifecycle.carrier_states(batch.history(CALLBACK_LOG, added))
+    warehouse.upsert(RUN_STATUSES, states.join(batch.runs, "run_id", "left_semi"))
 
 
 def run_status_stream(
@@ -92,8 +92,8 @@ def run_status_stream(
 ) -> DataFrame:
     """Keep runs in step with what carriers report: ended calls are completed, and missed ones tagged.
 
-    Each callback is appended once to ``callback_log``, and completion and tags are written to the
-    runs. Unreadable payloads and callbacks for unknown runs go to ``set_aside_webhooks``.
+    Each callback is appended once to ``callback_log``, and completion and tags reach the runs through
+    ``run_statuses``. Unreadable payloads and callbacks for unknown runs go to ``set_aside_callbacks``.
     """
     warehouse = Warehouse(spark, source, target)
     stream = warehouse.stream(WEBHOOKS, files_per_batch, spread=True).where("kind = 'status'")
@@ -101,14 +101,14 @@ def run_status_stream(
     return warehouse.read(RUN_STATUSES)
 
 
-def _update_alerts(batch: MicroBatch) -> None:
+def _update_alerts(log: Table, alerts: Table, batch: MicroBatch) -> None:
     warehouse = batch.warehouse
-    campaigns = warehouse.read(CAMPAIGNS)
-    touched = batch.keep_earliest(CALL_OUTCOMES, breaker.call_outcomes(batch.rows, batch.near(RUNS, batch.rows)))
-    changes = touched.groupBy("campaign_id").agg(F.min("ts").alias("changed_from"))
-    alerts = breaker.revised_alerts(warehouse.read(CALL_OUTCOMES), campaigns, warehouse.read(FAILURE_ALERTS), changes)
-    alerts = warehouse.refresh(FAILURE_ALERTS, alerts, scope=changes.select("campaign_id"))
-    warehouse.upsert(CAMPAIGNS, breaker.paused_campaigns(campaigns, alerts))
+    added = batch.record(log, batch.rows.join(batch.runs.select("run_id", "campaign_id").dropna(), "run_id"))
+    changes = added.groupBy("campaign_id").agg(F.min("ts").alias("changed_from"))
+    touched = batch.ranges(changes, "campaign_id")
+    reports, campaigns, stored = (warehouse.read(table, touched) for table in (log, CAMPAIGNS, alerts))
+    revised = breaker.revised_alerts(breaker.signals(reports), campaigns, stored, changes)
+    warehouse.upsert(alerts, revised, replacing=changes.select("campaign_id"))
 
 
 def failure_alert_stream(
@@ -121,33 +121,61 @@ def failure_alert_stream(
 ) -> DataFrame:
     """Stop a campaign from burning through its list while most calls fail, with one alert until it is resumed.
 
-    Alerts are kept in ``failure_alerts`` and their campaigns are paused. A late outcome can move or
-    withdraw an alert, but only a person resumes a campaign.
+    Alerts are kept in ``failure_alerts``, and a campaign reads as paused for as long as it has one since it
+    was last resumed. So a late outcome that withdraws an alert also lifts its pause.
+    """
+    warehouse = Warehouse(spark, source, target)
+    stream = breaker.closing_reports(carriers.statuses(warehouse.stream(WEBHOOKS, files_per_batch, spread=True)))
+    batches.run(warehouse, "failure_alerts", stream, partial(_update_alerts, OUTCOME_LOG, FAILURE_ALERTS), every)
+    return warehouse.read(FAILURE_ALERTS).selectExpr(
+        "campaign_id",
+        "run_id",
+        "alert_at",
+        "signal_count as outcome_count",
+        "failure_count",
+        "recent_runs as recent_failures",
+    )
+
+
+def campaign_breaker_stream(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Pause a campaign whose calls fail at the carrier or inside the voice pipeline, and record why.
+
+    This is ``failure_alert_stream`` with every pipeline error of a live call as one more failure. Each
+    trip is kept in ``breaker_alerts`` with the runs and reasons of its latest failures.
     """
     warehouse = Warehouse(spark, source, target)
-    stream = carriers.statuses(warehouse.stream(WEBHOOKS, files_per_batch, spread=True)).where(carriers.is_closing())
-    batches.run(warehouse, "failure_alerts", stream, _update_alerts, every)
-    return warehouse.read(FAILURE_ALERTS).drop("stint")
+    endings = breaker.closing_reports(carriers.statuses(warehouse.stream(WEBHOOKS, files_per_batch, spread=True)))
+    stream = endings.union(breaker.error_reports(warehouse.stream(EVENTS, files_per_batch)))
+    batches.run(warehouse, "campaign_breaker", stream, partial(_update_alerts, SIGNAL_LOG, BREAKER_ALERTS), every)
+    return breaker.numbered_trips(warehouse.read(BREAKER_ALERTS))
 
 
 def _update_retries(batch: MicroBatch) -> None:
     warehouse = batch.warehouse
     first_misses = (
-        batch.rows.join(batch.near(RUNS, batch.rows).select("run_id", "queued_run_id").dropna(), "run_id")
+        batch.rows.join(batch.runs.select("run_id", "queued_run_id").dropna(), "run_id")
         .groupBy("queued_run_id")
         .agg(F.min(F.struct("missed_at", "trigger_webhook_id", "reason")).alias("first"))
-        .select("queued_run_id", "first.*")
     )
-    missed = batch.keep_earliest(RETRY_TRIGGERS, first_misses)
+    missed = batch.accumulate(RETRY_TRIGGERS, first_misses, first=F.min).select("queued_run_id", "first.*")
+    parents = warehouse.read(QUEUE, batch.ranges(missed, "queued_run_id"))
+    parents = materialize(parents.join(missed, "queued_run_id", "left_semi"))
+    touched = batch.ranges(parents, "campaign_id")
 
     # Only the retries that this stream queued may be revised; any other stands and blocks a second.
-    queue, is_ours = warehouse.read(QUEUE), F.isnotnull("trigger_webhook_id")
-    planned = retries.plan_retries(missed, queue, warehouse.read(CAMPAIGNS), queued=queue.where(~is_ours))
+    queue, is_ours = warehouse.read(QUEUE, touched), F.isnotnull("trigger_webhook_id")
+    planned = retries.plan_retries(missed, parents, warehouse.read(CAMPAIGNS, touched), queued=queue.where(~is_ours))
     planned = planned.where("action = 'retry'").withColumnRenamed("reason", "retry_reason")
-    parents = missed.selectExpr("queued_run_id as parent_queued_run_id")
-    earlier = queue.where(is_ours).join(parents, "parent_queued_run_id")
-    revised, taken_back = dialling.revised_retries(materialize(planned), earlier, queue)
-    warehouse.upsert(QUEUE, revised, withdraw=taken_back)
+    earlier = queue.where(is_ours).join(missed.selectExpr("queued_run_id as parent_queued_run_id"), "parent_queued_run_id")
+    revised, taken_back = dialling.revised_retries(materialize(planned), earlier, warehouse.read(QUEUE))
+    warehouse.upsert(STREAMED_RETRIES, revised, replacing=taken_back.select("campaign_id", "queued_run_id"))
 
 
 def retry_stream(
@@ -202,15 +230,14 @@ def campaign_inactivity_stream(
     warehouse = Warehouse(spark, source, target)
 
     def report() -> DataFrame:
-        campaigns = warehouse.read(CAMPAIGNS)
-        spells = watchdogs.activity_spells(warehouse.read(ACTIVITY_SLOTS), campaigns, warehouse.read(QUEUE), as_of)
-        running = campaigns.where("state = 'running'").select("campaign_id")
-        warehouse.refresh(CAMPAIGN_COMPLETIONS, spells.where("completes"), scope=running)
+        running = warehouse.read(CAMPAIGNS).where("state = 'running'")
+        near = IdRanges.of(running, "campaign_id")
+        spells = watchdogs.activity_spells(warehouse.read(ACTIVITY_SLOTS, near), running, warehouse.read(QUEUE, near), as_of)
+        warehouse.upsert(CAMPAIGN_COMPLETIONS, spells.where("completes"), replacing=running.select("campaign_id"))
         return spells
 
     def update(batch: MicroBatch) -> None:
-        campaign_runs = batch.near(RUNS, batch.rows).select("run_id", "campaign_id").dropna()
-        activity = batch.rows.join(campaign_runs, "run_id").drop("run_id")
+        activity = batch.rows.join(batch.runs.select("run_id", "campaign_id").dropna(), "run_id")
         slots = watchdogs.activity_slots(batch.record(ACTIVITY_LOG, activity))
         batch.accumulate(ACTIVITY_SLOTS, slots, first_at=F.min, last_at=F.max, webhook_count=F.sum)
         if every:
@@ -226,18 +253,20 @@ def stale_call_stream(
     source: str,
     target: str | None = None,
     *,
-    wait: str = "10 minutes",
+    as_of: Instant = SNAPSHOT,
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
     """Report calls whose carrier fell silent without ending them, so that their lines can be freed.
 
-    A missing callback can only be told by waiting for it, so unlike the other streams this one has
-    a watermark: a call goes to ``stale_calls`` once the stream is ``wait`` past its deadline, and a
-    callback later than that no longer changes the verdict. Its state ends with the call.
+    ``last_callbacks`` keeps each call's latest callback and whether any has closed it, however late they
+    arrive. The verdict is drawn from there at ``as_of``, so a closed call is never reported.
     """
     warehouse = Warehouse(spark, source, target)
-    statuses = carriers.statuses(warehouse.stream(WEBHOOKS, files_per_batch, spread=True)).withWatermark("ts", wait)
-    stale = watchdogs.stale_calls(statuses)
-    batches.run(warehouse, "stale_calls", stale, lambda batch: warehouse.upsert(STALE_CALLS, batch.rows), every)
-    return warehouse.read(STALE_CALLS)
+
+    def update(batch: MicroBatch) -> None:
+        batch.accumulate(LAST_CALLBACKS, watchdogs.last_callbacks(batch.rows), last=F.max, is_closed=F.bool_or)
+
+    statuses = carriers.statuses(warehouse.stream(WEBHOOKS, files_per_batch, spread=True))
+    batches.run(warehouse, "stale_calls", statuses, update, every)
+    return watchdogs.stale_calls(warehouse.read(LAST_CALLBACKS), as_of)

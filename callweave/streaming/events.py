@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callweave.amendments import RUN_UPDATES
 from callweave.functions import jsons, numbers
 from callweave.operators import billing, lifecycle, pricing, watchdogs
 from callweave.operators.events import CONVERSATION_PREFIX
@@ -20,27 +21,31 @@ USAGE_LOG = Table(
     EVENTS.key,
     """run_id bigint, seq int, ts timestamp, organization_id bigint, period_start timestamp, priced boolean,
     cost_usd decimal(38,18), batch_id bigint""",
-    append_only=True,
+    "run_id",
 )
 USAGE_METER = Table(
     "usage_meter",
     ("organization_id", "period_start"),
     """organization_id bigint, period_start timestamp, increment_count bigint, unpriced_count bigint,
     cost_usd decimal(38,18), batch_id bigint""",
+    "organization_id",
 )
 TIMING_LOG = Table(
     "event_timing_log",
     EVENTS.key,
     "run_id bigint, seq int, event_type string, ts timestamp, batch_id bigint",
-    append_only=True,
+    "run_id",
 )
 TIMEOUT_FLAGS = Table(
-    "timeout_flags", ("run_id", "seq", "flag"), "run_id bigint, seq int, flag string, flagged_at timestamp"
+    "timeout_flags", ("run_id", "seq", "flag"), "run_id bigint, seq int, flag string, flagged_at timestamp", "run_id"
 )
 UPDATE_LOG = Table(
-    "run_update_log", EVENTS.key, "run_id bigint, seq int, ts timestamp, body string, batch_id bigint", append_only=True
+    "run_update_log",
+    EVENTS.key,
+    "run_id bigint, seq int, ts timestamp, body string, was array<bigint>, batch_id bigint",
+    "run_id",
 )
-SET_ASIDE_UPDATES = Table("set_aside_updates", EVENTS.key, "run_id bigint, seq int, ts timestamp, body string")
+SET_ASIDE_UPDATES = Table("set_aside_updates", EVENTS.key, "run_id bigint, seq int, ts timestamp, body string", "run_id")
 
 
 def _update_meter(batch: MicroBatch) -> None:
@@ -51,7 +56,7 @@ def _update_meter(batch: MicroBatch) -> None:
     added = batch.record(USAGE_LOG, booked.select(*EVENTS.key, "ts", *USAGE_METER.key, "priced", "cost_usd"))
     subtotals = added.groupBy(*USAGE_METER.key).agg(
         F.count("*").alias("increment_count"),
-        F.count_if(~F.col("priced")).alias("unpriced_count"),
+        F.count_if(~F.col("priced") | F.isnull("cost_usd")).alias("unpriced_count"),
         F.sum("cost_usd").alias("cost_usd"),
     )
     batch.accumulate(USAGE_METER, subtotals, increment_count=F.sum, unpriced_count=F.sum, cost_usd=F.sum)
@@ -67,7 +72,8 @@ def usage_meter_stream(
 ) -> DataFrame:
     """Keep each tenant's spending in ``usage_meter`` current while its calls are still going on.
 
-    An increment is booked once, in the period of its own time however late it arrives.
+    An increment is booked once, in the period of its own time however late it arrives. One without a price,
+    or with a cost beyond any decimal, is counted as unpriced.
     """
     warehouse = Warehouse(spark, source, target)
     stream = pricing.usage_increments(warehouse.stream(EVENTS, files_per_batch))
@@ -79,9 +85,9 @@ def usage_meter_stream(
 def _update_timeouts(batch: MicroBatch) -> None:
     warehouse = batch.warehouse
     added = batch.record(TIMING_LOG, batch.rows)
-    limits = watchdogs.call_limits(batch.near(RUNS, added), warehouse.read(DEFINITIONS))
-    flags = watchdogs.call_timeouts(batch.history(TIMING_LOG, added, "run_id"), limits)
-    warehouse.refresh(TIMEOUT_FLAGS, flags, scope=added.select("run_id"))
+    limits = watchdogs.call_limits(batch.runs, warehouse.read(DEFINITIONS))
+    flags = watchdogs.call_timeouts(batch.history(TIMING_LOG, added), limits)
+    warehouse.upsert(TIMEOUT_FLAGS, flags, replacing=added.select("run_id"))
 
 
 def call_timeout_stream(
@@ -104,10 +110,10 @@ def call_timeout_stream(
 
 def _update_runs(batch: MicroBatch) -> None:
     warehouse = batch.warehouse
-    added = batch.record(UPDATE_LOG, batch.rows)
-    runs = batch.near(RUNS, added)
-    warehouse.upsert(SET_ASIDE_UPDATES, added.join(runs, "run_id", "left_anti"))
-    warehouse.upsert(RUNS, lifecycle.fold_updates(runs, batch.history(UPDATE_LOG, added, "run_id")))
+    added = batch.record(UPDATE_LOG, lifecycle.with_overtaken_hashes(batch.rows, batch.runs))
+    warehouse.upsert(SET_ASIDE_UPDATES, added.where("was is null"))
+    folded = lifecycle.fold_updates(batch.history(UPDATE_LOG, added))
+    warehouse.upsert(RUN_UPDATES, folded.join(batch.runs, "run_id", "left_semi"))
 
 
 def fold_run_updates(
@@ -120,7 +126,8 @@ def fold_run_updates(
 ) -> DataFrame:
     """Apply the changes that live calls send about themselves to the run table, and return the changed runs.
 
-    Updates for unknown runs go to ``set_aside_updates``.
+    They are folded into ``run_updates``, beneath how a call ended and what it cost, so even a late update
+    undoes neither. Updates for unknown runs go to ``set_aside_updates``.
     """
     warehouse = Warehouse(spark, source, target)
     stream = warehouse.stream(EVENTS, files_per_batch).where("event_type = 'run-update'")

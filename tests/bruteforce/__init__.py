@@ -13,6 +13,7 @@ OPEN_COLUMNS = {
     "extract_call_variables": ["value", "error"],
     "qa_eligibility": ["sampled"],
     "review_calls": ["sampled", "tags", "score", "summary", "sentiment", "error"],
+    "review_stored_conversations": ["sampled", "tags", "score", "summary", "sentiment", "error"],
     "summarize_nodes": ["summary"],
     "summarize_prior_conversation": ["summary", "error"],
 }

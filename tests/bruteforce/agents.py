@@ -215,3 +215,13 @@ def export_masked_secrets(db):
         for position, secret in enumerate(value if isinstance(value, list) else [value]):
             if string(secret):
                 yield *place, position, (secret[-4:] if len(secret) > 4 else "").rjust(len(secret), "*")
+
+
+def list_recordings(db):
+    for tenant in db.organizations:
+        active = [Row(one, position=place) for place, one in enumerate(tenant.recordings or []) if one and one.is_active]
+        active.sort(key=lambda one: (one.created_at is not None, one.created_at), reverse=True)
+        voices = [(one.tts_provider, one.tts_model, one.tts_voice_id) for one in active]
+        for rank, (one, voice) in enumerate(zip(active, voices, strict=True), 1):
+            ranks = rank, voices[:rank].count(voice), voices.count(voice)
+            yield tenant.organization_id, one.position, one.recording_id, *voice, one.transcript, one.created_at, *ranks

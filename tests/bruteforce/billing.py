@@ -48,7 +48,7 @@ def _lines(db, run):
         for key, value in c.members(obj(run.usage_info), service).items():
             processor, model = key.split("|||", 1) if "|||" in key else (key, "unknown")
             amounts = {"quantity": number(value, default=0)} | {name: number(value, name, 0) for name in TOKENS}
-            yield Row(_priced(db, service, processor, model, amounts), service=service, key=key)
+            yield Row(_priced(db, service, processor, model, amounts), service=service, key=key, amounts=amounts)
 
 
 def _payer(db, row):
@@ -167,3 +167,18 @@ def usage_meter_stream(db):
         ]
         cost = sum(line.cost for line in lines)
         yield tenant, start, len(lines), sum(not line.priced for line in lines), cost, 100 * cost
+
+
+def reconcile_usage(db):
+    lines = [Row(line, run_id=run.run_id, side="stored") for run in db.workflow_runs for line in _lines(db, run)]
+    for row in _increments(db):
+        amounts = {name: c.exact(row[name] or 0) for name in (*TOKENS, "quantity")}
+        cost = _priced(db, row.service, row.processor, row.model, amounts).cost
+        lines.append(Row(row, key=f"{row.processor}|||{row.model}", amounts=amounts, cost=cost, side="metered"))
+    for key, both in c.grouped(lines, lambda line: (line.run_id, line.service, line.key)).items():
+        sides, counted = c.grouped(both, "side"), TOKENS[:2] if key[1] == "llm" else ["quantity"]
+        amounts = {side: sum(line.amounts[name] for line in own for name in counted) for side, own in sides.items()}
+        costs = {side: sum(line.cost for line in own) for side, own in sides.items()}
+        status = f"{max(amounts, key=amounts.get)}_{'only' if len(amounts) == 1 else 'higher'}"
+        status = "match" if amounts.get("stored") == amounts.get("metered") else status
+        yield *key, status, len(sides["metered"]), *(of.get(side) for of in (amounts, costs) for side in ("stored", "metered"))

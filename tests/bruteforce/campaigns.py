@@ -296,19 +296,29 @@ def failure_rate_window(db):
             yield one.run_id, campaign.campaign_id, one.ts, one.failed, *_breaker_test(settings, outcomes, one.ts)
 
 
-def failure_alert_stream(db):
+def _breaches(db, errors):
     for campaign, settings, outcomes in _watched_outcomes(db):
         resumes = [entry for entry in campaign.logs if entry and entry.ts and entry.event == "campaign_resumed"]
-        remembered, tripped = [], False
-        for step in sorted(resumes + outcomes, key=lambda entry: entry.ts):
+        remembered, tripped, trips = [], False, 0
+        for step in sorted(resumes + errors.get(campaign.campaign_id, []) + outcomes, key=lambda entry: entry.ts):
             if step.event:
                 remembered, tripped = [], False
             elif not tripped:
                 remembered.append(step)
                 count, failures, _, tripped = _breaker_test(settings, remembered, step.ts)
                 if tripped:
-                    recent = [outcome.run_id for outcome in reversed(remembered) if outcome.failed][:20]
-                    yield campaign.campaign_id, step.run_id, step.ts, count, failures, recent
+                    recent, trips = [signal for signal in reversed(remembered) if signal.failed][:20], trips + 1
+                    lists = [one.run_id for one in recent], [one.status for one in recent]
+                    yield campaign.campaign_id, trips, step.run_id, step.status, step.ts, count, failures, *lists
+
+
+def failure_alert_stream(db):
+    return [(campaign_id, run_id, *rest) for campaign_id, _, run_id, _, *rest, _ in _breaches(db, {})]
+
+
+def campaign_breaker_stream(db):
+    errors = [Row(event, failed=True, status="pipeline_error") for event in db.events("rtf-pipeline-error")]
+    return _breaches(db, c.grouped(errors, lambda error: db.workflow_runs_by_id.get(error.run_id, Row()).campaign_id))
 
 
 def campaign_inactivity_stream(db):

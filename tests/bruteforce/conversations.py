@@ -192,7 +192,7 @@ def explode_run_logs(db):
             yield run.run_id, "callback", place, string(entry, "status"), c.moment(entry, "timestamp"), *fields
 
 
-def chat_session_events(db):
+def _chat_events(db):
     meanings = {
         "node_transition": (NODE, "payload.node_id"),
         "tool_call_started": (START, "payload.function_name"),
@@ -211,15 +211,65 @@ def chat_session_events(db):
                     if detail == step:
                         continue
                     step = detail
-                emitted.append(
-                    (place, event_type, detail, c.moment(item, "created_at") or c.moment(turn, "created_at"))
-                )
+                times = (read(item, "created_at") or read(turn, "created_at") for read in (c.moment, string))
+                emitted.append((place, event_type, detail, *times))
             if cursor is not None and string(turn, "id") == cursor:
                 break
         emitted.sort(key=lambda event: (event[3] is not None, event[3]))
         yield from ((run.run_id, position, *event) for position, event in enumerate(emitted))
 
 
+def chat_session_events(db):
+    return [event[:-1] for event in _chat_events(db)]
+
+
+def _logged(entry):
+    payload = entry.get("payload")
+    return Row(
+        {name: string(payload, name) for name in ("text", "function_name")}
+        | {name: number(payload, name) for name in ("latency_seconds", "ttfb_seconds")},
+        type=string(entry, "type"),
+        final=c.flag(payload, "final"),
+        turn=c.whole(entry, "turn", 0),
+        step=(string(entry, "node_id") or None, None),
+        ts=c.moment(entry, "timestamp"),
+        spoken=c.moment(payload, "timestamp") or c.moment(entry, "timestamp"),
+        written=string(payload, "timestamp") or string(entry, "timestamp"),
+    )
+
+
+def stored_calls(db):
+    """Each run that keeps its own events, with their source and the events in order."""
+    chats = c.grouped(_chat_events(db), lambda event: event[0])
+    for run in db.workflow_runs:
+        chat = [
+            Row(turn=turn, type=kind, text=text, function_name=text, final=True, step=(None,), ts=ts, spoken=ts, written=written)
+            for _, _, turn, kind, text, ts, written in chats[run.run_id]
+        ]
+        events = chat or [_logged(entry) for _, entry in c.objects(obj(run.logs), "realtime_feedback_events")]
+        for event in events:
+            event["speaker"] = {BOT: "assistant", START: "tool_call", USER: event.final and "user"}.get(event.type)
+        if events:
+            yield run.run_id, "chat" if chat else "log", events
+
+
+def backfill_conversations(db):
+    for run_id, source, events in stored_calls(db):
+        texts = [event for event in events if event.speaker in ("assistant", "user")]
+        lines = "".join(f"[{e.written}] " * bool(e.written) + f"{e.speaker}: {said(e)}\n" for e in texts)
+        key = f"transcripts/{run_id}.txt" if lines else None
+        yield run_id, source, len(events), key, len(texts), lines or None, *_metrics(events)
+
+
+def tool_scorecard(db):
+    every = [Row(call, run_id=run_id) for run_id, events in calls(db) for call in _tool_calls(events).values()]
+    for key, own in c.grouped(every, lambda call: (call.workflow_id, call.name)).items():
+        waits = [c.seconds(call.end.ts - call.ts) for call in own if call.type == START and call.end]
+        errors = sum(string(obj(call.end.result), "status") == "error" for call in own)
+        counts = len(own), len({call.run_id for call in own}), sum(not call.end for call in own), errors
+        yield *key, *counts, len(waits), c.mean(waits), max(waits, default=None)
+
+
 def call_timeout_stream(db):
     for run_id, events in calls(db):
         version = db.workflow_definitions_by_id.get(db.workflow_runs_by_id.get(run_id, Row()).definition_id, Row())

@@ -22,7 +22,8 @@ def _render(template, context, instant):
         name, default, clock = placeholder[1], c.trim(placeholder[2] or ""), CLOCK.fullmatch(placeholder[1])
         if clock and (zone := clock[2] or [*zones, "UTC"][0]) in c.ZONES:
             return c.local(instant, zone).strftime("%Y-%m-%d %H:%M:%S %Z" if clock[1] == "time" else "%A")
-        default = c.title_case(name) if default == "fallback" else re.sub(r"\Afallback\s*:\s*", "", default)
+        default, colon, rest = map(c.trim, default.partition(":"))
+        default = default if default != "fallback" else rest if colon else c.title_case(name)
         return c.as_text(c.at(context, name)) or default
 
     return PLACEHOLDER.sub(filled, template).replace("\\n", "\n")
@@ -110,9 +111,9 @@ def qa_eligibility(db):
 def segment_transcripts(events):
     """The position, node and transcript of each segment in which something was said."""
     for position, (step, group) in enumerate(conversations.segments(events)):
-        lines = []
+        lines, started = [], c.first(*(event.ts for event in group))
         for event in (event for event in group if event.speaker):
-            offset = float(round(c.seconds(event.spoken - group[0].ts), 1))
+            offset = float(round(c.seconds(event.spoken - started), 1)) if event.spoken and started else 0
             speaker = event.speaker.replace("tool_call", "[tool_call]")
             lines.append(f"[{offset:.1f}s] {speaker}: {conversations.said(event)}")
         if lines:
@@ -120,8 +121,15 @@ def segment_transcripts(events):
 
 
 def review_calls(db):
+    return _reviewed_segments(db, dict(conversations.calls(db)))
+
+
+def review_stored_conversations(db):
+    return _reviewed_segments(db, {run_id: events for run_id, _, events in conversations.stored_calls(db)})
+
+
+def _reviewed_segments(db, events):
     """The columns up to the transcript; the others are the model's."""
-    events = dict(conversations.calls(db))
     for run_id, node_id, reason, _ in qa_eligibility(db):
         if reason is None and f"qa_{node_id}" not in obj(db.workflow_runs_by_id[run_id].annotations):
             yield from ((run_id, node_id, *segment) for segment in segment_transcripts(events.get(run_id, [])))

@@ -239,13 +239,7 @@ def run_status_stream(db):
 
 
 def stale_call_stream(db):
-    calls = {run_id: callbacks for run_id, callbacks in callbacks_by_run(db).items() if run_id is not None}
-    watermark = c.after(max(callbacks[-1].ts for callbacks in calls.values()), -600)
-    for run_id, callbacks in calls.items():
-        closed = False
-        for callback, following in zip(callbacks, [*callbacks[1:], None], strict=True):
-            closed, deadline = closed or callback.status in CLOSING, c.after(callback.ts, 1200)
-            if following is None or following.ts > deadline:
-                if not closed and deadline <= watermark:
-                    yield run_id, callback.ts, callback.status, deadline
-                closed = False
+    for run_id, callbacks in callbacks_by_run(db).items():
+        last, is_closed = callbacks[-1], any(callback.status in CLOSING for callback in callbacks)
+        if run_id is not None and not is_closed and c.after(last.ts, 1200) <= c.NOW:
+            yield run_id, last.ts, last.status, c.after(last.ts, 1200)

@@ -101,6 +101,11 @@ class Platform:
                 self._filled(table, tables[table.name]), folder / f"{len(list(folder.iterdir())):03d}.parquet"
             )
 
+    def export_again(self, table: Table, rows: list[dict]) -> None:
+        """Let a newer export take the place of a table that has a single file."""
+        self._counts[table.name] = 0
+        pq.write_table(self._filled(table, rows), self.source / f"{table.name}.parquet" / "000.parquet")
+
     def _filled(self, table: Table, rows: list[dict]) -> pa.Table:
         schema, filled = to_arrow_schema(StructType.fromDDL(table.schema)), []
         for row in rows:

@@ -52,6 +52,8 @@ def cluster_like(spark):
 @pytest.fixture(scope="session")
 def samples():
     """The folder that holds the sample tables at their scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001 and sf0.01.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -15,18 +15,18 @@ class Crash(Exception):
 
 @contextmanager
 def crashes(plan: Mapping[str, Table]) -> Iterator[None]:
-    """Make an upsert fail whenever ``plan``, which may change meanwhile, names its table for its target."""
-    upsert = Warehouse.upsert
+    """Make a write fail whenever ``plan``, which may change meanwhile, names its table, or the one it amends."""
+    write = Warehouse._write
 
     def failing(warehouse, table, *arguments, **options):
-        if plan.get(warehouse.target) == table:
+        if plan.get(warehouse.target) in (table, getattr(table, "base", table)):
             raise Crash(table.name)
-        return upsert(warehouse, table, *arguments, **options)
+        return write(warehouse, table, *arguments, **options)
 
-    with patch.object(Warehouse, "upsert", failing):
+    with patch.object(Warehouse, "_write", failing):
         yield
 
 
 def crash_before_write(target: Path, table: Table):
-    """Make upserts to one table under ``target`` fail."""
+    """Make writes to one table under ``target`` fail."""
     return crashes({str(target): table})

@@ -31,6 +31,8 @@ NEVER_NULL = {
     "phone_numbers": "address carrier_config_id created_at is_active organization_id provider",
     "model_prices": "input_price provider_rank",
     "kb_documents": "created_at filename is_active organization_id processing_status retrieval_mode",
+    "kb_document_revisions": """created_at filename is_active organization_id processing_status retrieval_mode
+        revised_at document_id document_uuid""",
     "stored_files": "content modified_at",
 }
 UNTOUCHED = {

@@ -5,6 +5,7 @@ import io
 import json
 import random
 from datetime import UTC, datetime
+from zoneinfo import ZoneInfo
 
 import pyarrow as pa
 import pytest
@@ -161,7 +162,7 @@ def test_templates(spark):
     context = '{"name": "Ann", "blank": "", "zero": 0, "no": false, "a": {"b": 1.50}, "trap": "{{name}}", "q\\"x": 1}'
     cases = {
         "Hi {{ name }}!\\nBye": "Hi Ann!\nBye",
-        "{{blank | at 10:30 }}, {{gone|fallback: friend}}": "at 10:30, friend",
+        "{{blank | at 10 :30 }}, {{gone|fallback: by 9:15}}": "at 10, by 9:15",
         "{{nick_name | fallback}}, {{gone}}.": "Nick_Name, .",
         "{{zero | x}} {{no | x}} {{a}} {{a.b}} {{a.b.c | deep}} {{Name}}": '0 false {"b":1.50} 1.50 deep ',
         '{{trap}} {{q"x}} {{a..b|odd}} {{"[|odder}} {{two words}} {{}}': "{{name}} 1 odd odder {{two words}} {{}}",
@@ -179,6 +180,25 @@ def test_templates(spark):
     assert [text for (text,) in tuples(rendered)] == list(cases.values())
 
 
+def test_zone_abbreviations_follow_the_zone_s_history(spark):
+    cases = [(zone, f"{year}-{month}-01T12:00:00+00:00") for zone in ("Europe/Moscow", "America/Cancun") for year in (2005, 2012, 2024, 2070) for month in ("01", "07")]
+    rendered = (
+        spark.createDataFrame(pa.table({"x": [f"{{{{current_time_{zone}}}}}" for zone, _ in cases], "at": [at for _, at in cases]}))
+        .withColumn("parts", templates.parts("x"))
+        .withColumn("now", templates.clock(F.col("at").cast("timestamp"), templates.clock_zones("parts")))
+        .select(templates.fill("parts", F.parse_json(F.lit("{}")), "now"))
+    )
+    expected = [datetime.fromisoformat(at).astimezone(ZoneInfo(zone)).tzname() for zone, at in cases]
+    assert [text.split()[-1] for (text,) in tuples(rendered)] == expected
+
+
+def test_no_string_can_pass_for_raw_json(evaluate):
+    # These imitations of the mark that protects numbers are made up for the test.
+    texts = ["\x7fnumber\x7fabc", "\x7fnumber\x7f[1]", f"\x7f{'0' * 16}\x7f1", "\x7f\x7f2"]
+    dumped = evaluate([json.dumps({"name": text}) for text in texts], jsons.dump(jsons.parse_verbatim("x")))
+    assert [json.loads(one)["name"] for one in dumped] == texts
+
+
 def test_json_is_recovered_from_replies(evaluate):
     cases = {
         None: ("blank", None),

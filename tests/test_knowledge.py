@@ -9,6 +9,7 @@ from callweave.plans import knowledge
 from callweave.sources.tables import DOCUMENTS, EVENTS, WORKFLOWS
 from tests.bruteforce import knowledge as plain
 from tests.bruteforce.common import Rows, grouped
+from tests.builders import at
 from tests.compare import assert_rows, tuples
 from tests.crashes import Crash, crash_before_write
 
@@ -134,16 +135,13 @@ def test_search_is_exact_across_many_tiles_and_copies(platform):
     assert_rows(found, plain.search_knowledge_base(Rows(site.source)))
 
 
-@pytest.mark.parametrize("seed_vectors_per_list", [100, 5])
-def test_lists_are_nearly_as_tight_as_converged_k_means(seed_vectors_per_list, platform):
-    vectors = _topical(3000, 3)
+@pytest.mark.parametrize("count", [200, 12_000])
+def test_lists_are_nearly_as_tight_as_converged_k_means(count, platform):
+    vectors = _topical(count, 3)
     chunks = documents.stored_chunks(
         platform(kb_documents=[_document(part) for part in np.split(vectors, 100)]).warehouse.read(DOCUMENTS)
     )
-    trained, again = (
-        vector_index.train(rows, seed_vectors_per_list=seed_vectors_per_list, per_tile=1000)
-        for rows in (chunks, chunks.repartition(3))
-    )
+    trained, again = (vector_index.train(rows, values_per_task=50_000) for rows in (chunks, chunks.repartition(3)))
     centres = sorted(tuples(trained, "list_id", "centre"))
     assert centres == sorted(tuples(again, "list_id", "centre"))
 
@@ -154,6 +152,8 @@ def test_lists_are_nearly_as_tight_as_converged_k_means(seed_vectors_per_list, p
     scores = points @ np.array([centre for _, centre in centres]).T
     assert np.array_equal(lists, scores.argmax(axis=1))
     assert [row[3] for row in listed] == pytest.approx(scores.max(axis=1))
+    means = _unit(np.array([points[lists == one].sum(axis=0) for one in np.unique(lists)]))
+    assert (means * np.array([centres[one][1] for one in np.unique(lists)])).sum(axis=1).min() > 0.999
     assert _cohesion(points, lists) >= 0.95 * _cohesion(points, _converged_lists(points, 100))
 
 
@@ -163,14 +163,44 @@ def test_new_chunks_join_the_index_without_training_it_again(platform):
     assert lists[1, 0] == lists[2, 0] != lists[1, 1]
     centres = site.rows(knowledge.INDEX_CENTRES)
 
-    site.add(kb_documents=[_document([[0.1, 1.0]]), _document([[1.0, 1.0, 1.0]], model="new")])
-    site.run(knowledge.retire_documents, document_uuids=["doc-2"])
-    assert sorted(tuples(site.run(knowledge.update_vector_index), "document_id", "list_id")) == [
-        (3, lists[1, 1]),
-        (4, 0),
+    revisions = [
+        {"document_id": 1, **_document([[1.0, 0.0], [1.0, 0.1]])},
+        {"document_id": 1, "revised_at": at(-1), "is_active": False},
+        {"document_id": 2, "is_active": False},
+        {"document_id": 3, **_document([[0.1, 1.0]])},
+        {"document_id": 4, **_document([[1.0, 1.0, 1.0]], model="new")},
     ]
-    assert site.rows(knowledge.INDEX_CENTRES)[:2] == centres
-    assert site.rows(knowledge.INDEX_LISTS, "document_id") == [(1,), (1,), (3,), (4,)]
+    site.add(kb_document_revisions=[{"revised_at": at(0)} | revision for revision in revisions])
+    across, up = lists[1, 0], lists[1, 1]
+    for _ in range(2):
+        assert sorted(tuples(site.run(knowledge.update_vector_index), "document_id", "position", "action", "list_id")) == [
+            (1, 0, "kept", across),
+            (1, 1, "changed", across),
+            (2, 0, "removed", across),
+            (3, 0, "added", up),
+            (4, 0, "added", None),
+        ]
+        assert site.rows(knowledge.INDEX_CENTRES) == centres
+        assert site.rows(knowledge.INDEX_LISTS, "document_id", "list_id") == [(1, across), (1, across), (3, up)]
+
+
+def test_a_search_sees_chunks_that_came_or_went_after_the_training(platform):
+    site = platform(
+        kb_documents=[_document([[0.0, 1.0]]), _document([[1.0, 0.0]])],
+        run_events=[_request([1.0, 0.0]), _request([1.0, 0.0, 0.0])],
+    )
+    site.run(knowledge.train_vector_index)
+    site.add(kb_documents=[_document([[1.0, 0.1], [1.0, 0.2], [1.0, 1.0, 1.0]])])
+    site.run(knowledge.retire_documents, document_uuids=["doc-2"])
+    found = tuples(site.run(knowledge.approximate_vector_search), "seq", "rank", "document_id", "chunk_index")
+    assert sorted(found) == [(1, 1, 3, 0), (1, 2, 3, 1), (1, 3, 1, 0), (2, 1, 3, 2)]
+
+
+def test_a_processed_document_is_compared_by_its_stored_hash(platform):
+    site = platform(kb_documents=[{"content": b"first"}])
+    site.run(knowledge.ingest_documents)
+    site.export_again(DOCUMENTS, [{"content": None}, {"content": b"first", "processing_status": "pending"}])
+    assert tuples(site.run(knowledge.ingest_documents), "duplicate_of") == [("doc-1",)]
 
 
 def test_more_effort_on_the_saved_index_finds_more(platform):

@@ -88,13 +88,41 @@ def test_reviews_fill_the_prompt_survive_failures_and_reuse_replies(platform, mo
     assert skipped["qa_q"] == {"skipped": True, "reason": "too_short"}
 
 
-def test_waves_together_ask_every_distinct_prompt_once(spark, platform, model):
-    prompts = spark.range(90).select(inference.prompt("summary", "", F.expr("string(id % 60)")).alias("prompt"))
-    saved = platform().warehouse.read(reviews.MODEL_REPLIES)
-    waves = [tuples(wave, "reply") for wave in inference.ask(prompts, model, saved, per_task=10)]
-    assert len(waves) > 1
-    assert sorted(reply for wave in waves for (reply,) in wave) == sorted(f"<{number}>" for number in range(60))
-    assert len(model.requests()) == 60
+def test_waves_read_their_input_once_and_ask_every_distinct_prompt_once(spark, platform, model):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    numbers = spark.range(90).mapInArrow(counted, "id bigint")
+    prompts = numbers.select(inference.prompt("summary", "", F.expr("string(id % 60)")).alias("prompt"))
+    warehouse, saved = platform().warehouse, reviews.MODEL_REPLIES
+    waves = [warehouse.append(saved, wave) for wave in inference.ask(prompts, model, warehouse.read(saved), per_task=5)]
+    assert (len(waves), rows_read.value, len(model.requests())) == (3, 90, 60)
+    assert sorted(site.rows(saved, "reply")) == sorted((f"<{number}>",) for number in range(60))
+    assert not list(inference.ask(prompts, model, warehouse.read(saved), per_task=5))
+
+
+def test_chats_and_older_calls_get_transcripts_and_reviews_that_name_a_failed_summary(platform, model):
+    chat = {"turns": [{"user_message": {"text": "Hi"}, "assistant_message": {"text": "Hello", "created_at": "soon"}}]}
+    logged = [{"type": "rtf-bot-text", "node_id": step, "payload": {"text": text}} for step, text in (("s", "boom"), ("a", "Bye"))]
+    site = platform(
+        workflow_definitions=[_agent()],
+        workflow_runs=[{"session_data": chat}, {"logs": {"realtime_feedback_events": logged}}, {}],
+    )
+    site.run(post_call.backfill_conversations)
+    assert (site.target / "transcripts" / "1.txt").read_text() == "user: Hi\n[soon] assistant: Hello\n"
+    assert site.rows(RUNS, "transcript_key") == [("transcripts/1.txt",), ("transcripts/2.txt",), (None,)]
+
+    graded = site.run(reviews.review_stored_conversations, model=model)
+    assert sorted(tuples(graded, "run_id", "node_id", "score", "error")) == [
+        (1, "whole_call", 4, None),
+        (2, "a", 4, "prior summary: TimeoutError: no answer"),
+        (2, "s", None, "TimeoutError: no answer"),
+    ]
+    assert [json.loads(text).get("tags") for (text,) in site.rows(RUNS, "annotations")] == [["RUDE", "SLOW"]] * 2 + [None]
 
 
 def test_sampling_keeps_its_rate_whatever_else_is_in_the_table(platform):
@@ -163,8 +191,7 @@ def test_closing_twice_changes_nothing(platform):
     assert site.rows(RUNS, "state", "is_completed", "gathered_context") == closed
     assert closed[0][:2] == ("completed", True)
     assert site.rows(post_call.DISPOSITION_CODES, "workflow_id", "disposition") == [(1, "HU")]
-    ((log,),) = site.rows(post_call.EVENT_LOGS, "events")
-    assert [(entry["turn"], entry["node_id"]) for entry in log] == [(0, "s"), (0, "s"), (0, "a"), (1, "a")]
+    assert site.rows(post_call.EVENT_LOGS, "turn", "node_id") == [(0, "s"), (0, "s"), (0, "a"), (1, "a")]
 
 
 def test_a_transcript_is_replaced_when_its_call_gains_events(platform):

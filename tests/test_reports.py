@@ -54,14 +54,10 @@ def test_reloading_a_date_leaves_the_others(platform):
         (2, "unknown_state"),
     ]
 
-    repaired = (
-        site.warehouse.read(RUNS)
-        .where("run_id = 1")
-        .replace('{"call_duration_seconds": "n/a"}', '{"call_duration_seconds": 5}')
-    )
-    site.warehouse.upsert(RUNS, repaired)
+    first, *others = site.warehouse.read(RUNS).toArrow().to_pylist()
+    site.export_again(RUNS, [first | {"usage_info": {"call_duration_seconds": 5}}, *others])
     assert tuples(site.run(reports.ingest_runs, run_date="2024-03-01"), "run_id", "usage_seconds") == [(1, 5.0)]
-    assert [path.name for path in site.target.glob("typed_runs/000002-*/run_date=*")] == ["run_date=2024-03-01"]
+    assert [path.parent.name for path in site.target.glob("typed_runs/*/write=000000002-*")] == ["date=2024-03-01"]
     assert site.rows(reports.RUN_ISSUES, "run_id") == [(2,), (2,)]
     assert site.rows(reports.TYPED_RUNS, "usage_info") == site.rows(RUNS, "usage_info")
 
@@ -149,3 +145,21 @@ def test_a_page_of_one_tenant_puts_nulls_last(platform):
     site = platform(workflows=[{}, {"organization_id": 2}], workflow_runs=[*calls, {"workflow_id": 2}])
     page = site.run(reports.page_runs, organization_id=1, descending=False, offset=1)
     assert tuples(page, "run_id", "total_count") == [(2, 4), (4, 4), (1, 4)]
+
+
+def test_one_filtered_report_or_tenant_is_exported_without_touching_other_files(platform):
+    settled = {"cost_info": {"call_duration_seconds": 3}}
+    site = platform(
+        organizations=[{}, {}],
+        workflows=[{}, {"organization_id": 2}],
+        workflow_runs=[_call("XFER", **settled), _call("NI", **settled), _call("NI", workflow_id=2, **settled)],
+    )
+    site.run(reports.export_run_reports, scope="workflow")
+    transfers = [{"attribute": "dispositionCode", "type": "multiSelect", "value": {"codes": ["XFER"]}}]
+    found = site.run(reports.export_run_reports, scope="workflow", scope_id=1, run_filters=transfers)
+    assert tuples(found, "run_id") == [(1,)]
+    assert [_records(path)[1:][-1][0] for path in sorted((site.target / "run_reports").rglob("*.csv"))] == ["1", "3"]
+
+    detail = site.run(reports.export_daily_run_detail, organization_id=2, timezone="Pacific/Auckland")
+    assert tuples(detail, "run_id", "report_date") == [(3, date(2024, 3, 2))]
+    assert len(list(site.target.glob("daily_run_detail_in_*/organization_id=2/*/*.csv"))) == 1

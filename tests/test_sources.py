@@ -9,32 +9,39 @@ import pytest
 from pyspark.errors import PySparkException
 
 from callweave.__main__ import main
+from callweave.amendments import LOAD_OUTCOMES, RUN_STATUSES
+from callweave.plans import campaigns, names
 from callweave.sources import files, folders
-from callweave.sources.tables import PRICES, QUEUE, WORKFLOWS, Table
+from callweave.sources.tables import CAMPAIGNS, PRICES, QUEUE, Table
 from callweave.sources.warehouse import Warehouse
 from tests.compare import assert_rows, tuples
 
 NOTES = Table("notes", ("owner", "line"), "owner bigint, line bigint, text string")
 
 
-def test_changes_lie_over_the_export_before_and_after_compaction(spark, platform):
-    site = platform(workflows=[{"name": "one"}, {"name": "two"}, {"name": "three"}])
-    warehouse = site.warehouse
+def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, platform, capsys):
+    site, far = platform(), 10**6
 
-    def named(name, first, last):
-        return spark.range(first, last + 1).selectExpr("id as workflow_id", f"'{name}' as name")
+    def statuses(count, *run_ids):
+        return spark.createDataFrame([(run_id, count) for run_id in run_ids], "run_id bigint, callback_count bigint")
 
-    warehouse.upsert(WORKFLOWS, named("old", 2, 4))
-    warehouse.upsert(WORKFLOWS, named("new", 4, 4), withdraw=named("", 3, 3))
-    assert tuples(warehouse.insert_absent(WORKFLOWS, named("added", 4, 5)), "workflow_id") == [(5,)]
-    expected = [(1, "one"), (2, "old"), (4, "new"), (5, "added")]
-    assert site.rows(WORKFLOWS, "workflow_id", "name") == expected
+    site.warehouse.upsert(RUN_STATUSES, statuses(1, 1, 2, far, 2 * far))
+    site.warehouse.upsert(RUN_STATUSES, statuses(2, 2), replacing=statuses(0, far).select("run_id"))
+    site.warehouse.upsert(RUN_STATUSES, statuses(3))
+    assert tuples(site.warehouse.insert_absent(RUN_STATUSES, statuses(4, 2, 3)), "run_id") == [(3,)]
+    assert site.rows(RUN_STATUSES, "run_id", "callback_count") == [(1, 1), (2, 2), (3, 4), (2 * far, 1)]
+    assert len(list((site.target / "run_statuses" / "_complete").iterdir())) == 3
 
-    main(["compact", str(site.source), str(site.target), "workflows"])
-    assert site.rows(WORKFLOWS, "workflow_id", "name") == expected
-    assert not any("-changes" in name for name in warehouse.read(WORKFLOWS).inputFiles())
-    site.add(workflows=[{"workflow_id": 6, "name": "exported later"}])
-    assert site.rows(WORKFLOWS, "workflow_id", "name") == [*expected, (6, "exported later")]
+    main(["superseded", str(site.source), str(site.target)])
+    assert [Path(line).parent.name for line in capsys.readouterr().out.splitlines()] == ["bucket=0", "bucket=15"]
+
+
+def test_an_amended_column_gives_way_when_the_export_changes_it(platform):
+    site = platform(campaigns=[{"state": "created"}] * 2)
+    loaded = site.warehouse.read(CAMPAIGNS).selectExpr("campaign_id", "'running' as state", "5L as total_rows", "load_error")
+    site.warehouse.amend(LOAD_OUTCOMES, loaded)
+    site.export_again(CAMPAIGNS, [{"state": "created", "name": "Renamed"}, {"state": "completed"}])
+    assert site.rows(CAMPAIGNS, "name", "state", "total_rows") == [("Renamed", "running", 5), ("Example", "completed", 5)]
 
 
 def test_a_write_that_dies_changes_nothing(spark, platform):
@@ -45,8 +52,8 @@ def test_a_write_that_dies_changes_nothing(spark, platform):
         site.warehouse.replace(
             NOTES, notes.selectExpr("owner", "line", "if(owner = 1, raise_error('lost'), 'half') as text")
         )
-    site.warehouse.refresh(
-        NOTES, notes.where("owner = 1").selectExpr("owner", "7 as line"), scope=spark.sql("select 1L as owner")
+    site.warehouse.upsert(
+        NOTES, notes.where("owner = 1").selectExpr("owner", "7 as line"), replacing=spark.sql("select 1L as owner")
     )
     assert site.rows(NOTES) == [(0, 0, "kept"), (1, 7, None)]
 
@@ -70,20 +77,33 @@ def test_named_files_read_back_under_their_keys(spark, platform, tmp_path):
         stored_files=[{"file_key": "top.md", "kind": "help_page", "organization_id": 7, "content": "stale"}]
     )
     assert_rows(
-        files.text_files(site.warehouse, "help_page", folder), [("a/b c/page.md", None, "é\r\n"), ("top.md", 7, "#")]
+        files.text_files(site.warehouse, "help_page", f"{folder}/*.md"),
+        [("a/b c/page.md", None, "é\r\n"), ("top.md", 7, "#")],
     )
 
 
+def test_every_file_of_a_folder_is_read_whatever_its_name_or_size(platform, tmp_path):
+    # These lists and counts are made up for the test.
+    contents = {"lists/UP.CSV": "phone_number\n555", "lists/_a/_b.csv": "phone_number\n555", "lists/empty.csv": ""}
+    contents |= {"names/yob1990.txt": f"Ann,F,7\nBig,M,{10**30}", "names/overrides.txt": "Ann,M"}
+    for key, content in contents.items():
+        (tmp_path / key).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / key).write_text(content)
+    site = platform()
+    violations = dict(tuples(site.run(campaigns.validate_contact_lists, folder=str(tmp_path / "lists")), "file_key", "reason"))
+    assert (set(violations), violations["empty.csv"]) == ({"UP.CSV", "_a/_b.csv", "empty.csv"}, "no_rows")
+    model = site.run(names.build_name_model, folder=str(tmp_path / "names"))
+    assert sorted(tuples(model)) == [("ann", 0, 7, 0), ("big", 2**63 - 1, 0, 1)]
+    assert tuples(files.text_files(site.warehouse, "name_overrides", f"{tmp_path}/names/yob*"), "content") == [("Ann,M",)]
+
+
 def test_each_date_comes_from_its_last_write_even_if_that_is_empty(spark, platform):
-    site, days = platform(), Table("days", ("day",), "day date, id bigint", date_column="day")
+    site, days = platform(), Table("days", ("day",), "day date, id bigint", partition_by="day")
     rows = spark.range(3).selectExpr("id", "date'2024-03-01' + int(id) as day")
     site.warehouse.replace_dates(days, rows)
     site.warehouse.replace_dates(days, rows.where("id = 2").selectExpr("7 as id", "day"))
     assert site.warehouse.replace_dates(days, rows.where("id > 0"), only="2024-03-01").isEmpty()
-    expected = [(date(2024, 3, 2), 1), (date(2024, 3, 3), 7)]
-    assert site.rows(days) == expected
-    site.warehouse.compact(days)
-    assert site.rows(days) == expected
+    assert site.rows(days) == [(date(2024, 3, 2), 1), (date(2024, 3, 3), 7)]
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):

@@ -16,7 +16,7 @@ def _file(key, kind, content):
     return {"file_key": key, "kind": kind, "content": content}
 
 
-def test_help_search_is_exact_across_shards_even_for_parts_of_words(platform):
+def test_help_search_is_exact_even_for_parts_of_words(platform):
     chance = random.Random(13)
 
     def text(most):
@@ -48,9 +48,7 @@ def test_help_search_is_exact_across_shards_even_for_parts_of_words(platform):
     )
 
     requests = search_requests(site.warehouse.read(EVENTS), site.warehouse.read(WORKFLOWS))
-    found = help_search.search(
-        requests, site.warehouse.read(documentation.HELP_PAGES), pages_per_tile=25, queries_per_tile=30
-    )
+    found = help_search.search(requests, site.warehouse.read(documentation.HELP_PAGES))
     assert_rows(found, plain.search_help_pages(db))
 
 

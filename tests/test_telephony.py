@@ -32,7 +32,7 @@ def test_unreadable_callbacks_are_set_aside_once(platform):
     for _ in range(2):
         conformed = site.run(telephony.normalize_callbacks)
     assert tuples(conformed, "webhook_id", "status") == [(1, "no-answer")]
-    assert site.rows(telephony.SET_ASIDE_WEBHOOKS, "webhook_id", "reason") == [
+    assert site.rows(telephony.UNREADABLE_CALLBACKS, "webhook_id", "reason") == [
         (2, "unreadable_payload"),
         (4, "unknown_provider"),
     ]
@@ -54,14 +54,14 @@ def test_each_routed_webhook_becomes_one_run(platform):
         ],
     )
     site.run(telephony.route_inbound_calls)
-    assert site.rows(telephony.SET_ASIDE_WEBHOOKS, "webhook_id", "reason") == [
+    assert site.rows(telephony.UNROUTED_CALLS, "webhook_id", "reason") == [
         (2, "unmatched"),
         (3, "unreadable_payload"),
     ]
 
     site.add(phone_numbers=[{"account_id": "acct", "address": "+15550000002", "inbound_workflow_id": 1}])
     site.run(telephony.route_inbound_calls)
-    assert site.rows(telephony.SET_ASIDE_WEBHOOKS, "webhook_id") == [(3,)]
+    assert site.rows(telephony.UNROUTED_CALLS, "webhook_id") == [(3,)]
     _, first, second = site.rows(RUNS, "inbound_webhook_id", "call_type", "definition_id", "initial_context")
     assert (first[:3], second[0]) == ((1, "inbound", 1), 2)
     assert json.loads(first[3])["caller_number"] == "+15550000009"
