@@ -48,7 +48,9 @@ class LabelModel:
         evidence = np.full(len(votes), np.log(self.prior / (1 - self.prior)))
         for voter, parent in enumerate(self.parents):
             table = self.joint[:, voter, parent]
-            given = table / table.sum(axis=1, keepdims=True) if parent >= 0 else table.sum(axis=2)[..., None].repeat(2, 2)
+            if parent < 0:
+                table = table.sum(axis=2, keepdims=True).repeat(2, axis=2)
+            given = table / table.sum(axis=1, keepdims=True)
             if_clean, if_positive = given[:, votes[:, voter], votes[:, parent]]
             evidence += np.log(if_positive / if_clean)
         return 0.5 + 0.5 * np.tanh(0.5 * evidence)

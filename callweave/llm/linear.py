@@ -77,7 +77,7 @@ def valid_labels(labels: DataFrame) -> DataFrame:
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
-    """The ``doc_id``, ``label`` and ``text`` of the ``valid_labels`` to learn from. Of several texts, the least counts."""
+    """The ``doc_id``, ``label`` and ``text`` of the ``valid_labels`` to learn from; of several texts, the least."""
     chosen = valid_labels(labels).orderBy(F.xxhash64("doc_id", F.lit(training.seed))).limit(training.max_examples)
     texts = documents.select("doc_id", "text").join(F.broadcast(materialize(chosen)), "doc_id")
     return texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
@@ -107,7 +107,8 @@ def _one_pass(training: Training, state: pa.Table, shard: pa.Table) -> pa.Table:
 
 
 def _vectors(featurize: Featurizer, texts: pa.Array) -> pa.Array:
-    return pa.StructArray.from_arrays([pa.array(part) for part in zip(*featurize(texts), strict=True)], ["indexes", "values"])
+    indexes, values = zip(*featurize(texts), strict=True)
+    return pa.StructArray.from_arrays([pa.array(indexes), pa.array(values)], ["indexes", "values"])
 
 
 def _one_epoch(examples: DataFrame, shards: int, training: Training, state: pa.Table, epoch: int) -> pa.Table:

@@ -75,6 +75,24 @@ def one_period(weights: Sequence[int]) -> Iterator[dict[str, int]]:
         yield dict(zip(("deadline", "stream", "turn", "release"), heapq.heappop(ready), strict=True), slot=slot)
 
 
+def _first_unfilled(slots: list[dict[str, int]], weights: Sequence[int], blocks: Mapping[int, int]) -> int:
+    """The first slot whose stream has used up its number of ``blocks``, given ``one_period`` of slots."""
+    slot_of = {(one["stream"], one["turn"]): one["slot"] for one in slots}
+    missing = {stream: divmod(count, weights[stream]) for stream, count in blocks.items() if weights[stream]}
+    return min((periods * len(slots) + slot_of[stream, turn] for stream, (periods, turn) in missing.items()), default=0)
+
+
+def _in_streams(documents: DataFrame, weights: Weights, seed: int) -> DataFrame:
+    """Each whole ``document`` with a random ``draw`` and its ``stream``, the index of its source's weight."""
+    names = [{"stream": stream, "name": name} for stream, name in enumerate(weights.named)]
+    named = literal_table(documents.sparkSession, names, "stream int, name string")
+    return (
+        documents.select(F.struct("*").alias("document"), F.xxhash64("doc_id", F.lit(seed)).alias("draw"))
+        .join(F.broadcast(named), F.expr("document.source <=> name"), "left")
+        .fillna(len(names), "stream")
+    )
+
+
 def _numbered(rows: DataFrame, streams: DataFrame) -> DataFrame:
     """``rows`` with their stream's columns and their ``number`` in it, from 0 in the order of their ``draw``.
 
@@ -98,19 +116,13 @@ def mix_sources(documents: DataFrame, weights: Weights, block_size: int = 1, see
     A source of weight 0 is not selected and has nulls. Sources without documents are left out of the
     schedule. Null texts, null ids and repeated rows are documents like any other.
     """
-    spark, given = documents.sparkSession, weights.reduced()
+    spark = documents.sparkSession
     # The weights bound every table that is broadcast or collected here.
-    names = [{"stream": stream, "name": name} for stream, name in enumerate(weights.named)]
-    rows = (
-        documents.select(F.struct("*").alias("document"), F.xxhash64("doc_id", F.lit(seed)).alias("draw"))
-        .join(F.broadcast(literal_table(spark, names, "stream int, name string")), F.expr("document.source <=> name"), "left")
-        .fillna(len(names), "stream")
-    )
+    rows = _in_streams(documents, weights, seed)
     sizes = dict(rows.groupBy("stream").count().collect())
-    active = [weight if stream in sizes else 0 for stream, weight in enumerate(given)]
+    active = [weight if stream in sizes else 0 for stream, weight in enumerate(weights.reduced())]
     period, slots = sum(active), list(one_period(active))
-    blocks = {stream: divmod(-(-size // block_size), active[stream]) for stream, size in sizes.items() if active[stream]}
-    unfilled = (blocks[one["stream"]][0] * period + one["slot"] for one in slots if one["turn"] == blocks[one["stream"]][1])
+    end = _first_unfilled(slots, active, {stream: -(-size // block_size) for stream, size in sizes.items()})
 
     streams = [{"stream": stream, "size": size, "weight": active[stream] or None} for stream, size in sizes.items()]
     schedule = literal_table(spark, slots, "stream int, turn bigint, release bigint, deadline bigint, slot bigint")
@@ -125,7 +137,7 @@ def mix_sources(documents: DataFrame, weights: Weights, block_size: int = 1, see
         "block": F.col("block"),
         **times,
         "position": times["slot"] * block_size + F.col("number") % block_size,
-        "selected": F.coalesce(times["slot"] < min(unfilled, default=0), F.lit(False)),
+        "selected": F.coalesce(times["slot"] < end, F.lit(False)),
     }
     kept = [F.col("document")[name].alias(name) for name in documents.columns if name.lower() not in added]
     return placed.select(*kept, *(value.alias(name) for name, value in added.items()))

@@ -169,7 +169,7 @@ def text_groups(documents: DataFrame, similarity: DocumentSimilarity = DocumentS
     """The ``n_shingles`` and ``component_id`` of each different text that has a word, by its fingerprint."""
     texts = documents.select("doc_id", "text").where(has_word("text")).withColumns(fingerprint("text"))
     nodes = materialize(_nodes(texts, similarity))
-    rooted = with_root(nodes.select("node", *FINGERPRINT, "doc_id", "n_shingles"), _components(nodes, texts, similarity))
+    rooted = with_root(nodes.drop("signature", "marks", "bitmap"), _components(nodes, texts, similarity))
     rooted = materialize(rooted)
     smallest = materialize(rooted.groupBy("root").agg(F.min("doc_id").alias("component_id")))
     return rooted.join(smallest, "root").select(*FINGERPRINT, "n_shingles", "component_id")
@@ -186,5 +186,9 @@ def group_near_copies(documents: DataFrame, similarity: DocumentSimilarity = Doc
     grouped = attach(documents, text_groups(documents, similarity), **fingerprint("text"))
     component = F.coalesce("component_id", "doc_id")
     return grouped.withColumns(
-        {"n_shingles": or_default("n_shingles", 0), "component_id": component, "kept": component.eqNullSafe(F.col("doc_id"))}
+        {
+            "n_shingles": or_default("n_shingles", 0),
+            "component_id": component,
+            "kept": component.eqNullSafe(F.col("doc_id")),
+        }
     )

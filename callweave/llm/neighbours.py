@@ -33,7 +33,8 @@ def usable(rows: DataFrame) -> DataFrame:
 
 def _nearest_in_tile(asked: pa.Table, shard: pa.Table, k: int, hashing: Hashing | None) -> pa.Table:
     """Each query's ``k`` best candidates in a shard. Without ``hashing``, every row is a candidate."""
-    ids, matrix, queries = shard["vec_id"].to_numpy(), vectors.to_matrix(shard["embedding"]), vectors.to_matrix(asked["embedding"])
+    ids = shard["vec_id"].to_numpy()
+    matrix, queries = vectors.to_matrix(shard["embedding"]), vectors.to_matrix(asked["embedding"])
     units = vectors.unit(matrix)
     family = hashing and HashFamily(hashing, matrix.shape[1])
     tables = hashing and HashTables(family, units)

@@ -26,7 +26,8 @@ _SHELLS_PER_E_FOLD = 64
 
 def _chi_square_cdf(value: float, freedom: int) -> float:
     half = value / 2
-    return sum(math.exp((freedom / 2 + k) * math.log(half) - half - math.lgamma(freedom / 2 + k + 1)) for k in range(400))
+    powers = (freedom / 2 + step for step in range(400))
+    return sum(math.exp(power * math.log(half) - half - math.lgamma(power + 1)) for power in powers)
 
 
 def consistency_factor(support: float, dimension: int) -> float:
@@ -65,7 +66,8 @@ def _inverted(estimates: DataFrame, dimension: int) -> DataFrame:
                 'matrix', transform(state.matrix, (entry, cell) -> case
                     when {row} = k and {column} = k then -1 / entry
                     when {row} = k or {column} = k then entry / {pivot}
-                    else entry - state.matrix[{row} * {dimension} + k] * state.matrix[k * {dimension} + {column}] / {pivot}
+                    else entry
+                        - state.matrix[{row} * {dimension} + k] * state.matrix[k * {dimension} + {column}] / {pivot}
                 end),
                 'log_det', state.log_det + ln({pivot})),
             state -> named_struct('precision', transform(state.matrix, entry -> -entry), 'log_det', state.log_det))
@@ -117,7 +119,7 @@ def _concentrated(points: DataFrame, estimates: DataFrame, noise: Sequence[float
     return _from_moments(sums, noise, consistency_factor(support, len(noise)))
 
 
-def robust_estimates(points: DataFrame, noise: Sequence[float], support: float = 0.75, tolerance: float = 0.02) -> DataFrame:
+def robust_estimates(points: DataFrame, noise: Sequence[float], support: float, tolerance: float = 0.02) -> DataFrame:
     """The ``centre``, flat ``precision`` matrix and ``log_det`` of each ``stratum`` of stored ``points``.
 
     ``point`` is an array of finite doubles, and ``noise`` gives for each coordinate a spread too small to

@@ -27,7 +27,8 @@ def word_grams(texts: pa.Array, longest: int = 2) -> Iterator[features.SparseVec
         shapes = pc.replace_substring_regex(shapes, run, sign)
     views = [batches.hash_strings(pc.utf8_lower(words.distinct)), ~batches.hash_strings(shapes)]
     for codes in words.per_text():
-        grams = [features.unit_counts(batches.gram_hashes(view[codes], n)) for view in views for n in range(1, longest + 1)]
+        hashes = (batches.gram_hashes(view[codes], size) for view in views for size in range(1, longest + 1))
+        grams = list(map(features.unit_counts, hashes))
         variety = math.log1p(len(grams[0][0])) / math.log(len(codes) + 2)
         traits = features.indicators("bias", f"length {np.log2(len(codes) + 1):.0f}", f"variety {variety:.1f}")
         yield features.joined(*grams, traits)

@@ -58,9 +58,12 @@ def _repeat_words(words: Column) -> Column:
         def collides(at: Column) -> Column:
             return F.shiftright(packed[at].bitwiseXOR(packed[at + 1]), _POSITION_BITS) == 0
 
-        twins = F.transform(F.filter(F.sequence(F.lit(0), F.size(packed) - 2), collides), lambda at: F.slice(packed, at + 1, 2))
+        colliding = F.filter(F.sequence(F.lit(0), F.size(packed) - 2), collides)
+        twins = F.transform(colliding, lambda at: F.array(packed[at], packed[at + 1]))
         starts = F.transform(F.flatten(twins), lambda one: one.bitwiseAND(2**_POSITION_BITS - 1).cast("int"))
-        return F.transform(F.array_distinct(starts), lambda at: F.struct(F.concat_ws(" ", *window(at)).alias("text"), at.alias("at")))
+        return F.transform(
+            F.array_distinct(starts), lambda at: F.struct(F.concat_ws(" ", *window(at)).alias("text"), at.alias("at"))
+        )
 
     def covered(ordered: Column) -> Column:
         def has_twin(one: Column, place: Column) -> Column:
@@ -90,7 +93,8 @@ def text_statistics(documents: DataFrame, *others: Column | str) -> DataFrame:
         return F.struct(*(count.cast("bigint").alias(name) for name, count in named.items()))
 
     def of_words(words: Column) -> Column:
-        return counts(n_words=F.size(words), word_chars=F.length(F.array_join(words, "")), n_repeat_words=_repeat_words(words))
+        word_chars = F.length(F.array_join(words, ""))
+        return counts(n_words=F.size(words), word_chars=word_chars, n_repeat_words=_repeat_words(words))
 
     def of_lines(worded: Column) -> Column:
         return counts(n_lines=F.size(worded), n_dup_lines=F.size(worded) - F.size(F.array_distinct(worded)))
@@ -110,13 +114,14 @@ def text_statistics(documents: DataFrame, *others: Column | str) -> DataFrame:
 
 
 def _document_key() -> dict[str, Column]:
-    return {"doc_id": F.col("doc_id"), "text_hash": F.xxhash64("text"), "lang": F.col("lang"), "source": F.col("source")}
+    return {"text_hash": F.xxhash64("text"), **{name: F.col(name) for name in ("doc_id", "lang", "source")}}
 
 
 def _strata(candidates: DataFrame, min_stratum: int) -> DataFrame:
     """The ``stratum`` of each language and source that has one."""
     large = F.col("count") >= min_stratum
-    stratum = F.xxhash64(F.to_json(F.struct("lang", large.alias("large"), F.when(large, F.col("source")).alias("source"))))
+    own_source = F.when(large, F.struct("source")).alias("own_source")
+    stratum = F.xxhash64(F.to_json(F.struct("lang", own_source)))
     sources = materialize(candidates.groupBy("lang", "source").count().withColumn("stratum", stratum))
     sizable = sources.groupBy("stratum").agg(F.sum("count").alias("count")).where(large)
     return sources.join(sizable, "stratum", "left_semi").drop("count")

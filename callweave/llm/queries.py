@@ -55,7 +55,8 @@ def deduplicated_lines(spark: SparkSession, source: str) -> DataFrame:
 
 def near_copy_groups(spark: SparkSession, source: str) -> DataFrame:
     """Every document's group of near copies by two-word shingles, and whether it is the one that stays."""
-    grouped = near_dedup.group_near_copies(read_documents(spark, source), near_dedup.DocumentSimilarity(shingle_words=2))
+    by_word_pairs = near_dedup.DocumentSimilarity(shingle_words=2)
+    grouped = near_dedup.group_near_copies(read_documents(spark, source), by_word_pairs)
     return grouped.select("doc_id", "n_shingles", "component_id", "kept")
 
 

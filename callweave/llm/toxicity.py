@@ -56,13 +56,14 @@ _INSULTS = ("idiot", "idiots", "moron", "morons", "imbecile", "loser", "losers",
 _CONTEMPT = ("stupid", "dumb", "pathetic", "worthless", "disgusting", "brainless", "despicable", "vile")
 _DEGRADING = ("scum", "scumbag", "trash", "filth", "vermin", "subhuman")
 _PROFANITY = ("fuck", "fucking", "shit", "bitch", "bastard", "asshole")
+_ABUSE = (*_INSULTS, *_CONTEMPT, *_DEGRADING, *_PROFANITY)
 ENGLISH_VOTERS = (
     Lexicon("insults", _INSULTS),
     Lexicon("contempt", _CONTEMPT),
     Lexicon("degrading words", _DEGRADING),
     Lexicon("profanity", _PROFANITY),
-    Lexicon("sustained abuse", (*_INSULTS, *_CONTEMPT, *_DEGRADING, *_PROFANITY), min_hits=2),
-    Pattern("personal attack", rf"\byou('re| are)? (such |so )?(an? )?({'|'.join(_INSULTS + _CONTEMPT + _DEGRADING)})\b"),
+    Lexicon("sustained abuse", _ABUSE, min_hits=2),
+    Pattern("personal attack", rf"\byou('re| are)? (such |so )?(an? )?({'|'.join(_ABUSE)})\b"),
     Pattern("threat", r"\b((kill|hurt|beat|strangle) you|kill yourself|hope you die|shut up|go to hell)\b"),
     Pattern("masked profanity", r"\b(f[*#@]+c?k|sh[*#!1]t|b[*#!1]tch|a[*#$]{2}hole)"),
 )
@@ -144,7 +145,9 @@ def mine_lexicons(examples: DataFrame, mining: Mining = Mining()) -> list[Lexico
     ]
 
 
-def _votes(voters: Sequence[Voter], texts: pa.Array, words: batches.Words, terms: pa.Array, of_word: np.ndarray) -> np.ndarray:
+def _votes(
+    voters: Sequence[Voter], texts: pa.Array, words: batches.Words, terms: pa.Array, of_word: np.ndarray
+) -> np.ndarray:
     """For each text and voter, whether it fires."""
 
     def fires(voter: Voter) -> np.ndarray:
@@ -209,7 +212,8 @@ def train_toxicity_model(
             return pa.array(label_model.posterior(_unpacked(patterns, len(voters))))
 
         taught = voted.withColumn("label", F.coalesce("label", batches.by_slices(posteriors, "double")("pattern")))
-        classifier = linear.train(linear.labelled_sample(documents, taught, training), partial(_features, voters), training)
+        examples = linear.labelled_sample(documents, taught, training)
+        classifier = linear.train(examples, partial(_features, voters), training)
     return ToxicityModel(voters, label_model, classifier)
 
 

@@ -99,7 +99,8 @@ def rule_index(rules: DataFrame, urls: DataFrame) -> DataFrame:
     filed = materialize(_compiled(rules).withColumn("token", F.explode("tokens")).drop("tokens"))
     frequencies = _with_tokens(urls).join(broadcast_if_small(filed), "token", "left_semi").groupBy("token").count()
     rarest = F.min_by("token", F.struct(or_default("count", 0), -F.length("token"), "token"))
-    return filed.join(frequencies, "token", "left").groupBy("kind", "rule", "verdict", "regex").agg(rarest.alias("token"))
+    per_rule = filed.join(frequencies, "token", "left").groupBy("kind", "rule", "verdict", "regex")
+    return per_rule.agg(rarest.alias("token"))
 
 
 @stored

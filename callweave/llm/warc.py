@@ -88,7 +88,8 @@ def archived_pages(spark: SparkSession, path: str, **of_payload: Column) -> Data
     computed as responses are read, and a revisit takes those of its response, or nulls if that is missing.
     """
     of_payload = of_payload or {"payload": F.col("payload")}
-    page = [F.col("headers")[PAGE_ID_HEADER.lower()].try_cast("bigint").alias("page_id"), F.col("target_uri").alias("url")]
+    page_id = F.col("headers")[PAGE_ID_HEADER.lower()].try_cast("bigint")
+    page = [page_id.alias("page_id"), F.col("target_uri").alias("url")]
 
     def of_type(record_type: str, *columns: str) -> DataFrame:
         records = read_records(spark, path, ["record_type", "target_uri", "headers", *columns])
@@ -99,4 +100,5 @@ def archived_pages(spark: SparkSession, path: str, **of_payload: Column) -> Data
     revisits = folders.materialize(of_type("revisit", "refers_to").withColumnRenamed("refers_to", "record_id"))
     revisited = responses.join(revisits.select("record_id").distinct(), "record_id").dropDuplicates(["record_id"])
     originals = folders.materialize(revisited.select("record_id", F.col("page_id").alias("refers_to"), *of_payload))
-    return revisits.join(originals, "record_id", "left").unionByName(responses, allowMissingColumns=True).drop("record_id")
+    resolved = revisits.join(originals, "record_id", "left")
+    return resolved.unionByName(responses, allowMissingColumns=True).drop("record_id")

@@ -1,6 +1,7 @@
 """Byte-pair encoding against the tiktoken library and a merge loop without a tree."""
 
 import unicodedata
+from itertools import pairwise
 
 import pyarrow as pa
 import pytest
@@ -20,7 +21,8 @@ def vocabulary():
 
 def library_encoder(vocabulary):
     ranks = {token: rank for rank, token in enumerate(vocabulary.tokens.to_pylist())}
-    return tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 @pytest.fixture(scope="module")
@@ -30,7 +32,7 @@ def expected(vocabulary):
 
 def _merged_by_scanning(piece, ranks):
     parts = [piece] if piece in ranks else [bytes([byte]) for byte in piece]
-    while pairs := [(ranks[a + b], at) for at, (a, b) in enumerate(zip(parts, parts[1:], strict=False)) if a + b in ranks]:
+    while pairs := [(ranks[a + b], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in ranks]:
         at = min(pairs)[1]
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
     return [ranks[part] for part in parts]

@@ -76,7 +76,8 @@ def test_the_label_model_finds_accuracies_and_an_echo_without_labels():
 
 
 def _with_abuse(writer, words):
-    return " ".join(f"{writer.choice(words)}," if n % 25 == 3 else word for n, word in enumerate(writer.prose().split()))
+    clean = writer.prose().split()
+    return " ".join(f"{writer.choice(words)}," if n % 25 == 3 else word for n, word in enumerate(clean))
 
 
 def test_toxicity_is_learnt_from_votes_alone(spark):
@@ -93,7 +94,8 @@ def test_hand_labels_teach_slang_that_no_voter_knows(spark):
     slang = [stem + ending for stem in ("zorq", "wyxel") for ending in ("a", "en", "ish", "ó", "ung", "ito")]
     truth = [n % 7 == 0 for n in range(700)]
     texts = [_with_abuse(writer, slang) if toxic else writer.prose() for toxic in truth]
-    rows = corpus.with_clashes(corpus.documents(spark, [*texts, f"{writer.prose(900)} zorqa", *corpus.ODD_TEXTS]), "score")
+    stray_hit = f"{writer.prose(900)} zorqa"
+    rows = corpus.with_clashes(corpus.documents(spark, [*texts, stray_hit, *corpus.ODD_TEXTS]), "score")
     labels = corpus.table(spark, [(n, int(truth[n])) for n in range(300)] + ODD_LABELS, LABELS)
     scored = toxicity.score_toxicity(rows, toxicity.train_toxicity_model(rows.union(rows), labels))
     assert _accuracy(scored, truth, 0.3, range(300, 700)) >= 0.98

@@ -25,7 +25,7 @@ def test_estimates_ignore_a_cluster_of_outliers_in_each_stratum(spark):
     rows = [(0, point) for point in clean.tolist()] + [(1, point) for point in spoiled.tolist()] + [(2, [1.0, 2.0])] * 9
     points = corpus.table(spark, rows, "stratum bigint, point array<double>")
     estimates = sorted(tuples(outliers.robust_estimates(points, [0.01, 0.01], 0.6), "stratum", "centre", "precision"))
-    assert np.array([centre for _, centre, _ in estimates]) == pytest.approx(np.array([[5, -3], [15, 7], [1, 2]]), abs=0.1)
+    assert np.ravel([centre for _, centre, _ in estimates]) == pytest.approx([5, -3, 15, 7, 1, 2], abs=0.1)
     assert np.linalg.inv(np.reshape(estimates[0][2], (2, 2))) == pytest.approx(covariance, abs=0.12)
     assert estimates[2][2] == pytest.approx([1e4, 0, 0, 1e4], abs=1e-3)
 

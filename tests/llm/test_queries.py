@@ -54,7 +54,8 @@ def test_token_round_trips(spark, samples):
 
 
 @pytest.mark.parametrize(
-    ("query", "label", "folds", "fold"), [(queries.toxicity_scores, "toxic", 4, 2), (queries.quality_scores, "quality", 3, 1)]
+    ("query", "label", "folds", "fold"),
+    [(queries.toxicity_scores, "toxic", 4, 2), (queries.quality_scores, "quality", 3, 1)],
 )
 def test_held_out_labels_are_predicted(query, label, folds, fold, spark, samples):
     labels, rows = _column(samples / "sf0.01", "labels", label), tuples(query(spark, str(samples / "sf0.01")))
