@@ -171,7 +171,8 @@ def _alerts(name: str) -> Amendment:
 
 
 _REVIEW_COLUMNS = "annotations string, llm_usage string"
-_TRANSCRIPT_COLUMNS = "file_key string, line_count bigint, transcript string, transcript_hash string, write_error string"
+_TRANSCRIPT_COLUMNS = """file_key string, line_count bigint, transcript string, transcript_hash string,
+    write_error string"""
 
 INBOUND_RUNS = _additions("inbound_runs", RUNS)
 RUN_UPDATES = _changing(

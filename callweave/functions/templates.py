@@ -119,7 +119,8 @@ def _names_of(zone: str) -> list[dict]:
 def _zone_names(zone_lists: pa.Array) -> pa.Array:
     names = {zone: _names_of(zone) for zone in zone_lists.flatten().unique().to_pylist()}
     entry = pa.struct({"zone": pa.string(), "offset": pa.int64(), "since": pa.int64(), "name": pa.string()})
-    return pa.array([[one for zone in zones or () for one in names[zone]] for zones in zone_lists.to_pylist()], pa.list_(entry))
+    listed = [[one for zone in zones or () for one in names[zone]] for zones in zone_lists.to_pylist()]
+    return pa.array(listed, pa.list_(entry))
 
 
 def clock_zones(template_parts: ColumnOrName) -> Column:
@@ -138,7 +139,8 @@ def clock(at: ColumnOrName, zones: ColumnOrName) -> Column:
 
 def _abbreviation(now: Column, zone: Column, local: Column) -> Column:
     second = F.unix_seconds(now["at"])
-    fitting = F.filter(now["zones"], lambda one: (one["zone"] == zone) & (one["offset"] == F.unix_seconds(local) - second))
+    offset = F.unix_seconds(local) - second
+    fitting = F.filter(now["zones"], lambda one: (one["zone"] == zone) & (one["offset"] == offset))
     begun = F.filter(fitting, lambda one, place: (one["since"] <= second) | (place == 0))
     return F.coalesce(F.try_element_at(begun, F.lit(-1))["name"], zone)
 

@@ -61,11 +61,14 @@ def assign_periods(rows: DataFrame, organizations: DataFrame, at: ColumnOrName)
     return with_billing_period(rows.join(calendars, "organization_id"), at)
 
 
-def in_current_period(runs: DataFrame, workflows: DataFrame, organizations: DataFrame, as_of: times.Instant) -> DataFrame:
+def in_current_period(
+    runs: DataFrame, workflows: DataFrame, organizations: DataFrame, as_of: times.Instant
+) -> DataFrame:
     """The runs that their paying tenant books to the period that holds ``as_of``."""
     periods = with_billing_period(billing_calendars(organizations), times.instant(as_of))
     bounds = tenants(workflows, via="billing").join(periods, "organization_id")
-    bounds = bounds.selectExpr("workflow_id as paid_for", "period_start", "period_end + interval 1 second as next_start")
+    next_start = F.expr("period_end + interval 1 second").alias("next_start")
+    bounds = bounds.select(F.col("workflow_id").alias("paid_for"), "period_start", next_start)
     within = F.expr("workflow_id = paid_for and period_start <= created_at and created_at < next_start")
     return runs.join(broadcast_if_small(bounds), within, "left_semi")
 

@@ -110,7 +110,8 @@ def closing_reports(statuses: DataFrame) -> DataFrame:
 
 def error_reports(events: DataFrame) -> DataFrame:
     """The errors inside the voice pipeline, fatal or not, as reports to the breaker."""
-    return events.where(is_a(ERROR)).selectExpr("run_id", "bigint(seq) as serial", f"'{PIPELINE_ERROR}' as reason", "ts")
+    errors = events.where(is_a(ERROR))
+    return errors.selectExpr("run_id", "bigint(seq) as serial", f"'{PIPELINE_ERROR}' as reason", "ts")
 
 
 def signals(reports: DataFrame) -> DataFrame:

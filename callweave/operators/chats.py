@@ -84,14 +84,14 @@ def _logged_events(runs: DataFrame) -> DataFrame:
         "node_name": jsons.string("entry", "node_name"),
         "ts": ts,
         "spoken_time": F.coalesce(jsons.timestamp("entry", "payload.timestamp"), ts),
-        "time_text": strings.first_filled(*(jsons.string("entry", path) for path in ("payload.timestamp", "timestamp"))),
+        "time_text": strings.first_filled(*(jsons.string("entry", key) for key in ("payload.timestamp", "timestamp"))),
         "final": jsons.boolean("entry", "payload.final"),
         **{name: jsons.string("entry", f"payload.{name}") for name in ("text", "function_name")},
         **{name: jsons.number("entry", f"payload.{name}") for name in ("latency_seconds", "ttfb_seconds")},
     }
     entries = F.posexplode(jsons.elements(jsons.parse("logs"), "realtime_feedback_events")).alias("seq", "entry")
     logged = runs.where("logs != '{}'").select("run_id", entries).where(jsons.is_object("entry"))
-    return logged.select("run_id", F.lit("log").alias("source"), "seq", *(read.alias(name) for name, read in fields.items()))
+    return logged.withColumns({"source": F.lit("log"), **fields}).drop("entry")
 
 
 def stored_events(runs: DataFrame) -> DataFrame:
@@ -100,7 +100,8 @@ def stored_events(runs: DataFrame) -> DataFrame:
     ``source`` says which. They have the fields of stamped live events, and their time as it was written.
     """
     chat = session_events(runs).selectExpr(
-        *("run_id", "'chat' as source", "position as seq", "event_type", "turn", "ts", "ts as spoken_time", "time_text"),
+        *("run_id", "'chat' as source", "position as seq", "event_type", "turn"),
+        *("ts", "ts as spoken_time", "time_text"),
         *("true as final", "detail as text", "detail as function_name"),
     )
     both = _logged_events(runs).unionByName(chat, allowMissingColumns=True)

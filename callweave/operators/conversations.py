@@ -68,9 +68,10 @@ def utterances(events: DataFrame) -> DataFrame:
 
 
 def transcript_aggregates(time_text: Column, order: list[str]) -> list[Column]:
-    """Aggregates of a run's events: the ``file_key``, ``line_count`` and text of its ``transcript``, if it has lines."""
+    """Aggregates of a run's events: its transcript's ``file_key``, ``line_count`` and text; null without lines."""
     stamp = strings.or_empty(F.concat(F.lit("["), time_text, F.lit("] ")))
-    line = F.when(speaker() != "tool_call", F.concat(stamp, speaker(), F.lit(": "), strings.or_empty("text"), F.lit("\n")))
+    said = F.concat(stamp, speaker(), F.lit(": "), strings.or_empty("text"), F.lit("\n"))
+    line = F.when(speaker() != "tool_call", said)
     lines = F.count_if(speaker() != "tool_call")
     return [
         F.when(lines > 0, F.format_string("transcripts/%d.txt", "run_id")).alias("file_key"),

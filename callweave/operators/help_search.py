@@ -54,7 +54,8 @@ def _term_table(tokenized: DataFrame) -> DataFrame:
     """Each ``term`` of each page, with its ``page_points`` and the ``section_points`` of the sections that hold it."""
 
     def fields(weights: dict[str, tuple[int, int]], holder: Column, section: Column) -> Column:
-        return F.array(*(F.struct(section, F.lit(name), *map(F.lit, weights[name]), holder[name]).cast(field) for name in weights))
+        described = (F.struct(section, F.lit(name), *map(F.lit, weights[name]), holder[name]) for name in weights)
+        return F.array(*(one.cast(field) for one in described))
 
     field = "struct<section: int, field: string, weight: int, cap: int, text: string>"
     of_sections = F.flatten(F.transform("sections", lambda section, index: fields(SECTION_FIELDS, section, index)))
@@ -87,7 +88,8 @@ def _query_terms(queries: DataFrame, terms: DataFrame) -> DataFrame:
     words = F.split("phrase", " ")
     own = queries.select(*_QUERY, F.explode(words).alias("term"), F.lit(True).alias("counts"))
     starts = F.sequence(F.lit(1), F.length("term"))
-    grams = F.transform(F.sequence(F.lit(2), F.lit(_GRAM)), lambda size: F.transform(starts, lambda at: F.substring("term", at, size)))
+    sizes = F.sequence(F.lit(2), F.lit(_GRAM))
+    grams = F.transform(sizes, lambda size: F.transform(starts, lambda at: F.substring("term", at, size)))
     vocabulary = terms.select("term").distinct().withColumn("gram", F.explode(F.array_distinct(F.flatten(grams))))
     short = queries.where(F.size(words) <= 2).withColumns({"first": words[0], "gram": F.left(words[0], F.lit(_GRAM))})
     longer = short.join(vocabulary, "gram").where("contains(term, first) and term != first")
@@ -118,14 +120,15 @@ def _contenders(queries: DataFrame, terms: DataFrame, k: int) -> DataFrame:
 
 
 def _scored(contenders: DataFrame) -> DataFrame:
-    """Contenders that carry their page's text, with their full ``score`` if it is positive and their ``section_slug``."""
+    """Those contenders, given with their page's text, whose full ``score`` is positive, with their ``section_slug``."""
 
     def has_phrase(text: Column) -> Column:
         return text.contains(F.col("phrase"))
 
     def graded(section: Column, index: Column) -> Column:
         own = F.filter("section_points", lambda entry: entry["section"] == index)["points"]
-        points = F.aggregate(own, F.when(has_phrase(section["content"]), SECTION_PHRASE_BONUS).otherwise(0), lambda a, b: a + b)
+        for_phrase = F.when(has_phrase(section["content"]), SECTION_PHRASE_BONUS).otherwise(0)
+        points = F.aggregate(own, for_phrase, lambda so_far, more: so_far + more)
         return F.struct(points.alias("points"), (-index).alias("earliness"))
 
     best = F.get("sections", -F.col("best.earliness"))
@@ -135,7 +138,8 @@ def _scored(contenders: DataFrame) -> DataFrame:
     return (
         with_computed(contenders, best=F.array_max(F.transform("sections", graded)))
         .where(points > 0)
-        .withColumns({"score": (points + bonus).cast("int"), "section_slug": F.when(F.col("best.points") > 0, best["slug"])})
+        .withColumn("score", (points + bonus).cast("int"))
+        .withColumn("section_slug", F.when(F.col("best.points") > 0, best["slug"]))
     )
 
 
@@ -145,5 +149,6 @@ def search(requests: DataFrame, pages: DataFrame, k: int = RESULTS) -> DataFrame
     asked = requests.select("run_id", "seq", "organization_id", phrase.alias("phrase"))
     asked, tokenized = materialize(asked).where("phrase != ''"), materialize(_tokenized(pages))
     contenders = _contenders(asked.select(*_QUERY).distinct(), materialize(_term_table(tokenized)), k)
-    best = top_per_group(_scored(contenders.join(tokenized, _PAGE)), _QUERY, [F.desc("score"), "page_order", "file_key"], k, "rank")
+    hits = _scored(contenders.join(tokenized, _PAGE))
+    best = top_per_group(hits, _QUERY, [F.desc("score"), "page_order", "file_key"], k, "rank")
     return lookup(asked, best, _QUERY).select("run_id", "seq", "rank", "file_key", "score", "section_slug")

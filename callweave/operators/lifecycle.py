@@ -77,7 +77,7 @@ def carrier_states(callbacks: DataFrame) -> DataFrame:
 
 
 def with_overtaken_hashes(updates: DataFrame, runs: DataFrame) -> DataFrame:
-    """``updates`` with ``was``, the hashes of their run's replaceable fields as they arrive; null for an unknown run."""
+    """``updates`` with ``was``: the hashes of their run's replaceable fields as they arrive, if the run is known."""
     return updates.join(runs.select("run_id", F.array(*map(F.xxhash64, REPLACED)).alias("was")), "run_id", "left")
 
 

@@ -78,7 +78,7 @@ def stored_summaries(stored_events: DataFrame) -> DataFrame:
 
 
 def _segments(conversation: DataFrame, calls: Sequences, order: list[str], *aggregates: Column) -> DataFrame:
-    """The segments of stamped events that follow each other in ``order``, with their metrics and further ``aggregates``."""
+    """The segments of stamped events that come in ``order``, with their metrics and further ``aggregates``."""
     return (
         conversation.transform(calls.overall, "always_in_a_step", F.bool_and(F.isnotnull("node_id")))
         .transform(calls.overall, "speech_count", F.count_if(_is_speech()))

@@ -48,7 +48,8 @@ def name_model(count_files: DataFrame) -> DataFrame:
         )
         .where(total > 0)
         .withColumn("confidence", confidence)
-        .withColumns({name: or_default(F.col(name).try_cast("bigint"), 2**63 - 1) for name in ("male_count", "female_count")})
+        .withColumn("male_count", or_default(F.col("male_count").try_cast("bigint"), 2**63 - 1))
+        .withColumn("female_count", or_default(F.col("female_count").try_cast("bigint"), 2**63 - 1))
     )
 
 

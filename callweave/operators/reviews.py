@@ -178,7 +178,7 @@ def grades(answered: DataFrame) -> DataFrame:
     A grade that was given without one of its summaries says so in its ``error``. Its tokens include those for
     the summary of the call so far; that of a step is shared by all calls, and billed to none.
     """
-    errors = ["answer.error", _headed("step summary: ", F.col("of_node.error")), _headed("prior summary: ", F.col("of_prior.error"))]
+    errors = ["answer.error", *(_headed(f"{of} summary: ", F.col(f"of_{of}.error")) for of in ("node", "prior"))]
     return with_computed(answered, found=replies.recover_json("answer.reply")).select(
         *_SEGMENT,
         *replies.grade_columns("found.value"),
@@ -216,7 +216,9 @@ def _verdicts(decided: DataFrame, graded: DataFrame, model_name: str) -> DataFra
     )
 
 
-def with_reviews(stored: DataFrame, decided: DataFrame, graded: DataFrame, model_name: str, processor: str) -> DataFrame:
+def with_reviews(
+    stored: DataFrame, decided: DataFrame, graded: DataFrame, model_name: str, processor: str
+) -> DataFrame:
     """For each run with new verdicts, its ``stored`` review ``annotations`` and ``llm_usage`` with these added.
 
     ``decided`` are ``eligibility`` rows. A sampled one stays open while its call has no transcript,

@@ -79,8 +79,8 @@ def _k_means(points: DataFrame, index: Row, lists: int, seed: int, values_per_ta
     own = points.where((F.col("embedding_model") == index.embedding_model) & (F.col("dimension") == index.dimension))
     # The random draws follow the partitions, so these are made to depend on the vectors alone.
     arranged = own.repartition(math.ceil(index["count"] * index.dimension / values_per_task), "direction")
-    features = arranged.sortWithinPartitions("direction").select(array_to_vector("direction").alias("features"), "copies")
-    k_means = KMeans(k=lists, seed=seed, distanceMeasure="cosine", weightCol="copies", tol=_TOLERANCE, maxIter=2**31 - 1)
+    features = arranged.sortWithinPartitions("direction").withColumn("features", array_to_vector("direction"))
+    k_means = KMeans(k=lists, seed=seed, distanceMeasure="cosine", weightCol="copies", tol=_TOLERANCE, maxIter=2**30)
     # Rounding removes what the order of the sums leaves in the last digits.
     centres = np.round(k_means.fit(features).clusterCenters(), 12)
     return points.sparkSession.createDataFrame(
@@ -100,7 +100,8 @@ def train(chunks: DataFrame, lists: int = LISTS, seed: int = 0, values_per_task:
     sizes = materialize(points.groupBy(*INDEX).count())
     is_small = F.col("count") <= lists
     list_id = F.row_number().over(Window.partitionBy(*INDEX).orderBy("direction")) - 1
-    centres = points.join(sizes.where(is_small), INDEX).select(*INDEX, list_id.alias("list_id"), F.col("direction").alias("centre"))
+    few = points.join(sizes.where(is_small), INDEX)
+    centres = few.select(*INDEX, list_id.alias("list_id"), F.col("direction").alias("centre"))
     for index in sizes.where(~is_small).toLocalIterator():
         centres = centres.union(_k_means(points, index, lists, seed, values_per_task))
     return centres

@@ -74,7 +74,10 @@ def stale_calls(calls: DataFrame, as_of: times.Instant, after_seconds: int = MAX
     """Those ``last_callbacks`` that leave a call open and have been followed by a long silence at ``as_of``."""
     stale_at = times.plus_seconds("last.ts", F.lit(after_seconds))
     return calls.where(~or_default("is_closed", False) & (stale_at <= times.instant(as_of))).select(
-        "run_id", F.col("last.ts").alias("last_at"), F.col("last.status").alias("last_status"), stale_at.alias("stale_at")
+        "run_id",
+        F.col("last.ts").alias("last_at"),
+        F.col("last.status").alias("last_status"),
+        stale_at.alias("stale_at"),
     )
 
 

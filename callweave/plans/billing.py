@@ -53,7 +53,8 @@ def settle(warehouse: Warehouse, since: Instant | None) -> DataFrame:
     runs = warehouse.spread(RUNS)
     if since is not None:
         costed = warehouse.read(RUN_COSTS).selectExpr("run_id as costed_id", "usage_hash")
-        is_done = F.expr("run_id = costed_id and xxhash64(usage_info) = usage_hash") & (F.col("created_at") < times.instant(since))
+        is_earlier = F.col("created_at") < times.instant(since)
+        is_done = is_earlier & F.expr("run_id = costed_id and xxhash64(usage_info) = usage_hash")
         runs = materialize(runs.join(costed, is_done, "left_anti").select(*_COSTED_COLUMNS))
     return warehouse.upsert(RUN_COSTS, costs_of(warehouse, runs), replacing=runs.select("run_id"))
 
@@ -126,7 +127,8 @@ def quota_status(
     organizations, now = warehouse.read(ORGANIZATIONS), times.as_datetime(as_of)
     last_year = filters.created_between(warehouse.spread(RUNS), now - _LONGEST_PERIOD, None)
     current = billing.in_current_period(last_year, warehouse.read(WORKFLOWS), organizations, now)
-    return billing.quota_status(billing.ledger(costs_of(warehouse, current), organizations), organizations, now, estimate)
+    periods = billing.ledger(costs_of(warehouse, current), organizations)
+    return billing.quota_status(periods, organizations, now, estimate)
 
 
 def usage_history(

@@ -91,7 +91,8 @@ def ingest_documents(
 
     hashed = warehouse.read(DOCUMENT_HASHES).selectExpr("document_id as hashed_id")
     is_hashed = F.expr("document_id = hashed_id") & ~documents.is_waiting()
-    unhashed = materialize(warehouse.read(DOCUMENTS).where("is_active").join(hashed, is_hashed, "left_anti").select("document_id"))
+    active = warehouse.read(DOCUMENTS).where("is_active")
+    unhashed = materialize(active.join(hashed, is_hashed, "left_anti").select("document_id"))
     unread = uploads(IdRanges.of(unhashed, "document_id")).join(unhashed, "document_id")
     warehouse.upsert(DOCUMENT_HASHES, documents.file_hashes(unread))
 
@@ -183,7 +184,8 @@ def _save_lists(warehouse: Warehouse, listed: DataFrame, centres: DataFrame) ->
     """Write the chunks so that a file holds few lists, and within a list a tenant's chunks lie together."""
     one_list = [*vector_index.INDEX, "list_id"]
     stamped = listed.withColumn("training_id", centres.agg(F.max("training_id")).scalar())
-    return warehouse.replace(INDEX_LISTS, stamped.hint("rebalance", *one_list).sortWithinPartitions(*one_list, "organization_id"))
+    grouped = stamped.hint("rebalance", *one_list).sortWithinPartitions(*one_list, "organization_id")
+    return warehouse.replace(INDEX_LISTS, grouped)
 
 
 def _train(warehouse: Warehouse, lists: int = vector_index.LISTS, seed: int = 0) -> DataFrame:
@@ -222,7 +224,8 @@ def update_vector_index(spark: SparkSession, source: str, target: str | None = N
     warehouse = Warehouse(spark, source, target)
     before = _current_lists(warehouse, seed)
     centres, revised = warehouse.read(INDEX_CENTRES), documents.latest_revisions(warehouse.read(DOCUMENT_REVISIONS))
-    relisted = vector_index.current_lists(documents.stored_chunks(revised, fields=documents.VECTOR_FIELDS), before, centres)
+    new_chunks = documents.stored_chunks(revised, fields=documents.VECTOR_FIELDS)
+    relisted = vector_index.current_lists(new_chunks, before, centres)
     after = relisted.union(before.join(revised, "document_id", "left_anti").select(relisted.columns))
     _save_lists(warehouse, after.where("list_id is not null"), centres)
     return vector_index.list_changes(before, after, centres)

@@ -202,7 +202,8 @@ def export_run_reports(
         calls = runs.scope_to_organization(calls, workflows, scope_id)
     elif scope_id is not None:
         calls = calls.where(F.col(f"{scope}_id") == scope_id)
-    reports = exports.run_reports(filters.matching_runs(calls, run_filters), workflows, [scope] if scope else exports.SCOPES)
+    scopes = exports.SCOPES if scope is None else (scope,)
+    reports = exports.run_reports(filters.matching_runs(calls, run_filters), workflows, scopes)
     replaced = _having(scope=scope, scope_id=scope_id)
     files.publish(warehouse, REPORT_FILES, exports.report_files(reports, rows_per_file), "run_reports", replaced)
     return reports.select(

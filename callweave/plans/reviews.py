@@ -61,7 +61,7 @@ STORED_REVIEWS = replace(CALL_REVIEWS, name="stored_conversation_reviews")
 
 @dataclass(frozen=True)
 class Reviewer:
-    """One kind of review: where its segments come from, its tables, and the processor that its tokens are billed under."""
+    """One kind of review: where its segments come from, its tables, and the processor that is billed for it."""
 
     segments: Callable[[Warehouse, DataFrame], DataFrame]
     decisions: Table
@@ -75,7 +75,8 @@ def _live_segments(warehouse: Warehouse, due: DataFrame) -> DataFrame:
 
 
 def _stored_segments(warehouse: Warehouse, due: DataFrame) -> DataFrame:
-    return metrics.stored_segment_transcripts(chats.stored_events(warehouse.spread(RUNS).join(due, "run_id", "left_semi")))
+    due_runs = warehouse.spread(RUNS).join(due, "run_id", "left_semi")
+    return metrics.stored_segment_transcripts(chats.stored_events(due_runs))
 
 
 LIVE_CALLS = Reviewer(_live_segments, REVIEW_DECISIONS, CALL_REVIEWS, amendments.RUN_REVIEWS, "CallReview")

@@ -31,7 +31,9 @@ def _located(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
 
 
-def _list_batches(root_uri: str, pattern: str, deep: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_batches(
+    root_uri: str, pattern: str, deep: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """The entries, with each folder, which has no size, replaced by what it holds."""
     file_system, root = _located(root_uri)
     for batch in batches:

@@ -191,7 +191,9 @@ class Warehouse:
         touched = _touched(table, *stale)
         before = self._layout(table, touched)
         if before or (touched and not rows.isEmpty()):
-            kept = reduce(lambda left, gone: left.join(gone, gone.columns, "left_anti"), stale, self._load(table, before))
+            kept = self._load(table, before)
+            for gone in stale:
+                kept = kept.join(gone, gone.columns, "left_anti")
             self._write(table, kept.unionByName(rows), _ALL, before, cleared=before)
         return rows
 
@@ -209,7 +211,8 @@ class Warehouse:
         """
         days = [] if only is None else [date.fromisoformat(str(only))]
         dated = rows.where(F.col(table.partition_by).isin(days)) if days else rows
-        return self._written(table, self._write(table, dated, _ALL, self._layout(table), [f"date={day}" for day in days]))
+        name = self._write(table, dated, _ALL, self._layout(table), cleared=[f"date={day}" for day in days])
+        return self._written(table, name)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Put ``rows`` in the place of the whole table, and return them as stored."""
@@ -219,10 +222,11 @@ class Warehouse:
     def superseded(self, table: Table) -> list[str]:
         """The folders of ``table`` that no new read uses. They can be expired while none of its jobs is running."""
         live = {f"{partition}/{name}" for partition, names in self._layout(table).items() for name in names}
-        return [self.path(f"{table.name}/{folder}") for folder in self._folders(table, "*=*/write=*") if folder not in live]
+        return [self.path(f"{table.name}/{one}") for one in self._folders(table, "*=*/write=*") if one not in live]
 
     def _export_format(self, table: Table) -> str | None:
-        return next((one for one in EXPORT_FORMATS if folders.exists(self.spark, f"{self.source}/{table.name}.{one}")), None)
+        present = (one for one in EXPORT_FORMATS if folders.exists(self.spark, f"{self.source}/{table.name}.{one}"))
+        return next(present, None)
 
     def _exported(self, table: Table) -> DataFrame:
         if not (export_format := self._export_format(table)):

@@ -60,7 +60,9 @@ ACTIVITY_SLOTS = Table(
     "campaign_id bigint, slot bigint, first_at timestamp, last_at timestamp, webhook_count bigint, batch_id bigint",
     "campaign_id",
 )
-CAMPAIGN_COMPLETIONS = Table("campaign_completions", ("campaign_id",), "campaign_id bigint, last_at timestamp", "campaign_id")
+CAMPAIGN_COMPLETIONS = Table(
+    "campaign_completions", ("campaign_id",), "campaign_id bigint, last_at timestamp", "campaign_id"
+)
 LAST_CALLBACKS = Table(
     "last_callbacks",
     ("run_id",),
@@ -75,7 +77,8 @@ RETRY_REASONS = {"busy": "busy", "no-answer": "no_answer"}
 def _update_run_statuses(batch: MicroBatch) -> None:
     warehouse = batch.warehouse
     added = batch.record(CALLBACK_LOG, carriers.callback_copies(batch.rows))
-    strays = added.join(batch.runs, "run_id", "left_anti").selectExpr("*", "'status' as kind", "'unknown_run' as reason")
+    unknown = added.join(batch.runs, "run_id", "left_anti")
+    strays = unknown.selectExpr("*", "'status' as kind", "'unknown_run' as reason")
     set_aside = strays.unionByName(carriers.unreadable(batch.rows, "status"), allowMissingColumns=True)
     warehouse.upsert(SET_ASIDE_CALLBACKS, set_aside)
     states = lifecycle.carrier_states(batch.history(CALLBACK_LOG, added))
@@ -173,7 +176,8 @@ def _update_retries(batch: MicroBatch) -> None:
     queue, is_ours = warehouse.read(QUEUE, touched), F.isnotnull("trigger_webhook_id")
     planned = retries.plan_retries(missed, parents, warehouse.read(CAMPAIGNS, touched), queued=queue.where(~is_ours))
     planned = planned.where("action = 'retry'").withColumnRenamed("reason", "retry_reason")
-    earlier = queue.where(is_ours).join(missed.selectExpr("queued_run_id as parent_queued_run_id"), "parent_queued_run_id")
+    parent_ids = missed.selectExpr("queued_run_id as parent_queued_run_id")
+    earlier = queue.where(is_ours).join(parent_ids, "parent_queued_run_id")
     revised, taken_back = dialling.revised_retries(materialize(planned), earlier, warehouse.read(QUEUE))
     warehouse.upsert(STREAMED_RETRIES, revised, replacing=taken_back.select("campaign_id", "queued_run_id"))
 
@@ -232,7 +236,8 @@ def campaign_inactivity_stream(
     def report() -> DataFrame:
         running = warehouse.read(CAMPAIGNS).where("state = 'running'")
         near = IdRanges.of(running, "campaign_id")
-        spells = watchdogs.activity_spells(warehouse.read(ACTIVITY_SLOTS, near), running, warehouse.read(QUEUE, near), as_of)
+        slots, queue = warehouse.read(ACTIVITY_SLOTS, near), warehouse.read(QUEUE, near)
+        spells = watchdogs.activity_spells(slots, running, queue, as_of)
         warehouse.upsert(CAMPAIGN_COMPLETIONS, spells.where("completes"), replacing=running.select("campaign_id"))
         return spells
 

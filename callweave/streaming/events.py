@@ -45,7 +45,9 @@ UPDATE_LOG = Table(
     "run_id bigint, seq int, ts timestamp, body string, was array<bigint>, batch_id bigint",
     "run_id",
 )
-SET_ASIDE_UPDATES = Table("set_aside_updates", EVENTS.key, "run_id bigint, seq int, ts timestamp, body string", "run_id")
+SET_ASIDE_UPDATES = Table(
+    "set_aside_updates", EVENTS.key, "run_id bigint, seq int, ts timestamp, body string", "run_id"
+)
 
 
 def _update_meter(batch: MicroBatch) -> None:

@@ -219,7 +219,8 @@ def export_masked_secrets(db):
 
 def list_recordings(db):
     for tenant in db.organizations:
-        active = [Row(one, position=place) for place, one in enumerate(tenant.recordings or []) if one and one.is_active]
+        listed = [Row(one or {}, position=place) for place, one in enumerate(tenant.recordings or [])]
+        active = [one for one in listed if one.is_active]
         active.sort(key=lambda one: (one.created_at is not None, one.created_at), reverse=True)
         voices = [(one.tts_provider, one.tts_model, one.tts_voice_id) for one in active]
         for rank, (one, voice) in enumerate(zip(active, voices, strict=True), 1):

@@ -181,4 +181,5 @@ def reconcile_usage(db):
         costs = {side: sum(line.cost for line in own) for side, own in sides.items()}
         status = f"{max(amounts, key=amounts.get)}_{'only' if len(amounts) == 1 else 'higher'}"
         status = "match" if amounts.get("stored") == amounts.get("metered") else status
-        yield *key, status, len(sides["metered"]), *(of.get(side) for of in (amounts, costs) for side in ("stored", "metered"))
+        figures = (of.get(side) for of in (amounts, costs) for side in ("stored", "metered"))
+        yield *key, status, len(sides["metered"]), *figures

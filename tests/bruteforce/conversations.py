@@ -10,6 +10,7 @@ from tests.bruteforce.common import Row, number, obj, string
 BOT, USER, NODE = "rtf-bot-text", "rtf-user-transcription", "rtf-node-transition"
 START, END, ERROR = "rtf-function-call-start", "rtf-function-call-end", "rtf-pipeline-error"
 TTFB, LATENCY = "rtf-ttfb-metric", "rtf-latency-measured"
+_IN_CHAT = {"final": True, "step": (None, None)}
 
 
 def calls(db):
@@ -243,7 +244,7 @@ def stored_calls(db):
     chats = c.grouped(_chat_events(db), lambda event: event[0])
     for run in db.workflow_runs:
         chat = [
-            Row(turn=turn, type=kind, text=text, function_name=text, final=True, step=(None,), ts=ts, spoken=ts, written=written)
+            Row(_IN_CHAT, turn=turn, type=kind, text=text, function_name=text, ts=ts, spoken=ts, written=written)
             for _, _, turn, kind, text, ts, written in chats[run.run_id]
         ]
         events = chat or [_logged(entry) for _, entry in c.objects(obj(run.logs), "realtime_feedback_events")]

@@ -1,6 +1,5 @@
 """Templates, webhooks, reviews and changes to a run's record."""
 
-import re
 from collections import Counter
 
 from tests.bruteforce import agents, billing, conversations

@@ -145,7 +145,8 @@ def test_no_secret_reaches_an_output(platform):
 def test_a_deeply_nested_secret_is_masked_and_all_else_is_kept(platform):
     # This credential is made up for the test.
     deep = json.loads('{"a": ' * 20 + '"hush-hush-hush"' + "}" * 20)
-    site = platform(organizations=[{"model_configuration": {"llm": {"credentials": deep}, "tts": {"voice": "api_key"}}}])
+    settings = {"llm": {"credentials": deep}, "tts": {"voice": "api_key"}}
+    site = platform(organizations=[{"model_configuration": settings}])
     site.run(agents.export_masked_secrets)
     ((exported,),) = site.rows(agents.MASKED_SETTINGS, "model_configuration")
     assert "hush" not in exported
@@ -156,4 +157,4 @@ def test_recordings_can_be_listed_for_one_voice(platform):
     voices = [{"tts_voice_id": voice, "is_active": True, "created_at": at(n)} for n, voice in enumerate("aba")]
     site = platform(organizations=[{"recordings": voices}] * 2)
     listed = site.run(agents.list_recordings, organization_id=2, voice="a", provider="")
-    assert sorted(tuples(listed, "organization_id", "position", "voice_rank", "voice_count")) == [(2, 0, 2, 2), (2, 2, 1, 2)]
+    assert_rows(listed.select("organization_id", "position", "voice_rank", "voice_count"), [(2, 0, 2, 2), (2, 2, 1, 2)])

@@ -181,9 +181,10 @@ def test_templates(spark):
 
 
 def test_zone_abbreviations_follow_the_zone_s_history(spark):
-    cases = [(zone, f"{year}-{month}-01T12:00:00+00:00") for zone in ("Europe/Moscow", "America/Cancun") for year in (2005, 2012, 2024, 2070) for month in ("01", "07")]
+    instants = [f"{year}-{month:02d}-01T12:00:00+00:00" for year in (2005, 2012, 2024, 2070) for month in (1, 7)]
+    cases = [(zone, at) for zone in ("Europe/Moscow", "America/Cancun") for at in instants]
     rendered = (
-        spark.createDataFrame(pa.table({"x": [f"{{{{current_time_{zone}}}}}" for zone, _ in cases], "at": [at for _, at in cases]}))
+        spark.createDataFrame([(f"{{{{current_time_{zone}}}}}", at) for zone, at in cases], "x string, at string")
         .withColumn("parts", templates.parts("x"))
         .withColumn("now", templates.clock(F.col("at").cast("timestamp"), templates.clock_zones("parts")))
         .select(templates.fill("parts", F.parse_json(F.lit("{}")), "now"))

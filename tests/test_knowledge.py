@@ -173,7 +173,8 @@ def test_new_chunks_join_the_index_without_training_it_again(platform):
     site.add(kb_document_revisions=[{"revised_at": at(0)} | revision for revision in revisions])
     across, up = lists[1, 0], lists[1, 1]
     for _ in range(2):
-        assert sorted(tuples(site.run(knowledge.update_vector_index), "document_id", "position", "action", "list_id")) == [
+        changes = site.run(knowledge.update_vector_index)
+        assert sorted(tuples(changes, "document_id", "position", "action", "list_id")) == [
             (1, 0, "kept", across),
             (1, 1, "changed", across),
             (2, 0, "removed", across),
@@ -213,7 +214,7 @@ def test_more_effort_on_the_saved_index_finds_more(platform):
     least = _recall(tuples(site.run(knowledge.approximate_vector_search, probes=1, min_candidates=0)), db)
     assert least < usual
     assert usual >= 0.9
-    assert len(list((site.target / "vector_index_centres").iterdir())) == 1
+    assert len(list((site.target / "vector_index_centres" / "_complete").iterdir())) == 1
 
 
 def test_approximate_search_keeps_every_limit_on_odd_tables(spark, rough):

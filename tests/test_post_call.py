@@ -101,13 +101,14 @@ def test_waves_read_their_input_once_and_ask_every_distinct_prompt_once(spark, p
     warehouse, saved = platform().warehouse, reviews.MODEL_REPLIES
     waves = [warehouse.append(saved, wave) for wave in inference.ask(prompts, model, warehouse.read(saved), per_task=5)]
     assert (len(waves), rows_read.value, len(model.requests())) == (3, 90, 60)
-    assert sorted(site.rows(saved, "reply")) == sorted((f"<{number}>",) for number in range(60))
+    assert sorted(tuples(warehouse.read(saved), "reply")) == sorted((f"<{number}>",) for number in range(60))
     assert not list(inference.ask(prompts, model, warehouse.read(saved), per_task=5))
 
 
 def test_chats_and_older_calls_get_transcripts_and_reviews_that_name_a_failed_summary(platform, model):
     chat = {"turns": [{"user_message": {"text": "Hi"}, "assistant_message": {"text": "Hello", "created_at": "soon"}}]}
-    logged = [{"type": "rtf-bot-text", "node_id": step, "payload": {"text": text}} for step, text in (("s", "boom"), ("a", "Bye"))]
+    said = {"s": "boom", "a": "Bye"}
+    logged = [{"type": "rtf-bot-text", "node_id": step, "payload": {"text": text}} for step, text in said.items()]
     site = platform(
         workflow_definitions=[_agent()],
         workflow_runs=[{"session_data": chat}, {"logs": {"realtime_feedback_events": logged}}, {}],
@@ -122,7 +123,8 @@ def test_chats_and_older_calls_get_transcripts_and_reviews_that_name_a_failed_su
         (2, "a", 4, "prior summary: TimeoutError: no answer"),
         (2, "s", None, "TimeoutError: no answer"),
     ]
-    assert [json.loads(text).get("tags") for (text,) in site.rows(RUNS, "annotations")] == [["RUDE", "SLOW"]] * 2 + [None]
+    tags = [json.loads(text).get("tags") for (text,) in site.rows(RUNS, "annotations")]
+    assert tags == [["RUDE", "SLOW"], ["RUDE", "SLOW"], None]
 
 
 def test_sampling_keeps_its_rate_whatever_else_is_in_the_table(platform):

@@ -38,10 +38,11 @@ def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, platform,
 
 def test_an_amended_column_gives_way_when_the_export_changes_it(platform):
     site = platform(campaigns=[{"state": "created"}] * 2)
-    loaded = site.warehouse.read(CAMPAIGNS).selectExpr("campaign_id", "'running' as state", "5L as total_rows", "load_error")
+    loaded = site.warehouse.read(CAMPAIGNS).replace("created", "running").fillna(5, "total_rows")
     site.warehouse.amend(LOAD_OUTCOMES, loaded)
     site.export_again(CAMPAIGNS, [{"state": "created", "name": "Renamed"}, {"state": "completed"}])
-    assert site.rows(CAMPAIGNS, "name", "state", "total_rows") == [("Renamed", "running", 5), ("Example", "completed", 5)]
+    shown = site.rows(CAMPAIGNS, "name", "state", "total_rows")
+    assert shown == [("Renamed", "running", 5), ("Example", "completed", 5)]
 
 
 def test_a_write_that_dies_changes_nothing(spark, platform):
@@ -90,11 +91,13 @@ def test_every_file_of_a_folder_is_read_whatever_its_name_or_size(platform, tmp_
         (tmp_path / key).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / key).write_text(content)
     site = platform()
-    violations = dict(tuples(site.run(campaigns.validate_contact_lists, folder=str(tmp_path / "lists")), "file_key", "reason"))
+    found = site.run(campaigns.validate_contact_lists, folder=str(tmp_path / "lists"))
+    violations = dict(tuples(found, "file_key", "reason"))
     assert (set(violations), violations["empty.csv"]) == ({"UP.CSV", "_a/_b.csv", "empty.csv"}, "no_rows")
     model = site.run(names.build_name_model, folder=str(tmp_path / "names"))
     assert sorted(tuples(model)) == [("ann", 0, 7, 0), ("big", 2**63 - 1, 0, 1)]
-    assert tuples(files.text_files(site.warehouse, "name_overrides", f"{tmp_path}/names/yob*"), "content") == [("Ann,M",)]
+    overrides = files.text_files(site.warehouse, "name_overrides", f"{tmp_path}/names/yob*")
+    assert tuples(overrides, "content") == [("Ann,M",)]
 
 
 def test_each_date_comes_from_its_last_write_even_if_that_is_empty(spark, platform):
