@@ -1,8 +1,8 @@
 """Connected components by distributed union-find.
 
-The forest is a table of ``node`` and ``root`` that leaves out the roots themselves. Each round hooks
+The forest is a table of ``node`` and ``root`` that leaves out the roots themselves. Each pass hooks
 every root under its smallest neighbour, compresses the paths by pointer jumping and contracts the
-links. The number of components that still have links at least halves in two rounds. Every step is
+links. The number of components that still have links at least halves in two passes. Every step is
 an aggregation or a plain join of stored tables, so a component of any size stays spread out.
 """
 
@@ -26,7 +26,7 @@ def _contracted(links: DataFrame, forest: DataFrame) -> DataFrame:
 
 
 def _compressed(parents: DataFrame) -> DataFrame:
-    """The same trees with every node directly under its root. Each pass halves their depth."""
+    """The same trees with every node directly under its root. Each jump halves their depth."""
     while True:
         jumped = with_root(parents, parents, "root", "above")
         parents = materialize(jumped.selectExpr("node", "above as root", "above != root as moved"))
