@@ -155,6 +155,12 @@ def decode_ids(vocabulary: Vocabulary, ids: pa.Array) -> pa.Array:
     return pc.binary_join(pa.ListArray.from_arrays(bounds, vocabulary.tokens.take(known)), b"")
 
 
+def _encode_and_decode(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
+    ids = encode_texts(vocabulary, texts)
+    round_trips = pc.equal(decode_ids(vocabulary, ids), texts.cast(pa.binary()))
+    return pa.StructArray.from_arrays([ids, round_trips], ["token_ids", "round_trips"])
+
+
 def encode(text: ColumnOrName, vocabulary: Vocabulary) -> Column:
     """The token ids of a whole text, without special tokens. A null text has none, like an empty one."""
     return batches.by_slices(partial(encode_texts, vocabulary), "array<int>")(or_default(text, ""))
@@ -165,6 +171,12 @@ def decode(ids: ColumnOrName, vocabulary: Vocabulary) -> Column:
     return batches.by_slices(partial(decode_ids, vocabulary), "binary")(or_no_elements(ids))
 
 
+def encode_checked(text: ColumnOrName, vocabulary: Vocabulary) -> Column:
+    """The ``token_ids`` of ``encode``, and whether the text ``round_trips`` when the same task decodes them."""
+    checked = batches.by_slices(partial(_encode_and_decode, vocabulary), "token_ids array<int>, round_trips boolean")
+    return checked(or_default(text, ""))
+
+
 def tokenize(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``documents`` with the ``token_ids`` of their ``text``. Each row is encoded alone, without a shuffle."""
     return documents.withColumn("token_ids", encode("text", vocabulary))
