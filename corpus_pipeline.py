@@ -26,6 +26,7 @@ def drop_outliers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of similar lines and recount ``n_chars``. Documents left without a word go."""
+    # The filter must not make Spark rewrite each text a second time.
     rewritten = with_computed(line_dedup.deduplicate_lines(_wrapped(docs)), text=F.col("text")).where(has_word("text"))
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("bigint"))
     return rewritten.select(row.alias("row")).select("row.*")
@@ -44,10 +45,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids`` and ``n_tokens``; ``round_trips`` says that they decode to it."""
-    vocabulary = queries.default_vocabulary()
-    decodes = bpe.decode("token_ids", vocabulary) == F.coalesce("text", F.lit("")).cast("binary")
-    checks = {"n_tokens": F.size("token_ids").cast("bigint"), "round_trips": decodes}
-    return bpe.tokenize(docs, vocabulary).withColumns(checks).drop("text")
+    encoded = docs.withColumn("text", bpe.encode_checked("text", queries.default_vocabulary()))
+    ids = F.col("text.token_ids")
+    results = {"token_ids": ids, "n_tokens": F.size(ids).cast("bigint"), "round_trips": F.col("text.round_trips")}
+    return encoded.withColumns(results).drop("text")
 
 
 STAGES = [
