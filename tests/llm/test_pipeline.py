@@ -25,7 +25,8 @@ def test_every_stage_takes_effect_and_keeps_further_columns(spark):
     assert set(kept[1]) == set(range(203)) - {200}
     assert (kept[1][201].text, kept[1][201].n_chars) == (rest := texts[201].partition("\n")[2], len(rest))
     assert set(kept[2]) == {*range(200), 201}
-    assert Counter(row.source for row in kept[3].values()) == {"a": 16, "b": 15, None: 15, "hot": 101}
+    # The hot source weighs 101, and fills three more slots before another source is due again.
+    assert Counter(row.source for row in kept[3].values()) == {"a": 16, "b": 15, None: 15, "hot": 104}
     assert {(row.kept, row.position) for row in kept[3].values()} == {("mine", "mine")}
 
     tokens = corpus_pipeline.tokenize(spark, docs, "")
