@@ -38,7 +38,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources, in reading order. A source beyond twice the mean size is cut down to that."""
+    """Interleave the sources, in reading order. A source beyond twice the mean size is cut to about that."""
     mixed = mixing.mix_sources(_wrapped(docs), mixing.capped_weights(docs))
     return mixed.where("selected").orderBy("position").select("row.*")
 
