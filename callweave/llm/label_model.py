@@ -11,6 +11,8 @@ import numpy as np
 
 # Every combination of two votes is taken to have been seen this often under each label.
 _PRIOR_COUNT = 0.25
+# Fitting settles within dozens of steps, unless two equally good trees keep taking turns.
+_MOST_STEPS = 1000
 
 
 @dataclass(frozen=True, eq=False)
@@ -85,8 +87,9 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, known: np.ndarray, to
     """
     hidden = np.isnan(known)
     positive = np.where(hidden, np.minimum(votes.sum(axis=1) / 2, 1), known)
-    while True:
+    for _ in range(_MOST_STEPS):
         model = _most_likely(votes, counts, positive)
         before, positive = positive, np.where(hidden, model.posterior(votes), known)
         if (counts * np.abs(positive - before)).sum() <= tolerance * counts.sum():
-            return model
+            break
+    return model
