@@ -26,6 +26,8 @@ from callweave.llm import batches
 # Contractions, then runs of letters, digits or other signs with one leading space, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_LONG_PIECE_BYTES = 256
+
 
 @dataclass(frozen=True, eq=False)
 class Vocabulary:
@@ -81,18 +83,18 @@ class _SegmentTrees:
         levels = [ranks * self.width + np.arange(self.width)]
         while levels[0].shape[1] > 1:
             levels.insert(0, np.minimum(levels[0][:, ::2], levels[0][:, 1::2]))
-        self._nodes = np.hstack([np.zeros((count, 1), np.int64), *levels]).ravel()
+        self.nodes = np.hstack([np.zeros((count, 1), np.int64), *levels]).ravel()
         self._heights = np.arange(len(levels))[:, None]
 
     def lowest(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The lowest rank in each of these rows, and its leftmost position."""
-        return np.divmod(self._nodes[rows * 2 * self.width + 1], self.width)
+        return np.divmod(self.nodes[rows * 2 * self.width + 1], self.width)
 
     def update(self, rows: np.ndarray, positions: np.ndarray, ranks: np.ndarray | int) -> None:
         """Set one leaf per row. Each ancestor becomes the least of that leaf and the siblings on the way up."""
         path = ((positions + self.width) >> self._heights) + rows * 2 * self.width
-        values = np.vstack([ranks * self.width + positions, self._nodes[path[:-1] ^ 1]])
-        self._nodes[path] = np.minimum.accumulate(values)
+        values = np.vstack([ranks * self.width + positions, self.nodes[path[:-1] ^ 1]])
+        self.nodes[path] = np.minimum.accumulate(values)
 
 
 def _merge_rows(vocabulary: Vocabulary, tokens: np.ndarray) -> None:
@@ -115,6 +117,30 @@ def _merge_rows(vocabulary: Vocabulary, tokens: np.ndarray) -> None:
         trees.update(rows, left, vocabulary.merged(tokens[rows, left], ranks))
 
 
+def _merge_long_rows(vocabulary: Vocabulary, tokens: np.ndarray) -> None:
+    """``_merge_rows`` for a few long rows, one at a time, where a NumPy call per merge would cost far more."""
+    none, width = vocabulary.none, tokens.shape[1]
+    ranks = dict(zip(vocabulary.pair_keys.tolist(), vocabulary.pair_ranks.tolist(), strict=True))
+
+    def update(tree: list[int], position: int, left: int, right: int) -> None:
+        node, value = position + width, ranks.get(left * (none + 1) + right, none) * width + position
+        while node and tree[node] != value:
+            tree[node] = value
+            node, value = node >> 1, min(value, tree[node ^ 1])
+
+    for row in tokens:
+        ids, tree = row.tolist(), _SegmentTrees(vocabulary.merged(row, np.roll(row, -1))[None]).nodes.tolist()
+        following, preceding = [*range(1, width), 0], [width - 1, *range(width - 1)]
+        while tree[1] < none * width:
+            rank, at = divmod(tree[1], width)
+            left, dead, right = preceding[at], following[at], following[following[at]]
+            ids[at], ids[dead], following[at], preceding[right] = rank, none, right, at
+            update(tree, dead, none, none)
+            update(tree, at, rank, ids[right])
+            update(tree, left, ids[left], rank)
+        row[:] = ids
+
+
 def _as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(batches.offsets(lengths).astype(np.int32), pa.array(values).cast(pa.int32()))
 
@@ -131,7 +157,8 @@ def encode_pieces(vocabulary: Vocabulary, pieces: pa.Array) -> pa.Array:
         content = np.frombuffer(b"".join(pieces.take(members).to_numpy(zero_copy_only=False)), np.uint8)
         tokens = np.full((len(members), width), vocabulary.none)
         tokens[np.arange(width) < lengths[members, None]] = vocabulary.byte_ids[content]
-        _merge_rows(vocabulary, tokens)
+        merge = _merge_rows if width <= _LONG_PIECE_BYTES else _merge_long_rows
+        merge(vocabulary, tokens)
         live = tokens != vocabulary.none
         groups.append(_as_lists(tokens[live], live.sum(axis=1)))
     return pa.concat_arrays(groups).take(np.argsort(np.argsort(widths, kind="stable")))

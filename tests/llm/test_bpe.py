@@ -42,6 +42,7 @@ def _merged_by_scanning(piece, ranks):
 @given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.lists(st.text("ab", min_size=1, max_size=70)))
 def test_the_leftmost_lowest_pair_merges_first_in_any_vocabulary(tokens, pieces):
     ranks = {bytes([byte]): byte for byte in range(256)} | {token.encode(): 256 + n for n, token in enumerate(tokens)}
+    pieces += [(piece * 300)[:300] for piece in pieces[:1]]
     encoded = bpe.encode_pieces(bpe.Vocabulary.from_ranks(ranks), pa.array(pieces, pa.binary()))
     assert encoded.to_pylist() == [_merged_by_scanning(piece.encode(), ranks) for piece in pieces]
 
@@ -53,7 +54,7 @@ def test_every_kind_of_assigned_character_splits_as_in_the_library(vocabulary, e
 
 
 def test_documents_encode_as_in_the_library_and_decode_to_their_bytes(spark, vocabulary, expected):
-    texts = [*corpus.ODD_TEXTS * 2, "I'll pay  $12.50\n\n <|endoftext|>", "ab" * 5000, corpus.Writer(7).prose(5000)]
+    texts = [*corpus.ODD_TEXTS * 2, "I'll pay  $12.50\n\n <|endoftext|>", "ab" * 20_000, corpus.Writer(7).prose(5000)]
     result = bpe.tokenize(corpus.with_clashes(corpus.documents(spark, texts), "token_ids"), vocabulary)
     found = tuples(result.select("doc_id", "token_ids", bpe.decode("token_ids", vocabulary)))
     assert sorted(found) == [(n, expected(text or ""), (text or "").encode()) for n, text in enumerate(texts)]
