@@ -4,7 +4,7 @@ Both measures count the intervals that cover an instant. Each interval adds one
 takes one away where it ends, so the count is a running total and no two calls are ever paired.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callweave.functions import jsons
@@ -13,7 +13,7 @@ from callweave.functions.times import MICROS_PER_SECOND
 from callweave.operators.campaigns import with_metadata
 from callweave.operators.carriers import is_closing
 from callweave.operators.runs import with_fields
-from callweave.operators.scaling import broadcast_if_small, lookup, running_totals
+from callweave.operators.scaling import broadcast_if_small, lookup
 from callweave.sources.folders import materialize
 
 DEFAULT_CALL_LIMIT = 2
@@ -23,14 +23,29 @@ MAX_OPEN_SECONDS = 1200
 _ALL_LINES = "all"
 
 
-def _with_covering(intervals: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """``intervals`` with the number of their key's intervals, ``start`` to ``end``, that cover their start."""
+def _with_covering(intervals: DataFrame, keys: list[str], name: str, longest_seconds: int) -> DataFrame:
+    """``intervals`` with the number of their key's intervals, ``start`` to ``end``, that cover their start.
 
-    def change(at: str, amount: int) -> Column:
-        return F.struct(F.col(at).alias("start"), F.lit(amount).alias(name))
+    Time is cut into slices as long as the longest interval, which are counted apart. An interval that
+    reaches into the next slice opens there too.
+    """
+
+    def slice_of(at: str) -> Column:
+        return F.expr(f"`{at}` div {longest_seconds * MICROS_PER_SECOND}")
 
-    changes = intervals.select(*keys, F.inline(F.array(change("start", 1), change("end", -1))))
-    return intervals.join(running_totals(changes, keys, ["start"], [name]), [*keys, "start"])
+    def change(within: str, at: str, amount: int) -> Column:
+        return F.struct(slice_of(within).alias("slice"), F.col(at).alias("start"), F.lit(amount).alias(name))
+
+    reopened = F.when(slice_of("end") != slice_of("start"), change("end", "start", 1))
+    changes = F.array_compact(F.array(change("start", "start", 1), reopened, change("end", "end", -1)))
+    totals = (
+        intervals.select(*keys, F.inline(changes))
+        .groupBy(*keys, "slice", "start")
+        .agg(F.sum(name).alias(name))
+        .withColumn(name, F.sum(name).over(Window.partitionBy(*keys, "slice").orderBy("start")))
+        .where(F.col("slice") == slice_of("start"))
+    )
+    return intervals.join(totals.drop("slice"), [*keys, "start"])
 
 
 def call_rates(runs: DataFrame, campaigns: DataFrame) -> DataFrame:
@@ -38,7 +53,7 @@ def call_rates(runs: DataFrame, campaigns: DataFrame) -> DataFrame:
     limits = campaigns.select("campaign_id", "organization_id", F.col("rate_limit_per_second").alias("rate_limit"))
     start = F.unix_micros("created_at")
     starts = runs.join(limits, "campaign_id").withColumns({"start": start, "end": start + MICROS_PER_SECOND})
-    return _with_covering(starts, ["organization_id"], "starts_in_second").selectExpr(
+    return _with_covering(starts, ["organization_id"], "starts_in_second", 1).selectExpr(
         "run_id", "organization_id", "starts_in_second", "rate_limit", "starts_in_second > rate_limit as over_limit"
     )
 
@@ -74,7 +89,7 @@ def concurrency(runs: DataFrame, campaigns: DataFrame, organizations: DataFrame,
     calls = materialize(_open_intervals(runs, campaigns, organizations, statuses)).withColumn("line", F.explode(lines))
     # A call that closed before it started covers no instant, yet counts for itself.
     counted = materialize(
-        _with_covering(calls, group, "covering").selectExpr(
+        _with_covering(calls, group, "covering", MAX_OPEN_SECONDS).selectExpr(
             "run_id", *group, "call_limit", "covering + int(start = end) as open"
         )
     )

@@ -42,9 +42,18 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toUri().toASCIIString()
 
 
+def _configured_root(spark: SparkSession) -> str | None:
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+
+def offer_scratch_root(spark: SparkSession, shared_folder: str) -> None:
+    """Keep scratch tables under ``shared_folder`` unless the application has a checkpoint folder already."""
+    if not _configured_root(spark):
+        spark.sparkContext.setCheckpointDir(shared_folder)
+
+
 def _shared_root(spark: SparkSession) -> str:
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root:
+    if root := _configured_root(spark):
         return root
     if not spark.sparkContext.master.startswith("local"):
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")

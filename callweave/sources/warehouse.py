@@ -110,6 +110,8 @@ class Warehouse:
         self.source = source
         self._target = target
         self._known_complete = set()
+        if target is not None:
+            folders.offer_scratch_root(spark, f"{target}/_scratch")
 
     @property
     def target(self) -> str:
