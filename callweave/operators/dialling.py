@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from callweave.functions import jsons, numbers, times
 from callweave.operators.campaigns import calling_hours, with_hours_check
-from callweave.operators.scaling import broadcast_if_small, lookup, top_per_group, with_computed, with_new_ids
+from callweave.operators.scaling import (
+    broadcast_if_small,
+    lookup,
+    top_per_group,
+    with_batch_ids,
+    with_computed,
+    with_new_ids,
+)
 
 BATCH_SIZE = 10
 # What makes an attempt unique, whatever id it is given.
@@ -83,7 +90,7 @@ def call_contexts(queue: DataFrame, campaigns: DataFrame, phone_numbers: DataFra
     )
 
 
-def revised_retries(planned: DataFrame, earlier: DataFrame, queue: DataFrame) -> tuple[DataFrame, DataFrame]:
+def revised_retries(planned: DataFrame, earlier: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
     """The queue rows to write, and those to take back, when ``planned`` retries supersede ``earlier`` ones.
 
     A retry that is planned again keeps its id. One that has left the state ``queued`` is being
@@ -92,7 +99,7 @@ def revised_retries(planned: DataFrame, earlier: DataFrame, queue: DataFrame) ->
     parent = "parent_queued_run_id"
     known = earlier.select(parent, F.struct("queued_run_id", "state").alias("earlier"))
     rows = (
-        with_new_ids(planned.join(known, parent, "left"), "queued_run_id", [parent], queue)
+        with_batch_ids(planned.join(known, parent, "left"), "queued_run_id", [parent], batch_id)
         .where("earlier is null or earlier.state = 'queued'")
         .withColumns(
             {

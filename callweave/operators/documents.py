@@ -109,8 +109,8 @@ def file_hashes(documents: DataFrame) -> DataFrame:
     return _measured(documents).select("document_id", "file_hash")
 
 
-def _waiting_duplicates(active: DataFrame, known_hashes: DataFrame) -> DataFrame:
-    """Each waiting document that is a ``duplicate_of`` an older one. Only hashes are compared."""
+def waiting_duplicates(active: DataFrame, known_hashes: DataFrame) -> DataFrame:
+    """Each waiting document that is a ``duplicate_of`` an older one. Only ``file_hashes`` are compared."""
     same_bytes, age = ["organization_id", "file_hash"], ["created_at", "document_id", "document_uuid"]
     hashes = materialize(active.select("organization_id", *age, "processing_status").join(known_hashes, "document_id"))
     originals = hashes.groupBy(*same_bytes).agg(F.min(F.struct(*age))["document_uuid"].alias("duplicate_of"))
@@ -121,8 +121,8 @@ def _waiting_duplicates(active: DataFrame, known_hashes: DataFrame) -> DataFrame
     )
 
 
-def checked_uploads(documents: DataFrame, known_hashes: DataFrame, max_tokens: int = CHUNK_TOKENS) -> DataFrame:
-    """The active documents that wait to be processed, as they are afterwards, given the ``file_hashes`` of all.
+def checked_uploads(documents: DataFrame, duplicates: DataFrame, max_tokens: int = CHUNK_TOKENS) -> DataFrame:
+    """The active documents that wait to be processed, as they are afterwards, given their ``waiting_duplicates``.
 
     One fails if it is ``too_large``, a ``duplicate`` of its tenant's oldest active document with the
     same bytes, or ``unreadable`` as UTF-8.
@@ -146,7 +146,7 @@ def checked_uploads(documents: DataFrame, known_hashes: DataFrame, max_tokens: i
     active = documents.where("is_active").drop("duplicate_of")
     return (
         _measured(active.where(is_waiting()))
-        .join(_waiting_duplicates(active, known_hashes), "document_id", "left")
+        .join(duplicates, "document_id", "left")
         .transform(with_computed, error=error)
         .withColumns(outcome)
         .select(documents.columns)

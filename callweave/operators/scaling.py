@@ -16,6 +16,8 @@ TIME_SLICE_MICROS = 300 * MICROS_PER_SECOND
 ID_LANES = 4096
 # Ids given here lie far above the platform's own, so rows that it exports later cannot collide with them.
 ID_FLOOR = 2**48
+# Above them, every micro-batch of a stream has a range of its own.
+STREAM_ID_FLOOR, IDS_PER_BATCH = 2**62, 2**34
 
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -112,13 +114,22 @@ def running_totals(changes: DataFrame, keys: list[str], order: list[str], values
     )
 
 
-def with_new_ids(rows: DataFrame, name: str, identity: list[str], taken: DataFrame) -> DataFrame:
-    """``rows`` with unique ids in the column ``name``, above every id in ``taken``.
+def _with_ids_after(rows: DataFrame, name: str, identity: list[str], highest: Column) -> DataFrame:
+    """Rows are hashed into lanes that count independently.
 
-    Rows are hashed into lanes that count independently, so the ids are nearly dense, need no
-    global sort and come out the same when a task is retried.
+    So the ids are nearly dense, need no global sort and come out the same when a task is retried.
     """
-    highest = taken.where(F.col(name) > ID_FLOOR).agg(or_default(F.max(name), ID_FLOOR)).scalar()
     lane = F.pmod(F.xxhash64(*identity), F.lit(ID_LANES))
     place = F.row_number().over(Window.partitionBy(lane).orderBy(*identity)).cast("bigint") - 1
     return rows.withColumn(name, place * ID_LANES + lane).withColumn(name, highest + F.col(name) + 1)
+
+
+def with_new_ids(rows: DataFrame, name: str, identity: list[str], taken: DataFrame) -> DataFrame:
+    """``rows`` with unique ids in the column ``name`` that no row of ``taken`` has."""
+    given_here = taken.where(F.col(name).between(ID_FLOOR, STREAM_ID_FLOOR))
+    return _with_ids_after(rows, name, identity, given_here.agg(or_default(F.max(name), ID_FLOOR)).scalar())
+
+
+def with_batch_ids(rows: DataFrame, name: str, identity: list[str], batch_id: int) -> DataFrame:
+    """``with_new_ids`` for the one stream that adds to a table, without a look at the ids in use."""
+    return _with_ids_after(rows, name, identity, F.lit(STREAM_ID_FLOOR + batch_id * IDS_PER_BATCH))

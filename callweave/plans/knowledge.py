@@ -80,23 +80,21 @@ def ingest_documents(
     The bytes come from the document table or from the files ``<document_uuid>/<name>`` under
     ``folder``. A bad file fails alone. Chunks are written to ``kb_chunks`` by document and position
     before the documents' status, so a restart finishes a stopped document without doubling them.
-    Hashes are kept in ``document_hashes``, so the bytes of a processed document are never read again.
+    Hashes are kept in ``document_hashes``, so a processed document is never hashed again.
     """
     warehouse = Warehouse(spark, source, target)
-    files = folder and materialize(read_binary_files(spark, folder, documents.MAX_BYTES))
-
-    def uploads(within: IdRanges | None = None) -> DataFrame:
-        stored = warehouse.read(DOCUMENTS, within)
-        return documents.with_uploaded_content(stored, files) if folder else stored
-
-    hashed = warehouse.read(DOCUMENT_HASHES).selectExpr("document_id as hashed_id")
-    is_hashed = F.expr("document_id = hashed_id") & ~documents.is_waiting()
-    active = warehouse.read(DOCUMENTS).where("is_active")
-    unhashed = materialize(active.join(hashed, is_hashed, "left_anti").select("document_id"))
-    unread = uploads(IdRanges.of(unhashed, "document_id")).join(unhashed, "document_id")
-    warehouse.upsert(DOCUMENT_HASHES, documents.file_hashes(unread))
-
-    checked = materialize(documents.checked_uploads(uploads(), warehouse.read(DOCUMENT_HASHES), max_tokens))
+    active, hashed = warehouse.read(DOCUMENTS).where("is_active"), warehouse.read(DOCUMENT_HASHES)
+    is_done = F.expr("document_id = hashed_id") & ~documents.is_waiting()
+    unread = active.join(hashed.selectExpr("document_id as hashed_id"), is_done, "left_anti")
+    unread = materialize(unread.select("document_id"))
+    uploads = warehouse.read(DOCUMENTS, IdRanges.of(unread, "document_id")).join(unread, "document_id")
+    if folder is not None:
+        files = read_binary_files(spark, folder, documents.MAX_BYTES)
+        uploads = materialize(documents.with_uploaded_content(uploads, files))
+    warehouse.upsert(DOCUMENT_HASHES, documents.file_hashes(uploads))
+
+    duplicates = documents.waiting_duplicates(active, warehouse.read(DOCUMENT_HASHES))
+    checked = materialize(documents.checked_uploads(uploads, duplicates, max_tokens))
     chunks = documents.cut_chunks(checked.where("error is null"), max_tokens).selectExpr("*", "chunk_index as position")
     warehouse.upsert(CHUNKS, _embedded(warehouse, chunks, "chunk_text", model), replacing=checked.select("document_id"))
     return warehouse.upsert(INGESTED_DOCUMENTS, checked).selectExpr(

@@ -60,7 +60,7 @@ STORED_REVIEWS = replace(CALL_REVIEWS, name="stored_conversation_reviews")
 
 
 @dataclass(frozen=True)
-class Reviewer:
+class ReviewKind:
     """One kind of review: where its segments come from, its tables, and the processor that is billed for it."""
 
     segments: Callable[[Warehouse, DataFrame], DataFrame]
@@ -79,8 +79,8 @@ def _stored_segments(warehouse: Warehouse, due: DataFrame) -> DataFrame:
     return metrics.stored_segment_transcripts(chats.stored_events(due_runs))
 
 
-LIVE_CALLS = Reviewer(_live_segments, REVIEW_DECISIONS, CALL_REVIEWS, amendments.RUN_REVIEWS, "CallReview")
-STORED_CONVERSATIONS = Reviewer(
+LIVE_CALLS = ReviewKind(_live_segments, REVIEW_DECISIONS, CALL_REVIEWS, amendments.RUN_REVIEWS, "CallReview")
+STORED_CONVERSATIONS = ReviewKind(
     _stored_segments, STORED_DECISIONS, STORED_REVIEWS, amendments.STORED_RUN_REVIEWS, "StoredReview"
 )
 
@@ -100,20 +100,20 @@ def _answered(warehouse: Warehouse, model: LanguageModel, rows: DataFrame, **pro
     return rows
 
 
-def review(warehouse: Warehouse, model: LanguageModel, seed: int, reviewer: Reviewer = LIVE_CALLS) -> DataFrame:
+def review(warehouse: Warehouse, model: LanguageModel, seed: int, kind: ReviewKind = LIVE_CALLS) -> DataFrame:
     """Grade the runs that are due, store the verdicts for them, and return the graded segments."""
     runs, definitions = warehouse.spread(RUNS), warehouse.spread(DEFINITIONS)
     nodes = materialize(reviews.review_nodes(definitions))
-    undecided = warehouse.upsert(reviewer.decisions, reviews.eligibility(runs, nodes, seed)).where("not is_reviewed")
+    undecided = warehouse.upsert(kind.decisions, reviews.eligibility(runs, nodes, seed)).where("not is_reviewed")
     due = undecided.where("skip_reason is null")
-    spoken = reviewer.segments(warehouse, due).join(due, "run_id")
+    spoken = kind.segments(warehouse, due).join(due, "run_id")
     segments = lookup(spoken, reviews.node_descriptions(definitions), ["definition_id", "node_id"], "left")
     of_node, of_prior = (F.when(F.col("sampled"), prompt) for prompt in (reviews.node_prompt(), reviews.prior_prompt()))
     summarized = _answered(warehouse, model, segments, of_node=of_node, of_prior=of_prior)
     answered = _answered(warehouse, model, reviews.review_prompts(summarized, nodes), answer=F.col("prompt"))
-    graded = warehouse.upsert(reviewer.grades, reviews.grades(answered))
-    stored = warehouse.read(reviewer.verdicts)
-    warehouse.upsert(reviewer.verdicts, reviews.with_reviews(stored, undecided, graded, model.name, reviewer.processor))
+    graded = warehouse.upsert(kind.grades, reviews.grades(answered))
+    stored = warehouse.read(kind.verdicts)
+    warehouse.upsert(kind.verdicts, reviews.with_reviews(stored, undecided, graded, model.name, kind.processor))
     return graded.drop("node_name", "prompt_tokens", "completion_tokens")
 
 

@@ -279,6 +279,8 @@ class Warehouse:
 
         The partitions ``cleared`` get such a folder even if they get no rows.
         """
+        if table in EXPORTED:
+            raise ValueError(f"{table.name} is exported; write to one of its amendments instead.")
         last = max((int(names[0].removeprefix("write=").split("-")[0]) for names in before.values()), default=0)
         write, level, root = f"{last + 1:09d}-{uuid.uuid4().hex[:8]}-{kind}", _level(table), self.path(table.name)
         if table.partition_by:

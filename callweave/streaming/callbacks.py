@@ -178,7 +178,7 @@ def _update_retries(batch: MicroBatch) -> None:
     planned = planned.where("action = 'retry'").withColumnRenamed("reason", "retry_reason")
     parent_ids = missed.selectExpr("queued_run_id as parent_queued_run_id")
     earlier = queue.where(is_ours).join(parent_ids, "parent_queued_run_id")
-    revised, taken_back = dialling.revised_retries(materialize(planned), earlier, warehouse.read(QUEUE))
+    revised, taken_back = dialling.revised_retries(materialize(planned), earlier, batch.batch_id)
     warehouse.upsert(STREAMED_RETRIES, revised, replacing=taken_back.select("campaign_id", "queued_run_id"))
 
 

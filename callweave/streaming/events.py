@@ -87,7 +87,8 @@ def usage_meter_stream(
 def _update_timeouts(batch: MicroBatch) -> None:
     warehouse = batch.warehouse
     added = batch.record(TIMING_LOG, batch.rows)
-    limits = watchdogs.call_limits(batch.runs, warehouse.read(DEFINITIONS))
+    versions = batch.ranges(batch.runs.join(added, "run_id", "left_semi"), "definition_id")
+    limits = watchdogs.call_limits(batch.runs, warehouse.read(DEFINITIONS, versions))
     flags = watchdogs.call_timeouts(batch.history(TIMING_LOG, added), limits)
     warehouse.upsert(TIMEOUT_FLAGS, flags, replacing=added.select("run_id"))
 

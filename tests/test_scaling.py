@@ -9,10 +9,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from callweave.operators import daily, documents, scaling
+from callweave.operators.billing import in_current_period
 from callweave.operators.tiles import Side, map_tiles
-from callweave.plans import agents, billing, campaigns, conversations, reports, telephony
+from callweave.plans import agents, billing, campaigns, conversations, documentation, reports, telephony
 from callweave.sources.tables import DOCUMENTS, ORGANIZATIONS, RUNS, WORKFLOWS
 from callweave.sources.warehouse import Warehouse
+from tests.builders import at
 from tests.compare import assert_rows, tuples
 
 
@@ -142,3 +144,15 @@ def test_the_daily_report_reads_little_and_parses_once(spark, samples):
     assert "GreaterThanOrEqual(created_at," in plan
     assert "struct<workflow_id:bigint,created_at:timestamp,gathered_context:string,usage_info:string>" in plan
     assert plan.count("parseJson") == 2
+
+
+def test_help_search_runs_no_python_and_greetings_only_for_their_templates(cluster_like, samples):
+    assert not re.search("Python|Arrow", _plan(documentation.search_help_pages(cluster_like, str(samples / "sf0.001"))))
+    plan = _plan(conversations.render_greetings(cluster_like, str(samples / "sf0.001")))
+    assert "workflow_runs" not in plan.partition("ArrowEvalPython")[2]
+
+
+def test_a_quota_prices_only_the_calls_of_the_current_period(platform):
+    site = platform(workflow_runs=[{"created_at": at(days * 86_400)} for days in (-1, 0, 30, 31)])
+    tables = (site.warehouse.read(table) for table in (RUNS, WORKFLOWS, ORGANIZATIONS))
+    assert sorted(tuples(in_current_period(*tables, at(0)), "run_id")) == [(2,), (3,)]

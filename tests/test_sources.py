@@ -43,6 +43,8 @@ def test_an_amended_column_gives_way_when_the_export_changes_it(platform):
     site.export_again(CAMPAIGNS, [{"state": "created", "name": "Renamed"}, {"state": "completed"}])
     shown = site.rows(CAMPAIGNS, "name", "state", "total_rows")
     assert shown == [("Renamed", "running", 5), ("Example", "completed", 5)]
+    with pytest.raises(ValueError, match="amendments"):
+        site.warehouse.replace(CAMPAIGNS, loaded)
 
 
 def test_a_write_that_dies_changes_nothing(spark, platform):
