@@ -29,9 +29,13 @@ def node_ids(copies: str) -> Column:
     return F.monotonically_increasing_id() - F.shiftleft(doublings, 59)
 
 
+def _as_ratio(threshold: float) -> Fraction:
+    return Fraction(threshold).limit_denominator(10**6)
+
+
 def reaches(shared: Column, either: Column, threshold: float) -> Column:
     """Whether ``shared / either`` is at least ``threshold``, decided in integers."""
-    ratio = Fraction(threshold).limit_denominator(10**6)
+    ratio = _as_ratio(threshold)
     return shared.cast("bigint") * ratio.denominator >= either.cast("bigint") * ratio.numerator
 
 
@@ -44,11 +48,12 @@ def bitmaps_allow(threshold: float) -> Column:
     """False only if the sets of ``a`` and ``b`` are sure to be less similar than ``threshold``.
 
     Each of a set's ``n_shingles`` elements flips one bit of its ``bitmap``. So two sets differ in at
-    least as many elements as their bitmaps do in bits, or their sizes in number.
+    least as many elements as their bitmaps do in bits, or their sizes in number. A null bitmap rules nothing out.
     """
-    left, right = F.col("a.n_shingles"), F.col("b.n_shingles")
-    apart = F.greatest(differing_bits("a.bitmap", "b.bitmap", BITMAP_WORDS), F.abs(left - right))
-    return reaches(left + right - apart, left + right + apart, threshold)
+    ratio, left, right = _as_ratio(threshold), F.col("a.n_shingles"), F.col("b.n_shingles")
+    most_apart = (left + right) * (ratio.denominator - ratio.numerator) / (ratio.denominator + ratio.numerator)
+    bits_apart = F.coalesce(differing_bits("a.bitmap", "b.bitmap", BITMAP_WORDS), F.lit(0))
+    return (F.abs(left - right) <= most_apart) & (bits_apart <= most_apart)
 
 
 def with_pivots(postings: DataFrame, min_members: int = 2) -> DataFrame:

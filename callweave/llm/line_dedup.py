@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from callweave.functions.columns import let, or_default, or_no_elements
 from callweave.llm import buckets
-from callweave.llm.components import union_find, with_root
+from callweave.llm.components import union_find
 from callweave.llm.frames import attach, stored, unused_name
 from callweave.llm.text import FINGERPRINT, fingerprint, has_word, lines
+from callweave.operators.scaling import with_computed
 from callweave.sources.folders import materialize
 
 _DOCUMENT = ["doc_id", "text_hash"]
@@ -106,30 +107,39 @@ def _lines_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, node_lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Those ``pairs`` whose exact similarity reaches the threshold."""
-    sets = F.array(*(_shingle_set(line, similarity.shingle_chars) for line in ("a_line", "b_line")))
+    """Those ``pairs`` whose exact similarity reaches the threshold.
 
-    def similar(both: Column) -> Column:
-        total = F.size(both[0]) + F.size(both[1])
-        return let(
-            F.size(F.array_union(both[0], both[1])),
-            lambda either: buckets.reaches(total - either, either, similarity.threshold),
-        )
-
-    return buckets.with_both(pairs, node_lines, "line").where(let(sets, similar)).select("a", "b")
+    The shorter line is not even cut up if it has too few positions for the longer one's shingles. Set
+    operations stand outside any lambda, where Spark compiles them for unboxed numbers.
+    """
+    size, threshold = similarity.shingle_chars, similarity.threshold
+    by_length = buckets.with_both(pairs, node_lines, "line").selectExpr(
+        "a",
+        "b",
+        "if(length(a_line) > length(b_line), a_line, b_line) as longer",
+        "if(length(a_line) > length(b_line), b_line, a_line) as shorter",
+    )
+    positions = F.greatest(F.length("shorter") - size + 1, F.lit(1))
+    return (
+        with_computed(by_length, longer=_shingle_set("longer", size))
+        .where(buckets.reaches(positions, F.size("longer"), threshold))
+        .transform(with_computed, shorter=_shingle_set("shorter", size))
+        .transform(with_computed, either=F.size(F.array_union("longer", "shorter")))
+        .where(buckets.reaches(F.size("longer") + F.size("shorter") - F.col("either"), F.col("either"), threshold))
+        .select("a", "b")
+    )
 
 
 def _bitmaps(node_lines: DataFrame, size: int) -> DataFrame:
     """The ``n_shingles`` and ``bitmap`` of each node, as ``buckets.bitmaps_allow`` needs them."""
-    words = [
-        F.expr(f"bit_xor(if(pmod(shiftright(shingle, 6), {buckets.BITMAP_WORDS}) = {word}, bit, 0L))")
-        for word in range(buckets.BITMAP_WORDS)
-    ]
+    words = [F.expr(f"bit_or(if(word = {word}, bits, 0L))") for word in range(buckets.BITMAP_WORDS)]
     return (
-        node_lines.select("node", F.explode(_shingle_set("line", size)).alias("shingle"))
-        .selectExpr("*", "shiftleft(1L, int(shingle & 63)) as bit")
+        with_computed(node_lines, shingles=_shingle_set("line", size))
+        .select("node", F.explode("shingles").alias("shingle"))
+        .groupBy("node", F.expr(f"shiftright(shingle, 6) & {buckets.BITMAP_WORDS - 1}").alias("word"))
+        .agg(F.count("*").alias("count"), F.expr("bit_xor(shiftleft(1L, int(shingle & 63))) as bits"))
         .groupBy("node")
-        .agg(F.count("*").alias("n_shingles"), F.array(*words).alias("bitmap"))
+        .agg(F.sum("count").alias("n_shingles"), F.array(*words).alias("bitmap"))
     )
 
 
@@ -150,8 +160,11 @@ def kept_lines(documents: DataFrame, similarity: LineSimilarity = LineSimilarity
     """For each ``doc_id`` and ``text_hash``, the ``line_indexes`` at which a component has its first line."""
     texts = documents.select("doc_id", "text").withColumns(_document_key())
     nodes = materialize(_banded(_distinct_lines(texts), similarity))
-    rooted = with_root(nodes, _components(nodes, texts, similarity))
-    firsts = rooted.groupBy("root").agg(F.min(F.struct(*_PLACE)).alias("place")).select("place.*")
+    forest = _components(nodes, texts, similarity)
+    linked = forest.union(forest.selectExpr("root as node", "root").distinct())
+    placed = materialize(nodes.drop("bands").join(linked, "node", "left"))
+    earliest = placed.where("root is not null").groupBy("root").agg(F.min(F.struct(*_PLACE)).alias("place"))
+    firsts = placed.where("root is null").select(*_PLACE).union(earliest.select("place.*"))
     return firsts.groupBy(*_DOCUMENT).agg(F.collect_list("line_index").alias("line_indexes"))
 
 
@@ -169,8 +182,9 @@ def deduplicate_lines(documents: DataFrame, similarity: LineSimilarity = LineSim
     def rewritten(every_line: Column) -> Column:
         blank = F.array_compact(F.transform(every_line, lambda line, index: F.when(~has_word(line), index)))
         staying = F.sort_array(F.concat(or_no_elements(indexes), blank))
-        return F.array_join(F.transform(staying, lambda index: every_line[index]), "\n")
+        text = F.array_join(F.transform(staying, lambda index: every_line[index]), "\n")
+        removed = or_default(F.array_size(every_line) - F.array_size(staying), 0).cast("bigint")
+        return F.struct(text.alias("text"), removed.alias("n_removed_lines"))
 
-    removed = or_default(F.array_size(F.filter(lines("text"), has_word)), 0) - or_default(F.array_size(indexes), 0)
-    results = {"text": let(lines("text"), rewritten), "n_removed_lines": removed.cast("bigint")}
-    return attach(documents, kept, **_document_key()).withColumns(results).drop(indexes)
+    result = attach(documents, kept, **_document_key()).withColumn(indexes, let(lines("text"), rewritten))
+    return result.withColumns({name: F.col(indexes)[name] for name in ("text", "n_removed_lines")}).drop(indexes)

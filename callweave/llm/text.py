@@ -26,7 +26,8 @@ def lines(text: ColumnOrName) -> Column:
 
 def has_word(text: ColumnOrName) -> Column:
     """Whether ``text`` holds anything but ASCII white space."""
-    return column(text).rlike(r"[^\x20\x09-\x0D]")
+    # The comparison settles nearly every text by its first byte, without decoding it for the pattern.
+    return (column(text) >= "!") | column(text).rlike(r"[^\x20\x09-\x0D]")
 
 
 def ascii_lower(text: ColumnOrName) -> Column:
