@@ -31,8 +31,8 @@ def product(amount: ColumnOrName, price: ColumnOrName) -> Column:
 
 def total(amount: ColumnOrName, over: WindowSpec | None = None) -> Column:
     """Aggregate: the sum of doubles as a double. It is exact, and free of row order, over all that fit a decimal."""
-    fitting = column(amount).try_cast("decimal(33,18)")
-    sums = F.sum(fitting), F.sum(F.when(F.isnull(fitting), column(amount)))
+    value = column(amount)
+    sums = F.sum(value.try_cast("decimal(33,18)")), F.sum(F.when(F.abs(value) >= 1e15, value))
     return sum(F.coalesce((part.over(over) if over else part).cast("double"), F.lit(0.0)) for part in sums)
 
 
