@@ -34,7 +34,8 @@ class QualityRules:
     """The base limits, and how outliers are found among the documents that meet them.
 
     Sources with fewer than ``min_stratum`` such documents in a language are judged together with the other
-    small sources of that language. If these are still too few to tell what is usual, none is an outlier.
+    small sources of that language. If these are still too few, they join its largest stratum. A language
+    without any is too small to tell what is usual, and has no outliers.
     """
 
     min_words: int = 50
@@ -118,13 +119,15 @@ def _document_key() -> dict[str, Column]:
 
 
 def _strata(candidates: DataFrame, min_stratum: int) -> DataFrame:
-    """The ``stratum`` of each language and source that has one."""
+    """The ``stratum`` of each language and source; null in a language that is too small."""
     large = F.col("count") >= min_stratum
     own_source = F.when(large, F.struct("source")).alias("own_source")
     stratum = F.xxhash64(F.to_json(F.struct("lang", own_source)))
     sources = materialize(candidates.groupBy("lang", "source").count().withColumn("stratum", stratum))
-    sizable = sources.groupBy("stratum").agg(F.sum("count").alias("count")).where(large)
-    return sources.join(sizable, "stratum", "left_semi").drop("count")
+    sizable = sources.groupBy("lang", "stratum").agg(F.sum("count").alias("count")).where(large)
+    largest = sizable.groupBy("lang").agg(F.max(F.struct("count", "stratum"))["stratum"].alias("largest"))
+    placed = sources.join(sizable.selectExpr("stratum", "stratum as own"), "stratum", "left")
+    return attach(placed, largest, lang=F.col("lang")).selectExpr("lang", "source", "coalesce(own, largest) as stratum")
 
 
 @stored

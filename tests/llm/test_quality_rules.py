@@ -38,11 +38,13 @@ def test_what_is_an_outlier_depends_on_the_source(spark):
     texts = [*clean, *junk, *telegrams, "buy it now " * 40, writer.prose().upper(), *corpus.ODD_TEXTS]
     sources = ["web"] * 180 + [None] * 51 + ["web", "rare"] + ["web"] * len(corpus.ODD_TEXTS)
     rows = corpus.documents(spark, texts, sources=sources)
-    result = apply_quality_rules(corpus.with_clashes(rows.union(rows.where("doc_id = 0")), "kept", "n_words"))
+    alone_in_its_language = corpus.table(spark, [(999, junk[0], None, "web", 0)], corpus.DOCUMENTS)
+    rows = rows.union(rows.where("doc_id = 0")).union(alone_in_its_language)
+    result = apply_quality_rules(corpus.with_clashes(rows, "kept", "n_words"))
     verdicts = tuples(result, "doc_id", "base_failed", "kept")
-    assert sorted(n for n, _, kept in verdicts if kept) == [0, *range(150), *range(180, 230), 232]
+    assert sorted(n for n, _, kept in verdicts if kept) == [0, *range(150), *range(180, 230), 999]
     too_poor = [words < 50 or 2 * repeats > words for words, *_, repeats in map(corpus.statistics, texts)]
-    assert all(failed == too_poor[n] for n, failed, _ in verdicts)
+    assert all(failed == too_poor[n] for n, failed, _ in verdicts if n != 999)
     assert corpus.keeps_clashes(result)
 
 
