@@ -13,7 +13,8 @@ from callweave.models import Reply
 from callweave.operators import inference
 from callweave.plans import billing, post_call, reviews
 from callweave.sources.tables import DEFINITIONS, RUNS
-from tests.builders import at, event, graph, node
+from callweave.streaming import callbacks, events
+from tests.builders import at, callback, event, graph, node
 from tests.compare import tuples
 from tests.crashes import Crash, crash_before_write
 
@@ -267,3 +268,29 @@ def test_post_call_work_goes_on_past_failures_and_is_never_doubled(platform, mod
     ]
     assert [json.loads(json.loads(line)["body"]) for line in lines] == [{"tags": '["RUDE","SLOW"]'}] * 2
     assert site.rows(billing.LEDGER, "run_count", "used_credits") == [(2, 300)]
+
+
+def test_a_run_shows_the_work_of_every_job_that_amends_it(platform, model):
+    wanted = [{"name": "summary", "type": "string"}]
+    update = {"event_type": "run-update", "body": {"state": "running", "gathered_context": {"tag_a": "keen"}}}
+    site = platform(
+        workflow_definitions=[_agent(node("e", "agentNode", extraction_enabled=True, extraction_variables=wanted))],
+        workflow_runs=[{"is_completed": False}, {"session_data": {"turns": [{"user_message": {"text": "Hi"}}]}}],
+        run_events=[*_two_steps(1, "Fine"), update],
+        carrier_webhooks=[callback(1, "busy")],
+    )
+    for job in (events.fold_run_updates, callbacks.run_status_stream, post_call.close_calls):
+        site.run(job)
+    site.run(post_call.backfill_conversations)
+    for job in (reviews.extract_call_variables, reviews.review_stored_conversations, post_call.complete_runs):
+        site.run(job, model=model)
+
+    columns = ("gathered_context", "annotations", "usage_info", "cost_info")
+    call, chat = ([json.loads(text) for text in row] for row in site.rows(RUNS, *columns))
+    assert call[0]["call_tags"] == ["not_connected", "telephony_busy", "user_speech", "keen"]
+    assert call[0]["extracted_variables"] == {"summary": "Meh"}
+    assert call[1]["tags"] == chat[1]["tags"] == ["RUDE", "SLOW"]
+    assert [*call[2]["llm"], *chat[2]["llm"]] == ["CallReview|||gpt-scripted", "StoredReview|||gpt-scripted"]
+    assert call[3]["total_cost_usd"] == chat[3]["total_cost_usd"] == 0
+    assert site.rows(RUNS, "state", "transcript_key") == [("completed", f"transcripts/{n}.txt") for n in (1, 2)]
+    assert site.run(billing.usage_history).count() == 2
