@@ -90,7 +90,10 @@ def _weights(training: Training, pull: np.ndarray, squares: np.ndarray) -> np.nd
 
 
 def _one_pass(training: Training, state: pa.Table, shard: pa.Table) -> pa.Table:
-    """The state of the shard's features after learning from each of its examples in ``turn``."""
+    """The state of the shard's features after learning from each of its examples in ``turn``.
+
+    A new feature joins the state only once it has earned a weight, which most rare n-grams never do.
+    """
     pull, squares = (_dense(state["index"].to_numpy(), state[name].to_numpy()) for name in ("pull", "squares"))
     seen = np.zeros(len(pull), bool)
     shard = shard.sort_by("turn")
@@ -102,7 +105,9 @@ def _one_pass(training: Training, state: pa.Table, shard: pa.Table) -> pa.Table:
         after = before + gradient * gradient
         pull[indexes] += gradient - (np.sqrt(after) - np.sqrt(before)) / training.learning_rate * weights
         squares[indexes], seen[indexes] = after, True
-    indexes = np.flatnonzero(seen).astype(np.int32)
+    admitted = np.abs(pull) > training.l1
+    admitted[state["index"].to_numpy()] = True
+    indexes = np.flatnonzero(seen & admitted).astype(np.int32)
     return pa.table({"index": indexes, "pull": pull[indexes], "squares": squares[indexes]})
 
 
