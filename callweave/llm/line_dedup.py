@@ -85,14 +85,14 @@ def _banded(distinct: DataFrame, similarity: LineSimilarity) -> DataFrame:
     return signed.select(buckets.node_ids("copies").alias("node"), *_PLACE, "bands")
 
 
-def _shingle_set(line: str, size: int) -> Column:
-    """The distinct windows of ``size`` characters, as 64-bit hashes. A shorter line is its only window."""
+def _shingles(line: str, size: int) -> Column:
+    """All windows of ``size`` characters, as 64-bit hashes. A shorter line is its only window."""
 
     def windows(characters: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.octet_length(characters) - 4 * size + 1, F.lit(1)), F.lit(4))
         return F.transform(starts, lambda start: F.xxhash64(F.substring(characters, start, 4 * size)))
 
-    return F.array_distinct(let(F.encode(line, "UTF-32"), windows))
+    return let(F.encode(line, "UTF-32"), windows)
 
 
 def _lines_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
@@ -109,23 +109,20 @@ def _lines_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
 def _verified(pairs: DataFrame, node_lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Those ``pairs`` whose exact similarity reaches the threshold.
 
-    The shorter line is not even cut up if it has too few positions for the longer one's shingles. Set
-    operations stand outside any lambda, where Spark compiles them for unboxed numbers.
+    One pass over both lines' shingles, with a divider between them, gives the size of their union and how many
+    only the second has. Its own set is counted only if the pair could pass with none of its shingles repeated.
     """
-    size, threshold = similarity.shingle_chars, similarity.threshold
-    by_length = buckets.with_both(pairs, node_lines, "line").selectExpr(
-        "a",
-        "b",
-        "if(length(a_line) > length(b_line), a_line, b_line) as longer",
-        "if(length(a_line) > length(b_line), b_line, a_line) as shorter",
-    )
-    positions = F.greatest(F.length("shorter") - size + 1, F.lit(1))
+    first, second = (_shingles(line, similarity.shingle_chars) for line in ("a_line", "b_line"))
+    divider = F.lit(0).cast("bigint")
+    only_in_second = F.size("merged") - F.array_position("merged", divider)
+
+    def passes(second_size: Column) -> Column:
+        return buckets.reaches(second_size - only_in_second, F.size("merged") - 1, similarity.threshold)
+
     return (
-        with_computed(by_length, longer=_shingle_set("longer", size))
-        .where(buckets.reaches(positions, F.size("longer"), threshold))
-        .transform(with_computed, shorter=_shingle_set("shorter", size))
-        .transform(with_computed, either=F.size(F.array_union("longer", "shorter")))
-        .where(buckets.reaches(F.size("longer") + F.size("shorter") - F.col("either"), F.col("either"), threshold))
+        with_computed(buckets.with_both(pairs, node_lines, "line"), first=first, second=second)
+        .transform(with_computed, merged=F.array_distinct(F.concat("first", F.array(divider), "second")))
+        .where(F.when(passes(F.size("second")), passes(F.size(F.array_distinct("second")))))
         .select("a", "b")
     )
 
@@ -134,7 +131,7 @@ def _bitmaps(node_lines: DataFrame, size: int) -> DataFrame:
     """The ``n_shingles`` and ``bitmap`` of each node, as ``buckets.bitmaps_allow`` needs them."""
     words = [F.expr(f"bit_or(if(word = {word}, bits, 0L))") for word in range(buckets.BITMAP_WORDS)]
     return (
-        with_computed(node_lines, shingles=_shingle_set("line", size))
+        with_computed(node_lines, shingles=F.array_distinct(_shingles("line", size)))
         .select("node", F.explode("shingles").alias("shingle"))
         .groupBy("node", F.expr(f"shiftright(shingle, 6) & {buckets.BITMAP_WORDS - 1}").alias("word"))
         .agg(F.count("*").alias("count"), F.expr("bit_xor(shiftleft(1L, int(shingle & 63))) as bits"))
