@@ -6,22 +6,23 @@ Every slot takes the released block with the earliest deadline. After any number
 source has then given ``w * t`` blocks, give or take less than one.
 
 With whole-number weights the schedule repeats after their sum. One period follows from the weights
-alone, and every document finds its slot from that by arithmetic, in parallel.
+alone. It can be as long as the corpus, so it is worked out in segments, side by side, and every
+document finds its slot from it by a join and arithmetic.
 """
 
-import heapq
 import math
-from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callweave.llm.frames import literal_table
 from callweave.sources.folders import materialize
 
+# A period may be as long as the corpus or, for a smaller corpus, this long.
 MAX_PERIOD = 100_000
+_SLOTS_PER_SEGMENT = 1024
 
 
 @dataclass(frozen=True)
@@ -31,20 +32,21 @@ class Weights:
     named: Mapping[str | None, int]
     others: int = 0
 
-    def reduced(self) -> list[int]:
+    def reduced(self, max_period: int = MAX_PERIOD) -> list[int]:
         """The weights in lowest terms, that of the others last."""
         weights = [*self.named.values(), self.others]
         divisor = math.gcd(*weights)
-        if min(weights) < 0 or not divisor or sum(weights) > MAX_PERIOD * divisor:
-            raise ValueError(f"Weights must not be negative, and in lowest terms add up to 1 to {MAX_PERIOD}.")
+        if min(weights) < 0 or not divisor or sum(weights) > max_period * divisor:
+            raise ValueError(f"Weights must not be negative, and in lowest terms add up to 1 to {max_period}.")
         return [weight // divisor for weight in weights]
 
 
 def capped_weights(documents: DataFrame, cap: float = 2.0, resolution: int = 10_000) -> Weights:
     """Weights that follow the sources' numbers of documents, but give none more than ``cap`` times their mean.
 
-    Weights are rounded down to parts in ``resolution``, so no source runs out early. Sources that hold
-    less than one such part are pooled as the others; hence at most ``resolution`` are named.
+    The weights are exact counts, so in blocks of one document every source within the cap is selected whole.
+    Sources that hold less than one part in ``resolution`` are pooled as the others, which are not capped and
+    do not count towards the mean; hence at most ``resolution`` are named.
     """
     total = documents.count()
     sizes = dict(documents.groupBy("source").count().where(F.col("count") * resolution >= total).collect())
@@ -53,33 +55,100 @@ def capped_weights(documents: DataFrame, cap: float = 2.0, resolution: int = 10_
         return Weights({}, 1)
     most = math.ceil(cap * sum(sizes.values()) / len(sizes))
     wanted = {source: min(sizes[source], most) for source in sorted(sizes, key=lambda name: (name is None, name))}
-    whole = max(sum(wanted.values()) + rest, resolution)
-    return Weights({source: size * resolution // whole for source, size in wanted.items()}, rest * resolution // whole)
+    return Weights(wanted, rest)
 
 
-def one_period(weights: Sequence[int]) -> Iterator[dict[str, int]]:
+def _scaled(value: str, times: str | int, over: str | int, round_up: bool = False) -> Column:
+    """``value * times / over`` as a whole number, exact even if the product exceeds 64 bits."""
+    spare = f"{over} - 1" if round_up else "0"
+    return F.expr(f"(cast({value} as decimal(19, 0)) * {times} + {spare}) div {over}")
+
+
+def _released(streams: DataFrame, period: int, length: int) -> DataFrame:
+    """Each block of a period, with the ``start`` of the segment of ``length`` slots in which it is released.
+
+    Blocks join a queue in the order of their ``arrival``, and one leaves it in every slot. So its length is known
+    without knowing who is in it. ``room`` is the least length from a block's arrival to the end of its segment.
+    """
+    segment = Window.partitionBy("start")
+    in_order = segment.orderBy("release", "stream")
+    return (
+        streams.sparkSession.range(0, period, length)
+        .selectExpr("id as start", f"least(id + {length}, {period}) as stop")
+        .crossJoin(F.broadcast(streams))
+        .withColumn("first", _scaled("start", "weight", period, round_up=True))
+        .withColumn("last", _scaled("stop", "weight", period, round_up=True) - 1)
+        .withColumn("earlier", F.sum("first").over(segment))
+        .withColumn("turn", F.explode(F.expr("if(first <= last, sequence(first, last), null)")))
+        .withColumn("release", _scaled("turn", period, "weight"))
+        .withColumn("deadline", _scaled("turn + 1", period, "weight", round_up=True))
+        .withColumn("arrival", F.col("earlier") + F.row_number().over(in_order))
+        .withColumn("queued", F.col("arrival") - F.coalesce(F.lead("release").over(in_order), "stop"))
+        .withColumn("room", F.min("queued").over(segment.orderBy(F.desc("arrival"))))
+        .select("start", "arrival", "room", F.struct("deadline", "stream", "turn", "release").alias("block"))
+    )
+
+
+def _waiting(released: DataFrame, length: int) -> DataFrame:
+    """The blocks that are still ``waiting`` at the ``start`` of each segment, the most urgent first.
+
+    Only one block per stream can be released and not yet due. Of those that came up to any one of them, no more
+    are left than the queue has had room for ever since, and they are the least urgent.
+    """
+
+    def after(queue: Column, one: Column) -> Column:
+        return F.slice(F.sort_array(F.array_append(queue, one["block"]), asc=False), 1, one["room"].cast("int"))
+
+    # The queue is shortest just before an arrival or at the end of a segment.
+    shortest = released.groupBy("start").agg(F.expr("min(least(room, arrival - 1 - block.release)) as shortest"))
+    since_arrival = Window.partitionBy("arrival").orderBy("start")
+    return (
+        released.where(f"block.deadline > start + {length}")
+        .withColumn("start", F.explode(F.expr(f"sequence(start, block.deadline - {length} - 1, {length})")))
+        .join(shortest, "start", "left")
+        .withColumn("room", F.min(F.expr("if(block.release >= start, room, shortest)")).over(since_arrival))
+        .groupBy((F.col("start") + length).alias("start"))
+        .agg(F.sort_array(F.collect_list(F.struct("arrival", "room", "block"))).alias("open"))
+        .select("start", F.reverse(F.aggregate("open", _no_blocks(), after)).alias("waiting"))
+    )
+
+
+def _no_blocks() -> Column:
+    return F.array().cast("array<struct<deadline bigint, stream int, turn bigint, release bigint>>")
+
+
+def one_period(spark: SparkSession, weights: Sequence[int], segment_slots: int = _SLOTS_PER_SEGMENT) -> DataFrame:
     """The ``stream`` (an index into ``weights``) of each ``slot``, and its ``turn``, ``release`` and ``deadline``.
 
-    Equal deadlines go to the earlier stream.
+    Equal deadlines go to the earlier stream. The result does not depend on ``segment_slots``.
     """
-    period = sum(weights)
-    released = defaultdict(list)
-    for stream, weight in enumerate(weights):
-        for turn in range(weight):
-            release = turn * period // weight
-            released[release].append((-(-(turn + 1) * period // weight), stream, turn, release))
-    ready = []
-    for slot in range(period):
-        for block in released[slot]:
-            heapq.heappush(ready, block)
-        yield dict(zip(("deadline", "stream", "turn", "release"), heapq.heappop(ready), strict=True), slot=slot)
-
-
-def _first_unfilled(slots: list[dict[str, int]], weights: Sequence[int], blocks: Mapping[int, int]) -> int:
-    """The first slot whose stream has used up its number of ``blocks``, given ``one_period`` of slots."""
-    slot_of = {(one["stream"], one["turn"]): one["slot"] for one in slots}
-    missing = {stream: divmod(count, weights[stream]) for stream, count in blocks.items() if weights[stream]}
-    return min((periods * len(slots) + slot_of[stream, turn] for stream, (periods, turn) in missing.items()), default=0)
+    streams = [{"stream": stream, "weight": weight} for stream, weight in enumerate(weights) if weight]
+    # With a slot per stream, every whole segment sees a release and carries over no more blocks than it has slots.
+    length = max(segment_slots, len(streams))
+    released = materialize(_released(literal_table(spark, streams, "stream int, weight bigint"), sum(weights), length))
+
+    def after(order: Column, one: Column) -> Column:
+        served = (one["block"]["release"] - F.col("start")).cast("int")
+        queue = F.array_append(F.slice(order, served + 1, F.size(order)), one["block"])
+        return F.concat(F.slice(order, 1, served), F.sort_array(queue))
+
+    arrivals = F.sort_array(F.collect_list(F.struct("arrival", "block"))).alias("arrivals")
+    order = F.coalesce(F.aggregate("arrivals", F.coalesce("waiting", _no_blocks()), after), "waiting")
+    return (
+        released.groupBy("start")
+        .agg(arrivals)
+        .join(_waiting(released, length), "start", "full")
+        .select("start", F.posexplode(F.slice(order, 1, length)).alias("offset", "block"))
+        .select("block.*", (F.col("start") + F.col("offset")).alias("slot"))
+    )
+
+
+def _first_unfilled(schedule: DataFrame, streams: DataFrame, period: int, block_size: int) -> int:
+    """The first slot whose stream has used up its blocks, given the ``schedule`` of ``one_period``."""
+    blocks = F.expr(f"(size + {block_size - 1}) div {block_size}")
+    missing = streams.withColumns({"block": blocks, "turn": blocks % F.col("weight")})
+    unfilled = schedule.join(F.broadcast(missing), ["stream", "turn"])
+    return unfilled.selectExpr(f"min((block div weight) * {period} + slot)").first()[0] or 0
 
 
 def _in_streams(documents: DataFrame, weights: Weights, seed: int) -> DataFrame:
@@ -117,20 +186,21 @@ def mix_sources(documents: DataFrame, weights: Weights, block_size: int = 1, see
     schedule. Null texts, null ids and repeated rows are documents like any other.
     """
     spark = documents.sparkSession
-    # The weights bound every table that is broadcast or collected here.
+    # The number of weights bounds every table that is broadcast or collected here.
     rows = _in_streams(documents, weights, seed)
     sizes = dict(rows.groupBy("stream").count().collect())
-    active = [weight if stream in sizes else 0 for stream, weight in enumerate(weights.reduced())]
-    period, slots = sum(active), list(one_period(active))
-    end = _first_unfilled(slots, active, {stream: -(-size // block_size) for stream, size in sizes.items()})
+    reduced = weights.reduced(max(MAX_PERIOD, sum(sizes.values())))
+    active = [weight if stream in sizes else 0 for stream, weight in enumerate(reduced)]
+    present = [{"stream": stream, "size": size, "weight": active[stream] or None} for stream, size in sizes.items()]
+    streams = literal_table(spark, present, "stream int, size bigint, weight bigint")
 
-    streams = [{"stream": stream, "size": size, "weight": active[stream] or None} for stream, size in sizes.items()]
-    schedule = literal_table(spark, slots, "stream int, turn bigint, release bigint, deadline bigint, slot bigint")
+    period, schedule = sum(active), materialize(one_period(spark, active))
+    end = _first_unfilled(schedule, streams, period, block_size)
     placed = (
-        _numbered(rows, literal_table(spark, streams, "stream int, size bigint, weight bigint"))
+        _numbered(rows, streams)
         .withColumn("block", F.expr(f"if(weight is null, null, number div {block_size})"))
         .withColumn("turn", F.col("block") % F.col("weight"))
-        .join(F.broadcast(schedule), ["stream", "turn"], "left")
+        .join(schedule, ["stream", "turn"], "left")
     )
     times = {name: F.expr(f"(block div weight) * {period} + {name}") for name in ("release", "deadline", "slot")}
     added = {

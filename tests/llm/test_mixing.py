@@ -1,6 +1,8 @@
 """The fairness of schedules and of the mixtures that follow them."""
 
-from collections import Counter
+import heapq
+import random
+from collections import Counter, defaultdict
 from fractions import Fraction
 
 import pytest
@@ -20,15 +22,39 @@ def _largest_deviation(order, weights):
     return worst
 
 
+def _slot_by_slot(weights):
+    period, released, ready = sum(weights), defaultdict(list), []
+    for stream, weight in enumerate(weights):
+        for turn in range(weight):
+            release = turn * period // weight
+            released[release].append((-(-(turn + 1) * period // weight), stream, turn, release))
+    for slot in range(period):
+        for block in released[slot]:
+            heapq.heappush(ready, block)
+        yield *heapq.heappop(ready), slot
+
+
+def _period(spark, *arguments):
+    return sorted(one_period(spark, *arguments).collect(), key=lambda one: one["slot"])
+
+
 @settings(database=None, deadline=None)
-@given(st.lists(st.integers(0, 60), min_size=1, max_size=9))
-def test_every_block_runs_in_its_window_and_no_source_is_a_block_off(weights):
-    period = list(one_period(weights))
+@given(st.lists(st.integers(0, 60), min_size=1, max_size=9), st.integers(1, 40))
+def test_every_block_runs_in_its_window_and_no_source_is_a_block_off(spark, weights, segment_slots):
+    period = _period(spark, weights, segment_slots)
+    assert period == list(_slot_by_slot(weights))
     assert len(period) == sum(weights)
     assert all(one["release"] <= one["slot"] < one["deadline"] for one in period)
     assert _largest_deviation([one["stream"] for one in period], dict(enumerate(weights))) < 1
 
 
+@pytest.mark.parametrize("segment_slots", [1, 1024])
+def test_a_long_period_of_skewed_weights_equals_the_one_made_slot_by_slot(spark, segment_slots):
+    chance = random.Random(segment_slots)
+    weights = [20_011, 1, 1, 2, *(int(2 ** chance.uniform(0, 11)) for _ in range(40))]
+    assert _period(spark, weights, segment_slots) == list(_slot_by_slot(weights))
+
+
 def test_the_mixture_keeps_its_weights_until_a_source_runs_out(spark):
     sources = ["web"] * 900 + ["books"] * 200 + [None] * 150 + ["a", "b"] * 23 + ["spam"] * 5
     rows = corpus.documents(spark, [None] * len(sources), sources=sources)
@@ -60,6 +86,20 @@ def test_capped_weights_cut_only_the_hot_source_and_pool_tiny_ones(spark):
     assert selected == Counter(sources) - Counter(hot=700 - 394)
 
 
+@pytest.mark.parametrize("hot", [0, 40_000])
+def test_sources_within_the_cap_are_selected_whole_in_a_large_corpus(spark, hot):
+    within = Counter({f"large {n}": 5000 + n for n in range(21)} | {"small": 19, "pooled": 7, None: 1})
+    sources = [*within.elements(), *["hot"] * hot]
+    rows = corpus.documents(spark, [""] * len(sources), sources=sources)
+    weights = capped_weights(rows)
+    chosen = tuples(mix_sources(rows, weights).where("selected"), "source", "release", "slot", "deadline")
+    selected = Counter(source for source, *_ in chosen)
+    assert 0 <= selected.pop("hot", 0) - weights.named.get("hot", 0) <= 2
+    assert selected == within
+    assert sorted(slot for _, _, slot, _ in chosen) == list(range(len(chosen)))
+    assert all(release <= slot < deadline for _, release, slot, deadline in chosen)
+
+
 def test_no_documents_and_unusable_weights(spark):
     none = corpus.documents(spark, [])
     assert mix_sources(none, capped_weights(none)).isEmpty()
