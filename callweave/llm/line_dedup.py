@@ -5,6 +5,7 @@ exact Jaccard similarity of their character shingles decides on a link, and unio
 components. Each component keeps its first line.
 """
 
+import math
 import random
 from dataclasses import dataclass
 
@@ -29,15 +30,29 @@ _SHINGLES_PER_ROW = 16
 class LineSimilarity:
     """When two lines count as copies, and how candidates are found.
 
-    Lines of similarity ``s`` share a band with probability ``1 - (1 - s ** rows_per_band) ** bands``:
-    by default 98.5% at 0.8, 99.7% at 0.85 and 99.98% at 0.9.
+    Lines of similarity ``s`` share no band with probability ``(1 - s ** rows_per_band) ** bands``. Unless
+    ``bands`` is given, there are as many as bring that down to ``miss_rate`` at the threshold: by default 20,
+    which miss 3 in 100,000 pairs at 0.8 and 4 in ten million at 0.85.
     """
 
     threshold: float = 0.8
     shingle_chars: int = 8
-    bands: int = 8
+    bands: int | None = None
     rows_per_band: int = 4
     seed: int = 0
+    miss_rate: float = 3e-5
+
+    def __post_init__(self):
+        if self.bands is None and not (0 < self.threshold <= 1 and 0 < self.miss_rate < 1):
+            raise ValueError("To derive the bands, threshold must lie in (0, 1] and miss_rate in (0, 1).")
+
+    @property
+    def n_bands(self) -> int:
+        """The given number of ``bands``, or else the fewest that keep to ``miss_rate``."""
+        if self.bands is not None:
+            return self.bands
+        one_band_misses = 1 - self.threshold**self.rows_per_band
+        return math.ceil(math.log(self.miss_rate, one_band_misses)) if one_band_misses else 1
 
 
 def _document_key() -> dict[str, Column]:
@@ -79,8 +94,8 @@ def _banded(distinct: DataFrame, similarity: LineSimilarity) -> DataFrame:
         shift, mask = coordinate % 32, masks.getrandbits(64) - 2**63
         return F.expr(f"min(least({', '.join(f'shiftleft(h{slot}, {shift}) ^ ({mask}L)' for slot in slots)}))")
 
-    size = similarity.bands * similarity.rows_per_band
-    bands = [F.xxhash64(*map(minimum, range(band, size, similarity.bands))) for band in range(similarity.bands)]
+    size = similarity.n_bands * similarity.rows_per_band
+    bands = [F.xxhash64(*map(minimum, range(band, size, similarity.n_bands))) for band in range(similarity.n_bands)]
     signed = shingles.groupBy(*line).agg(F.array(*bands).alias("bands"))
     return signed.select(buckets.node_ids("copies").alias("node"), *_PLACE, "bands")
 

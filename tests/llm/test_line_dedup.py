@@ -1,5 +1,7 @@
 """Line deduplication against a comparison of all pairs of lines."""
 
+import pytest
+
 from callweave.llm.line_dedup import LineSimilarity, deduplicate_lines
 from tests.compare import assert_rows, tuples
 from tests.llm import corpus
@@ -31,19 +33,27 @@ def test_components_equal_those_of_all_pairs(spark):
     long_line = writer.line(20_000)
     texts = ["\n".join(lines[start::40]) for start in range(40)] + [long_line, writer.edited(long_line, 50)]
     texts += corpus.ODD_TEXTS * 2
-    result = deduplicate_lines(corpus.documents(spark, texts), LineSimilarity(bands=16, rows_per_band=2))
+    result = deduplicate_lines(corpus.documents(spark, texts))
     assert_rows(result.select("doc_id", "text", "n_removed_lines"), _plain(texts))
 
 
-def test_the_default_bands_find_nearly_all_pairs_at_the_threshold_and_none_below(spark):
+def test_the_default_bands_find_all_pairs_at_the_threshold_and_none_below(spark):
     writer = corpus.Writer(3)
     pairs = [(line := writer.line(writer.randint(20, 60)), writer.edited(line, 2)) for _ in range(800)]
+    # These share 80 of 100 shingles.
+    pairs += [(line := writer.line(60)[:107], line[:87]) for _ in range(600)]
     similar = {n for n, pair in enumerate(pairs) if corpus.are_similar(*map(_shingles, pair))}
     result = deduplicate_lines(corpus.documents(spark, ["\n".join(pair) for pair in pairs]))
     found = {n for n, removed in tuples(result, "doc_id", "n_removed_lines") if removed}
-    assert 200 < len(similar) < 700
-    assert found <= similar
-    assert len(found) >= 0.98 * len(similar)
+    assert 200 < sum(n < 800 for n in similar) < 700
+    assert sum(n >= 800 for n in similar) > 500
+    assert found == similar
+
+
+@pytest.mark.parametrize("threshold", [0.6, 0.8, 0.95, 1.0])
+def test_the_bands_are_the_fewest_that_keep_to_the_miss_rate(threshold):
+    bands, one_band_misses = LineSimilarity(threshold).n_bands, 1 - threshold**4
+    assert one_band_misses**bands <= 3e-5 < one_band_misses ** (bands - 1)
 
 
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
