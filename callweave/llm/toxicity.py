@@ -6,6 +6,7 @@ its posterior labels. Hand labels are optional: they anchor the label model, and
 mined from them for the languages and slang that the given voters lack.
 """
 
+import math
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -26,12 +27,17 @@ from callweave.sources.folders import materialize
 # This bounds the number of vote patterns, which are collected.
 MAX_VOTERS = 20
 STEM_LETTERS = (4, 5, 6, 7)
+# In a long text, two stray hits often lie close together by chance.
+MIN_PASSAGE_HITS = 3
 
 
 @dataclass(frozen=True)
 class Lexicon:
     """Fires if at least ``min_hits``, and ``min_share``, of a text's words are among these terms.
 
+    It also fires if that holds, with at least ``MIN_PASSAGE_HITS``, for any ``window`` words in a row, so
+    that a long text cannot hide a dense passage.
+
     A term is a lower-case word, or a stem of ``STEM_LETTERS`` letters such as ``idio*``.
     """
 
@@ -39,6 +45,7 @@ class Lexicon:
     terms: Sequence[str]
     min_hits: int = 1
     min_share: float = 0.0
+    window: int = 500
 
 
 @dataclass(frozen=True)
@@ -77,7 +84,7 @@ class Mining:
     ``min_precision`` of its rate summed over all examples. It is a cue if it is among the ``per_example``
     commonest candidate words, or twice as many stems, of at least two toxic examples. That test drops the
     harmless words of a much copied toxic text. The ``max_terms`` best cues are dealt into ``lexicons``, which
-    fire from ``min_share`` of the words on, so that a stray hit in a long text means nothing.
+    fire from ``min_share`` of the words of a text or passage on, so that a stray hit in a long text means nothing.
     """
 
     min_precision: float = 0.8
@@ -145,6 +152,16 @@ def mine_lexicons(examples: DataFrame, mining: Mining = Mining()) -> list[Lexico
     ]
 
 
+def _has_dense_passage(lexicon: Lexicon, places: np.ndarray, hits: np.ndarray) -> np.ndarray:
+    """Whether some window of each text has enough hits, given the ``places`` of all and the ``hits`` per text."""
+    needed = max(lexicon.min_hits, math.ceil(lexicon.min_share * lexicon.window), MIN_PASSAGE_HITS)
+    text = np.repeat(np.arange(len(hits)), hits)
+    first = np.arange(len(places) - needed + 1)
+    last = first + needed - 1
+    dense = (text[first] == text[last]) & (places[last] - places[first] < lexicon.window)
+    return np.bincount(text[first[dense]], minlength=len(hits)) > 0
+
+
 def _votes(
     voters: Sequence[Voter], texts: pa.Array, words: batches.Words, terms: pa.Array, of_word: np.ndarray
 ) -> np.ndarray:
@@ -155,8 +172,10 @@ def _votes(
             found = pc.match_substring_regex(texts, voter.regex, ignore_case=True)
             return found.fill_null(False).to_numpy(zero_copy_only=False)
         listed = pc.is_in(terms, pa.array(voter.terms, pa.string())).to_numpy(zero_copy_only=False)
-        hits = np.diff(np.searchsorted(np.flatnonzero(listed[of_word].any(axis=0)[words.codes]), words.bounds))
-        return hits >= np.maximum(voter.min_hits, voter.min_share * np.diff(words.bounds))
+        places = np.flatnonzero(listed[of_word].any(axis=0)[words.codes])
+        hits = np.diff(np.searchsorted(places, words.bounds))
+        as_a_whole = hits >= np.maximum(voter.min_hits, voter.min_share * np.diff(words.bounds))
+        return as_a_whole | _has_dense_passage(voter, places, hits)
 
     return np.column_stack([fires(voter) for voter in voters])
 

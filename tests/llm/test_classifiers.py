@@ -103,6 +103,21 @@ def test_hand_labels_teach_slang_that_no_voter_knows(spark):
     assert corpus.keeps_clashes(scored)
 
 
+def test_a_dense_passage_counts_anywhere_in_a_long_text_and_scattered_hits_do_not(spark):
+    writer = corpus.Writer(13)
+    # The slang is made up for the test.
+    slang = [stem + ending for stem in ("zorq", "wyxel") for ending in ("a", "en", "ish", "ó", "ung", "ito")]
+    texts = [_with_abuse(writer, slang) if n % 7 == 0 else writer.prose() for n in range(300)]
+    labels = corpus.table(spark, [(n, int(n % 7 == 0)) for n in range(300)], LABELS)
+    model = toxicity.train_toxicity_model(corpus.documents(spark, texts), labels)
+
+    clean, passage = writer.line(20_000).split(), _with_abuse(writer, slang)
+    dense = [" ".join([*clean[:at], passage, *clean[at:]]) for at in (0, 9_950, 20_000)]
+    scattered = " ".join("zorqa" if n % 2_000 == 0 or n in (345, 19_999) else word for n, word in enumerate(clean))
+    scores = model.classifier.score_texts(pa.array([*dense, scattered, scattered, " ".join(clean)]))
+    assert [score >= 0.3 for score in scores.to_pylist()] == [True] * 3 + [False] * 3
+
+
 def test_without_examples_every_score_is_a_half(spark):
     none, labels, one = corpus.documents(spark, []), corpus.table(spark, [], LABELS), corpus.documents(spark, [None])
     for train, score in (
