@@ -17,6 +17,8 @@ TUNING_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
     # Cut a group to its top rows before the shuffle however many are asked for, not just up to 1,000.
     "spark.sql.optimizer.windowGroupLimitThreshold": str(2**31 - 1),
+    # A batch for Python is held outside the heap on both sides, so long texts must not make it large.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4MB",
 }
 
 # For sessions that the library starts itself.

@@ -8,6 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_made: set[str] = set()
 _made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 
 
@@ -67,10 +68,20 @@ def scratch_folder(spark: SparkSession) -> str:
     file_system, path = _located(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+    _made.add(folder)
     _made_in_scope.get([]).append(folder)
     return folder
 
 
+def discard(spark: SparkSession, folder: str) -> None:
+    """Remove a ``scratch_folder`` of this application before it ends. Any other folder is left alone."""
+    if folder in _made:
+        _made.remove(folder)
+        file_system, path = _located(spark, folder)
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch folders made inside this block when it ends, for applications that never do."""
@@ -81,9 +92,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for folder in made:
-            file_system, path = _located(spark, folder)
-            file_system.delete(path, True)
-            file_system.cancelDeleteOnExit(path)
+            discard(spark, folder)
 
 
 def source_bytes(rows: DataFrame) -> int:
