@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 # Working arrays take some twenty times the bytes of their texts.
 SLICE_BYTES = 4 * 1024 * 1024
+# What a row is taken to weigh beside its text, so that a limit on bytes also bounds the rows.
+ROW_BYTES = 64
 
 
 def slices(values: pa.Array, limit_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
@@ -40,6 +42,45 @@ def offsets(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def text_blocks(rows: Iterator[pa.RecordBatch], limit_bytes: int) -> Iterator[pa.RecordBatch]:
+    """``rows`` in blocks that end with the ``text`` that reaches the limit, however Spark had batched them."""
+    held, size = [], 0
+    for batch in rows:
+        while batch.num_rows:
+            sizes = size + np.cumsum(pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + ROW_BYTES)
+            taken = min(np.searchsorted(sizes, limit_bytes) + 1, batch.num_rows)
+            held.append(batch[:taken])
+            batch, size = batch[taken:], sizes[taken - 1]
+            if size >= limit_bytes:
+                block, held, size = pa.concat_batches(held), [], 0
+                yield block
+    if held:
+        block, held = pa.concat_batches(held), []
+        yield block
+
+
+def content_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of some non-null strings in a row, and the bounds between them."""
+    bounds = offsets(pc.binary_length(values).to_numpy())
+    if not bounds[-1]:
+        return np.zeros(0, np.uint8), bounds
+    wide = values.cast(pa.large_binary())
+    _, starts, content = wide.buffers()
+    return np.frombuffer(content, np.uint8, bounds[-1], np.frombuffer(starts, np.int64)[wide.offset]), bounds
+
+
+def cut(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of ``values`` between each two ``bounds``, without a copy."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int64) * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
+def in_first_row(value: np.ndarray | bytes, rows: int) -> pa.Array:
+    """A column that carries one ``value`` for a whole batch, and is null in its other rows."""
+    first = pa.array([value])
+    return pa.concat_arrays([first, pa.nulls(rows - 1, first.type)])
+
+
 def hash_strings(values: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string, the same in every process."""
     as_bytes = values.cast(pa.binary()).to_numpy(zero_copy_only=False)

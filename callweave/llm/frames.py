@@ -59,6 +59,20 @@ def working_space(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+def successive_tables(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
+    """``materialize`` for the passes of a loop: once a table is stored, the one before it is removed."""
+    made = []
+
+    def store(rows: DataFrame) -> DataFrame:
+        made.append(folders.scratch_folder(spark))
+        rows.write.parquet(f"{made[-1]}/rows")
+        if len(made) > 1:
+            folders.discard(spark, made.pop(0))
+        return spark.read.schema(rows.schema).parquet(f"{made[-1]}/rows")
+
+    return store
+
+
 def stored(work: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make ``work(rows, ...)`` run at once in a working space and leave only its result in shared storage."""
 

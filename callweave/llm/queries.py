@@ -1,5 +1,6 @@
 """Each operator applied to a whole table of a corpus folder, which holds ``<table>.parquet``."""
 
+import hashlib
 import os
 from pathlib import Path
 
@@ -8,20 +9,27 @@ from pyspark.sql import functions as F
 
 from callweave import session
 from callweave.llm import (
+    alignment,
     bpe,
     line_dedup,
     mixing,
     near_dedup,
     neighbours,
+    packing,
     quality_model,
     quality_rules,
     toxicity,
     url_filter,
+    vector_codes,
     warc,
 )
+from callweave.llm.encoders import ByteLevelEncoder, SentencePieceEncoder
+from callweave.llm.frames import attach
 from callweave.sources import folders
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+BYTE_LEVEL_FILE = "byte_bpe_50k.json"
+SENTENCEPIECE_FILE = "piece_bpe_32k.model"
 SITE_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 # Pages carry no time of their own; this is when the tables were exported.
 CAPTURED_AT = "2024-04-10T15:00:00Z"
@@ -43,9 +51,14 @@ def read_documents(spark: SparkSession, source: str) -> DataFrame:
     return documents.repartition(tasks, "doc_id") if tasks > 1 and size < cores * _BYTES_PER_SPLIT else documents
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> Path:
+    """A tokenizer's file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def default_vocabulary(folder: str | None = None) -> bpe.Vocabulary:
-    """The 50,000 byte-level tokens in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
-    return bpe.Vocabulary.from_file(Path(folder or os.environ["TOKENIZER_DIR"], RANK_FILE))
+    """The 50,000 byte-level tokens, from their ranks."""
+    return bpe.Vocabulary.from_file(tokenizer_file(RANK_FILE, folder))
 
 
 def deduplicated_lines(spark: SparkSession, source: str) -> DataFrame:
@@ -131,3 +144,32 @@ def nearest_embeddings(spark: SparkSession, source: str) -> DataFrame:
     """The five nearest of all embeddings for each one whose id is divisible by 50."""
     embeddings = read_table(spark, source, "embeddings")
     return neighbours.nearest_neighbours(embeddings.where("vec_id % 50 = 0"), embeddings, k=5)
+
+
+def packed_pieces(spark: SparkSession, source: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Where each piece of every document lies in sequences of 2,048 tokens, with a checksum of its ids."""
+    encoder = ByteLevelEncoder(tokenizer_file(BYTE_LEVEL_FILE, tokenizer_folder))
+    pieces = packing.pack_documents(read_table(spark, source, "documents"), encoder)
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def embedding_codes(spark: SparkSession, source: str) -> DataFrame:
+    """Every embedding's eight-byte code with its error, that of its whole label, and a digest of the codebooks."""
+    embeddings = read_table(spark, source, "embeddings").select("vec_id", "label", "embedding")
+    coded, codebooks = vector_codes.compress(embeddings)
+    per_label = coded.groupBy("label").agg(F.try_sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.entries.ravel().tolist())).encode()).hexdigest()
+    return attach(coded, folders.materialize(per_label), label=F.col("label")).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def tokenizer_alignments(spark: SparkSession, source: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """How every document's byte-level tokens line up with its SentencePiece tokens, with a digest of the groups."""
+    return alignment.alignment_scores(
+        read_documents(spark, source),
+        ByteLevelEncoder(tokenizer_file(BYTE_LEVEL_FILE, tokenizer_folder), plain_specials=True),
+        SentencePieceEncoder(tokenizer_file(SENTENCEPIECE_FILE, tokenizer_folder)),
+        groups_sha256=F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)),
+    )

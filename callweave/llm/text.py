@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 from callweave.functions.columns import ColumnOrName, column, or_default
 
 
+def readable(text: ColumnOrName) -> Column:
+    """``text`` as Python can take it: empty for null, and with a replacement character for invalid bytes."""
+    return F.make_valid_utf8(or_default(text, ""))
+
+
 def spaced(text: ColumnOrName) -> Column:
     """``text`` with each ASCII white space character as a space; null reads as empty."""
     result = or_default(text, "")
