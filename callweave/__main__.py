@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or list the folders that can be expired."""
+"""The command line: list the jobs, or run one."""
 
 import argparse
 import inspect
@@ -7,8 +7,7 @@ from pkgutil import resolve_name
 from textwrap import indent
 
 from callweave import session
-from callweave.jobs import all_jobs, all_tables
-from callweave.sources.warehouse import Warehouse
+from callweave.jobs import all_jobs
 
 
 def _option(text: str) -> tuple[str, object]:
@@ -34,11 +33,6 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--option", "-o", type=_option, action="append", default=[], metavar="NAME=VALUE")
     run.add_argument("--result", help="a new folder for the job's result as Parquet; without it, some rows are shown")
     run.set_defaults(command=_run)
-
-    superseded = commands.add_parser("superseded", help="list the folders of a target that are no longer read")
-    superseded.add_argument("source")
-    superseded.add_argument("target")
-    superseded.set_defaults(command=_superseded)
     return parser
 
 
@@ -57,13 +51,6 @@ def _run(arguments: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
-def _superseded(arguments: argparse.Namespace) -> None:
-    warehouse = Warehouse(session.start("superseded"), arguments.source, arguments.target)
-    for table in all_tables().values():
-        for folder in warehouse.superseded(table):
-            print(folder)
-
-
 def main(command_line: list[str] | None = None) -> None:
     """Carry out one command."""
     arguments = _parser().parse_args(command_line)

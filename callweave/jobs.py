@@ -1,4 +1,4 @@
-"""All jobs and tables by name."""
+"""All jobs by name."""
 
 from collections.abc import Callable
 from importlib import import_module
@@ -7,8 +7,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from callweave import amendments, plans, streaming
-from callweave.sources.tables import Table
+from callweave import plans, streaming
 
 
 def _job_modules() -> list[ModuleType]:
@@ -22,9 +21,3 @@ def _job_modules() -> list[ModuleType]:
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The jobs that the modules of ``callweave.plans`` and ``callweave.streaming`` list in ``__all__``."""
     return {name: getattr(module, name) for module in _job_modules() for name in getattr(module, "__all__", ())}
-
-
-def all_tables() -> dict[str, Table]:
-    """The tables that jobs read or write."""
-    values = (value for module in (amendments, *_job_modules()) for value in vars(module).values())
-    return {value.name: value for value in values if isinstance(value, Table)}

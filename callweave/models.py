@@ -56,7 +56,7 @@ class KeywordModel:
     def __call__(self, task: str, instructions: str, request: str) -> Reply:
         if task == SUMMARY:
             lines = request.split("\n")
-            return Reply(f"{len(lines)} lines, from \"{lines[0]}\" to \"{lines[-1]}\".")
+            return Reply(f"{len(lines)} lines, from \"{lines[0][:80]}\" to \"{lines[-1][:80]}\".")
         said = re.findall(r"(?m)^(?:\[-?[\d.]+s\] )?user: (.*\S.*)", request)
         return Reply(json.dumps(self._grade(said) if task == REVIEW else self._extract(instructions, said)))
 

@@ -8,6 +8,18 @@ from callweave.functions.columns import ColumnOrName, column, or_default
 from callweave.operators.runs import tenants
 from callweave.operators.scaling import broadcast_if_small
 
+PERIOD = ["organization_id", "period_start", "period_end"]
+# What the ledger adds up. Amounts too large for its decimals are counted as unbillable, and estimated apart.
+AMOUNTS = {
+    "run_count": "bigint",
+    "used_credits": "decimal(38,18)",
+    "duration_seconds": "decimal(38,0)",
+    "used_amount_usd": "decimal(38,16)",
+    "unbillable_count": "bigint",
+    "unbillable_credits": "double",
+    "unbillable_amount_usd": "double",
+}
+
 _MICROS_PER_DAY = 86_400 * times.MICROS_PER_SECOND
 
 
@@ -73,23 +85,71 @@ def in_current_period(
     return runs.join(broadcast_if_small(bounds), within, "left_semi")
 
 
-def ledger(costs: DataFrame, organizations: DataFrame) -> DataFrame:
-    """Credits, seconds and charges per tenant and billing period, from the costs of its runs.
+def bookings(costs: DataFrame, organizations: DataFrame) -> DataFrame:
+    """The billing period of each costed run of a known tenant, and the ``AMOUNTS`` that it adds there."""
+
+    def unbillable(name: str) -> Column:
+        return F.when(F.isnull(name), F.col(f"estimates.{name}"))
+
+    amounts = {
+        "run_count": F.lit(1),
+        "used_credits": F.col("credits"),
+        "duration_seconds": numbers.whole("duration_seconds"),
+        "used_amount_usd": F.col("charge_usd"),
+        "unbillable_count": F.isnotnull("estimates").cast("int"),
+        "unbillable_credits": unbillable("credits"),
+        "unbillable_amount_usd": unbillable("charge_usd"),
+    }
+    typed = (or_default(amounts[name], 0).cast(kind).alias(name) for name, kind in AMOUNTS.items())
+    return assign_periods(costs, organizations, "created_at").select("run_id", *PERIOD, *typed)
+
+
+def ledger(entries: DataFrame) -> DataFrame:
+    """The totals of ``bookings`` or ``adjustments`` per tenant and billing period."""
+    totals = entries.groupBy(*PERIOD).agg(*(F.sum(name).alias(name) for name in AMOUNTS))
+    # Doubles that cancel out can leave a remainder.
+    estimates = (name for name, kind in AMOUNTS.items() if kind == "double")
+    return totals.withColumns({name: F.expr(f"if(unbillable_count = 0, 0d, {name})") for name in estimates})
 
-    The totals are derived rather than incremented, so no run can be booked twice. Runs whose amounts
-    are too large for the books are counted in ``unbillable_count``.
+
+def adjustments(wanted: DataFrame, entries: DataFrame) -> DataFrame:
+    """The entries that turn what these runs' earlier ``entries`` add up to into their ``wanted`` bookings.
+
+    A reversal repeats a booking with every amount negated, so its ``run_count`` is its sign.
     """
-    return (
-        assign_periods(costs, organizations, "created_at")
-        .groupBy("organization_id", "period_start", "period_end")
-        .agg(
-            F.count("*").alias("run_count"),
-            F.sum("credits").alias("used_credits"),
-            F.try_sum(numbers.whole("duration_seconds")).alias("duration_seconds"),
-            or_default(F.sum("charge_usd"), 0).alias("used_amount_usd"),
-            F.count_if(~F.col("is_billable")).alias("unbillable_count"),
-        )
-    )
+
+    def signed(sign: str) -> dict[str, Column]:
+        return {name: F.expr(f"if({sign} < 0, -{name}, {name})") for name in AMOUNTS}
+
+    owed = wanted.withColumn("owed", F.lit(1))
+    entered = entries.withColumns({**signed("run_count"), "owed": -F.col("run_count")})
+    differences = owed.unionByName(entered).groupBy(wanted.columns).agg(F.sum("owed").alias("owed"))
+    return differences.where("owed != 0").withColumns(signed("owed")).drop("owed")
+
+
+def posted(periods: DataFrame, entries: DataFrame) -> DataFrame:
+    """The new totals of the periods that have ``entries`` with a later ``load_id`` than their row in ``periods``."""
+    postings = entries.groupBy(*PERIOD, "load_id").agg(*(F.sum(name).alias(name) for name in AMOUNTS))
+    reached = periods.select(*PERIOD, F.col("load_id").alias("reached"))
+    pending = postings.join(reached, PERIOD, "left").where("reached is null or load_id > reached")
+    opening = periods.join(pending, PERIOD, "left_semi")
+    return ledger(opening.select(*PERIOD, *AMOUNTS).union(pending.select(*PERIOD, *AMOUNTS)))
+
+
+def _as_reported() -> list[Column]:
+    """A period's credits, seconds and charges in the types of results, whatever their size; zeros without a period."""
+
+    def money(name: str) -> Column:
+        total = F.col(f"used_{name}").cast("double") + F.col(f"unbillable_{name}")
+        return or_default(total, 0.0).alias(f"used_{name}")
+
+    seconds = or_default("duration_seconds", 0).try_cast("bigint").alias("duration_seconds")
+    return [money("credits"), seconds, money("amount_usd")]
+
+
+def reported(periods: DataFrame) -> DataFrame:
+    """``ledger`` rows with their money as doubles, which include what is too large for the books."""
+    return periods.select(*PERIOD, "run_count", *_as_reported())
 
 
 def quota_status(periods: DataFrame, organizations: DataFrame, as_of: times.Instant, estimate: float = 0) -> DataFrame:
@@ -113,9 +173,7 @@ def quota_status(periods: DataFrame, organizations: DataFrame, as_of: times.Inst
         .select(
             "organization_id",
             "period_start",
-            used_credits.cast("double").alias("used_credits"),
-            or_default("duration_seconds", 0).alias("duration_seconds"),
-            used_amount.cast("double").alias("used_amount_usd"),
+            *_as_reported(),
             percent_used.alias("percent_used"),
             F.date_add(F.to_date("period_end"), 1).alias("next_refresh_date"),
             (~F.col("quota_enabled") | fits).alias("has_quota"),

@@ -2,6 +2,10 @@
 
 Every campaign sets its own span, which a window frame cannot express. Instead each outcome enters
 a running total at its time and leaves it one span later.
+
+A test looks back only one span, so alerts are worked out in *slices* of time. Each knows its own signals and
+those of one span before, and comes to a verdict alone: its first breach and its last failures. A late row
+changes the slices around it and no others, and a busy campaign is many small keys of state.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +16,7 @@ from callweave.functions.columns import collect_in_order, or_default, or_no_elem
 from callweave.operators.campaigns import with_metadata
 from callweave.operators.carriers import is_closing
 from callweave.operators.events import ERROR, is_a
-from callweave.operators.scaling import broadcast_if_small, lookup, running_totals, top_per_group
+from callweave.operators.scaling import running_totals, top_per_group
 from callweave.sources.folders import materialize
 
 # Busy, unanswered and canceled calls are the contact's doing, so they count as successes.
@@ -21,26 +25,41 @@ DEFAULT_WINDOW_SECONDS = 120
 DEFAULT_MIN_CALLS = 5
 DEFAULT_THRESHOLD = 0.5
 RECENT_FAILURES = 20
-PIPELINE_ERROR = "pipeline_error"
+PIPELINE_ERROR, DIAL_ERROR = "pipeline_error", "call_initiation_failed"
 
 # A campaign's history is cut into stints, one for each time that it was resumed.
 STINT = ["campaign_id", "stint"]
+SLICE = ["campaign_id", "slice_start"]
+# The longest span that the platform offers. A campaign with a longer one gets longer slices.
+SLICE_MICROS = 600 * times.MICROS_PER_SECOND
+
+_PLACED = "ts: timestamp, is_ending: boolean, error_run_id: bigint, serial: bigint, run_id: bigint, reason: string"
+SLICED_SCHEMA = f"campaign_id bigint, slice_start bigint, signal struct<{_PLACED}>"
+VERDICT_SCHEMA = f"""campaign_id bigint, slice_start bigint, stints array<struct<stint: bigint,
+    breach: struct<signal: struct<{_PLACED}>, signal_count: bigint, failure_count: bigint>,
+    failures: array<struct<{_PLACED}>>>>"""
+
+_MINUTE_MICROS = 60 * times.MICROS_PER_SECOND
+# Longer than any history, and short enough to be added to a time.
+_ENDLESS_MICROS = 2**58
 
 
 def breaker_settings(campaigns: DataFrame) -> DataFrame:
-    """The ``span`` in microseconds, ``min_calls`` and ``threshold`` of each campaign with a breaker."""
+    """The ``span`` in microseconds, ``min_calls``, ``threshold`` and ``resumes`` of each campaign with a breaker."""
 
     def setting(name: str, default: float) -> Column:
         return jsons.number("metadata", f"circuit_breaker.{name}", default)
 
+    seconds = F.greatest(setting("window_seconds", DEFAULT_WINDOW_SECONDS), F.lit(0))
     return (
         with_metadata(campaigns)
         .where(jsons.boolean("metadata", "circuit_breaker.enabled", True))
         .select(
             "campaign_id",
-            times.micros(F.greatest(setting("window_seconds", DEFAULT_WINDOW_SECONDS), F.lit(0))).alias("span"),
+            F.least(times.micros(seconds), F.lit(_ENDLESS_MICROS)).alias("span"),
             setting("min_calls_in_window", DEFAULT_MIN_CALLS).alias("min_calls"),
             setting("failure_threshold", DEFAULT_THRESHOLD).alias("threshold"),
+            F.filter(or_no_elements("logs"), lambda entry: entry["event"] == "campaign_resumed")["ts"].alias("resumes"),
         )
     )
 
@@ -60,47 +79,31 @@ def call_outcomes(statuses: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def _with_window_counts(outcomes: DataFrame, keys: list[str], tiebreak: Column) -> DataFrame:
-    """``outcomes`` with the counts in the span that ends at each, and whether these are ``breached``."""
-    placed = outcomes.withColumns({"at": F.unix_micros("ts"), "tiebreak": tiebreak})
-    failure = F.col("is_failure").cast("int")
+def _enters_and_leaves(ts: str) -> Column:
+    """Two rows for an outcome: ``at`` its time with the ``sign`` 1, and one span later with -1."""
+    moves = {1: F.unix_micros(ts), -1: F.unix_micros(ts) + F.col("span")}
+    return F.inline(F.array(*(F.struct(at.alias("at"), F.lit(sign).alias("sign")) for sign, at in moves.items())))
 
-    def change(at: Column, place: Column, sign: int) -> Column:
-        counts = F.lit(sign).alias("outcome_count"), (failure * sign).alias("failure_count")
-        return F.struct(at.alias("at"), place.alias("tiebreak"), *counts)
 
-    # Nulls sort first, so an outcome that is exactly one span old has left when the next enters.
-    enter_and_leave = F.array(
-        change(F.col("at"), F.col("tiebreak"), 1), change(F.try_add("at", "span"), F.lit(None), -1)
-    )
-    changes = placed.select(*keys, F.inline(enter_and_leave)).where("at is not null")
-    totals = running_totals(changes, keys, ["at", "tiebreak"], ["outcome_count", "failure_count"])
-    return (
-        placed.join(totals, [*keys, "at", "tiebreak"])
-        .withColumn("failure_rate", F.try_divide("failure_count", "outcome_count"))
-        .withColumn("breached", or_default(F.expr("outcome_count >= min_calls and failure_rate >= threshold"), False))
-    )
+def _is_breached(count: str) -> Column:
+    return or_default(F.expr(f"{count} >= min_calls and try_divide(failure_count, {count}) >= threshold"), False)
 
 
 def failure_rates(outcomes: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Each outcome with its campaign's failure rate over the span up to it, simultaneous ones included."""
-    watched = materialize(outcomes.join(breaker_settings(campaigns), "campaign_id"))
-    return _with_window_counts(watched, ["campaign_id"], F.lit(0)).select(
-        "run_id", "campaign_id", "ts", "is_failure", "outcome_count", "failure_count", "failure_rate", "breached"
+    watched = materialize(outcomes.join(breaker_settings(campaigns).drop("resumes"), "campaign_id"))
+    changes = watched.select("campaign_id", "is_failure", _enters_and_leaves("ts")).selectExpr(
+        "campaign_id", "at", "sign as outcome_count", "sign * int(is_failure) as failure_count"
+    )
+    counts = ["outcome_count", "failure_count"]
+    totals = running_totals(changes, ["campaign_id"], ["at"], counts)
+    return (
+        watched.withColumn("at", F.unix_micros("ts"))
+        .join(totals, ["campaign_id", "at"])
+        .withColumn("failure_rate", F.try_divide("failure_count", "outcome_count"))
+        .withColumn("breached", _is_breached("outcome_count"))
+        .select("run_id", "campaign_id", "ts", "is_failure", *counts, "failure_rate", "breached")
     )
-
-
-def _resume_times() -> Column:
-    return F.array_compact(F.filter("logs", lambda entry: entry["event"] == "campaign_resumed")["ts"])
-
-
-def _with_stints(outcomes: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """``outcomes`` with their ``stint``: how often their campaign had been resumed by then."""
-    resumes = campaigns.select("campaign_id", F.explode(_resume_times()).alias("ts"), F.lit(1).alias("stint"))
-    at = F.unix_micros("ts")
-    points = resumes.union(outcomes.select("campaign_id", "ts", F.lit(0))).withColumn("at", at)
-    stints = running_totals(points, ["campaign_id"], ["at"], ["stint"])
-    return outcomes.withColumn("at", at).join(stints, ["campaign_id", "at"]).drop("at")
 
 
 def closing_reports(statuses: DataFrame) -> DataFrame:
@@ -114,58 +117,117 @@ def error_reports(events: DataFrame) -> DataFrame:
     return errors.selectExpr("run_id", "bigint(seq) as serial", f"'{PIPELINE_ERROR}' as reason", "ts")
 
 
+def dial_reports(dial_errors: DataFrame) -> DataFrame:
+    """The calls that could not be started, as reports to the breaker. They end a call, before any callback can."""
+    return dial_errors.dropna().selectExpr("run_id", f"{-(2**63)}L as serial", f"'{DIAL_ERROR}' as reason", "ts")
+
+
 def signals(reports: DataFrame) -> DataFrame:
-    """What distinct ``reports`` with their ``campaign_id`` amount to: every error, and each run's first ending.
+    """What ``reports`` amount to, however often they come: every error, and each run's first ending.
 
-    ``place`` orders simultaneous signals: errors by run and event, then endings by webhook.
+    A ``signal`` sorts as it applies: by time, then errors by run and event, then endings by webhook. ``minutes`` are
+    those of all its reports, and so cover every place that it had before an earlier ending turned up.
     """
     is_error = F.col("reason") == PIPELINE_ERROR
-    place = F.struct((~is_error).alias("is_ending"), F.when(is_error, F.col("run_id")).alias("run_id"), "serial")
-    return (
-        reports.groupBy("campaign_id", "run_id", F.when(is_error, F.col("serial")).alias("error_serial"))
-        .agg(F.min(F.struct("ts", "serial", "reason")).alias("first"))
-        .select("campaign_id", "run_id", "first.*")
-        .withColumns({"place": place, "is_failure": F.col("reason").isin(PIPELINE_ERROR, *FAILURE_STATUSES)})
+    order = "ts", (~is_error).alias("is_ending"), F.when(is_error, F.col("run_id")).alias("error_run_id"), "serial"
+    return reports.groupBy("run_id", F.when(is_error, F.col("serial")).alias("error_serial")).agg(
+        F.min(F.struct(*order, "run_id", "reason")).alias("signal"),
+        F.collect_set(_rounded_down(F.unix_micros("ts"), F.lit(_MINUTE_MICROS))).alias("minutes"),
     )
 
 
-def _with_recent_failures(breaches: DataFrame, all_signals: DataFrame) -> DataFrame:
-    """``breaches`` with the runs and reasons of the latest failures in their stint, however old, newest first."""
-    earlier = (
-        all_signals.where("is_failure")
-        .join(breaches.select(*STINT, "alert_at", "alert_place"), STINT)
-        .where("ts < alert_at or (ts = alert_at and place <= alert_place)")
-    )
-    latest = top_per_group(earlier, STINT, [F.desc("ts"), F.desc("place")], RECENT_FAILURES, "age")
-    lists = latest.groupBy(*STINT).agg(collect_in_order(F.struct("run_id", "reason"), "age").alias("recent"))
-    return breaches.join(lists, STINT, "left").withColumns(
-        {"recent_runs": or_no_elements("recent.run_id"), "recent_reasons": or_no_elements("recent.reason")}
-    )
+def _rounded_down(micros: Column, step: Column) -> Column:
+    return micros - F.pmod(micros, step)
+
+
+def sliced(campaign_signals: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Each of the ``signals``, given with its ``campaign_id``, for every slice that it counts or has counted in."""
+    doublings = F.ceil(F.log2(F.greatest(F.col("span") / SLICE_MICROS, F.lit(1))))
+    length = F.pow(F.lit(2), doublings).cast("bigint") * SLICE_MICROS
+
+    def reached_from(minute: Column) -> Column:
+        return F.array(*(_rounded_down(at, length) for at in (minute, minute + _MINUTE_MICROS - 1 + F.col("span"))))
+
+    starts = F.array_distinct(F.flatten(F.transform("minutes", reached_from)))
+    watched = campaign_signals.join(breaker_settings(campaigns), "campaign_id")
+    return watched.select("campaign_id", F.explode(starts).alias("slice_start"), "signal")
+
 
+def slice_signals(sliced_signals: DataFrame) -> DataFrame:
+    """All ``signals`` that each slice was sent: those of at most twenty minutes of one campaign's dialling."""
+    return sliced_signals.groupBy(*SLICE).agg(F.collect_set("signal").alias("signals"))
 
-def revised_alerts(all_signals: DataFrame, campaigns: DataFrame, alerts: DataFrame, changes: DataFrame) -> DataFrame:
-    """All alerts of the campaigns in ``changes``, whose ``signals`` differ from ``changed_from`` on.
 
-    A stint has at most one alert, at its first breach. Signals count one by one, so of simultaneous
-    ones only the earlier are in a test. The stored ``alerts`` from before the change stand, and only
-    the signals from one span before it are tested again.
+def _is_failure() -> Column:
+    return F.col("signal.reason").isin(PIPELINE_ERROR, DIAL_ERROR, *FAILURE_STATUSES)
+
+
+def _tested(slices: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """The own signals of each slice, with their ``stint`` and the counts in the span that ends at each.
+
+    Signals count one by one, so of simultaneous ones only the earlier are in a test.
     """
-    standing = alerts.join(changes, "campaign_id").where("alert_at < changed_from").select(alerts.columns)
-    in_reach = F.expr("unix_micros(changed_from) - unix_micros(ts) <= span")
-    watched = breaker_settings(campaigns).join(changes, "campaign_id")
-    relevant = lookup(all_signals, broadcast_if_small(watched), ["campaign_id"]).where(in_reach | F.col("is_failure"))
-    relevant = materialize(_with_stints(materialize(relevant), campaigns.join(changes, "campaign_id", "left_semi")))
-
-    breaches = materialize(
-        _with_window_counts(relevant.where(in_reach), STINT, F.col("place"))
-        .where("breached and ts >= changed_from")
-        .groupBy(*STINT)
-        .agg(F.min(F.struct("ts", "place", "run_id", "reason", "outcome_count", "failure_count")).alias("first"))
-        .select(*STINT, "first.*")
-        .withColumnsRenamed({"ts": "alert_at", "place": "alert_place", "outcome_count": "signal_count"})
-        .join(standing, STINT, "left_anti")
+    error_serial = F.when(~F.col("signal.is_ending"), F.col("signal.serial"))
+    stint = F.size(F.filter("resumes", lambda resumed: resumed <= F.col("signal.ts"))).cast("bigint")
+    # One that is exactly a span old has left when the next enters.
+    so_far = Window.partitionBy(*SLICE, "stint").orderBy("at", "sign", "signal")
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        slices.join(breaker_settings(campaigns), "campaign_id")
+        .repartition(*SLICE)
+        .withColumn("signal", F.explode("signals"))
+        .withColumns({"stint": stint, "run_id": F.col("signal.run_id"), "error_serial": error_serial})
+        .transform(top_per_group, [*SLICE, "run_id", "error_serial"], ["signal"], 1, "turn")
+        .select("*", _enters_and_leaves("signal.ts"))
+        .withColumn("signal_count", F.sum("sign").over(so_far))
+        .withColumn("failure_count", F.sum(F.col("sign") * _is_failure().cast("int")).over(so_far))
+        .where("sign = 1 and at >= slice_start")
+    )
+
+
+def slice_verdicts(slices: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """For the ``stints`` in each of these ``slice_signals``: the first ``breach``, and the ``failures`` up to it."""
+    breach = F.when(_is_breached("signal_count"), F.struct("signal", "signal_count", "failure_count"))
+    is_remembered = _is_failure() & F.expr("breach is null or signal <= breach.signal")
+    failures = F.slice(F.sort_array(F.collect_list(F.when(is_remembered, F.col("signal"))), False), 1, RECENT_FAILURES)
+    verdicts = (
+        _tested(slices, campaigns)
+        .withColumn("breach", F.min(breach).over(Window.partitionBy(*SLICE, "stint")))
+        .groupBy(*SLICE, "stint", "breach")
+        .agg(failures.alias("failures"))
+        .groupBy(*SLICE)
+        .agg(F.collect_list(F.struct("stint", "breach", "failures")).alias("stints"))
+    )
+    return slices.select(*SLICE).join(verdicts, SLICE, "left")
+
+
+def affected_campaigns(verdicts: DataFrame, alerts: DataFrame) -> DataFrame:
+    """The campaigns whose ``alerts`` new ``slice_verdicts`` may change: by a first breach, or by lying before one."""
+    breached = verdicts.select("campaign_id", F.inline("stints")).where("breach is not null")
+    earliest = verdicts.groupBy("campaign_id").agg(F.min("slice_start").alias("changed_from"))
+    preceded = alerts.join(earliest, "campaign_id").where("unix_micros(alert_at) >= changed_from")
+    unalerted = breached.join(alerts, STINT, "left_anti")
+    return unalerted.select("campaign_id").union(preceded.select("campaign_id")).distinct()
+
+
+def first_breaches(verdicts: DataFrame) -> DataFrame:
+    """The alert of each stint that has a breach, with the runs and reasons of its latest failures, however old."""
+    stints = verdicts.select("campaign_id", F.inline("stints"))
+    breaches = stints.where("breach is not null").groupBy(*STINT).agg(F.min("breach").alias("first"))
+    failures = stints.select(*STINT, F.explode("failures").alias("failure"))
+    remembered = failures.join(breaches, STINT).where("failure <= first.signal")
+    latest = top_per_group(remembered, STINT, [F.desc("failure")], RECENT_FAILURES, "age")
+    recent = latest.groupBy(*STINT).agg(collect_in_order("failure", "age").alias("recent"))
+    return breaches.join(recent, STINT, "left").select(
+        *STINT,
+        "first.signal.run_id",
+        "first.signal.reason",
+        F.col("first.signal.ts").alias("alert_at"),
+        "first.signal_count",
+        "first.failure_count",
+        or_no_elements("recent.run_id").alias("recent_runs"),
+        or_no_elements("recent.reason").alias("recent_reasons"),
     )
-    return standing.unionByName(_with_recent_failures(breaches, relevant).select(alerts.columns))
 
 
 def numbered_trips(alerts: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callweave.functions import strings
-from callweave.functions.columns import literal_map, or_default
+from callweave.functions.columns import literal_map, or_default, zero_filled
 from callweave.operators.scaling import lookup, top_per_group, with_computed
 from callweave.sources.folders import materialize
 
@@ -182,3 +182,35 @@ def stored_chunks(documents: DataFrame, chunk_table: DataFrame | None = None, fi
 def passage_text(default: str | None = None) -> Column:
     """A chunk's text, with its surrounding context where the chunker added any."""
     return F.coalesce(strings.first_filled("contextualized_text"), "chunk_text", F.lit(default))
+
+
+def deletion_requests(revisions: DataFrame) -> DataFrame:
+    """The documents whose latest revision is inactive. A later restore has withdrawn any other request."""
+    return latest_revisions(revisions).where("not is_active").select("revision_id", "document_uuid", "organization_id")
+
+
+def retirements(requests: DataFrame, documents: DataFrame, chunks: DataFrame) -> DataFrame:
+    """The ``outcome`` of each request to delete a document, and what its tenant has left after all of them.
+
+    A request reaches only a document of its own tenant. ``chunks`` are the ``stored_chunks``.
+    """
+    named, sizes = ["document_uuid", "organization_id"], chunks.groupBy("document_id").count()
+    stock = materialize(
+        documents.join(requests.select("organization_id").distinct(), "organization_id")
+        .join(sizes, "document_id", "left")
+        .select(*named, "document_id", "is_active", "count")
+    )
+    left = (
+        stock.where("is_active")
+        .join(requests, named, "left_anti")
+        .groupBy("organization_id")
+        .agg(F.count("*").alias("documents_left"), F.sum("count").alias("chunks_left"))
+    )
+    outcome = F.when(F.isnull("document_id"), "not_found").when(F.col("is_active"), "retired")
+    judged = requests.join(stock, named, "left").withColumnRenamed("count", "chunks_withdrawn")
+    return lookup(judged, left, ["organization_id"], "left").select(
+        *requests.columns,
+        "document_id",
+        outcome.otherwise("already_inactive").alias("outcome"),
+        *zero_filled("chunks_withdrawn", "documents_left", "chunks_left"),
+    )

@@ -146,3 +146,17 @@ def report_files(reports: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> Data
     header = F.concat(F.lit(REPORT_HEADER_START), "variable_names", F.lit(REPORT_HEADER_END))
     folder = F.format_string("scope=%s/scope_id=%d", *_REPORT)
     return _csv_files(reports, _REPORT, folder, header, cells, rows_per_file)
+
+
+def numbered_contacts(contact_results: DataFrame) -> DataFrame:
+    """Contact results with each contact's ``position`` in its campaign."""
+    placed = numbered(contact_results, ["campaign_id"], ["root_queued_run_id"])
+    return placed.select(*contact_results.columns, "position")
+
+
+def contact_files(contacts: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """The CSV files of ``numbered_contacts``, in a folder per campaign and headed by the columns' names."""
+    header = contacts.drop("position").columns
+    cells = F.array(*(F.col(name).cast("string") for name in header))
+    folder = F.format_string("campaign_id=%d", "campaign_id")
+    return _csv_files(contacts, ["campaign_id"], folder, F.lit(header), cells, rows_per_file)

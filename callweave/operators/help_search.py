@@ -1,19 +1,30 @@
 """Keyword search of each tenant's documentation.
 
-Pages become a table of terms with the points that each gives its page and sections. Distinct queries
-join it on (tenant, term) and sum their points. Only the pages that phrase points could still lift into
-the top meet their text again. No term is dropped for being common; adaptive execution splits its join.
+Pages become *postings*: the points that each term gives a page and its sections. For each term the index also
+keeps a bound on these points and its leading pages. A query is then answered as by MaxScore:
+
+1. The k-th leader of any of its terms is a score that the top k are sure to reach.
+2. Its terms are taken from the rarest on. A page that holds no rarer one is a candidate only if this term's points
+   and the bounds of the commoner ones reach that score. So the commonest term offers just its leaders.
+3. A page that holds the query as a phrase holds the rarest term, at least within a word, and is a candidate too.
+4. Candidates sum their points, and those that phrase points could still lift into the top meet their text again.
+
+No term is dropped for being common, and the rows are those that scoring every page would give.
 """
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callweave.functions.columns import ColumnOrName, or_default
+from callweave.functions.columns import ColumnOrName, collect_in_order, or_default
 from callweave.operators.help_pages import section_list
 from callweave.operators.scaling import lookup, top_per_group, with_computed
 from callweave.sources.folders import materialize
 
 RESULTS = 5
+# A search for more results than this is still exact, but rules nothing out by the bounds.
+LEADERS = 25
 
 # English words too common to search for.
 STOP_WORDS = """a an and are at be by can do for from how i if in is it me my of on or the to what when where with
@@ -33,16 +44,29 @@ _TOKEN = rf"(?i)(?<!\w)(?!(?:{'|'.join(STOP_WORDS)})(?!\w))\w{{2,}}"
 _MOST_FOR_PHRASES = SECTION_PHRASE_BONUS + max(PAGE_PHRASE_BONUSES.values())
 _QUERY = ["organization_id", "phrase"]
 _PAGE = ["organization_id", "file_key"]
+_TERM = ["organization_id", "term"]
+_TIES = ["page_order", "file_key"]
 # Words that contain a term are found through their stretches of up to this many characters.
 _GRAM = 4
 
 
+@dataclass(frozen=True)
+class Index:
+    """The tokens of the ``pages``, their ``postings``, and the statistics of the ``terms``."""
+
+    pages: DataFrame
+    postings: DataFrame
+    terms: DataFrame
+
+
 def tokens(text: ColumnOrName) -> Column:
     """The searchable words of ``text``, lower-cased and joined by spaces."""
     return F.lower(F.array_join(F.regexp_extract_all(text, F.lit(_TOKEN), 0), " "))
 
 
-def _tokenized(pages: DataFrame) -> DataFrame:
+def tokenized_pages(pages: DataFrame) -> DataFrame:
+    """Catalogue ``pages`` with the ``tokens`` of every field and section."""
+
     def section(part: Column) -> Column:
         return F.struct(part["slug"].alias("slug"), *(tokens(part[name]).alias(name) for name in SECTION_FIELDS))
 
@@ -50,7 +74,7 @@ def _tokenized(pages: DataFrame) -> DataFrame:
     return pages.select(*_PAGE, "page_order", *fields, F.transform(section_list(), section).alias("sections"))
 
 
-def _term_table(tokenized: DataFrame) -> DataFrame:
+def postings(tokenized: DataFrame) -> DataFrame:
     """Each ``term`` of each page, with its ``page_points`` and the ``section_points`` of the sections that hold it."""
 
     def fields(weights: dict[str, tuple[int, int]], holder: Column, section: Column) -> Column:
@@ -59,57 +83,91 @@ def _term_table(tokenized: DataFrame) -> DataFrame:
 
     field = "struct<section: int, field: string, weight: int, cap: int, text: string>"
     of_sections = F.flatten(F.transform("sections", lambda section, index: fields(SECTION_FIELDS, section, index)))
-    in_section = F.isnotnull("section")
+    page, in_section = [*_PAGE, "page_order"], F.isnotnull("section")
     bonus = F.when(in_section, SECTION_TERM_BONUS).otherwise(PAGE_TERM_BONUS)
     return (
         # One shuffle of the pages serves all three aggregations of their words.
         tokenized.repartition("file_key")
-        .select(*_PAGE, F.inline(F.concat(fields(PAGE_FIELDS, F.struct(*PAGE_FIELDS), F.lit(None)), of_sections)))
+        .select(*page, F.inline(F.concat(fields(PAGE_FIELDS, F.struct(*PAGE_FIELDS), F.lit(None)), of_sections)))
         .withColumn("term", F.explode(F.array_remove(F.split("text", " "), "")))
-        .groupBy(*_PAGE, "term", "section", "field", "weight", "cap")
+        .groupBy(*page, "term", "section", "field", "weight", "cap")
         .count()
-        .groupBy(*_PAGE, "term", "section")
+        .groupBy(*page, "term", "section")
         .agg((F.sum(F.expr("weight * least(count, cap)")) + bonus).cast("int").alias("points"))
-        .groupBy(*_PAGE, "term")
+        .groupBy(*page, "term")
         .agg(
             F.max(F.when(in_section, 0).otherwise(F.col("points"))).alias("page_points"),
             F.max(F.when(in_section, F.col("points")).otherwise(0)).alias("best_section_points"),
             F.collect_list(F.when(in_section, F.struct("section", "points"))).alias("section_points"),
         )
+        .withColumn("points", F.col("page_points") + F.col("best_section_points"))
     )
 
 
-def _query_terms(queries: DataFrame, terms: DataFrame) -> DataFrame:
-    """The terms that each query looks up; those that ``count`` are its own.
+def term_statistics(all_postings: DataFrame) -> DataFrame:
+    """Each term's ``page_count``, the ``levels`` of its points with their ``bound``, and its ``leaders`` in order."""
+    leading = top_per_group(all_postings, _TERM, [F.desc("points"), *_TIES], LEADERS, "place")
+    leaders = leading.groupBy(*_TERM).agg(collect_in_order(F.struct("file_key", "points"), "place").alias("leaders"))
+    levels = F.sort_array(F.collect_set("points")).alias("levels")
+    counted = all_postings.groupBy(*_TERM).agg(F.count("*").alias("page_count"), F.max("points").alias("bound"), levels)
+    return counted.join(leaders, _TERM)
 
-    A phrase is found even inside longer words. With three terms or more, its inner ones lead to such a
-    page anyway. A shorter query also looks up, for no points, every word that contains its first term.
-    """
-    words = F.split("phrase", " ")
-    own = queries.select(*_QUERY, F.explode(words).alias("term"), F.lit(True).alias("counts"))
-    starts = F.sequence(F.lit(1), F.length("term"))
-    sizes = F.sequence(F.lit(2), F.lit(_GRAM))
-    grams = F.transform(sizes, lambda size: F.transform(starts, lambda at: F.substring("term", at, size)))
-    vocabulary = terms.select("term").distinct().withColumn("gram", F.explode(F.array_distinct(F.flatten(grams))))
-    short = queries.where(F.size(words) <= 2).withColumns({"first": words[0], "gram": F.left(words[0], F.lit(_GRAM))})
-    longer = short.join(vocabulary, "gram").where("contains(term, first) and term != first")
-    return own.union(longer.select(*_QUERY, "term", F.lit(False)))
 
+def _weighed_terms(queries: DataFrame, terms: DataFrame, k: int) -> DataFrame:
+    """The terms of each query, with the points ``needed`` by a page that holds no rarer one."""
+    by_rarity = Window.partitionBy(*_QUERY).orderBy(F.asc_nulls_first("page_count"), "term")
+    every = by_rarity.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    commoner = by_rarity.rowsBetween(1, Window.unboundedFollowing)
+    assured = or_default(F.max(F.get("leaders.points", k - 1)).over(every), 0)
+    return (
+        queries.withColumn("term", F.explode(F.split("phrase", " ")))
+        .join(terms, _TERM, "left")
+        .withColumns(
+            {
+                "needed": assured - or_default(F.sum("bound").over(commoner), 0),
+                "is_rarest": F.isnull(F.lag("term").over(by_rarity)),
+                "offers_leaders": F.isnull(F.lead("term").over(by_rarity)) & F.lit(k <= LEADERS),
+            }
+        )
+    )
 
-def _contenders(queries: DataFrame, terms: DataFrame, k: int) -> DataFrame:
-    """Each query with the pages that may be among its ``k`` best, and their points without those for phrases."""
-
-    def counted(name: str) -> Column:
-        return F.when(F.col("counts"), F.col(name))
 
-    page_points, best = or_default(F.sum(counted("page_points")), 0), or_default(counted("best_section_points"), 0)
+def _containing_words(rarest: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each query with the longer words in which its rarest term may begin or end the phrase."""
+    outer = rarest.where(~F.contains("phrase", F.format_string(" %s ", "term"))).selectExpr(*_QUERY, "term as part")
+    starts, sizes = F.sequence(F.lit(1), F.length("term")), F.sequence(F.lit(2), F.lit(_GRAM))
+    grams = F.transform(sizes, lambda size: F.transform(starts, lambda at: F.substring("term", at, size)))
+    vocabulary = terms.select("term").distinct().withColumn("gram", F.explode(F.array_distinct(F.flatten(grams))))
+    parts = outer.select("part").distinct().withColumn("gram", F.left("part", F.lit(_GRAM)))
+    fits = """case when phrase = part then true when startswith(phrase, part || ' ') then endswith(term, part)
+        else startswith(term, part) end"""
+    longer = parts.join(vocabulary, "gram").where("contains(term, part) and term != part")
+    return outer.join(longer, "part").where(fits).join(terms, _TERM)
+
+
+def candidates(queries: DataFrame, index: Index, k: int = RESULTS) -> DataFrame:
+    """Each query, a tenant and a ``phrase`` of terms, with the pages that the bounds leave in the running."""
+    weighed = materialize(_weighed_terms(queries, index.terms, k))
+    is_wanted = F.expr("is_rarest or (points >= needed and not offers_leaders)")
+    level = [*_QUERY, "term", "points"]
+    own = weighed.withColumn("points", F.explode("levels")).where(is_wanted).select(level)
+    within = _containing_words(weighed.where("is_rarest"), index.terms).withColumn("points", F.explode("levels"))
+    posted = own.union(within.select(level)).join(index.postings, [*_TERM, "points"])
+    leaders = weighed.where("offers_leaders").select(*_QUERY, F.explode(F.slice("leaders.file_key", 1, k)))
+    return posted.select(*_QUERY, "file_key").union(leaders).distinct()
+
+
+def _contenders(queries: DataFrame, index: Index, k: int) -> DataFrame:
+    """Each query with the pages that may be among its ``k`` best, and their points without those for phrases."""
+    page_points, best = or_default(F.sum("page_points"), 0), or_default("best_section_points", 0)
     matches = materialize(
-        _query_terms(queries, terms)
-        .join(terms, ["organization_id", "term"])
+        candidates(queries, index, k)
+        .withColumn("term", F.explode(F.split("phrase", " ")))
+        .join(index.postings, [*_PAGE, "term"], "left")
         .groupBy(*_QUERY, "file_key")
         .agg(
             page_points.alias("page_points"),
-            F.flatten(F.collect_list(counted("section_points"))).alias("section_points"),
+            F.flatten(F.collect_list("section_points")).alias("section_points"),
             (page_points + F.max(best)).alias("at_least"),
             (page_points + F.sum(best) + _MOST_FOR_PHRASES).alias("at_most"),
         )
@@ -143,12 +201,11 @@ def _scored(contenders: DataFrame) -> DataFrame:
     )
 
 
-def search(requests: DataFrame, pages: DataFrame, k: int = RESULTS) -> DataFrame:
-    """The ``k`` best catalogue ``pages`` of its tenant for each request, with the best section of each."""
+def search(requests: DataFrame, index: Index, k: int = RESULTS) -> DataFrame:
+    """The ``k`` best pages of its tenant for each request, with the best section of each."""
     phrase = F.array_join(F.array_distinct(F.split(tokens("query_text"), " ")), " ")
     asked = requests.select("run_id", "seq", "organization_id", phrase.alias("phrase"))
-    asked, tokenized = materialize(asked).where("phrase != ''"), materialize(_tokenized(pages))
-    contenders = _contenders(asked.select(*_QUERY).distinct(), materialize(_term_table(tokenized)), k)
-    hits = _scored(contenders.join(tokenized, _PAGE))
-    best = top_per_group(hits, _QUERY, [F.desc("score"), "page_order", "file_key"], k, "rank")
+    asked = materialize(asked).where("phrase != ''")
+    hits = _scored(_contenders(asked.select(*_QUERY).distinct(), index, k).join(index.pages, _PAGE))
+    best = top_per_group(hits, _QUERY, [F.desc("score"), *_TIES], k, "rank")
     return lookup(asked, best, _QUERY).select("run_id", "seq", "rank", "file_key", "score", "section_slug")

@@ -6,22 +6,24 @@ they are, and each is keyed by a hash under which its answer can be saved.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callweave.functions import vectors
-from callweave.functions.columns import ColumnOrName, column
+from callweave.functions.columns import ColumnOrName, collect_in_order, column
 from callweave.models import EmbeddingModel, LanguageModel
 from callweave.operators.scaling import lookup
 from callweave.sources.folders import materialize
 
 CALLS_PER_TASK = 50_000
+CHAINS_PER_TASK = 10_000
 
 REPLY_SCHEMA = "prompt_hash string, reply string, error string, prompt_tokens bigint, completion_tokens bigint"
 VECTOR_SCHEMA = "text_hash string, embedding array<float>"
@@ -60,28 +62,26 @@ def _waves(work: DataFrame, key: str, saved: DataFrame, per_task: int) -> Iterat
         yield dealt.where(F.col("wave") == wave).drop("wave").repartition(cores, key)
 
 
-def _reply_to(model: LanguageModel, row: dict) -> dict:
+def _reply_to(model: LanguageModel, row: dict) -> list[dict]:
     try:
         reply = model(row["task"], row["instructions"], row["request"])
-        return {
-            "reply": reply.text or "",
-            "prompt_tokens": reply.prompt_tokens,
-            "completion_tokens": reply.completion_tokens,
-        }
+        tokens = {"prompt_tokens": reply.prompt_tokens, "completion_tokens": reply.completion_tokens}
+        return [{"prompt_hash": row["prompt_hash"], "reply": reply.text or "", **tokens}]
     except Exception as error:
         # Whatever a model's client raises concerns this one request and must not fail the job.
-        return {"error": f"{type(error).__name__}: {error}"}
+        return [{"prompt_hash": row["prompt_hash"], "error": f"{type(error).__name__}: {error}"}]
 
 
-def _ask_batches(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    outcome = pa.schema(
-        {"reply": pa.string(), "error": pa.string(), "prompt_tokens": pa.int64(), "completion_tokens": pa.int64()}
-    )
+def _ask_batches(
+    model: LanguageModel, replies_to: Callable[[LanguageModel, dict], list[dict]], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    texts, counts = ("prompt_hash", "reply", "error"), ("prompt_tokens", "completion_tokens")
+    schema = pa.schema(dict.fromkeys(texts, pa.string()) | dict.fromkeys(counts, pa.int64()))
     with ThreadPoolExecutor(model.concurrency) as pool:
         for_each = pool.map if model.concurrency > 1 else map
         for batch in batches:
-            replies = list(for_each(partial(_reply_to, model), batch.to_pylist()))
-            yield pa.RecordBatch.from_pylist(replies, outcome).add_column(0, "prompt_hash", batch["prompt_hash"])
+            replies = chain.from_iterable(for_each(partial(replies_to, model), batch.to_pylist()))
+            yield pa.RecordBatch.from_pylist(list(replies), schema)
 
 
 def ask(
@@ -90,14 +90,64 @@ def ask(
     """Wave by wave, the model's reply or ``error`` for each distinct ``prompt`` that has no ``saved`` reply."""
     keyed = prompts.where("prompt is not null").select(prompt_hash(model, "prompt").alias("prompt_hash"), "prompt.*")
     for wave in _waves(keyed, "prompt_hash", saved.where("error is null"), per_task):
-        yield wave.mapInArrow(partial(_ask_batches, model), REPLY_SCHEMA)
+        yield wave.mapInArrow(partial(_ask_batches, model, _reply_to), REPLY_SCHEMA)
+
+
+def chained(rows: DataFrame, asked: Column, model: LanguageModel, chains: list[str], order: str) -> DataFrame:
+    """``rows`` with their prompt as a ``link`` in a chain, where each request follows the reply to the one before.
+
+    A link's ``prompt_hash`` covers all prompts up to it, and so is known before any of them is answered.
+    """
+    so_far = Window.partitionBy(*chains).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    own, turn = prompt_hash(model, asked), F.col("link")
+    placed = F.sha2(F.concat(turn.cast("string"), own), 256)
+    sums = (F.sum(F.conv(F.substring(placed, at, 16), 16, 10).cast("decimal(20,0)")).over(so_far) for at in (1, 17, 33))
+    key = F.when(turn == 1, own).otherwise(F.sha2(F.concat_ws(" ", *sums), 256))
+    link = F.struct(key.alias("prompt_hash"), asked.alias("prompt"), (turn == 1).alias("is_first"))
+    return rows.withColumn("link", F.count(asked).over(so_far)).withColumn("link", F.when(F.isnotnull(asked), link))
+
+
+def _replies_in_turn(model: LanguageModel, row: dict) -> list[dict]:
+    """The replies to a chain's open links. Those after a failure share its error without being asked."""
+    replies, last = [], {}
+    for link in row["links"]:
+        if link["answer"]:
+            last = link["answer"]
+            continue
+        if last.get("error"):
+            last = {"prompt_hash": link["prompt_hash"], "error": last["error"]}
+        else:
+            request = (f"So far: {last['reply']}\n" if last else "") + link["prompt"]["request"]
+            (last,) = _reply_to(model, link | link["prompt"] | {"request": request})
+        replies.append(last)
+    return replies
+
+
+def ask_in_turn(
+    rows: DataFrame,
+    model: LanguageModel,
+    saved: DataFrame,
+    chains: list[str],
+    order: str,
+    per_task: int = CHAINS_PER_TASK,
+) -> Iterator[DataFrame]:
+    """Wave by wave, the replies to the links of ``chained`` rows that have no ``saved`` answer.
+
+    A task follows a chain from its last answer on, so any depth takes one pass. Equal chains are followed once.
+    """
+    links = with_answer(rows.where("link is not null"), F.col("link.prompt_hash"), saved, "answer")
+    whole = links.groupBy(*chains).agg(
+        F.max_by("link.prompt_hash", order).alias("prompt_hash"),
+        collect_in_order(F.struct("link.prompt_hash", "link.prompt", "answer"), order).alias("links"),
+    )
+    for wave in _waves(whole.drop(*chains), "prompt_hash", saved, per_task):
+        yield wave.mapInArrow(partial(_ask_batches, model, _replies_in_turn), REPLY_SCHEMA)
 
 
-def with_answer(rows: DataFrame, asked: Column, model: LanguageModel, saved: DataFrame, name: str) -> DataFrame:
-    """``rows`` with the ``saved`` answer to their prompt, as a struct of reply, error and tokens."""
+def with_answer(rows: DataFrame, key: Column, saved: DataFrame, name: str) -> DataFrame:
+    """``rows`` with the ``saved`` answer under their ``key``, as a struct of reply, error and tokens."""
     answers = saved.select("prompt_hash", F.struct(*saved.drop("prompt_hash").columns).alias(name))
-    keyed = rows.withColumn("prompt_hash", prompt_hash(model, asked))
-    return lookup(keyed, answers, ["prompt_hash"], "left").drop("prompt_hash")
+    return lookup(rows.withColumn("prompt_hash", key), answers, ["prompt_hash"], "left").drop("prompt_hash")
 
 
 def _embed_batches(model: EmbeddingModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

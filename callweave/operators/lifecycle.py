@@ -3,13 +3,18 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callweave.amendments import MERGED_OBJECTS, REPLACED, REPLACED_OBJECTS, REPLACED_TEXTS
 from callweave.functions import jsons, strings
 from callweave.operators.carriers import is_closing
 from callweave.operators.events import SPOKEN_ORDER, calls_in, is_final_user_text, stamped
 from callweave.operators.runs import raw_outcome, with_fields
 from callweave.operators.scaling import with_computed
 
+# How a run update treats each field: a non-empty value replaces it, or is merged in by top-level key.
+REPLACED_TEXTS = ("state", "recording_url")
+REPLACED_OBJECTS = ("cost_info", "usage_info", "initial_context")
+REPLACED = (*REPLACED_TEXTS, *REPLACED_OBJECTS)
+MERGED_OBJECTS = ("gathered_context", "annotations", "logs")
+
 # The payload fields that a stored event log keeps, beside the stamps.
 LOGGED_FIELDS = (
     "text",
@@ -108,28 +113,35 @@ def _assignments(updates: DataFrame) -> DataFrame:
     ).select("run_id", "seq", "was", F.inline(F.concat(F.array_compact(replacements), *map(by_key, MERGED_OBJECTS))))
 
 
-def fold_updates(updates: DataFrame) -> DataFrame:
-    """What each run's distinct ``updates`` come to in ``seq`` order: the last value given for each field and key.
+def last_values(updates: DataFrame) -> DataFrame:
+    """What distinct ``updates`` come to in ``seq`` order, as a row for each ``field`` and ``key`` of a run.
 
-    A field that no update gives is null. A replaced field comes with the hash that it had when its winning
-    update arrived, so an old update cannot hide what the run has been exported with since.
+    The ``value`` of a key is a JSON member. That of a replaced field comes with the hash that the field ``was``
+    when the winning update arrived, so an old update cannot hide what the run has been exported with since.
+    Every row is one aggregate, so a stream keeps a call of any length in small pieces of state.
     """
-    field = F.col("field")
-
-    def last_values(name: str) -> Column:
-        return F.map_from_entries(F.collect_list(F.when(field == name, F.struct("key", "value")))).alias(name)
-
+    member = F.regexp_replace(jsons.dump_members(F.create_map("key", "value")), r"\A\{|\}\z", "")
+    value = F.when(F.col("field").isin(*MERGED_OBJECTS), member).otherwise(jsons.as_text("value"))
+    was = F.get("was", F.array_position(F.lit(list(REPLACED)), F.col("field")).cast("int") - 1)
     return (
         _assignments(updates)
+        .withColumns({"value": value, "was": was})
         .groupBy("run_id", "field", "key")
-        .agg(*(F.max_by(name, "seq").alias(name) for name in ("value", "was")), F.count("*").alias("count"))
-        .groupBy("run_id")
-        .agg(
-            F.sum(F.when(field == "update_count", F.col("count"))).alias("update_count"),
-            F.bool_or(field == "is_completed").alias("completes"),
-            *map(last_values, (*REPLACED, *MERGED_OBJECTS)),
-            *(F.max(F.when(field == name, F.col("was")[at])).alias(f"was_{name}") for at, name in enumerate(REPLACED)),
-        )
-        .withColumns({name: jsons.as_text(F.col(name)[""]) for name in REPLACED})
-        .withColumns({name: F.when(F.size(name) > 0, jsons.dump_members(name)) for name in MERGED_OBJECTS})
+        .agg(F.max(F.struct("seq", "value", "was")).alias("last"), F.count("*").alias("update_count"))
+        .select("run_id", "field", "key", "last.value", "last.was", "update_count")
+    )
+
+
+def folded_updates(values: DataFrame) -> DataFrame:
+    """Each run's ``last_values`` side by side. A field that no update gives is null."""
+
+    def of(field: str, name: str = "value") -> Column:
+        return F.when(F.col("field") == field, F.col(name))
+
+    return values.groupBy("run_id").agg(
+        F.max(of("update_count", "update_count")).alias("update_count"),
+        F.bool_or(F.col("field") == "is_completed").alias("completes"),
+        *(F.max(of(name)).alias(name) for name in REPLACED),
+        *(F.max(of(name, "was")).alias(f"was_{name}") for name in REPLACED),
+        *(F.concat(F.lit("{"), F.listagg(of(name), ","), F.lit("}")).alias(name) for name in MERGED_OBJECTS),
     )

@@ -3,13 +3,16 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callweave.functions import numbers, strings
+from callweave.functions import numbers, strings, times
 from callweave.functions.columns import or_default, zero_filled
 from callweave.operators.runs import newest_first, tenants, with_fields
 from callweave.operators.scaling import broadcast_if_small, numbered, top_per_group
 
 PAGE_SIZE = 50
 
+# The sort value and the id of a run.
+Cursor = tuple[times.Instant | float | None, int]
+
 
 def _page(page_size: int) -> Column:
     return F.expr(f"(position - 1) div {page_size:d} + 1")
@@ -36,13 +39,31 @@ def all_runs(runs: DataFrame, workflows: DataFrame, organizations: DataFrame, pa
     )
 
 
+def _follows(key: str, descending: bool, cursor: Cursor) -> Column:
+    """Whether a run sorts after the ``cursor``: by a further value, by a null, or on a tie by a higher id."""
+    given, run_id = cursor
+    value = times.instant(given) if key == "created_at" and given is not None else F.lit(given)
+    is_further = F.col(key) < value if descending else F.col(key) > value
+    is_later_tie = F.col(key).eqNullSafe(value) & (F.col("run_id") > run_id)
+    return is_later_tie if given is None else is_further | F.isnull(key) | is_later_tie
+
+
 def page_of_runs(
-    runs: DataFrame, sort_by: str = "created_at", descending: bool = True, limit: int = PAGE_SIZE, offset: int = 0
+    runs: DataFrame,
+    sort_by: str = "created_at",
+    descending: bool = True,
+    limit: int = PAGE_SIZE,
+    offset: int = 0,
+    after: Cursor | None = None,
 ) -> DataFrame:
-    """One page of ``runs`` by ``created_at`` or ``duration``, nulls last, with their ``total_count``."""
+    """One page of ``runs`` by ``created_at`` or ``duration``, nulls last, with their ``total_count``.
+
+    Every task hands on ``offset + limit`` rows, so deep pages start ``after`` a cursor, which is a plain filter.
+    """
     key = {"created_at": "created_at", "duration": "cost_seconds"}[sort_by]
     order = F.desc_nulls_last(key) if descending else F.asc_nulls_last(key)
-    page = with_fields(runs, "cost_seconds").orderBy(order, "run_id").offset(offset).limit(limit)
+    remaining = with_fields(runs, "cost_seconds").where(_follows(key, descending, after) if after else F.lit(True))
+    page = remaining.orderBy(order, "run_id").offset(offset).limit(limit)
     return page.withColumn("total_count", runs.agg(F.count("*")).scalar())
 
 

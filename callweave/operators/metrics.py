@@ -122,21 +122,19 @@ def _transcribed_segments(conversation: DataFrame, calls: Sequences, order: list
     line = F.struct(*order, F.col("spoken_time").alias("at"), speaker().alias("speaker"), utterance().alias("text"))
     lines = F.sort_array(F.collect_list(F.when(F.isnotnull(speaker()), line))).alias("lines")
     started = F.min(F.when(F.isnotnull("ts"), F.struct(*order, "ts")))["ts"].alias("started")
-    earlier = Window.partitionBy("run_id").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
     return (
         _segments(conversation, calls, order, lines, started)
         .where(F.size("lines") > 0)
         .withColumn("transcript", F.array_join(F.transform("lines", timed), "\n"))
-        .withColumn("prior_transcript", F.array_join(F.collect_list("transcript").over(earlier), "\n"))
-        .withColumn("prior_transcript", F.nullif("prior_transcript", F.lit("")))
-        .select("run_id", "position", "node_id", "node_name", *METRICS, "transcript", "prior_transcript")
+        .withColumn("previous_transcript", F.lag("transcript").over(Window.partitionBy("run_id").orderBy("position")))
+        .select("run_id", "position", "node_id", "node_name", *METRICS, "transcript", "previous_transcript")
     )
 
 
 def segment_transcripts(events: DataFrame) -> DataFrame:
     """The ``node_segments`` in which something was said, with their timed ``transcript``.
 
-    ``prior_transcript`` joins the transcripts of the call's earlier segments; it is null for the first.
+    ``previous_transcript`` is that of the segment before; it is null for a call's first.
     """
     calls = calls_in(events)
     return _transcribed_segments(stamped(events, calls, *_MEASURED, "text", "function_name"), calls, SPOKEN_ORDER)

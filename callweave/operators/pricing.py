@@ -13,6 +13,7 @@ from callweave.operators.runs import tenants, with_fields
 from callweave.operators.scaling import broadcast_if_small, lookup, with_computed
 
 SERVICES = ("llm", "tts", "stt")
+RUN_AMOUNTS = ("llm_cost", "tts_cost", "stt_cost", "total_cost_usd", "credits", "charge_usd")
 PRICED_TOKENS = ("prompt_tokens", "completion_tokens", "cache_read_input_tokens", "cache_creation_input_tokens")
 METERED_AMOUNTS = (
     "prompt_tokens",
@@ -188,7 +189,7 @@ def run_costs(runs: DataFrame, workflows: DataFrame, organizations: DataFrame, p
 
     The cost is that of its model usage plus the carrier's price. The charge is its length at the
     tenant's price per second, and null for a tenant without one. A run whose cost or charge is too
-    large for the books has a null there and is marked by ``is_billable``; it is never booked at 0.
+    large for the books has a null there, and all its amounts as doubles in ``estimates``.
     """
     carrier_price = F.col("carrier_price")
     carrier_cost = F.when(F.col("mode") == "twilio", F.abs(carrier_price)).when(
@@ -206,10 +207,14 @@ def run_costs(runs: DataFrame, workflows: DataFrame, organizations: DataFrame, p
         cost = F.when(F.col("service") == service, F.col("cost_usd")).otherwise(0)
         return F.when(F.count(cost) == F.count("*"), F.sum(cost)).alias(f"{service}_cost")
 
+    def roughly(service: str) -> Column:
+        cost = F.when(F.col("service") == service, F.col("cost_estimate"))
+        return or_default(F.sum(cost), 0.0).alias(f"{service}_estimate")
+
     subtotals = (
         price(_with_usage_lines(metered), prices)
         .groupBy("run_id", "workflow_id", "created_at", "duration_seconds", "carrier_cost", "usage_hash")
-        .agg(*map(subtotal, SERVICES))
+        .agg(*map(subtotal, SERVICES), *map(roughly, SERVICES))
     )
     payers = tenants(workflows, via="billing").join(
         organizations.select("organization_id", "price_per_second_usd"), "organization_id", "left"
@@ -217,13 +222,22 @@ def run_costs(runs: DataFrame, workflows: DataFrame, organizations: DataFrame, p
     total = sum(F.col(f"{part}_cost").try_cast(_BOOKED) for part in (*SERVICES, "carrier"))
     rate = F.nullif("price_per_second_usd", F.lit(0))
     charge = numbers.product("duration_seconds", rate).try_cast("decimal(32,16)")
+    parts = [F.col(f"{service}_estimate") for service in SERVICES]
+    rough_total = sum(parts, F.col("carrier_cost"))
+    rough = (*parts, rough_total, rough_total * 100, F.col("duration_seconds") * rate)
+    estimates = F.struct(*(amount.alias(name) for name, amount in zip(RUN_AMOUNTS, rough, strict=True)))
     return (
         subtotals.join(broadcast_if_small(payers), "workflow_id", "left")
         .withColumns({"total_cost_usd": total, "credits": numbers.hundredfold(total), "charge_usd": charge})
-        .withColumn("is_billable", F.isnotnull("credits") & (F.isnull(rate) | F.isnotnull("charge_usd")))
+        .withColumn("estimates", F.when(F.isnull("credits") | (F.isnotnull(rate) & F.isnull("charge_usd")), estimates))
     )
 
 
+def reported(name: str) -> Column:
+    """One of the ``RUN_AMOUNTS`` of ``run_costs`` as a double, however large it is."""
+    return F.coalesce(F.col(name).cast("double"), f"estimates.{name}").alias(name)
+
+
 def reconciled_usage(runs: DataFrame, events: DataFrame, prices: DataFrame) -> DataFrame:
     """Each call's stored usage lines beside the sums of its streamed increments, with a ``status``.
 

@@ -135,8 +135,8 @@ def node_prompt() -> Column:
 
 
 def prior_prompt() -> Column:
-    """The prompt for the summary of what came before a segment, from its ``prior_transcript``."""
-    return inference.prompt(models.SUMMARY, PRIOR_INSTRUCTIONS, "prior_transcript")
+    """The prompt that carries the summary of a call on to a segment, from its ``previous_transcript``."""
+    return inference.prompt(models.SUMMARY, PRIOR_INSTRUCTIONS, "previous_transcript")
 
 
 def with_node_summaries(definitions: DataFrame, summaries: DataFrame) -> DataFrame:
@@ -175,14 +175,15 @@ def review_prompts(segments: DataFrame, nodes: DataFrame) -> DataFrame:
 def grades(answered: DataFrame) -> DataFrame:
     """``review_prompts`` rows that carry an ``answer``, with it read into tags, score, summary and sentiment.
 
-    A grade that was given without one of its summaries says so in its ``error``. Its tokens include those for
+    A grade that was given without one of its summaries says so in ``summary_error``. Its tokens include those for
     the summary of the call so far; that of a step is shared by all calls, and billed to none.
     """
-    errors = ["answer.error", *(_headed(f"{of} summary: ", F.col(f"of_{of}.error")) for of in ("node", "prior"))]
+    errors = (_headed(f"{of} summary: ", F.col(f"of_{of}.error")) for of in ("node", "prior"))
     return with_computed(answered, found=replies.recover_json("answer.reply")).select(
         *_SEGMENT,
         *replies.grade_columns("found.value"),
-        strings.first_filled(F.concat_ws("; ", *errors)).alias("error"),
+        "answer.error",
+        strings.first_filled(F.concat_ws("; ", *errors)).alias("summary_error"),
         *((or_default(f"answer.{name}", 0) + or_default(f"of_prior.{name}", 0)).alias(name) for name in _TOKENS),
     )
 

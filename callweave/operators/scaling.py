@@ -18,6 +18,8 @@ ID_LANES = 4096
 ID_FLOOR = 2**48
 # Above them, every micro-batch of a stream has a range of its own.
 STREAM_ID_FLOOR, IDS_PER_BATCH = 2**62, 2**34
+# More ranges than this are not worth listing in a filter.
+_MOST_RANGES, _RANGE_BITS = 128, 16
 
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -54,6 +56,23 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: list[str], how: str = "inn
     return joined.drop("_spread")
 
 
+def id_ranges(rows: DataFrame, column: str) -> Column:
+    """A condition that the ids in ``rows`` meet, in a form by which Parquet's statistics rule out other files.
+
+    Ids that come up together were mostly given out together, and a straggler adds just one range of its own.
+    """
+    nearby = rows.select(column).dropna().groupBy(F.shiftright(column, _RANGE_BITS))
+    ranges = nearby.agg(F.min(column).alias("low"), F.max(column)).orderBy("low").take(_MOST_RANGES)
+    if len(ranges) == _MOST_RANGES:
+        return F.lit(True)
+    return F.expr(" or ".join(f"{column} >= {low}L and {column} <= {high}L" for _, low, high in ranges) or "false")
+
+
+def among(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The ``rows`` whose id is in the stored table ``wanted``, read from just the files that can hold them."""
+    return rows.where(id_ranges(wanted, column)).join(wanted.select(column), column, "left_semi").select(rows.columns)
+
+
 def top_per_group(rows: DataFrame, groups: list[str], order: list[ColumnOrName], k: int, name: str) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in the column ``name``.
 

@@ -1,10 +1,13 @@
 """An inverted-file index: chunks grouped into lists around centres, and searches that read few lists.
 
-Every embedding model and vector length has its own index, learnt by MLlib's k-means from all its vectors.
+Every embedding model and vector length has its own index, learnt by MLlib's k-means from all its vectors. A
+*directory* says which lists each document has chunks in, so a search knows what to read before it reads a vector.
 """
 
 import math
-from functools import partial
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +19,6 @@ from pyspark.sql import functions as F
 
 from callweave.functions import vectors
 from callweave.functions.columns import let
-from callweave.operators.scaling import lookup
 from callweave.operators.tiles import Side, map_tiles
 from callweave.operators.vector_search import (
     POOL,
@@ -40,11 +42,17 @@ CENTRE_SCHEMA = "embedding_model string, dimension int, list_id int, centre arra
 LISTED_CHUNK_SCHEMA = """document_id bigint, position int, embedding_model string, dimension int, list_id int,
     centre_similarity double, organization_id bigint, document_uuid string, chunk_index int, embedding array<float>"""
 
+DIRECTORY_SCHEMA = """document_id bigint, organization_id bigint, document_uuid string,
+    lists array<struct<embedding_model: string, dimension: int, list_id: int, count: bigint>>"""
+
 _CHUNK = ["document_id", "position"]
 _ASSIGNMENT = ["list_id", "centre_similarity"]
 # Training ends when no centre moves by more than this cosine distance, however many passes that takes.
 _TOLERANCE = 1e-4
 _VALUES_PER_TASK = 4 * 1024 * 1024
+_TRAININGS_AT_ONCE = 4
+# Stands in for the list of a chunk without an index, and for all lists of a pool that is searched whole.
+_NO_LIST = -1
 
 
 def _assign_tile(chunks: pa.Table, centres: pa.Table) -> pa.Table:
@@ -102,9 +110,9 @@ def train(chunks: DataFrame, lists: int = LISTS, seed: int = 0, values_per_task:
     list_id = F.row_number().over(Window.partitionBy(*INDEX).orderBy("direction")) - 1
     few = points.join(sizes.where(is_small), INDEX)
     centres = few.select(*INDEX, list_id.alias("list_id"), F.col("direction").alias("centre"))
-    for index in sizes.where(~is_small).toLocalIterator():
-        centres = centres.union(_k_means(points, index, lists, seed, values_per_task))
-    return centres
+    learn = partial(_k_means, points, lists=lists, seed=seed, values_per_task=values_per_task)
+    with ThreadPoolExecutor(_TRAININGS_AT_ONCE) as pool:
+        return reduce(DataFrame.union, pool.map(learn, sizes.where(~is_small).toLocalIterator()), centres)
 
 
 def current_lists(chunks: DataFrame, saved_lists: DataFrame, centres: DataFrame) -> DataFrame:
@@ -120,8 +128,11 @@ def current_lists(chunks: DataFrame, saved_lists: DataFrame, centres: DataFrame)
     return known.where("list_id is not null").unionByName(materialize(assigned))
 
 
-def list_changes(before: DataFrame, after: DataFrame, centres: DataFrame) -> DataFrame:
-    """Each chunk of two ``current_lists`` with the ``action`` that leads from one to the other, and its ``centre``."""
+def list_changes(before: DataFrame, after: DataFrame, untouched: DataFrame, centres: DataFrame) -> DataFrame:
+    """Each chunk of two ``current_lists`` with the ``action`` that leads from one to the other, and its ``centre``.
+
+    The chunks of ``untouched`` documents are in neither, and are kept.
+    """
 
     def packed(lists: DataFrame, name: str) -> DataFrame:
         return lists.select(*_CHUNK, F.struct(*INDEX, *_ASSIGNMENT, "embedding").alias(name))
@@ -138,10 +149,18 @@ def list_changes(before: DataFrame, after: DataFrame, centres: DataFrame) -> Dat
         .select(*_CHUNK, action.alias("action"), F.coalesce("new", "old").alias("chunk"))
         .select(*_CHUNK, "action", "chunk.*")
         .drop("embedding")
+        .union(untouched.select(*_CHUNK, F.lit("kept"), *INDEX, *_ASSIGNMENT))
     )
     return changes.join(centres, [*INDEX, "list_id"], "left").select(*changes.columns, "centre")
 
 
+def directory(listed_chunks: DataFrame) -> DataFrame:
+    """The ``lists`` that each document has chunks in, with their ``count``."""
+    document = ["document_id", "organization_id", "document_uuid"]
+    sizes = listed_chunks.fillna(_NO_LIST, "list_id").groupBy(*document, *INDEX, "list_id").count()
+    return sizes.groupBy(*document).agg(F.sort_array(F.collect_list(F.struct(*sizes.columns[3:]))).alias("lists"))
+
+
 def _choose_lists(probes: int, candidates: int, requests: pa.Table, centres: pa.Table) -> pa.Table:
     """Each request with its tenant's nearest ``probes`` lists, and more until they hold enough ``candidates``."""
     directions = vectors.to_matrix(centres.sort_by("list_id")["centre"])
@@ -157,44 +176,74 @@ def _choose_lists(probes: int, candidates: int, requests: pa.Table, centres: pa.
     return requests.append_column("probed", pa.ListArray.from_arrays(offsets, order[chosen].astype(np.int32)))
 
 
-def search(
+@dataclass(frozen=True)
+class Routes:
+    """Where some requests have to look: the ``lists`` to read, and the ``visits`` of each request.
+
+    Both have a ``cell`` of their pool, which is one list or, where the pool is searched whole, all of them.
+    """
+
+    lists: DataFrame
+    visits: DataFrame
+
+
+def route(
     requests: DataFrame,
-    listed_chunks: DataFrame,
+    documents: DataFrame,
     centres: DataFrame,
-    k: int = SEARCH_RESULTS,
     probes: int = PROBES,
-    min_candidates: int = MIN_CANDIDATES,
+    candidates: int = MIN_CANDIDATES,
     per_tile: int = VECTORS_PER_TILE,
-) -> DataFrame:
-    """About the ``k`` most similar chunks for each request, from the lists nearest to it.
+) -> Routes:
+    """Send each request to its nearest ``probes`` lists, given the ``directory`` of all ``documents``.
 
-    Only lists in which the tenant has chunks count as ``probes``, so a request always gets as many
-    rows as an exact search. One that names documents, or whose tenant has few chunks, has little to
-    read anyway and is answered exactly, as is one whose model has no index.
+    Only lists in which the tenant has chunks count, and further ones are added until they hold enough ``candidates``.
+    So a request gets as many rows as an exact search. One that names documents goes to the lists of those, and one
+    whose tenant has few chunks, or whose model has no index, to all; these are answered exactly.
     """
-    candidates = max(k, min_candidates)
-    directories = (
-        listed_chunks.where("list_id is not null")
-        .groupBy(*POOL, "list_id")
-        .count()
+    placed = documents.select("organization_id", "document_uuid", F.inline("lists"))
+    is_split = (F.size("lists") > probes) & (F.col("chunk_count") > candidates)
+    pools = materialize(
+        placed.groupBy(*POOL, "list_id")
+        .agg(F.sum("count").alias("count"))
         .groupBy(*POOL)
         .agg(F.collect_list(F.struct("list_id", "count")).alias("lists"), F.sum("count").alias("chunk_count"))
-        .where((F.size("lists") > probes) & (F.col("chunk_count") > candidates))
+        .select(*POOL, "lists", is_split.alias("is_split"))
     )
-    usable = comparable(with_document_limits(requests)).select(*POOL, *REQUEST, "embedding", "document_uuids")
-    routed = materialize(lookup(usable, directories, POOL, "left"))
-    uses_index = F.isnull("document_uuids") & F.isnotnull("lists")
+    asked = [*POOL, *REQUEST, "embedding", "document_uuids"]
+    pooled = materialize(comparable(with_document_limits(requests)).select(asked).join(pools, POOL))
 
     probed_schema = """organization_id bigint, embedding_model string, dimension int, run_id bigint, seq int,
         embedding array<float>, document_uuids array<string>, probed array<int>"""
-    probing = map_tiles(
-        Side(routed.where(uses_index), REQUEST, per_tile),
-        _all_centres(centres),
-        INDEX,
-        partial(_choose_lists, probes, candidates),
-        probed_schema,
+    unlimited = Side(pooled.where("is_split and document_uuids is null"), REQUEST, per_tile)
+    choose = partial(_choose_lists, probes, candidates)
+    nearest = map_tiles(unlimited, _all_centres(centres), INDEX, choose, probed_schema)
+    named = (
+        pooled.where("is_split")
+        .select(*POOL, *REQUEST, F.explode("document_uuids").alias("document_uuid"))
+        .join(placed, [*POOL, "document_uuid"])
+        .groupBy(*REQUEST)
+        .agg(F.collect_set("list_id").alias("probed"))
     )
-    probing = materialize(probing).withColumn("list_id", F.explode("probed"))
-    from_lists = tile_matches(probing, listed_chunks, k, [*POOL, "list_id"], per_tile)
-    exact = tile_matches(routed.where(~uses_index), listed_chunks, k, POOL, per_tile)
-    return best_matches(from_lists.union(exact), k).drop("position")
+    whole = pooled.where("not is_split").select(*asked, F.lit([_NO_LIST]))
+    routed = materialize(nearest.union(pooled.join(named, REQUEST).select(*asked, "probed")).union(whole))
+    visits = routed.withColumn("cell", F.explode("probed"))
+
+    cell = F.when(F.col("is_split"), F.col("list_id")).otherwise(_NO_LIST).alias("cell")
+    cells = pools.select("*", F.inline("lists")).select(*POOL, "list_id", cell)
+    return Routes(materialize(cells.join(visits.select(*POOL, "cell").distinct(), [*POOL, "cell"])), visits)
+
+
+def on_routes(saved_lists: DataFrame, routes: Routes) -> DataFrame:
+    """``saved_lists``, which are partitioned by ``list_id``, with the partitions that nobody visits pruned."""
+    # There are no more of these than an index has lists.
+    visited = routes.lists.where(F.col("list_id") > _NO_LIST).select("list_id").distinct()
+    return saved_lists.join(F.broadcast(visited), "list_id", "left_semi")
+
+
+def search(
+    routes: Routes, listed_chunks: DataFrame, k: int = SEARCH_RESULTS, per_tile: int = VECTORS_PER_TILE
+) -> DataFrame:
+    """The ``k`` most similar chunks that each request meets on its ``routes``."""
+    reached = listed_chunks.fillna(_NO_LIST, "list_id").join(routes.lists, [*POOL, "list_id"])
+    return best_matches(tile_matches(routes.visits, reached, k, [*POOL, "cell"], per_tile), k).drop("position")

@@ -61,6 +61,44 @@ def call_timeouts(conversation: DataFrame, limits: DataFrame) -> DataFrame:
     )
 
 
+def call_progress(conversation: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Each call's ``first_event`` and ``last_text``, and whether a callback has closed it. Copies change nothing.
+
+    The ``version`` grows with every row that arrives for the call.
+    """
+    endings = statuses.where(is_closing()).select("run_id", F.lit(True).alias("is_closed"))
+    text = F.when(is_a(BOT_TEXT, USER_TEXT), F.struct("seq", "ts", is_a(BOT_TEXT).alias("awaits_answer")))
+    return (
+        conversation.withColumn("is_closed", F.lit(False))
+        .unionByName(endings, allowMissingColumns=True)
+        .groupBy("run_id")
+        .agg(
+            F.min(F.when(~F.col("is_closed"), F.struct("seq", "ts"))).alias("first_event"),
+            F.max(text).alias("last_text"),
+            F.bool_or("is_closed").alias("is_closed"),
+            F.count("*").alias("version"),
+        )
+    )
+
+
+def call_deadlines(progress: DataFrame, runs: DataFrame, limits: DataFrame) -> DataFrame:
+    """When each ``flag`` of a call is ``due_at`` unless its ``call_progress`` changes; never for one that has ended."""
+    idle = times.plus_seconds("last_text.ts", or_default("idle_seconds", DEFAULT_IDLE_SECONDS))
+    deadlines = F.create_map(
+        F.lit("silent"),
+        F.when(F.col("last_text.awaits_answer"), idle),
+        F.lit("max_duration"),
+        times.plus_seconds("first_event.ts", or_default("max_seconds", DEFAULT_MAX_CALL_SECONDS)),
+    )
+    is_open = ~(F.col("is_closed") | or_default("is_completed", False))
+    return (
+        progress.join(runs.select("run_id", "is_completed"), "run_id", "left")
+        .join(limits, "run_id", "left")
+        .select("*", F.explode(deadlines).alias("flag", "due_at"))
+        .select("run_id", "flag", F.when(is_open, F.col("due_at")).alias("due_at"), "version")
+    )
+
+
 def last_callbacks(statuses: DataFrame) -> DataFrame:
     """Each run's ``last`` callback, and whether any of its callbacks has closed it. Copies change nothing."""
     return (
@@ -93,6 +131,26 @@ def activity_slots(activity: DataFrame, idle_seconds: int = CAMPAIGN_IDLE_SECOND
     )
 
 
+def _totals() -> list[Column]:
+    merges = {"first_at": F.min, "last_at": F.max, "webhook_count": F.sum}
+    return [merge(name).alias(name) for name, merge in merges.items()]
+
+
+def merged_slots(slots: DataFrame) -> DataFrame:
+    """``activity_slots`` that were counted in several batches, once each."""
+    return slots.groupBy("campaign_id", "slot").agg(*_totals())
+
+
+def _with_work(queue: DataFrame) -> DataFrame:
+    return queue.where("state in ('queued', 'processing')").select("campaign_id").distinct()
+
+
+def finished_campaigns(idle: DataFrame, slots: DataFrame, queue: DataFrame) -> DataFrame:
+    """Those ``idle`` campaigns that have no work left, with the time of their last activity."""
+    drained = idle.join(_with_work(queue), "campaign_id", "left_anti")
+    return slots.join(drained, "campaign_id", "left_semi").groupBy("campaign_id").agg(F.max("last_at").alias("last_at"))
+
+
 def activity_spells(
     slots: DataFrame,
     campaigns: DataFrame,
@@ -106,9 +164,7 @@ def activity_spells(
     """
     in_time = Window.partitionBy("campaign_id").orderBy("first_at")
     after_gap = times.seconds_between(F.lag("last_at").over(in_time), "first_at") >= idle_seconds
-    busy = (
-        queue.where("state in ('queued', 'processing')").select("campaign_id", F.lit(True).alias("has_work")).distinct()
-    )
+    busy = _with_work(queue).withColumn("has_work", F.lit(True))
     running = campaigns.where("state = 'running'").select("campaign_id").join(busy, "campaign_id", "left")
     is_idle = times.seconds_between("last_at", times.instant(as_of)) >= idle_seconds
     return (
@@ -116,11 +172,7 @@ def activity_spells(
         .withColumn("after_gap", after_gap)
         .withColumn("spell", F.count_if("after_gap").over(in_time))
         .groupBy("campaign_id", "spell", "has_work")
-        .agg(
-            F.min("first_at").alias("first_at"),
-            F.max("last_at").alias("last_at"),
-            F.sum("webhook_count").alias("webhook_count"),
-        )
+        .agg(*_totals())
         .withColumn("completes", F.isnull(F.lead("spell").over(in_time)) & is_idle & F.isnull("has_work"))
         .drop("spell", "has_work")
     )

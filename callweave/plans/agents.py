@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callweave import amendments
+from callweave import views
 from callweave.operators import graph_checks, graphs, recordings, secrets, triggers, versions
+from callweave.sources import results
 from callweave.sources.folders import materialize
-from callweave.sources.tables import DEFINITIONS, ORGANIZATIONS, WORKFLOWS, Table
+from callweave.sources.tables import DEFINITIONS, ORGANIZATIONS, WORKFLOWS, Snapshot, Table
 from callweave.sources.warehouse import Warehouse
 
 __all__ = [
@@ -27,7 +28,7 @@ __all__ = [
     "version_history",
 ]
 
-TRIGGERS = Table(
+TRIGGERS = Snapshot(
     "agent_triggers", ("workflow_id", "trigger_path"), "workflow_id bigint, trigger_path string, state string"
 )
 RECORDING_ALIASES = Table(
@@ -35,11 +36,11 @@ RECORDING_ALIASES = Table(
     ("organization_id", "position"),
     "organization_id bigint, position int, alias_id string, canonical_id string",
 )
-REWRITTEN_DEFINITIONS = Table("rewritten_definitions", DEFINITIONS.key, DEFINITIONS.schema)
-MASKED_SETTINGS = Table(
+REWRITTEN_DEFINITIONS = Snapshot("rewritten_definitions", DEFINITIONS.key, DEFINITIONS.schema)
+MASKED_SETTINGS = Snapshot(
     "masked_model_settings", ORGANIZATIONS.key, "organization_id bigint, model_configuration string"
 )
-MASKED_GRAPHS = Table(
+MASKED_GRAPHS = Snapshot(
     "masked_definitions",
     DEFINITIONS.key,
     "definition_id bigint, workflow_id bigint, status string, version_number int, workflow_json string",
@@ -48,12 +49,12 @@ MASKED_GRAPHS = Table(
 
 def explode_graphs(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Give every node and edge of every agent version its own row, so that graphs can be queried like tables."""
-    return graphs.elements(Warehouse(spark, source, target).spread(DEFINITIONS))
+    return graphs.elements(Warehouse(spark, source, target).spread(views.definitions))
 
 
 def audit_graph_edges(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Find stored graphs that the editor would no longer accept because of their edges or start nodes."""
-    return graph_checks.edge_violations(Warehouse(spark, source, target).spread(DEFINITIONS))
+    return graph_checks.edge_violations(Warehouse(spark, source, target).spread(views.definitions))
 
 
 def validate_graphs(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -61,17 +62,17 @@ def validate_graphs(spark: SparkSession, source: str, target: str | None = None)
 
     Rules concern node types, prompts, which nodes may be entered and left, and automatic transitions.
     """
-    return graph_checks.rule_violations(Warehouse(spark, source, target).spread(DEFINITIONS))
+    return graph_checks.rule_violations(Warehouse(spark, source, target).spread(views.definitions))
 
 
 def graph_reachability(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Trace the paths through each agent version, to expose dead steps, dead ends and loops."""
-    return graph_checks.reachability(Warehouse(spark, source, target).spread(DEFINITIONS))
+    return graph_checks.reachability(Warehouse(spark, source, target).spread(views.definitions))
 
 
 def required_variables(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Tell tenants which columns a contact list must have for each agent version to fill its texts."""
-    required = graphs.required_variables(Warehouse(spark, source, target).spread(DEFINITIONS))
+    required = graphs.required_variables(Warehouse(spark, source, target).spread(views.definitions))
     return required.select("definition_id", F.explode("variables").alias("variable"))
 
 
@@ -82,9 +83,9 @@ def sync_triggers(spark: SparkSession, source: str, target: str | None = None) -
     on holds their state. Nothing is deleted, and an agent with a refused path is left unchanged.
     """
     warehouse = Warehouse(spark, source, target)
-    workflows, written = warehouse.read(WORKFLOWS), warehouse.read(TRIGGERS)
+    workflows, written = warehouse.read(views.workflows), warehouse.read(TRIGGERS)
     stored = triggers.exported_triggers(workflows).join(written, list(TRIGGERS.key), "left_anti").unionByName(written)
-    reconciled = materialize(triggers.reconcile(workflows, warehouse.spread(DEFINITIONS), stored))
+    reconciled = materialize(triggers.reconcile(workflows, warehouse.spread(views.definitions), stored))
     warehouse.replace(TRIGGERS, triggers.states_after(reconciled))
     return reconciled.drop("state")
 
@@ -95,12 +96,12 @@ def resolve_definitions(spark: SparkSession, source: str, target: str | None = N
     There are two rows per agent, because a test call (``use_draft``) may use an unpublished draft.
     """
     warehouse = Warehouse(spark, source, target)
-    return versions.resolve(warehouse.read(WORKFLOWS), warehouse.read(DEFINITIONS))
+    return versions.resolve(warehouse.read(views.workflows), warehouse.read(views.definitions))
 
 
 def version_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Give each agent's version list as the editor shows it, and the number that its next draft will take."""
-    return versions.history(Warehouse(spark, source, target).read(DEFINITIONS))
+    return versions.history(Warehouse(spark, source, target).read(views.definitions))
 
 
 def backfill_definition_versions(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -111,13 +112,14 @@ def backfill_definition_versions(spark: SparkSession, source: str, target: str |
     restart in between repeats the same work.
     """
     warehouse = Warehouse(spark, source, target)
-    definitions = warehouse.read(DEFINITIONS)
-    migrated = materialize(versions.backfilled_workflows(warehouse.read(WORKFLOWS), definitions))
-    warehouse.amend(amendments.RELEASE_POINTERS, migrated)
-    warehouse.amend(amendments.BACKFILLED_VERSIONS, versions.backfilled_definitions(definitions, migrated))
-    pointers = warehouse.read(WORKFLOWS).select("workflow_id", "released_definition_id")
+    definitions = warehouse.read(views.definitions)
+    migrated = materialize(versions.backfilled_workflows(warehouse.read(views.workflows), definitions))
+    numbered = versions.backfilled_definitions(definitions, migrated)
+    views.store_edits(warehouse, results.RELEASE_POINTERS, migrated, WORKFLOWS)
+    views.store_edits(warehouse, results.BACKFILLED_VERSIONS, numbered, DEFINITIONS)
+    pointers = warehouse.read(views.workflows).select("workflow_id", "released_definition_id")
     return (
-        warehouse.read(DEFINITIONS)
+        warehouse.read(views.definitions)
         .join(pointers, "workflow_id", "left")
         .selectExpr(
             "definition_id",
@@ -145,7 +147,7 @@ def list_recordings(
 
     The list can be narrowed to one tenant, speech ``provider``, ``model`` and ``voice``; empty filters are ignored.
     """
-    organizations = Warehouse(spark, source, target).read(ORGANIZATIONS)
+    organizations = Warehouse(spark, source, target).read(views.organizations)
     return recordings.catalogue(
         organizations, organization_id=organization_id, tts_provider=provider, tts_model=model, tts_voice_id=voice
     )
@@ -158,9 +160,10 @@ def dedupe_recordings(spark: SparkSession, source: str, target: str | None = Non
     recording is ever retired without a note of what replaces it.
     """
     warehouse = Warehouse(spark, source, target)
-    organizations = warehouse.read(ORGANIZATIONS)
+    organizations = warehouse.read(views.organizations)
     found = warehouse.upsert(RECORDING_ALIASES, recordings.aliases(organizations))
-    warehouse.amend(amendments.DEDUPED_RECORDINGS, recordings.with_aliases_retired(organizations, found))
+    deduplicated = recordings.with_aliases_retired(organizations, found)
+    views.store_edits(warehouse, results.DEDUPED_RECORDINGS, deduplicated, ORGANIZATIONS)
     return found
 
 
@@ -178,16 +181,17 @@ def rewrite_recording_refs(
     definition table as it is afterwards goes to ``rewritten_definitions``.
     """
     warehouse = Warehouse(spark, source, target)
-    definitions = affected = warehouse.read(DEFINITIONS)
+    definitions = affected = warehouse.read(views.definitions)
     if renames is None:
-        replacements = recordings.aliases(warehouse.read(ORGANIZATIONS)).unionByName(warehouse.read(RECORDING_ALIASES))
+        pending = recordings.aliases(warehouse.read(views.organizations))
+        replacements = pending.unionByName(warehouse.read(RECORDING_ALIASES))
     else:
         listed = [(organization_id, place, old, new) for place, (organization_id, old, new) in enumerate(renames)]
         replacements = spark.createDataFrame(listed, RECORDING_ALIASES.schema)
         affected = definitions.where("status != 'legacy'")
     changed = materialize(recordings.rewrite_mentions(affected, warehouse.read(WORKFLOWS), replacements))
-    warehouse.amend(amendments.REPOINTED_GRAPHS, changed)
-    warehouse.replace(REWRITTEN_DEFINITIONS, warehouse.read(DEFINITIONS))
+    views.store_edits(warehouse, results.REPOINTED_GRAPHS, changed, views.summarized_definitions)
+    warehouse.replace(REWRITTEN_DEFINITIONS, warehouse.read(views.definitions))
     return changed.select("definition_id", "replacement_count", "workflow_json")
 
 
@@ -198,7 +202,7 @@ def export_masked_secrets(spark: SparkSession, source: str, target: str | None =
     reads a row, so no secret reaches an output or a scratch table.
     """
     warehouse = Warehouse(spark, source, target)
-    organizations, definitions = warehouse.read(ORGANIZATIONS), warehouse.read(DEFINITIONS)
+    organizations, definitions = warehouse.read(ORGANIZATIONS), warehouse.read(views.definitions)
     warehouse.replace(MASKED_SETTINGS, secrets.masked_settings(organizations))
     warehouse.replace(MASKED_GRAPHS, secrets.masked_graphs(definitions))
     return secrets.masked_secrets(organizations, definitions)

@@ -1,18 +1,21 @@
 """Jobs that price usage, settle calls and keep each tenant's ledger."""
 
 from datetime import timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callweave.amendments import RUN_COSTS
+from callweave import views
 from callweave.functions import times
 from callweave.functions.times import SNAPSHOT, Instant
 from callweave.operators import billing, daily, filters, listings, pricing
 from callweave.operators.filters import Filters
+from callweave.operators.scaling import among, id_ranges
 from callweave.sources.folders import materialize
-from callweave.sources.tables import EVENTS, ORGANIZATIONS, PRICES, RUNS, WORKFLOWS, Table
-from callweave.sources.warehouse import Warehouse
+from callweave.sources.results import INBOUND_RUNS, RUN_COSTS, RUN_REVIEWS, RUN_UPDATES, STORED_RUN_REVIEWS
+from callweave.sources.tables import EVENTS, ORGANIZATIONS, PRICES, RUNS, WORKFLOWS, Log, Table
+from callweave.sources.warehouse import Warehouse, latest_rows
 
 __all__ = [
     "billing_cycle_ledger",
@@ -25,13 +28,17 @@ __all__ = [
     "usage_rollup",
 ]
 
-LEDGER = Table(
-    "billing_ledger",
-    ("organization_id", "period_start"),
-    """organization_id bigint, period_start timestamp, period_end timestamp, run_count bigint,
-    used_credits decimal(38,18), duration_seconds bigint, used_amount_usd decimal(38,16), unbillable_count bigint""",
-)
+_PERIOD = "organization_id bigint, period_start timestamp, period_end timestamp"
+_AMOUNTS = ", ".join(map(" ".join, billing.AMOUNTS.items()))
 
+LEDGER = Table("billing_ledger", tuple(billing.PERIOD), f"{_PERIOD}, {_AMOUNTS}")
+LEDGER_ENTRIES = Log("ledger_entries", ("run_id", *billing.PERIOD, "run_count"), f"run_id bigint, {LEDGER.schema}")
+LEDGER_CLOSINGS = Log("ledger_closings", ("closed_at",), "closed_at timestamp")
+BOOKED_CALENDARS = Table("booked_calendars", ORGANIZATIONS.key, "organization_id bigint, calendar string")
+SETTLED_FILES = Log("settled_files", ("file_stamp",), "file_stamp bigint")
+
+# The tables that a run's usage comes from.
+_USAGE_SOURCES = (RUNS, INBOUND_RUNS, RUN_UPDATES, RUN_REVIEWS, STORED_RUN_REVIEWS)
 _LONGEST_PERIOD = timedelta(days=367)
 _COSTED_COLUMNS = ("run_id", "workflow_id", "mode", "created_at", "usage_info", "cost_info")
 
@@ -49,24 +56,73 @@ def costs_of(warehouse: Warehouse, runs: DataFrame) -> DataFrame:
 
 
 def settle(warehouse: Warehouse, since: Instant | None) -> DataFrame:
-    """Cost the runs from ``since`` on, and any earlier one whose usage is not costed yet. Returns these costs."""
-    runs = warehouse.spread(RUNS)
+    """Cost the runs from ``since`` on, and any earlier one whose usage is not costed yet. Returns these costs.
+
+    Such usage can only lie in a file that no settlement has seen, so that of all other runs is not read.
+    """
+    stamps = reduce(DataFrame.union, (warehouse.file_stamps(table, "run_id") for table in _USAGE_SOURCES))
+    unseen = stamps.join(warehouse.read(SETTLED_FILES), "file_stamp", "left_anti")
+    runs = warehouse.spread(views.metered_runs)
     if since is not None:
-        costed = warehouse.read(RUN_COSTS).selectExpr("run_id as costed_id", "usage_hash")
-        is_earlier = F.col("created_at") < times.instant(since)
-        is_done = is_earlier & F.expr("run_id = costed_id and xxhash64(usage_info) = usage_hash")
-        runs = materialize(runs.join(costed, is_done, "left_anti").select(*_COSTED_COLUMNS))
-    return warehouse.upsert(RUN_COSTS, costs_of(warehouse, runs), replacing=runs.select("run_id"))
+        touched, is_recent = materialize(unseen.select("run_id")), F.col("created_at") >= times.instant(since)
+        near = id_ranges(touched, "run_id")
+        earlier = runs.where(~is_recent & near).join(touched, "run_id", "left_semi")
+        uncosted = earlier.withColumn("usage_hash", F.xxhash64("usage_info")).join(
+            warehouse.read(RUN_COSTS).where(near), ["run_id", "usage_hash"], "left_anti"
+        )
+        runs = materialize(runs.where(is_recent).select(*_COSTED_COLUMNS).union(uncosted.select(*_COSTED_COLUMNS)))
+    costs = warehouse.upsert(RUN_COSTS, costs_of(warehouse, runs), replacing=runs.select("run_id"))
+    warehouse.append(SETTLED_FILES, unseen.select("file_stamp").distinct())
+    return costs
+
+
+def _runs_to_book(warehouse: Warehouse, calendars: DataFrame, is_new: Column) -> DataFrame:
+    """The runs whose cost is in a new load, and all those of tenants whose calendar has come, gone or changed."""
+    costs, booked = warehouse.loads(RUN_COSTS), warehouse.read(BOOKED_CALENDARS)
+    moved = materialize(calendars.subtract(booked).union(booked.subtract(calendars)))
+    due = costs.where(is_new).union(among(costs.where(~is_new), moved, "organization_id"))
+    return materialize(due.select("run_id"))
+
+
+def book(warehouse: Warehouse) -> None:
+    """Carry the costs that have changed since the last closing into the ledger, reading only what they touch.
+
+    ``ledger_entries`` gets the signed difference between what each such run should be booked with and what it is,
+    and a period adds the entries that are newer than its own row. Either step finds nothing to do when repeated.
+    """
+    is_new = F.col("load_id") > (warehouse.loads(LEDGER_CLOSINGS).agg(F.max("load_id")).first()[0] or 0)
+    organizations = warehouse.read(ORGANIZATIONS)
+    calendars = billing.billing_calendars(organizations).selectExpr("organization_id", "to_json(calendar) as calendar")
+    due = _runs_to_book(warehouse, calendars, is_new)
+    costs, booked = (among(warehouse.read(table), due, "run_id") for table in (RUN_COSTS, LEDGER_ENTRIES))
+    warehouse.append(LEDGER_ENTRIES, billing.adjustments(billing.bookings(costs, organizations), booked))
+
+    entries = warehouse.loads(LEDGER_ENTRIES).where(is_new)
+    periods = latest_rows(LEDGER, among(warehouse.loads(LEDGER), entries, "organization_id"))
+    totals = materialize(billing.posted(periods, entries))
+    warehouse.upsert(LEDGER, totals.where("run_count > 0"), replacing=totals.select(billing.PERIOD))
+    warehouse.upsert(BOOKED_CALENDARS, calendars, replacing=warehouse.read(BOOKED_CALENDARS).select("organization_id"))
+    warehouse.append(LEDGER_CLOSINGS, warehouse.spark.sql("select now() as closed_at"))
 
 
 def settle_and_book(warehouse: Warehouse, since: Instant | None) -> DataFrame:
-    """Settle the runs, then derive the whole ledger from the one cost row that each has, and return it.
+    """Settle the runs, book what has changed, and return the ledger.
 
     This is the only way into the ledger. So a changed billing calendar or tenant moves a run, and never
     books it again.
     """
     settle(warehouse, since)
-    return warehouse.replace(LEDGER, billing.ledger(warehouse.read(RUN_COSTS), warehouse.read(ORGANIZATIONS)))
+    book(warehouse)
+    return warehouse.read(LEDGER)
+
+
+def quotas(warehouse: Warehouse, organizations: DataFrame, as_of: Instant, estimate: float = 0) -> DataFrame:
+    """The quota status of these ``organizations``, from just their calls in the period that holds ``as_of``."""
+    now = times.as_datetime(as_of)
+    last_year = filters.created_between(warehouse.spread(views.metered_runs), now - _LONGEST_PERIOD, None)
+    current = billing.in_current_period(last_year, warehouse.read(WORKFLOWS), organizations, now)
+    periods = billing.ledger(billing.bookings(costs_of(warehouse, current), organizations))
+    return billing.quota_status(periods, organizations, now, estimate)
 
 
 def price_usage_lines(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -76,7 +132,7 @@ def price_usage_lines(spark: SparkSession, source: str, target: str | None = Non
     missing.
     """
     warehouse = Warehouse(spark, source, target)
-    priced = pricing.price(pricing.usage_lines(warehouse.spread(RUNS)), warehouse.read(PRICES))
+    priced = pricing.price(pricing.usage_lines(warehouse.spread(views.metered_runs)), warehouse.read(PRICES))
     cost = pricing.itemized_cost().alias("cost_usd")
     return priced.select("run_id", "service", "usage_key", "model", "provider", "priced", cost)
 
@@ -88,7 +144,8 @@ def reconcile_usage(spark: SparkSession, source: str, target: str | None = None)
     higher. Differences point to lost events or to totals that were stored too early.
     """
     warehouse = Warehouse(spark, source, target)
-    return pricing.reconciled_usage(warehouse.spread(RUNS), warehouse.read(EVENTS), warehouse.read(PRICES))
+    runs = warehouse.spread(views.metered_runs)
+    return pricing.reconciled_usage(runs, warehouse.read(EVENTS), warehouse.read(PRICES))
 
 
 def settle_run_costs(
@@ -100,7 +157,8 @@ def settle_run_costs(
     earlier calls keep the costs that they were settled at, unless their usage has changed.
     """
     costs = settle(Warehouse(spark, source, target), since)
-    return as_doubles(costs.drop("created_at", "is_billable", "usage_hash"))
+    reported = costs.withColumns({name: pricing.reported(name) for name in pricing.RUN_AMOUNTS})
+    return reported.drop("created_at", "usage_hash", "estimates")
 
 
 def billing_cycle_ledger(
@@ -109,9 +167,10 @@ def billing_cycle_ledger(
     """Book every costed call to its tenant's billing period, in ``billing_ledger``.
 
     Calls are first settled as by ``settle_run_costs``. With ``since``, earlier calls keep their costs, and
-    only the periods that hold that time or come later are returned.
+    only the periods that hold that time or come later are returned. ``ledger_entries`` is the journal behind the
+    totals: a call whose cost, tenant or period changes is reversed there and entered anew.
     """
-    periods = as_doubles(settle_and_book(Warehouse(spark, source, target), since).drop("unbillable_count"))
+    periods = billing.reported(settle_and_book(Warehouse(spark, source, target), since))
     return periods.where(times.plus_seconds("period_end", F.lit(1)) > times.instant(since)) if since else periods
 
 
@@ -124,11 +183,7 @@ def quota_status(
     credits.
     """
     warehouse = Warehouse(spark, source, target)
-    organizations, now = warehouse.read(ORGANIZATIONS), times.as_datetime(as_of)
-    last_year = filters.created_between(warehouse.spread(RUNS), now - _LONGEST_PERIOD, None)
-    current = billing.in_current_period(last_year, warehouse.read(WORKFLOWS), organizations, now)
-    periods = billing.ledger(costs_of(warehouse, current), organizations)
-    return billing.quota_status(periods, organizations, now, estimate)
+    return quotas(warehouse, warehouse.read(ORGANIZATIONS), as_of, estimate)
 
 
 def usage_history(
@@ -149,7 +204,7 @@ def usage_history(
     owner has selected.
     """
     warehouse = Warehouse(spark, source, target)
-    in_range = filters.created_between(warehouse.spread(RUNS), start, end)
+    in_range = filters.created_between(warehouse.spread(views.settled_runs), start, end)
     runs = filters.matching_runs(in_range, run_filters, allowed=filters.USAGE_ATTRIBUTES)
     return listings.usage_pages(runs, warehouse.read(WORKFLOWS), limit, offset)
 
@@ -165,7 +220,7 @@ def daily_usage_breakdown(
 ) -> DataFrame:
     """Show tenants that pay by the second what each of their local days cost, and all of them together."""
     warehouse = Warehouse(spark, source, target)
-    runs = filters.created_between(warehouse.spread(RUNS), start, end)
+    runs = filters.created_between(warehouse.spread(views.settled_runs), start, end)
     return daily.usage_breakdown(runs, warehouse.read(WORKFLOWS), warehouse.read(ORGANIZATIONS), timezone)
 
 

@@ -5,23 +5,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callweave import amendments
+from callweave import views
+from callweave.functions import times
 from callweave.functions.times import SNAPSHOT, Instant
-from callweave.operators import breaker, campaigns, carriers, contacts, dialling, graphs, limits, retries
-from callweave.plans.billing import costs_of
-from callweave.sources.files import text_files
-from callweave.sources.folders import materialize
-from callweave.sources.tables import (
-    CAMPAIGNS,
-    DEFINITIONS,
-    ORGANIZATIONS,
-    PHONE_NUMBERS,
-    QUEUE,
-    RUNS,
-    WEBHOOKS,
-    WORKFLOWS,
-    Table,
+from callweave.operators import (
+    attempts,
+    breaker,
+    campaigns,
+    carriers,
+    contacts,
+    dialling,
+    exports,
+    graphs,
+    launches,
+    limits,
+    retries,
 )
+from callweave.operators.scaling import among
+from callweave.plans.billing import costs_of, quotas
+from callweave.sources import results
+from callweave.sources.files import publish, text_files
+from callweave.sources.folders import materialize
+from callweave.sources.results import FIRST_BATCHES, LAUNCHED_ATTEMPTS
+from callweave.sources.tables import DEFINITIONS, ORGANIZATIONS, WEBHOOKS, WORKFLOWS, Log, Snapshot, Table
 from callweave.sources.warehouse import Warehouse
 
 __all__ = [
@@ -34,29 +40,62 @@ __all__ = [
     "claim_next_batch",
     "concurrency_peaks",
     "create_redial_campaigns",
+    "export_contact_results",
     "failure_rate_window",
+    "launch_campaigns",
     "load_campaign_contacts",
     "queue_stats",
+    "reconcile_dialling",
     "retry_lineage",
     "schedule_retries",
     "stuck_batches",
     "validate_contact_lists",
 ]
 
-LIST_VIOLATIONS = Table(
+LIST_VIOLATIONS = Snapshot(
     "contact_list_violations",
     ("file_key", "row_number", "reason"),
     "file_key string, row_number bigint, reason string, phone_number string, first_row bigint",
 )
-LIST_VERDICTS = Table(
+LIST_VERDICTS = Snapshot(
     "contact_list_verdicts", ("file_key",), "file_key string, is_valid boolean, violation_count bigint, error string"
 )
-FINAL_FAILURES = Table(
+FINAL_FAILURES = Log(
     "final_failures",
     ("parent_queued_run_id",),
     "parent_queued_run_id bigint, campaign_id bigint, reason string",
 )
 FAILURE_COUNTS = Table("final_failure_counts", ("campaign_id",), "campaign_id bigint, failed_rows bigint")
+BLOCKED_CAMPAIGNS = Table(
+    "blocked_campaigns", ("campaign_id",), "campaign_id bigint, blockers array<string>, load_error string"
+)
+CONTACT_RESULT_FILES = Table(
+    "contact_result_files", ("file_key",), "file_key string, campaign_id bigint, row_count bigint"
+)
+
+
+def _coverage_gaps(warehouse: Warehouse, checked: DataFrame, lists: DataFrame, records: DataFrame) -> DataFrame:
+    released = warehouse.read(views.workflows).selectExpr("workflow_id", "released_definition_id as definition_id")
+    uses = checked.join(released, "workflow_id").selectExpr("campaign_id", "source_id as file_key", "definition_id")
+    in_use = warehouse.spread(DEFINITIONS).join(uses.select("definition_id").distinct(), "definition_id", "left_semi")
+    needs = materialize(uses.join(graphs.required_variables(in_use), "definition_id"))
+    return contacts.coverage_gaps(contacts.list_headers(lists), records, needs)
+
+
+def _lists_of(warehouse: Warehouse, waiting: DataFrame, folder: str | None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The lists of the ``waiting`` campaigns, their records, and these campaigns as a load would leave them."""
+    wanted = waiting.selectExpr("source_id as file_key").distinct()
+    lists = text_files(warehouse, "contact_list", folder).join(wanted, "file_key", "left_semi")
+    records = materialize(contacts.list_records(lists))
+    verdicts = contacts.verdicts(lists, contacts.violations(contacts.list_headers(lists), records))
+    return lists, records, materialize(contacts.load_outcomes(waiting, verdicts, contacts.contacts(records)))
+
+
+def _absent_contacts(loading: DataFrame, records: DataFrame, queue: DataFrame, as_of: Instant) -> DataFrame:
+    """The queue rows for those contacts of the ``loading`` campaigns that are not queued yet."""
+    listed = contacts.contacts(records).join(loading.selectExpr("campaign_id", "source_id as file_key"), "file_key")
+    absent = dialling.not_yet_queued(listed.withColumn("retry_count", F.lit(0)), queue)
+    return dialling.as_queue_rows(absent, queue, as_of)
 
 
 def validate_contact_lists(
@@ -85,16 +124,8 @@ def check_template_coverage(
     blank.
     """
     warehouse = Warehouse(spark, source, target)
-    released = warehouse.read(WORKFLOWS).selectExpr("workflow_id", "released_definition_id as definition_id")
-    uses = (
-        warehouse.read(CAMPAIGNS)
-        .join(released, "workflow_id")
-        .selectExpr("campaign_id", "source_id as file_key", "definition_id")
-    )
-    in_use = warehouse.spread(DEFINITIONS).join(uses.select("definition_id").distinct(), "definition_id", "left_semi")
-    needs = materialize(uses.join(graphs.required_variables(in_use), "definition_id"))
     lists = text_files(warehouse, "contact_list", folder)
-    return contacts.coverage_gaps(contacts.list_headers(lists), contacts.list_records(lists), needs)
+    return _coverage_gaps(warehouse, warehouse.read(views.campaign_settings), lists, contacts.list_records(lists))
 
 
 def load_campaign_contacts(
@@ -107,22 +138,53 @@ def load_campaign_contacts(
     """
     warehouse = Warehouse(spark, source, target)
     # A follow-up campaign is created with its queue, and has no list of its own to load.
-    waiting = warehouse.read(CAMPAIGNS).where("state in ('created', 'syncing') and parent_campaign_id is null")
-    wanted = waiting.selectExpr("source_id as file_key").distinct()
-    lists = text_files(warehouse, "contact_list", folder).join(wanted, "file_key", "left_semi")
-    records = materialize(contacts.list_records(lists))
-    verdicts = contacts.verdicts(lists, contacts.violations(contacts.list_headers(lists), records))
-    listed = contacts.contacts(records)
-    outcomes = materialize(contacts.load_outcomes(waiting, verdicts, listed))
-
-    queue = warehouse.read(QUEUE)
-    started = outcomes.where("state = 'running'").selectExpr("campaign_id", "source_id as file_key", "total_rows")
-    absent = dialling.not_yet_queued(listed.join(started, "file_key").withColumn("retry_count", F.lit(0)), queue)
-    added = warehouse.append(amendments.LOADED_ATTEMPTS, dialling.as_queue_rows(absent, queue, as_of))
-    warehouse.amend(amendments.LOAD_OUTCOMES, outcomes)
+    waiting = warehouse.read(views.campaigns).where("state in ('created', 'syncing') and parent_campaign_id is null")
+    _, records, outcomes = _lists_of(warehouse, waiting, folder)
+    started, queue = outcomes.where("state = 'running'"), warehouse.read(views.call_queue)
+    added = warehouse.append(results.LOADED_ATTEMPTS, _absent_contacts(started, records, queue, as_of))
+    views.store_edits(warehouse, results.LOAD_OUTCOMES, outcomes, views.campaign_settings)
     return added.join(started, "campaign_id").select("campaign_id", "source_uuid", "context_variables", "total_rows")
 
 
+def launch_campaigns(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    folder: str | None = None,
+    as_of: Instant = SNAPSHOT,
+    size: int = dialling.BATCH_SIZE,
+    seed: int = 0,
+) -> DataFrame:
+    """Take every new campaign from its upload to its first batch of calls, or say all that keeps it from starting.
+
+    A campaign needs its agent, a valid list that fills the agent's variables, enough lines, a number and quota. One
+    that lacks any is kept in ``blocked_campaigns`` and tried again next time. The others have their contacts queued
+    and a first batch claimed, and change state last, so a restart finishes the same launch.
+    """
+    warehouse = Warehouse(spark, source, target)
+    created = warehouse.read(views.campaigns).where("state = 'created' and parent_campaign_id is null")
+    lists, records, outcomes = _lists_of(warehouse, created, folder)
+    tenants = warehouse.read(ORGANIZATIONS).join(outcomes, "organization_id", "left_semi")
+    checked = launches.with_blockers(
+        outcomes,
+        warehouse.read(WORKFLOWS),
+        _coverage_gaps(warehouse, outcomes, lists, records),
+        tenants.join(quotas(warehouse, tenants, as_of), "organization_id"),
+        warehouse.read(views.phone_numbers),
+    )
+    checked, is_clear = materialize(checked), F.size("blockers") == 0
+    warehouse.upsert(BLOCKED_CAMPAIGNS, checked.where(~is_clear), replacing=checked.select("campaign_id"))
+
+    starting = checked.where(is_clear).withColumn("started_at", times.instant(as_of))
+    warehouse.append(LAUNCHED_ATTEMPTS, _absent_contacts(starting, records, warehouse.read(views.call_queue), as_of))
+    unclaimed = starting.join(warehouse.read(FIRST_BATCHES), "campaign_id", "left_anti")
+    queue = among(warehouse.read(views.call_queue), unclaimed, "campaign_id")
+    warehouse.append(FIRST_BATCHES, dialling.next_batch(unclaimed, queue, as_of, size, seed))
+    warehouse.upsert(results.LAUNCHES, starting)
+    return launches.summary(checked, warehouse.read(LAUNCHED_ATTEMPTS), warehouse.read(FIRST_BATCHES))
+
+
 def claim_next_batch(
     spark: SparkSession,
     source: str,
@@ -137,8 +199,9 @@ def claim_next_batch(
     Due retries go first. The claimed rows are marked ``processing``, so the following batch takes others.
     """
     warehouse = Warehouse(spark, source, target)
-    batch = materialize(dialling.next_batch(warehouse.read(CAMPAIGNS), warehouse.read(QUEUE), as_of, size, seed))
-    warehouse.upsert(amendments.CLAIMED_ATTEMPTS, batch.withColumn("state", F.lit("processing")))
+    current, queue = warehouse.read(views.campaigns), warehouse.read(views.call_queue)
+    batch = materialize(dialling.next_batch(current, queue, as_of, size, seed))
+    warehouse.append(results.CLAIMED_ATTEMPTS, batch)
     due_id = F.when(F.isnotnull("scheduled_for"), F.col("queued_run_id")).alias("due_queued_run_id")
     return batch.select("campaign_id", "position", "queued_run_id", due_id, "scheduled_for", "candidate_count")
 
@@ -149,7 +212,8 @@ def build_call_contexts(spark: SparkSession, source: str, target: str | None = N
     Retries also get tags that say so and why.
     """
     warehouse = Warehouse(spark, source, target)
-    return dialling.call_contexts(warehouse.spread(QUEUE), warehouse.read(CAMPAIGNS), warehouse.read(PHONE_NUMBERS))
+    queue = warehouse.spread(views.call_queue)
+    return dialling.call_contexts(queue, warehouse.read(views.campaigns), warehouse.read(views.phone_numbers))
 
 
 def schedule_retries(
@@ -161,15 +225,15 @@ def schedule_retries(
     ``final_failure_counts``, so a rerun adds no retry and counts no failure twice.
     """
     warehouse = Warehouse(spark, source, target)
-    queue = warehouse.read(QUEUE)
-    missed = retries.missed_attempts(warehouse.spread(RUNS), as_of)
-    planned = materialize(retries.plan_retries(missed, queue, warehouse.read(CAMPAIGNS)))
+    queue = warehouse.read(views.call_queue)
+    missed = retries.missed_attempts(warehouse.spread(views.live_runs), as_of)
+    planned = materialize(retries.plan_retries(missed, queue, warehouse.read(views.campaign_settings)))
 
     is_retry = F.col("action") == "retry"
-    attempts = planned.where(is_retry).withColumnRenamed("reason", "retry_reason")
-    warehouse.append(amendments.SCHEDULED_RETRIES, dialling.as_queue_rows(attempts, queue, as_of))
+    children = planned.where(is_retry).withColumnRenamed("reason", "retry_reason")
+    warehouse.append(results.SCHEDULED_RETRIES, dialling.as_queue_rows(children, queue, as_of))
     warehouse.insert_absent(FINAL_FAILURES, planned.where(~is_retry))
-    warehouse.replace(
+    warehouse.upsert(
         FAILURE_COUNTS, warehouse.read(FINAL_FAILURES).groupBy("campaign_id").agg(F.count("*").alias("failed_rows"))
     )
 
@@ -189,7 +253,7 @@ def retry_lineage(spark: SparkSession, source: str, target: str | None = None) -
     Gives each attempt's root, its depth and the size of its tree. Attempts with a broken chain are left
     out.
     """
-    return retries.with_tree_size(retries.lineage(Warehouse(spark, source, target).read(QUEUE)))
+    return retries.with_tree_size(retries.lineage(Warehouse(spark, source, target).read(views.call_queue)))
 
 
 def create_redial_campaigns(
@@ -206,15 +270,16 @@ def create_redial_campaigns(
     last, once its follow-up and that one's queue exist, so a restart completes the same follow-up.
     """
     warehouse = Warehouse(spark, source, target)
-    existing, queue = warehouse.read(CAMPAIGNS), warehouse.read(QUEUE)
+    existing, queue = warehouse.read(views.campaigns), warehouse.read(views.call_queue)
     parents = retries.redialable(existing)
-    candidates = materialize(retries.redial_candidates(parents, queue, warehouse.spread(RUNS), reasons))
+    candidates = materialize(retries.redial_candidates(parents, queue, warehouse.spread(views.live_runs), reasons))
 
-    created = warehouse.append(amendments.FOLLOW_UP_CAMPAIGNS, retries.follow_up_campaigns(candidates, existing, as_of))
+    created = warehouse.append(results.FOLLOW_UP_CAMPAIGNS, retries.follow_up_campaigns(candidates, existing, as_of))
     follow_ups = created.union(existing).select("parent_campaign_id", "campaign_id").dropna()
-    attempts = dialling.not_yet_queued(retries.follow_up_attempts(candidates, follow_ups), queue)
-    warehouse.append(amendments.FOLLOW_UP_ATTEMPTS, dialling.as_queue_rows(attempts, queue, as_of))
-    warehouse.amend(amendments.REDIAL_MARKS, retries.marked_redialed(parents, follow_ups))
+    absent = dialling.not_yet_queued(retries.follow_up_attempts(candidates, follow_ups), queue)
+    warehouse.append(results.FOLLOW_UP_ATTEMPTS, dialling.as_queue_rows(absent, queue, as_of))
+    marked = retries.marked_redialed(parents, follow_ups)
+    views.store_edits(warehouse, results.REDIAL_MARKS, marked, views.campaign_settings)
     return candidates
 
 
@@ -222,7 +287,7 @@ def campaign_progress(spark: SparkSession, source: str, target: str | None = Non
     """Give each campaign's progress bar: contacts dialled out of all, and the calls that did not connect."""
     warehouse = Warehouse(spark, source, target)
     statuses = carriers.statuses(warehouse.spread(WEBHOOKS))
-    return campaigns.progress(warehouse.read(CAMPAIGNS), warehouse.read(QUEUE), warehouse.read(RUNS), statuses)
+    return campaigns.progress(*map(warehouse.read, (views.campaigns, views.call_queue, views.updated_runs)), statuses)
 
 
 def queue_stats(spark: SparkSession, source: str, target: str | None = None, *, as_of: Instant = SNAPSHOT) -> DataFrame:
@@ -232,20 +297,53 @@ def queue_stats(spark: SparkSession, source: str, target: str | None = None, *,
     ones.
     """
     warehouse = Warehouse(spark, source, target)
-    return campaigns.queue_stats(warehouse.read(CAMPAIGNS), warehouse.read(QUEUE), as_of)
+    return campaigns.queue_stats(warehouse.read(views.campaigns), warehouse.read(views.call_queue), as_of)
 
 
 def campaign_economics(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Work out each campaign's cost per transfer and what its retries cost and brought."""
     warehouse = Warehouse(spark, source, target)
-    runs = warehouse.spread(RUNS).where("campaign_id is not null")
-    return campaigns.economics(warehouse.read(CAMPAIGNS), warehouse.read(QUEUE), runs, costs_of(warehouse, runs))
+    runs = warehouse.spread(views.reviewed_runs).where("campaign_id is not null")
+    settings, queue = warehouse.read(views.campaign_settings), warehouse.read(views.call_queue)
+    return campaigns.economics(settings, queue, runs, costs_of(warehouse, runs))
+
+
+def export_contact_results(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    campaign_id: int | None = None,
+    rows_per_file: int = exports.ROWS_PER_FILE,
+) -> DataFrame:
+    """Give tenants their contact lists back with what came of each contact, as CSV files under ``contact_results``.
+
+    A row sums up all attempts to reach the contact: its calls, the last outcome, the variables that were learnt
+    and the cost. A rerun replaces its own files, and an export of one campaign leaves the others alone.
+    """
+    warehouse = Warehouse(spark, source, target)
+    wanted = F.isnotnull("campaign_id") if campaign_id is None else F.col("campaign_id") == campaign_id
+    queue, runs = warehouse.read(views.call_queue).where(wanted), warehouse.spread(views.reviewed_runs).where(wanted)
+    listed = exports.numbered_contacts(attempts.contact_results(queue, runs, costs_of(warehouse, runs)))
+    publish(warehouse, CONTACT_RESULT_FILES, exports.contact_files(listed, rows_per_file), "contact_results", wanted)
+    return listed.drop("position")
+
+
+def reconcile_dialling(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Check every attempt in the queue against its runs and the carriers' reports, with one ``finding`` each.
+
+    This exposes contacts that were rung twice, calls that never reached a carrier, and queue states that have
+    fallen behind.
+    """
+    warehouse = Warehouse(spark, source, target)
+    callbacks = carriers.statuses(warehouse.spread(WEBHOOKS))
+    return attempts.dialling_findings(warehouse.read(views.call_queue), warehouse.spread(views.updated_runs), callbacks)
 
 
 def calling_hours_audit(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Show for each campaign call whether it was placed at a local time that its schedule allows."""
     warehouse = Warehouse(spark, source, target)
-    return campaigns.calling_hours_audit(warehouse.read(RUNS), warehouse.read(CAMPAIGNS))
+    return campaigns.calling_hours_audit(warehouse.read(views.runs), warehouse.read(views.campaign_settings))
 
 
 def call_rate_audit(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -254,7 +352,7 @@ def call_rate_audit(spark: SparkSession, source: str, target: str | None = None)
     Carriers throttle accounts that dial too fast, so ``over_limit`` shows where the dialler overran.
     """
     warehouse = Warehouse(spark, source, target)
-    return limits.call_rates(warehouse.read(RUNS), warehouse.read(CAMPAIGNS))
+    return limits.call_rates(warehouse.read(views.runs), warehouse.read(views.campaign_settings))
 
 
 def concurrency_peaks(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -264,7 +362,8 @@ def concurrency_peaks(spark: SparkSession, source: str, target: str | None = Non
     """
     warehouse = Warehouse(spark, source, target)
     statuses = carriers.statuses(warehouse.spread(WEBHOOKS))
-    return limits.concurrency(warehouse.read(RUNS), warehouse.read(CAMPAIGNS), warehouse.read(ORGANIZATIONS), statuses)
+    runs, settings = warehouse.read(views.updated_runs), warehouse.read(views.campaign_settings)
+    return limits.concurrency(runs, settings, warehouse.read(ORGANIZATIONS), statuses)
 
 
 def failure_rate_window(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -274,8 +373,8 @@ def failure_rate_window(spark: SparkSession, source: str, target: str | None = N
     thresholds.
     """
     warehouse = Warehouse(spark, source, target)
-    outcomes = breaker.call_outcomes(carriers.statuses(warehouse.spread(WEBHOOKS)), warehouse.read(RUNS))
-    return breaker.failure_rates(outcomes, warehouse.read(CAMPAIGNS))
+    outcomes = breaker.call_outcomes(carriers.statuses(warehouse.spread(WEBHOOKS)), warehouse.read(views.runs))
+    return breaker.failure_rates(outcomes, warehouse.read(views.campaign_settings))
 
 
 def stuck_batches(
@@ -287,4 +386,4 @@ def stuck_batches(
     after_seconds: float = campaigns.STUCK_AFTER_SECONDS,
 ) -> DataFrame:
     """List the batches that a dialler took over five minutes to finish, or never did: signs of a lost worker."""
-    return campaigns.stuck_batches(Warehouse(spark, source, target).read(CAMPAIGNS), as_of, after_seconds)
+    return campaigns.stuck_batches(Warehouse(spark, source, target).read(views.campaign_settings), as_of, after_seconds)

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from callweave import views
 from callweave.operators import chats, contexts, conversations, events, metrics
-from callweave.sources.tables import DEFINITIONS, EVENTS, RUNS
+from callweave.sources.tables import EVENTS
 from callweave.sources.warehouse import Warehouse
 
 __all__ = [
@@ -36,7 +37,7 @@ def stamp_events(spark: SparkSession, source: str, target: str | None = None) ->
 
 def explode_run_logs(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Unpack the logs of runs from before the event streams, so that old calls can be analysed like new ones."""
-    return events.logged_entries(Warehouse(spark, source, target).spread(RUNS))
+    return events.logged_entries(Warehouse(spark, source, target).spread(views.updated_runs))
 
 
 def chat_session_events(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -44,7 +45,7 @@ def chat_session_events(spark: SparkSession, source: str, target: str | None = N
 
     ``backfill_conversations`` and ``review_stored_conversations`` build on these.
     """
-    return chats.session_events(Warehouse(spark, source, target).spread(RUNS)).drop("time_text")
+    return chats.session_events(Warehouse(spark, source, target).spread(views.runs)).drop("time_text")
 
 
 def conversation_table(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -92,7 +93,8 @@ def node_segments(spark: SparkSession, source: str, target: str | None = None) -
 def node_funnel(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Show where an agent version loses its callers: per step, the calls that came, stopped and were transferred."""
     warehouse = Warehouse(spark, source, target)
-    return metrics.node_funnel(warehouse.read(EVENTS), warehouse.read(RUNS), warehouse.spread(DEFINITIONS))
+    runs, definitions = warehouse.read(views.live_runs), warehouse.spread(views.definitions)
+    return metrics.node_funnel(warehouse.read(EVENTS), runs, definitions)
 
 
 def latency_percentiles(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -109,16 +111,17 @@ def version_scorecard(spark: SparkSession, source: str, target: str | None = Non
     The figures are its transfer rate, call length, latency, calls with errors and review score.
     """
     warehouse = Warehouse(spark, source, target)
-    return metrics.version_scorecard(warehouse.spread(RUNS), warehouse.read(DEFINITIONS), warehouse.read(EVENTS))
+    runs, definitions = warehouse.spread(views.reviewed_runs), warehouse.read(views.definitions)
+    return metrics.version_scorecard(runs, definitions, warehouse.read(EVENTS))
 
 
 def render_greetings(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Produce the first sentence of every call by filling its agent's greeting with the contact's values."""
     warehouse = Warehouse(spark, source, target)
-    return contexts.greetings(warehouse.spread(RUNS), warehouse.spread(DEFINITIONS))
+    return contexts.greetings(warehouse.spread(views.updated_runs), warehouse.spread(views.definitions))
 
 
 def enrich_inbound_context(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Let agents know who is calling, by laying the customer system's reply over each incoming call's context."""
     warehouse = Warehouse(spark, source, target)
-    return contexts.enriched_inbound(warehouse.read(RUNS), warehouse.read(EVENTS))
+    return contexts.enriched_inbound(warehouse.read(views.updated_runs), warehouse.read(EVENTS))

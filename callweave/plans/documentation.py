@@ -4,26 +4,45 @@ They read the stored pages and navigation files or, given a ``folder``, the file
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from callweave.operators import help_pages, help_search
 from callweave.operators.vector_search import search_requests
 from callweave.sources.files import text_files
-from callweave.sources.tables import EVENTS, WORKFLOWS, Table
+from callweave.sources.tables import EVENTS, WORKFLOWS, Snapshot
 from callweave.sources.warehouse import Warehouse
 
 __all__ = ["help_tree_counts", "index_help_pages", "search_help_pages", "split_help_sections"]
 
-HELP_PAGES = Table(
+HELP_PAGES = Snapshot(
     "help_pages",
     ("file_key",),
     """file_key string, organization_id bigint, path string, page_order int, breadcrumb array<string>,
     title string, hint string, aliases array<string>, content string""",
 )
-HELP_SECTIONS = Table(
+HELP_SECTIONS = Snapshot(
     "help_sections",
     ("file_key", "position"),
     "file_key string, position int, title string, slug string, level int, content string",
 )
+HELP_TOKENS = Snapshot(
+    "help_page_tokens",
+    ("file_key",),
+    """organization_id bigint, file_key string, page_order int, path string, title string, breadcrumb string,
+    hint string, aliases string, sections array<struct<slug: string, title: string, content: string>>""",
+)
+HELP_POSTINGS = Snapshot(
+    "help_postings",
+    ("file_key", "term"),
+    """organization_id bigint, term string, file_key string, page_order int, points int, page_points int,
+    best_section_points int, section_points array<struct<section: int, points: int>>""",
+)
+HELP_TERMS = Snapshot(
+    "help_terms",
+    ("organization_id", "term"),
+    """organization_id bigint, term string, page_count bigint, bound int, levels array<int>,
+    leaders array<struct<file_key: string, points: int>>""",
+)
 
 
 def _listed_pages(warehouse: Warehouse, folder: str | None) -> DataFrame:
@@ -32,17 +51,34 @@ def _listed_pages(warehouse: Warehouse, folder: str | None) -> DataFrame:
     )
 
 
+def _write_index(warehouse: Warehouse, pages: DataFrame) -> help_search.Index:
+    """The three tables share one load id, and the terms come last."""
+    load = warehouse.for_load()
+    tokenized = load.replace(HELP_TOKENS, help_search.tokenized_pages(pages))
+    postings = load.replace(HELP_POSTINGS, help_search.postings(tokenized))
+    return help_search.Index(tokenized, postings, load.replace(HELP_TERMS, help_search.term_statistics(postings)))
+
+
+def _saved_index(warehouse: Warehouse) -> help_search.Index | None:
+    """The last index that was written to its end."""
+    load_id = warehouse.loads(HELP_TERMS).agg(F.max("load_id")).first()[0] if warehouse.exists(HELP_TERMS) else None
+    tables = map(warehouse.loads, (HELP_TOKENS, HELP_POSTINGS, HELP_TERMS))
+    parts = (rows.where(F.col("load_id") == load_id).drop("load_id", "withdrawn") for rows in tables)
+    return help_search.Index(*parts) if load_id else None
+
+
 def index_help_pages(
     spark: SparkSession, source: str, target: str | None = None, *, folder: str | None = None
 ) -> DataFrame:
     """Prepare the documentation for search, as the tables ``help_pages`` and ``help_sections``.
 
     Only pages that the navigation lists are taken, each with the title, hint and aliases of its front
-    matter.
+    matter. The search index goes to ``help_page_tokens``, ``help_postings`` and ``help_terms``.
     """
     warehouse = Warehouse(spark, source, target)
     pages = warehouse.replace(HELP_PAGES, help_pages.catalogue(_listed_pages(warehouse, folder)))
     warehouse.replace(HELP_SECTIONS, help_pages.sections(pages))
+    _write_index(warehouse, pages)
     return pages.drop("content")
 
 
@@ -63,12 +99,13 @@ def search_help_pages(
 ) -> DataFrame:
     """Find the ``k`` help pages that best fit each question's words, and the section to open on each.
 
-    A catalogue that was written under the target is used as it is.
+    The index that is saved under the target is used as it is, and no page is read. Without one, or for a ``folder``,
+    the pages are indexed for this search alone.
     """
     warehouse = Warehouse(spark, source, target)
-    is_indexed = folder is None and warehouse.exists(HELP_PAGES)
-    pages = warehouse.read(HELP_PAGES) if is_indexed else help_pages.catalogue(_listed_pages(warehouse, folder))
-    return help_search.search(search_requests(warehouse.read(EVENTS), warehouse.read(WORKFLOWS)), pages, k)
+    index = None if folder else _saved_index(warehouse)
+    index = index or _write_index(Warehouse(spark, source), help_pages.catalogue(_listed_pages(warehouse, folder)))
+    return help_search.search(search_requests(warehouse.read(EVENTS), warehouse.read(WORKFLOWS)), index, k)
 
 
 def help_tree_counts(

@@ -2,17 +2,21 @@
 
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from callweave.amendments import INGESTED_DOCUMENTS, RETIRED_DOCUMENTS
+from callweave import views
 from callweave.models import EmbeddingModel, HashingEmbedder
 from callweave.operators import documents, inference, vector_index, vector_search
+from callweave.operators.scaling import among, id_ranges
 from callweave.sources.files import read_binary_files
 from callweave.sources.folders import materialize
-from callweave.sources.tables import DOCUMENT_REVISIONS, DOCUMENTS, EVENTS, WORKFLOWS, Table
-from callweave.sources.warehouse import IdRanges, Warehouse
+from callweave.sources.results import INGESTED_DOCUMENTS, RETIRED_DOCUMENTS
+from callweave.sources.tables import DOCUMENT_REVISIONS, DOCUMENTS, EVENTS, WORKFLOWS, Snapshot, Table
+from callweave.sources.warehouse import Warehouse
 
 __all__ = [
     "approximate_vector_search",
@@ -34,25 +38,36 @@ CHUNKS = Table(
     ("document_id", "position"),
     """document_id bigint, position int, chunk_index int, chunk_text string, contextualized_text string,
     embedding_model string, dimension int, embedding array<float>""",
-    "document_id",
 )
-DOCUMENT_HASHES = Table("document_hashes", DOCUMENTS.key, "document_id bigint, file_hash string", "document_id")
+DOCUMENT_HASHES = Table("document_hashes", DOCUMENTS.key, "document_id bigint, file_hash string")
 SAVED_VECTORS = Table("saved_vectors", ("text_hash",), inference.VECTOR_SCHEMA)
-INDEX_CENTRES = Table(
+INDEX_CENTRES = Snapshot(
     "vector_index_centres", (*vector_index.INDEX, "list_id"), f"{vector_index.CENTRE_SCHEMA}, training_id string"
 )
-INDEX_LISTS = Table("vector_index_lists", CHUNKS.key, f"{vector_index.LISTED_CHUNK_SCHEMA}, training_id string")
+UNINDEXED_CHUNKS = Table(
+    "unindexed_chunks", (*CHUNKS.key, "training_id"), f"{vector_index.LISTED_CHUNK_SCHEMA}, training_id string"
+)
+INDEX_LISTS = replace(UNINDEXED_CHUNKS, name="vector_index_lists", partition_by="list_id")
+INDEX_DIRECTORY = Table(
+    "vector_index_directory",
+    ("document_id", "training_id"),
+    f"{vector_index.DIRECTORY_SCHEMA}, training_id string, source_stamp bigint",
+)
 
+_DELETION_SCHEMA = "revision_id bigint, document_uuid string, organization_id bigint"
 _LIST_COLUMNS = ["document_id", "position", "embedding_model", "dimension", "list_id", "centre_similarity"]
 
 
-def _chunks(warehouse: Warehouse, fields: Sequence[str] = ()) -> DataFrame:
-    written = warehouse.read(CHUNKS) if warehouse.exists(CHUNKS) else None
-    return documents.stored_chunks(warehouse.read(DOCUMENTS), written, fields)
+def _chunks(warehouse: Warehouse, fields: Sequence[str] = (), where: Column | str = "true") -> DataFrame:
+    written = warehouse.read(CHUNKS).where(where) if warehouse.exists(CHUNKS) else None
+    return documents.stored_chunks(warehouse.read(views.documents).where(where), written, fields)
 
 
-def _vectors(warehouse: Warehouse) -> DataFrame:
-    return _chunks(warehouse, documents.VECTOR_FIELDS)
+def _vectors(warehouse: Warehouse, of_documents: DataFrame | None = None) -> DataFrame:
+    if of_documents is None:
+        return _chunks(warehouse, documents.VECTOR_FIELDS)
+    near = _chunks(warehouse, documents.VECTOR_FIELDS, id_ranges(of_documents, "document_id"))
+    return near.join(of_documents, "document_id", "left_semi")
 
 
 def _requests(warehouse: Warehouse) -> DataFrame:
@@ -83,11 +98,11 @@ def ingest_documents(
     Hashes are kept in ``document_hashes``, so a processed document is never hashed again.
     """
     warehouse = Warehouse(spark, source, target)
-    active, hashed = warehouse.read(DOCUMENTS).where("is_active"), warehouse.read(DOCUMENT_HASHES)
+    active, hashed = warehouse.read(views.documents).where("is_active"), warehouse.read(DOCUMENT_HASHES)
     is_done = F.expr("document_id = hashed_id") & ~documents.is_waiting()
     unread = active.join(hashed.selectExpr("document_id as hashed_id"), is_done, "left_anti")
     unread = materialize(unread.select("document_id"))
-    uploads = warehouse.read(DOCUMENTS, IdRanges.of(unread, "document_id")).join(unread, "document_id")
+    uploads = among(warehouse.read(views.documents), unread, "document_id")
     if folder is not None:
         files = read_binary_files(spark, folder, documents.MAX_BYTES)
         uploads = materialize(documents.with_uploaded_content(uploads, files))
@@ -110,13 +125,27 @@ def ingest_documents(
 
 
 def retire_documents(
-    spark: SparkSession, source: str, target: str | None = None, *, document_uuids: Sequence[str]
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    requests: DataFrame | Sequence[tuple[str, int]] | None = None,
 ) -> DataFrame:
-    """Take documents out of every search by marking them inactive, and return them. Nothing is deleted."""
+    """Carry out tenants' deletions by marking documents inactive, so that no search or retrieval returns them.
+
+    ``requests`` name a ``document_uuid`` and its ``organization_id``; by default they are the revisions that last left
+    a document inactive. Each gets a row with its outcome, and an unknown document fails no other. Nothing is deleted.
+    """
     warehouse = Warehouse(spark, source, target)
-    named = warehouse.read(DOCUMENTS).where("is_active").where(F.col("document_uuid").isin(*document_uuids))
-    warehouse.upsert(RETIRED_DOCUMENTS, named.withColumn("is_active", F.lit(False)))
-    return named.select("document_id", "document_uuid")
+    if requests is None:
+        requests = documents.deletion_requests(warehouse.read(DOCUMENT_REVISIONS))
+    elif not isinstance(requests, DataFrame):
+        requests = spark.createDataFrame([(None, *request) for request in requests], _DELETION_SCHEMA)
+    requests = materialize(requests.to(StructType.fromDDL(_DELETION_SCHEMA)))
+    outcomes = documents.retirements(requests, warehouse.read(views.documents), _chunks(warehouse))
+    retired = outcomes.where("outcome = 'retired'").selectExpr("document_id", "false as is_active")
+    warehouse.append(RETIRED_DOCUMENTS, retired.distinct())
+    return outcomes
 
 
 def chunk_documents(
@@ -128,7 +157,7 @@ def chunk_documents(
     overlap: int = 0,
 ) -> DataFrame:
     """Divide each document into pieces of up to ``max_tokens`` words, small enough to embed and to quote."""
-    return documents.cut_chunks(Warehouse(spark, source, target).read(DOCUMENTS), max_tokens, overlap)
+    return documents.cut_chunks(Warehouse(spark, source, target).read(views.documents), max_tokens, overlap)
 
 
 def embed_chunks(
@@ -169,7 +198,7 @@ def retrieve_passages(
     """
     warehouse = Warehouse(spark, source, target)
     requests, texts = materialize(_requests(warehouse)), _chunks(warehouse, documents.TEXT_FIELDS)
-    return vector_search.passages(requests, warehouse.read(DOCUMENTS), _vectors(warehouse), texts, k)
+    return vector_search.passages(requests, warehouse.read(views.documents), _vectors(warehouse), texts, k)
 
 
 def retrieval_stats(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -178,28 +207,53 @@ def retrieval_stats(spark: SparkSession, source: str, target: str | None = None)
     return vector_search.passage_stats(Warehouse(spark, source, target).read(EVENTS), found)
 
 
-def _save_lists(warehouse: Warehouse, listed: DataFrame, centres: DataFrame) -> DataFrame:
-    """Write the chunks so that a file holds few lists, and within a list a tenant's chunks lie together."""
-    one_list = [*vector_index.INDEX, "list_id"]
-    stamped = listed.withColumn("training_id", centres.agg(F.max("training_id")).scalar())
-    grouped = stamped.hint("rebalance", *one_list).sortWithinPartitions(*one_list, "organization_id")
-    return warehouse.replace(INDEX_LISTS, grouped)
+def _source_stamps(warehouse: Warehouse) -> DataFrame:
+    """For each active document, a number that changes whenever a file with its chunks is written. No chunk is read."""
+    files = warehouse.file_stamps(DOCUMENTS, "document_id").union(warehouse.file_stamps(CHUNKS, "document_id"))
+    stamps = files.distinct().groupBy("document_id").agg(F.bit_xor("file_stamp").alias("source_stamp"))
+    return stamps.join(warehouse.read(views.documents).where("is_active"), "document_id", "left_semi")
+
+
+@dataclass(frozen=True)
+class _SavedIndex:
+    """The rows of one training in the index tables, so that lists are never used with the centres of another."""
 
+    warehouse: Warehouse
+    training_id: str
+    centres: DataFrame
 
-def _train(warehouse: Warehouse, lists: int = vector_index.LISTS, seed: int = 0) -> DataFrame:
-    chunks = materialize(vector_search.comparable(_vectors(warehouse)))
-    learnt = vector_index.train(chunks, lists, seed).withColumn("training_id", F.lit(uuid.uuid4().hex))
-    centres = warehouse.replace(INDEX_CENTRES, learnt)
-    return _save_lists(warehouse, vector_index.assign(chunks, centres), centres)
+    @classmethod
+    def trained(cls, warehouse: Warehouse, lists: int = vector_index.LISTS, seed: int = 0) -> "_SavedIndex":
+        """A new index. Its centres are written last, and until then the one before it stays in use."""
+        stamps, chunks = _source_stamps(warehouse), materialize(vector_search.comparable(_vectors(warehouse)))
+        index = cls(warehouse, uuid.uuid4().hex, materialize(vector_index.train(chunks, lists, seed)))
+        index.save(materialize(vector_index.assign(chunks, index.centres)), stamps)
+        warehouse.replace(INDEX_CENTRES, index.centres.withColumn("training_id", F.lit(index.training_id)))
+        return index
 
+    @classmethod
+    def latest(cls, warehouse: Warehouse, seed: int = 0) -> "_SavedIndex":
+        """The index in use, which is trained first if there is none."""
+        centres = warehouse.read(INDEX_CENTRES)
+        saved = centres.select("training_id").first()
+        return cls(warehouse, saved.training_id, centres) if saved else cls.trained(warehouse, seed=seed)
 
-def _current_lists(warehouse: Warehouse, seed: int = 0) -> DataFrame:
-    """All present chunks in their lists under the saved centres, which are trained first if there are none."""
-    if not warehouse.exists(INDEX_CENTRES):
-        return _train(warehouse, seed=seed)
-    centres = warehouse.read(INDEX_CENTRES)
-    saved = warehouse.read(INDEX_LISTS).where(F.col("training_id") == centres.agg(F.max("training_id")).scalar())
-    return vector_index.current_lists(_vectors(warehouse), saved, centres)
+    def read(self, table: Table) -> DataFrame:
+        return self.warehouse.read(table).where(F.col("training_id") == self.training_id).drop("training_id")
+
+    def save(self, chunks: DataFrame, stamps: DataFrame) -> None:
+        """Make ``chunks`` all that the documents in ``stamps`` have in the index. Only differences are written."""
+        entries = stamps.join(vector_index.directory(chunks), "document_id", "left")
+        parts = chunks.where("list_id is not null"), chunks.where("list_id is null"), entries
+        training = F.lit(self.training_id).alias("training_id")
+        for table, rows in zip((INDEX_LISTS, UNINDEXED_CHUNKS, INDEX_DIRECTORY), parts, strict=True):
+            self.warehouse.upsert(table, rows.select("*", training), replacing=stamps.select("document_id", training))
+
+    def changed_documents(self) -> DataFrame:
+        """The documents that have come, gone or been written anew since they were indexed."""
+        indexed = self.read(INDEX_DIRECTORY).selectExpr("document_id", "source_stamp as indexed_stamp")
+        both = _source_stamps(self.warehouse).join(indexed, "document_id", "full")
+        return both.where("not source_stamp <=> indexed_stamp").select("document_id")
 
 
 def train_vector_index(
@@ -207,26 +261,32 @@ def train_vector_index(
 ) -> DataFrame:
     """Cluster the chunk vectors into ``lists``, so that a search can skip most of them. Returns each chunk's list.
 
-    Writes ``vector_index_centres``, and the chunks grouped by list to ``vector_index_lists``. Both carry
-    the id of their training, so lists are never used with the centres of another.
+    Writes ``vector_index_centres``, the chunks to ``vector_index_lists`` with a partition for each list, and which
+    lists each document is in to ``vector_index_directory``.
     """
-    return _train(Warehouse(spark, source, target), lists, seed).select(_LIST_COLUMNS)
+    return _SavedIndex.trained(Warehouse(spark, source, target), lists, seed).read(INDEX_LISTS).select(_LIST_COLUMNS)
 
 
 def update_vector_index(spark: SparkSession, source: str, target: str | None = None, *, seed: int = 0) -> DataFrame:
     """Carry revised documents into the saved index without training it again, and say what became of each chunk.
 
-    A document's latest row in ``kb_document_revisions`` is its new state. Only added and changed chunks are
-    compared with the centres. A chunk whose model and vector length have no index is reported without a list.
+    A document's latest row in ``kb_document_revisions`` is its new state. Documents that were ingested, retired
+    or exported anew are carried in too. Only added and changed chunks are compared with the centres and written. A
+    chunk whose model and vector length have no index is reported without a list, and kept in ``unindexed_chunks``.
     """
     warehouse = Warehouse(spark, source, target)
-    before = _current_lists(warehouse, seed)
-    centres, revised = warehouse.read(INDEX_CENTRES), documents.latest_revisions(warehouse.read(DOCUMENT_REVISIONS))
+    index, revised = _SavedIndex.latest(warehouse, seed), documents.latest_revisions(warehouse.read(DOCUMENT_REVISIONS))
+    touched = index.changed_documents().union(revised.select("document_id")).distinct()
+    touched = materialize(touched.join(_source_stamps(warehouse), "document_id", "left"))
+    saved = index.read(INDEX_LISTS).union(index.read(UNINDEXED_CHUNKS))
+    known = materialize(among(saved, touched, "document_id"))
+
+    before = vector_index.current_lists(_vectors(warehouse, touched), known, index.centres)
     new_chunks = documents.stored_chunks(revised, fields=documents.VECTOR_FIELDS)
-    relisted = vector_index.current_lists(new_chunks, before, centres)
-    after = relisted.union(before.join(revised, "document_id", "left_anti").select(relisted.columns))
-    _save_lists(warehouse, after.where("list_id is not null"), centres)
-    return vector_index.list_changes(before, after, centres)
+    relisted = vector_index.current_lists(new_chunks, known, index.centres)
+    after = materialize(relisted.unionByName(before.join(revised, "document_id", "left_anti")))
+    index.save(after, touched)
+    return vector_index.list_changes(before, after, saved.join(touched, "document_id", "left_anti"), index.centres)
 
 
 def approximate_vector_search(
@@ -240,10 +300,18 @@ def approximate_vector_search(
 ) -> DataFrame:
     """Answer each search from the nearest lists only, which misses few of the best chunks and reads far fewer.
 
-    The index saved under the target is reused, and trained first if there is none. Chunks that are new or
-    changed since are assigned to its lists on the way. Each request reads its ``probes`` nearest lists, and
-    further ones until it has ``min_candidates`` chunks.
+    The index saved under the target is reused, and trained first if there is none. Each request visits its
+    ``probes`` nearest lists, and further ones until it has ``min_candidates`` chunks. Vectors are read only from
+    visited lists and from documents that have changed since the index was last updated.
     """
     warehouse = Warehouse(spark, source, target)
-    listed = _current_lists(warehouse)
-    return vector_index.search(_requests(warehouse), listed, warehouse.read(INDEX_CENTRES), k, probes, min_candidates)
+    index = _SavedIndex.latest(warehouse)
+    changed = materialize(index.changed_documents())
+    tables = INDEX_LISTS, UNINDEXED_CHUNKS, INDEX_DIRECTORY
+    saved, others, directory = (index.read(table).join(changed, "document_id", "left_anti") for table in tables)
+    if not changed.isEmpty():
+        fresh = vector_index.current_lists(_vectors(warehouse, changed), saved.limit(0), index.centres)
+        others = others.unionByName(fresh)
+        directory = directory.drop("source_stamp").union(vector_index.directory(fresh))
+    routes = vector_index.route(_requests(warehouse), directory, index.centres, probes, max(k, min_candidates))
+    return vector_index.search(routes, vector_index.on_routes(saved, routes).unionByName(others), k)

@@ -5,15 +5,16 @@ They read the stored count and override files or, given a ``folder``, the files
 
 from pyspark.sql import DataFrame, SparkSession
 
+from callweave import views
 from callweave.operators import names
 from callweave.sources.files import text_files
-from callweave.sources.tables import QUEUE, Table
+from callweave.sources.tables import Snapshot
 from callweave.sources.warehouse import Warehouse
 
 __all__ = ["build_name_model", "contact_salutations"]
 
-NAME_MODEL = Table("name_model", ("name",), "name string, male_count bigint, female_count bigint, confidence double")
-NAME_MODEL_SUMMARY = Table(
+NAME_MODEL = Snapshot("name_model", ("name",), "name string, male_count bigint, female_count bigint, confidence double")
+NAME_MODEL_SUMMARY = Snapshot(
     "name_model_summary", (), "file_count bigint, name_count bigint, confident_name_count bigint", file_format="json"
 )
 
@@ -42,4 +43,4 @@ def contact_salutations(
     warehouse = Warehouse(spark, source, target)
     model = names.name_model(text_files(warehouse, "name_counts", folder))
     given = names.overrides(text_files(warehouse, "name_overrides", folder))
-    return names.salutations(warehouse.spread(QUEUE), model, given, min_confidence)
+    return names.salutations(warehouse.spread(views.call_queue), model, given, min_confidence)

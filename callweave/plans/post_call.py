@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callweave.amendments import RUN_CLOSURES, RUN_COSTS, STORED_TRANSCRIPTS, TRANSCRIPTS
+from callweave import views
 from callweave.functions.columns import zero_filled
 from callweave.functions.times import Instant
 from callweave.models import LanguageModel
@@ -17,7 +17,8 @@ from callweave.plans import billing
 from callweave.plans.reviews import REVIEW_DECISIONS, STAND_IN, review
 from callweave.sources.files import write_text_files
 from callweave.sources.folders import materialize
-from callweave.sources.tables import DEFINITIONS, EVENTS, RUNS, WORKFLOWS, Table
+from callweave.sources.results import RUN_CLOSURES, RUN_COSTS, STORED_TRANSCRIPTS, TRANSCRIPTS
+from callweave.sources.tables import EVENTS, WORKFLOWS, Log, Table
 from callweave.sources.warehouse import RecentCalls, Warehouse
 
 __all__ = ["backfill_conversations", "close_calls", "complete_runs", "export_transcripts", "webhook_outbox"]
@@ -29,21 +30,19 @@ EVENT_LOGS = Table(
     node_id string, node_name string, final boolean, text string, function_name string, tool_call_id string,
     arguments string, result string, ttfb_seconds double, latency_seconds double, model string, error string,
     fatal boolean""",
-    "run_id",
 )
 STORED_METRICS = Table(
     "stored_conversation_metrics",
     ("run_id",),
     """run_id bigint, source string, event_count bigint, turn_count int, avg_latency_seconds double,
     max_latency_seconds double, avg_ttfb_seconds double""",
-    "run_id",
 )
-DISPOSITION_CODES = Table(
+DISPOSITION_CODES = Log(
     "workflow_dispositions",
     ("workflow_id", "disposition"),
     "workflow_id bigint, disposition string, first_run_id bigint, first_seen_at timestamp",
 )
-OUTBOX = Table(
+OUTBOX = Log(
     "webhook_outbox",
     ("run_id", "node_id"),
     "run_id bigint, node_id string, url string, method string, headers string, body string",
@@ -60,7 +59,7 @@ def close_calls(
     codes that a workflow has not had before are added to ``workflow_dispositions``.
     """
     warehouse = RecentCalls(spark, source, target, since)
-    calls = warehouse.spread(RUNS)
+    calls = warehouse.spread(views.live_runs)
     logs = warehouse.upsert(EVENT_LOGS, lifecycle.event_logs(warehouse.read(EVENTS), calls))
     closed = warehouse.upsert(RUN_CLOSURES, lifecycle.closed_runs(calls, logs))
     warehouse.insert_absent(DISPOSITION_CODES, runs.first_uses(calls.join(closed, "run_id", "left_semi")))
@@ -97,7 +96,7 @@ def backfill_conversations(
     ``export_transcripts``, and metrics in ``stored_conversation_metrics``. A rerun replaces what has changed.
     """
     warehouse = RecentCalls(spark, source, target, since)
-    summaries = materialize(metrics.stored_summaries(chats.stored_events(warehouse.spread(RUNS))))
+    summaries = materialize(metrics.stored_summaries(chats.stored_events(warehouse.spread(views.updated_runs))))
     _store_transcripts(warehouse, STORED_TRANSCRIPTS, summaries.where("line_count > 0"))
     warehouse.upsert(STORED_METRICS, summaries)
     return summaries
@@ -105,7 +104,7 @@ def backfill_conversations(
 
 def _fill_outbox(warehouse: Warehouse) -> None:
     requests = contexts.webhook_requests(
-        warehouse.spread(RUNS), warehouse.read(WORKFLOWS), warehouse.spread(DEFINITIONS)
+        warehouse.spread(views.whole_runs), warehouse.read(WORKFLOWS), warehouse.spread(views.definitions)
     )
     warehouse.insert_absent(OUTBOX, requests)
 
@@ -159,7 +158,7 @@ def complete_runs(
     that have no cost yet are settled too, so the ledger is always whole.
     """
     warehouse = RecentCalls(spark, source, target, since)
-    finished = runs.completed(warehouse.read(RUNS))
+    finished = runs.completed(warehouse.read(views.live_runs))
     texts = conversations.transcripts(warehouse.read(EVENTS)).join(finished, "run_id", "left_semi")
     stages = (
         lambda: _store_transcripts(warehouse, TRANSCRIPTS, texts, report_errors=True),

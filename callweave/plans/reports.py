@@ -1,5 +1,7 @@
 """Jobs that load, search, list and export runs."""
 
+import hashlib
+import json
 from collections.abc import Mapping
 from dataclasses import replace
 from datetime import date
@@ -10,12 +12,13 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callweave import views
 from callweave.functions.times import Instant
 from callweave.operators import daily, exports, filters, listings, runs
 from callweave.operators.filters import Filters
 from callweave.sources import files
-from callweave.sources.tables import CAMPAIGNS, DOCUMENTS, ORGANIZATIONS, QUEUE, RUNS, WORKFLOWS, Table
-from callweave.sources.warehouse import Warehouse
+from callweave.sources.tables import ORGANIZATIONS, RUNS, WORKFLOWS, Snapshot, Table
+from callweave.sources.warehouse import View, Warehouse
 
 __all__ = [
     "daily_report",
@@ -35,7 +38,7 @@ __all__ = [
     "workflow_counts",
 ]
 
-TYPED_RUNS = Table(
+TYPED_RUNS = Snapshot(
     "typed_runs",
     RUNS.key,
     f"""{RUNS.schema}, organization_id bigint, disposition string, call_tags array<string>, phone_number string,
@@ -43,7 +46,7 @@ TYPED_RUNS = Table(
     bad_duration boolean, issues array<string>, run_date date""",
     partition_by="run_date",
 )
-DAILY_REPORTS = Table(
+DAILY_REPORTS = Snapshot(
     "daily_reports",
     ("organization_id", "report_date", "section", "position"),
     """organization_id bigint, report_date date, section string, position int, label string, run_count bigint,
@@ -84,11 +87,11 @@ SAVED_SEARCHES = {
 }
 
 
-def _calls(warehouse: Warehouse, ingested: bool) -> DataFrame:
-    """The current runs or, if ``ingested``, those of ``ingest_runs``, which need no parsing and prune by date."""
+def _calls(warehouse: Warehouse, view: View, ingested: bool) -> DataFrame:
+    """A view's runs or, if ``ingested``, those of ``ingest_runs``, which need no parsing and prune by date."""
     if ingested and not warehouse.exists(TYPED_RUNS):
         raise FileNotFoundError(f"No runs have been ingested under {warehouse.target}.")
-    return warehouse.read(TYPED_RUNS) if ingested else warehouse.spread(RUNS)
+    return warehouse.read(TYPED_RUNS) if ingested else warehouse.spread(view)
 
 
 def _variant(name: str, workflow_id: int | None, timezone: str | None) -> str:
@@ -97,6 +100,12 @@ def _variant(name: str, workflow_id: int | None, timezone: str | None) -> str:
     return name + of_workflow + ("" if timezone is None else f"_in_{quote(timezone, safe='')}")
 
 
+def _selection(*conditions) -> str:
+    """What sets apart the outputs of an export that leaves runs out; nothing for a full one."""
+    digest = hashlib.sha256(json.dumps(conditions, sort_keys=True, default=str).encode()).hexdigest()
+    return f"_selection_{digest[:12]}" if any(conditions) else ""
+
+
 def _having(**wanted) -> Column:
     """Whether a row has these column values; a None stands for any."""
     return reduce(and_, (F.col(name) == value for name, value in wanted.items() if value is not None), F.lit(True))
@@ -112,8 +121,8 @@ def ingest_runs(
     Loading one ``run_date`` replaces only that date.
     """
     warehouse = Warehouse(spark, source, target)
-    typed = runs.typed_runs(warehouse.spread(RUNS), warehouse.read(WORKFLOWS))
-    loaded = warehouse.replace_dates(TYPED_RUNS, typed, only=run_date)
+    typed = runs.typed_runs(warehouse.spread(views.whole_runs), warehouse.read(WORKFLOWS))
+    loaded = warehouse.replace(TYPED_RUNS, typed, only=run_date)
     warehouse.upsert(RUN_ISSUES, loaded.withColumn("issue", F.explode("issues")), replacing=loaded.select("run_date"))
     return loaded.select("run_id", "organization_id", "run_date", "is_completed", *runs.TYPED_FIELDS)
 
@@ -135,10 +144,10 @@ def daily_report(
     own. With ``ingested``, the runs are read from ``typed_runs``.
     """
     warehouse = Warehouse(spark, source, target)
-    calls = _calls(warehouse, ingested).where(_having(workflow_id=workflow_id))
+    calls = _calls(warehouse, views.live_runs, ingested).where(_having(workflow_id=workflow_id))
     name = _variant(DAILY_REPORTS.name, workflow_id, timezone)
     by_day = daily.local_runs(calls, warehouse.read(WORKFLOWS), warehouse.read(ORGANIZATIONS), report_date, timezone)
-    return warehouse.replace_dates(replace(DAILY_REPORTS, name=name), daily.report(by_day), only=report_date)
+    return warehouse.replace(replace(DAILY_REPORTS, name=name), daily.report(by_day), only=report_date)
 
 
 def export_daily_run_detail(
@@ -159,7 +168,7 @@ def export_daily_run_detail(
     tenant leaves all other files alone. One for a single workflow or another zone has a folder of its own.
     """
     warehouse = Warehouse(spark, source, target)
-    calls = warehouse.spread(RUNS).where(_having(workflow_id=workflow_id))
+    calls = warehouse.spread(views.live_runs).where(_having(workflow_id=workflow_id))
     if organization_id is not None:
         calls = runs.scope_to_organization(calls, warehouse.read(WORKFLOWS), organization_id)
     detail = daily.run_detail(calls, warehouse.read(WORKFLOWS), warehouse.read(ORGANIZATIONS), report_date, timezone)
@@ -192,20 +201,28 @@ def export_run_reports(
 
     Each lists its runs from ``start`` to ``end`` that meet ``run_filters``, newest first, with a column per
     extracted variable. A ``scope`` of ``campaign``, ``workflow`` or ``organization`` exports only that kind
-    of report, and with a ``scope_id`` only that one, leaving all other files alone.
+    of report, and with a ``scope_id`` only that one, leaving all other files alone. Each choice of dates and
+    filters has a folder of its own, ``run_reports_selection_<digest>``.
     """
     if scope is None and scope_id is not None:
         raise ValueError("A scope_id needs its scope.")
     warehouse = Warehouse(spark, source, target)
-    workflows, calls = warehouse.read(WORKFLOWS), filters.created_between(warehouse.spread(RUNS), start, end)
+    workflows = warehouse.read(WORKFLOWS)
+    calls = filters.created_between(warehouse.spread(views.settled_runs), start, end)
     if scope_id is not None and scope == "organization":
         calls = runs.scope_to_organization(calls, workflows, scope_id)
     elif scope_id is not None:
         calls = calls.where(F.col(f"{scope}_id") == scope_id)
     scopes = exports.SCOPES if scope is None else (scope,)
     reports = exports.run_reports(filters.matching_runs(calls, run_filters), workflows, scopes)
-    replaced = _having(scope=scope, scope_id=scope_id)
-    files.publish(warehouse, REPORT_FILES, exports.report_files(reports, rows_per_file), "run_reports", replaced)
+    selection = _selection(run_filters, start, end)
+    files.publish(
+        warehouse,
+        replace(REPORT_FILES, name=REPORT_FILES.name + selection),
+        exports.report_files(reports, rows_per_file),
+        f"run_reports{selection}",
+        _having(scope=scope, scope_id=scope_id),
+    )
     return reports.select(
         "scope",
         "scope_id",
@@ -235,7 +252,7 @@ def filter_runs(
     Each search is a JSON list of filters, and gives one row per call that meets all of them. With
     ``ingested``, the runs are read from ``typed_runs``.
     """
-    return filters.search_runs(_calls(Warehouse(spark, source, target), ingested), searches)
+    return filters.search_runs(_calls(Warehouse(spark, source, target), views.settled_runs, ingested), searches)
 
 
 def page_runs(
@@ -249,13 +266,18 @@ def page_runs(
     descending: bool = True,
     limit: int = listings.PAGE_SIZE,
     offset: int = 0,
+    after: listings.Cursor | None = None,
 ) -> DataFrame:
-    """One page of the calls that meet a filter list, of one tenant or all, with their full count."""
+    """One page of the calls that meet a filter list, of one tenant or all, with their full count.
+
+    ``after`` is the sort value and the id of the last call on the page before. Unlike an ``offset``, it costs
+    the same at any depth, and new calls do not shift the pages.
+    """
     warehouse = Warehouse(spark, source, target)
-    calls = filters.matching_runs(warehouse.read(RUNS), run_filters)
+    calls = filters.matching_runs(warehouse.read(views.settled_runs), run_filters)
     if organization_id is not None:
         calls = runs.scope_to_organization(calls, warehouse.read(WORKFLOWS), organization_id)
-    return listings.page_of_runs(calls, sort_by, descending, limit, offset).selectExpr(
+    return listings.page_of_runs(calls, sort_by, descending, limit, offset, after).selectExpr(
         "run_id", "workflow_id", "campaign_id", "created_at", "cost_seconds as duration_seconds", "total_count"
     )
 
@@ -267,7 +289,7 @@ def list_all_runs(spark: SparkSession, source: str, target: str | None = None) -
     left out.
     """
     warehouse = Warehouse(spark, source, target)
-    return listings.all_runs(warehouse.read(RUNS), warehouse.read(WORKFLOWS), warehouse.read(ORGANIZATIONS))
+    return listings.all_runs(warehouse.read(views.runs), warehouse.read(WORKFLOWS), warehouse.read(ORGANIZATIONS))
 
 
 def page_runs_by_duration(spark: SparkSession, source: str, target: str | None = None, *, pages: int = 2) -> DataFrame:
@@ -276,7 +298,7 @@ def page_runs_by_duration(spark: SparkSession, source: str, target: str | None =
     Gives the first ``pages`` of its runs from the shortest and from the longest, and how many runs it
     has.
     """
-    return listings.pages_by_duration(Warehouse(spark, source, target).spread(RUNS), pages)
+    return listings.pages_by_duration(Warehouse(spark, source, target).spread(views.settled_runs), pages)
 
 
 def workflow_counts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -285,13 +307,13 @@ def workflow_counts(spark: SparkSession, source: str, target: str | None = None)
     They are its agents in all, per status and (active ones) per folder, and the runs of each agent.
     """
     warehouse = Warehouse(spark, source, target)
-    return listings.workflow_counts(warehouse.read(WORKFLOWS), warehouse.read(RUNS))
+    return listings.workflow_counts(warehouse.read(WORKFLOWS), warehouse.read(views.runs))
 
 
 def list_campaigns(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """List each tenant's campaigns, newest first, with their agent and their dialled attempts."""
     warehouse = Warehouse(spark, source, target)
-    return listings.campaign_list(warehouse.read(CAMPAIGNS), warehouse.read(WORKFLOWS), warehouse.read(QUEUE))
+    return listings.campaign_list(*map(warehouse.read, (views.campaigns, WORKFLOWS, views.call_queue)))
 
 
 def list_documents(
@@ -303,7 +325,7 @@ def list_documents(
     page_size: int = listings.PAGE_SIZE,
 ) -> DataFrame:
     """The first page of each tenant's knowledge-base documents, or of those with one processing ``status``."""
-    documents = Warehouse(spark, source, target).read(DOCUMENTS)
+    documents = Warehouse(spark, source, target).read(views.documents)
     if status is not None:
         documents = documents.where(F.col("processing_status") == status)
     return listings.document_pages(documents, page_size)
@@ -311,7 +333,7 @@ def list_documents(
 
 def latest_campaigns(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Find each tenant's newest campaign, whose settings are offered for its next one."""
-    return listings.latest_campaigns(Warehouse(spark, source, target).read(CAMPAIGNS))
+    return listings.latest_campaigns(Warehouse(spark, source, target).read(views.campaigns))
 
 
 def map_dispositions(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -320,7 +342,8 @@ def map_dispositions(spark: SparkSession, source: str, target: str | None = None
     Tenants edit their maps, so ``changed`` marks the calls whose stored code is missing or out of date.
     """
     warehouse = Warehouse(spark, source, target)
-    return runs.map_dispositions(warehouse.spread(RUNS), warehouse.read(WORKFLOWS), warehouse.read(ORGANIZATIONS))
+    calls = warehouse.spread(views.live_runs)
+    return runs.map_dispositions(calls, warehouse.read(WORKFLOWS), warehouse.read(ORGANIZATIONS))
 
 
 def disposition_catalog(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -328,9 +351,9 @@ def disposition_catalog(spark: SparkSession, source: str, target: str | None = N
 
     Codes are numbered by their first use, so later calls never reorder the list.
     """
-    return runs.disposition_catalog(Warehouse(spark, source, target).spread(RUNS))
+    return runs.disposition_catalog(Warehouse(spark, source, target).spread(views.live_runs))
 
 
 def latest_run_per_call(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Resolve each carrier call id to one run. Carriers reuse their ids, so the newest run counts."""
-    return runs.latest_run_per_call(Warehouse(spark, source, target).spread(RUNS))
+    return runs.latest_run_per_call(Warehouse(spark, source, target).spread(views.live_runs))

@@ -5,20 +5,21 @@ in ``model_replies`` before anything is made of them, so a restart asks only wha
 """
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callweave import amendments
+from callweave import views
 from callweave.functions import strings
 from callweave.functions.times import Instant
 from callweave.models import KeywordModel, LanguageModel
 from callweave.operators import annotations, chats, conversations, extraction, inference, metrics, reviews
 from callweave.operators.scaling import lookup, top_per_group
+from callweave.sources import results
 from callweave.sources.folders import materialize
-from callweave.sources.tables import DEFINITIONS, EVENTS, RUNS, Table
+from callweave.sources.tables import DEFINITIONS, EVENTS, Log, Snapshot, Table
 from callweave.sources.warehouse import RecentCalls, Warehouse
 
 __all__ = [
@@ -34,26 +35,24 @@ __all__ = [
 
 STAND_IN = KeywordModel()
 
-MODEL_REPLIES = Table("model_replies", ("prompt_hash", "attempt"), f"{inference.REPLY_SCHEMA}, attempt string")
-PRIOR_SUMMARIES = Table(
+MODEL_REPLIES = Log("model_replies", ("prompt_hash", "attempt"), f"{inference.REPLY_SCHEMA}, attempt string")
+PRIOR_SUMMARIES = Snapshot(
     "prior_conversation_summaries",
     ("run_id", "position"),
-    "run_id bigint, position int, node_id string, prior_transcript string, summary string, error string",
+    "run_id bigint, position int, node_id string, previous_transcript string, summary string, error string",
 )
 REVIEW_DECISIONS = Table(
     "review_decisions",
     ("run_id", "qa_node_id"),
     """run_id bigint, qa_node_id string, skip_reason string, sample_rate int, sampled boolean, is_reviewed boolean,
     definition_id bigint, created_at timestamp""",
-    "run_id",
 )
 CALL_REVIEWS = Table(
     "call_reviews",
     ("run_id", "qa_node_id", "position"),
     """run_id bigint, qa_node_id string, position int, node_id string, transcript string, sampled boolean,
     tags array<string>, score double, summary string, sentiment string, error string,
-    node_name string, prompt_tokens bigint, completion_tokens bigint""",
-    "run_id",
+    summary_error string, node_name string, prompt_tokens bigint, completion_tokens bigint""",
 )
 STORED_DECISIONS = replace(REVIEW_DECISIONS, name="stored_review_decisions")
 STORED_REVIEWS = replace(CALL_REVIEWS, name="stored_conversation_reviews")
@@ -75,46 +74,65 @@ def _live_segments(warehouse: Warehouse, due: DataFrame) -> DataFrame:
 
 
 def _stored_segments(warehouse: Warehouse, due: DataFrame) -> DataFrame:
-    due_runs = warehouse.spread(RUNS).join(due, "run_id", "left_semi")
+    due_runs = warehouse.spread(views.updated_runs).join(due, "run_id", "left_semi")
     return metrics.stored_segment_transcripts(chats.stored_events(due_runs))
 
 
-LIVE_CALLS = ReviewKind(_live_segments, REVIEW_DECISIONS, CALL_REVIEWS, amendments.RUN_REVIEWS, "CallReview")
+LIVE_CALLS = ReviewKind(_live_segments, REVIEW_DECISIONS, CALL_REVIEWS, results.RUN_REVIEWS, "CallReview")
 STORED_CONVERSATIONS = ReviewKind(
-    _stored_segments, STORED_DECISIONS, STORED_REVIEWS, amendments.STORED_RUN_REVIEWS, "StoredReview"
+    _stored_segments, STORED_DECISIONS, STORED_REVIEWS, results.STORED_RUN_REVIEWS, "StoredReview"
 )
 
 
-def _answered(warehouse: Warehouse, model: LanguageModel, rows: DataFrame, **prompts: Column) -> DataFrame:
-    """``rows`` with the model's answer to each of the named ``prompts``, asking only unsaved ones."""
-    rows = materialize(rows)
-    asked = rows.select(F.explode(F.array(*prompts.values())).alias("prompt"))
+def _answered(
+    warehouse: Warehouse, model: LanguageModel, rows: DataFrame, calls: list[str] | None = None, **prompts: Column
+) -> DataFrame:
+    """``rows`` with the model's answer to each of the named ``prompts``, asking only unsaved ones.
+
+    If the rows are segments, whose ``calls`` these columns tell apart, each also gets the summary ``of_prior``.
+    """
     attempt = F.lit(uuid.uuid4().hex)
-    for replies in inference.ask(asked, model, warehouse.read(MODEL_REPLIES)):
-        warehouse.append(MODEL_REPLIES, replies.withColumn("attempt", attempt))
-    # Earlier failures were asked again, and jobs that ran side by side may have saved the same reply.
-    saved = warehouse.read(MODEL_REPLIES).where(F.isnull("error") | (F.col("attempt") == attempt))
-    answers = top_per_group(saved, ["prompt_hash"], ["error", "attempt"], 1, "place").drop("attempt", "place")
-    for name, prompt in prompts.items():
-        rows = inference.with_answer(rows, prompt, model, answers, name)
+
+    def save(waves: Iterator[DataFrame]) -> None:
+        for replies in waves:
+            warehouse.append(MODEL_REPLIES, replies.withColumn("attempt", attempt))
+
+    rows = materialize(inference.chained(rows, reviews.prior_prompt(), model, calls, "position") if calls else rows)
+    # Many calls open alike, so the first links of their chains are asked like any other prompt.
+    openings = [F.when(F.col("link.is_first"), F.col("link.prompt"))] if calls else []
+    asked = rows.select(F.explode(F.array(*prompts.values(), *openings)).alias("prompt"))
+    save(inference.ask(asked, model, warehouse.read(MODEL_REPLIES)))
+    hashes = {name: inference.prompt_hash(model, prompt) for name, prompt in prompts.items()}
+
+    def answers() -> DataFrame:
+        # Earlier failures were asked again, and jobs that ran side by side may have saved the same reply.
+        saved = warehouse.read(MODEL_REPLIES).where(F.isnull("error") | (F.col("attempt") == attempt))
+        return top_per_group(saved, ["prompt_hash"], ["error", "attempt", "reply"], 1, "place").drop("attempt", "place")
+
+    if calls:
+        save(inference.ask_in_turn(rows, model, answers(), calls, "position"))
+        hashes["of_prior"] = F.col("link.prompt_hash")
+    for name, prompt_hash in hashes.items():
+        rows = inference.with_answer(rows, prompt_hash, answers(), name)
     return rows
 
 
 def review(warehouse: Warehouse, model: LanguageModel, seed: int, kind: ReviewKind = LIVE_CALLS) -> DataFrame:
     """Grade the runs that are due, store the verdicts for them, and return the graded segments."""
-    runs, definitions = warehouse.spread(RUNS), warehouse.spread(DEFINITIONS)
+    runs, definitions = warehouse.spread(views.reviewed_runs), warehouse.spread(views.definitions)
     nodes = materialize(reviews.review_nodes(definitions))
     undecided = warehouse.upsert(kind.decisions, reviews.eligibility(runs, nodes, seed)).where("not is_reviewed")
     due = undecided.where("skip_reason is null")
     spoken = kind.segments(warehouse, due).join(due, "run_id")
     segments = lookup(spoken, reviews.node_descriptions(definitions), ["definition_id", "node_id"], "left")
-    of_node, of_prior = (F.when(F.col("sampled"), prompt) for prompt in (reviews.node_prompt(), reviews.prior_prompt()))
-    summarized = _answered(warehouse, model, segments, of_node=of_node, of_prior=of_prior)
+    if_sampled = {name: F.when(F.col("sampled"), F.col(name)) for name in ("request", "previous_transcript")}
+    segments = segments.withColumns(if_sampled)
+    summarized = _answered(warehouse, model, segments, ["run_id", "qa_node_id"], of_node=reviews.node_prompt())
     answered = _answered(warehouse, model, reviews.review_prompts(summarized, nodes), answer=F.col("prompt"))
     graded = warehouse.upsert(kind.grades, reviews.grades(answered))
     stored = warehouse.read(kind.verdicts)
     warehouse.upsert(kind.verdicts, reviews.with_reviews(stored, undecided, graded, model.name, kind.processor))
-    return graded.drop("node_name", "prompt_tokens", "completion_tokens")
+    return graded.drop("summary_error", "node_name", "prompt_tokens", "completion_tokens")
 
 
 def qa_eligibility(spark: SparkSession, source: str, target: str | None = None, *, seed: int = 0) -> DataFrame:
@@ -124,7 +142,8 @@ def qa_eligibility(spark: SparkSession, source: str, target: str | None = None,
     ``sampled``.
     """
     warehouse = Warehouse(spark, source, target)
-    decided = reviews.eligibility(warehouse.spread(RUNS), reviews.review_nodes(warehouse.spread(DEFINITIONS)), seed)
+    nodes = reviews.review_nodes(warehouse.spread(views.definitions))
+    decided = reviews.eligibility(warehouse.spread(views.reviewed_runs), nodes, seed)
     return decided.select("run_id", "qa_node_id", "skip_reason", "sample_rate", "sampled")
 
 
@@ -141,7 +160,8 @@ def review_calls(
 
     The review node's prompt is filled with the step's transcript and metrics, a summary of what the
     step is for, and one of what was said before it. Results and their tags go into the runs'
-    annotations. A failed model call gives a row with an ``error``, not a failed job.
+    annotations. A failed model call gives a row with an ``error``, not a failed job. A grade that had to do
+    without a summary says so in the ``summary_error`` of ``call_reviews``.
     """
     return review(RecentCalls(spark, source, target, since), model, seed)
 
@@ -170,12 +190,12 @@ def summarize_nodes(
     A step whose request failed has an empty summary here and is not stored, so it is asked again.
     """
     warehouse = Warehouse(spark, source, target)
-    definitions = warehouse.spread(DEFINITIONS)
+    definitions = warehouse.spread(views.definitions)
     unsummarized = reviews.node_descriptions(definitions).where("request is not null")
     answered = _answered(warehouse, model, unsummarized, answer=reviews.node_prompt())
     answered = answered.withColumn("summary", strings.or_empty("answer.reply"))
     summarized = reviews.with_node_summaries(definitions, answered.where("answer.error is null"))
-    warehouse.amend(amendments.SUMMARIZED_GRAPHS, summarized)
+    views.store_edits(warehouse, results.SUMMARIZED_GRAPHS, summarized, DEFINITIONS)
     return answered.select("definition_id", "node_id", "request", "summary")
 
 
@@ -184,13 +204,14 @@ def summarize_prior_conversation(
 ) -> DataFrame:
     """Condense for each step of a call everything said before it, so that the step can be graded on its own.
 
-    A call's first step has nothing before it and gives no row. Writes ``prior_conversation_summaries``.
+    Summaries roll: each is made from the one before it and the ``previous_transcript``, so every word is sent
+    once however many steps follow. A call's first step has nothing before it and gives no row. Writes
+    ``prior_conversation_summaries``.
     """
     warehouse = Warehouse(spark, source, target)
-    later_steps = metrics.segment_transcripts(warehouse.read(EVENTS)).where("prior_transcript is not null")
-    later_steps = later_steps.select("run_id", "position", "node_id", "prior_transcript")
-    answered = _answered(warehouse, model, later_steps, answer=reviews.prior_prompt())
-    summaries = answered.select(*later_steps.columns, strings.or_empty("answer.reply").alias("summary"), "answer.error")
+    later_steps = metrics.segment_transcripts(warehouse.read(EVENTS)).where("previous_transcript is not null")
+    answered = _answered(warehouse, model, later_steps.drop("transcript"), ["run_id"])
+    summaries = answered.withColumns({"summary": strings.or_empty("of_prior.reply"), "error": F.col("of_prior.error")})
     return warehouse.replace(PRIOR_SUMMARIES, summaries)
 
 
@@ -208,13 +229,13 @@ def extract_call_variables(
     runs' gathered context.
     """
     warehouse = RecentCalls(spark, source, target, since)
-    runs = warehouse.spread(RUNS)
+    runs = warehouse.spread(views.live_runs)
     prompts = extraction.extraction_prompts(
-        runs, warehouse.spread(DEFINITIONS), conversations.histories(warehouse.read(EVENTS))
+        runs, warehouse.spread(views.definitions), conversations.histories(warehouse.read(EVENTS))
     )
     values = materialize(extraction.extracted_values(_answered(warehouse, model, prompts, answer=F.col("prompt"))))
-    stored = warehouse.read(amendments.RUN_VARIABLES)
-    warehouse.upsert(amendments.RUN_VARIABLES, extraction.with_extracted(stored, values))
+    stored = warehouse.read(results.RUN_VARIABLES)
+    warehouse.upsert(results.RUN_VARIABLES, extraction.with_extracted(stored, values))
     return values
 
 
@@ -223,9 +244,9 @@ def parse_model_replies(spark: SparkSession, source: str, target: str | None = N
 
     ``method`` says how each was found; a reply without any JSON is kept under ``raw``.
     """
-    return annotations.parsed_replies(Warehouse(spark, source, target).spread(RUNS))
+    return annotations.parsed_replies(Warehouse(spark, source, target).spread(views.metered_runs))
 
 
 def qa_tag_rollup(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Give each reviewed call the distinct tags of all its steps, so that calls can be searched by problem."""
-    return annotations.tag_rollup(Warehouse(spark, source, target).read(RUNS))
+    return annotations.tag_rollup(Warehouse(spark, source, target).read(views.metered_runs))

@@ -5,21 +5,21 @@ They read the stored captures or, given a ``folder``, the JSON files under it.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callweave.operators import speech
+from callweave.operators import speech, word_errors
 from callweave.sources.files import text_files
-from callweave.sources.tables import Table
+from callweave.sources.tables import Snapshot
 from callweave.sources.warehouse import Warehouse
 
-__all__ = ["compare_speech_providers", "load_speech_captures", "speaker_segments", "speech_words"]
+__all__ = ["compare_speech_providers", "load_speech_captures", "speaker_segments", "speech_word_errors", "speech_words"]
 
-SPEECH_EVENTS = Table(
+SPEECH_EVENTS = Snapshot(
     "speech_events",
     ("file_key", "position"),
     """file_key string, position int, audio_file string, provider string, variant string,
     offset_seconds double, event_type string, data string""",
 )
-SET_ASIDE_CAPTURES = Table("set_aside_captures", ("file_key",), "file_key string, reason string")
-COMPARISON = Table(
+SET_ASIDE_CAPTURES = Snapshot("set_aside_captures", ("file_key",), "file_key string, reason string")
+COMPARISON = Snapshot(
     "speech_comparison",
     ("file_key",),
     """file_key string, audio_file string, provider string, variant string, duration_seconds double,
@@ -67,3 +67,15 @@ def compare_speech_providers(
     return warehouse.replace(
         COMPARISON, speech.comparison(speech.captures(text_files(warehouse, "speech_capture", folder)))
     )
+
+
+def speech_word_errors(
+    spark: SparkSession, source: str, target: str | None = None, *, folder: str | None = None
+) -> DataFrame:
+    """Measure how far each two transcriptions of a recording differ, between providers or sets of key terms.
+
+    Gives the fewest word edits that turn one into the other, and their share of the longer one. Case and
+    punctuation do not count, and neither side is taken as the truth.
+    """
+    files = text_files(Warehouse(spark, source, target), "speech_capture", folder)
+    return word_errors.disagreements(speech.comparison(speech.captures(files)))

@@ -3,22 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callweave import amendments
+from callweave import views
 from callweave.functions import addresses
 from callweave.functions.times import SNAPSHOT, Instant
 from callweave.operators import carriers, routing, versions
 from callweave.operators.scaling import with_new_ids
+from callweave.sources import results
 from callweave.sources.folders import materialize
-from callweave.sources.tables import (
-    CAMPAIGNS,
-    DEFINITIONS,
-    ORGANIZATIONS,
-    PHONE_NUMBERS,
-    RUNS,
-    WEBHOOKS,
-    WORKFLOWS,
-    Table,
-)
+from callweave.sources.tables import ORGANIZATIONS, WEBHOOKS, WORKFLOWS, Log, Table
 from callweave.sources.warehouse import Warehouse
 
 __all__ = [
@@ -32,9 +24,9 @@ __all__ = [
     "routing_conflicts",
 ]
 
-UNREADABLE_CALLBACKS = Table("unreadable_callbacks", WEBHOOKS.key, f"{WEBHOOKS.schema}, reason string", "webhook_id")
-UNROUTED_CALLS = Table("unrouted_calls", WEBHOOKS.key, UNREADABLE_CALLBACKS.schema, "webhook_id")
-DEFAULT_CARRIERS = Table(
+UNREADABLE_CALLBACKS = Log("unreadable_callbacks", WEBHOOKS.key, f"{WEBHOOKS.schema}, reason string")
+UNROUTED_CALLS = Table("unrouted_calls", WEBHOOKS.key, UNREADABLE_CALLBACKS.schema)
+DEFAULT_CARRIERS = Log(
     "default_carrier_configs",
     ("organization_id",),
     "organization_id bigint, carrier_config_id bigint, provider string, account_id string",
@@ -43,7 +35,7 @@ DEFAULT_CARRIERS = Table(
 
 def normalize_addresses(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Give each directory entry its type and the one spelling by which calls are routed to it."""
-    numbers = routing.with_canonical(Warehouse(spark, source, target).read(PHONE_NUMBERS))
+    numbers = routing.with_canonical(Warehouse(spark, source, target).read(views.phone_numbers))
     return numbers.select("number_id", addresses.address_type("address").alias("address_type"), "canonical")
 
 
@@ -52,7 +44,7 @@ def list_phone_numbers(spark: SparkSession, source: str, target: str | None = No
     warehouse = Warehouse(spark, source, target)
     agents = warehouse.read(WORKFLOWS).selectExpr("workflow_id as inbound_workflow_id", "name as workflow_name")
     return (
-        routing.with_canonical(warehouse.read(PHONE_NUMBERS))
+        routing.with_canonical(warehouse.read(views.phone_numbers))
         .join(agents, "inbound_workflow_id", "left")
         .select(
             "number_id",
@@ -90,10 +82,10 @@ def route_inbound_calls(spark: SparkSession, source: str, target: str | None = N
     """
     warehouse = Warehouse(spark, source, target)
     webhooks = warehouse.read(WEBHOOKS).where("kind = 'inbound'")
-    calls = materialize(routing.route(carriers.inbound_calls(webhooks), warehouse.read(PHONE_NUMBERS)))
+    calls = materialize(routing.route(carriers.inbound_calls(webhooks), warehouse.read(views.phone_numbers)))
 
-    live = versions.resolve(warehouse.read(WORKFLOWS), warehouse.read(DEFINITIONS)).where("not use_draft")
-    warehouse.append(amendments.INBOUND_RUNS, routing.new_inbound_runs(calls, warehouse.read(RUNS), live))
+    live = versions.resolve(warehouse.read(views.workflows), warehouse.read(views.definitions)).where("not use_draft")
+    warehouse.append(results.INBOUND_RUNS, routing.new_inbound_runs(calls, warehouse.read(views.runs), live))
     is_routed = F.col("outcome") == "routed"
     unrouted = (
         webhooks.join(calls.where(~is_routed).selectExpr("webhook_id", "outcome as reason"), "webhook_id").distinct()
@@ -109,7 +101,7 @@ def match_inbound_numbers(spark: SparkSession, source: str, target: str | None =
     This is the fallback for calls that exact routing misses. Calls that match nothing give no row.
     """
     warehouse = Warehouse(spark, source, target)
-    return routing.match_loosely(carriers.inbound_calls(warehouse.read(WEBHOOKS)), warehouse.read(PHONE_NUMBERS))
+    return routing.match_loosely(carriers.inbound_calls(warehouse.read(WEBHOOKS)), warehouse.read(views.phone_numbers))
 
 
 def migrate_number_directory(
@@ -121,7 +113,7 @@ def migrate_number_directory(
     its campaigns without a configuration are pointed at it. Every step only adds what is absent.
     """
     warehouse = Warehouse(spark, source, target)
-    organizations, numbers, campaigns = (warehouse.read(table) for table in (ORGANIZATIONS, PHONE_NUMBERS, CAMPAIGNS))
+    organizations, numbers, campaigns = map(warehouse.read, (ORGANIZATIONS, views.phone_numbers, views.campaigns))
     proposed = materialize(routing.mark_new(routing.proposed_numbers(organizations), numbers))
 
     config_id, defaults = "carrier_config_id", warehouse.read(DEFAULT_CARRIERS)
@@ -130,9 +122,9 @@ def migrate_number_directory(
     warehouse.append(DEFAULT_CARRIERS, with_new_ids(unconfigured, config_id, ["organization_id"], taken))
 
     defaults = warehouse.read(DEFAULT_CARRIERS)
-    warehouse.append(amendments.MIGRATED_NUMBERS, routing.directory_rows(proposed, defaults, numbers, as_of))
+    warehouse.append(results.MIGRATED_NUMBERS, routing.directory_rows(proposed, defaults, numbers, as_of))
     pointed = campaigns.where(F.isnull(config_id)).drop(config_id).join(defaults, "organization_id")
-    warehouse.upsert(amendments.CAMPAIGN_CARRIERS, pointed)
+    warehouse.upsert(results.CAMPAIGN_CARRIERS, pointed)
     return proposed
 
 
@@ -143,4 +135,5 @@ def routing_conflicts(spark: SparkSession, source: str, target: str | None = Non
     tenants.
     """
     warehouse = Warehouse(spark, source, target)
-    return routing.conflicts(routing.proposed_numbers(warehouse.read(ORGANIZATIONS)), warehouse.read(PHONE_NUMBERS))
+    proposed = routing.proposed_numbers(warehouse.read(ORGANIZATIONS))
+    return routing.conflicts(proposed, warehouse.read(views.phone_numbers))

@@ -19,6 +19,12 @@ TUNING_DEFAULTS = {
     "spark.sql.optimizer.windowGroupLimitThreshold": str(2**31 - 1),
     # A batch for Python is held outside the heap on both sides, so long texts must not make it large.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4MB",
+    # Streams forget nothing, so their state lies on disk, and a checkpoint holds only what a batch changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # For sessions that the library starts itself.

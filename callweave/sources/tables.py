@@ -11,7 +11,8 @@ from dataclasses import dataclass
 class Table:
     """A table's name, the columns that identify a row, and its schema in DDL.
 
-    A written table may be partitioned by a date column, or by the ranges of an id column.
+    In a written table, a later row takes the place of an earlier one with its key. Its loads may be
+    partitioned by a column with few values, such as a date.
     """
 
     name: str
@@ -25,6 +26,19 @@ class Table:
         """The type of each column."""
         return dict(re.findall(r"(\w+) (\w+(?:\(.*?\)|<[^>]*>+)?)", self.schema))
 
+    @property
+    def identity(self) -> list[str]:
+        """The key together with the partition column, within which a later row replaces an earlier one."""
+        return [name for name in dict.fromkeys((*self.key, self.partition_by)) if name]
+
+
+class Log(Table):
+    """A written table whose rows are only ever added. No load has a key twice."""
+
+
+class Snapshot(Table):
+    """A written table that each load replaces whole or, if it is partitioned, date by date."""
+
 
 ORGANIZATIONS = Table(
     "organizations",
@@ -107,6 +121,9 @@ WEBHOOKS = Table(
     received_at timestamp, payload string""",
 )
 
+# Optional: the calls that the dialler could not start, of which no carrier ever reports.
+DIAL_ERRORS = Table("dial_errors", ("run_id",), "run_id bigint, ts timestamp")
+
 PHONE_NUMBERS = Table(
     "phone_numbers",
     ("number_id",),
@@ -153,6 +170,7 @@ EXPORTED = (
     RUNS,
     EVENTS,
     WEBHOOKS,
+    DIAL_ERRORS,
     PHONE_NUMBERS,
     PRICES,
     DOCUMENTS,

@@ -1,79 +1,38 @@
-"""The tables that jobs read and write, as partitioned folders of plain files.
+"""The tables that jobs read and write, as ordinary partitioned folders.
 
-The exported tables in ``source`` are only read. Every table under ``target`` belongs to one job, so
-different jobs can run side by side. What a job has to say about exported rows goes into a narrow table
-of its own, and ``callweave.amendments`` states how that shows in the exported table.
+The exported tables in ``source`` are only read. Tables under ``target`` are only appended to, by Spark's
+own writer, and each write is a *load* with a partition of its own::
 
-A write adds rows to some partitions, or replaces them whole, by putting a new folder into each::
+    target/run_costs/load_id=1712761200000000/
+    target/callback_log/load_id=7/
 
-    target/run_costs/bucket=3/write=000007-5e1f09aa-all/
-    target/callback_log/bucket=3/write=000008-91c2d0b4-more/
-
-A partition is its newest ``all`` folder and the ``more`` folders after it, so a read is a plain scan
-of few folders. Nothing is deleted, and a write counts only once it is marked under ``_complete``, so a
-job that dies changes nothing and a running reader is never disturbed.
+A batch job's load id is the time of the write in microseconds, and a stream's is its micro-batch. The current
+rows are a query over the loads, which any engine can run: all rows of a ``Log``, the latest load of a
+``Snapshot``, and otherwise the latest row of each key unless that is ``withdrawn``.
 """
 
-import uuid
-from collections import defaultdict
-from collections.abc import Iterable
-from dataclasses import dataclass
+import copy
+import time
+from collections.abc import Callable
 from datetime import date
-from functools import reduce
-from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from callweave import session
-from callweave.amendments import Amendment, amendments_of
 from callweave.functions import times
+from callweave.operators.scaling import id_ranges, top_per_group
 from callweave.sources import folders
-from callweave.sources.tables import EVENTS, EXPORTED, RUNS, Table
+from callweave.sources.results import INBOUND_RUNS
+from callweave.sources.tables import EVENTS, EXPORTED, RUNS, Log, Snapshot, Table
 
 EXPORT_FORMATS = ("parquet", "orc", "json")
 
-# Ids are partitioned by ranges, since those that change together were given out together. The ranges
-# take turns in a fixed number of buckets.
-BUCKETS = 4096
-_RANGE_BITS = defaultdict(lambda: 16, campaign_id=8, organization_id=8)
-# A bucket with this many folders is rewritten as one instead of being added to.
-MAX_FOLDERS = 8
-
 _BYTES_WORTH_A_TASK = 256 * 1024
 _BYTES_PER_SPLIT = 12 * 1024 * 1024
 
-_ALL, _MORE = "all", "more"
-# The names of the folders that make up each of some partitions.
-_Layout = dict[str, list[str]]
-
-
-def _range_number(column: str) -> Column:
-    """The range that an id lies in; a null counts as 0."""
-    return F.shiftright(F.coalesce(column, F.lit(0)), _RANGE_BITS[column])
-
-
-@dataclass(frozen=True)
-class IdRanges:
-    """The ranges of an id ``column`` that some rows touch, by their ``numbers``."""
-
-    column: str
-    numbers: list[int]
-
-    @classmethod
-    def of(cls, rows: DataFrame, column: str) -> "IdRanges | None":
-        """The ranges of ``rows``; None, which narrows nothing, if they are too many to be worth listing."""
-        found = rows.select(_range_number(column)).distinct().take(BUCKETS // 8)
-        return cls(column, sorted(number for (number,) in found)) if len(found) < BUCKETS // 8 else None
-
-    def contain(self) -> Column:
-        """Whether a row lies in the ranges, in a form by which Parquet's statistics rule out other files."""
-        bits, spans = _RANGE_BITS[self.column], [f"{self.column} is null" if 0 in self.numbers else "false"]
-        for _, adjacent in groupby(enumerate(self.numbers), lambda placed: placed[1] - placed[0]):
-            numbers = [number for _, number in adjacent]
-            spans.append(f"{self.column} between {numbers[0] << bits}L and {(numbers[-1] + 1 << bits) - 1}L")
-        return F.expr(" or ".join(spans))
+View = Callable[["Warehouse"], DataFrame]
 
 
 def _conformed(table: Table, rows: DataFrame) -> DataFrame:
@@ -81,22 +40,15 @@ def _conformed(table: Table, rows: DataFrame) -> DataFrame:
     return rows.to(StructType.fromDDL(table.schema))
 
 
-def _level(table: Table) -> str:
-    return "date" if table.types.get(table.partition_by) == "date" else "bucket"
-
-
-def _partition(table: Table) -> Column:
-    """The partition that a row belongs to."""
-    name = table.partition_by
-    if _level(table) == "date":
-        return F.col(name)
-    return F.pmod(_range_number(name), F.lit(BUCKETS)) if name else F.lit(0)
+def _without(rows: DataFrame, others: DataFrame, columns: list[str]) -> DataFrame:
+    """The ``rows`` that agree with none of ``others`` in these columns, where nulls agree."""
+    renamed = others.select(*(F.col(name).alias(f"other_{name}") for name in columns))
+    return rows.join(renamed, [F.expr(f"{name} <=> other_{name}") for name in columns], "left_anti")
 
 
-def _touched(table: Table, *changes: DataFrame) -> list[str]:
-    """The partitions that the rows of ``changes`` belong to."""
-    values = reduce(DataFrame.union, (rows.select(_partition(table)) for rows in changes))
-    return [f"{_level(table)}={value}" for (value,) in values.distinct().collect()]
+def latest_rows(table: Table, loads: DataFrame) -> DataFrame:
+    """The newest of each key's rows in ``loads``. Filters on the key still reach the files."""
+    return top_per_group(loads, table.identity, [F.desc("load_id")], 1, "_age").drop("_age")
 
 
 class Warehouse:
@@ -108,8 +60,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, source: str, target: str | None = None):
         self.spark = session.configure(spark)
         self.source = source
+        self.load_id = None
         self._target = target
-        self._known_complete = set()
         if target is not None:
             folders.offer_scratch_root(spark, f"{target}/_scratch")
 
@@ -124,107 +76,109 @@ class Warehouse:
         """The location of an output under the target."""
         return f"{self.target}/{name}"
 
+    def for_load(self, load_id: int | None = None) -> "Warehouse":
+        """The same warehouse with one id for all its writes. Writing under it again adds only missing rows."""
+        fixed = copy.copy(self)
+        fixed._target, fixed.load_id = self.target, time.time_ns() // 1000 if load_id is None else load_id
+        return fixed
+
     def exists(self, table: Table) -> bool:
         """Whether ``table`` is exported or has been written."""
         if table in EXPORTED:
             return self._export_format(table) is not None
-        return self._target is not None and folders.exists(self.spark, self.path(f"{table.name}/_complete"))
+        return self._target is not None and folders.exists(self.spark, self.path(table.name))
 
-    def read(self, table: Table, within: IdRanges | None = None, beneath: Amendment | None = None) -> DataFrame:
-        """The current rows of ``table``, or just those ``within`` some ranges; none if it is not written yet.
+    def loads(self, table: Table) -> DataFrame:
+        """Every row ever written to ``table``, with its ``load_id`` and whether it is ``withdrawn``."""
+        schema = f"{table.schema}, withdrawn boolean, load_id bigint"
+        if not self.exists(table):
+            # The limit tells the optimizer that there are no rows, so joins to them vanish.
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.load(self.path(table.name), table.file_format, schema)
 
-        An exported table is shown with its amendments, or with only those that apply before ``beneath``.
-        """
+    def read(self, table: Table | View) -> DataFrame:
+        """An export as it is, the current rows of a written table, or one of ``callweave.views``."""
+        if callable(table):
+            return table(self)
         if table in EXPORTED:
-            rows = self._exported(table)
-            for amendment in amendments_of(table, beneath):
-                if layout := self._layout_within(amendment, within):
-                    rows = amendment.applied(rows, self._load(amendment, layout))
-        else:
-            rows = self._load(table, self._layout_within(table, within))
-        return rows.where(within.contain()) if within else rows
-
-    def spread(self, table: Table) -> DataFrame:
+            return self._exported(table)
+        rows = self.loads(table)
+        if isinstance(table, Snapshot) and table.partition_by:
+            # There is one such row for each date.
+            newest = rows.groupBy(table.partition_by).agg(F.max("load_id").alias("load_id"))
+            rows = rows.join(F.broadcast(newest), newest.columns, "left_semi")
+        elif isinstance(table, Snapshot):
+            rows = rows.where(F.col("load_id") == rows.agg(F.max("load_id")).scalar())
+        elif not isinstance(table, Log):
+            rows = latest_rows(table, rows)
+        return rows.where("withdrawn is null").select(*table.types)
+
+    def spread(self, table: Table | View) -> DataFrame:
         """``read`` for work that is heavy per row, such as parsing JSON.
 
         A few megabytes of Parquet are one task but can be minutes of parsing. So a table too small to
         give every core a split is dealt out by a shuffle, which at that size costs little.
         """
         rows = self.read(table)
-        return self._dealt_out(table, rows, folders.source_bytes(rows))
+        return self._dealt_out(rows, folders.source_bytes(rows))
+
+    def file_stamps(self, table: Table, column: str) -> DataFrame:
+        """One ``column`` of every stored row with a ``file_stamp``, which changes if its file is written anew."""
+        rows = self._exported(table) if table in EXPORTED else self.loads(table)
+        of_file = ["_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"]
+        return rows.select(column, F.xxhash64(*(of_file if self.exists(table) else [column])).alias("file_stamp"))
 
     def stream(self, table: Table, files_per_batch: int | None = None, spread: bool = False) -> DataFrame:
-        """The export of ``table`` as a stream of its files, oldest first, optionally as ``spread`` gives it."""
-        size, export_format = folders.source_bytes(self._exported(table)), self._export_format(table)
-        reader = self.spark.readStream.format(export_format).schema(table.schema)
+        """The files of an export or the loads of a log as a stream, oldest first, optionally ``spread``."""
+        reader = self.spark.readStream.schema(table.schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if table not in EXPORTED:
+            return reader.load(self.path(f"{table.name}/load_id=*"), table.file_format)
+        size, export_format = folders.source_bytes(self._exported(table)), self._export_format(table)
         # As a glob, the path may name a single file as well as a folder.
-        rows = reader.load(f"{self.source}/{{{table.name}.{export_format}}}")
-        return self._dealt_out(table, rows, size) if spread else rows
+        rows = reader.load(f"{self.source}/{{{table.name}.{export_format}}}", export_format)
+        return self._dealt_out(rows, size) if spread else rows
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add ``rows``, whose keys are new, and return them as stored."""
-        if not (table.partition_by and self.exists(table)):
-            return self._written(table, self._write(table, rows, _MORE, self._layout(table)))
-        rows = folders.materialize(_conformed(table, rows))
-        touched = _touched(table, rows)
-        before = self._layout(table, touched)
-        if any(len(names) >= MAX_FOLDERS for names in before.values()):
-            self._write(table, self._load(table, before).union(rows), _ALL, before)
-        elif touched:
-            self._write(table, rows, _MORE, before)
-        return rows
+        """Write ``rows`` as a load, without a look at the earlier ones, and return them as stored."""
+        return self._write(table, _conformed(table, rows))
 
     def insert_absent(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add those ``rows`` whose key is new and return them as stored."""
-        return self.append(table, rows.join(self.read(table), list(table.key), "left_anti"))
+        return self.append(table, _without(rows, self.read(table), table.identity))
 
     def upsert(self, table: Table, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
-        """Insert or replace ``rows`` by key, rewriting only their partitions, and return them as stored.
+        """Append those ``rows`` that differ from the current ones, so that a rerun writes nothing. Returns them all.
 
-        Stored rows that agree with a row of ``replacing`` in all its columns leave in the same step.
+        Other current rows are withdrawn if they agree with a row of ``replacing`` in all its columns.
         """
         if not self.exists(table):
-            return self.replace(table, rows)
-        rows = folders.materialize(_conformed(table, rows))
-        keys = rows.select(*{*table.key, table.partition_by} - {None})
-        stale = [keys, *([] if replacing is None else [folders.materialize(replacing.distinct())])]
-        touched = _touched(table, *stale)
-        before = self._layout(table, touched)
-        if before or (touched and not rows.isEmpty()):
-            kept = self._load(table, before)
-            for gone in stale:
-                kept = kept.join(gone, gone.columns, "left_anti")
-            self._write(table, kept.unionByName(rows), _ALL, before, cleared=before)
+            return self.append(table, rows)
+        rows, current, lead = folders.materialize(_conformed(table, rows)), self.read(table), table.key[0]
+        replacing = rows.select(lead).limit(0) if replacing is None else replacing
+        if table.types[lead] == "bigint" and lead in replacing.columns:
+            current = current.where(id_ranges(rows.select(lead).union(replacing.select(lead)), lead))
+        gone = _without(current.join(replacing, replacing.columns, "left_semi"), rows, table.identity)
+        withdrawals = gone.select(*table.identity, F.lit(True).alias("withdrawn"))
+        changes = folders.materialize(rows.subtract(current).unionByName(withdrawals, allowMissingColumns=True))
+        if not changes.isEmpty():
+            self._write(table, changes)
         return rows
 
-    def amend(self, amendment: Amendment, rows: DataFrame) -> None:
-        """Store the amendment's columns of these changed ``rows``, each with a hash of the value that it replaces."""
-        key, names = list(amendment.key), amendment.guarded
-        beneath = self.read(amendment.base, beneath=amendment)
-        hashes = beneath.select(*key, *(F.xxhash64(name).alias(f"was_{name}") for name in names))
-        self.upsert(amendment, rows.select(*key, *names).join(hashes, key))
-
-    def replace_dates(self, table: Table, rows: DataFrame, only: date | str | None = None) -> DataFrame:
-        """Replace the dates that ``rows`` have in a table partitioned by date, and return them as stored.
+    def replace(self, table: Snapshot, rows: DataFrame, only: date | str | None = None) -> DataFrame:
+        """Put ``rows`` in the place of the table or, if it is partitioned, of their dates. Returns them as stored.
 
         With ``only``, just that date is replaced, even if it now has no rows.
         """
-        days = [] if only is None else [date.fromisoformat(str(only))]
-        dated = rows.where(F.col(table.partition_by).isin(days)) if days else rows
-        name = self._write(table, dated, _ALL, self._layout(table), cleared=[f"date={day}" for day in days])
-        return self._written(table, name)
-
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Put ``rows`` in the place of the whole table, and return them as stored."""
-        before = self._layout(table)
-        return self._written(table, self._write(table, rows, _ALL, before, cleared=before))
-
-    def superseded(self, table: Table) -> list[str]:
-        """The folders of ``table`` that no new read uses. They can be expired while none of its jobs is running."""
-        live = {f"{partition}/{name}" for partition, names in self._layout(table).items() for name in names}
-        return [self.path(f"{table.name}/{one}") for one in self._folders(table, "*=*/write=*") if one not in live]
+        day = {} if only is None else {table.partition_by: F.lit(date.fromisoformat(str(only)))}
+        for name, value in day.items():
+            rows = rows.where(F.col(name) == value)
+        may_hide_rows = self.exists(table) and bool(day or not table.partition_by)
+        stored = self.append(table, rows)
+        if may_hide_rows and stored.isEmpty():
+            self._write(table, self.spark.range(1).select(F.lit(True).alias("withdrawn")).withColumns(day))
+        return stored
 
     def _export_format(self, table: Table) -> str | None:
         present = (one for one in EXPORT_FORMATS if folders.exists(self.spark, f"{self.source}/{table.name}.{one}"))
@@ -235,67 +189,32 @@ class Warehouse:
             raise FileNotFoundError(f"{self.source} holds no {table.name} in any of the formats {EXPORT_FORMATS}.")
         return self.spark.read.load(f"{self.source}/{table.name}.{export_format}", export_format, table.schema)
 
-    def _dealt_out(self, table: Table, rows: DataFrame, size: int) -> DataFrame:
+    def _dealt_out(self, rows: DataFrame, size: int) -> DataFrame:
         cores = self.spark.sparkContext.defaultParallelism
         tasks = min(cores, size // _BYTES_WORTH_A_TASK)
         if tasks < 2 or size >= cores * _BYTES_PER_SPLIT:
             return rows
         # Runs go by id, which saves their later shuffles. A dimension that did so could not have a hot key split.
-        return rows.repartition(tasks, *RUNS.key) if table == RUNS else rows.repartition(tasks)
-
-    def _folders(self, table: Table, pattern: str) -> list[str]:
-        return [] if self._target is None else folders.matching(self.spark, self.path(table.name), pattern)
-
-    def _is_complete(self, table: Table, name: str) -> bool:
-        mark = self.path(f"{table.name}/_complete/{name.removeprefix('write=')}")
-        if mark not in self._known_complete and folders.exists(self.spark, mark):
-            self._known_complete.add(mark)
-        return mark in self._known_complete
-
-    def _layout(self, table: Table, partitions: list[str] | None = None) -> _Layout:
-        """The folders that make up these ``partitions``, or all, newest first."""
-        wanted = "*=*" if partitions is None else f"{{{','.join(partitions)}}}"
-        layout = {}
-        for folder in [] if partitions == [] else reversed(self._folders(table, f"{wanted}/write=*")):
-            partition, name = folder.split("/")
-            if not layout.get(partition, [""])[-1].endswith(_ALL) and self._is_complete(table, name):
-                layout.setdefault(partition, []).append(name)
-        return layout
-
-    def _layout_within(self, table: Table, within: IdRanges | None) -> _Layout:
-        if within is None or within.column != table.partition_by:
-            return self._layout(table)
-        return self._layout(table, sorted({f"bucket={number % BUCKETS}" for number in within.numbers}))
-
-    def _load(self, table: Table, layout: _Layout) -> DataFrame:
-        paths = [self.path(f"{table.name}/{partition}/{name}") for partition, names in layout.items() for name in names]
-        if not paths:
-            # The limit tells the optimizer that there are no rows, so joins to them vanish.
-            return self.spark.createDataFrame([], table.schema).limit(0)
-        return self.spark.read.load(paths, table.file_format, table.schema, recursiveFileLookup=True)
+        return rows.repartition(tasks, *RUNS.key) if rows.columns == [*RUNS.types] else rows.repartition(tasks)
 
-    def _write(self, table: Table, rows: DataFrame, kind: str, before: _Layout, cleared: Iterable[str] = ()) -> str:
-        """Write ``rows`` after the folders ``before`` and return the new folders' name.
-
-        The partitions ``cleared`` get such a folder even if they get no rows.
-        """
+    def _write(self, table: Table, rows: DataFrame) -> DataFrame:
         if table in EXPORTED:
-            raise ValueError(f"{table.name} is exported; write to one of its amendments instead.")
-        last = max((int(names[0].removeprefix("write=").split("-")[0]) for names in before.values()), default=0)
-        write, level, root = f"{last + 1:09d}-{uuid.uuid4().hex[:8]}-{kind}", _level(table), self.path(table.name)
-        if table.partition_by:
-            placed = _conformed(table, rows).withColumns({level: _partition(table), "write": F.lit(write)})
-            # Rebalancing gives each partition whole files while splitting a busy one over several tasks.
-            placed.hint("rebalance", level).write.save(root, table.file_format, "append", [level, "write"])
-        else:
-            _conformed(table, rows).write.save(f"{root}/{level}=0/write={write}", table.file_format)
-        for partition in cleared:
-            folders.make(self.spark, f"{root}/{partition}/write={write}")
-        folders.make(self.spark, f"{root}/_complete/{write}")
-        return f"write={write}"
+            raise ValueError(f"{table.name} is exported; jobs keep their results in tables of their own.")
+        folder = self.path(f"{table.name}/load_id={self.for_load(self.load_id).load_id}")
+
+        def stored() -> DataFrame:
+            return self.spark.read.load(folder, table.file_format, table.schema).select(*table.types)
 
-    def _written(self, table: Table, name: str) -> DataFrame:
-        return self._load(table, {folder.split("/")[0]: [name] for folder in self._folders(table, f"*=*/{name}")})
+        if folders.exists(self.spark, folder) and set(table.key) <= set(rows.columns):
+            rows = _without(rows, stored(), table.identity)
+        partitions = [table.partition_by] if table.partition_by else []
+        if partitions:
+            # Rebalancing gives each partition whole files while splitting a busy one over several tasks.
+            rows = rows.hint("rebalance", *partitions)
+        if not isinstance(table, Log | Snapshot):
+            rows = rows.sortWithinPartitions(*partitions, table.key[0])
+        rows.write.save(folder, table.file_format, "append", partitions)
+        return stored()
 
 
 class RecentCalls(Warehouse):
@@ -308,11 +227,12 @@ class RecentCalls(Warehouse):
         super().__init__(spark, source, target)
         self._since = None if since is None else times.instant(since)
 
-    def read(self, table: Table, within: IdRanges | None = None, beneath: Amendment | None = None) -> DataFrame:
-        """The current rows of ``table`` that belong to recent calls, or to no call."""
-        rows = super().read(table, within, beneath)
-        if self._since is not None and table == RUNS:
+    def read(self, table: Table | View) -> DataFrame:
+        """The rows of ``table`` that belong to recent calls, or to no call."""
+        rows = super().read(table)
+        if self._since is not None and table in (RUNS, INBOUND_RUNS):
             return rows.where(F.col("created_at") >= self._since)
         if self._since is not None and table == EVENTS:
-            return rows.where(F.col("received_at") >= self._since).join(self.read(RUNS), "run_id", "left_semi")
+            recent = self.read(RUNS).union(self.read(INBOUND_RUNS))
+            return rows.where(F.col("received_at") >= self._since).join(recent, "run_id", "left_semi")
         return rows

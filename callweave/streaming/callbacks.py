@@ -1,21 +1,24 @@
 """Jobs that follow the carriers' status callbacks."""
 
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callweave.amendments import BREAKER_ALERTS, FAILURE_ALERTS, RUN_STATUSES, STREAMED_RETRIES
+from callweave import views
+from callweave.functions import times
 from callweave.functions.columns import literal_map
 from callweave.functions.times import SNAPSHOT, Instant
 from callweave.operators import breaker, carriers, dialling, lifecycle, retries, watchdogs
+from callweave.operators.scaling import among, id_ranges
 from callweave.plans.telephony import UNREADABLE_CALLBACKS
 from callweave.sources.folders import materialize
-from callweave.sources.tables import CAMPAIGNS, EVENTS, QUEUE, WEBHOOKS, Table
-from callweave.sources.warehouse import IdRanges, Warehouse
-from callweave.streaming import batches
-from callweave.streaming.batches import MicroBatch
+from callweave.sources.results import BREAKER_ALERTS, FAILURE_ALERTS, RUN_STATUSES, STREAMED_RETRIES
+from callweave.sources.tables import DIAL_ERRORS, EVENTS, WEBHOOKS, Log, Table
+from callweave.sources.warehouse import Warehouse
+from callweave.streaming import steps
+from callweave.streaming.alarms import alarms
+from callweave.streaming.steps import Step, runs_near
 
 __all__ = [
     "campaign_breaker_stream",
@@ -26,63 +29,47 @@ __all__ = [
     "stale_call_stream",
 ]
 
-CALLBACK_LOG = Table(
+CALLBACK_LOG = Log(
     "callback_log",
     ("webhook_id",),
     """webhook_id bigint, run_id bigint, provider string, ts timestamp, call_id string, status string,
-    from_number string, to_number string, direction string, duration_seconds double, batch_id bigint""",
-    "run_id",
+    from_number string, to_number string, direction string, duration_seconds double""",
 )
 SET_ASIDE_CALLBACKS = replace(UNREADABLE_CALLBACKS, name="set_aside_callbacks")
-OUTCOME_LOG = Table(
-    "call_outcome_log",
-    ("run_id", "serial", "reason"),
-    "run_id bigint, serial bigint, reason string, ts timestamp, campaign_id bigint, batch_id bigint",
-    "campaign_id",
+MISSED_CALLS = Log(
+    "missed_calls",
+    ("trigger_webhook_id",),
+    "trigger_webhook_id bigint, queued_run_id bigint, missed_at timestamp, reason string",
 )
-SIGNAL_LOG = replace(OUTCOME_LOG, name="breaker_signal_log")
-RETRY_TRIGGERS = Table(
-    "retry_triggers",
-    ("queued_run_id",),
-    """queued_run_id bigint, first struct<missed_at: timestamp, trigger_webhook_id: bigint, reason: string>,
-    batch_id bigint""",
-    "queued_run_id",
-)
-ACTIVITY_LOG = Table(
-    "campaign_activity_log",
-    ("webhook_id",),
-    "webhook_id bigint, run_id bigint, campaign_id bigint, ts timestamp, batch_id bigint",
-    "run_id",
-)
-ACTIVITY_SLOTS = Table(
-    "campaign_activity_slots",
+ACTIVITY_LOG = Log(
+    "campaign_activity",
     ("campaign_id", "slot"),
-    "campaign_id bigint, slot bigint, first_at timestamp, last_at timestamp, webhook_count bigint, batch_id bigint",
-    "campaign_id",
-)
-CAMPAIGN_COMPLETIONS = Table(
-    "campaign_completions", ("campaign_id",), "campaign_id bigint, last_at timestamp", "campaign_id"
+    "campaign_id bigint, slot bigint, first_at timestamp, last_at timestamp, webhook_count bigint",
 )
+IDLE_CAMPAIGNS = Table("idle_campaigns", ("campaign_id",), "campaign_id bigint, is_idle boolean")
+CAMPAIGN_COMPLETIONS = Table("campaign_completions", ("campaign_id",), "campaign_id bigint, last_at timestamp")
 LAST_CALLBACKS = Table(
     "last_callbacks",
     ("run_id",),
-    "run_id bigint, last struct<ts: timestamp, webhook_id: bigint, status: string>, is_closed boolean, batch_id bigint",
-    "run_id",
+    "run_id bigint, last struct<ts: timestamp, webhook_id: bigint, status: string>, is_closed boolean",
 )
 
 # The callback statuses that lead to a retry, with the reason that each gives.
 RETRY_REASONS = {"busy": "busy", "no-answer": "no_answer"}
 
 
-def _update_run_statuses(batch: MicroBatch) -> None:
-    warehouse = batch.warehouse
-    added = batch.record(CALLBACK_LOG, carriers.callback_copies(batch.rows))
-    unknown = added.join(batch.runs, "run_id", "left_anti")
+def _new_callbacks(warehouse: Warehouse, files_per_batch: int | None, *columns: str) -> DataFrame:
+    """The status webhooks, or some of their columns, each the first time that it arrives."""
+    webhooks = warehouse.stream(WEBHOOKS, files_per_batch).where("kind = 'status'")
+    return webhooks.select(*(columns or "*")).dropDuplicates(list(WEBHOOKS.key))
+
+
+def _log_callbacks(warehouse: Warehouse, webhooks: DataFrame) -> None:
+    logged = warehouse.append(CALLBACK_LOG, carriers.callback_copies(webhooks))
+    unknown = logged.join(runs_near(warehouse, logged), "run_id", "left_anti")
     strays = unknown.selectExpr("*", "'status' as kind", "'unknown_run' as reason")
-    set_aside = strays.unionByName(carriers.unreadable(batch.rows, "status"), allowMissingColumns=True)
-    warehouse.upsert(SET_ASIDE_CALLBACKS, set_aside)
-    states = lifecycle.carrier_states(batch.history(CALLBACK_LOG, added))
-    warehouse.upsert(RUN_STATUSES, states.join(batch.runs, "run_id", "left_semi"))
+    unreadable = carriers.unreadable(webhooks.join(logged, "webhook_id", "left_anti"), "status")
+    warehouse.append(SET_ASIDE_CALLBACKS, strays.unionByName(unreadable, allowMissingColumns=True))
 
 
 def run_status_stream(
@@ -96,22 +83,67 @@ def run_status_stream(
     """Keep runs in step with what carriers report: ended calls are completed, and missed ones tagged.
 
     Each callback is appended once to ``callback_log``, and completion and tags reach the runs through
-    ``run_statuses``. Unreadable payloads and callbacks for unknown runs go to ``set_aside_callbacks``.
+    ``run_statuses``. Unreadable payloads and callbacks for unknown runs go to ``set_aside_callbacks``; the
+    latter still count if a later export has their run.
     """
     warehouse = Warehouse(spark, source, target)
-    stream = warehouse.stream(WEBHOOKS, files_per_batch, spread=True).where("kind = 'status'")
-    batches.run(warehouse, "run_status", stream, _update_run_statuses, every)
-    return warehouse.read(RUN_STATUSES)
+    states = lifecycle.carrier_states(warehouse.stream(CALLBACK_LOG).where("run_id is not null"))
+    steps.run(
+        warehouse,
+        Step("callback_log", _new_callbacks(warehouse, files_per_batch), _log_callbacks),
+        Step("run_statuses", states, RUN_STATUSES),
+        every=every,
+    )
+    return warehouse.read(RUN_STATUSES).join(warehouse.read(views.runs), "run_id", "left_semi")
+
 
+def breaker_tables(alerts: Table) -> tuple[Log, Table]:
+    """The log of the signals behind a table of ``alerts``, and the verdicts on their slices of time."""
+    return (
+        Log(f"{alerts.name}_signals", (*breaker.SLICE, "signal"), breaker.SLICED_SCHEMA),
+        Table(f"{alerts.name}_slices", tuple(breaker.SLICE), breaker.VERDICT_SCHEMA),
+    )
+
+
+def _watch_campaigns(warehouse: Warehouse, reports: DataFrame, alerts: Table, every: str | None) -> DataFrame:
+    """Run a circuit breaker over a stream of ``reports``, and return its ``alerts``.
 
-def _update_alerts(log: Table, alerts: Table, batch: MicroBatch) -> None:
-    warehouse = batch.warehouse
-    added = batch.record(log, batch.rows.join(batch.runs.select("run_id", "campaign_id").dropna(), "run_id"))
-    changes = added.groupBy("campaign_id").agg(F.min("ts").alias("changed_from"))
-    touched = batch.ranges(changes, "campaign_id")
-    reports, campaigns, stored = (warehouse.read(table, touched) for table in (log, CAMPAIGNS, alerts))
-    revised = breaker.revised_alerts(breaker.signals(reports), campaigns, stored, changes)
-    warehouse.upsert(alerts, revised, replacing=changes.select("campaign_id"))
+    A batch tests only the slices of time that it touches, with their signals from the state store. It reads
+    the verdicts on other slices only for a campaign whose alerts it may change.
+    """
+    signal_log, slice_verdicts = breaker_tables(alerts)
+
+    def settings_near(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+        return warehouse.read(views.campaign_settings).where(id_ranges(rows, "campaign_id"))
+
+    def log_signals(warehouse: Warehouse, signals: DataFrame) -> None:
+        campaign_of = runs_near(warehouse, signals).select("run_id", "campaign_id").dropna()
+        signals = materialize(signals.join(campaign_of, "run_id"))
+        warehouse.append(signal_log, breaker.sliced(signals, settings_near(warehouse, signals)))
+
+    def test_slices(warehouse: Warehouse, slices: DataFrame) -> None:
+        touched = id_ranges(slices, "campaign_id")
+        campaigns, stored = (warehouse.read(one).where(touched) for one in (views.campaign_settings, alerts))
+        verdicts = warehouse.append(slice_verdicts, breaker.slice_verdicts(slices, campaigns))
+        affected = materialize(breaker.affected_campaigns(verdicts, stored))
+        if not affected.isEmpty():
+            history = among(warehouse.read(slice_verdicts), affected, "campaign_id")
+            warehouse.upsert(alerts, breaker.first_breaches(history), replacing=affected)
+
+    steps.run(
+        warehouse,
+        Step(signal_log.name, breaker.signals(reports), log_signals),
+        Step(slice_verdicts.name, breaker.slice_signals(warehouse.stream(signal_log)), test_slices),
+        every=every,
+    )
+    return warehouse.read(alerts)
+
+
+def _call_endings(warehouse: Warehouse, files_per_batch: int | None, dial_errors: bool) -> DataFrame:
+    endings = breaker.closing_reports(carriers.statuses(warehouse.stream(WEBHOOKS, files_per_batch, spread=True)))
+    if dial_errors:
+        return endings.union(breaker.dial_reports(warehouse.stream(DIAL_ERRORS, files_per_batch)))
+    return endings
 
 
 def failure_alert_stream(
@@ -119,18 +151,19 @@ def failure_alert_stream(
     source: str,
     target: str | None = None,
     *,
+    dial_errors: bool = False,
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
     """Stop a campaign from burning through its list while most calls fail, with one alert until it is resumed.
 
     Alerts are kept in ``failure_alerts``, and a campaign reads as paused for as long as it has one since it
-    was last resumed. So a late outcome that withdraws an alert also lifts its pause.
+    was last resumed. So a late outcome that withdraws an alert also lifts its pause. With ``dial_errors``, which
+    is chosen once for a target, calls that never started count as failures too; they come from that table.
     """
     warehouse = Warehouse(spark, source, target)
-    stream = breaker.closing_reports(carriers.statuses(warehouse.stream(WEBHOOKS, files_per_batch, spread=True)))
-    batches.run(warehouse, "failure_alerts", stream, partial(_update_alerts, OUTCOME_LOG, FAILURE_ALERTS), every)
-    return warehouse.read(FAILURE_ALERTS).selectExpr(
+    endings = _call_endings(warehouse, files_per_batch, dial_errors)
+    return _watch_campaigns(warehouse, endings, FAILURE_ALERTS, every).selectExpr(
         "campaign_id",
         "run_id",
         "alert_at",
@@ -145,6 +178,7 @@ def campaign_breaker_stream(
     source: str,
     target: str | None = None,
     *,
+    dial_errors: bool = False,
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
@@ -154,32 +188,29 @@ def campaign_breaker_stream(
     trip is kept in ``breaker_alerts`` with the runs and reasons of its latest failures.
     """
     warehouse = Warehouse(spark, source, target)
-    endings = breaker.closing_reports(carriers.statuses(warehouse.stream(WEBHOOKS, files_per_batch, spread=True)))
-    stream = endings.union(breaker.error_reports(warehouse.stream(EVENTS, files_per_batch)))
-    batches.run(warehouse, "campaign_breaker", stream, partial(_update_alerts, SIGNAL_LOG, BREAKER_ALERTS), every)
-    return breaker.numbered_trips(warehouse.read(BREAKER_ALERTS))
+    endings = _call_endings(warehouse, files_per_batch, dial_errors)
+    reports = endings.union(breaker.error_reports(warehouse.stream(EVENTS, files_per_batch)))
+    return breaker.numbered_trips(_watch_campaigns(warehouse, reports, BREAKER_ALERTS, every))
 
 
-def _update_retries(batch: MicroBatch) -> None:
-    warehouse = batch.warehouse
-    first_misses = (
-        batch.rows.join(batch.runs.select("run_id", "queued_run_id").dropna(), "run_id")
-        .groupBy("queued_run_id")
-        .agg(F.min(F.struct("missed_at", "trigger_webhook_id", "reason")).alias("first"))
-    )
-    missed = batch.accumulate(RETRY_TRIGGERS, first_misses, first=F.min).select("queued_run_id", "first.*")
-    parents = warehouse.read(QUEUE, batch.ranges(missed, "queued_run_id"))
-    parents = materialize(parents.join(missed, "queued_run_id", "left_semi"))
-    touched = batch.ranges(parents, "campaign_id")
+def _log_misses(warehouse: Warehouse, misses: DataFrame) -> None:
+    attempts = runs_near(warehouse, misses).select("run_id", "queued_run_id").dropna()
+    warehouse.append(MISSED_CALLS, misses.join(attempts, "run_id"))
+
+
+def _queue_retries(warehouse: Warehouse, missed: DataFrame) -> None:
+    parents = materialize(among(warehouse.read(views.call_queue), missed, "queued_run_id"))
+    touched = id_ranges(parents, "campaign_id")
+    queue, campaigns = (warehouse.read(view).where(touched) for view in (views.call_queue, views.campaign_settings))
 
     # Only the retries that this stream queued may be revised; any other stands and blocks a second.
-    queue, is_ours = warehouse.read(QUEUE, touched), F.isnotnull("trigger_webhook_id")
-    planned = retries.plan_retries(missed, parents, warehouse.read(CAMPAIGNS, touched), queued=queue.where(~is_ours))
+    is_ours = F.isnotnull("trigger_webhook_id")
+    planned = retries.plan_retries(missed, parents, campaigns, queued=queue.where(~is_ours))
     planned = planned.where("action = 'retry'").withColumnRenamed("reason", "retry_reason")
     parent_ids = missed.selectExpr("queued_run_id as parent_queued_run_id")
-    earlier = queue.where(is_ours).join(parent_ids, "parent_queued_run_id")
-    revised, taken_back = dialling.revised_retries(materialize(planned), earlier, batch.batch_id)
-    warehouse.upsert(STREAMED_RETRIES, revised, replacing=taken_back.select("campaign_id", "queued_run_id"))
+    earlier = materialize(queue.where(is_ours).join(parent_ids, "parent_queued_run_id"))
+    revised, taken_back = dialling.revised_retries(materialize(planned), earlier, warehouse.load_id)
+    warehouse.upsert(STREAMED_RETRIES, revised, replacing=taken_back.select(*STREAMED_RETRIES.key))
 
 
 def retry_stream(
@@ -196,15 +227,18 @@ def retry_stream(
     still waiting is rescheduled or taken back rather than queued again.
     """
     warehouse = Warehouse(spark, source, target)
-    stream = (
+    misses = (
         carriers.statuses(warehouse.stream(WEBHOOKS, files_per_batch, spread=True))
         .withColumn("reason", literal_map(RETRY_REASONS)[F.col("status")])
         .selectExpr("run_id", "ts as missed_at", "webhook_id as trigger_webhook_id", "reason")
         .where("reason is not null")
+        .dropDuplicates(list(MISSED_CALLS.key))
     )
-    batches.run(warehouse, "retries", stream, _update_retries, every)
+    first = F.min(F.struct("missed_at", "trigger_webhook_id", "reason")).alias("first")
+    triggers = warehouse.stream(MISSED_CALLS).groupBy("queued_run_id").agg(first).select("queued_run_id", "first.*")
+    steps.run(warehouse, Step("misses", misses, _log_misses), Step("retries", triggers, _queue_retries), every=every)
     return (
-        warehouse.read(QUEUE)
+        warehouse.read(views.call_queue)
         .where("trigger_webhook_id is not null")
         .selectExpr(
             "parent_queued_run_id",
@@ -217,6 +251,26 @@ def retry_stream(
     )
 
 
+def _log_activity(warehouse: Warehouse, webhooks: DataFrame) -> None:
+    campaign_of = runs_near(warehouse, webhooks).select("run_id", "campaign_id").dropna()
+    warehouse.append(ACTIVITY_LOG, watchdogs.activity_slots(webhooks.join(campaign_of, "run_id")))
+
+
+def _complete_idle_campaigns(warehouse: Warehouse, timers: DataFrame) -> None:
+    """Runs at every tick, since an idle campaign's queue can empty without a callback."""
+    if not timers.isEmpty():
+        warehouse.append(IDLE_CAMPAIGNS, timers.withColumnRenamed("is_due", "is_idle"))
+    stirred = timers.select("campaign_id")
+    settled = warehouse.read(CAMPAIGN_COMPLETIONS).join(stirred, "campaign_id", "left_anti")
+    running = warehouse.read(views.campaigns).where("state = 'running'").select("campaign_id")
+    idle = running.join(warehouse.read(IDLE_CAMPAIGNS).where("is_idle"), "campaign_id")
+    candidates = materialize(idle.join(settled, "campaign_id", "left_anti"))
+    near = id_ranges(candidates, "campaign_id")
+    slots, queue = (warehouse.read(one).where(near) for one in (ACTIVITY_LOG, views.call_queue))
+    finished = watchdogs.finished_campaigns(candidates, slots, queue)
+    warehouse.upsert(CAMPAIGN_COMPLETIONS, finished, replacing=stirred.join(running, "campaign_id"))
+
+
 def campaign_inactivity_stream(
     spark: SparkSession,
     source: str,
@@ -228,29 +282,22 @@ def campaign_inactivity_stream(
 ) -> DataFrame:
     """Notice when a running campaign has finished, which shows only as an hour without callbacks.
 
-    Returns the spells. A campaign that is idle at ``as_of`` and has no work left has one record in
-    ``campaign_completions``. A job that keeps running is given ``as_of="now"``.
+    Every callback winds its campaign's timer forward. Once that has fired and no work is left, the campaign gets
+    one record in ``campaign_completions``, even if nothing arrives at all; activity that turns up later takes it
+    back. Returns the spells. A job that keeps running is given ``as_of="now"``.
     """
     warehouse = Warehouse(spark, source, target)
-
-    def report() -> DataFrame:
-        running = warehouse.read(CAMPAIGNS).where("state = 'running'")
-        near = IdRanges.of(running, "campaign_id")
-        slots, queue = warehouse.read(ACTIVITY_SLOTS, near), warehouse.read(QUEUE, near)
-        spells = watchdogs.activity_spells(slots, running, queue, as_of)
-        warehouse.upsert(CAMPAIGN_COMPLETIONS, spells.where("completes"), replacing=running.select("campaign_id"))
-        return spells
-
-    def update(batch: MicroBatch) -> None:
-        activity = batch.rows.join(batch.runs.select("run_id", "campaign_id").dropna(), "run_id")
-        slots = watchdogs.activity_slots(batch.record(ACTIVITY_LOG, activity))
-        batch.accumulate(ACTIVITY_SLOTS, slots, first_at=F.min, last_at=F.max, webhook_count=F.sum)
-        if every:
-            report()
-
-    stream = warehouse.stream(WEBHOOKS, files_per_batch).where("kind = 'status'").select("webhook_id", "run_id", "ts")
-    batches.run(warehouse, "campaign_inactivity", stream, update, every)
-    return report()
+    activity = _new_callbacks(warehouse, files_per_batch, "webhook_id", "run_id", "ts")
+    due_at = times.plus_seconds("last_at", F.lit(watchdogs.CAMPAIGN_IDLE_SECONDS))
+    timers = warehouse.stream(ACTIVITY_LOG).withColumns({"due_at": due_at, "version": F.unix_micros("last_at")})
+    steps.run(
+        warehouse,
+        Step("campaign_activity", activity, _log_activity),
+        Step("campaign_timers", alarms(timers, ["campaign_id"], as_of), _complete_idle_campaigns),
+        every=every,
+    )
+    slots, campaigns, queue = map(warehouse.read, (ACTIVITY_LOG, views.campaigns, views.call_queue))
+    return watchdogs.activity_spells(watchdogs.merged_slots(slots), campaigns, queue, as_of)
 
 
 def stale_call_stream(
@@ -268,10 +315,6 @@ def stale_call_stream(
     arrive. The verdict is drawn from there at ``as_of``, so a closed call is never reported.
     """
     warehouse = Warehouse(spark, source, target)
-
-    def update(batch: MicroBatch) -> None:
-        batch.accumulate(LAST_CALLBACKS, watchdogs.last_callbacks(batch.rows), last=F.max, is_closed=F.bool_or)
-
     statuses = carriers.statuses(warehouse.stream(WEBHOOKS, files_per_batch, spread=True))
-    batches.run(warehouse, "stale_calls", statuses, update, every)
+    steps.run(warehouse, Step("last_callbacks", watchdogs.last_callbacks(statuses), LAST_CALLBACKS), every=every)
     return watchdogs.stale_calls(warehouse.read(LAST_CALLBACKS), as_of)

@@ -3,65 +3,59 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callweave.amendments import RUN_UPDATES
+from callweave import views
 from callweave.functions import jsons, numbers
-from callweave.operators import billing, lifecycle, pricing, watchdogs
+from callweave.functions.times import SNAPSHOT, Instant
+from callweave.operators import billing, carriers, lifecycle, pricing, watchdogs
 from callweave.operators.events import CONVERSATION_PREFIX
 from callweave.operators.runs import tenants, with_fields
+from callweave.operators.scaling import among, id_ranges
 from callweave.plans.billing import as_doubles
-from callweave.sources.tables import DEFINITIONS, EVENTS, ORGANIZATIONS, PRICES, RUNS, WORKFLOWS, Table
+from callweave.sources.folders import materialize
+from callweave.sources.results import RUN_UPDATES
+from callweave.sources.tables import EVENTS, ORGANIZATIONS, PRICES, WEBHOOKS, WORKFLOWS, Log, Table
 from callweave.sources.warehouse import Warehouse
-from callweave.streaming import batches
-from callweave.streaming.batches import MicroBatch
+from callweave.streaming import steps
+from callweave.streaming.alarms import alarms
+from callweave.streaming.steps import Step, runs_near
 
-__all__ = ["call_timeout_stream", "fold_run_updates", "usage_meter_stream"]
+__all__ = ["call_timeout_stream", "fold_run_updates", "live_timeout_stream", "usage_meter_stream"]
 
-USAGE_LOG = Table(
-    "usage_log",
-    EVENTS.key,
-    """run_id bigint, seq int, ts timestamp, organization_id bigint, period_start timestamp, priced boolean,
-    cost_usd decimal(38,18), batch_id bigint""",
-    "run_id",
-)
 USAGE_METER = Table(
     "usage_meter",
     ("organization_id", "period_start"),
     """organization_id bigint, period_start timestamp, increment_count bigint, unpriced_count bigint,
-    cost_usd decimal(38,18), batch_id bigint""",
-    "organization_id",
-)
-TIMING_LOG = Table(
-    "event_timing_log",
-    EVENTS.key,
-    "run_id bigint, seq int, event_type string, ts timestamp, batch_id bigint",
-    "run_id",
+    cost_usd decimal(38,18)""",
 )
+USAGE_SUBTOTALS = Log("usage_subtotals", USAGE_METER.key, USAGE_METER.schema)
+TIMING_LOG = Log("event_timing_log", EVENTS.key, "run_id bigint, seq int, event_type string, ts timestamp")
 TIMEOUT_FLAGS = Table(
-    "timeout_flags", ("run_id", "seq", "flag"), "run_id bigint, seq int, flag string, flagged_at timestamp", "run_id"
-)
-UPDATE_LOG = Table(
-    "run_update_log",
-    EVENTS.key,
-    "run_id bigint, seq int, ts timestamp, body string, was array<bigint>, batch_id bigint",
-    "run_id",
-)
-SET_ASIDE_UPDATES = Table(
-    "set_aside_updates", EVENTS.key, "run_id bigint, seq int, ts timestamp, body string", "run_id"
+    "timeout_flags", ("run_id", "seq", "flag"), "run_id bigint, seq int, flag string, flagged_at timestamp"
 )
+LIVE_FLAGS = Table("live_timeout_flags", ("run_id", "flag"), "run_id bigint, flag string, flagged_at timestamp")
+CALL_DEADLINES = Log("call_deadlines", LIVE_FLAGS.key, "run_id bigint, flag string, due_at timestamp, version bigint")
+UPDATE_LOG = Log("run_update_log", EVENTS.key, "run_id bigint, seq int, ts timestamp, body string, was array<bigint>")
+SET_ASIDE_UPDATES = Log("set_aside_updates", EVENTS.key, "run_id bigint, seq int, ts timestamp, body string")
 
 
-def _update_meter(batch: MicroBatch) -> None:
-    warehouse = batch.warehouse
+def _once(events: DataFrame) -> DataFrame:
+    """Each event of a stream the first time that it arrives."""
+    return events.dropDuplicates(list(EVENTS.key))
+
+
+def _price_increments(warehouse: Warehouse, increments: DataFrame) -> None:
     payers = tenants(warehouse.read(WORKFLOWS), via="billing")
-    priced = pricing.price(batch.rows, warehouse.read(PRICES)).join(payers, "workflow_id")
-    booked = billing.assign_periods(priced, warehouse.read(ORGANIZATIONS), "ts")
-    added = batch.record(USAGE_LOG, booked.select(*EVENTS.key, "ts", *USAGE_METER.key, "priced", "cost_usd"))
-    subtotals = added.groupBy(*USAGE_METER.key).agg(
-        F.count("*").alias("increment_count"),
-        F.count_if(~F.col("priced") | F.isnull("cost_usd")).alias("unpriced_count"),
-        F.sum("cost_usd").alias("cost_usd"),
+    priced = pricing.price(increments, warehouse.read(PRICES)).join(payers, "workflow_id")
+    subtotals = (
+        billing.assign_periods(priced, warehouse.read(ORGANIZATIONS), "ts")
+        .groupBy(*USAGE_METER.key)
+        .agg(
+            F.count("*").alias("increment_count"),
+            F.count_if(~F.col("priced") | F.isnull("cost_usd")).alias("unpriced_count"),
+            F.sum("cost_usd").alias("cost_usd"),
+        )
     )
-    batch.accumulate(USAGE_METER, subtotals, increment_count=F.sum, unpriced_count=F.sum, cost_usd=F.sum)
+    warehouse.append(USAGE_SUBTOTALS, subtotals)
 
 
 def usage_meter_stream(
@@ -78,19 +72,31 @@ def usage_meter_stream(
     or with a cost beyond any decimal, is counted as unpriced.
     """
     warehouse = Warehouse(spark, source, target)
-    stream = pricing.usage_increments(warehouse.stream(EVENTS, files_per_batch))
-    batches.run(warehouse, "usage_meter", stream, _update_meter, every)
-    totals = warehouse.read(USAGE_METER).drop("batch_id")
-    return as_doubles(totals.withColumn("credits", numbers.hundredfold("cost_usd")))
+    increments = _once(pricing.usage_increments(warehouse.stream(EVENTS, files_per_batch)))
+    sums = (F.sum(name).alias(name) for name in ("increment_count", "unpriced_count", "cost_usd"))
+    steps.run(
+        warehouse,
+        Step("usage_subtotals", increments, _price_increments),
+        Step("usage_meter", warehouse.stream(USAGE_SUBTOTALS).groupBy(*USAGE_METER.key).agg(*sums), USAGE_METER),
+        every=every,
+    )
+    return as_doubles(warehouse.read(USAGE_METER).withColumn("credits", numbers.hundredfold("cost_usd")))
+
 
+def _timings(warehouse: Warehouse, files_per_batch: int | None) -> DataFrame:
+    events = warehouse.stream(EVENTS, files_per_batch)
+    return events.where(F.col("event_type").startswith(CONVERSATION_PREFIX)).select(*TIMING_LOG.types)
 
-def _update_timeouts(batch: MicroBatch) -> None:
-    warehouse = batch.warehouse
-    added = batch.record(TIMING_LOG, batch.rows)
-    versions = batch.ranges(batch.runs.join(added, "run_id", "left_semi"), "definition_id")
-    limits = watchdogs.call_limits(batch.runs, warehouse.read(DEFINITIONS, versions))
-    flags = watchdogs.call_timeouts(batch.history(TIMING_LOG, added), limits)
-    warehouse.upsert(TIMEOUT_FLAGS, flags, replacing=added.select("run_id"))
+
+def _call_limits(warehouse: Warehouse, runs: DataFrame) -> DataFrame:
+    return watchdogs.call_limits(runs, warehouse.read(views.definitions).where(id_ranges(runs, "definition_id")))
+
+
+def _update_timeouts(warehouse: Warehouse, timings: DataFrame) -> None:
+    touched = materialize(warehouse.append(TIMING_LOG, timings).select("run_id").distinct())
+    history = among(warehouse.read(TIMING_LOG), touched, "run_id")
+    flags = watchdogs.call_timeouts(history, _call_limits(warehouse, runs_near(warehouse, touched)))
+    warehouse.upsert(TIMEOUT_FLAGS, flags, replacing=touched)
 
 
 def call_timeout_stream(
@@ -103,20 +109,58 @@ def call_timeout_stream(
 ) -> DataFrame:
     """Catch calls that hold a line for nothing, by overrunning or by going unanswered, in ``timeout_flags``.
 
-    A call's flags are worked out again whenever it gains events, so a late answer withdraws a silence.
+    A call's flags are worked out again whenever it gains events, so a late answer withdraws a silence. This is
+    the record of what a later event proved; ``live_timeout_stream`` flags a call that sends nothing more.
     """
     warehouse = Warehouse(spark, source, target)
-    stream = warehouse.stream(EVENTS, files_per_batch).where(F.col("event_type").startswith(CONVERSATION_PREFIX))
-    batches.run(warehouse, "call_timeouts", stream.select("run_id", "seq", "event_type", "ts"), _update_timeouts, every)
+    timings = _once(_timings(warehouse, files_per_batch))
+    steps.run(warehouse, Step("call_timeouts", timings, _update_timeouts), every=every)
     return warehouse.read(TIMEOUT_FLAGS)
 
 
-def _update_runs(batch: MicroBatch) -> None:
-    warehouse = batch.warehouse
-    added = batch.record(UPDATE_LOG, lifecycle.with_overtaken_hashes(batch.rows, batch.runs))
-    warehouse.upsert(SET_ASIDE_UPDATES, added.where("was is null"))
-    folded = lifecycle.fold_updates(batch.history(UPDATE_LOG, added))
-    warehouse.upsert(RUN_UPDATES, folded.join(batch.runs, "run_id", "left_semi"))
+def _set_deadlines(warehouse: Warehouse, progress: DataFrame) -> None:
+    near = id_ranges(progress, "run_id")
+    runs, earlier = (warehouse.read(one).where(near) for one in (views.runs, CALL_DEADLINES))
+    deadlines = materialize(watchdogs.call_deadlines(progress, runs, _call_limits(warehouse, runs)))
+    cleared = deadlines.where("due_at is null").join(earlier, list(LIVE_FLAGS.key), "left_semi")
+    warehouse.append(CALL_DEADLINES, deadlines.where("due_at is not null").unionByName(cleared))
+
+
+def _flag_overdue_calls(warehouse: Warehouse, timers: DataFrame) -> None:
+    if not timers.isEmpty():
+        overdue = timers.where("is_due").withColumnRenamed("due_at", "flagged_at")
+        warehouse.upsert(LIVE_FLAGS, overdue, replacing=timers.select(*LIVE_FLAGS.key))
+
+
+def live_timeout_stream(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    as_of: Instant = SNAPSHOT,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Show the open calls that should be hung up now, in ``live_timeout_flags``, even if they send nothing more.
+
+    Timers flag a call as ``silent`` once its last text, the bot's, has gone unanswered for too long, and as
+    ``max_duration`` once it has overrun. A late text withdraws a silence, and the end of the call both flags; a
+    closing callback or a completed run is that end. A job that keeps running is given ``as_of="now"``.
+    """
+    warehouse = Warehouse(spark, source, target)
+    statuses = carriers.statuses(warehouse.stream(WEBHOOKS, files_per_batch, spread=True))
+    steps.run(
+        warehouse,
+        Step("call_deadlines", watchdogs.call_progress(_timings(warehouse, files_per_batch), statuses), _set_deadlines),
+        Step("call_timers", alarms(warehouse.stream(CALL_DEADLINES), list(LIVE_FLAGS.key), as_of), _flag_overdue_calls),
+        every=every,
+    )
+    return warehouse.read(LIVE_FLAGS).join(warehouse.read(views.updated_runs).where("is_completed"), "run_id", "anti")
+
+
+def _log_updates(warehouse: Warehouse, updates: DataFrame) -> None:
+    logged = warehouse.append(UPDATE_LOG, lifecycle.with_overtaken_hashes(updates, runs_near(warehouse, updates)))
+    warehouse.append(SET_ASIDE_UPDATES, logged.where("was is null"))
 
 
 def fold_run_updates(
@@ -129,13 +173,18 @@ def fold_run_updates(
 ) -> DataFrame:
     """Apply the changes that live calls send about themselves to the run table, and return the changed runs.
 
-    They are folded into ``run_updates``, beneath how a call ended and what it cost, so even a late update
-    undoes neither. Updates for unknown runs go to ``set_aside_updates``.
+    ``run_updates`` keeps the last value of every field and key. Views put it beneath how a call ended and what
+    it cost, so even a late update undoes neither. Updates for unknown runs go to ``set_aside_updates``.
     """
     warehouse = Warehouse(spark, source, target)
-    stream = warehouse.stream(EVENTS, files_per_batch).where("event_type = 'run-update'")
-    batches.run(warehouse, "run_updates", stream.select("run_id", "seq", "ts", "body"), _update_runs, every)
-    return with_fields(warehouse.read(RUNS).where("update_count > 0"), "total_cost_usd").select(
+    updates = warehouse.stream(EVENTS, files_per_batch).where("event_type = 'run-update'")
+    steps.run(
+        warehouse,
+        Step("run_update_log", _once(updates.select(*SET_ASIDE_UPDATES.types)), _log_updates),
+        Step("run_updates", lifecycle.last_values(warehouse.stream(UPDATE_LOG)), RUN_UPDATES),
+        every=every,
+    )
+    return with_fields(warehouse.read(views.settled_runs).where("update_count > 0"), "total_cost_usd").select(
         "run_id",
         "update_count",
         "state",

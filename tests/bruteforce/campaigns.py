@@ -8,7 +8,7 @@ from datetime import timedelta
 from fractions import Fraction
 from itertools import zip_longest
 
-from tests.bruteforce import agents, billing
+from tests.bruteforce import agents, billing, conversations
 from tests.bruteforce import common as c
 from tests.bruteforce.common import Row, flag, number, obj, string
 from tests.bruteforce.telephony import CLOSING, callbacks_by_run
@@ -345,3 +345,81 @@ def stuck_batches(db):
         for (ts, place, event), (end, _, ended_by) in zip(entries, [*entries[1:], (c.NOW, None, None)], strict=False):
             if event == "batch_scheduled" and c.seconds(end - ts) > 300:
                 yield campaign.campaign_id, place, ts, c.seconds(end - ts), ended_by
+
+
+def launch_campaigns(db):
+    valid = set(_lists(db)) - {row[0] for row in validate_contact_lists(db)}
+    uncovered = {row[0] for row in check_template_coverage(db)}
+    added = Counter(row[0] for row in load_campaign_contacts(db))
+    spent = {row[0] for row in billing.quota_status(db) if not row[-1]}
+    for campaign in (campaign for campaign in db.campaigns if campaign.state == "created"):
+        numbers = [
+            one
+            for one in db.phone_numbers
+            if one.organization_id == campaign.organization_id
+            and campaign.carrier_config_id in (None, one.carrier_config_id)
+        ]
+        wanted = number(obj(campaign.orchestrator_metadata), "max_concurrency")
+        active = sum(one.is_active for one in numbers)
+        limit = db.organizations_by_id.get(campaign.organization_id, Row()).concurrent_call_limit
+        tests = {
+            "no_workflow": campaign.workflow_id not in db.workflows_by_id,
+            "bad_list": campaign.source_id not in valid,
+            "missing_variables": campaign.campaign_id in uncovered,
+            "concurrency": wanted is not None and (wanted > (2 if limit is None else limit) or 0 < active < wanted),
+            "no_telephony": not numbers,
+            "no_quota": campaign.organization_id in spent,
+        }
+        if blockers := [name for name, applies in tests.items() if applies]:
+            yield campaign.campaign_id, blockers, "created", 0, 0, 0
+            continue
+        header, records = _lists(db)[campaign.source_id]
+        total = sum(bool(dict(zip_longest(header, cells[: len(header)]))["phone_number"]) for cells in records.values())
+        ready = added[campaign.campaign_id] + sum(
+            (row.campaign_id, row.state) == (campaign.campaign_id, "queued") and (row.scheduled_for or c.NOW) <= c.NOW
+            for row in db.queued_runs
+        )
+        batch = min(ready, 10) if total and hours_check(campaign, c.NOW)[2] else 0
+        yield campaign.campaign_id, [], "running" if total else "completed", total, added[campaign.campaign_id], batch
+
+
+def reconcile_dialling(db):
+    logged = {row[0] for row in conversations.explode_run_logs(db) if row[1] == "callback" and row[-2]}
+    reported, runs_of = logged | set(callbacks_by_run(db)), c.grouped(db.workflow_runs, "queued_run_id")
+    for row in db.queued_runs:
+        runs = [run.run_id for run in sorted(runs_of[row.queued_run_id], key=c.by_age)]
+        confirmed = len(reported.intersection(runs))
+        findings = {
+            "dialled_twice": len(runs) > 1,
+            "dial_failed": row.state == "failed" and not confirmed,
+            "state_behind": runs and row.state != "processed",
+            "run_missing": row.state == "processed" and not runs,
+            "claimed": row.state == "processing",
+            "unconfirmed": runs and not confirmed,
+            "dialled": confirmed,
+        }
+        finding = next((name for name, applies in findings.items() if applies), "waiting")
+        yield row.queued_run_id, row.campaign_id, row.state, len(runs), confirmed, [None, *runs][-1], finding
+
+
+def export_contact_results(db):
+    costs = billing.run_costs(db)
+    runs_of = c.grouped(db.workflow_runs, lambda run: (run.queued_run_id, run.campaign_id))
+    for root_id, tree in c.grouped(retry_lineage(db), lambda row: row[2]).items():
+        root, calls = db.queued_runs_by_id[root_id], sorted((r for row in tree for r in runs_of[row[:2]]), key=c.by_age)
+        given = (item for run in calls for item in c.members(obj(run.gathered_context), "extracted_variables").items())
+        costed = [costs[run.run_id] for run in calls if run.run_id in costs]
+        yield (
+            root_id,
+            root.campaign_id,
+            root.source_uuid,
+            string(obj(root.context_variables), "phone_number"),
+            len(tree),
+            sum(db.queued_runs_by_id[row[0]].state in ("queued", "processing") for row in tree),
+            len(calls),
+            *((calls[-1].run_id, c.disposition(calls[-1])) if calls else (None, None)),
+            "XFER" in map(c.disposition, calls),
+            c.dump({name: value for name, value in given if value is not None}),
+            sum(cost.length for cost in costed),
+            sum(cost.total for cost in costed),
+        )

@@ -3,7 +3,7 @@
 from collections import Counter
 from fractions import Fraction
 
-from tests.bruteforce import agents
+from tests.bruteforce import agents, telephony
 from tests.bruteforce import common as c
 from tests.bruteforce.common import Row, number, obj, string
 
@@ -286,3 +286,18 @@ def call_timeout_stream(db):
             elif following.ts > deadline and silences < 2:
                 yield run_id, text.seq, ("idle_warning", "idle_hangup")[silences], deadline
                 silences += 1
+
+
+def live_timeout_stream(db):
+    reported = telephony.callbacks_by_run(db)
+    for run_id, events in calls(db):
+        run = db.workflow_runs_by_id.get(run_id, Row())
+        if run.is_completed or any(one.status in telephony.CLOSING for one in reported.get(run_id, [])):
+            continue
+        settings = obj(db.workflow_definitions_by_id.get(run.definition_id, Row()).workflow_configurations)
+        events.sort(key=lambda event: event.seq)
+        deadlines = {"max_duration": c.after(events[0].ts, number(settings, "max_call_duration", 300))}
+        texts = [event for event in events if event.type in (BOT, USER)]
+        if texts and texts[-1].type == BOT:
+            deadlines["silent"] = c.after(texts[-1].ts, number(settings, "max_user_idle_timeout", 10))
+        yield from ((run_id, flag, deadline) for flag, deadline in deadlines.items() if deadline <= c.NOW)

@@ -4,9 +4,10 @@ import hashlib
 import math
 import posixpath
 import re
+import unicodedata
 from collections import Counter
 from fractions import Fraction
-from itertools import groupby
+from itertools import combinations, groupby
 
 import yaml
 
@@ -196,6 +197,28 @@ def compare_speech_providers(db):
             )
 
 
+def word_edits(one, other):
+    """The edit distance by the whole table."""
+    above = list(range(len(other) + 1))
+    for word in one:
+        row = [above[0] + 1]
+        for at, heard in enumerate(other):
+            row.append(min(row[-1] + 1, above[at + 1] + 1, above[at] + (word != heard)))
+        above = row
+    return above[-1]
+
+
+def speech_word_errors(db):
+    def words(text):
+        return "".join(one if unicodedata.category(one)[0] in "LMN" else " " for one in text.lower()).split()
+
+    for a, b in combinations(sorted(compare_speech_providers(db)), 2):
+        if a[1] and a[1] == b[1]:
+            one, other = words(a[-2]), words(b[-2])
+            edits = word_edits(one, other)
+            yield a[0], b[0], a[1], a[2], b[2], len(one), len(other), edits, edits / max(len(one), len(other), 1)
+
+
 def _name_lines(db, kind, width):
     lines = (c.trim(line).split(",") for file in db.files(kind) for line in file.content.split("\n"))
     return [(f[0].lower(), *f[1:]) for f in lines if len(f) == width and f[0] and f[1] in ("M", "F")]

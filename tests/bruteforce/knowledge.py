@@ -136,3 +136,22 @@ def retrieval_stats(db):
         scores = [row[7] for row in passages[key]]
         figures = c.rounded(c.mean(scores), 4), min(scores, default=None), max(scores, default=None)
         yield *key, len(scores), *figures, sorted({row[5] for row in passages[key]})
+
+
+def retire_documents(db):
+    def name(row):
+        return row.document_uuid, row.organization_id
+
+    def size(document):
+        return sum(chunk is not None for chunk in document.chunks or [])
+
+    in_order = sorted(db.kb_document_revisions, key=lambda row: (row.revised_at, row.revision_id))
+    asked = [row for row in {row.document_id: row for row in in_order}.values() if not row.is_active]
+    stored = {name(document): document for document in db.kb_documents}
+    staying = [document for document in _active(db) if name(document) not in map(name, asked)]
+    for request in asked:
+        target = stored.get(name(request), Row())
+        outcome = "retired" if target.is_active else "already_inactive" if target else "not_found"
+        left = [size(document) for document in staying if document.organization_id == request.organization_id]
+        withdrawn = size(target) if target.is_active else 0
+        yield request.revision_id, *name(request), target.document_id, outcome, withdrawn, len(left), sum(left)

@@ -139,7 +139,7 @@ def summarize_prior_conversation(db):
     for run_id, events in conversations.calls(db):
         segments = list(segment_transcripts(events))
         for index, (position, node_id, _) in enumerate(segments[1:], 1):
-            yield run_id, position, node_id, "\n".join(earlier[2] for earlier in segments[:index])
+            yield run_id, position, node_id, segments[index - 1][2]
 
 
 def summarize_nodes(db):

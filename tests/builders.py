@@ -10,7 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from callweave.sources.tables import EXPORTED, Table
+from callweave import views
+from callweave.sources.tables import (
+    CAMPAIGNS,
+    DEFINITIONS,
+    DOCUMENTS,
+    EXPORTED,
+    ORGANIZATIONS,
+    PHONE_NUMBERS,
+    QUEUE,
+    RUNS,
+    WORKFLOWS,
+    Table,
+)
 from callweave.sources.warehouse import Warehouse
 from tests import bruteforce
 from tests.bruteforce.common import Rows
@@ -55,6 +67,18 @@ DEFAULTS = {
 }
 TABLE_DEFAULTS = {"campaigns": {"logs": []}, "workflow_runs": {"logs": "{}"}, "phone_numbers": {"carrier_config_id": 1}}
 
+# The view that shows an export with the work of every job.
+WHOLE_VIEWS = {
+    RUNS: views.whole_runs,
+    QUEUE: views.call_queue,
+    CAMPAIGNS: views.campaigns,
+    WORKFLOWS: views.workflows,
+    DEFINITIONS: views.definitions,
+    ORGANIZATIONS: views.organizations,
+    PHONE_NUMBERS: views.phone_numbers,
+    DOCUMENTS: views.documents,
+}
+
 
 def at(seconds: float) -> datetime:
     """An instant some seconds into the test's day."""
@@ -125,7 +149,13 @@ class Platform:
 
     def rows(self, table: Table, *columns: str) -> list[tuple]:
         """Some columns of a table as it now is, in key order."""
-        return tuples(self.warehouse.read(table).coalesce(1).sortWithinPartitions(*table.key), *columns)
+        current = self.warehouse.read(WHOLE_VIEWS.get(table, table))
+        return tuples(current.coalesce(1).sortWithinPartitions(*table.key), *columns)
+
+    def load_sizes(self, table: Table) -> list[int]:
+        """The number of rows that each write to a table has stored, in order."""
+        loads = sorted((self.target / table.name).iterdir(), key=lambda load: int(load.name.partition("=")[2]))
+        return [sum(pq.read_metadata(file).num_rows for file in load.rglob("*.parquet")) for load in loads]
 
     def check(self, job) -> list[tuple]:
         """Compare a dry run of a job with its plain version, and return its rows."""

@@ -15,11 +15,11 @@ class Crash(Exception):
 
 @contextmanager
 def crashes(plan: Mapping[str, Table]) -> Iterator[None]:
-    """Make a write fail whenever ``plan``, which may change meanwhile, names its table, or the one it amends."""
+    """Make a write fail whenever ``plan``, which may change meanwhile, names its table."""
     write = Warehouse._write
 
     def failing(warehouse, table, *arguments, **options):
-        if plan.get(warehouse.target) in (table, getattr(table, "base", table)):
+        if plan.get(warehouse.target) == table:
             raise Crash(table.name)
         return write(warehouse, table, *arguments, **options)
 

@@ -6,6 +6,7 @@ import random
 import pytest
 
 from callweave.plans import agents
+from callweave.sources.results import BACKFILLED_VERSIONS
 from callweave.sources.tables import DEFINITIONS, ORGANIZATIONS, WORKFLOWS
 from tests.builders import at, graph, node
 from tests.compare import assert_rows, tuples
@@ -77,7 +78,7 @@ def test_a_backfill_that_stopped_between_its_tables_ends_consistent(platform):
         workflows=[{"workflow_configurations": '{"a": 1}'}, {}],
         workflow_definitions=[{}, {"is_current": True}, {"workflow_id": 2, "version_number": 3, "is_current": True}],
     )
-    with crash_before_write(site.target, DEFINITIONS), pytest.raises(Crash):
+    with crash_before_write(site.target, BACKFILLED_VERSIONS), pytest.raises(Crash):
         site.run(agents.backfill_definition_versions)
     first, second = (sorted(tuples(site.run(agents.backfill_definition_versions))) for _ in range(2))
     assert first == second

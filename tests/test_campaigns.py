@@ -1,5 +1,6 @@
 """A campaign from its contact list to its follow-up. All contacts here are made up."""
 
+import csv
 import json
 import random
 from collections import Counter
@@ -7,6 +8,7 @@ from collections import Counter
 import pytest
 
 from callweave.plans import campaigns
+from callweave.sources.results import FOLLOW_UP_ATTEMPTS, LAUNCHES, LOAD_OUTCOMES
 from callweave.sources.tables import CAMPAIGNS, QUEUE
 from tests.builders import at, callback
 from tests.compare import tuples
@@ -50,7 +52,7 @@ def test_a_load_that_stopped_halfway_is_finished(platform):
         stored_files=[_list(key, content) for key, content in lists.items()],
         campaigns=[{"source_id": key, "state": "created"} for key in (*lists, "missing")],
     )
-    with crash_before_write(site.target, CAMPAIGNS), pytest.raises(Crash):
+    with crash_before_write(site.target, LOAD_OUTCOMES), pytest.raises(Crash):
         site.run(campaigns.load_campaign_contacts)
     assert site.run(campaigns.load_campaign_contacts).isEmpty()
 
@@ -131,7 +133,7 @@ def test_a_follow_up_is_created_once_even_after_a_crash(platform):
             _call(3, "voicemail_detected"),
         ],
     )
-    with crash_before_write(site.target, QUEUE), pytest.raises(Crash):
+    with crash_before_write(site.target, FOLLOW_UP_ATTEMPTS), pytest.raises(Crash):
         site.run(campaigns.create_redial_campaigns, reasons=["busy"])
     assert tuples(site.run(campaigns.create_redial_campaigns, reasons=["busy"]), "root_queued_run_id") == [(2,)]
     assert site.run(campaigns.create_redial_campaigns).isEmpty()
@@ -183,3 +185,73 @@ def test_counts_hold_on_dense_and_tied_times(job, platform):
         carrier_webhooks=[callback(run_id, *ending) for run_id, ending in enumerate(endings, 1)],
     )
     assert len(site.check(job)) == 120
+
+
+def test_a_launch_names_every_blocker_and_a_restart_claims_no_second_batch(platform):
+    phones = "".join(f"+1555000{n:04d}\n" for n in range(14))
+    contents = {"list.csv": f"phone_number\n{phones}", "bad.csv": "name\nAnn"}
+    site = platform(
+        organizations=[{}, {"quota_credits": -1}],
+        stored_files=[{"file_key": key, "kind": "contact_list", "content": text} for key, text in contents.items()],
+        phone_numbers=[{}],
+        campaigns=[
+            {"state": "created"},
+            {"state": "created", "orchestrator_metadata": {"max_concurrency": 2}},
+            {"state": "created", "organization_id": 2, "workflow_id": 9, "source_id": "bad.csv"},
+        ],
+    )
+    with crash_before_write(site.target, LAUNCHES), pytest.raises(Crash):
+        site.run(campaigns.launch_campaigns)
+    blocked = [(2, ["concurrency"]), (3, ["no_workflow", "bad_list", "no_telephony", "no_quota"])]
+    assert sorted(tuples(site.run(campaigns.launch_campaigns, seed=1))) == [
+        (1, [], "running", 14, 14, 10),
+        *((*row, "created", 0, 0, 0) for row in blocked),
+    ]
+    assert site.rows(campaigns.BLOCKED_CAMPAIGNS, "campaign_id", "blockers") == blocked
+    assert Counter(site.rows(QUEUE, "campaign_id", "state")) == {(1, "processing"): 10, (1, "queued"): 4}
+
+    site.add(phone_numbers=[{}])
+    site.run(campaigns.launch_campaigns)
+    assert site.rows(CAMPAIGNS, "state", "total_rows") == [("running", 14), ("running", 14), ("created", None)]
+    assert site.rows(campaigns.BLOCKED_CAMPAIGNS, "campaign_id") == [(3,)]
+
+
+def test_contact_results_merge_all_retries_and_read_back_from_their_files(platform):
+    def call(attempt, seconds, outcome, **variables):
+        gathered = {"mapped_call_disposition": outcome, "extracted_variables": variables}
+        return {"queued_run_id": attempt, "created_at": at(seconds), "gathered_context": gathered}
+
+    awkward = 'said "no",\r\nthen left'
+    site = platform(
+        queued_runs=[{}, {"parent_queued_run_id": 1, "state": "queued"}, {"campaign_id": 2}],
+        workflow_runs=[
+            call(2, 9, awkward, city=None, rooms=3),
+            call(1, 0, "XFER", city="Oslo", rooms=2),
+            call(3, 0, "of another campaign"),
+        ],
+    )
+    site.run(campaigns.export_contact_results)
+    site.run(campaigns.export_contact_results, campaign_id=1)
+    found = []
+    for path in sorted((site.target / "contact_results").rglob("*.csv")):
+        with path.open(newline="") as file:
+            found += csv.DictReader(file)
+    columns = "attempt_count", "pending_count", "call_count", "disposition", "transferred", "variables"
+    assert [[row[name] for name in columns] for row in found] == [
+        ["2", "1", "2", awkward, "true", '{"city":"Oslo","rooms":3}'],
+        ["1", "0", "0", "", "false", "{}"],
+    ]
+
+
+def test_every_finding_of_the_reconciliation(platform):
+    states = ["processed", "failed", "queued", "processed", "processing", "processed", "processed", "Queued"]
+    logs = [{"telephony_status_callbacks": [{"status": "failed", "call_id": call_id}]} for call_id in ("", "c1")]
+    site = platform(
+        queued_runs=[{"state": state} for state in states],
+        workflow_runs=[{"queued_run_id": attempt, "logs": logs[attempt == 7]} for attempt in (1, 1, 2, 3, 6, 7, 99)],
+        carrier_webhooks=[callback(1, "ringing"), callback(1, "completed")],
+    )
+    assert [row[-1] for row in sorted(site.check(campaigns.reconcile_dialling))] == [
+        *("dialled_twice", "dial_failed", "state_behind", "run_missing"),
+        *("claimed", "unconfirmed", "dialled", "waiting"),
+    ]

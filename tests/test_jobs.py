@@ -13,11 +13,9 @@ from tests.compare import assert_rows, tuples
 WITHOUT_FIXED_RESULT = {
     "approximate_vector_search",
     "latency_percentiles",
-    "retire_documents",
     "train_vector_index",
     "update_vector_index",
 }
-REQUIRED_OPTIONS = {"retire_documents": {"document_uuids": ["unknown"]}}
 DOCUMENTED = dict(
     re.findall(r"(?m)^\| `(\w+)` \| (.*) \|$", (Path(__file__).parents[1] / "docs/results.md").read_text())
 )
@@ -29,7 +27,7 @@ def results(spark, rough, in_parallel):
     jobs = all_jobs()
 
     def run(name):
-        result = jobs[name](spark, rough.folder, **REQUIRED_OPTIONS.get(name, {}))
+        result = jobs[name](spark, rough.folder)
         names = result.columns
         return result.dtypes, [dict(zip(names, row, strict=True)) for row in tuples(result)]
 

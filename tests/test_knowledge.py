@@ -1,11 +1,14 @@
 """Document ingestion, embeddings, and exact and approximate vector search. Uploads here are made up."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
 from callweave.models import HashingEmbedder
 from callweave.operators import documents, vector_index, vector_search
 from callweave.plans import knowledge
+from callweave.sources.results import INGESTED_DOCUMENTS
 from callweave.sources.tables import DOCUMENTS, EVENTS, WORKFLOWS
 from tests.bruteforce import knowledge as plain
 from tests.bruteforce.common import Rows, grouped
@@ -86,7 +89,7 @@ def test_uploads_fail_alone_and_a_restart_doubles_no_chunk(platform, tmp_path):
     waiting = {"processing_status": "pending"}
     site = platform(kb_documents=[*[waiting] * 4, {**waiting, "retrieval_mode": "full_document"}])
     options = {"folder": str(tmp_path / "uploads"), "max_tokens": 2}
-    with crash_before_write(site.target, DOCUMENTS), pytest.raises(Crash):
+    with crash_before_write(site.target, INGESTED_DOCUMENTS), pytest.raises(Crash):
         site.run(knowledge.ingest_documents, **options)
     site.run(knowledge.ingest_documents, model=UnreachableEmbedder(), **options)
 
@@ -183,6 +186,38 @@ def test_new_chunks_join_the_index_without_training_it_again(platform):
         ]
         assert site.rows(knowledge.INDEX_CENTRES) == centres
         assert site.rows(knowledge.INDEX_LISTS, "document_id", "list_id") == [(1, across), (1, across), (3, up)]
+        assert site.rows(knowledge.UNINDEXED_CHUNKS, "document_id") == [(4,)]
+        assert site.load_sizes(knowledge.INDEX_LISTS) == [3, 4]
+
+
+def test_a_search_reads_only_visited_lists_and_no_vectors_of_unchanged_documents(platform, monkeypatch):
+    axes = np.eye(6, dtype=np.float32)
+    site = platform(
+        kb_documents=[_document([axis, 2 * axis]) for axis in axes],
+        run_events=[_request(axes[0] + 0.1 * axes[1]), _request(axes[0], ["doc-4"])],
+    )
+    lists = dict(tuples(site.run(knowledge.train_vector_index), "document_id", "list_id"))
+    # Made-up damage, which no search may run into.
+    for document_id in (2, 3, 5, 6):
+        (file,) = (site.target / "vector_index_lists").glob(f"*/list_id={lists[document_id]}/*.parquet")
+        file.write_bytes(b"unreadable")
+    monkeypatch.delattr(documents, "stored_chunks")
+    found = site.run(knowledge.approximate_vector_search, k=2, probes=1, min_candidates=0)
+    assert sorted(tuples(found, "seq", "document_id")) == [(1, 1), (1, 1), (2, 4), (2, 4)]
+
+
+def test_a_retired_document_is_never_returned_again(platform):
+    whole = {"retrieval_mode": "full_document", "full_text": "All of it"}
+    site = platform(
+        kb_documents=[_document([[1.0]]), whole, _document([[2.0]]), _document([[3.0]]) | {"organization_id": 2}],
+        run_events=[_request([1.0], ["doc-1", "doc-2", "doc-3"])],
+    )
+    requests = [("doc-1", 1), ("doc-1", 1), ("doc-2", 1), ("doc-4", 1), ("unknown", 1)]
+    for outcome in ("retired", "already_inactive"):
+        outcomes = tuples(site.run(knowledge.retire_documents, requests=requests), "outcome", "documents_left")
+        assert Counter(outcomes) == {(outcome, 1): 3, ("not_found", 1): 2}
+        assert site.rows(DOCUMENTS, "is_active") == [(False,), (False,), (True,), (True,)]
+    assert tuples(site.run(knowledge.retrieve_passages), "document_id") == [(3,)]
 
 
 def test_a_search_sees_chunks_that_came_or_went_after_the_training(platform):
@@ -192,7 +227,7 @@ def test_a_search_sees_chunks_that_came_or_went_after_the_training(platform):
     )
     site.run(knowledge.train_vector_index)
     site.add(kb_documents=[_document([[1.0, 0.1], [1.0, 0.2], [1.0, 1.0, 1.0]])])
-    site.run(knowledge.retire_documents, document_uuids=["doc-2"])
+    site.run(knowledge.retire_documents, requests=[("doc-2", 1)])
     found = tuples(site.run(knowledge.approximate_vector_search), "seq", "rank", "document_id", "chunk_index")
     assert sorted(found) == [(1, 1, 3, 0), (1, 2, 3, 1), (1, 3, 1, 0), (2, 1, 3, 2)]
 
@@ -214,7 +249,7 @@ def test_more_effort_on_the_saved_index_finds_more(platform):
     least = _recall(tuples(site.run(knowledge.approximate_vector_search, probes=1, min_candidates=0)), db)
     assert least < usual
     assert usual >= 0.9
-    assert len(list((site.target / "vector_index_centres" / "_complete").iterdir())) == 1
+    assert site.load_sizes(knowledge.INDEX_CENTRES) == [100]
 
 
 def test_approximate_search_keeps_every_limit_on_odd_tables(spark, rough):

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections import Counter
 from dataclasses import dataclass
 from decimal import Decimal
 from pathlib import Path
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from callweave.models import Reply
 from callweave.operators import inference
 from callweave.plans import billing, post_call, reviews
+from callweave.sources.results import RUN_REVIEWS
 from callweave.sources.tables import DEFINITIONS, RUNS
 from callweave.streaming import callbacks, events
 from tests.builders import at, callback, event, graph, node
@@ -68,7 +70,7 @@ def test_reviews_fill_the_prompt_survive_failures_and_reuse_replies(platform, mo
         workflow_runs=[{"annotations": {"note": 1}}, {}, {"usage_info": {"call_duration_seconds": 3}}],
         run_events=[*_two_steps(1, "Fine"), *_two_steps(2, "boom")],
     )
-    with crash_before_write(site.target, RUNS), pytest.raises(Crash):
+    with crash_before_write(site.target, RUN_REVIEWS), pytest.raises(Crash):
         site.run(reviews.review_calls, model=model)
     asked = model.requests()
     assert [request[1:] for request in asked if request[0] == "review"] == [
@@ -121,13 +123,46 @@ def test_chats_and_older_calls_get_transcripts_and_reviews_that_name_a_failed_su
     graded = site.run(reviews.review_stored_conversations, model=model)
     assert sorted(tuples(graded, "run_id", "node_id", "score", "error")) == [
         (1, "whole_call", 4, None),
-        (2, "a", 4, "prior summary: TimeoutError: no answer"),
+        (2, "a", 4, None),
         (2, "s", None, "TimeoutError: no answer"),
     ]
+    assert site.rows(reviews.STORED_REVIEWS, "summary_error")[-1] == ("prior summary: TimeoutError: no answer",)
     tags = [json.loads(text).get("tags") for (text,) in site.rows(RUNS, "annotations")]
     assert tags == [["RUDE", "SLOW"], ["RUDE", "SLOW"], None]
 
 
+@dataclass
+class TerseModel(ScriptedModel):
+    """Sums up a request by its last word, and fails on one chosen word."""
+
+    fails_on: str | None = None
+
+    def __call__(self, task, instructions, request):
+        super().__call__(task, instructions, request)
+        if request.split()[-1] == self.fails_on:
+            raise TimeoutError("no answer")
+        return Reply(request.split()[-1])
+
+
+def test_summaries_roll_so_each_segment_is_sent_once_even_across_a_failure(platform, tmp_path_factory):
+    def call(run_id, steps):
+        for step in range(steps):
+            yield event("node-transition", step, run_id, node_id=f"n{step}")
+            yield event("bot-text", step, run_id, text=f"{'talk ' * 40}step{step}")
+
+    site = platform(run_events=[*call(1, 41), *call(2, 41), *call(3, 2), *call(4, 1)])
+    model = TerseModel(tmp_path_factory.mktemp("requests"), fails_on="step30")
+    assert site.run(reviews.summarize_prior_conversation, model=model).where("error is not null").count() == 20
+    model.fails_on = None
+    summaries = tuples(site.run(reviews.summarize_prior_conversation, model=model), "position", "summary", "error")
+    assert set(summaries) == {(step + 1, f"step{step}", None) for step in range(40)} and len(summaries) == 81
+
+    requests = [request for _, _, request in model.requests()]
+    assert Counter(request.split()[-1] for request in requests) == {f"step{n}": 1 + (n == 30) for n in range(40)}
+    assert f"So far: step34\n[0.0s] assistant: {'talk ' * 40}step35" in requests
+    assert max(map(len, requests)) < 250
+
+
 def test_sampling_keeps_its_rate_whatever_else_is_in_the_table(platform):
     site = platform(
         workflow_definitions=[graph(*(node(str(rate), "qa", qa_sample_rate=rate) for rate in (0, 30, 100)))],
@@ -270,7 +305,7 @@ def test_post_call_work_goes_on_past_failures_and_is_never_doubled(platform, mod
     assert site.rows(billing.LEDGER, "run_count", "used_credits") == [(2, 300)]
 
 
-def test_a_run_shows_the_work_of_every_job_that_amends_it(platform, model):
+def test_a_run_shows_the_work_of_every_job_that_adds_to_it(platform, model):
     wanted = [{"name": "summary", "type": "string"}]
     update = {"event_type": "run-update", "body": {"state": "running", "gathered_context": {"tag_a": "keen"}}}
     site = platform(

@@ -2,6 +2,9 @@
 
 import csv
 from datetime import UTC, date, datetime
+from functools import partial
+
+import pytest
 
 from callweave.plans import reports
 from callweave.sources.tables import RUNS
@@ -57,7 +60,8 @@ def test_reloading_a_date_leaves_the_others(platform):
     first, *others = site.warehouse.read(RUNS).toArrow().to_pylist()
     site.export_again(RUNS, [first | {"usage_info": {"call_duration_seconds": 5}}, *others])
     assert tuples(site.run(reports.ingest_runs, run_date="2024-03-01"), "run_id", "usage_seconds") == [(1, 5.0)]
-    assert [path.parent.name for path in site.target.glob("typed_runs/*/write=000000002-*")] == ["date=2024-03-01"]
+    _, reloaded = sorted((site.target / "typed_runs").iterdir())
+    assert [path.name for path in reloaded.glob("*=*")] == ["run_date=2024-03-01"]
     assert site.rows(reports.RUN_ISSUES, "run_id") == [(2,), (2,)]
     assert site.rows(reports.TYPED_RUNS, "usage_info") == site.rows(RUNS, "usage_info")
 
@@ -106,7 +110,7 @@ def test_each_run_report_has_its_own_header_and_reads_back(platform):
         ]
     )
     site.run(reports.export_run_reports, scope="workflow", end=at(3))
-    first, second = (_records(path) for path in sorted((site.target / "run_reports").rglob("*.csv")))
+    first, second = (_records(path) for path in sorted(site.target.glob("run_reports_selection_*/**/*.csv")))
     assert [[record[0], *record[8:-2]] for record in first] == [
         ["Run ID", "zone", "a,b", "early", "Call Tags"],
         ["2", 'say "hi",\r\nthen go', '{"x":true,"y":[1]}', "", "a, a"],
@@ -163,3 +167,30 @@ def test_one_filtered_report_or_tenant_is_exported_without_touching_other_files(
     detail = site.run(reports.export_daily_run_detail, organization_id=2, timezone="Pacific/Auckland")
     assert tuples(detail, "run_id", "report_date") == [(3, date(2024, 3, 2))]
     assert len(list(site.target.glob("daily_run_detail_in_*/organization_id=2/*/*.csv"))) == 1
+
+
+@pytest.mark.parametrize(("sort_by", "descending"), [("duration", True), ("duration", False), ("created_at", True)])
+def test_cursors_walk_through_ties_and_nulls_with_one_page_per_task(sort_by, descending, platform):
+    lengths = [5, None, 5, 1.5, None, 5, 9, None, 5, None]
+    site = platform(
+        workflow_runs=[{"cost_info": {"call_duration_seconds": one}, "created_at": at(one or 0)} for one in lengths]
+    )
+    page = partial(site.run, reports.page_runs, sort_by=sort_by, descending=descending)
+    cursor = "duration_seconds" if sort_by == "duration" else "created_at", "run_id"
+    walked = tuples(page(limit=3), *cursor)
+    while rows := tuples(page(limit=3, after=walked[-1]), *cursor):
+        walked += rows
+    assert walked == tuples(page(), *cursor) and len(walked) == len(lengths)
+    plan = page(limit=3, after=walked[5])._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject(limit=3," in plan
+
+
+def test_a_filtered_export_leaves_the_full_one_alone(platform):
+    site = platform(workflow_runs=[{"created_at": at(seconds)} for seconds in (0, 100)])
+
+    def lines(pattern):
+        return sorted(len(path.read_text().splitlines()) for path in site.target.glob(f"{pattern}/**/*.csv"))
+
+    for start in (None, at(50)):
+        site.run(reports.export_run_reports, scope="organization", start=start)
+    assert (lines("run_reports"), lines("run_reports_selection_*")) == ([3], [2])

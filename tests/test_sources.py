@@ -1,25 +1,28 @@
 """Tables, files, scratch folders and the command line."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
+from callweave import views
 from callweave.__main__ import main
-from callweave.amendments import LOAD_OUTCOMES, RUN_STATUSES
 from callweave.plans import campaigns, names
 from callweave.sources import files, folders
-from callweave.sources.tables import CAMPAIGNS, PRICES, QUEUE, Table
+from callweave.sources.results import LOAD_OUTCOMES, RUN_COSTS, RUN_REVIEWS, RUN_STATUSES
+from callweave.sources.tables import CAMPAIGNS, PRICES, QUEUE, RUNS, Snapshot, Table
 from callweave.sources.warehouse import Warehouse
 from tests.compare import assert_rows, tuples
 
 NOTES = Table("notes", ("owner", "line"), "owner bigint, line bigint, text string")
 
 
-def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, platform, capsys):
+def test_an_upsert_appends_only_what_has_changed(spark, platform):
     site, far = platform(), 10**6
 
     def statuses(count, *run_ids):
@@ -27,23 +30,48 @@ def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, platform,
 
     site.warehouse.upsert(RUN_STATUSES, statuses(1, 1, 2, far, 2 * far))
     site.warehouse.upsert(RUN_STATUSES, statuses(2, 2), replacing=statuses(0, far).select("run_id"))
-    site.warehouse.upsert(RUN_STATUSES, statuses(3))
+    site.warehouse.upsert(RUN_STATUSES, statuses(1, 1, 2 * far))
     assert tuples(site.warehouse.insert_absent(RUN_STATUSES, statuses(4, 2, 3)), "run_id") == [(3,)]
     assert site.rows(RUN_STATUSES, "run_id", "callback_count") == [(1, 1), (2, 2), (3, 4), (2 * far, 1)]
-    assert len(list((site.target / "run_statuses" / "_complete").iterdir())) == 3
+    assert site.load_sizes(RUN_STATUSES) == [4, 2, 1]
 
-    main(["superseded", str(site.source), str(site.target)])
-    assert [Path(line).parent.name for line in capsys.readouterr().out.splitlines()] == ["bucket=0", "bucket=15"]
+    by_another_engine = f"""select run_id, callback_count from (
+        from read_parquet('{site.target}/run_statuses/*/*.parquet', union_by_name = true)
+        qualify load_id = max(load_id) over (partition by run_id)) where withdrawn is null order by run_id"""
+    assert duckdb.sql(by_another_engine).fetchall() == site.rows(RUN_STATUSES, "run_id", "callback_count")
 
 
-def test_an_amended_column_gives_way_when_the_export_changes_it(platform):
+def test_simultaneous_writers_lose_no_row(spark, platform):
+    site = platform()
+
+    def write(owner):
+        site.warehouse.upsert(NOTES, spark.range(3).selectExpr(f"{owner}L as owner", "id as line"))
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(write, range(8)))
+    assert site.rows(NOTES, "owner", "line") == [(owner, line) for owner in range(8) for line in range(3)]
+
+
+def test_a_job_joins_only_the_results_that_its_view_names(spark, platform):
+    site = platform(workflow_runs=[{}])
+    for table in (RUN_STATUSES, RUN_REVIEWS, RUN_COSTS):
+        site.warehouse.append(table, spark.sql("select 1L as run_id"))
+
+    def tables_read(view):
+        return {Path(name).parts[len(site.target.parts)] for name in site.warehouse.read(view).inputFiles()}
+
+    assert tables_read(RUNS) == tables_read(views.runs) == {"workflow_runs.parquet"}
+    assert tables_read(views.metered_runs) == {"workflow_runs.parquet", "run_reviews"}
+
+
+def test_an_edited_column_gives_way_when_the_export_changes_it(platform):
     site = platform(campaigns=[{"state": "created"}] * 2)
     loaded = site.warehouse.read(CAMPAIGNS).replace("created", "running").fillna(5, "total_rows")
-    site.warehouse.amend(LOAD_OUTCOMES, loaded)
+    views.store_edits(site.warehouse, LOAD_OUTCOMES, loaded, CAMPAIGNS)
     site.export_again(CAMPAIGNS, [{"state": "created", "name": "Renamed"}, {"state": "completed"}])
     shown = site.rows(CAMPAIGNS, "name", "state", "total_rows")
     assert shown == [("Renamed", "running", 5), ("Example", "completed", 5)]
-    with pytest.raises(ValueError, match="amendments"):
+    with pytest.raises(ValueError, match="exported"):
         site.warehouse.replace(CAMPAIGNS, loaded)
 
 
@@ -52,7 +80,7 @@ def test_a_write_that_dies_changes_nothing(spark, platform):
     notes = spark.range(2).selectExpr("id as owner", "0 as line", "'kept' as text")
     site.warehouse.upsert(NOTES, notes)
     with pytest.raises(PySparkException):
-        site.warehouse.replace(
+        site.warehouse.append(
             NOTES, notes.selectExpr("owner", "line", "if(owner = 1, raise_error('lost'), 'half') as text")
         )
     site.warehouse.upsert(
@@ -103,14 +131,21 @@ def test_every_file_of_a_folder_is_read_whatever_its_name_or_size(platform, tmp_
 
 
 def test_each_date_comes_from_its_last_write_even_if_that_is_empty(spark, platform):
-    site, days = platform(), Table("days", ("day",), "day date, id bigint", partition_by="day")
+    site, days = platform(), Snapshot("days", ("day",), "day date, id bigint", partition_by="day")
     rows = spark.range(3).selectExpr("id", "date'2024-03-01' + int(id) as day")
-    site.warehouse.replace_dates(days, rows)
-    site.warehouse.replace_dates(days, rows.where("id = 2").selectExpr("7 as id", "day"))
-    assert site.warehouse.replace_dates(days, rows.where("id > 0"), only="2024-03-01").isEmpty()
+    site.warehouse.replace(days, rows)
+    site.warehouse.replace(days, rows.where("id = 2").selectExpr("7 as id", "day"))
+    assert site.warehouse.replace(days, rows.where("id > 0"), only="2024-03-01").isEmpty()
     assert site.rows(days) == [(date(2024, 3, 2), 1), (date(2024, 3, 3), 7)]
 
 
+def test_a_snapshot_is_its_last_load_even_if_that_is_empty(spark, platform):
+    site, numbers = platform(), Snapshot("numbers", ("id",), "id bigint")
+    for count in (3, 2, 0):
+        site.warehouse.replace(numbers, spark.range(count))
+        assert site.rows(numbers) == [(number,) for number in range(count)]
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):
     kept = folders.materialize(spark.range(3))
     with folders.scratch_scope(spark):

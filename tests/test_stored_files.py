@@ -3,10 +3,12 @@
 import json
 import random
 
-from callweave.operators import help_search
-from callweave.operators.vector_search import search_requests
+from hypothesis import given
+from hypothesis import strategies as st
+
+from callweave.operators import help_search, word_errors
 from callweave.plans import documentation, names, speech
-from callweave.sources.tables import EVENTS, WORKFLOWS
+from callweave.sources.tables import STORED_FILES
 from tests.bruteforce import files as plain
 from tests.bruteforce.common import Rows
 from tests.compare import assert_rows, tuples
@@ -47,9 +49,37 @@ def test_help_search_is_exact_even_for_parts_of_words(platform):
         site.rows(documentation.HELP_SECTIONS), (row for row in plain.split_help_sections(db) if row[0] in listed)
     )
 
-    requests = search_requests(site.warehouse.read(EVENTS), site.warehouse.read(WORKFLOWS))
-    found = help_search.search(requests, site.warehouse.read(documentation.HELP_PAGES))
-    assert_rows(found, plain.search_help_pages(db))
+    expected = list(plain.search_help_pages(db))
+    site.export_again(STORED_FILES, [])
+    for k in (1, 5, help_search.LEADERS + 1):
+        found = site.run(documentation.search_help_pages, k=k).where("rank <= 5")
+        assert_rows(found, (row for row in expected if row[2] <= k))
+
+
+def test_a_common_term_beside_a_rare_one_does_not_bring_in_every_page(spark, platform):
+    contents = {f"p{n}": "# Guide\n" + "calls " * (1 + n % 3) + "voicemail" * (n % 100 == 7) for n in range(300)}
+    site = platform(
+        stored_files=[
+            _file("h/nav.json", "help_nav", {"pages": [{"path": path} for path in contents]}),
+            *(_file(f"h/{path}.md", "help_page", content) for path, content in contents.items()),
+        ],
+        run_events=[{"event_type": "kb-search", "kb_request": {"query_text": "calls voicemail"}}],
+    )
+    site.run(documentation.index_help_pages)
+    assert_rows(site.run(documentation.search_help_pages), plain.search_help_pages(Rows(site.source)))
+    tables = documentation.HELP_TOKENS, documentation.HELP_POSTINGS, documentation.HELP_TERMS
+    query = spark.sql("select 1L as organization_id, 'calls voicemail' as phrase")
+    assert help_search.candidates(query, help_search.Index(*map(site.warehouse.read, tables))).count() == 3 + 5
+
+
+@given(*[st.lists(st.sampled_from("abc"), max_size=80)] * 2)
+def test_word_edits_are_the_fewest(one, other):
+    assert word_errors.edit_distance(one, other) == plain.word_edits(one, other)
+
+
+def test_hours_of_speech_are_compared_whole():
+    heard = [f"word{n % 977}" for n in range(30_000)]
+    assert word_errors.edit_distance(heard, ["so", *heard[:15_000], *heard[15_002:-1], "bye"]) == 4
 
 
 def test_captures_keep_raw_data_and_unreadable_ones_are_set_aside(platform):
