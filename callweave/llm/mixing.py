@@ -7,22 +7,22 @@ source has then given ``w * t`` blocks, give or take less than one.
 
 With whole-number weights the schedule repeats after their sum. One period follows from the weights
 alone. It can be as long as the corpus, so it is worked out in segments, side by side, and every
-document finds its slot from it by a join and arithmetic.
+document finds its slot from it by a join and arithmetic. Weights are a table, of any number of sources.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callweave.llm.frames import literal_table
+from callweave.llm.frames import attach, literal_table
+from callweave.operators.scaling import broadcast_if_small, numbered
 from callweave.sources.folders import materialize
 
-# A period may be as long as the corpus or, for a smaller corpus, this long.
-MAX_PERIOD = 100_000
-_SLOTS_PER_SEGMENT = 1024
+_SLOTS_PER_SEGMENT = 256
+_BLOCKS_PER_ROW = 4096
 
 
 @dataclass(frozen=True)
@@ -32,182 +32,182 @@ class Weights:
     named: Mapping[str | None, int]
     others: int = 0
 
-    def reduced(self, max_period: int = MAX_PERIOD) -> list[int]:
+    def reduced(self) -> list[int]:
         """The weights in lowest terms, that of the others last."""
         weights = [*self.named.values(), self.others]
+        if min(weights) < 0 or not any(weights):
+            raise ValueError("Weights must not be negative, and one must be positive.")
         divisor = math.gcd(*weights)
-        if min(weights) < 0 or not divisor or sum(weights) > max_period * divisor:
-            raise ValueError(f"Weights must not be negative, and in lowest terms add up to 1 to {max_period}.")
         return [weight // divisor for weight in weights]
 
 
-def capped_weights(documents: DataFrame, cap: float = 2.0, resolution: int = 10_000) -> Weights:
-    """Weights that follow the sources' numbers of documents, but give none more than ``cap`` times their mean.
+def capped_weights(documents: DataFrame, cap: float | None = 2.0) -> DataFrame:
+    """Each ``source`` with its number of documents as its ``weight``, but at most ``cap`` times their mean.
 
     The weights are exact counts, so in blocks of one document every source within the cap is selected whole.
-    Sources that hold less than one part in ``resolution`` are pooled as the others, which are not capped and
-    do not count towards the mean; hence at most ``resolution`` are named.
     """
-    total = documents.count()
-    sizes = dict(documents.groupBy("source").count().where(F.col("count") * resolution >= total).collect())
-    rest = total - sum(sizes.values())
-    if not sizes:
-        return Weights({}, 1)
-    most = math.ceil(cap * sum(sizes.values()) / len(sizes))
-    wanted = {source: min(sizes[source], most) for source in sorted(sizes, key=lambda name: (name is None, name))}
-    return Weights(wanted, rest)
+    sizes = materialize(documents.groupBy("source").agg(F.count("*").alias("weight")))
+    if cap is None:
+        return sizes
+    most = sizes.agg(F.ceil(cap * F.sum("weight") / F.count("*"))).scalar()
+    return sizes.withColumn("weight", F.least("weight", most))
 
 
-def _scaled(value: str, times: str | int, over: str | int, round_up: bool = False) -> Column:
+def _scaled(value: str | int, times: str | int, over: str | int, round_up: bool = False) -> Column:
     """``value * times / over`` as a whole number, exact even if the product exceeds 64 bits."""
     spare = f"{over} - 1" if round_up else "0"
     return F.expr(f"(cast({value} as decimal(19, 0)) * {times} + {spare}) div {over}")
 
 
-def _released(streams: DataFrame, period: int, length: int) -> DataFrame:
-    """Each block of a period, with the ``start`` of the segment of ``length`` slots in which it is released.
+def _counted(rows: DataFrame, order: list, name: str) -> DataFrame:
+    """All ``rows`` numbered from 1."""
+    return numbered(rows.withColumn("all", F.lit(0)), ["all"], order, name).drop("all")
+
+
+def _released(streams: DataFrame, period: int, slots: int, length: int) -> DataFrame:
+    """Each block of the first ``slots``, with the ``start`` of the segment of ``length`` in which it is released.
 
     Blocks join a queue in the order of their ``arrival``, and one leaves it in every slot. So its length is known
     without knowing who is in it. ``room`` is the least length from a block's arrival to the end of its segment.
     """
-    segment = Window.partitionBy("start")
-    in_order = segment.orderBy("release", "stream")
-    return (
-        streams.sparkSession.range(0, period, length)
-        .selectExpr("id as start", f"least(id + {length}, {period}) as stop")
-        .crossJoin(F.broadcast(streams))
-        .withColumn("first", _scaled("start", "weight", period, round_up=True))
-        .withColumn("last", _scaled("stop", "weight", period, round_up=True) - 1)
-        .withColumn("earlier", F.sum("first").over(segment))
-        .withColumn("turn", F.explode(F.expr("if(first <= last, sequence(first, last), null)")))
+    blocks = (
+        streams.withColumn("last", _scaled(slots, "weight", period, round_up=True) - 1)
+        .withColumn("first", F.explode(F.sequence(F.lit(0), "last", F.lit(_BLOCKS_PER_ROW))))
+        .repartition(streams.sparkSession.sparkContext.defaultParallelism, "stream", "first")
+        .withColumn("turn", F.explode(F.sequence("first", F.least("last", F.col("first") + _BLOCKS_PER_ROW - 1))))
         .withColumn("release", _scaled("turn", period, "weight"))
-        .withColumn("deadline", _scaled("turn + 1", period, "weight", round_up=True))
-        .withColumn("arrival", F.col("earlier") + F.row_number().over(in_order))
-        .withColumn("queued", F.col("arrival") - F.coalesce(F.lead("release").over(in_order), "stop"))
-        .withColumn("room", F.min("queued").over(segment.orderBy(F.desc("arrival"))))
+        .select("stream", "turn", "release", _scaled("turn + 1", period, "weight", round_up=True).alias("deadline"))
+    )
+    backwards = Window.partitionBy("start").orderBy(F.desc("arrival"))
+    stop = F.least(F.col("start") + length, F.lit(slots))
+    return (
+        _counted(blocks, ["release", "stream"], "arrival")
+        .withColumn("start", F.col("release") - F.col("release") % length)
+        .withColumn("queued", F.col("arrival") - F.coalesce(F.lag("release").over(backwards), stop))
+        .withColumn("room", F.min("queued").over(backwards))
         .select("start", "arrival", "room", F.struct("deadline", "stream", "turn", "release").alias("block"))
     )
 
 
-def _waiting(released: DataFrame, length: int) -> DataFrame:
-    """The blocks that are still ``waiting`` at the ``start`` of each segment, the most urgent first.
+def _served(events: DataFrame, most_blocks: int) -> DataFrame:
+    """Each ``block`` with the time at which it is ``served``, if at all, from the queue of its ``start``.
+
+    At its ``time``, an event with a block adds it, and one without serves the most urgent. The more urgent half of
+    the blocks takes every service that finds one of them waiting, which a running sum tells, and leaves the rest
+    to the other half. Halving again and again pairs them all in ``n log n``, without a queue.
+    """
+    urgency = F.row_number().over(Window.partitionBy("start").orderBy(F.asc_nulls_last("block"))) - 1
+    rows = events.withColumns({"urgency": F.when(F.isnotnull("block"), urgency), "half": F.lit(0)})
+    in_time = Window.partitionBy("start", "half").orderBy("time", F.asc_nulls_last("urgency"))
+    so_far, before = (in_time.rowsBetween(Window.unboundedPreceding, last) for last in (0, -1))
+    for bit in reversed(range(most_blocks.bit_length())):
+        is_less_urgent = F.getbit("urgency", F.lit(bit))
+        finds_none = F.col("balance") < F.least(F.min("balance").over(before), F.lit(0))
+        rows = rows.withColumn("balance", F.sum(F.coalesce(1 - is_less_urgent, F.lit(-1))).over(so_far))
+        rows = rows.withColumn("half", 2 * F.col("half") + F.coalesce(is_less_urgent, finds_none.cast("int")))
+    served = F.max(F.when(F.isnull("block"), F.col("time"))).over(Window.partitionBy("start", "half"))
+    return rows.select("start", "block", served.alias("served")).where("block is not null")
+
+
+def _waiting(released: DataFrame, slots: int, length: int, stream_count: int) -> DataFrame:
+    """Each ``block`` that is still waiting at the ``start`` of a segment.
 
     Only one block per stream can be released and not yet due. Of those that came up to any one of them, no more
     are left than the queue has had room for ever since, and they are the least urgent.
     """
-
-    def after(queue: Column, one: Column) -> Column:
-        return F.slice(F.sort_array(F.array_append(queue, one["block"]), asc=False), 1, one["room"].cast("int"))
-
     # The queue is shortest just before an arrival or at the end of a segment.
     shortest = released.groupBy("start").agg(F.expr("min(least(room, arrival - 1 - block.release)) as shortest"))
     since_arrival = Window.partitionBy("arrival").orderBy("start")
-    return (
-        released.where(f"block.deadline > start + {length}")
-        .withColumn("start", F.explode(F.expr(f"sequence(start, block.deadline - {length} - 1, {length})")))
+    in_order = Window.partitionBy("start").orderBy("time")
+    still_open = (
+        released.withColumn("last_start", F.least("block.deadline", F.lit(slots)) - length - 1)
+        .where("last_start >= start")
+        .withColumn("start", F.explode(F.sequence("start", "last_start", F.lit(length))))
         .join(shortest, "start", "left")
         .withColumn("room", F.min(F.expr("if(block.release >= start, room, shortest)")).over(since_arrival))
-        .groupBy((F.col("start") + length).alias("start"))
-        .agg(F.sort_array(F.collect_list(F.struct("arrival", "room", "block"))).alias("open"))
-        .select("start", F.reverse(F.aggregate("open", _no_blocks(), after)).alias("waiting"))
+        .withColumns({"start": F.col("start") + length, "time": F.col("arrival")})
+        .withColumn("excess", F.row_number().over(in_order) - F.col("room"))
+        .withColumn("gone", F.max("excess").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("block", F.explode(F.expr("if(excess > greatest(gone, 0), array(block, null), array(block))")))
     )
+    return _served(still_open.select("start", "time", "block"), stream_count).where("served is null").drop("served")
 
 
-def _no_blocks() -> Column:
-    return F.array().cast("array<struct<deadline bigint, stream int, turn bigint, release bigint>>")
+def schedule(streams: DataFrame, slots: int | None = None, segment_slots: int = _SLOTS_PER_SEGMENT) -> DataFrame:
+    """The ``deadline``, ``stream``, ``turn`` and ``release`` in each ``slot`` of a period, or of its first ``slots``.
 
-
-def one_period(spark: SparkSession, weights: Sequence[int], segment_slots: int = _SLOTS_PER_SEGMENT) -> DataFrame:
-    """The ``stream`` (an index into ``weights``) of each ``slot``, and its ``turn``, ``release`` and ``deadline``.
-
-    Equal deadlines go to the earlier stream. The result does not depend on ``segment_slots``.
+    ``streams`` are rows of ``stream`` and ``weight``. Equal deadlines go to the earlier stream. The result does not
+    depend on ``segment_slots``.
     """
-    streams = [{"stream": stream, "weight": weight} for stream, weight in enumerate(weights) if weight]
+    active = streams.where("weight > 0").select("stream", "weight")
+    stream_count, period = active.agg(F.count("*"), F.coalesce(F.sum("weight"), F.lit(0))).first()
+    slots = min(period, slots or period)
     # With a slot per stream, every whole segment sees a release and carries over no more blocks than it has slots.
-    length = max(segment_slots, len(streams))
-    released = materialize(_released(literal_table(spark, streams, "stream int, weight bigint"), sum(weights), length))
-
-    def after(order: Column, one: Column) -> Column:
-        served = (one["block"]["release"] - F.col("start")).cast("int")
-        queue = F.array_append(F.slice(order, served + 1, F.size(order)), one["block"])
-        return F.concat(F.slice(order, 1, served), F.sort_array(queue))
-
-    arrivals = F.sort_array(F.collect_list(F.struct("arrival", "block"))).alias("arrivals")
-    order = F.coalesce(F.aggregate("arrivals", F.coalesce("waiting", _no_blocks()), after), "waiting")
-    return (
-        released.groupBy("start")
-        .agg(arrivals)
-        .join(_waiting(released, length), "start", "full")
-        .select("start", F.posexplode(F.slice(order, 1, length)).alias("offset", "block"))
-        .select("block.*", (F.col("start") + F.col("offset")).alias("slot"))
-    )
-
-
-def _first_unfilled(schedule: DataFrame, streams: DataFrame, period: int, block_size: int) -> int:
-    """The first slot whose stream has used up its blocks, given the ``schedule`` of ``one_period``."""
-    blocks = F.expr(f"(size + {block_size - 1}) div {block_size}")
-    missing = streams.withColumns({"block": blocks, "turn": blocks % F.col("weight")})
-    unfilled = schedule.join(F.broadcast(missing), ["stream", "turn"])
-    return unfilled.selectExpr(f"min((block div weight) * {period} + slot)").first()[0] or 0
-
-
-def _in_streams(documents: DataFrame, weights: Weights, seed: int) -> DataFrame:
-    """Each whole ``document`` with a random ``draw`` and its ``stream``, the index of its source's weight."""
-    names = [{"stream": stream, "name": name} for stream, name in enumerate(weights.named)]
-    named = literal_table(documents.sparkSession, names, "stream int, name string")
-    return (
-        documents.select(F.struct("*").alias("document"), F.xxhash64("doc_id", F.lit(seed)).alias("draw"))
-        .join(F.broadcast(named), F.expr("document.source <=> name"), "left")
-        .fillna(len(names), "stream")
-    )
-
-
-def _numbered(rows: DataFrame, streams: DataFrame) -> DataFrame:
-    """``rows`` with their stream's columns and their ``number`` in it, from 0 in the order of their ``draw``.
+    length = max(segment_slots, stream_count)
+    released = materialize(_released(active, period, slots, length))
+    blocks = released.select("start", "block").union(_waiting(released, slots, length, stream_count))
+    services = streams.sparkSession.range(slots).selectExpr(f"id - id % {length} as start", "id as time")
+    events = blocks.withColumn("time", F.col("block.release")).unionByName(services, allowMissingColumns=True)
+    return _served(events, length + stream_count).where("served is not null").selectExpr("block.*", "served as slot")
+
+
+def _sources(documents: DataFrame, weights: Weights | DataFrame) -> DataFrame:
+    """Each ``source`` that has documents, with their ``count``, its ``stream`` and that one's ``weight``."""
+    sizes = documents.groupBy("source").count()
+    if isinstance(weights, DataFrame):
+        given = weights.groupBy("source").agg(F.sum("weight").cast("bigint").alias("weight"))
+        weighed = materialize(attach(sizes, given, source=F.col("source")))
+        return _counted(weighed, [F.asc_nulls_last("source")], "stream")
+    *own, others = weights.reduced()
+    rows = [{"source": source, "stream": at, "weight": own[at]} for at, source in enumerate(weights.named)]
+    named = literal_table(documents.sparkSession, rows, "source string, stream bigint, weight bigint")
+    return attach(sizes, named, source=F.col("source")).fillna({"stream": len(own), "weight": others})
+
+
+def _numbered(documents: DataFrame, sources: DataFrame) -> DataFrame:
+    """Each whole ``document`` with its stream's columns and its ``number`` there, from 0 in a random order.
 
     The draws of a stream of ``size`` rows are cut into ``sqrt(size)`` ranges that are numbered apart.
     """
     lane = F.floor((F.col("draw") / 2.0**64 + 0.5) * F.ceil(F.sqrt("size")))
-    laned = rows.join(F.broadcast(streams), "stream").withColumn("lane", lane)
+    laned = documents.join(broadcast_if_small(sources), F.expr("document.source <=> source")).withColumn("lane", lane)
     before = F.sum("count").over(Window.partitionBy("stream").orderBy("lane")) - F.col("count")
     lanes = materialize(laned.groupBy("stream", "lane").count().select("stream", "lane", before.alias("before")))
     in_lane = F.row_number().over(Window.partitionBy("stream", "lane").orderBy("draw", F.xxhash64("document.text")))
     return laned.join(lanes, ["stream", "lane"]).withColumn("number", F.col("before") + in_lane - 1)
 
 
-def mix_sources(documents: DataFrame, weights: Weights, block_size: int = 1, seed: int = 0) -> DataFrame:
+def mix_sources(documents: DataFrame, weights: Weights | DataFrame, block_size: int = 1, seed: int = 0) -> DataFrame:
     """``documents`` with their ``block``, its ``release``, ``deadline`` and ``slot``, ``position`` and ``selected``.
 
-    Each ``source`` is shuffled by a hash of ``doc_id`` and cut into blocks of ``block_size`` documents, of
-    which the last may be short. The mixture ends at the first slot whose source has no block left, and the
-    documents before it are ``selected``; sort them by ``position`` to read it. No document is used twice.
+    ``weights`` may be rows of ``source`` and ``weight``. Each source is shuffled by a hash of ``doc_id`` and cut into
+    blocks of ``block_size`` documents, of which the last may be short. The mixture ends at the first slot whose
+    source has no block left, and the documents before it are ``selected``; sort them by ``position`` to read it. No
+    document is used twice. The others have the places that they would get, or nulls if their source has no
+    positive weight or their turn comes later in the period than the corpus is long.
 
-    A source of weight 0 is not selected and has nulls. Sources without documents are left out of the
-    schedule. Null texts, null ids and repeated rows are documents like any other.
+    Sources without documents are left out of the schedule. Texts that are null, empty or very long, null ids and
+    repeated rows are documents like any other, and an empty table stays empty.
     """
-    spark = documents.sparkSession
-    # The number of weights bounds every table that is broadcast or collected here.
-    rows = _in_streams(documents, weights, seed)
-    sizes = dict(rows.groupBy("stream").count().collect())
-    reduced = weights.reduced(max(MAX_PERIOD, sum(sizes.values())))
-    active = [weight if stream in sizes else 0 for stream, weight in enumerate(reduced)]
-    present = [{"stream": stream, "size": size, "weight": active[stream] or None} for stream, size in sizes.items()]
-    streams = literal_table(spark, present, "stream int, size bigint, weight bigint")
-
-    period, schedule = sum(active), materialize(one_period(spark, active))
-    end = _first_unfilled(schedule, streams, period, block_size)
-    placed = (
-        _numbered(rows, streams)
-        .withColumn("block", F.expr(f"if(weight is null, null, number div {block_size})"))
-        .withColumn("turn", F.col("block") % F.col("weight"))
-        .join(schedule, ["stream", "turn"], "left")
-    )
-    times = {name: F.expr(f"(block div weight) * {period} + {name}") for name in ("release", "deadline", "slot")}
+    sources = materialize(_sources(documents, weights).withColumn("weight", F.expr("if(weight > 0, weight, null)")))
+    streams = materialize(sources.groupBy("stream", "weight").agg(F.sum("count").alias("size")))
+    period, total = (value or 0 for value in streams.agg(F.sum("weight"), F.sum("size")).first())
+    # No mixture has more slots than there are documents, however long the period is.
+    slots = materialize(schedule(streams, total + 1))
+
+    def placed(rows: DataFrame, block: str) -> DataFrame:
+        turned = rows.withColumn("block", F.expr(block)).withColumn("turn", F.col("block") % F.col("weight"))
+        times = {name: F.expr(f"(block div weight) * {period} + {name}") for name in ("release", "deadline", "slot")}
+        return turned.join(slots, ["stream", "turn"], "left").withColumns(times)
+
+    end = placed(streams, f"(size + {block_size - 1}) div {block_size}").agg(F.min("slot")).first()[0] or 0
+    drawn = documents.select(F.struct("*").alias("document"), F.xxhash64("doc_id", F.lit(seed)).alias("draw"))
+    rows = _numbered(drawn, sources.select("source", "stream").join(streams, "stream"))
+    rows = placed(rows, f"if(weight is null, null, number div {block_size})")
     added = {
-        "block": F.col("block"),
-        **times,
-        "position": times["slot"] * block_size + F.col("number") % block_size,
-        "selected": F.coalesce(times["slot"] < end, F.lit(False)),
+        **{name: F.col(name) for name in ("block", "release", "deadline", "slot")},
+        "position": F.col("slot") * block_size + F.col("number") % block_size,
+        "selected": F.coalesce(F.col("slot") < end, F.lit(False)),
     }
     kept = [F.col("document")[name].alias(name) for name in documents.columns if name.lower() not in added]
-    return placed.select(*kept, *(value.alias(name) for name, value in added.items()))
+    return rows.select(*kept, *(value.alias(name) for name, value in added.items()))

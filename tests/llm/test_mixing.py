@@ -3,13 +3,15 @@
 import heapq
 import random
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from fractions import Fraction
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from callweave.llm.mixing import Weights, capped_weights, mix_sources, one_period
+from callweave.llm.mixing import Weights, capped_weights, mix_sources, schedule
 from tests.compare import tuples
 from tests.llm import corpus
 
@@ -34,18 +36,28 @@ def _slot_by_slot(weights):
         yield *heapq.heappop(ready), slot
 
 
-def _period(spark, *arguments):
-    return sorted(one_period(spark, *arguments).collect(), key=lambda one: one["slot"])
+def _period(spark, weights, segment_slots):
+    streams = spark.range(1).select(F.posexplode(F.lit(weights).cast("array<bigint>")).alias("stream", "weight"))
+    return sorted(schedule(streams, None, segment_slots).collect(), key=lambda one: one["slot"])
 
 
-@settings(database=None, deadline=None)
-@given(st.lists(st.integers(0, 60), min_size=1, max_size=9), st.integers(1, 40))
-def test_every_block_runs_in_its_window_and_no_source_is_a_block_off(spark, weights, segment_slots):
-    period = _period(spark, weights, segment_slots)
-    assert period == list(_slot_by_slot(weights))
-    assert len(period) == sum(weights)
-    assert all(one["release"] <= one["slot"] < one["deadline"] for one in period)
-    assert _largest_deviation([one["stream"] for one in period], dict(enumerate(weights))) < 1
+def test_every_block_runs_in_its_window_and_no_source_is_a_block_off(spark):
+    cases = []
+
+    @settings(database=None)
+    @given(st.lists(st.integers(0, 60), min_size=1, max_size=9), st.integers(1, 40))
+    def draw(weights, segment_slots):
+        cases.append((weights, segment_slots))
+
+    draw()
+    # Most of a small schedule's time goes into planning on one core.
+    with ThreadPoolExecutor(6) as pool:
+        periods = pool.map(lambda case: _period(spark, *case), cases)
+    for (weights, _), period in zip(cases, periods, strict=True):
+        assert period == list(_slot_by_slot(weights))
+        assert len(period) == sum(weights)
+        assert all(one["release"] <= one["slot"] < one["deadline"] for one in period)
+        assert _largest_deviation([one["stream"] for one in period], dict(enumerate(weights))) < 1
 
 
 @pytest.mark.parametrize("segment_slots", [1, 1024])
@@ -76,25 +88,42 @@ def test_the_mixture_keeps_its_weights_until_a_source_runs_out(spark):
     assert sorted(tuples(again.where("slot is not null"), *columns)) == placed
 
 
-def test_capped_weights_cut_only_the_hot_source_and_pool_tiny_ones(spark):
-    sources = ["hot"] * 700 + ["a", "b", "c", None] * 70 + [f"tiny {n}" for n in range(20)]
-    rows = corpus.documents(spark, [""] * 1000, ids=[1] * 1000, sources=sources)
-    weights = capped_weights(rows, resolution=692)
-    assert weights == Weights({"a": 70, "b": 70, "c": 70, "hot": 392, None: 70}, others=20)
+def test_capped_weights_cut_only_the_hot_source(spark):
+    sources = ["hot"] * 700 + ["a", "b", "c", None] * 70
+    rows = corpus.documents(spark, ["long " * 10**6, *[""] * 979], ids=[1] * 980, sources=sources)
+    weights = capped_weights(rows)
+    assert dict(tuples(weights)) == {"a": 70, "b": 70, "c": 70, "hot": 392, None: 70}
     selected = Counter(source for (source,) in tuples(mix_sources(rows, weights).where("selected"), "source"))
     # The hot source also fills the first two slots of the next period, before another one is due.
     assert selected == Counter(sources) - Counter(hot=700 - 394)
 
 
+def test_each_of_many_small_sources_stays_within_one_block(spark):
+    sizes = Counter({"web": 20_000, "books": 13_000} | {f"site {n}": 1 + n % 5 for n in range(500)})
+    rows = corpus.documents(spark, [""] * sizes.total(), sources=list(sizes.elements()))
+    given_so_far = Counter()
+    for slot, source in sorted(tuples(mix_sources(rows, capped_weights(rows, None)), "slot", "source")):
+        share = Fraction(sizes[source], sizes.total())
+        assert share * slot - 1 < given_so_far[source] < share * (slot + 1)
+        given_so_far[source] += 1
+    assert given_so_far == sizes
+
+
+def test_a_period_may_be_far_longer_than_the_corpus(spark):
+    rows = corpus.documents(spark, [""] * 9, sources=["a"] * 7 + ["b"] * 2)
+    mixed = mix_sources(rows, Weights({"a": 10**15, "b": 1})).where("selected")
+    assert sorted(tuples(mixed, "slot", "source")) == [(slot, "a") for slot in range(7)]
+
+
 @pytest.mark.parametrize("hot", [0, 40_000])
 def test_sources_within_the_cap_are_selected_whole_in_a_large_corpus(spark, hot):
-    within = Counter({f"large {n}": 5000 + n for n in range(21)} | {"small": 19, "pooled": 7, None: 1})
+    within = Counter({f"large {n}": 5000 + n for n in range(21)} | {"small": 19, "tiny": 7, None: 1})
     sources = [*within.elements(), *["hot"] * hot]
     rows = corpus.documents(spark, [""] * len(sources), sources=sources)
     weights = capped_weights(rows)
     chosen = tuples(mix_sources(rows, weights).where("selected"), "source", "release", "slot", "deadline")
     selected = Counter(source for source, *_ in chosen)
-    assert 0 <= selected.pop("hot", 0) - weights.named.get("hot", 0) <= 2
+    assert 0 <= selected.pop("hot", 0) - dict(tuples(weights)).get("hot", 0) <= 2
     assert selected == within
     assert sorted(slot for _, _, slot, _ in chosen) == list(range(len(chosen)))
     assert all(release <= slot < deadline for _, release, slot, deadline in chosen)
@@ -103,6 +132,6 @@ def test_sources_within_the_cap_are_selected_whole_in_a_large_corpus(spark, hot)
 def test_no_documents_and_unusable_weights(spark):
     none = corpus.documents(spark, [])
     assert mix_sources(none, capped_weights(none)).isEmpty()
-    for weights in (Weights({"a": 0}), Weights({"a": -1, "b": 2}), Weights({"a": 10**6, "b": 1})):
+    for weights in (Weights({"a": 0}), Weights({"a": -1, "b": 2})):
         with pytest.raises(ValueError, match="Weights"):
             mix_sources(none, weights)
