@@ -17,10 +17,12 @@ from itertools import combinations_with_replacement, product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from callweave.functions.columns import collect_in_order
 from callweave.operators.scaling import broadcast_if_small
 from callweave.sources.folders import materialize
 
 _ESTIMATE = ["stratum", "start"]
+_BLENDED = ["centre", "scatter"]
 _SHELLS_PER_E_FOLD = 64
 
 
@@ -72,7 +74,7 @@ def _inverted(estimates: DataFrame, dimension: int) -> DataFrame:
                 'log_det', state.log_det + ln({pivot})),
             state -> named_struct('precision', transform(state.matrix, entry -> -entry), 'log_det', state.log_det))
     """
-    return estimates.selectExpr("*", f"inline(array({swept}))").drop("scatter")
+    return estimates.selectExpr("*", f"inline(array({swept}))")
 
 
 def _from_moments(sums: DataFrame, noise: Sequence[float], inflation: float) -> DataFrame:
@@ -120,7 +122,7 @@ def _concentrated(points: DataFrame, estimates: DataFrame, noise: Sequence[float
 
 
 def robust_estimates(points: DataFrame, noise: Sequence[float], support: float, tolerance: float = 0.02) -> DataFrame:
-    """The ``centre``, flat ``precision`` matrix and ``log_det`` of each ``stratum`` of stored ``points``.
+    """The ``centre``, flat ``scatter`` and ``precision``, and ``log_det`` of each ``stratum`` of stored ``points``.
 
     ``point`` is an array of finite doubles, and ``noise`` gives for each coordinate a spread too small to
     matter. Up to ``1 - support`` of a stratum may be outliers. Steps end when no log determinant falls
@@ -130,5 +132,25 @@ def robust_estimates(points: DataFrame, noise: Sequence[float], support: float,
     while True:
         estimates = materialize(_concentrated(points, estimates, noise, support))
         if estimates.where(F.col("earlier") - F.col("log_det") > tolerance).isEmpty():
-            best = F.min(F.struct("log_det", "centre", "precision"))
+            best = F.min(F.struct("log_det", "centre", "precision", "scatter"))
             return materialize(estimates.groupBy("stratum").agg(best.alias("best")).select("stratum", "best.*"))
+
+
+def shrunk(paths: DataFrame, estimates: DataFrame, dimension: int, prior_points: float) -> DataFrame:
+    """The ``centre`` and ``precision`` for each ``path`` of nested strata, the widest first.
+
+    ``estimates`` have their ``count`` of points. Each is blended with the result for the stratum around it, which
+    weighs as much as ``prior_points``. So a stratum comes to speak for itself gradually as it grows.
+    """
+    weight = f"(own.count / (own.count + {prior_points}D))"
+    blends = (f"zip_with(own.{name}, wider.{name}, (a, b) -> b + {weight} * (a - b)) as {name}" for name in _BLENDED)
+    return (
+        paths.select("path", F.posexplode("path").alias("level", "stratum"))
+        .join(estimates, "stratum")
+        .groupBy("path")
+        .agg(collect_in_order(F.struct("count", *_BLENDED), "level").alias("levels"))
+        .withColumn("blend", F.expr(f"aggregate(levels, levels[0], (wider, own) -> (own.count, {', '.join(blends)}))"))
+        .select("path", "blend.*")
+        .transform(_inverted, dimension)
+        .select("path", "centre", "precision")
+    )

@@ -33,16 +33,15 @@ _POSITION_BITS = 31
 class QualityRules:
     """The base limits, and how outliers are found among the documents that meet them.
 
-    Sources with fewer than ``min_stratum`` such documents in a language are judged together with the other
-    small sources of that language. If these are still too few, they join its largest stratum. A language
-    without any is too small to tell what is usual, and has no outliers.
+    A few documents cannot tell what is usual. So the estimate of every source is drawn towards that of its language,
+    and this towards that of the corpus, each time as if by ``prior_documents`` more.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     max_distance: float = 7.0
     support: float = 0.6
-    min_stratum: int = 30
+    prior_documents: float = 8.0
 
 
 def _repeat_words(words: Column) -> Column:
@@ -118,16 +117,16 @@ def _document_key() -> dict[str, Column]:
     return {"text_hash": F.xxhash64("text"), **{name: F.col(name) for name in ("doc_id", "lang", "source")}}
 
 
-def _strata(candidates: DataFrame, min_stratum: int) -> DataFrame:
-    """The ``stratum`` of each language and source; null in a language that is too small."""
-    large = F.col("count") >= min_stratum
-    own_source = F.when(large, F.struct("source")).alias("own_source")
-    stratum = F.xxhash64(F.to_json(F.struct("lang", own_source)))
-    sources = materialize(candidates.groupBy("lang", "source").count().withColumn("stratum", stratum))
-    sizable = sources.groupBy("lang", "stratum").agg(F.sum("count").alias("count")).where(large)
-    largest = sizable.groupBy("lang").agg(F.max(F.struct("count", "stratum"))["stratum"].alias("largest"))
-    placed = sources.join(sizable.selectExpr("stratum", "stratum as own"), "stratum", "left")
-    return attach(placed, largest, lang=F.col("lang")).selectExpr("lang", "source", "coalesce(own, largest) as stratum")
+def _strata() -> Column:
+    """The ids of the corpus, of a document's language, and of its source in that language."""
+    return F.array(*(F.xxhash64(F.to_json(F.slice(F.array("lang", "source"), 1, depth))) for depth in range(3)))
+
+
+def _estimates(placed: DataFrame, rules: QualityRules) -> DataFrame:
+    points = placed.select(F.explode("path").alias("stratum"), "point")
+    robust = outliers.robust_estimates(points, list(COORDINATES.values()), rules.support)
+    counted = robust.join(points.groupBy("stratum").count(), "stratum")
+    return outliers.shrunk(placed.select("path").distinct(), counted, len(COORDINATES), rules.prior_documents)
 
 
 @stored
@@ -137,15 +136,12 @@ def verdicts(documents: DataFrame, rules: QualityRules = QualityRules()) -> Data
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     failed = (F.col("n_words") < max(rules.min_words, 1)) | repetitive
     counted = materialize(text_statistics(documents, *(value.alias(name) for name, value in key.items())).distinct())
-    placed = attach(counted, _strata(counted.where(~failed), rules.min_stratum), lang=key["lang"], source=key["source"])
-    point = F.array(*map(F.expr, COORDINATES))
-    placed = materialize(placed.withColumns({"base_failed": failed, "point": F.when(~failed, point)}))
-
-    points = placed.where("not base_failed and stratum is not null").select("stratum", "point")
-    estimates = outliers.robust_estimates(points, list(COORDINATES.values()), rules.support)
-    measured = placed.join(broadcast_if_small(estimates), "stratum", "left").withColumn(
-        "distance", F.when(~failed & F.isnotnull("centre"), F.sqrt(outliers.squared_distance(len(COORDINATES))))
-    )
+    point = F.when(~failed, F.array(*map(F.expr, COORDINATES)))
+    placed = materialize(counted.withColumns({"base_failed": failed, "point": point, "path": _strata()}))
+
+    estimates = materialize(_estimates(placed.where("not base_failed"), rules))
+    distance = F.when(~failed, F.sqrt(outliers.squared_distance(len(COORDINATES))))
+    measured = placed.join(broadcast_if_small(estimates), "path", "left").withColumn("distance", distance)
     kept = ~failed & (or_default("distance", 0.0) <= rules.max_distance)
     return measured.select(*key, *STATISTICS, "base_failed", kept.alias("kept"), "distance")
 
@@ -155,7 +151,7 @@ def apply_quality_rules(documents: DataFrame, rules: QualityRules = QualityRules
 
     A text that is too short or too repetitive, a null or empty one included, fails the base limits. The
     others give a minimum covariance determinant estimate per ``lang`` and ``source``, of which null is a
-    value like any other, and are kept up to a Mahalanobis distance from it. The distance is null where it
-    was not measured. Repeated rows count once and get the same result.
+    value like any other, and are kept up to a Mahalanobis distance from it. The distance is null where the
+    base limits fail. Repeated rows count once and get the same result, and an empty table stays empty.
     """
     return attach(documents, verdicts(documents, rules), **_document_key())

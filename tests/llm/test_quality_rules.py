@@ -30,6 +30,36 @@ def test_estimates_ignore_a_cluster_of_outliers_in_each_stratum(spark):
     assert estimates[2][2] == pytest.approx([1e4, 0, 0, 1e4], abs=1e-3)
 
 
+def _concentrated(points, noise, support):
+    """The mean and covariance of the best half found by sorting all points, from many starts."""
+    chance, size, found = np.random.default_rng(0), round(support * len(points)), []
+    inflation = outliers.consistency_factor(support, 2)
+    for _ in range(20):
+        inner = points[chance.choice(len(points), 5, replace=False)]
+        for _ in range(30):
+            scatter = inflation * np.cov(inner.T, bias=True) + np.diag(noise) ** 2
+            offsets = points - inner.mean(axis=0)
+            inner = points[np.argsort((offsets @ np.linalg.inv(scatter) * offsets).sum(axis=1))[:size]]
+        found.append((np.linalg.det(scatter), inner.mean(axis=0).tolist(), scatter.tolist()))
+    return [np.array(part) for part in min(found)[1:]]
+
+
+def test_distances_are_those_of_a_plain_estimate_drawn_towards_the_wider_one(spark):
+    chance, noise = np.random.default_rng(1), [0.3, 0.3]
+    wide = np.vstack([chance.normal(0, 1, (300, 2)), chance.uniform(9, 40, (200, 2))])
+    narrow = np.vstack([chance.normal(2, 0.5, (6, 2)), chance.uniform(-60, -20, (4, 2))])
+    rows = [(stratum, point) for stratum, own in enumerate((wide, narrow)) for point in own.tolist()]
+    points = corpus.table(spark, rows, "stratum bigint, point array<double>")
+    estimates = outliers.robust_estimates(points, noise, 0.6).join(points.groupBy("stratum").count(), "stratum")
+    blended = outliers.shrunk(spark.sql("select array(0L, 1L) as path"), estimates, 2, 10)
+    found = tuples(points.where("stratum = 1").join(blended).select(outliers.squared_distance(2)))
+
+    both = zip(_concentrated(wide, noise, 0.6), _concentrated(narrow, noise, 0.6), strict=True)
+    centre, scatter = ((one + other) / 2 for one, other in both)
+    expected = ((narrow - centre) @ np.linalg.inv(scatter) * (narrow - centre)).sum(axis=1)
+    assert sorted(np.ravel(found)) == pytest.approx(sorted(expected), rel=1e-6)
+
+
 def test_what_is_an_outlier_depends_on_the_source(spark):
     writer = corpus.Writer(5)
     clean = [writer.prose(writer.randint(6, 30)) for _ in range(150)]
@@ -38,13 +68,13 @@ def test_what_is_an_outlier_depends_on_the_source(spark):
     texts = [*clean, *junk, *telegrams, "buy it now " * 40, writer.prose().upper(), *corpus.ODD_TEXTS]
     sources = ["web"] * 180 + [None] * 51 + ["web", "rare"] + ["web"] * len(corpus.ODD_TEXTS)
     rows = corpus.documents(spark, texts, sources=sources)
-    alone_in_its_language = corpus.table(spark, [(999, junk[0], None, "web", 0)], corpus.DOCUMENTS)
-    rows = rows.union(rows.where("doc_id = 0")).union(alone_in_its_language)
+    alone = corpus.table(spark, [(998, clean[0], "xx", "web", 0), (999, junk[0], None, "web", 0)], corpus.DOCUMENTS)
+    rows = rows.union(rows.where("doc_id = 0")).union(alone)
     result = apply_quality_rules(corpus.with_clashes(rows, "kept", "n_words"))
     verdicts = tuples(result, "doc_id", "base_failed", "kept")
-    assert sorted(n for n, _, kept in verdicts if kept) == [0, *range(150), *range(180, 230), 999]
+    assert sorted(n for n, _, kept in verdicts if kept) == [0, *range(150), *range(180, 230), 998]
     too_poor = [words < 50 or 2 * repeats > words for words, *_, repeats in map(corpus.statistics, texts)]
-    assert all(failed == too_poor[n] for n, failed, _ in verdicts if n != 999)
+    assert all(failed == too_poor[n] for n, failed, _ in verdicts if n < 998)
     assert corpus.keeps_clashes(result)
 
 
