@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import uuid
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -131,8 +132,8 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
 
 
 def archive_round_trips(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Write all pages as archives to ``target``, or to a scratch folder, and report what reading them gives."""
-    folder = target or folders.scratch_folder(spark)
+    """Write all pages as archives to a new folder, under ``target`` if given, and report what reading them gives."""
+    folder = f"{target or folders.scratch_folder(spark)}/crawl-{uuid.uuid4().hex}"
     warc.write_records(warc.page_records(read_table(spark, source, "pages"), CAPTURED_AT), folder)
     pages = warc.archived_pages(
         spark, folder, payload_bytes=F.octet_length("payload").cast("bigint"), payload_digest=F.sha2("payload", 256)

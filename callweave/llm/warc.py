@@ -4,11 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import EqualTo, Filter
 from pyspark.sql.types import StructType
 
 from callweave import session
 from callweave.functions.columns import or_default
-from callweave.llm.warc_source import SCHEMA, WarcDataSource
+from callweave.llm.warc_source import SCHEMA, WarcDataSource, where_option
 from callweave.sources import folders
 
 PAGE_ID_HEADER = "WARC-Page-ID"
@@ -71,14 +72,17 @@ def write_records(records: DataFrame, folder: str, **options) -> None:
     records.write.save(folders.qualified(spark, folder), "warc", "append", **options)
 
 
-def read_records(spark: SparkSession, path: str, columns: Sequence[str] | None = None, **options) -> DataFrame:
-    """The records under ``path``, with all columns or just the named ones.
+def read_records(
+    spark: SparkSession, path: str, columns: Sequence[str] | None = None, where: Sequence[Filter] = (), **options
+) -> DataFrame:
+    """The records under ``path`` whose headers meet all conditions in ``where``, with all or the named ``columns``.
 
-    Call this anew for each query: Spark keeps the filters that it has pushed down with the loaded table.
+    These conditions are pushed down to the reader. Any later filter is applied by Spark.
     """
     schema = StructType.fromDDL(SCHEMA)
     chosen = StructType([schema[name] for name in columns]) if columns else schema
-    return register(spark).read.load(folders.qualified(spark, path), "warc", chosen, **options)
+    reader = register(spark).read.option("where", where_option(where))
+    return reader.load(folders.qualified(spark, path), "warc", chosen, **options)
 
 
 def archived_pages(spark: SparkSession, path: str, **of_payload: Column) -> DataFrame:
@@ -92,8 +96,9 @@ def archived_pages(spark: SparkSession, path: str, **of_payload: Column) -> Data
     page = [page_id.alias("page_id"), F.col("target_uri").alias("url")]
 
     def of_type(record_type: str, *columns: str) -> DataFrame:
-        records = read_records(spark, path, ["record_type", "target_uri", "headers", *columns])
-        return records.where(F.col("record_type") == record_type).select(*page, "record_type", *columns)
+        wanted = [EqualTo(("record_type",), record_type)]
+        records = read_records(spark, path, ["record_type", "target_uri", "headers", *columns], wanted)
+        return records.select(*page, "record_type", *columns)
 
     responses = of_type("response", "record_id", "payload").withColumns(of_payload)
     responses = folders.materialize(responses.select("page_id", "url", "record_type", "record_id", *of_payload))

@@ -1,20 +1,21 @@
 """The Spark data source ``warc``: web archives as a table with one row per record.
 
-Reading plans whole files into partitions and takes over filters on the header columns. A record's header
-is parsed and tested first, so the payload of a rejected record is never decoded. Neither is any payload
-if the schema leaves that column out.
+Reading plans whole files into partitions and takes over the conditions on header columns that the option
+``where`` gives. A record's header is parsed and tested first, so the payload of a rejected record is never
+decoded. Neither is any payload if the schema leaves that column out.
 
-Options for reading are ``partition_bytes`` and ``skip_damaged``, which keeps the records before the damage
+Further options for reading are ``partition_bytes`` and ``skip_damaged``, which keeps the records before the damage
 instead of failing. Options for writing are ``file_bytes`` and the gzip ``level``; level 0 writes plain files.
 """
 
+import json
 import operator
 import posixpath
 import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from gzip import BadGzipFile
 from io import BufferedReader
 
@@ -52,6 +53,7 @@ _COMPARISONS = {
     datasource.StringEndsWith: str.endswith,
     datasource.StringContains: operator.contains,
 }
+_KINDS = {kind.__name__: kind for kind in (*_COMPARISONS, datasource.IsNull, datasource.IsNotNull, datasource.Not)}
 _BATCH_BYTES = 4 * 1024 * 1024
 _BATCH_ROWS = 2048
 
@@ -60,11 +62,24 @@ def _located(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", location))
 
 
-def _is_supported(condition: datasource.Filter) -> bool:
-    if isinstance(condition, datasource.Not):
-        return _is_supported(condition.child)
-    known = type(condition) in (*_COMPARISONS, datasource.IsNull, datasource.IsNotNull)
-    return known and condition.attribute in [(name,) for name in (*HEADER_COLUMNS, "content_length", "file")]
+def where_option(conditions: Iterable[datasource.Filter]) -> str:
+    """Spark's filters as the option ``where``, such as ``[["EqualTo", "record_type", "response"]]``."""
+
+    def listed(condition: datasource.Filter) -> list:
+        if isinstance(condition, datasource.Not):
+            return ["Not", listed(condition.child)]
+        (column,), *value = astuple(condition)
+        return [type(condition).__name__, column, *value]
+
+    return json.dumps(list(map(listed, conditions)))
+
+
+def _condition(kind: str, subject: str | list, *value) -> datasource.Filter:
+    if kind == "Not":
+        return datasource.Not(_condition(*subject))
+    if kind not in _KINDS or subject not in (*HEADER_COLUMNS, "content_length", "file"):
+        raise ValueError(f"A header cannot decide {kind} on {subject}.")
+    return _KINDS[kind]((subject,), *(tuple(one) if kind == "In" else one for one in value))
 
 
 def _holds(condition: datasource.Filter, row: dict) -> bool | None:
@@ -86,12 +101,14 @@ class WarcReader(datasource.DataSourceReader):
         self.location = options["path"]
         self.partition_bytes = int(options.get("partition_bytes", 16 * 1024 * 1024))
         self.skip_damaged = options.get("skip_damaged", "false") == "true"
-        self.conditions = []
+        self.conditions = [_condition(*listed) for listed in json.loads(options.get("where", "[]"))]
 
     def pushFilters(self, filters: list[datasource.Filter]) -> Iterable[datasource.Filter]:
-        """Take over the filters that a header decides, and leave the others to Spark."""
-        self.conditions = [condition for condition in filters if _is_supported(condition)]
-        return [condition for condition in filters if not _is_supported(condition)]
+        """Take over the filters that are conditions of this load anyway, and leave the others to Spark.
+
+        Spark plans one reader for all queries on a loaded table, so no filter of a single query may change it.
+        """
+        return [condition for condition in filters if condition not in self.conditions]
 
     def partitions(self) -> list[datasource.InputPartition]:
         """Lists of paths: a large file alone, small ones together up to ``partition_bytes``."""
