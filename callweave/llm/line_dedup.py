@@ -74,17 +74,17 @@ def _distinct_lines(texts: DataFrame) -> DataFrame:
 def _banded(distinct: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """A ``node`` for each line, with its place and the ``bands`` of its signature.
 
-    Shingles are cut from UTF-16, where any position is reached in constant time. The lines are already
-    partitioned by fingerprint, so their shingles are aggregated without a shuffle.
+    Shingles are those of ``_shingles``: cut from UTF-32, where any character is reached in constant time. The
+    lines are already partitioned by fingerprint, so their shingles are aggregated without a shuffle.
     """
-    width = 2 * similarity.shingle_chars
+    width = 4 * similarity.shingle_chars
     line = [*FINGERPRINT, *_PLACE, "copies"]
     slots = range(_SHINGLES_PER_ROW)
-    hashes = [f"xxhash64(substring(units, least(start + {2 * slot}, last), {width})) as h{slot}" for slot in slots]
+    hashes = [f"xxhash64(substring(units, least(start + {4 * slot}, last), {width})) as h{slot}" for slot in slots]
     shingles = (
-        distinct.selectExpr(*line, "encode(line, 'UTF-16LE') as units")
+        distinct.selectExpr(*line, "encode(line, 'UTF-32') as units")
         .selectExpr("*", f"greatest(octet_length(units) - {width} + 1, 1) as last")
-        .selectExpr("*", f"explode(sequence(1, last, {2 * _SHINGLES_PER_ROW})) as start")
+        .selectExpr("*", f"explode(sequence(1, last, {4 * _SHINGLES_PER_ROW})) as start")
         .selectExpr(*line, *hashes)
     )
     masks = random.Random(similarity.seed)
@@ -186,7 +186,7 @@ def deduplicate_lines(documents: DataFrame, similarity: LineSimilarity = LineSim
     Lines are linked if their sets of character shingles are similar enough; case and spacing matter. Of
     the lines that links connect, the first in the document with the smallest ``doc_id`` stays, a null id
     being the smallest. Lines without a word always stay, and a null text stays null. Rows equal in id
-    and text are one document and get the same result.
+    and text are one document and get the same result. An empty table stays empty.
     """
     indexes = unused_name(documents, "line_indexes")
     kept = kept_lines(documents, similarity).withColumnRenamed("line_indexes", indexes)

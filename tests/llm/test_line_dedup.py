@@ -6,12 +6,14 @@ from callweave.llm.line_dedup import LineSimilarity, deduplicate_lines
 from tests.compare import assert_rows, tuples
 from tests.llm import corpus
 
+EMOJI = [chr(0x1F600 + n) for n in range(30)]
+
 
 def _shingles(line):
     return {line[start : start + 8] for start in range(max(len(line) - 7, 1))}
 
 
-def _plain(texts):
+def plain_lines(texts):
     split = [(text or "").split("\n") for text in texts]
     places = [(n, at) for n, lines in enumerate(split) for at, line in enumerate(lines) if corpus.words_of(line)]
     firsts = corpus.smallest_linked([_shingles(split[n][at]) for n, at in places], corpus.are_similar)
@@ -27,14 +29,14 @@ def test_components_equal_those_of_all_pairs(spark):
     lines = [writer.edited(writer.choice(originals), writer.randrange(6)) for _ in range(300)]
     drifting = writer.line(60)
     lines += [drifting := writer.edited(drifting, 2) for _ in range(12)]
-    emoji = "".join(chr(0x1F600 + n) for n in range(30))
+    emoji = "".join(EMOJI)
     lines += [emoji, emoji[:-1] + "!", "", "  ", "", "  ", "ab" * 400, "ab" * 9]
     writer.shuffle(lines)
     long_line = writer.line(20_000)
     texts = ["\n".join(lines[start::40]) for start in range(40)] + [long_line, writer.edited(long_line, 50)]
     texts += corpus.ODD_TEXTS * 2
     result = deduplicate_lines(corpus.documents(spark, texts))
-    assert_rows(result.select("doc_id", "text", "n_removed_lines"), _plain(texts))
+    assert_rows(result.select("doc_id", "text", "n_removed_lines"), plain_lines(texts))
 
 
 def test_the_default_bands_find_all_pairs_at_the_threshold_and_none_below(spark):
@@ -42,6 +44,8 @@ def test_the_default_bands_find_all_pairs_at_the_threshold_and_none_below(spark)
     pairs = [(line := writer.line(writer.randint(20, 60)), writer.edited(line, 2)) for _ in range(800)]
     # These share 80 of 100 shingles.
     pairs += [(line := writer.line(60)[:107], line[:87]) for _ in range(600)]
+    # Characters beyond 16 bits count once each.
+    pairs += [(line := writer.line(60)[:87], line + "".join(writer.sample(EMOJI, 20))) for _ in range(600)]
     similar = {n for n, pair in enumerate(pairs) if corpus.are_similar(*map(_shingles, pair))}
     result = deduplicate_lines(corpus.documents(spark, ["\n".join(pair) for pair in pairs]))
     found = {n for n, removed in tuples(result, "doc_id", "n_removed_lines") if removed}

@@ -1,6 +1,7 @@
 """The queries over the sample tables, each against SQL, a plain version or held-out labels."""
 
 import zlib
+from collections import Counter
 from hashlib import sha256
 
 import duckdb
@@ -11,6 +12,7 @@ from callweave.llm import queries, sql
 from tests.compare import assert_rows, tuples
 from tests.llm import corpus
 from tests.llm.test_bpe import library_encoder
+from tests.llm.test_line_dedup import plain_lines
 from tests.llm.test_near_dedup import plain_groups
 from tests.llm.test_neighbours import recall
 
@@ -31,6 +33,30 @@ def test_query_equals_its_sql(query, statement, spark, samples):
         assert_rows(query(spark, str(samples / "sf0.01")), database.execute(statement).fetchall())
 
 
+def test_archives_hold_revisits_and_a_rerun_gives_one_row_per_page(spark, samples, tmp_path):
+    with duckdb.connect() as database:
+        database.execute(f"create view given as from '{samples}/sf0.001/pages.parquet'")
+        database.execute("create view pages as from given union all select -1 - page_id, url, html from given")
+        database.execute(f"copy pages to '{tmp_path}/pages.parquet'")
+        expected = database.execute(sql.ARCHIVE_ROUND_TRIPS).fetchall()
+    assert {row[3] for row in expected} == {"response", "revisit"}
+    for _ in range(2):
+        assert_rows(queries.archive_round_trips(spark, str(tmp_path), str(tmp_path / "archives")), expected)
+
+
+def test_deduplicated_lines(spark, samples):
+    texts = list(_column(samples / "sf0.001", "documents", "text").values())
+    assert_rows(queries.deduplicated_lines(spark, str(samples / "sf0.001")), plain_lines(texts))
+
+
+def test_source_mixture(spark, samples):
+    sources = _column(samples / "sf0.01", "documents", "source")
+    mixture = queries.source_mixture(spark, str(samples / "sf0.01"))
+    chosen = tuples(mixture.where("selected"), "release", "slot", "deadline")
+    assert dict(tuples(mixture, "doc_id", "source")) == sources
+    assert sorted(slot for release, slot, deadline in chosen if release <= slot < deadline) == [*range(len(chosen))]
+
+
 def test_near_copy_groups(spark, samples):
     texts = list(_column(samples / "sf0.001", "documents", "text").values())
     assert_rows(queries.near_copy_groups(spark, str(samples / "sf0.001")), plain_groups(texts, 2))
@@ -62,6 +88,8 @@ def test_held_out_labels_are_predicted(query, label, folds, fold, spark, samples
     assert all(held_out == (zlib.crc32(str(n).encode()) % folds == fold) for n, held_out, _, _ in rows)
     right = [predicted == labels[n] for n, held_out, _, predicted in rows if held_out and n in labels]
     assert sum(right) >= 0.95 * len(right)
+    seen = Counter((predicted, labels[n]) for n, held_out, _, predicted in rows if held_out and n in labels)
+    assert seen[1, 1] >= 0.8 * (seen[1, 1] + max(seen[0, 1], seen[1, 0])) > 0
 
 
 def test_nearest_embeddings(spark, samples):
