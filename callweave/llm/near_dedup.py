@@ -181,7 +181,8 @@ def group_near_copies(documents: DataFrame, similarity: DocumentSimilarity = Doc
     Documents are linked if the Jaccard similarity of their ``shingle_set`` reaches the threshold. A
     component is named by the smallest ``doc_id`` that links reach, and that document is kept. A null or
     wordless text has no shingles and is a component of its own. A row is judged by its text, so repeated
-    rows get the same result; one with a null id is kept only if its component has no other id.
+    rows get the same result; one with a null id is kept only if its component has no other id. An empty
+    table stays empty.
     """
     grouped = attach(documents, text_groups(documents, similarity), **fingerprint("text"))
     component = F.coalesce("component_id", "doc_id")

@@ -1,18 +1,23 @@
 """From raw documents to a deduplicated, mixed and tokenized training corpus.
 
-Every stage is ``stage(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the
-last return the columns of their input, further ones included. Rows that repeat exactly are one document
-to the filters, and stay or go together. A table without rows passes through every stage.
+Every stage is ``stage(spark, docs, sf_dir)`` and works on all that the one before it kept, and on whole texts of
+any length. All but the last return the columns of their input, further ones included. Rows that repeat exactly
+are one document to the filters, and stay or go together. A table without rows passes through every stage.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callweave.llm import bpe, line_dedup, mixing, near_dedup, quality_rules, queries
-from callweave.llm.text import has_word
+from callweave.llm.frames import unused_name
+from callweave.llm.text import has_word, spaced
 from callweave.operators.scaling import with_computed
 from callweave.sources.folders import materialize
 
+SOURCE_CAP = 2.0
+
 
 def _wrapped(docs: DataFrame) -> DataFrame:
     """What the operators read, and the whole ``row`` out of reach of the columns that they add."""
@@ -25,26 +30,41 @@ def drop_outliers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of similar lines and recount ``n_chars``. Documents left without a word go."""
+    """Keep the first of each group of similar lines and recount ``n_chars``. Texts without a word go, null ones too.
+
+    Of a near copy only its edited lines would stay, which no later stage could recognize. So a document also goes
+    if it loses as large a share as near copies have in common, or falls below the least number of words.
+    """
     # The filter must not make Spark rewrite each text a second time.
-    rewritten = with_computed(line_dedup.deduplicate_lines(_wrapped(docs)), text=F.col("text")).where(has_word("text"))
+    rewritten = with_computed(line_dedup.deduplicate_lines(_wrapped(docs)), text=F.col("text"))
+    lost = F.length("row.text") - F.length("text")
+    is_short = F.size(F.array_remove(F.split(spaced("text"), " "), "")) < quality_rules.QualityRules.min_words
+    is_remnant = (lost > 0) & ((lost >= near_dedup.DocumentSimilarity.threshold * F.length("row.text")) | is_short)
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("bigint"))
-    return rewritten.select(row.alias("row")).select("row.*")
+    return rewritten.where(has_word("text") & ~is_remnant).select(row.alias("row")).select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of documents that share 80% of their five-word shingles."""
+    """Keep the smallest id of each group of documents that share 80% of their five-word shingles.
+
+    Null and empty texts are copies of nothing, and stay.
+    """
     return near_dedup.group_near_copies(_wrapped(docs)).where("kept").select("row.*")
 
 
-def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources, in reading order. A source beyond twice the mean size is cut to about that."""
-    mixed = mixing.mix_sources(_wrapped(docs), mixing.capped_weights(docs))
-    return mixed.where("selected").orderBy("position").select("row.*")
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str, cap: float | None = SOURCE_CAP) -> DataFrame:
+    """Keep a mixture in which no source is much beyond ``cap`` times the mean size. Null and empty texts count too."""
+    return mixing.mix_sources(_wrapped(docs), mixing.capped_weights(docs, cap)).where("selected").select("row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids`` and ``n_tokens``; ``round_trips`` says that they decode to it."""
+    """Replace each text by its ``token_ids`` and ``n_tokens``; ``round_trips`` says that they decode to it.
+
+    A null or empty text has no tokens. Since a table has no order, each document also gets its ``position`` in
+    the fair interleaving of the mixture, with underscores before that name if the documents use it already.
+    """
+    placed = mixing.mix_sources(_wrapped(docs), mixing.capped_weights(docs, cap=None))
+    docs = placed.select("row.*", F.col("position").alias(unused_name(docs, "position")))
     encoded = docs.withColumn("text", bpe.encode_checked("text", queries.default_vocabulary()))
     ids = F.col("text.token_ids")
     results = {"token_ids": ids, "n_tokens": F.size(ids).cast("bigint"), "round_trips": F.col("text.round_trips")}
@@ -60,9 +80,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``. Each result is written to shared storage and read again."""
+def run(spark: SparkSession, sf_dir: str, source_cap: float | None = SOURCE_CAP) -> DataFrame:
+    """Apply all stages to the documents in ``sf_dir``. Each result is written to shared storage and read again.
+
+    Without a ``source_cap``, mixing only orders the documents and removes none.
+    """
     docs = queries.read_documents(spark, sf_dir)
-    for _, stage in STAGES:
+    for stage in (dict(STAGES) | {"source_mixing": partial(mix_sources, cap=source_cap)}).values():
         docs = materialize(stage(spark, docs, sf_dir))
     return docs

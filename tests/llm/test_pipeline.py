@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from callweave.sources.folders import materialize
 from tests.compare import tuples
@@ -33,9 +35,38 @@ def test_every_stage_takes_effect_and_keeps_further_columns(spark):
     assert sorted(tuples(tokens.where("n_tokens > 0 and round_trips"), "doc_id")) == [(n,) for n in sorted(kept[3])]
     assert corpus.keeps_clashes(tokens)
 
+    sizes, given_so_far = Counter(row.source for row in kept[3].values()), Counter()
+    for place, (position, own, source) in enumerate(sorted(tuples(tokens, "_position", "position", "source"))):
+        given_so_far[source] += 1
+        assert (position, own) == (place, "mine")
+        assert all(abs(given_so_far[one] - (place + 1) * sizes[one] / sizes.total()) < 1 for one in sizes)
+
+
+def test_what_is_left_of_a_near_copy_goes_with_its_lines(spark):
+    writer = corpus.Writer(13)
+    original, short = writer.prose(60), writer.line(12)
+    near_copy = "\n".join(writer.line(12) if n % 8 == 0 else line for n, line in enumerate(original.split("\n")))
+    texts = [original, near_copy, short, f"{short}\n{writer.prose(3)}", f"{short}\n{writer.prose()}"]
+    kept = corpus_pipeline.drop_repeated_lines(spark, corpus.documents(spark, texts), "")
+    assert sorted(tuples(kept, "doc_id")) == [(0,), (2,), (4,)]
+
+
+@pytest.mark.parametrize(
+    ("name", "dropped"),
+    [("quality_rules", 9), ("line_dedup", 4), ("near_dedup", 0), ("source_mixing", 0), ("bpe_encoding", 0)],
+)
+def test_each_stage_alone_on_odd_rows(name, dropped, spark):
+    writer = corpus.Writer(14)
+    texts = [*corpus.ODD_TEXTS, writer.prose(3000), *[writer.prose()] * 2, writer.prose()]
+    ids = [*range(len(texts) - 3), 50, 50, None]
+    docs = corpus.with_clashes(corpus.documents(spark, texts, ids, sources=[None] * len(texts)))
+    result = materialize(dict(corpus_pipeline.STAGES)[name](spark, docs, ""))
+    assert Counter(doc_id for (doc_id,) in tuples(result, "doc_id")) == Counter(ids[dropped:])
+    assert corpus.keeps_clashes(result)
+
 
 def test_a_corpus_of_odd_texts_comes_out_empty(spark, tmp_path):
     corpus.documents(spark, corpus.ODD_TEXTS).write.parquet(str(tmp_path / "documents.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))
-    assert result.columns == ["doc_id", "lang", "source", "n_chars", "token_ids", "n_tokens", "round_trips"]
+    assert result.columns == ["doc_id", "lang", "source", "n_chars", "position", "token_ids", "n_tokens", "round_trips"]
     assert result.isEmpty()
