@@ -4,6 +4,9 @@ Every rule becomes a regular expression and is filed under one token that all it
 the one that is rarest among the URLs. A URL's tokens fetch the few rules that could fit, and only
 those run. A rule with no such token is filed under the empty one, which every URL holds.
 
+The index is a hash table that tasks look into within each row, so pages are never shuffled or joined.
+One that exceeds a size limit is split into parts, which are applied one after another.
+
 Rules are rows of ``kind``, ``rule`` and ``verdict`` (``allow`` or ``block``):
 
 - A ``site`` rule such as ``example.net/en/`` fits that host and its subdomains if the path starts so.
@@ -11,15 +14,15 @@ Rules are rows of ``kind``, ``rule`` and ``verdict`` (``allow`` or ``block``):
   one character that is no ASCII letter or digit, or for either end of the URL.
 """
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callweave.functions.columns import or_default
-from callweave.llm.frames import attach, literal_table, stored
+from callweave.functions.columns import collect_in_order, let, or_default, or_no_elements
+from callweave.llm.frames import literal_table, unused_name
 from callweave.llm.text import ascii_lower
-from callweave.operators.scaling import broadcast_if_small
 from callweave.sources.folders import materialize
 
 # Patterns for adult, gambling, pharmacy, advertising and spam addresses.
@@ -37,6 +40,10 @@ UNWANTED_PATTERNS = (
     "^link^farm^",
 )
 
+# The size of the index that a task holds at once: some 150,000 rules.
+PART_BYTES = 32 * 1024 * 1024
+
+_BYTES_PER_RULE = 128
 _AUTHORITY_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _TOKEN = "[a-z0-9]+"
 # Next to a wildcard or an open end, the URL's token may be longer than the rule's.
@@ -89,45 +96,70 @@ def _compiled(rules: DataFrame) -> DataFrame:
     )
 
 
-def _with_tokens(urls: DataFrame) -> DataFrame:
-    tokens = F.array_distinct(F.regexp_extract_all("lower_url", F.lit(_TOKEN), 0))
-    return urls.withColumn("lower_url", ascii_lower("url")).withColumn("token", F.explode(F.array_append(tokens, "")))
+def _tokens(lower_url: Column) -> Column:
+    return F.array_append(F.array_distinct(F.regexp_extract_all(lower_url, F.lit(_TOKEN), 0)), "")
 
 
 def rule_index(rules: DataFrame, urls: DataFrame) -> DataFrame:
     """Each rule with its ``regex``, under the ``token`` of it that the fewest of ``urls`` hold."""
     filed = materialize(_compiled(rules).withColumn("token", F.explode("tokens")).drop("tokens"))
-    frequencies = _with_tokens(urls).join(broadcast_if_small(filed), "token", "left_semi").groupBy("token").count()
+    frequencies = urls.select(F.explode(_tokens(ascii_lower("url"))).alias("token")).groupBy("token").count()
     rarest = F.min_by("token", F.struct(or_default("count", 0), -F.length("token"), "token"))
-    per_rule = filed.join(frequencies, "token", "left").groupBy("kind", "rule", "verdict", "regex")
+    per_rule = filed.join(frequencies.hint("merge"), "token", "left").groupBy("kind", "rule", "verdict", "regex")
     return per_rule.agg(rarest.alias("token"))
 
 
-@stored
-def matches(pages: DataFrame, rules: DataFrame) -> DataFrame:
-    """For each ``url`` that some rule fits: the best site ``rule``, the best ``pattern`` and the ``verdict``."""
-    urls = materialize(pages.select("url").dropna().distinct())
-    index = materialize(rule_index(rules, urls))
-    candidates = _with_tokens(urls).join(broadcast_if_small(index), "token")
-    subject = F.when(F.col("kind") == "site", F.concat(*_parts(F.col("url")).values())).otherwise(F.col("lower_url"))
+def _hash_table(index: DataFrame, slots: int) -> DataFrame:
+    """One row with an array of ``slots``, each null or the rules whose token hashes to it."""
+    filed = index.groupBy(_slot(F.col("token"), slots).alias("id")).agg(F.collect_list(F.struct("*")).alias("rules"))
+    every_slot = index.sparkSession.range(slots).join(filed, "id", "left")
+    return materialize(every_slot.agg(collect_in_order("rules", "id").alias("slots")))
 
-    def best(kind: str) -> Column:
-        return F.max(F.when(F.col("kind") == kind, F.struct(F.length("rule"), "verdict", "rule")))
 
-    return (
-        candidates.where(F.regexp_like(subject, F.col("regex")))
-        .groupBy("url")
-        .agg(best("site").alias("site"), best("pattern").alias("other"))
-        .selectExpr("url", "site.rule", "other.rule as pattern", "coalesce(site.verdict, other.verdict) as verdict")
-    )
+def _slot(token: Column, slots: int) -> Column:
+    return F.pmod(F.xxhash64(token), F.lit(slots)).cast("int")
+
+
+def _fitting(table: Column, slots: int) -> Column:
+    """The rules of a ``_hash_table`` that fit a row's ``url``, in a form whose greatest is the one that wins."""
+
+    def fetched(token: Column) -> Column:
+        return F.filter(or_no_elements(F.get(table, _slot(token, slots))), lambda rule: rule["token"] == token)
 
+    def fitting(url: Column) -> Column:
+        def fits(rule: Column) -> Column:
+            return F.regexp_like(F.when(rule["kind"] == "site", url["site"]).otherwise(url["lower"]), rule["regex"])
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
+        return F.filter(F.flatten(F.transform(_tokens(url["lower"]), fetched)), fits)
+
+    def ranked(rule: Column) -> Column:
+        return F.struct(F.length(rule["rule"]), *(rule[name].alias(name) for name in ("verdict", "rule", "kind")))
+
+    forms = F.struct(ascii_lower("url").alias("lower"), F.concat(*_parts(F.col("url")).values()).alias("site"))
+    return F.transform(let(forms, fitting), ranked)
+
+
+def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", part_bytes: int = PART_BYTES) -> DataFrame:
     """``pages`` with the ``host`` and ``path`` of their ``url``, its site ``rule``, ``pattern`` and ``verdict``.
 
     The longest fitting site rule decides, else the longest fitting pattern, else the ``default``. Among
     equally long rules, block wins. No rule fits a null URL. Rules that are empty, hold a null or have an
-    unknown kind or verdict are ignored. Repeated rows get the same result.
+    unknown kind or verdict are ignored. Repeated rows get the same result, and an empty table stays empty.
     """
-    judged = attach(pages.withColumns(_parts(F.col("url"))), matches(pages, rules), url=F.col("url"))
-    return judged.withColumn("verdict", or_default("verdict", default))
+    index = materialize(rule_index(rules, pages))
+    count, size = index.agg(F.count("*"), F.sum(F.octet_length(F.concat(*index.columns)) + _BYTES_PER_RULE)).first()
+    parts = math.ceil((size or 1) / part_bytes)
+    found, table, slots = unused_name(pages, "found"), unused_name(pages, "slots"), count // parts + 1
+    for part in range(parts):
+        own = _hash_table(index.where(F.pmod(F.hash("rule"), F.lit(parts)) == part), slots)
+        fitting = _fitting(F.col(table), slots)
+        pages = (materialize(pages) if part else pages).withColumn(table, own.scalar())
+        pages = pages.withColumn(found, F.concat(found, fitting) if part else fitting).drop(table)
+
+    def best(kind: str) -> Column:
+        return F.array_max(F.filter(found, lambda rule: rule["kind"] == kind))
+
+    site, pattern = best("site"), best("pattern")
+    verdict = F.coalesce(site["verdict"], pattern["verdict"], F.lit(default))
+    judged = {**_parts(F.col("url")), "rule": site["rule"], "pattern": pattern["rule"], "verdict": verdict}
+    return pages.withColumns(judged).drop(found)
