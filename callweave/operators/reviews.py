@@ -9,7 +9,7 @@ from callweave.functions.columns import collect_in_order, collect_map, or_defaul
 from callweave.operators import graphs, inference
 from callweave.operators.annotations import REVIEW_PREFIX
 from callweave.operators.metrics import METRICS
-from callweave.operators.runs import completed, with_fields
+from callweave.operators.runs import completed, tenants, with_fields
 from callweave.operators.scaling import broadcast_if_small, with_computed
 
 DEFAULT_MIN_SECONDS = 15
@@ -80,10 +80,27 @@ def _headed(heading: str, text: Column) -> Column:
     return F.concat(F.lit(heading), strings.first_filled(text))
 
 
-def node_descriptions(definitions: DataFrame) -> DataFrame:
+def _tool_line(name: Column, purpose: Column) -> Column:
+    return F.concat(_headed("- ", name), strings.or_empty(_headed(": ", purpose)))
+
+
+def step_tools(definitions: DataFrame, workflows: DataFrame, tools: DataFrame) -> DataFrame:
+    """A line of ``text`` for each of its own tenant's ``tools`` that a step names, placed before the step's edges."""
+    from_last = F.posexplode(F.reverse(jsons.strings("step.data", "tool_uuids"))).alias("at", "tool_uuid")
+    return (
+        graphs.with_nodes(definitions.join(tenants(workflows), "workflow_id"))
+        .withColumn("step", F.explode(graphs.nodes_of_type(graphs.START, graphs.AGENT)))
+        .select("definition_id", "organization_id", "step.node_id", from_last)
+        .join(tools, ["organization_id", "tool_uuid"])
+        .withColumns({"position": -1 - F.col("at"), "text": _tool_line(F.col("name"), F.col("description"))})
+        .select("definition_id", "node_id", F.lit("tool").alias("kind"), "position", "text")
+    )
+
+
+def node_descriptions(definitions: DataFrame, tools: DataFrame | None = None) -> DataFrame:
     """The start and agent steps of reviewed definitions, with a ``stored_summary`` or a ``request`` for one.
 
-    A request names the step, quotes its prompt and lists the labelled edges that leave it as tools.
+    A request names the step, quotes its prompt, and lists its ``step_tools`` and the labelled edges that leave it.
     """
 
     def fact(node_id: Column, kind: str, position: Column, text: Column) -> Column:
@@ -97,8 +114,7 @@ def node_descriptions(definitions: DataFrame) -> DataFrame:
         return fact(node["node_id"], "step", node["position"], F.concat_ws("\n", name, prompt))
 
     def of_edge(edge: Column) -> Column:
-        line = F.concat(_headed("- ", edge["label"]), strings.or_empty(_headed(": ", edge["condition"])))
-        return fact(edge["source_id"], "tool", edge["position"], line)
+        return fact(edge["source_id"], "tool", edge["position"], _tool_line(edge["label"], edge["condition"]))
 
     def of_summary(entry: Column) -> Column:
         text = F.coalesce(jsons.string(entry["value"], "summary"), jsons.string(entry["value"], default=""))
@@ -113,10 +129,13 @@ def node_descriptions(definitions: DataFrame) -> DataFrame:
         F.transform(or_no_elements(F.map_entries("graph.node_summaries")), of_summary),
     )
     request = F.concat_ws("\n", "step", _headed("Available tools:\n", F.array_join("tool", "\n")))
-    return (
+    stated = (
         graphs.with_nodes(definitions, "edges", "node_summaries")
         .where(F.exists(graphs.nodes_of_type("qa"), lambda node: _is_enabled(node["data"])))
         .select("definition_id", F.inline(facts))
+    )
+    return (
+        (stated if tools is None else stated.unionByName(tools))
         .groupBy("definition_id", "node_id")
         .agg(texts("step"), texts("tool"), texts("summary"))
         .where(F.size("step") > 0)

@@ -19,7 +19,7 @@ from callweave.operators import annotations, chats, conversations, extraction, i
 from callweave.operators.scaling import lookup, top_per_group
 from callweave.sources import results
 from callweave.sources.folders import materialize
-from callweave.sources.tables import DEFINITIONS, EVENTS, Log, Snapshot, Table
+from callweave.sources.tables import DEFINITIONS, EVENTS, TOOLS, WORKFLOWS, Log, Snapshot, Table
 from callweave.sources.warehouse import RecentCalls, Warehouse
 
 __all__ = [
@@ -84,6 +84,13 @@ STORED_CONVERSATIONS = ReviewKind(
 )
 
 
+def _node_descriptions(warehouse: Warehouse, definitions: DataFrame) -> DataFrame:
+    if not warehouse.exists(TOOLS):
+        return reviews.node_descriptions(definitions)
+    tools = reviews.step_tools(definitions, warehouse.read(WORKFLOWS), warehouse.read(TOOLS))
+    return reviews.node_descriptions(definitions, tools)
+
+
 def _answered(
     warehouse: Warehouse, model: LanguageModel, rows: DataFrame, calls: list[str] | None = None, **prompts: Column
 ) -> DataFrame:
@@ -124,7 +131,7 @@ def review(warehouse: Warehouse, model: LanguageModel, seed: int, kind: ReviewKi
     undecided = warehouse.upsert(kind.decisions, reviews.eligibility(runs, nodes, seed)).where("not is_reviewed")
     due = undecided.where("skip_reason is null")
     spoken = kind.segments(warehouse, due).join(due, "run_id")
-    segments = lookup(spoken, reviews.node_descriptions(definitions), ["definition_id", "node_id"], "left")
+    segments = lookup(spoken, _node_descriptions(warehouse, definitions), ["definition_id", "node_id"], "left")
     if_sampled = {name: F.when(F.col("sampled"), F.col(name)) for name in ("request", "previous_transcript")}
     segments = segments.withColumns(if_sampled)
     summarized = _answered(warehouse, model, segments, ["run_id", "qa_node_id"], of_node=reviews.node_prompt())
@@ -187,11 +194,12 @@ def summarize_nodes(
 ) -> DataFrame:
     """Store in each reviewed agent's graph what its steps are for, so that reviews can judge against it.
 
-    A step whose request failed has an empty summary here and is not stored, so it is asked again.
+    If the source has a table ``tools``, the model is also told what a step's tools do. A step whose request
+    failed has an empty summary here and is not stored, so it is asked again.
     """
     warehouse = Warehouse(spark, source, target)
     definitions = warehouse.spread(views.definitions)
-    unsummarized = reviews.node_descriptions(definitions).where("request is not null")
+    unsummarized = _node_descriptions(warehouse, definitions).where("request is not null")
     answered = _answered(warehouse, model, unsummarized, answer=reviews.node_prompt())
     answered = answered.withColumn("summary", strings.or_empty("answer.reply"))
     summarized = reviews.with_node_summaries(definitions, answered.where("answer.error is null"))

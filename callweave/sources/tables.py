@@ -68,6 +68,9 @@ DEFINITIONS = Table(
     template_context_variables string, workflow_configurations string, workflow_json string""",
 )
 
+# Optional: the tools that a tenant's agents can call, which a step names in its ``tool_uuids``.
+TOOLS = Table("tools", ("tool_uuid",), "tool_uuid string, organization_id bigint, name string, description string")
+
 CAMPAIGNS = Table(
     "campaigns",
     ("campaign_id",),
@@ -161,6 +164,7 @@ STORED_FILES = Table(
     "file_key string, kind string, organization_id bigint, modified_at timestamp, content string",
 )
 
+OPTIONAL = (TOOLS, DIAL_ERRORS)
 EXPORTED = (
     ORGANIZATIONS,
     WORKFLOWS,
@@ -170,10 +174,10 @@ EXPORTED = (
     RUNS,
     EVENTS,
     WEBHOOKS,
-    DIAL_ERRORS,
     PHONE_NUMBERS,
     PRICES,
     DOCUMENTS,
     DOCUMENT_REVISIONS,
     STORED_FILES,
+    *OPTIONAL,
 )

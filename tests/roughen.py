@@ -13,7 +13,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from callweave.sources.tables import DIAL_ERRORS, EXPORTED
+from callweave.sources.tables import EXPORTED, OPTIONAL
 from tests.bruteforce.common import Number, parse
 
 NEVER_NULL = {
@@ -113,7 +113,7 @@ class _Damage:
 def roughen(sample: Path, folder: Path, seed: int = 0, rate: float = 0.03) -> None:
     """Write a damaged copy of the tables in ``sample`` to ``folder``."""
     damage = _Damage(seed, rate)
-    for table in (one for one in EXPORTED if one != DIAL_ERRORS):
+    for table in (one for one in EXPORTED if one not in OPTIONAL):
         stored = pq.read_table(sample / f"{table.name}.parquet")
         rows, damaged = stored.to_pylist(), {}
         fixed = {*table.key, *UNTOUCHED.get(table.name, "").split()}

@@ -193,6 +193,21 @@ def test_node_summaries_are_merged_and_never_asked_for_twice(platform, model):
     }
 
 
+def test_a_step_is_described_with_its_own_tenant_s_tools(platform):
+    step = node("a", "agentNode", tool_uuids=["book", "foreign", "gone", "end"])
+    edge = {"source": "a", "target": "a", "data": {"label": "Again"}}
+    site = platform(
+        workflow_definitions=[{"workflow_json": {"nodes": [step, node("q", "qa")], "edges": [edge]}}],
+        tools=[
+            {"tool_uuid": "end", "name": "Hang up"},
+            {"tool_uuid": "book", "name": "Book", "description": "Reserves a slot"},
+            {"tool_uuid": "foreign", "organization_id": 2},
+        ],
+    )
+    ((request,),) = tuples(site.run(reviews.summarize_nodes), "request")
+    assert request.split("\n")[1:] == ["Available tools:", "- Book: Reserves a slot", "- Hang up", "- Again"]
+
+
 def test_extracted_values_are_typed_and_merged(platform, model):
     types = {"city": "string", "rooms": "number", "keen": "boolean", "age": "number", "held": "string"}
     variables = [{"name": name, "type": value_type} for name, value_type in types.items()]
