@@ -7,7 +7,7 @@ import pytest
 
 from callweave.jobs import all_jobs
 from callweave.plans import sql
-from callweave.sources.tables import EXPORTED
+from callweave.sources.tables import EXPORTED, OPTIONAL
 from tests.compare import assert_rows, tuples
 
 
@@ -25,7 +25,7 @@ def results(spark, samples, in_parallel):
 @pytest.mark.parametrize("name", sql.statements())
 def test_job_matches_its_sql(name, results, samples):
     with duckdb.connect() as engine:
-        for table in EXPORTED:
+        for table in set(EXPORTED) - set(OPTIONAL):
             engine.read_parquet(str(samples / "sf0.01" / f"{table.name}.parquet")).create_view(table.name)
         stated = engine.sql(sql.statements()[name])
         columns, rows = results[name].result()
