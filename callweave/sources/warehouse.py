@@ -12,6 +12,7 @@ rows are a query over the loads, which any engine can run: all rows of a ``Log``
 """
 
 import copy
+import secrets
 import time
 from collections.abc import Callable
 from datetime import date
@@ -213,7 +214,9 @@ class Warehouse:
             rows = rows.hint("rebalance", *partitions)
         if not isinstance(table, Log | Snapshot):
             rows = rows.sortWithinPartitions(*partitions, table.key[0])
-        rows.write.save(folder, table.file_format, "append", partitions)
+        # Under the same attempt id, the committer would also publish what a killed application had left behind.
+        writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.save(folder, table.file_format, "append", partitions)
         return stored()
 
 

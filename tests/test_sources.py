@@ -6,6 +6,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
@@ -15,7 +16,7 @@ from callweave.__main__ import main
 from callweave.plans import campaigns, names
 from callweave.sources import files, folders
 from callweave.sources.results import LOAD_OUTCOMES, RUN_COSTS, RUN_REVIEWS, RUN_STATUSES
-from callweave.sources.tables import CAMPAIGNS, PRICES, QUEUE, RUNS, Snapshot, Table
+from callweave.sources.tables import CAMPAIGNS, PRICES, QUEUE, RUNS, Log, Snapshot, Table
 from callweave.sources.warehouse import Warehouse
 from tests.compare import assert_rows, tuples
 
@@ -41,6 +42,18 @@ def test_an_upsert_appends_only_what_has_changed(spark, platform):
     assert duckdb.sql(by_another_engine).fetchall() == site.rows(RUN_STATUSES, "run_id", "callback_count")
 
 
+def test_a_repeated_load_completes_itself_and_ignores_the_drafts_of_a_killed_writer(spark, platform):
+    site, numbers = platform(), Log("numbers", ("id",), "id bigint")
+    # Made up: a commit that was killed after it had published one task's file and before the other's.
+    load = site.target / "numbers" / "load_id=7"
+    drafts = load / "_temporary" / "0" / "task_202403011200_0001_m_000001"
+    drafts.mkdir(parents=True)
+    for number, folder in enumerate((load, drafts)):
+        pq.write_table(pa.table({"id": [number]}), folder / f"part-{number}.parquet")
+    site.warehouse.for_load(7).append(numbers, spark.range(3))
+    assert site.rows(numbers) == [(0,), (1,), (2,)]
+
+
 def test_simultaneous_writers_lose_no_row(spark, platform):
     site = platform()
 
