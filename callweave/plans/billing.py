@@ -94,7 +94,8 @@ def book(warehouse: Warehouse) -> None:
     organizations = warehouse.read(ORGANIZATIONS)
     calendars = billing.billing_calendars(organizations).selectExpr("organization_id", "to_json(calendar) as calendar")
     due = _runs_to_book(warehouse, calendars, is_new)
-    costs, booked = (among(warehouse.read(table), due, "run_id") for table in (RUN_COSTS, LEDGER_ENTRIES))
+    near = id_ranges(due, "run_id")
+    costs, booked = (warehouse.read(one).where(near).join(due, "run_id", "semi") for one in (RUN_COSTS, LEDGER_ENTRIES))
     warehouse.append(LEDGER_ENTRIES, billing.adjustments(billing.bookings(costs, organizations), booked))
 
     entries = warehouse.loads(LEDGER_ENTRIES).where(is_new)
