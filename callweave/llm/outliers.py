@@ -21,6 +21,9 @@ from callweave.functions.columns import collect_in_order
 from callweave.operators.scaling import broadcast_if_small
 from callweave.sources.folders import materialize
 
+# A join on strata spreads badly, so estimates of up to this size are broadcast whatever the session's limit.
+BROADCAST_BYTES = 16 * 1024 * 1024
+
 _ESTIMATE = ["stratum", "start"]
 _BLENDED = ["centre", "scatter"]
 _SHELLS_PER_E_FOLD = 64
@@ -109,7 +112,7 @@ def _concentrated(points: DataFrame, estimates: DataFrame, noise: Sequence[float
     moments = _moments(len(noise))
     shell = F.floor(F.log1p(squared_distance(len(noise))) * _SHELLS_PER_E_FOLD)
     shells = (
-        points.join(broadcast_if_small(estimates), "stratum")
+        points.join(broadcast_if_small(estimates, BROADCAST_BYTES), "stratum")
         .groupBy(*_ESTIMATE, F.least("log_det", "earlier").alias("earlier"), shell.alias("shell"))
         .agg(*(F.expr(f"sum({moment})").alias(name) for name, moment in moments.items()))
     )

@@ -140,8 +140,9 @@ def verdicts(documents: DataFrame, rules: QualityRules = QualityRules()) -> Data
     placed = materialize(counted.withColumns({"base_failed": failed, "point": point, "path": _strata()}))
 
     estimates = materialize(_estimates(placed.where("not base_failed"), rules))
+    estimates = broadcast_if_small(estimates, outliers.BROADCAST_BYTES)
     distance = F.when(~failed, F.sqrt(outliers.squared_distance(len(COORDINATES))))
-    measured = placed.join(broadcast_if_small(estimates), "path", "left").withColumn("distance", distance)
+    measured = placed.join(estimates, "path", "left").withColumn("distance", distance)
     kept = ~failed & (or_default("distance", 0.0) <= rules.max_distance)
     return measured.select(*key, *STATISTICS, "base_failed", kept.alias("kept"), "distance")
 
