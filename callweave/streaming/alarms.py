@@ -41,7 +41,8 @@ def alarms(settings: DataFrame, key: list[str], as_of: times.Instant) -> DataFra
     highest ``version`` counts. Only pending alarms take up state. The clock stands at ``as_of``, or runs if that
     is ``now``, and never goes back.
     """
-    clock = F.current_timestamp() if as_of == "now" else times.instant(as_of)
+    # A plain constant would be optimized away, watermark and all, in just those batches that have no rows.
+    clock = F.when(F.col("value") >= 0, F.current_timestamp() if as_of == "now" else times.instant(as_of))
     ticks = settings.sparkSession.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
     given = settings.select(*key, or_default(F.unix_micros("due_at"), _NEVER).alias("due"), "version")
     result = given.drop("version").withColumn("is_due", F.lit(None).cast("boolean")).schema
