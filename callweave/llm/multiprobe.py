@@ -1,4 +1,4 @@
-"""Multiprobe p-stable hashing of unit vectors, as it runs inside one tile of a search.
+"""Multiprobe p-stable hashing of unit vectors.
 
 A table hashes a vector to the slots ``floor((a . v + b) / width)`` of several Gaussian projections. A
 near neighbour that misses the query's bucket most likely lies just across the slot boundaries to which
@@ -12,17 +12,15 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from callweave.llm.batches import offsets
-
 
 @dataclass(frozen=True)
 class Hashing:
     """The shape of the index, and the number of ``probes`` that a query makes over all tables together."""
 
-    tables: int = 24
+    tables: int = 6
     projections: int = 14
     width: float = 3.0
-    probes: int = 1024
+    probes: int = 64
     perturbations: int = 128
     seed: int = 0
 
@@ -78,25 +76,3 @@ class HashFamily:
         scores = np.take_along_axis(distances, nearest, 1) ** 2 @ self._perturbations.T
         keys = np.take_along_axis(moves, nearest, 1) @ self._perturbations.T + self.keys(unit)[:, None]
         return keys.ravel()[scores.argsort(axis=None)]
-
-
-class HashTables:
-    """Some vectors, filed in every table."""
-
-    def __init__(self, family: HashFamily, units: np.ndarray):
-        keys = family.keys(units)
-        order = keys.argsort(axis=None)
-        self._size, self._rows = len(units), order // keys.shape[1]
-        self._buckets, sizes = np.unique(keys.ravel()[order], return_counts=True)
-        self._starts = offsets(sizes)
-
-    def candidates(self, probes: np.ndarray) -> np.ndarray:
-        """For each row, whether it lies in any of these buckets."""
-        probes = np.sort(probes)
-        nearest = np.minimum(np.searchsorted(self._buckets, probes), len(self._buckets) - 1)
-        hit = nearest[self._buckets[nearest] == probes]
-        sizes = self._starts[hit + 1] - self._starts[hit]
-        entries = np.repeat(self._starts[hit] - offsets(sizes)[:-1], sizes) + np.arange(sizes.sum())
-        found = np.zeros(self._size, bool)
-        found[self._rows[entries]] = True
-        return found

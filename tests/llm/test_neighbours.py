@@ -5,8 +5,8 @@ import math
 import numpy as np
 import pytest
 
-from callweave.llm.multiprobe import HashFamily, Hashing, HashTables, likely_perturbations
-from callweave.llm.neighbours import nearest_neighbours
+from callweave.llm.multiprobe import HashFamily, Hashing, likely_perturbations
+from callweave.llm.neighbours import PROBE_COST, nearest_neighbours, tune, usable, with_buckets
 from tests.compare import assert_rows, tuples
 from tests.llm import corpus
 
@@ -17,9 +17,9 @@ def _unit(matrix):
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _clustered(count):
+def _clustered(count, topics=100):
     chance = np.random.default_rng(1)
-    return chance.normal(size=(100, 32))[chance.integers(100, size=count)] + 0.3 * chance.normal(size=(count, 32))
+    return chance.normal(size=(topics, 32))[chance.integers(topics, size=count)] + 0.3 * chance.normal(size=(count, 32))
 
 
 def recall(found, matrix):
@@ -42,14 +42,27 @@ def test_recall_over_many_shards(matrix, spark):
     assert recall(tuples(found), matrix) >= 0.9
 
 
+def test_four_times_the_clustered_vectors_cost_about_four_times_the_work(spark):
+    def work(count):
+        matrix = _clustered(count, topics=count // 40)
+        rows = usable(corpus.table(spark, list(enumerate(matrix.tolist())), VECTORS))
+        queries = rows.where("vec_id % 50 = 0")
+        hashing = tune(queries, rows)
+        assert recall(tuples(nearest_neighbours(queries, rows, hashing=hashing)), matrix) >= 0.9
+        visits = with_buckets(queries, hashing, probing=True)
+        return PROBE_COST * visits.count() + visits.join(with_buckets(rows, hashing), "bucket").count()
+
+    assert work(32_000) < 5 * work(8000)
+
+
 def test_further_probes_find_more_while_reading_few_rows():
     units = _unit(_clustered(5000))
     family = HashFamily(Hashing(tables=4, width=1.2), 32)
-    tables = HashTables(family, units)
+    keys = family.keys(units)
     nearest = np.argsort(-units[:100] @ units.T)[:, 1:6]
 
     def found_and_read(probes):
-        seen = np.array([tables.candidates(family.probe_sequence(unit)[:probes]) for unit in units[:100]])
+        seen = np.array([np.isin(keys, family.probe_sequence(unit)[:probes]).any(axis=1) for unit in units[:100]])
         return np.take_along_axis(seen, nearest, 1).mean(), seen.mean()
 
     (few, _), (many, read) = found_and_read(4), found_and_read(400)
