@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Working arrays take some twenty times the bytes of their texts.
-SLICE_BYTES = 4 * 1024 * 1024
+SLICE_BYTES = 1536 * 1024
 # What a row is taken to weigh beside its text, so that a limit on bytes also bounds the rows.
 ROW_BYTES = 64
 
@@ -26,13 +26,17 @@ def slices(values: pa.Array, limit_bytes: int = SLICE_BYTES) -> Iterator[pa.Arra
         yield from slices(values[len(values) // 2 :], limit_bytes)
 
 
-def by_slices(convert: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column], Column]:
+def by_slices(
+    convert: Callable[[pa.Array], pa.Array], result_type: str, limit_bytes: int = SLICE_BYTES
+) -> Callable[[Column], Column]:
     """A column function that gives ``convert`` non-empty slices of its argument, whatever Spark's batch size."""
 
     @F.arrow_udf(result_type)
     def converted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from (convert(piece) for piece in slices(batch) if len(piece))
+            # A worker outlives its tasks, and would keep all that Arrow has ever freed.
+            pa.default_memory_pool().release_unused()
+            yield from (convert(piece) for piece in slices(batch, limit_bytes) if len(piece))
 
     return converted
 

@@ -7,7 +7,7 @@ order come from hashes, so the model does not depend on the cluster or on retrie
 """
 
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -59,9 +59,13 @@ class LinearModel:
     indexes: np.ndarray
     weights: np.ndarray
 
+    @cached_property
+    def _all_weights(self) -> np.ndarray:
+        return _dense(self.indexes, self.weights)
+
     def score_texts(self, texts: pa.Array) -> pa.Array:
         """The probability of label 1 for each text."""
-        weights = _dense(self.indexes, self.weights)
+        weights = self._all_weights
         margins = [(weights[indexes] * values).sum(dtype=np.float64) for indexes, values in self.featurize(texts)]
         return pa.array(_logistic(np.array(margins)))
 
@@ -94,6 +98,7 @@ def _one_pass(training: Training, state: pa.Table, shard: pa.Table) -> pa.Table:
 
     A new feature joins the state only once it has earned a weight, which most rare n-grams never do.
     """
+    pa.default_memory_pool().release_unused()
     pull, squares = (_dense(state["index"].to_numpy(), state[name].to_numpy()) for name in ("pull", "squares"))
     seen = np.zeros(len(pull), bool)
     shard = shard.sort_by("turn")

@@ -46,6 +46,6 @@ def train_quality_model(
 def score_quality(documents: DataFrame, model: linear.LinearModel) -> DataFrame:
     """``documents`` with a ``score`` from 0 to 1 of their whole ``text``, without a shuffle.
 
-    Equal texts get equal scores, and a null text that of an empty one.
+    Equal texts get equal scores, and a null text that of an empty one. An empty table stays empty.
     """
     return documents.withColumn("score", model.score("text"))

@@ -83,14 +83,14 @@ class Mining:
     A term is a candidate if ``min_examples`` toxic examples hold it, and toxic ones account for
     ``min_precision`` of its rate summed over all examples. It is a cue if it is among the ``per_example``
     commonest candidate words, or twice as many stems, of at least two toxic examples. That test drops the
-    harmless words of a much copied toxic text. The ``max_terms`` best cues are dealt into ``lexicons``, which
-    fire from ``min_share`` of the words of a text or passage on, so that a stray hit in a long text means nothing.
+    harmless words of a much copied toxic text, and bounds the cues by the examples. All are dealt into
+    ``lexicons``, which fire from ``min_share`` of the words of a text or passage on, so that a stray hit in a
+    long text means nothing.
     """
 
     min_precision: float = 0.8
     min_examples: int = 3
     per_example: int = 3
-    max_terms: int = 5_000
     lexicons: int = 4
     min_share: float = 0.003
 
@@ -131,7 +131,9 @@ def _term_rates(texts: pa.Array) -> pa.Array:
 
 def mine_lexicons(examples: DataFrame, mining: Mining = Mining()) -> list[Lexicon]:
     """Lexicons of the terms that mark the toxic rows of a ``linear.labelled_sample``; none if no term does."""
-    rates = F.explode(batches.by_slices(_term_rates, "map<string,double>")("text")).alias("term", "rate")
+    # The terms of a text take ten times its bytes on their way back.
+    term_rates = batches.by_slices(_term_rates, "map<string,double>", batches.SLICE_BYTES // 4)
+    rates = F.explode(term_rates("text")).alias("term", "rate")
     examples = materialize(examples)
     candidates = (
         examples.select("label", rates)
@@ -143,7 +145,7 @@ def mine_lexicons(examples: DataFrame, mining: Mining = Mining()) -> list[Lexico
     held = held.withColumn("is_stem", F.endswith("term", F.lit("*")))
     placed = top_per_group(held, ["doc_id", "is_stem"], [F.desc("support"), "term"], 2 * mining.per_example, "place")
     telling = placed.where(F.col("is_stem") | (F.col("place") <= mining.per_example)).groupBy("term").count()
-    best = telling.where("count >= 2").orderBy(F.desc("count"), "term").limit(mining.max_terms)
+    best = telling.where("count >= 2").orderBy(F.desc("count"), "term")
     cues = [row.term for row in best.collect()]
     hands = range(min(mining.lexicons, len(cues)))
     return [
@@ -239,6 +241,6 @@ def train_toxicity_model(
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """``documents`` with a ``score`` from 0 to 1 of their whole ``text``, without a shuffle.
 
-    Equal texts get equal scores, and a null text that of an empty one.
+    Equal texts get equal scores, and a null text that of an empty one. An empty table stays empty.
     """
     return documents.withColumn("score", model.classifier.score("text"))

@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,20 @@ def test_one_shard_makes_the_published_updates(spark):
     assert [learnt.get(i, 0) for i in z] == pytest.approx([weight(i) for i in z], abs=1e-3)
 
 
+def test_an_epoch_averages_each_feature_over_the_shards_that_saw_it(spark):
+    training = linear.Training(l1=0.0)
+    rows = [(n, float(n % 3 == 0), [0, 1 + n % 25], [1.0, 0.5]) for n in range(30)]
+    examples = corpus.table(spark, rows, "doc_id bigint, label double, indexes array<int>, values array<float>")
+    empty = pa.schema({"index": pa.int32(), "pull": pa.float32(), "squares": pa.float32()}).empty_table()
+    placed, pulls = examples.withColumn("turn", F.xxhash64("doc_id", F.lit(0), F.lit(0))).toArrow(), defaultdict(list)
+    for shard in range(3):
+        for row in linear._one_pass(training, empty, placed.filter(placed["turn"].to_numpy() % 3 == shard)).to_pylist():
+            pulls[row["index"]].append(row["pull"])
+    state = {row["index"]: row["pull"] for row in linear._one_epoch(examples, 3, training, empty, 0).to_pylist()}
+    assert {1, 3} <= set(map(len, pulls.values()))
+    assert state == pytest.approx({index: np.mean(own) for index, own in pulls.items()}, rel=1e-5)
+
+
 def test_quality_is_learnt_across_shards_and_odd_texts_get_scores(spark):
     writer = corpus.Writer(9)
     spoilers = [str.upper, lambda text: text.replace(" ", " | "), lambda text: f"{text.split()[0]} " * 90]
@@ -75,6 +90,32 @@ def test_the_label_model_finds_accuracies_and_an_echo_without_labels():
     assert only_the_echoes < 0.05 < 0.8 < two_good_voters
 
 
+def test_posteriors_equal_an_enumeration_of_the_fitted_tree():
+    chance = np.random.default_rng(3)
+    patterns = np.array(list(product((0, 1), repeat=4)))
+    model = fit_label_model(patterns, chance.integers(1, 500, 16), np.full(16, np.nan))
+
+    def likelihood(label, votes):
+        alone = [model.joint[label, voter, 0, vote].sum() for voter, vote in enumerate(votes)]
+        edges = [(child, parent) for child, parent in enumerate(model.parents) if parent >= 0]
+        lifts = (model.joint[label, a, b, votes[a], votes[b]] / (alone[a] * alone[b]) for a, b in edges)
+        return math.prod([*alone, *lifts])
+
+    clean, toxic = (np.array([likelihood(label, votes) for votes in patterns]) for label in (0, 1))
+    assert [clean.sum(), toxic.sum()] == pytest.approx([1, 1])
+    expected = model.prior * toxic / (model.prior * toxic + (1 - model.prior) * clean)
+    assert model.posterior(patterns) == pytest.approx(expected)
+
+
+def test_a_score_is_the_logistic_of_a_sparse_dot_product():
+    texts = pa.array([*corpus.ODD_TEXTS, corpus.Writer(0).prose()])
+    vectors = [list(zip(*vector, strict=True)) for vector in quality_model.word_grams(texts)]
+    weights = {index: index % 7 / 4 - 0.75 for vector in vectors for index, _ in vector[::2]}
+    model = linear.LinearModel(quality_model.word_grams, np.array([*weights]), np.array([*weights.values()]))
+    margins = [sum(weights.get(index, 0) * float(value) for index, value in vector) for vector in vectors]
+    assert model.score_texts(texts).to_pylist() == pytest.approx([1 / (1 + math.exp(-one)) for one in margins])
+
+
 def _with_abuse(writer, words):
     clean = writer.prose().split()
     return " ".join(f"{writer.choice(words)}," if n % 25 == 3 else word for n, word in enumerate(clean))
