@@ -6,12 +6,13 @@ positions holds that pair at its root, and a merge updates three leaves: the pos
 the two live ones around it. So a piece of ``n`` bytes costs ``n log n``, however long it is.
 
 The distinct pieces of a batch are merged side by side, one tree per row of a matrix. What counts as
-a letter or digit follows the Unicode version of the installed ``regex`` library.
+a letter or digit follows Unicode 16, as in the tiktoken library.
 """
 
 import base64
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -26,7 +27,19 @@ from callweave.llm import batches
 # Contractions, then runs of letters, digits or other signs with one leading space, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The code points that became letters or digits after Unicode 16.
+_NEWER_LETTERS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686
+    16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2
+    1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5
+    1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER_LETTER = regex.sub(r"\s*(\w+)\s*", lambda digits: chr(int(digits[1], 16)), f"[{_NEWER_LETTERS}]")
+
 _LONG_PIECE_BYTES = 256
+# The more text is encoded at once, the more of its pieces repeat.
+_SLICE_BYTES = 5 * 1024 * 1024
 
 
 @dataclass(frozen=True, eq=False)
@@ -167,7 +180,13 @@ def encode_pieces(vocabulary: Vocabulary, pieces: pa.Array) -> pa.Array:
 def encode_texts(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
     """The ids of each text; none is null."""
     split = regex.compile(vocabulary.pattern).findall
-    pieces = [pa.array(split(text), pa.binary()) for text in texts.to_pylist()]
+
+    def split_as_signs(text: str) -> list[str]:
+        ends = accumulate(map(len, split(regex.sub(_NEWER_LETTER, "\N{REPLACEMENT CHARACTER}", text))), initial=0)
+        return [text[start:end] for start, end in pairwise(ends)]
+
+    marked = zip(texts.to_pylist(), pc.match_substring_regex(texts, _NEWER_LETTER).to_pylist(), strict=True)
+    pieces = [pa.array((split_as_signs if new else split)(text), pa.binary()) for text, new in marked]
     coded = pa.concat_arrays(pieces).dictionary_encode()
     by_piece = encode_pieces(vocabulary, coded.dictionary).take(coded.indices)
     bounds = by_piece.offsets.take(batches.offsets([len(own) for own in pieces]))
@@ -190,7 +209,7 @@ def _encode_and_decode(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
 
 def encode(text: ColumnOrName, vocabulary: Vocabulary) -> Column:
     """The token ids of a whole text, without special tokens. A null text has none, like an empty one."""
-    return batches.by_slices(partial(encode_texts, vocabulary), "array<int>")(or_default(text, ""))
+    return batches.by_slices(partial(encode_texts, vocabulary), "array<int>", _SLICE_BYTES)(or_default(text, ""))
 
 
 def decode(ids: ColumnOrName, vocabulary: Vocabulary) -> Column:
@@ -200,10 +219,10 @@ def decode(ids: ColumnOrName, vocabulary: Vocabulary) -> Column:
 
 def encode_checked(text: ColumnOrName, vocabulary: Vocabulary) -> Column:
     """The ``token_ids`` of ``encode``, and whether the text ``round_trips`` when the same task decodes them."""
-    checked = batches.by_slices(partial(_encode_and_decode, vocabulary), "token_ids array<int>, round_trips boolean")
-    return checked(or_default(text, ""))
+    result = "token_ids array<int>, round_trips boolean"
+    return batches.by_slices(partial(_encode_and_decode, vocabulary), result, _SLICE_BYTES)(or_default(text, ""))
 
 
 def tokenize(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``documents`` with the ``token_ids`` of their ``text``. Each row is encoded alone, without a shuffle."""
+    """``documents`` with the ``token_ids`` of their ``text``, without a shuffle. An empty table stays empty."""
     return documents.withColumn("token_ids", encode("text", vocabulary))

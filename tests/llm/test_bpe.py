@@ -1,6 +1,5 @@
 """Byte-pair encoding against the tiktoken library and a merge loop without a tree."""
 
-import unicodedata
 from itertools import pairwise
 
 import pyarrow as pa
@@ -47,12 +46,22 @@ def test_the_leftmost_lowest_pair_merges_first_in_any_vocabulary(tokens, pieces)
     assert encoded.to_pylist() == [_merged_by_scanning(piece.encode(), ranks) for piece in pieces]
 
 
-def test_every_kind_of_assigned_character_splits_as_in_the_library(vocabulary, expected):
+def test_every_kind_of_character_splits_as_in_the_library(vocabulary, expected):
     characters = [chr(code) for code in (*range(0x800), *range(0x2000, 0x2190), 0x3000, 0x4E2D, 0xFEFF, 0x1F600)]
-    texts = [f"a{c}1{c}{c} {c}'s{c}  {c}\n" for c in characters if unicodedata.category(c) != "Cn"]
+    texts = [f"a{c}1{c}{c} {c}'s{c}  {c}\n" for c in characters]
     assert bpe.encode_texts(vocabulary, pa.array(texts)).to_pylist() == list(map(expected, texts))
 
 
+def test_every_code_point_is_a_letter_digit_or_sign_as_in_the_library():
+    # A byte merges with a letter before it, or a digit after it, only if they are in one piece.
+    singles = [bytes([byte]) for byte in range(256)]
+    tokens = dict.fromkeys([*singles, *(b"a" + byte for byte in singles), *(byte + b"1" for byte in singles)])
+    telling = bpe.Vocabulary.from_ranks({token: rank for rank, token in enumerate(tokens)})
+    for first in range(0, 0x110000, 0x10000):
+        text = "".join(f"a{chr(code)}1\n" for code in range(first, first + 0x10000) if not 0xD800 <= code < 0xE000)
+        assert bpe.encode_texts(telling, pa.array([text])).to_pylist() == [library_encoder(telling)(text)]
+
+
 def test_documents_encode_as_in_the_library_and_decode_to_their_bytes(spark, vocabulary, expected):
     texts = [*corpus.ODD_TEXTS * 2, "I'll pay  $12.50\n\n <|endoftext|>", "ab" * 20_000, corpus.Writer(7).prose(5000)]
     result = bpe.tokenize(corpus.with_clashes(corpus.documents(spark, texts), "token_ids"), vocabulary)
