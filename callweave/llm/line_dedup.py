@@ -5,10 +5,6 @@ exact Jaccard similarity of their character shingles decides on a link, and unio
 components. Each component keeps its first line.
 """
 
-import math
-import random
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,43 +12,13 @@ from callweave.functions.columns import let, or_default, or_no_elements
 from callweave.llm import buckets
 from callweave.llm.components import union_find
 from callweave.llm.frames import attach, stored, unused_name
+from callweave.llm.line_signatures import LineSimilarity, independent_bands, shingles, with_ring_bands
 from callweave.llm.text import FINGERPRINT, fingerprint, has_word, lines
 from callweave.operators.scaling import with_computed
 from callweave.sources.folders import materialize
 
 _DOCUMENT = ["doc_id", "text_hash"]
 _PLACE = [*_DOCUMENT, "line_index"]
-# Updating an aggregate costs more than hashing, so one row carries several shingles.
-_SHINGLES_PER_ROW = 16
-
-
-@dataclass(frozen=True)
-class LineSimilarity:
-    """When two lines count as copies, and how candidates are found.
-
-    Lines of similarity ``s`` share no band with probability ``(1 - s ** rows_per_band) ** bands``. Unless
-    ``bands`` is given, there are as many as bring that down to ``miss_rate`` at the threshold: by default 20,
-    which miss 3 in 100,000 pairs at 0.8 and 4 in ten million at 0.85.
-    """
-
-    threshold: float = 0.8
-    shingle_chars: int = 8
-    bands: int | None = None
-    rows_per_band: int = 4
-    seed: int = 0
-    miss_rate: float = 3e-5
-
-    def __post_init__(self):
-        if self.bands is None and not (0 < self.threshold <= 1 and 0 < self.miss_rate < 1):
-            raise ValueError("To derive the bands, threshold must lie in (0, 1] and miss_rate in (0, 1).")
-
-    @property
-    def n_bands(self) -> int:
-        """The given number of ``bands``, or else the fewest that keep to ``miss_rate``."""
-        if self.bands is not None:
-            return self.bands
-        one_band_misses = 1 - self.threshold**self.rows_per_band
-        return math.ceil(math.log(self.miss_rate, one_band_misses)) if one_band_misses else 1
 
 
 def _document_key() -> dict[str, Column]:
@@ -71,43 +37,17 @@ def _distinct_lines(texts: DataFrame) -> DataFrame:
     )
 
 
-def _banded(distinct: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """A ``node`` for each line, with its place and the ``bands`` of its signature.
-
-    Shingles are those of ``_shingles``: cut from UTF-32, where any character is reached in constant time. The
-    lines are already partitioned by fingerprint, so their shingles are aggregated without a shuffle.
-    """
-    width = 4 * similarity.shingle_chars
-    line = [*FINGERPRINT, *_PLACE, "copies"]
-    slots = range(_SHINGLES_PER_ROW)
-    hashes = [f"xxhash64(substring(units, least(start + {4 * slot}, last), {width})) as h{slot}" for slot in slots]
-    shingles = (
-        distinct.selectExpr(*line, "encode(line, 'UTF-32') as units")
-        .selectExpr("*", f"greatest(octet_length(units) - {width} + 1, 1) as last")
-        .selectExpr("*", f"explode(sequence(1, last, {4 * _SHINGLES_PER_ROW})) as start")
-        .selectExpr(*line, *hashes)
+def _nodes(distinct: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """A ``node`` for each line, with its place and ``bands``. Only a ``line`` that needs more bands is kept."""
+    return with_ring_bands(distinct, similarity).select(
+        buckets.node_ids("copies").alias("node"), *_PLACE, "bands", F.expr("if(is_small, line, null) as line")
     )
-    masks = random.Random(similarity.seed)
-
-    def minimum(coordinate: int) -> Column:
-        # The shift picks other bits to order by, and the mask permutes them.
-        shift, mask = coordinate % 32, masks.getrandbits(64) - 2**63
-        return F.expr(f"min(least({', '.join(f'shiftleft(h{slot}, {shift}) ^ ({mask}L)' for slot in slots)}))")
-
-    size = similarity.n_bands * similarity.rows_per_band
-    bands = [F.xxhash64(*map(minimum, range(band, size, similarity.n_bands))) for band in range(similarity.n_bands)]
-    signed = shingles.groupBy(*line).agg(F.array(*bands).alias("bands"))
-    return signed.select(buckets.node_ids("copies").alias("node"), *_PLACE, "bands")
-
-
-def _shingles(line: str, size: int) -> Column:
-    """All windows of ``size`` characters, as 64-bit hashes. A shorter line is its only window."""
 
-    def windows(characters: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.octet_length(characters) - 4 * size + 1, F.lit(1)), F.lit(4))
-        return F.transform(starts, lambda start: F.xxhash64(F.substring(characters, start, 4 * size)))
 
-    return let(F.encode(line, "UTF-32"), windows)
+def _postings(nodes: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Each ``node`` under the ``bucket`` of each of its bands."""
+    small = materialize(independent_bands(nodes.where("line is not null"), similarity))
+    return nodes.select("node", "bands").union(small).select("node", F.explode("bands").alias("bucket"))
 
 
 def _lines_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
@@ -127,7 +67,7 @@ def _verified(pairs: DataFrame, node_lines: DataFrame, similarity: LineSimilarit
     One pass over both lines' shingles, with a divider between them, gives the size of their union and how many
     only the second has. Its own set is counted only if the pair could pass with none of its shingles repeated.
     """
-    first, second = (_shingles(line, similarity.shingle_chars) for line in ("a_line", "b_line"))
+    first, second = (shingles(line, similarity.shingle_chars) for line in ("a_line", "b_line"))
     divider = F.lit(0).cast("bigint")
     only_in_second = F.size("merged") - F.array_position("merged", divider)
 
@@ -146,7 +86,7 @@ def _bitmaps(node_lines: DataFrame, size: int) -> DataFrame:
     """The ``n_shingles`` and ``bitmap`` of each node, as ``buckets.bitmaps_allow`` needs them."""
     words = [F.expr(f"bit_or(if(word = {word}, bits, 0L))") for word in range(buckets.BITMAP_WORDS)]
     return (
-        with_computed(node_lines, shingles=F.array_distinct(_shingles("line", size)))
+        with_computed(node_lines, shingles=F.array_distinct(shingles("line", size)))
         .select("node", F.explode("shingles").alias("shingle"))
         .groupBy("node", F.expr(f"shiftright(shingle, 6) & {buckets.BITMAP_WORDS - 1}").alias("word"))
         .agg(F.count("*").alias("count"), F.expr("bit_xor(shiftleft(1L, int(shingle & 63))) as bits"))
@@ -156,7 +96,7 @@ def _bitmaps(node_lines: DataFrame, size: int) -> DataFrame:
 
 
 def _components(nodes: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    postings = materialize(buckets.with_pivots(nodes.select("node", F.explode("bands").alias("bucket"))))
+    postings = materialize(buckets.with_pivots(_postings(nodes, similarity)))
     to_pivots = materialize(postings.selectExpr("node as a", "pivot as b").distinct())
     node_lines = materialize(_lines_of(nodes.join(buckets.ends(to_pivots), "node"), texts))
     forest = union_find(_verified(to_pivots, node_lines, similarity))
@@ -171,7 +111,7 @@ def _components(nodes: DataFrame, texts: DataFrame, similarity: LineSimilarity)
 def kept_lines(documents: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
     """For each ``doc_id`` and ``text_hash``, the ``line_indexes`` at which a component has its first line."""
     texts = documents.select("doc_id", "text").withColumns(_document_key())
-    nodes = materialize(_banded(_distinct_lines(texts), similarity))
+    nodes = materialize(_nodes(_distinct_lines(texts), similarity))
     forest = _components(nodes, texts, similarity)
     linked = forest.union(forest.selectExpr("root as node", "root").distinct())
     placed = materialize(nodes.drop("bands").join(linked, "node", "left"))

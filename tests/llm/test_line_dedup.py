@@ -44,6 +44,8 @@ def test_the_default_bands_find_all_pairs_at_the_threshold_and_none_below(spark)
     pairs = [(line := writer.line(writer.randint(20, 60)), writer.edited(line, 2)) for _ in range(800)]
     # These share 80 of 100 shingles.
     pairs += [(line := writer.line(60)[:107], line[:87]) for _ in range(600)]
+    # These share four fifths at the sizes where the kind of signature changes.
+    pairs += [(line := writer.line(60)[: 5 * n + 7], line[: 4 * n + 7]) for n in range(15, 30) for _ in range(10)]
     # Characters beyond 16 bits count once each.
     pairs += [(line := writer.line(60)[:87], line + "".join(writer.sample(EMOJI, 20))) for _ in range(600)]
     similar = {n for n, pair in enumerate(pairs) if corpus.are_similar(*map(_shingles, pair))}
