@@ -144,6 +144,13 @@ def test_hand_labels_teach_slang_that_no_voter_knows(spark):
     assert corpus.keeps_clashes(scored)
 
 
+def test_every_cue_is_mined_however_many_there_are(spark):
+    slang = [f"z{n:04x}" for n in range(6_000)]
+    texts = [" ".join(slang[start : start + 3]) for start in range(0, len(slang), 3)] * 3
+    lexicons = toxicity.mine_lexicons(corpus.documents(spark, texts).withColumn("label", F.lit(1.0)))
+    assert set(slang) <= {term for lexicon in lexicons for term in lexicon.terms}
+
+
 def test_a_dense_passage_counts_anywhere_in_a_long_text_and_scattered_hits_do_not(spark):
     writer = corpus.Writer(13)
     # The slang is made up for the test.
