@@ -89,14 +89,19 @@ def parts(template: ColumnOrName) -> Column:
 def json_parts(marked_json: ColumnOrName) -> Column:
     """A JSON template as an array of syntax stretches, each with the parts of the string after it.
 
-    The text must have been through ``jsons.mark_numbers``.
+    The text must have been through ``jsons.mark_numbers``. A string that filling cannot change, as most keys
+    are, counts as syntax and has no parts.
     """
+
+    def piece(syntax: Column, literal: Column) -> Column:
+        may_change = literal.contains("{{") | literal.contains("\\")
+        return F.struct(
+            F.concat_ws("", syntax, F.when(~may_change, literal)).alias("syntax"),
+            F.when(may_change, let(F.try_parse_json(literal).cast("string"), parts)).alias("parts"),
+        )
+
     literals = F.regexp_extract_all(marked_json, F.lit(jsons.STRING_LITERAL), 0)
-    return F.zip_with(
-        F.split(marked_json, jsons.STRING_LITERAL),
-        F.transform(literals, lambda literal: F.try_parse_json(literal).cast("string")),
-        lambda syntax, text: F.struct(syntax.alias("syntax"), parts(text).alias("parts")),
-    )
+    return F.zip_with(F.split(marked_json, jsons.STRING_LITERAL), literals, piece)
 
 
 def _names_of(zone: str) -> list[dict]:

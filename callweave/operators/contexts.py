@@ -79,7 +79,7 @@ def webhook_requests(runs: DataFrame, workflows: DataFrame, definitions: DataFra
 
     def stored(name: str) -> Column:
         # Only the JSON that a template mentions is parsed.
-        return F.when(F.col("paths").contains(name), F.to_variant_object(jsons.verbatim_members(name))).alias(name)
+        return F.when(F.col("paths").contains(name), jsons.verbatim_members(name)).alias(name)
 
     context = F.struct(
         F.col("run_id").alias("workflow_run_id"),
@@ -90,8 +90,11 @@ def webhook_requests(runs: DataFrame, workflows: DataFrame, definitions: DataFra
         *map(stored, WEBHOOK_CONTEXT),
     )
     owned = workflows.where("organization_id is not null").select("workflow_id", F.col("name").alias("workflow_name"))
+    # Spark moves a semi join below the merging of a run's stored JSON, which most runs are then spared.
+    may_notify = definitions.where(graphs.may_have("webhook")).select("definition_id")
     return (
         completed(runs)
+        .join(may_notify, "definition_id", "left_semi")
         .join(owned, "workflow_id")
         .join(broadcast_if_small(_webhook_nodes(definitions)), "definition_id")
         .transform(with_computed, context=F.to_variant_object(context), now=templates.clock("created_at", "zones"))

@@ -4,6 +4,9 @@ A graph is drawn by hand and arrives whole in its row. So it is examined there,
 functions, and work on any number of graphs needs no shuffle.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -79,9 +82,16 @@ def edges(**data_keys: str) -> Column:
     return F.array_compact(F.transform(or_no_elements("graph.edges"), typed))
 
 
+def may_have(*node_types: str) -> Column:
+    """False only for a definition without a node of these types, whose graph then need not be parsed."""
+    # JSON spells a letter either as itself or by such an escape.
+    spellings = [*(f'"{node_type}"' for node_type in node_types), "\\u00"]
+    return reduce(or_, map(F.col("workflow_json").contains, spellings))
+
+
 def nodes(definitions: DataFrame, *node_types: str) -> DataFrame:
     """One row per definition and node of the given types, with the node's settings in ``data``."""
-    return with_nodes(definitions).select(
+    return with_nodes(definitions.where(may_have(*node_types))).select(
         "definition_id", "workflow_id", "workflow_json", F.inline(nodes_of_type(*node_types))
     )
 

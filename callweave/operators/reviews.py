@@ -130,7 +130,7 @@ def node_descriptions(definitions: DataFrame, tools: DataFrame | None = None) ->
     )
     request = F.concat_ws("\n", "step", _headed("Available tools:\n", F.array_join("tool", "\n")))
     stated = (
-        graphs.with_nodes(definitions, "edges", "node_summaries")
+        graphs.with_nodes(definitions.where(graphs.may_have("qa")), "edges", "node_summaries")
         .where(F.exists(graphs.nodes_of_type("qa"), lambda node: _is_enabled(node["data"])))
         .select("definition_id", F.inline(facts))
     )
@@ -183,8 +183,9 @@ def review_prompts(segments: DataFrame, nodes: DataFrame) -> DataFrame:
         F.struct(*METRICS).alias("metrics"),
     )
     instructions = templates.fill("parts", "context", "now")
+    # Templates are tiny in a file but large once cut up, so their estimated size must not get them broadcast.
     return (
-        segments.join(prepared, ["definition_id", "qa_node_id"])
+        segments.join(prepared.hint("merge"), ["definition_id", "qa_node_id"])
         .transform(with_computed, context=F.to_variant_object(context), now=templates.clock("created_at", "zones"))
         .withColumn("prompt", F.when(F.col("sampled"), inference.prompt(models.REVIEW, instructions, "transcript")))
         .select(*_SEGMENT, "of_node", "of_prior", "prompt")

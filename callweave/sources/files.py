@@ -1,12 +1,17 @@
 """Plain files as a source and a sink: uploads, transcripts and CSV exports."""
 
+import os
 import posixpath
 import re
+import tempfile
+import time
 import uuid
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from fnmatch import fnmatchcase
 from functools import partial
+from itertools import groupby
 
 import pyarrow as pa
 from pyarrow import fs
@@ -25,6 +30,8 @@ _LISTING = "file_key string, modified_at timestamp, size_bytes bigint"
 _BATCH_BYTES = 8 * 1024 * 1024
 # An object store answers each request slowly, but many at once.
 _WRITES_AT_ONCE = 16
+# So does a network mount, which gives itself away by falling this far behind the pace of a disk.
+_LAG_SECONDS, _SECONDS_PER_FILE = 0.5, 0.002
 
 
 def _located(uri: str) -> tuple[fs.FileSystem, str]:
@@ -117,12 +124,33 @@ def _write_file(file_system: fs.FileSystem, path: str, content: pa.Buffer) -> No
         file_system.move(draft, path)
 
 
+def _write_while_quick(paths: list[str], contents: pa.Array) -> int:
+    """Write local files in turn until one fails or they prove slow, and return how many are done.
+
+    A disk answers so fast that threads would only wait for each other.
+    """
+    done, started = 0, time.monotonic()
+    with suppress(OSError):
+        for folder, inside in groupby(paths, posixpath.dirname):
+            os.makedirs(folder, exist_ok=True)
+            # Creating a file locks its folder, so each task drafts in a hidden one of its own.
+            with tempfile.TemporaryDirectory(prefix=".", dir=folder) as drafts:
+                for path in inside:
+                    with open(f"{drafts}/draft", "wb") as draft:
+                        draft.write(contents[done].as_buffer())
+                    os.replace(draft.name, path)
+                    done += 1
+                    if time.monotonic() - started > _LAG_SECONDS + done * _SECONDS_PER_FILE:
+                        return done
+    return done
+
+
 def _write_batches(root_uri: str, report_errors: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, root = _located(root_uri)
 
-    def error_of_write(key: str, content: pa.Scalar) -> str | None:
+    def error_of_write(path: str, content: pa.Scalar) -> str | None:
         try:
-            _write_file(file_system, f"{root}/{key}", content.as_buffer())
+            _write_file(file_system, path, content.as_buffer())
         except OSError as error:
             if not report_errors:
                 raise
@@ -131,8 +159,10 @@ def _write_batches(root_uri: str, report_errors: bool, batches: Iterator[pa.Reco
 
     with ThreadPoolExecutor(_WRITES_AT_ONCE) as pool:
         for batch in batches:
-            errors = pa.array(pool.map(error_of_write, batch["file_key"].to_pylist(), batch["content"]), pa.string())
-            yield batch.drop_columns("content").append_column("write_error", errors)
+            paths, contents = [f"{root}/{key}" for key in batch["file_key"].to_pylist()], batch["content"]
+            done = _write_while_quick(paths, contents) if file_system.type_name == "local" else 0
+            errors = [None] * done + list(pool.map(error_of_write, paths[done:], contents[done:]))
+            yield batch.drop_columns("content").append_column("write_error", pa.array(errors, pa.string()))
 
 
 def write_text_files(files: DataFrame, folder: str, report_errors: bool = False) -> DataFrame:

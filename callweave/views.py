@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callweave.functions import jsons
-from callweave.functions.columns import or_default
+from callweave.functions.columns import let, or_default
 from callweave.operators import lifecycle
 from callweave.operators.annotations import review_tags
 from callweave.sources import results, tables
@@ -122,11 +122,13 @@ def live_runs(warehouse: Warehouse) -> DataFrame:
 
 
 def _with_reviews(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+    def tagged(annotations: Column) -> Column:
+        return jsons.updated(annotations, jsons.members_of(tags=review_tags(annotations)))
+
     def reviewed() -> Changes:
-        annotations = _merged("annotations")
         usage = jsons.updated("usage_info", _nested("usage_info", "llm", jsons.verbatim_members("own_llm_usage")))
         return {
-            "annotations": jsons.updated(annotations, jsons.members_of(tags=review_tags(annotations))),
+            "annotations": let(_merged("annotations"), tagged),
             "usage_info": F.when(F.isnull("own_llm_usage"), F.col("usage_info")).otherwise(usage),
         }
 

@@ -10,8 +10,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from callweave.functions import templates
 from callweave.models import Reply
-from callweave.operators import inference
+from callweave.operators import graphs, inference
 from callweave.plans import billing, post_call, reviews
 from callweave.sources.results import RUN_REVIEWS
 from callweave.sources.tables import DEFINITIONS, RUNS
@@ -281,6 +282,25 @@ def test_webhook_bodies_keep_numbers_and_the_last_of_colliding_keys(platform):
     assert [row[-1] for row in site.check(post_call.webhook_outbox)] == ['{"":null,"k":[2.50,{"q\\"Example":"1.0"}]}']
 
 
+def test_only_strings_that_filling_can_change_are_cut_into_parts(spark):
+    template = F.lit(r'{"fixed":"{{name}}","key":"a\\nb"}')
+    (pieces,) = spark.range(1).select(templates.json_parts(template)).first()
+    assert "".join(piece.syntax + ("?" if piece.parts else "") for piece in pieces) == '{"fixed":?,"key":?}'
+
+
+def test_a_graph_is_parsed_only_if_it_may_have_the_node_however_that_is_spelled(platform):
+    hook = node("w", "webhook", endpoint_url="https://hooks.example", payload_template={"é": "a\\nb", "": "{ {"})
+    plain = json.dumps(graph(hook)["workflow_json"], ensure_ascii=False)
+    spellings = [plain, plain.replace("webhook", r"web\u0068ook"), plain.replace("webhook", "trigger")]
+    site = platform(
+        workflow_definitions=[{"workflow_json": text} for text in spellings],
+        workflow_runs=[{"definition_id": number} for number in (1, 2, 3)],
+    )
+    parsed = site.warehouse.read(DEFINITIONS).where(graphs.may_have("webhook"))
+    assert sorted(tuples(parsed, "definition_id")) == [(1,), (2,)]
+    assert sorted(row[0] for row in site.check(post_call.webhook_outbox)) == [1, 2]
+
+
 def test_later_stages_run_when_a_whole_stage_fails(platform):
     site = platform(
         workflow_definitions=[_agent(node("w", "webhook", endpoint_url="https://hooks.example"))],

@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import duckdb
@@ -111,6 +112,30 @@ def test_exports_in_other_formats(export_format, spark, samples, tmp_path):
         Warehouse(spark, str(tmp_path)).read(QUEUE)
 
 
+def _write_errors(folder, keys):
+    (receipts,) = files._write_batches(folder.as_uri(), True, [pa.record_batch({"file_key": keys, "content": keys})])
+    return receipts["write_error"].to_pylist()
+
+
+@pytest.mark.parametrize(("lag_seconds", "by_threads"), [(600, 0), (-600, 29)])
+def test_only_a_slow_mount_gets_its_files_from_threads(tmp_path, monkeypatch, lag_seconds, by_threads):
+    threaded = Mock(wraps=files._write_file)
+    monkeypatch.setattr(files, "_write_file", threaded)
+    monkeypatch.setattr(files, "_LAG_SECONDS", lag_seconds)
+    keys = [f"{n // 20}/{n}.txt" for n in range(30)]
+    assert _write_errors(tmp_path, keys) == [None] * 30
+    assert len(threaded.call_args_list) == by_threads
+    assert [(tmp_path / key).read_text() for key in keys] == keys
+    assert {str(path.relative_to(tmp_path)) for path in tmp_path.rglob("*")} == {"0", "1", *keys}
+
+
+def test_a_file_that_cannot_be_written_stops_none_of_its_batch(tmp_path):
+    (tmp_path / "a").write_text("stale")
+    (tmp_path / "b").mkdir()
+    assert [error is None for error in _write_errors(tmp_path, ["a", "b", "c"])] == [True, False, True]
+    assert [(tmp_path / key).read_text() for key in "ac"] == ["a", "c"]
+
+
 def test_named_files_read_back_under_their_keys(spark, platform, tmp_path):
     folder = str(tmp_path / "with space é")
     written = spark.sql(
