@@ -10,7 +10,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callweave.llm.components import with_root
@@ -18,6 +18,8 @@ from callweave.sources.folders import materialize
 
 BITMAP_WORDS = 16
 _MEMBERS_PER_BLOCK = 256
+# A bucket is crowded if it shows this often among one node in so many, that is from about 2,000 members on.
+_CROWDED_HITS, _NODES_PER_SAMPLE = 8, 256
 
 
 def node_ids(copies: str) -> Column:
@@ -56,6 +58,18 @@ def bitmaps_allow(threshold: float) -> Column:
     return (F.abs(left - right) <= most_apart) & (bits_apart <= most_apart)
 
 
+def shared(postings: DataFrame) -> DataFrame:
+    """The postings of all buckets with more than one member, found in a single shuffle.
+
+    Crowded buckets are known to be among them, and go round that shuffle so that no task gets one whole.
+    """
+    sample = postings.where(F.pmod(F.xxhash64("node"), F.lit(_NODES_PER_SAMPLE)) == 0)
+    crowded = materialize(sample.groupBy("bucket").count().where(F.col("count") >= _CROWDED_HITS).drop("count"))
+    members = F.count("*").over(Window.partitionBy("bucket"))
+    others = postings.join(crowded, "bucket", "left_anti").withColumn("members", members).where("members > 1")
+    return materialize(others.drop("members").unionByName(postings.join(crowded, "bucket", "left_semi")))
+
+
 def with_pivots(postings: DataFrame, min_members: int = 2) -> DataFrame:
     """The postings of buckets with at least ``min_members``, each with the ``pivot`` that is left out of them."""
     buckets = postings.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("members"))

@@ -12,7 +12,7 @@ from callweave.functions.columns import let, or_default, or_no_elements
 from callweave.llm import buckets
 from callweave.llm.components import union_find
 from callweave.llm.frames import attach, stored, unused_name
-from callweave.llm.line_signatures import LineSimilarity, independent_bands, shingles, with_ring_bands
+from callweave.llm.line_signatures import LineSimilarity, binned_bands, independent_bands, shingles, with_ring_bands
 from callweave.llm.text import FINGERPRINT, fingerprint, has_word, lines
 from callweave.operators.scaling import with_computed
 from callweave.sources.folders import materialize
@@ -39,8 +39,17 @@ def _distinct_lines(texts: DataFrame) -> DataFrame:
 
 def _nodes(distinct: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """A ``node`` for each line, with its place and ``bands``. Only a ``line`` that needs more bands is kept."""
-    return with_ring_bands(distinct, similarity).select(
-        buckets.node_ids("copies").alias("node"), *_PLACE, "bands", F.expr("if(is_small, line, null) as line")
+    # With no column pruned from either, both sides of the join read the same shuffle.
+    distinct = with_computed(distinct, **{name: F.col(name) for name in ("line", *_PLACE, "copies")})
+    binned = binned_bands(distinct, FINGERPRINT, similarity).withColumnRenamed("bands", "binned")
+    joined = distinct.join(binned.hint("shuffle_hash"), FINGERPRINT, "left")
+    signed = with_ring_bands(joined.withColumn("line", F.expr("if(is_large, null, line)")), similarity)
+    from_bins = F.when(F.col("is_large") | (F.col("n_shingles") >= similarity.fills_bins), F.col("binned"))
+    return signed.select(
+        buckets.node_ids("copies").alias("node"),
+        *_PLACE,
+        F.concat(or_no_elements(from_bins), or_no_elements("bands")).alias("bands"),
+        F.expr("if(is_small, line, null) as line"),
     )
 
 
@@ -96,7 +105,7 @@ def _bitmaps(node_lines: DataFrame, size: int) -> DataFrame:
 
 
 def _components(nodes: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    postings = materialize(buckets.with_pivots(_postings(nodes, similarity)))
+    postings = materialize(buckets.with_pivots(buckets.shared(_postings(nodes, similarity))))
     to_pivots = materialize(postings.selectExpr("node as a", "pivot as b").distinct())
     node_lines = materialize(_lines_of(nodes.join(buckets.ends(to_pivots), "node"), texts))
     forest = union_find(_verified(to_pivots, node_lines, similarity))

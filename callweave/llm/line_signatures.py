@@ -1,9 +1,14 @@
 """Banded MinHash signatures of the character shingles of lines. Built-in functions only.
 
-A line with many shingles permutes them once: its hashes are sorted on a ring, and each band takes the first few
-after its own point of that ring. With few shingles such bands would overlap and fail together, so a small set
-takes one minimum under each of many permutations instead. Sets of the sizes in between get both kinds of
-bands, so that two similar lines always have one kind in common.
+There are three kinds of bands, and the cheaper a kind is, the more shingles it needs to keep to the miss rate:
+
+- A large set deals its hashes into bins, and each band takes the minima of a few bins.
+- A smaller one would leave too many bins empty. Its hashes are sorted on a ring, and each band takes the first
+  few after its own point of that ring.
+- With fewer still such bands would overlap and fail together, so it takes one minimum under each of many
+  permutations.
+
+Sets of the sizes in between get both kinds of bands, so that two similar lines always have one kind in common.
 """
 
 import math
@@ -18,6 +23,10 @@ from callweave.operators.scaling import with_computed
 
 # Updating an aggregate costs more than hashing, so one row carries several shingles.
 _SHINGLES_PER_ROW = 8
+# Every shingle is tested against each bin of its group of bands. Being prime, this lets any step visit all bands.
+_BANDS_PER_GROUP = 5
+# With fewer, bands borrow so much from each other that they miss more pairs than independent ones.
+_SHINGLES_PER_BIN = 1.4
 
 
 @dataclass(frozen=True)
@@ -53,6 +62,24 @@ class LineSimilarity:
         """The length of a signature. A set of at least this many shingles is signed on the ring."""
         return self.n_bands * self.rows_per_band
 
+    @property
+    def groups(self) -> int:
+        """The number of groups that the bins of all bands are kept in."""
+        return math.ceil(self.n_bands / _BANDS_PER_GROUP)
+
+    @property
+    def fills_bins(self) -> int:
+        """A set of at least this many shingles is signed in bins."""
+        return math.ceil(_SHINGLES_PER_BIN * self.groups * _BANDS_PER_GROUP * self.rows_per_band)
+
+
+def _starts(characters: Column, size: int) -> Column:
+    return F.sequence(F.lit(1), F.greatest(F.octet_length(characters) - 4 * size + 1, F.lit(1)), F.lit(4))
+
+
+def _shingle(characters: Column, start: Column, size: int) -> Column:
+    return F.xxhash64(F.substring(characters, start, 4 * size))
+
 
 def shingles(line: str, size: int) -> Column:
     """All windows of ``size`` characters, as 64-bit hashes. A shorter line is its only window.
@@ -61,12 +88,64 @@ def shingles(line: str, size: int) -> Column:
     """
 
     def windows(characters: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.octet_length(characters) - 4 * size + 1, F.lit(1)), F.lit(4))
-        return F.transform(starts, lambda start: F.xxhash64(F.substring(characters, start, 4 * size)))
+        return F.transform(_starts(characters, size), lambda start: _shingle(characters, start, size))
 
     return let(F.encode(line, "UTF-32"), windows)
 
 
+def binned_bands(rows: DataFrame, keys: list[str], similarity: LineSimilarity) -> DataFrame:
+    """The ``bands`` of the ``line`` of each value of ``keys``, from the minima of bins; lines too short are left out.
+
+    ``is_large`` is true only if every similar line is sure to fill the bins too. Unlike functions on arrays, all
+    of this runs as generated code, and it needs no shuffle if ``rows`` are partitioned by ``keys``.
+    """
+    size, height, groups = similarity.shingle_chars, similarity.rows_per_band, similarity.groups
+    bins = _BANDS_PER_GROUP * height
+    # Each shingle sets one bit of a bitmap, so a line has at least as many different shingles as bits are set.
+    words = math.ceil(bins / 8)
+    bit = "shiftleft(1L, int(shiftright(shingle, 58)))"
+    mask = random.Random(similarity.seed).getrandbits(64) - 2**63
+
+    def minimum(band: int, row: int) -> str:
+        # An empty bin borrows from another band, and each row looks through the bands in an order of its own.
+        step = row % (_BANDS_PER_GROUP - 1) + 1
+        order = ((band + turn * step) % _BANDS_PER_GROUP * height + row for turn in range(_BANDS_PER_GROUP))
+        return f"coalesce({', '.join(f'bin{index}' for index in order)})"
+
+    def signature(band: int) -> str:
+        group, within = divmod(band, _BANDS_PER_GROUP)
+        return f"xxhash64({band}, max(band{within}) filter (where group = {group}))"
+
+    def share(shift: int, parts: int) -> str:
+        return f"int(shiftright((shiftright(shingle, {shift}) & 65535) * {parts}, 16))"
+
+    minima = (
+        rows.where(F.octet_length("line") >= similarity.fills_bins + size - 1)
+        .select(*keys, F.encode("line", "UTF-32").alias("characters"))
+        .withColumn("start", F.explode(_starts(F.col("characters"), size)))
+        .select(*keys, _shingle(F.col("characters"), F.col("start"), size).bitwiseXOR(mask).alias("shingle"))
+        .selectExpr("*", f"{share(0, groups)} as group", f"{share(16, bins)} as bin", f"{share(32, words)} as word")
+        .groupBy(*keys, "group")
+        .agg(
+            *(F.expr(f"min(shingle) filter (where bin = {index}) as bin{index}") for index in range(bins)),
+            *(F.expr(f"bit_or({bit}) filter (where word = {word}) as bits{word}") for word in range(words)),
+        )
+    )
+    banded = minima.selectExpr(
+        *keys,
+        "group",
+        *(
+            f"xxhash64({', '.join(minimum(band, row) for row in range(height))}) as band{band}"
+            for band in range(_BANDS_PER_GROUP)
+        ),
+        f"{' + '.join(f'coalesce(bit_count(bits{word}), 0)' for word in range(words))} as n_bits",
+    )
+    return banded.groupBy(*keys).agg(
+        F.array(*(F.expr(signature(band)) for band in range(similarity.n_bands))).alias("bands"),
+        (F.sum("n_bits") * similarity.threshold >= similarity.fills_bins).alias("is_large"),
+    )
+
+
 def _ring_bands(ring: Column, similarity: LineSimilarity) -> Column:
     """For each of evenly spaced points, a hash of the next few in the sorted array ``ring``, which wraps around."""
     arc, size = 2**64 // similarity.n_bands, F.size(ring)
@@ -93,12 +172,14 @@ def with_ring_bands(rows: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """``rows`` with the ``bands`` of their ``line`` under one permutation; null if it has too few shingles.
 
     ``is_small`` marks those lines and all that could be similar to one of them. They need ``independent_bands``.
+    ``n_shingles`` is the size of the line's set.
     """
     ring, size = F.sort_array(F.array_distinct(shingles("line", similarity.shingle_chars))), F.size("ring")
     return with_computed(rows, ring=ring).select(
         *rows.columns,
         F.when(size >= similarity.coordinates, _ring_bands(F.col("ring"), similarity)).alias("bands"),
         (size * similarity.threshold < similarity.coordinates).alias("is_small"),
+        size.alias("n_shingles"),
     )
 
 

@@ -1,8 +1,12 @@
 """Line deduplication against a comparison of all pairs of lines."""
 
+import math
+
 import pytest
 
+from callweave.llm import buckets, line_dedup
 from callweave.llm.line_dedup import LineSimilarity, deduplicate_lines
+from callweave.llm.line_signatures import binned_bands
 from tests.compare import assert_rows, tuples
 from tests.llm import corpus
 
@@ -56,6 +60,36 @@ def test_the_default_bands_find_all_pairs_at_the_threshold_and_none_below(spark)
     assert found == similar
 
 
+@pytest.mark.parametrize("threshold", [0.7, 0.8])
+def test_pairs_are_found_at_every_size_and_however_often_a_line_repeats_itself(spark, threshold):
+    writer = corpus.Writer(4)
+    lines = [writer.line(200)[: size + 7] for size in range(60, 460)]
+    pairs = [(line, line[: math.ceil((len(line) - 7) * threshold) + 7]) for line in lines]
+    pairs += [(line := writer.line(100)[:size], line * 9) for size in range(40, 240)]
+    similar = {n for n, (a, b) in enumerate(map(_shingles, p) for p in pairs) if len(a & b) / len(a | b) >= threshold}
+    documents = corpus.documents(spark, ["\n".join(pair) for pair in pairs])
+    result = deduplicate_lines(documents, LineSimilarity(threshold))
+    assert len(similar) > 400
+    assert {n for n, removed in tuples(result, "doc_id", "n_removed_lines") if removed} == similar
+
+
+def test_long_lines_are_shuffled_once_and_signed_in_bins_alone(cluster_like):
+    writer = corpus.Writer(5)
+    documents = corpus.documents(cluster_like, [writer.line(200) for _ in range(20)])
+    distinct = line_dedup._distinct_lines(documents.withColumns(line_dedup._document_key()))
+    nodes = line_dedup._nodes(distinct, LineSimilarity())
+    binned = binned_bands(distinct, ["doc_id"], LineSimilarity())
+    assert {row.doc_id: row.bands for row in nodes.collect()} == {row.doc_id: row.bands for row in binned.collect()}
+    plan = nodes._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("- Exchange hashpartitioning") == 1
+
+
+def test_shared_postings_are_those_of_small_and_crowded_buckets_alike(spark):
+    bucket = "case when id < 20000 then -1 when id < 20100 then id div 2 else id end"
+    postings = spark.range(21000).selectExpr("id as node", f"{bucket} as bucket")
+    assert_rows(buckets.shared(postings).select("node", "bucket"), tuples(postings.where("node < 20100")))
+
+
 @pytest.mark.parametrize("threshold", [0.6, 0.8, 0.95, 1.0])
 def test_the_bands_are_the_fewest_that_keep_to_the_miss_rate(threshold):
     bands, one_band_misses = LineSimilarity(threshold).n_bands, 1 - threshold**4

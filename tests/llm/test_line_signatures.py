@@ -5,7 +5,7 @@ from bisect import bisect_left
 
 from pyspark.sql import functions as F
 
-from callweave.llm.line_signatures import LineSimilarity, independent_bands, shingles, with_ring_bands
+from callweave.llm.line_signatures import LineSimilarity, binned_bands, independent_bands, shingles, with_ring_bands
 from tests.compare import tuples
 from tests.llm import corpus
 
@@ -48,3 +48,21 @@ def test_independent_bands_depend_on_the_set_of_shingles_alone(spark):
     bands = {row.node: row.bands for row in independent_bands(rows, LineSimilarity()).collect()}
     assert bands[1] == bands[2]
     assert len({*bands[1], *bands[3], *bands[4]}) == 60
+
+
+def test_binned_bands_depend_on_the_set_of_shingles_alone(spark):
+    cycle = ALPHABET[:300]
+    rows = [(1, cycle * 2), (2, cycle[50:] + cycle * 4), (3, ALPHABET[300:900]), (4, "too short")]
+    signed = binned_bands(corpus.table(spark, rows, LINES), ["node"], LineSimilarity())
+    bands = {row.node: row.bands for row in signed.collect()}
+    assert bands.keys() == {1, 2, 3}
+    assert bands[1] == bands[2]
+    assert len({*bands[1], *bands[3]}) == 40
+
+
+def test_a_line_is_large_only_if_every_similar_one_fills_the_bins(spark):
+    repeating = corpus.table(spark, [(0, ALPHABET[:124] * 50)], LINES)
+    signed = binned_bands(_lines(spark, [*range(100, 200), 8000]).union(repeating), ["node"], LineSimilarity())
+    large = {row.node for row in signed.collect() if row.is_large}
+    assert min(large) * 4 >= LineSimilarity().fills_bins * 5
+    assert large >= {*range(175, 200), 8000}
